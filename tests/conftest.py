@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from yieldloom.session import build_session
+from yieldloom.session import ROWS_PER_TASK, build_session
 from yieldloom.sources.warehouse import Warehouse
 
 
@@ -39,7 +39,23 @@ def empty_dir(tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture
+def tiny_tasks(spark):
+    """Make nearly every key count as hot and nothing fit a broadcast, as on a very large table."""
+    settings = {ROWS_PER_TASK: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def crowded_dir(odd_dir, tiny_tasks):
+    return odd_dir
+
+
+@pytest.fixture(params=["sample", "odd", "crowded", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 

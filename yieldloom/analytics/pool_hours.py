@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from yieldloom.functions.numbers import finite
 from yieldloom.functions.times import utc_day
 from yieldloom.operators.frames import non_finite_to_null
+from yieldloom.operators.joins import key_sizes
 from yieldloom.operators.latest import last_per_key
 from yieldloom.operators.ordered import OrderedGroups, Previous
 from yieldloom.operators.trailing import Trailing, with_trailing
 from yieldloom.sources.inputs import read_table
-from yieldloom.sources.scratch import checkpointed
 
 TOTALS = ("volume_usd", "fees_usd")
 
@@ -31,7 +31,7 @@ def day_changes(
     Hours without trades have no report, which is why the look-back is a range.
     """
     match = Trailing(F.last(F.struct("period_start", *TOTALS)), oldest, newest)
-    matched = with_trailing(standing_reports(reports.drop("received_at")), ["pool_id"], "period_start", match=match)
+    matched = with_trailing(standing_reports(reports), ["pool_id"], "period_start", match=match)
     columns = [F.col("match.period_start").alias("matched_start")]
     for total in TOTALS:
         earlier = F.col("match")[total]
@@ -45,8 +45,9 @@ def daily_volumes(reports: DataFrame) -> DataFrame:
     A total that falls below half its previous value has restarted from zero, so its step is the value
     itself. Smaller falls are corrections and stay negative.
     """
-    complete = checkpointed(standing_reports(reports.drop("received_at")).drop("record_id").dropna())
-    ordered = OrderedGroups.by_size(complete, ["pool_id"], ["period_start"])
+    complete = standing_reports(reports).select("pool_id", "period_start", *TOTALS).dropna()
+    sizes = key_sizes(reports.select(F.lower("pool_id").alias("pool_id")), ["pool_id"])
+    ordered = OrderedGroups.by_size(complete, ["pool_id"], ["period_start"], sizes)
 
     def restarted(total: str) -> Column:
         return F.col(total) < F.col("before")[total] / 2

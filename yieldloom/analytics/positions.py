@@ -4,34 +4,38 @@ Rows with the same export and position id are copies. Pool ids come in mixed cas
 One pool can hold a large share of all positions, so nothing here puts a pool's rows in one task.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yieldloom.functions.markets import token_amounts
-from yieldloom.functions.numbers import finite, parse_digits, parse_double
+from yieldloom.functions.markets import BOUNDS, POOL_STATE, TOKEN_AMOUNTS, with_token_amounts
+from yieldloom.functions.numbers import UP_TO_38_DIGITS, finite, parse_digits, parse_double, spells_positive
 from yieldloom.operators.batches import against_previous_batch
 from yieldloom.operators.frames import union_all
-from yieldloom.operators.joins import broadcast_if_small, lookup
+from yieldloom.operators.joins import broadcast_if_small, key_sizes, lookup
 from yieldloom.operators.latest import first_per_group
 from yieldloom.operators.ordered import OrderedGroups, Previous, RunningSum
+from yieldloom.schemas import WHOLE_AMOUNT
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import checkpointed
 
 POOL = ["batch_id", "pool_id"]
-BOUNDS = ["tick_lower", "tick_upper"]
-POOL_STATE = ["sqrt_price", "token0_decimals", "token1_decimals"]
 # The most that the exchange's API returns for one request.
 POOLS_PER_REQUEST = 55
 POSITIONS_PER_REQUEST = 1_000
+# Exact liquidity is summed in five limbs of eight digits.
+LIMBS = [f"limb{index}" for index in range(5)]
+LIMB_DIGITS = 8
+
+
+def _by_pool(positions: DataFrame) -> DataFrame:
+    return positions.withColumn("pool_id", F.lower("pool_id"))
 
 
 def _typed(positions: DataFrame) -> DataFrame:
-    return positions.withColumns(
+    return _by_pool(positions).withColumns(
         {
-            "pool_id": F.lower("pool_id"),
-            "liquidity": parse_double(F.col("liquidity")),
+            "is_active": spells_positive(F.col("liquidity")),
+            "liquidity": F.col("liquidity").try_cast("double"),
             "sqrt_price": parse_double(F.col("sqrt_price")),
             "token0_decimals": F.col("token0.decimals"),
             "token1_decimals": F.col("token1.decimals"),
@@ -41,17 +45,15 @@ def _typed(positions: DataFrame) -> DataFrame:
 
 def active_positions(positions: DataFrame, *columns: str) -> DataFrame:
     """The positions that hold liquidity, once per export, with the given typed columns."""
-    return _typed(positions).where(F.col("liquidity") > 0).select(*POOL, "position_id", *columns).distinct()
+    return _typed(positions).where("is_active").select(*POOL, "position_id", *columns).distinct()
 
 
 def amounts(positions: DataFrame) -> DataFrame:
     """Both token amounts of each active position at its own row's price; null if either cannot be had."""
-    held = token_amounts()
-    computed = active_positions(positions, "liquidity", *BOUNDS, *POOL_STATE).withColumns(held)
+    held = with_token_amounts(active_positions(positions, "liquidity", *BOUNDS, *POOL_STATE))
     usable = finite("amount_token0").isNotNull() & finite("amount_token1").isNotNull()
-    for name in (*BOUNDS, *POOL_STATE):
-        usable &= F.isnotnull(name)
-    return computed.select("batch_id", "position_id", "pool_id", *(F.when(usable, F.col(n)).alias(n) for n in held))
+    both = (F.when(usable, F.col(name)).alias(name) for name in TOKEN_AMOUNTS)
+    return held.select("batch_id", "position_id", "pool_id", *both)
 
 
 def reserves(positions: DataFrame) -> DataFrame:
@@ -59,27 +61,26 @@ def reserves(positions: DataFrame) -> DataFrame:
 
     Both are 0 without active positions, or if that position does not report the pool's state.
     """
-    typed = _typed(positions)
-    counts = (F.col("liquidity") > 0) & F.isnotnull("tick_lower") & F.isnotnull("tick_upper")
-    first_state = F.min_by(F.struct(*POOL_STATE), F.when(counts, F.col("position_id")))
-    pools = checkpointed(typed.groupBy(*POOL).agg(first_state.alias("state")).select(*POOL, "state.*"))
-
-    active = active_positions(positions.dropna(subset=BOUNDS), "liquidity", *BOUNDS)
-    priced = lookup(active, pools, POOL, spread_by=["position_id"], sized_by=typed)
-    has_state = F.isnotnull("sqrt_price") & F.isnotnull("token0_decimals") & F.isnotnull("token1_decimals")
-    sums = (
-        finite(F.sum(F.when(has_state, amount).otherwise(0.0))).alias(name) for name, amount in token_amounts().items()
+    counts = F.col("is_active") & F.isnotnull("tick_lower") & F.isnotnull("tick_upper")
+    pools = checkpointed(
+        _typed(positions)
+        .withColumn("rank", F.when(counts, F.col("position_id")))
+        .groupBy(*POOL)
+        .agg(F.count("*").alias("key_rows"), *(F.min_by(name, "rank").alias(name) for name in POOL_STATE))
     )
-    return union_all([priced, pools.select(*POOL)]).groupBy(*POOL).agg(F.count("position_id").alias("n_active"), *sums)
+    active = active_positions(positions.dropna(subset=BOUNDS), "liquidity", *BOUNDS)
+    held = with_token_amounts(lookup(active, pools, POOL, ["position_id"], sizes=pools.select(*POOL, "key_rows")))
+    sums = (finite(F.coalesce(F.sum(name), F.lit(0.0))).alias(name) for name in TOKEN_AMOUNTS)
+    return union_all([held, pools.select(*POOL)]).groupBy(*POOL).agg(F.count("position_id").alias("n_active"), *sums)
 
 
 def within_fetch_limits(
     positions: DataFrame, max_pools: int = POOLS_PER_REQUEST, max_positions: int = POSITIONS_PER_REQUEST
 ) -> DataFrame:
     """The first active positions of each export's first pools, with each pool's count before the cut."""
-    pools = _typed(positions).select(*POOL).distinct()
+    pools = _by_pool(positions).select(*POOL).distinct()
     kept_pools = broadcast_if_small(first_per_group(pools, ["batch_id"], [F.asc("pool_id")], max_pools, "pool_rank"))
-    active = active_positions(positions.withColumn("pool_id", F.lower("pool_id")).join(kept_pools, POOL), "pool_rank")
+    active = active_positions(_by_pool(positions).join(kept_pools, POOL), "pool_rank")
     sizes = active.groupBy(*POOL).agg(F.count("*").alias("n_active"))
     kept = first_per_group(active, POOL, [F.asc("position_id")], max_positions, "position_rank")
     return kept.join(sizes, POOL).select("batch_id", "position_id", "pool_id", "pool_rank", "position_rank", "n_active")
@@ -88,44 +89,40 @@ def within_fetch_limits(
 def depth_curves(positions: DataFrame) -> DataFrame:
     """Per export, pool and bound, the positions and the exact liquidity active up to the next bound.
 
-    Liquidity is summed as two halves of 19 digits, so that a stretch whose sum exceeds 38 digits is
-    null without spoiling the stretches after it.
+    Summing limbs is faster than summing wide decimals, and lets a stretch whose liquidity exceeds 38
+    digits be null without spoiling the stretches after it.
     """
-    digits = F.lpad("liquidity", 38, "0")
-    ranges = (
-        positions.where((parse_digits(F.col("liquidity")) > 0) & (F.col("tick_lower") != F.col("tick_upper")))
-        .select("batch_id", F.lower("pool_id").alias("pool_id"), "position_id", *BOUNDS, "liquidity")
-        .distinct()
-    )
-    parts = {
-        "count": F.lit(1),
-        "high": F.substring(digits, 1, 19).cast("decimal(20,0)"),
-        "low": F.substring(digits, 20, 19).cast("decimal(20,0)"),
-    }
+    liquidity = F.col("liquidity")
+    covers = liquidity.rlike(UP_TO_38_DIGITS) & liquidity.rlike("[1-9]") & (F.col("tick_lower") != F.col("tick_upper"))
+    ranges = _by_pool(positions).where(covers).select(*POOL, "position_id", *BOUNDS, "liquidity").distinct()
+    digits = F.lpad(liquidity, len(LIMBS) * LIMB_DIGITS, "0")
+    limbs = {limb: F.substring(digits, n * LIMB_DIGITS + 1, LIMB_DIGITS).cast("int") for n, limb in enumerate(LIMBS)}
+    parts = {"n_positions": F.lit(1), **limbs}
     # Walking down the ticks, a position comes in at its upper bound and goes out at its lower one.
-    ends = F.explode(F.create_map(F.greatest(*BOUNDS), F.lit(1), F.least(*BOUNDS), F.lit(-1))).alias("tick", "sign")
+    ends = "stack(2, greatest(tick_lower, tick_upper), 1, least(tick_lower, tick_upper), -1) AS (tick, sign)"
     steps = (
         ranges.withColumns(parts)
-        .select(*POOL, *parts, ends)
+        .selectExpr(*POOL, *parts, ends)
         .groupBy(*POOL, "tick")
         .agg(*(F.sum(F.col("sign") * F.col(part)).alias(part) for part in parts))
         .withColumn("descent", -F.col("tick").cast("long"))
     )
-    walked = OrderedGroups.by_size(checkpointed(steps), POOL, ["descent"]).with_columns(
+    walked = OrderedGroups.by_size(steps, POOL, ["descent"], key_sizes(_by_pool(positions), POOL)).with_columns(
         next_tick=Previous(F.col("tick")), **{f"{part}_below": RunningSum(F.col(part)) for part in parts}
     )
     above = {part: F.col(f"{part}_below") - F.col(part) for part in parts}
-    liquidity = F.try_add(F.try_multiply(above["high"], F.lit(Decimal(10**19))), above["low"])
+    total = above[LIMBS[0]].cast(WHOLE_AMOUNT)
+    for limb in LIMBS[1:]:
+        total = F.try_add(F.try_multiply(total, F.lit(10**LIMB_DIGITS)), above[limb])
     return walked.rows.select(
-        *POOL, "tick", "next_tick", above["count"].alias("n_positions"), liquidity.alias("active_liquidity")
+        *POOL, "tick", "next_tick", above["n_positions"].alias("n_positions"), total.alias("active_liquidity")
     )
 
 
 def size_changes(positions: DataFrame) -> DataFrame:
     """The positions whose size differs from the export before. No row means 0; unreadable means unknown."""
     size = F.struct(parse_digits(F.col("liquidity")).alias("size"))
-    keyed = positions.withColumn("pool_id", F.lower("pool_id"))
-    compared = against_previous_batch(keyed, ["pool_id", "position_id"], size, rank=F.lit(0), batches=positions)
+    compared = against_previous_batch(_by_pool(positions), ["position_id", "pool_id"], size, F.lit(0), positions)
 
     def known_size(side: str) -> Column:
         return F.when(F.isnull(side), 0).otherwise(F.col(side)["size"])
@@ -142,7 +139,7 @@ def range_shares(positions: DataFrame) -> DataFrame:
     in_range = (F.col("pool_tick") >= F.least(*BOUNDS)) & (F.col("pool_tick") < F.greatest(*BOUNDS))
     seen = active_positions(positions.dropna(subset=[*BOUNDS, "pool_tick"]).withColumn("in_range", in_range), "in_range")
     # A position has one row per export here.
-    was_in_range = F.lag("in_range").over(Window.partitionBy("pool_id", "position_id").orderBy("batch_id"))
+    was_in_range = F.lag("in_range").over(Window.partitionBy("position_id", "pool_id").orderBy("batch_id"))
     return (
         seen.withColumn("left_range", was_in_range & ~F.col("in_range"))
         .groupBy("pool_id", "position_id")

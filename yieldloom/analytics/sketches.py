@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yieldloom.functions.numbers import finite, parse_double
+from yieldloom.functions.numbers import finite, spells_positive
 from yieldloom.functions.times import utc_day
 from yieldloom.operators.frames import union_all
 from yieldloom.sources.inputs import read_table
@@ -30,7 +30,7 @@ def distinct_activity(positions: DataFrame, precision: int = 14) -> DataFrame:
     """
     counted = {"positions": F.col("position_id"), "pools": F.xxhash64(F.lower("pool_id"))}
     daily = (
-        positions.where(parse_double(F.col("liquidity")) > 0)
+        positions.where(spells_positive(F.col("liquidity")))
         .groupBy(utc_day("fetched_at").alias("day"))
         .agg(F.count("*").alias("n_rows"), *(F.hll_sketch_agg(key, precision).alias(name) for name, key in counted.items()))
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from yieldloom.feeds.replies import of_feed, parsed_replies, poll_times, reports_success, with_poll_time
 from yieldloom.functions import documents
-from yieldloom.functions.markets import token_amounts
+from yieldloom.functions.markets import TOKEN_AMOUNTS, with_token_amounts
 from yieldloom.functions.numbers import finite, parse_double, parse_int
-from yieldloom.operators.joins import lookup
+from yieldloom.operators.joins import key_sizes, lookup
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import checkpointed
 from yieldloom.sources.warehouse import Warehouse
@@ -154,19 +154,16 @@ def pool_rows(pools: DataFrame, positions: DataFrame, aprs: DataFrame) -> DataFr
 
     Positions are requested by the lower-cased pool id, whereas the APR feeds are keyed by the exact one.
     """
-    amounts = token_amounts()
     reserves = (
-        positions.drop("position_id")
-        .dropna()
-        .where(F.col("liquidity") > 0)
+        with_token_amounts(positions)
         .groupBy("batch_id", F.col("request_key").alias("pool_key"))
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .agg(*(F.sum(F.when(F.col("liquidity") > 0, F.col(name))).alias(name) for name in TOKEN_AMOUNTS))
     )
-    place = ["request_key", "pos"]
+    place, lower_key = ["request_key", "pos"], ["batch_id", "pool_key"]
     keyed = pools.withColumn("pool_key", F.lower("pool_id"))
     joined = lookup(keyed, aprs, ["batch_id", "pool_id"], place)
-    joined = lookup(joined, reserves, ["batch_id", "pool_key"], place, sized_by=keyed)
-    zero_if_absent = {name: finite(F.coalesce(name, F.lit(0.0))) for name in (*amounts, "pools_apr", "farming_apr")}
+    joined = lookup(joined, reserves, lower_key, place, sizes=key_sizes(keyed, lower_key))
+    zero_if_absent = {name: finite(F.coalesce(name, F.lit(0.0))) for name in (*TOKEN_AMOUNTS, "pools_apr", "farming_apr")}
     derived = {
         "final_apr": finite(F.col("pools_apr") + F.col("farming_apr")),
         "volume_usd_24h": finite(F.col("volume_usd_current") - F.col("volume_usd_24h_ago")),

@@ -12,6 +12,7 @@ from yieldloom.functions.numbers import parse_double
 from yieldloom.functions.times import whole_seconds
 from yieldloom.operators.joins import broadcast_if_small
 from yieldloom.operators.latest import last_per_key
+from yieldloom.sources.scratch import checkpointed
 
 REQUEST = ("feed", "batch_id", "request_key")
 
@@ -24,6 +25,20 @@ SERVICE_FEEDS = {
 }
 FEEDS = tuple(feed for feeds in SERVICE_FEEDS.values() for feed in feeds)
 
+# What each feed's data looks like, and where in the body it is.
+PAYLOADS = {
+    "site": (documents.is_object, "$"),
+    "staking": (documents.is_list, "$.supportedAssets"),
+    "farm_apr": (documents.is_object, "$"),
+    "tvl": (documents.is_list, "$"),
+    "volume": (documents.is_list, "$"),
+    "prices": (documents.is_list, "$"),
+    "pool_apr": (documents.is_object, "$.result"),
+    "farming_apr": (documents.is_object, "$.result.pools"),
+    "pools": (documents.is_list, "$.data.pools"),
+    "positions": (documents.is_list, "$.data.positions"),
+}
+
 
 def of_feed(replies: DataFrame, *feeds: str) -> DataFrame:
     return replies.where(F.col("feed").isin(*feeds))
@@ -35,14 +50,18 @@ def succeeded() -> Column:
 
 
 def poll_times(replies: DataFrame) -> DataFrame:
-    """Each poll's ``created_at``: its earliest reply of any feed, to the second. Ready to be joined."""
-    times = replies.groupBy("batch_id").agg(whole_seconds(F.min("fetched_at")).alias("created_at"))
+    """Each poll's ``created_at``, its earliest reply of any feed to the second, ready to be joined.
+
+    A column per service says whether the poll has any reply of that service.
+    """
+    services = (F.bool_or(F.col("feed").isin(*feeds)).alias(service) for service, feeds in SERVICE_FEEDS.items())
+    times = replies.groupBy("batch_id").agg(whole_seconds(F.min("fetched_at")).alias("created_at"), *services)
     return broadcast_if_small(times)
 
 
 def with_poll_time(rows: DataFrame, times: DataFrame) -> DataFrame:
     """Stamp rows from ``poll_times``, never from the clock, so that a replay gives the same rows."""
-    return rows.join(times, "batch_id").select(*rows.columns, "created_at")
+    return rows.join(times.select("batch_id", "created_at"), "batch_id").select(*rows.columns, "created_at")
 
 
 def standing_replies(replies: DataFrame) -> DataFrame:
@@ -68,29 +87,24 @@ def good_replies(parsed: DataFrame) -> DataFrame:
 
 
 def reports_success(feed: str) -> Column:
-    """Whether the document of one of the two APR feeds, which wrap their data, says that all went well."""
+    """Whether a feed's document says that all went well. Only the two APR feeds can say otherwise."""
     if feed == "pool_apr":
         return documents.is_truthy(F.try_variant_get("document", "$.isSuccess", "variant"))
-    code = F.try_variant_get("document", "$.code", "variant")
-    return parse_double(code.try_cast("string")).eqNullSafe(200) & ~documents.is_text(code)
+    if feed == "farming_apr":
+        code = F.try_variant_get("document", "$.code", "variant")
+        return parse_double(code.try_cast("string")).eqNullSafe(200) & ~documents.is_text(code)
+    return F.lit(True)
 
 
-def problem() -> Column:
-    """Why a parsed reply gives no data, or null if it is usable."""
+def problem(*feeds: str) -> Column:
+    """Why a parsed reply gives no data, or null if it is usable. Only the given feeds are known."""
     document = F.col("document")
-    shapes = {
-        "site": documents.is_object(document),
-        "staking": documents.is_list(document, "$.supportedAssets"),
-        "farm_apr": documents.is_object(document),
-        "tvl": documents.is_list(document),
-        "volume": documents.is_list(document),
-        "prices": documents.is_list(document),
-        "pool_apr": documents.is_object(document, "$.result") & reports_success("pool_apr"),
-        "farming_apr": documents.is_object(document, "$.result.pools") & reports_success("farming_apr"),
-        "pools": documents.is_list(document, "$.data.pools"),
-        "positions": documents.is_list(document, "$.data.positions"),
-    }
-    well_shaped = F.coalesce(*(F.when(F.col("feed") == feed, fits) for feed, fits in shapes.items()), F.lit(False))
+
+    def fits(feed: str) -> Column:
+        has_shape, path = PAYLOADS[feed]
+        return has_shape(document, path) & reports_success(feed)
+
+    well_shaped = F.coalesce(*(F.when(F.col("feed") == feed, fits(feed)) for feed in feeds), F.lit(False))
     return (
         F.when(~succeeded(), "bad_status")
         .when(F.isnull("body") | ~F.col("body").rlike(r"[^ \t\r\n]"), "empty_body")
@@ -99,7 +113,16 @@ def problem() -> Column:
     )
 
 
-def unusable_replies(parsed: DataFrame) -> DataFrame:
-    """The parsed replies that give no data, with the ``reason`` and their body as ``content``."""
-    judged = parsed.select(*REQUEST, problem().alias("reason"), F.col("body").alias("content"))
-    return judged.where(F.isnotnull("reason"))
+def for_ingest(standing: DataFrame, service: str) -> DataFrame:
+    """A service's standing replies, parsed and judged once for all of its decoders.
+
+    The text of a body is kept only where it is needed again: to report it, or for the order of its keys.
+    """
+    judged = with_document(standing).withColumn("reason", problem(*SERVICE_FEEDS[service]))
+    needs_text = F.isnotnull("reason") | F.col("feed").isin("site", "farm_apr")
+    return checkpointed(judged.select(*REQUEST, "document", "reason", F.when(needs_text, F.col("body")).alias("body")))
+
+
+def unusable_replies(judged: DataFrame) -> DataFrame:
+    """Those of ``for_ingest`` that give no data, to be set aside."""
+    return judged.where(F.isnotnull("reason")).select(*REQUEST, "reason", F.col("body").alias("content"))

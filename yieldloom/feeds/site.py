@@ -1,6 +1,6 @@
 """The staking site's feed: an object keyed by asset, whose fields and value shapes vary."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldloom.feeds.replies import good_replies, of_feed, parsed_replies, poll_times, with_poll_time
@@ -22,6 +22,7 @@ NUMBER_FIELDS = {
     "totalIssuance": "total_issuance",
 }
 KNOWN_FIELDS = ("Asset", *NUMBER_FIELDS, "holdersList")
+KNOWN_OBJECT = f"struct<Asset: variant, holdersList: variant, {', '.join(f'{f}: string' for f in NUMBER_FIELDS)}>"
 NOT_A_VALUE = r"(?i)\A(?:[+-]?(?:nan|inf|infinity))?\z"
 
 
@@ -37,32 +38,37 @@ def site_rows(parsed: DataFrame) -> DataFrame:
         F.explode(documents.placed_members(F.col("document"), F.col("body"))).alias("entry_key", "entry"),
     )
     value = F.col("entry.value")
-    spread = entries.select(
-        "batch_id",
-        "request_key",
-        "entry.pos",
-        "entry_key",
-        F.when(~documents.is_object(value), value.try_cast("string")).alias("scalar_value"),
-        *(documents.text_at(value, f"$.{field}").alias(column) for field, column in NUMBER_FIELDS.items()),
-        F.try_variant_get(value, "$.Asset", "variant").alias("own_name"),
-        F.try_variant_get(value, "$.holdersList", "variant").alias("holders_list"),
-        F.map_filter(documents.members(value), lambda field, _: ~field.isin(*KNOWN_FIELDS)).alias("extra"),
+    spread = entries.withColumns(
+        {
+            "known": value.try_cast(KNOWN_OBJECT),
+            "extra_fields": F.greatest(F.size(_unknown(documents.members(value, kind="struct<>"))), F.lit(0)),
+        }
     )
-    name = F.when(F.isnull("own_name"), F.col("entry_key")).otherwise(documents.as_text(F.col("own_name")))
+    name = F.when(F.isnull("known.Asset"), F.col("entry_key")).otherwise(documents.as_text(F.col("known.Asset")))
+    numbers = (
+        parse_rounded(F.col("known")[field], SITE_METRICS[column].dataType).alias(column)
+        for field, column in NUMBER_FIELDS.items()
+    )
+    extra = F.map_filter(documents.members(value), lambda field, _: ~field.isin(*KNOWN_FIELDS))
     return spread.select(
         "batch_id",
         "request_key",
-        "pos",
+        "entry.pos",
         "entry_key",
         unless_missing(name).alias("asset"),
-        parse_rounded(F.col("scalar_value"), SITE_TOTAL).alias("scalar_value"),
-        *(parse_rounded(F.col(name), SITE_METRICS[name].dataType).alias(name) for name in NUMBER_FIELDS.values()),
-        F.when(~F.is_variant_null("holders_list"), F.to_json("holders_list")).alias("holders_list"),
-        F.when(F.size("extra") > 0, F.to_json("extra")).alias("extra"),
-        F.greatest(F.size("extra"), F.lit(0)).alias("extra_fields"),
+        F.when(F.isnull("known"), parse_rounded(value.try_cast("string"), SITE_TOTAL)).alias("scalar_value"),
+        *numbers,
+        F.when(~F.is_variant_null("known.holdersList"), F.to_json("known.holdersList")).alias("holders_list"),
+        F.when(F.col("extra_fields") > 0, F.to_json(extra)).alias("extra"),
+        "extra_fields",
     )
 
 
+def _unknown(fields: Column | str) -> Column:
+    """The keys of a map of fields that have no column of their own."""
+    return F.array_except(F.map_keys(fields), F.lit(list(KNOWN_FIELDS)))
+
+
 def _site_objects(parsed: DataFrame) -> DataFrame:
     """The top-level values that are objects, with their ``fields`` as text."""
     objects = documents.members(F.col("document"), kind="map<string,string>")
@@ -90,9 +96,8 @@ def field_types(parsed: DataFrame) -> DataFrame:
 
 def unknown_fields(parsed: DataFrame) -> DataFrame:
     """The fields that have no column of their own, with the polls and assets that carried them."""
-    unknown = F.filter(F.map_keys("fields"), lambda field: ~field.isin(*KNOWN_FIELDS))
     # Objects without an unknown field fall under the null field; they still date the last poll.
-    sightings = _site_objects(parsed).select("batch_id", "entry_key", F.explode_outer(unknown).alias("field"))
+    sightings = _site_objects(parsed).select("batch_id", "entry_key", F.explode_outer(_unknown("fields")).alias("field"))
     fields = checkpointed(
         sightings.groupBy("field").agg(
             F.min("batch_id").alias("first_batch_id"),

@@ -24,27 +24,26 @@ FIELDS = {
     "exchange_ratio": ("exchangeRatio", "1"),
     "supply": ("supply", "0"),
 }
-ENTRY = "struct<" + ", ".join(f"{field}: variant" for field, _ in FIELDS.values()) + ">"
 
 
 def staking_rows(parsed: DataFrame) -> DataFrame:
     """One typed row per listed token, at its place ``pos``. An explicit null gets no default."""
 
     def text(field: str, default: str) -> Column:
-        value = F.col(f"entry.{field}")
-        return F.when(value.isNull(), default).otherwise(documents.as_text(value))
+        return F.when(F.map_contains_key("entry", field), F.col("entry")[field]).otherwise(default)
 
     def typed(name: str) -> Column:
         kind = STAKING_ASSETS[name].dataType
-        return unless_missing(F.col(name)) if kind == TEXT else parse_rounded(F.col(name), kind)
+        return F.col(name) if kind == TEXT else parse_rounded(F.col(name), kind).alias(name)
 
-    listed = documents.elements(F.col("document"), "$.supportedAssets", ENTRY)
+    listed = documents.elements(F.col("document"), "$.supportedAssets", "map<string,string>")
     return (
         of_feed(parsed, "staking")
         .select("batch_id", "request_key", F.posexplode(listed).alias("index", "entry"))
         .where(F.isnotnull("entry"))
+        .withColumn("entry", F.transform_values("entry", lambda _, value: unless_missing(value)))
         .withColumns({"pos": F.col("index") + 1} | {name: text(*source) for name, source in FIELDS.items()})
-        .select("batch_id", "request_key", "pos", *(typed(name).alias(name) for name in FIELDS))
+        .select("batch_id", "request_key", "pos", *map(typed, FIELDS))
     )
 
 

@@ -1,8 +1,10 @@
 """Yield and concentrated-liquidity formulas. Rates are in percent."""
 
 import math
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SWAP_FEE = 0.0025
@@ -11,6 +13,10 @@ DAYS_PER_YEAR = 365
 TICK_RATIO = 1.0001
 ROOT_PRICE_SCALE = 2.0**96
 
+BOUNDS = ("tick_lower", "tick_upper")
+POOL_STATE = ("sqrt_price", "token0_decimals", "token1_decimals")
+TOKEN_AMOUNTS = ("amount_token0", "amount_token1")
+
 
 def fee_apr(tvl: Column, daily_volume: Column, fee: float = SWAP_FEE) -> Column:
     """A day's swap fees as a yearly rate on the value locked; 0 where nothing is locked."""
@@ -27,23 +33,23 @@ def tick_root_price(tick: Column) -> Column:
     return F.sqrt(F.pow(TICK_RATIO, tick))
 
 
-def token_amounts() -> dict[str, Column]:
-    """The ``amount_token0`` and ``amount_token1`` that a liquidity position holds, in whole tokens.
+def with_token_amounts(positions: DataFrame) -> DataFrame:
+    """Add the ``TOKEN_AMOUNTS`` that each liquidity position holds, in whole tokens.
 
-    Reads ``liquidity``, ``tick_lower``, ``tick_upper``, ``sqrt_price``, ``token0_decimals`` and
-    ``token1_decimals``, none of which may be null. The bounds may come in either order. Below its
-    range a position holds only token 0, above it only token 1. Arithmetic that leaves the range of
-    doubles gives a non-finite amount, so that a sum over it is visibly unusable too.
+    Reads ``liquidity``, the ``BOUNDS`` in either order and the ``POOL_STATE``; if one of the last two is
+    null, so are both amounts. Below its range a position holds only token 0, above it only token 1.
+    Arithmetic that leaves the range of doubles gives a non-finite amount, which also marks any sum of it.
     """
-    low = tick_root_price(F.least("tick_lower", "tick_upper"))
-    high = tick_root_price(F.greatest("tick_lower", "tick_upper"))
+    low, high, liquidity = F.col("_low"), F.col("_high"), F.col("liquidity")
     price = F.least(F.greatest(F.col("sqrt_price") / ROOT_PRICE_SCALE, low), high)
-    liquidity = F.col("liquidity")
     units = (F.try_divide(liquidity * (high - price), price * high), liquidity * (price - low))
-    return {
-        f"amount_token{side}": F.coalesce(F.try_divide(amount, F.pow(10.0, f"token{side}_decimals")), F.lit(math.nan))
-        for side, amount in enumerate(units)
+    known = reduce(and_, map(F.isnotnull, (*BOUNDS, *POOL_STATE)))
+    amounts = {
+        name: F.when(known, F.coalesce(F.try_divide(amount, F.pow(10.0, decimals)), F.lit(math.nan)))
+        for name, amount, decimals in zip(TOKEN_AMOUNTS, units, POOL_STATE[1:], strict=True)
     }
+    roots = {"_low": tick_root_price(F.least(*BOUNDS)), "_high": tick_root_price(F.greatest(*BOUNDS))}
+    return positions.withColumns(roots).withColumns(amounts).drop(*roots)
 
 
 def exchange_rate(sqrt_price: Column, decimals0: Column, decimals1: Column) -> Column:

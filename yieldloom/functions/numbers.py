@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from yieldloom.schemas import FINE_AMOUNT, WHOLE_AMOUNT
 
 NUMBER = r"\A\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# The usual case, which is known to be finite and above zero without the cost of converting it.
+PLAIN_POSITIVE = r"\A[1-9]\d{0,300}+(?:\.\d++)?\z"
 UP_TO_38_DIGITS = r"\A[0-9]{1,38}\z"
 
 
@@ -27,7 +29,12 @@ def is_positive(name: str) -> Column:
 def parse_double(text: Column) -> Column:
     """The finite number that ``text`` spells; sign, fraction, exponent and outer blanks are allowed."""
     value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER) & (F.abs(value) < math.inf), value)
+    return F.when(text.rlike(PLAIN_POSITIVE) | (text.rlike(NUMBER) & (F.abs(value) < math.inf)), value)
+
+
+def spells_positive(text: Column) -> Column:
+    """Whether ``text`` spells a finite number above zero."""
+    return text.rlike(PLAIN_POSITIVE) | (parse_double(text) > 0)
 
 
 def parse_int(text: Column) -> Column:
@@ -41,8 +48,9 @@ def parse_rounded(text: Column, kind: T.DecimalType | T.IntegerType) -> Column:
     if isinstance(kind, T.IntegerType):
         return parse_rounded(text, T.DecimalType(10, 0)).try_cast(kind)
     # Texts like 1e-999999999 are settled as doubles: rescaling them as decimals takes minutes.
-    digits = F.when(text.try_cast("double") == 0, "0").otherwise(text)
-    return F.when(parse_double(text).isNotNull(), digits.try_cast(kind))
+    size = F.abs(text.try_cast("double"))
+    unusual = F.when(text.rlike(NUMBER), F.when(size == 0, "0").when(size < math.inf, text))
+    return F.when(text.rlike(PLAIN_POSITIVE), text).otherwise(unusual).try_cast(kind)
 
 
 def parse_digits(text: Column) -> Column:

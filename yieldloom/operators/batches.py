@@ -4,7 +4,7 @@ The windows here run over one row per poll, some 9,000 rows for a year of hourly
 over the rows of the batches themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from yieldloom.functions.numbers import finite
 from yieldloom.operators.joins import broadcast_if_small
 
 
-def content_text(schema: StructType, columns: Sequence[str]) -> Column:
+def content_text(schema: StructType, columns: Iterable[str]) -> Column:
     """Text that is equal exactly when the given columns are, in whatever order they are named.
 
     Non-finite doubles count as null, and adding zero makes the two signed zeros one.
@@ -30,11 +30,12 @@ def content_text(schema: StructType, columns: Sequence[str]) -> Column:
 def fingerprints(rows: DataFrame, keys: Sequence[str], place: Column, content: Column) -> DataFrame:
     """Per key, ``n_rows`` and a SHA-256 ``data_hash`` of which ``content`` stands at which ``place``.
 
-    Each row is hashed with its place, the digests are added up as four exact integers, and the sums
-    are hashed again. Addition lets every task reduce its share of a batch, in any order.
+    Each row is hashed with its place, the digests are added up word by word, and the sums are hashed
+    again. Addition lets every task reduce its share of a batch, in any order.
     """
-    digest = F.sha2(F.concat_ws(":", place.cast("string"), content), 256)
-    words = (F.conv(F.substring("digest", start, 16), 16, 10).cast("decimal(28,0)") for start in (1, 17, 33, 49))
+    digest = F.unhex(F.sha2(F.concat_ws(":", place.cast("string"), content), 256))
+    # CRC-32 maps four bytes one to one onto an integer. Centred on zero, the sums cannot overflow in practice.
+    words = (F.crc32(F.substring("digest", start, 4)) - 2**31 for start in range(1, 32, 4))
     sums = F.concat_ws(":", *(F.sum(word).cast("string") for word in words))
     digests = rows.select(*keys, digest.alias("digest"))
     return digests.groupBy(*keys).agg(F.sha2(sums, 256).alias("data_hash"), F.count("*").alias("n_rows"))
@@ -44,9 +45,10 @@ def mark_repeats(batches: DataFrame, last_hash: str | None = None) -> DataFrame:
     """Flag as ``repeated`` each batch with the ``data_hash`` of the one before it.
 
     ``last_hash`` stands before the first batch. A return to earlier content is no repeat, so only
-    the second batch of A, A, B, A is flagged. A null hash never repeats.
+    the second batch of A, A, B, A is flagged. Batches without a hash are passed over.
     """
-    before = F.lag("data_hash", 1, last_hash).over(Window.orderBy("batch_id"))
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.last("data_hash", ignorenulls=True).over(earlier), F.lit(last_hash))
     return batches.withColumn("repeated", F.coalesce(F.col("data_hash") == before, F.lit(False)))
 
 
@@ -75,7 +77,7 @@ def against_previous_batch(
         .withColumns({"_value": value, "_rank": rank})
         .select(*keys, "_value", "_rank", steps)
         .dropna(subset=["earlier", "later"])
-        .groupBy(F.col("later").alias("batch_id"), *keys, F.col("earlier").alias("previous_batch_id"))
+        .groupBy(*keys, F.col("later").alias("batch_id"), F.col("earlier").alias("previous_batch_id"))
         .agg(
             F.max_by("_value", F.when(~F.col("is_new"), F.col("_rank"))).alias("old"),
             F.max_by("_value", F.when(F.col("is_new"), F.col("_rank"))).alias("new"),

@@ -6,8 +6,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.operators.joins import ROWS_PER_TASK, lookup
+from yieldloom.operators.joins import lookup
 from yieldloom.operators.latest import last_per_key
+from yieldloom.session import rows_per_task
 from yieldloom.sources.scratch import checkpointed, scratch_folder
 from yieldloom.sources.tables import write_counted
 
@@ -24,15 +25,15 @@ class _Step:
         size = write_counted(rows, path)
         return cls(rows.sparkSession.read.schema(rows.schema).parquet(path), size)
 
-    def joined_to(self, rows: DataFrame, key: str, spread_by: str, how: str, max_rows: int) -> DataFrame:
+    def joined_to(self, rows: DataFrame, key: str, spread_by: str, how: str) -> DataFrame:
         """Attach this table's row for the ``node`` in ``key``: by broadcast if small, else salting the hubs."""
         table = self.rows.withColumnRenamed("node", key)
-        if self.size <= max_rows:
+        if self.size <= rows_per_task(rows.sparkSession):
             return rows.join(F.broadcast(table), key, how)
-        return lookup(rows, table, [key], [spread_by], how, max_rows=max_rows)
+        return lookup(rows, table, [key], [spread_by], how)
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rows: int = ROWS_PER_TASK) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each distinct ``node`` its ``component``, the least node it can reach, and ``component_size``.
 
     ``links`` has the non-null ends ``a`` and ``b``. In every step each node joins the neighbour with
@@ -49,21 +50,21 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rows: int = ROW
             merge = _Step.write(_leaders(remaining.rows, seed=step // 3), f"{folder}/merge-{step}")
             shrunk = remaining.rows
             for end, other in (("a", "b"), ("b", "a")):
-                shrunk = merge.joined_to(shrunk, end, other, "inner", max_rows).withColumnRenamed("leader", f"to_{end}")
+                shrunk = merge.joined_to(shrunk, end, other, "inner").withColumnRenamed("leader", f"to_{end}")
             remaining = _Step.write(_undirected(shrunk.selectExpr("to_a AS a", "to_b AS b")), f"{folder}/links-{step}")
             merges.append(merge)
 
         # Going backwards, from the smallest graph to the largest, touches the full node list only once.
         final = None
         for merge in reversed(merges):
-            final = _Step(_follow(merge.rows, final, max_rows), merge.size)
-        grouped = checkpointed(_follow(nodes.select("node", F.col("node").alias("leader")), final, max_rows))
+            final = _Step(_follow(merge.rows, final), merge.size)
+        grouped = checkpointed(_follow(nodes.select("node", F.col("node").alias("leader")), final))
 
     components = grouped.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return lookup(grouped, components, ["leader"], ["node"], max_rows=max_rows).drop("leader")
+    return lookup(grouped, components, ["leader"], ["node"]).drop("leader")
 
 
-def spread_outward(seeds: DataFrame, links: DataFrame, convert: Column, max_rows: int = ROWS_PER_TASK) -> DataFrame:
+def spread_outward(seeds: DataFrame, links: DataFrame, convert: Column) -> DataFrame:
     """Hand a ``value`` from seed nodes to every node they reach, along the fewest links.
 
     ``seeds`` has ``node`` and ``value``. ``links`` lists every link in both directions, as ``origin``,
@@ -79,7 +80,7 @@ def spread_outward(seeds: DataFrame, links: DataFrame, convert: Column, max_rows
         for hops in count(1):
             if not frontier.size:
                 break
-            offers = frontier.joined_to(links.withColumnRenamed("link_id", "via"), "origin", "via", "inner", max_rows)
+            offers = frontier.joined_to(links.withColumnRenamed("link_id", "via"), "origin", "via", "inner")
             offers = offers.select(F.col("target").alias("node"), convert.alias("value"), "via", "preference")
             # Links run both ways, so a neighbour that was reached before lies in the last two levels.
             fresh = last_per_key(offers, ["node"], ["preference"]).join(
@@ -103,9 +104,9 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
 
-def _follow(leaders: DataFrame, later: _Step | None, max_rows: int) -> DataFrame:
+def _follow(leaders: DataFrame, later: _Step | None) -> DataFrame:
     """Replace each node's leader by the one that this leader has in the ``later`` steps, if any."""
     if later is None:
         return leaders
-    followed = later.joined_to(leaders.withColumnRenamed("leader", "via"), "via", "node", "left", max_rows)
+    followed = later.joined_to(leaders.withColumnRenamed("leader", "via"), "via", "node", "left")
     return followed.select("node", F.coalesce("leader", "via").alias("leader"))

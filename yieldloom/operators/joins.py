@@ -12,31 +12,36 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.session import shuffle_partitions
+from yieldloom.session import rows_per_task, shuffle_partitions
 
-ROWS_PER_TASK = 200_000
-BROADCAST_ROWS = 500_000
 # At most this many keys get special treatment. That bounds their broadcast, and every other key
 # holds less than one ten-thousandth of the rows, which the ordinary plan takes in its stride.
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 4_096
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Prepare a narrow summary, typically one row per poll, as the small side of a join.
 
-    Within ``max_rows`` it is computed once, now, and broadcast, so that the large side is never
+    If it fits one task it is computed once, now, and broadcast, so that the large side is never
     shuffled by a key with few values. A larger summary is returned as it is and joins by shuffle.
     """
+    max_rows = rows_per_task(summary.sparkSession)
     fetched = summary.limit(max_rows + 1).toArrow()
     if fetched.num_rows > max_rows:
         return summary
     return F.broadcast(summary.sparkSession.createDataFrame(fetched, summary.schema))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = ROWS_PER_TASK) -> DataFrame:
-    """The keys with more than ``max_rows`` rows and their ``key_rows``; never over ``MAX_HOT_KEYS``."""
-    return _heaviest(rows.groupBy(*keys).agg(F.count("*").alias("key_rows")), F.col("key_rows"), max_rows)
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with its number of rows, ``key_rows``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+
+
+def hot_keys(sizes: DataFrame) -> DataFrame | None:
+    """Those of ``key_sizes`` too large for one task, found now and ready to broadcast; None if there are none."""
+    hot = _heaviest(sizes, F.col("key_rows"), rows_per_task(sizes.sparkSession)).toArrow()
+    return F.broadcast(sizes.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
 
 
 def lookup(
@@ -45,17 +50,18 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    sized_by: DataFrame | None = None,
-    max_rows: int = ROWS_PER_TASK,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join of ``rows``, which may be skewed, to a ``table`` with few rows per key.
 
     The rows of a hot key are dealt into slices by their ``spread_by`` columns, and only that key's
-    entries in ``table`` are repeated for each slice. Keys are counted in ``sized_by``, where that is
-    cheaper to compute than ``rows``; the counts affect the balance and never the result.
+    entries in ``table`` are repeated for each slice. The keys of ``rows`` are counted first, unless
+    cheaper ``sizes`` are at hand; these affect the balance and never the result.
     """
-    hot = hot_keys(rows if sized_by is None else sized_by, keys, max_rows)
-    slices = F.broadcast(hot.select(*keys, _slices(F.col("key_rows") / max_rows).alias("_slices")))
+    hot = hot_keys(key_sizes(rows, keys) if sizes is None else sizes)
+    if hot is None:
+        return rows.join(table, keys, how)
+    slices = hot.select(*keys, _slices(F.col("key_rows") / rows_per_task(rows.sparkSession)).alias("_slices"))
     dealt = rows.join(slices, keys, "left").withColumn("_slice", _own_slice(keys, spread_by, "_slices"))
     repeated = table.join(slices, keys, "left").withColumn("_slice", _every_slice("_slices"))
     return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice", "_slices")
@@ -68,13 +74,13 @@ def match_all(
     left_id: str,
     right_id: str,
     how: str = "inner",
-    max_rows: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Inner or left join where a key may repeat on both sides. Neither id column may be null.
 
     A key with many matches is spread over a grid: every left row goes to the cells of one grid row
     and every right row to those of one grid column, so that each match is made in exactly one cell.
     """
+    max_rows = rows_per_task(left.sparkSession)
     sides = left.select(*keys, F.lit(1).alias("n_left")).unionByName(
         right.select(*keys, F.lit(1).alias("n_right")), allowMissingColumns=True
     )

@@ -16,12 +16,16 @@ RECENCY = (*STAMP, "row_id")
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = RECENCY, **more: Column) -> DataFrame:
     """One row per key, the greatest in ``order``, with any further aggregates named in ``more``.
 
-    This is an aggregate and not a window, so each task reduces its own rows before the shuffle.
+    Only copies may tie. This is an aggregate and not a window, so each task reduces its own rows
+    before the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
+    others = [name for name in rows.columns if name not in (*keys, *more)]
+    further = (value.alias(name) for name, value in more.items())
+    if len(order) == 1:
+        # Column by column, numbers and times can be aggregated in a hash table; a struct forces a sort.
+        return rows.groupBy(*keys).agg(*(F.max_by(name, order[0]).alias(name) for name in others), *further)
     last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
-    grouped = rows.groupBy(*keys).agg(last, *(value.alias(name) for name, value in more.items()))
-    return grouped.selectExpr(*keys, *(f"_last.`{name}`" for name in others if name not in more), *more)
+    return rows.groupBy(*keys).agg(last, *further).select(*keys, "_last.*", *more)
 
 
 def last_per_hour(rows: DataFrame, key: Column, value: str) -> DataFrame:
@@ -53,16 +57,16 @@ def latest_batch(rows: DataFrame, chosen_from: DataFrame | None = None) -> DataF
     return rows.where(F.col("batch_id") == stamp.select("batch_id").scalar())
 
 
-def newest_per_name(rows: DataFrame, name: str) -> DataFrame:
+def newest_per_name(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """For names that are equal ignoring case and accents, all rows with the greatest stamp.
 
     Only the distinct spellings are compared under the slow collation. The rows then join on spelling
-    and stamp together, which spreads a common name over its whole history.
+    and stamp together, which spreads a common name over its whole history. ``by`` keeps tables apart.
     """
-    spellings = rows.groupBy(name).agg(F.max(F.struct(*STAMP)).alias("stamp"))
-    newest = F.max("stamp").over(Window.partitionBy(folded(name)))
+    spellings = rows.groupBy(name, *by).agg(F.max(F.struct(*STAMP)).alias("stamp"))
+    newest = F.max("stamp").over(Window.partitionBy(folded(name), *by))
     winners = spellings.withColumn("newest", newest).where(F.col("stamp") == F.col("newest"))
-    return rows.join(winners.select(name, "stamp.*"), [name, *STAMP], "left_semi")
+    return rows.join(winners.select(name, *by, "stamp.*"), [name, *by, *STAMP], "left_semi")
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:

@@ -5,14 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldloom.operators.joins import ROWS_PER_TASK, hot_keys
+from yieldloom.operators.joins import broadcast_if_small, hot_keys, key_sizes
 from yieldloom.operators.ordered import OrderedGroups, position
-from yieldloom.sources.scratch import checkpointed
 
 
-def with_median_spread(
-    rows: DataFrame, keys: Sequence[str], value: str, row_id: str, max_rows: int = ROWS_PER_TASK
-) -> DataFrame:
+def with_median_spread(rows: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:
     """Add each group's ``key_rows``, exact ``median`` and ``mad``, the median distance from the median.
 
     Keys and values may not be null. Spark's own median holds a group in memory, so it gets only the
@@ -29,11 +26,10 @@ def with_median_spread(
         values = large.select(*keys, "key_rows", row_id, measure.alias(name))
         ranked = OrderedGroups.in_ranges(values, keys, [name, row_id]).with_columns(place=position()).rows
         middle = ranked.where((2 * F.col("place") - F.col("key_rows")).between(0, 2))
-        return large.join(F.broadcast(checkpointed(middle.groupBy(*keys).agg(F.median(name).alias(name)))), keys)
+        return large.join(broadcast_if_small(middle.groupBy(*keys).agg(F.median(name).alias(name))), keys)
 
-    # Every broadcast here has one row per hot key, and those are bounded in number.
-    hot = checkpointed(hot_keys(rows, keys, max_rows))
-    if hot.isEmpty():
+    hot = hot_keys(key_sizes(rows, keys))
+    if hot is None:
         return in_memory(rows)
-    large = by_position(by_position(rows.join(F.broadcast(hot), keys), F.col(value), "median"), distance, "mad")
-    return in_memory(rows.join(F.broadcast(hot), keys, "left_anti")).unionByName(large)
+    large = by_position(by_position(rows.join(hot, keys), F.col(value), "median"), distance, "mad")
+    return in_memory(rows.join(hot, keys, "left_anti")).unionByName(large)

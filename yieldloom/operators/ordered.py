@@ -10,7 +10,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from yieldloom.operators.joins import ROWS_PER_TASK, hot_keys
+from yieldloom.operators.frames import union_all
+from yieldloom.operators.joins import hot_keys, key_sizes
 from yieldloom.session import shuffle_partitions
 from yieldloom.sources.scratch import checkpointed
 
@@ -86,15 +87,17 @@ class OrderedGroups:
 
     @classmethod
     def by_size(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int = ROWS_PER_TASK
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None
     ) -> "OrderedGroups":
-        """Count the groups now and cut only the large ones. Without any, this is a plain window."""
-        hot = checkpointed(hot_keys(rows, keys, max_rows))
-        if hot.isEmpty():
+        """Cut only the large groups; without any, this is a plain window.
+
+        The groups are counted now, unless cheaper ``sizes`` are at hand.
+        """
+        hot = hot_keys(key_sizes(rows, keys) if sizes is None else sizes)
+        if hot is None:
             return cls(rows, keys, order)
-        large = cls.in_ranges(rows.join(F.broadcast(hot), keys, "left_semi"), keys, order)
-        small = rows.join(F.broadcast(hot), keys, "left_anti")
-        return cls(large.blocked.unionByName(small, allowMissingColumns=True), keys, order)
+        large = cls.in_ranges(rows.join(hot, keys, "left_semi"), keys, order)
+        return cls(union_all([large.blocked, rows.join(hot, keys, "left_anti")]), keys, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -5,6 +5,7 @@ Each can be repeated, also after a stop at any point, without storing a batch tw
 used goes to the ``set_aside`` table with its reason.
 """
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -13,13 +14,22 @@ from pyspark.sql import functions as F
 
 from yieldloom import schemas
 from yieldloom.feeds import pools, prices, yields
-from yieldloom.feeds.replies import SERVICE_FEEDS, of_feed, parsed_replies, poll_times, unusable_replies, with_poll_time
+from yieldloom.feeds.replies import (
+    SERVICE_FEEDS,
+    for_ingest,
+    of_feed,
+    poll_times,
+    standing_replies,
+    unusable_replies,
+    with_poll_time,
+)
 from yieldloom.feeds.site import site_rows
 from yieldloom.feeds.staking import staking_rows
 from yieldloom.functions.times import iso_text
 from yieldloom.operators.batches import content_text, fingerprints, mark_repeats
 from yieldloom.operators.frames import union_all
 from yieldloom.operators.joins import broadcast_if_small
+from yieldloom.operators.latest import RECENCY
 from yieldloom.operators.ordered import OrderedGroups, position
 from yieldloom.plans.ledger import resume_point
 from yieldloom.session import run_together
@@ -29,48 +39,33 @@ from yieldloom.sources.warehouse import Warehouse
 
 INGEST = "ingest"
 PAGE_ORDER = ("request_key", "pos")
-# What a ledger entry says about a finished staking batch.
-STAKING_ENTRY = {"chain": "Bifrost", "status": "F"}
+# What the ledger records about a finished staking batch besides its hash.
+LEDGER_DETAILS = {"staking": {"chain": "Bifrost", "status": "F"}}
 
 
 class ChangeGate:
-    """One run of a feed that stores a poll only if it differs from the last stored one."""
+    """One run of a service that stores a poll only if it differs from the last stored one.
+
+    Only polls after the last stored one are decoded. An earlier one that was never seen is reported as
+    late: storing it would put the ledger out of order.
+    """
 
     def __init__(self, warehouse: Warehouse, service: str, replies: DataFrame):
         self.warehouse = warehouse
         self.service = service
-        last = resume_point(warehouse, service)
-        self.last_hash = last.last_hash if last else None
-        self.is_new = F.col("batch_id") > last.batch_id if last else F.lit(True)
-        self.polls = of_feed(replies, *SERVICE_FEEDS[service]).select("batch_id").distinct()
-        self.parsed, self.times = _prepare(replies.where(self.is_new), service)
-
-    def store(
-        self,
-        facts: Mapping[str, DataFrame],
-        order: Sequence[str],
-        verdicts: DataFrame,
-        entry: Mapping[str, str] | None = None,
-    ) -> None:
-        """Append the facts of the changed polls and then their ledger entries.
-
-        ``verdicts`` has each new poll's ``data_hash``, and a ``reason`` if it is not to be considered.
-        Such a poll leaves the last hash as it is.
+        self.ledger = warehouse.table("batch_ledger")
+        self.last = resume_point(warehouse, service)
+        self.is_new = F.col("batch_id") > self.last.batch_id if self.last else F.lit(True)
+        self.parsed, self.times = _prepare(replies, replies.where(self.is_new), service)
+
+    def store(self, facts: Mapping[str, DataFrame], order: Sequence[str], findings: DataFrame, keep_empty: bool) -> None:
+        """Append the facts of the changed polls, report the other polls, and only then write the ledger.
+
+        ``findings`` gives the polls that have facts their ``data_hash``, and invalid ones a ``reason``.
         """
-        verdicts = checkpointed(verdicts)
-        considered = mark_repeats(verdicts.where(F.isnull("reason")), self.last_hash)
-        changed = considered.where(~F.col("repeated")).select("batch_id", "data_hash")
-        changed = broadcast_if_small(with_poll_time(changed, self.times))
-
-        ledger = self.warehouse.table("batch_ledger")
-        entered = ledger.read().where(F.col("feed") == self.service)
-        passed_over = union_all(
-            [
-                verdicts.where(F.isnotnull("reason")),
-                considered.where("repeated").withColumn("reason", F.lit("unchanged")),
-                self.polls.where(~self.is_new).join(entered, "batch_id", "left_anti").withColumn("reason", F.lit("late")),
-            ]
-        ).select(F.lit(self.service).alias("feed"), "batch_id", "reason")
+        verdicts = broadcast_if_small(self._verdicts(findings, keep_empty))
+        changed = verdicts.where(F.isnull("reason")).drop("reason")
+        passed_over = verdicts.where(F.isnotnull("reason")).withColumn("feed", F.lit(self.service))
 
         def append(name: str) -> None:
             table = self.warehouse.table(name)
@@ -79,15 +74,30 @@ class ChangeGate:
 
         report = partial(self.warehouse.set_aside, self.service, unusable_replies(self.parsed), passed_over)
         run_together(self.warehouse.spark, report, *(partial(append, name) for name in facts))
-        constants = {name: F.lit(value) for name, value in {"feed": self.service, **(entry or {})}.items()}
-        ledger.append_numbered(changed.withColumns(constants), self.service, ["batch_id"])
+        entry = {"feed": self.service, **LEDGER_DETAILS.get(self.service, {})}
+        entries = changed.withColumns({name: F.lit(value) for name, value in entry.items()})
+        self.ledger.append_numbered(entries, self.service, ["batch_id"])
         self.warehouse.record_run(self.service)
 
+    def _verdicts(self, findings: DataFrame, keep_empty: bool) -> DataFrame:
+        """One row per poll that is not in the ledger, with a ``reason`` unless it is to be stored."""
+        polls = self.times.where(F.col(self.service)).withColumn("reason", F.when(~self.is_new, "late"))
+        if self.last:
+            polls = polls.join(self.ledger.read().where(F.col("feed") == self.service), "batch_id", "left_anti")
+        columns = ("created_at", "data_hash", "reason")
+        polls = union_all([polls, findings]).groupBy("batch_id").agg(*(F.max(name).alias(name) for name in columns))
+        if keep_empty:
+            polls = polls.fillna(hashlib.sha256().hexdigest(), ["data_hash"])
+        # A poll that already has a reason takes no part, and so leaves the last hash as it is.
+        gated = mark_repeats(polls.withColumn("data_hash", F.when(F.isnull("reason"), F.col("data_hash"))), self.last and self.last.last_hash)
+        reason = F.coalesce("reason", F.when(F.isnull("data_hash"), "empty").when(F.col("repeated"), "unchanged"))
+        return gated.withColumn("reason", reason).drop("repeated")
+
 
-def _prepare(replies: DataFrame, service: str) -> list[DataFrame]:
-    """A service's standing replies, parsed once for all of its decoders, and the poll times."""
-    parsed = parsed_replies(replies, *SERVICE_FEEDS[service])
-    return run_together(replies.sparkSession, partial(checkpointed, parsed), partial(poll_times, replies))
+def _prepare(replies: DataFrame, pending: DataFrame, service: str) -> list[DataFrame]:
+    """A service's judged replies among the ``pending`` ones, and the times of all polls."""
+    standing = standing_replies(of_feed(pending, *SERVICE_FEEDS[service]))
+    return run_together(replies.sparkSession, partial(for_ingest, standing, service), partial(poll_times, replies))
 
 
 def stamped(rows: DataFrame, times: DataFrame) -> DataFrame:
@@ -96,7 +106,10 @@ def stamped(rows: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def ingest_staking(replies: DataFrame, warehouse: Warehouse) -> None:
-    """Store the site and staking facts of each changed poll. If one feed failed, the other still counts."""
+    """Store the site and staking facts of each changed poll.
+
+    If one feed failed, the other still counts. If both did, the poll is entered without facts.
+    """
     gate = ChangeGate(warehouse, "staking", replies)
     site, staking = run_together(
         warehouse.spark, lambda: checkpointed(site_rows(gate.parsed)), lambda: checkpointed(staking_rows(gate.parsed))
@@ -104,20 +117,12 @@ def ingest_staking(replies: DataFrame, warehouse: Warehouse) -> None:
     facts = {"site_metrics": site, "staking_assets": staking}
 
     def content(name: str) -> DataFrame:
-        columns = set(schemas.WAREHOUSE[name].names) - {"row_id", "batch_id", "created_at"}
-        text = content_text(facts[name].schema, columns)
+        text = content_text(facts[name].schema, set(schemas.WAREHOUSE[name].names) - set(RECENCY))
         return facts[name].select("batch_id", F.lit(name).alias("fact_table"), *PAGE_ORDER, text.alias("content"))
 
     in_order = OrderedGroups.by_size(union_all(map(content, facts)), ["batch_id"], ["fact_table", *PAGE_ORDER])
     hashes = fingerprints(in_order.with_columns(place=position()).rows, ["batch_id"], F.col("place"), F.col("content"))
-    verdicts = gate.polls.where(gate.is_new).join(hashes, "batch_id", "left")
-    # A poll without any fact is content too, so that an outage is entered once.
-    verdicts = verdicts.select(
-        "batch_id",
-        F.coalesce("data_hash", F.sha2(F.lit(""), 256)).alias("data_hash"),
-        F.lit(None).cast("string").alias("reason"),
-    )
-    gate.store(facts, PAGE_ORDER, verdicts, STAKING_ENTRY)
+    gate.store(facts, PAGE_ORDER, hashes, keep_empty=True)
 
 
 def ingest_prices(replies: DataFrame, registry: DataFrame, warehouse: Warehouse, id_bound: int | None = None) -> None:
@@ -126,13 +131,8 @@ def ingest_prices(replies: DataFrame, registry: DataFrame, warehouse: Warehouse,
     quoted = checkpointed(prices.quoted_prices(gate.parsed))
     rows = checkpointed(prices.registered_prices(quoted, registry, id_bound))
     hashes = fingerprints(rows, ["batch_id"], F.col("line_no"), content_text(rows.schema, ["price_usdt"]))
-    verdicts = (
-        gate.polls.where(gate.is_new)
-        .join(hashes, "batch_id", "left")
-        .join(prices.poll_faults(quoted, rows), "batch_id", "left")
-        .select("batch_id", "data_hash", F.coalesce("reason", F.when(F.isnull("data_hash"), "empty")).alias("reason"))
-    )
-    gate.store({"asset_prices": rows}, ["line_no"], verdicts)
+    findings = union_all([hashes, prices.poll_faults(quoted, rows)])
+    gate.store({"asset_prices": rows}, ["line_no"], findings, keep_empty=False)
 
 
 def ingest_yields(
@@ -140,7 +140,7 @@ def ingest_yields(
 ) -> None:
     """Store the yields of each poll that is not stored yet. A failed asset does not cost its poll."""
     table = warehouse.table("asset_yields")
-    parsed, times = _prepare(table.new_batches(replies, INGEST), "yields")
+    parsed, times = _prepare(replies, table.new_batches(replies, INGEST), "yields")
     farms = checkpointed(yields.farm_entries(parsed, id_range))
     _, rows = run_together(
         warehouse.spark,
@@ -154,7 +154,7 @@ def ingest_yields(
 def ingest_pools(replies: DataFrame, warehouse: Warehouse) -> None:
     """Store the pools of each poll that is not stored yet. A malformed pool does not cost its poll."""
     table = warehouse.table("pool_metrics")
-    parsed, times = _prepare(table.new_batches(replies, INGEST), "pools")
+    parsed, times = _prepare(replies, table.new_batches(replies, INGEST), "pools")
     entries = checkpointed(pools.pool_entries(parsed))
 
     def facts() -> DataFrame:

@@ -3,10 +3,11 @@
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from yieldloom import schemas
 from yieldloom.functions.documents import strict_json
@@ -15,13 +16,39 @@ from yieldloom.functions.numbers import shortest_decimal
 from yieldloom.operators.frames import union_all
 from yieldloom.operators.joins import lookup
 from yieldloom.plans.current import current_facts, price_book
+from yieldloom.session import run_together
 from yieldloom.sources.inputs import Facts, read_facts
+from yieldloom.sources.scratch import checkpointed
 from yieldloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Each chain and the source name under which consumers of the table know its rows.
-SOURCES = {"hydration": "hydration_data", "moonbeam": "pool_data", "bifrost": "Bifrost_site_table"}
+
+class Source(NamedTuple):
+    """The name under which consumers know a chain's rows, and where their unified columns come from."""
+
+    name: str
+    labels: dict[str, str]
+    measures: dict[str, str]
+
+
+SOURCES = {
+    "hydration": Source(
+        "hydration_data",
+        {"symbol": "symbol"},
+        {"farm_apy": "farm_apr", "pool_apy": "pool_apr", "apy": "total_apr", "tvl": "tvl_usd", "volume": "volume_usd"},
+    ),
+    "moonbeam": Source(
+        "pool_data",
+        {"symbol": "symbol", "token1_symbol": "token1_symbol", "tx": "tx_count"},
+        {"farm_apy": "farming_apr", "pool_apy": "pools_apr", "apy": "final_apr", "volume": "volume_usd_24h"},
+    ),
+    "bifrost": Source(
+        "Bifrost_site_table",
+        {"symbol": "asset"},
+        {"farm_apy": "apy_reward", "pool_apy": "apy_base", "apy": "apy", "tvl": "tvl"},
+    ),
+}
 COLUMNS = (
     "source",
     "row_id",
@@ -36,8 +63,7 @@ COLUMNS = (
 )
 
 
-@dataclass(frozen=True)
-class Run:
+class Run(NamedTuple):
     """What one refresh appended: its label, its row count and the newest batch used per chain."""
 
     label: str
@@ -45,60 +71,40 @@ class Run:
     batches: dict[str, int | None]
 
 
+def _chain_rows(chain: str, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A chain's rows under the unified names, with their measures in one list of their own type."""
+    source = SOURCES[chain]
+    measures = ", ".join(source.measures.get(name, "NULL") for name in schemas.UNIFIED_MEASURES)
+    labels = (f"{column} AS {name}" for name, column in source.labels.items())
+    origin = (f"'{source.name}' AS source", f"'{chain}' AS chain", "row_id", "batch_id", "created_at")
+    return rows.selectExpr(*by, *origin, *labels, f"array({measures}) AS measures")
+
+
 def unify(current: Facts, by: Sequence[str] = ()) -> DataFrame:
     """Bring current facts into one layout and price them. ``by`` keeps several states apart.
 
     APRs are taken over as APYs without compounding. A pool has two tokens and therefore no price.
     """
 
-    def chain_rows(chain: str, rows: DataFrame, **columns: str) -> DataFrame:
-        renamed = (f"{source} AS {name}" for name, source in columns.items())
-        tags = (f"'{SOURCES[chain]}' AS source", f"'{chain}' AS chain")
-        return rows.selectExpr(*by, *tags, "row_id", "batch_id", "created_at", *renamed)
-
-    def as_decimals(rows: DataFrame) -> DataFrame:
-        kinds = {field.name: field.dataType for field in rows.schema if field.name in schemas.UNIFIED_MEASURES}
-        return rows.withColumns(
-            {
-                name: shortest_decimal(F.col(name)) if kind == schemas.DOUBLE else F.col(name).cast(schemas.FINE_AMOUNT)
-                for name, kind in kinds.items()
-            }
-        )
-
-    farmed = chain_rows(
-        "hydration",
-        current.asset_yields,
-        symbol="symbol",
-        farm_apy="farm_apr",
-        pool_apy="pool_apr",
-        apy="total_apr",
-        tvl="tvl_usd",
-        volume="volume_usd",
-    )
-    pooled = chain_rows(
-        "moonbeam",
-        current.pool_metrics,
-        symbol="symbol",
-        token1_symbol="token1_symbol",
-        farm_apy="farming_apr",
-        pool_apy="pools_apr",
-        apy="final_apr",
-        volume="volume_usd_24h",
-        tx="CAST(tx_count AS BIGINT)",
-    )
-    staked = chain_rows(
-        "bifrost",
-        current.site_metrics.withColumn("apy", site_apy()),
-        symbol="asset",
-        farm_apy="apy_reward",
-        pool_apy="apy_base",
-        apy="apy",
-        tvl="tvl",
+    def all_chains() -> DataFrame:
+        farmed = _chain_rows("hydration", current.asset_yields, by)
+        pooled = _chain_rows("moonbeam", current.pool_metrics, by)
+        staked = _chain_rows("bifrost", current.site_metrics.withColumn("apy", site_apy()), by)
+        return union_all(
+            [
+                union_all([farmed, pooled]).withColumn("measures", F.transform("measures", shortest_decimal)),
+                staked.withColumn("measures", F.col("measures").cast(ArrayType(schemas.FINE_AMOUNT))),
+            ]
+        ).withColumn("price_key", F.when(F.col("chain") != "moonbeam", F.lower("symbol")))
+
+    rows, book = run_together(
+        current.asset_yields.sparkSession,
+        lambda: checkpointed(all_chains()),
+        lambda: checkpointed(price_book(current.asset_prices, current.staking_assets, by).drop("origin", "row_id")),
     )
-    assets = union_all(map(as_decimals, (farmed, staked))).withColumn("price_key", F.lower("symbol"))
-    book = price_book(current.asset_prices, current.staking_assets, by).select(*by, "price_key", "price")
-    priced = lookup(assets, book, [*by, "price_key"], spread_by=["row_id"])
-    return union_all([priced, as_decimals(pooled)]).select(*by, *COLUMNS)
+    measures = {name: F.col("measures")[index] for index, name in enumerate(schemas.UNIFIED_MEASURES)}
+    priced = lookup(rows, book, [*by, "price_key"], spread_by=["row_id"])
+    return priced.withColumns(measures | {"tx": F.col("tx").cast("long")}).select(*by, *COLUMNS)
 
 
 def append_run(warehouse: Warehouse, unified: DataFrame, label: str | None = None) -> Run:

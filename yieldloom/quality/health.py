@@ -24,15 +24,15 @@ def freshness(
 
     Without ``as_of``, ages are measured from the newest reply in the table.
     """
-    expected = replies.sparkSession.range(1).select(F.explode(F.lit(list(feeds))).alias("feed"))
-    seen = replies.select(F.when(F.col("feed").isin(*feeds), F.col("feed")).alias("feed"), "fetched_at")
-    last = seen.unionByName(expected, allowMissingColumns=True).groupBy("feed").agg(F.max("fetched_at").alias("last_seen"))
-    # All other feeds share the null name, so this window sees one row more than there are expected feeds.
-    now = F.lit(as_of) if as_of else F.max("last_seen").over(Window.partitionBy())
+    now = F.lit(as_of) if as_of else F.max("fetched_at")
+    last_seen = [F.max(F.when(F.col("feed") == feed, F.col("fetched_at"))) for feed in feeds]
+    # One aggregate without grouping has a place for every expected feed, even in an empty table.
+    summary = replies.agg(F.map_from_arrays(F.lit(list(feeds)), F.array(*last_seen)).alias("seen"), now.alias("now"))
+    age = seconds_between("last_seen", "now")
     return (
-        last.withColumn("age_seconds", seconds_between("last_seen", now))
-        .withColumn("status", F.when(F.col("age_seconds") < max_age, "ok").otherwise("failed"))
-        .where(F.isnotnull("feed"))
+        summary.select(F.explode("seen").alias("feed", "last_seen"), "now")
+        .withColumns({"age_seconds": age, "status": F.when(age < max_age, "ok").otherwise("failed")})
+        .drop("now")
     )
 
 

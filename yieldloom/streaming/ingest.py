@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yieldloom import schemas
 from yieldloom.feeds import yields
-from yieldloom.feeds.replies import REQUEST, SERVICE_FEEDS, of_feed, poll_times, unusable_replies, with_document
+from yieldloom.feeds.replies import SERVICE_FEEDS, for_ingest, of_feed, poll_times, standing_replies, unusable_replies
 from yieldloom.operators.frames import union_all
-from yieldloom.operators.latest import last_per_key
 from yieldloom.plans import ingest
 from yieldloom.session import run_together
 from yieldloom.sources.inputs import read_table
@@ -20,6 +19,8 @@ from yieldloom.sources.warehouse import Warehouse
 from yieldloom.streaming.replay import replay_table
 from yieldloom.streaming.runner import HOURLY, read_landed, start
 
+POLL_STARTS = schemas.layout(batch_id=schemas.LONG, feed=schemas.TEXT, fetched_at=schemas.TIME)
+
 
 def staking_stream(folder: str, warehouse: Warehouse, every: str | None = HOURLY) -> StreamingQuery:
     """Keep the site and staking tables current. Polls must land whole; one out of order is set aside."""
@@ -45,6 +46,10 @@ def yield_stream(folder: str, warehouse: Warehouse, registry: DataFrame, every:
     return start(replies, "yields", warehouse, partial(correct_yields, registry=registry, warehouse=warehouse), every)
 
 
+def _earliest(replies: DataFrame) -> DataFrame:
+    return replies.groupBy("batch_id", "feed").agg(F.min("fetched_at").alias("fetched_at"))
+
+
 def correct_yields(replies: DataFrame, label: str, registry: DataFrame, warehouse: Warehouse) -> None:
     """Recompute just the polls that new replies belong to.
 
@@ -53,19 +58,19 @@ def correct_yields(replies: DataFrame, label: str, registry: DataFrame, warehous
     """
     spark = warehouse.spark
     standing = RevisableTable(spark, warehouse.path("yield_replies"), schemas.FEED_REPLIES, F.col("batch_id"))
-    starts = RevisableTable(spark, warehouse.path("poll_starts"), schemas.layout(batch_id=schemas.LONG, fetched_at=schemas.TIME))
+    starts = RevisableTable(spark, warehouse.path("poll_starts"), POLL_STARTS)
     touched, *_ = run_together(
         spark,
         lambda: standing.partitions_of(replies),
-        lambda: standing.merge(of_feed(replies, *SERVICE_FEEDS["yields"]), lambda rows: last_per_key(rows, REQUEST, ["reply_id"])),
-        lambda: starts.merge(replies, lambda rows: rows.groupBy("batch_id").agg(F.min("fetched_at").alias("fetched_at"))),
+        lambda: standing.merge(of_feed(replies, *SERVICE_FEEDS["yields"]), standing_replies),
+        lambda: starts.merge(replies, _earliest),
     )
     polls = sorted(set(touched) & set(standing.partitions()))
     if not polls:
         return
 
     parsed, times = run_together(
-        spark, lambda: checkpointed(with_document(standing.read(polls))), lambda: poll_times(starts.read())
+        spark, lambda: for_ingest(standing.read(polls), "yields"), lambda: poll_times(starts.read())
     )
     farms = checkpointed(yields.farm_entries(parsed))
 

@@ -14,12 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yieldloom import schemas
 from yieldloom.operators.frames import union_all
-from yieldloom.operators.latest import STAMP, latest_batch, newest_per_name, newest_stamp
+from yieldloom.operators.latest import RECENCY, STAMP, latest_batch, newest_per_name
 from yieldloom.plans import unified
-from yieldloom.plans.current import rows_with_price, rows_with_yield
+from yieldloom.plans.current import name_column, rows_with_price, rows_with_yield
 from yieldloom.schemas import AMOUNT, LONG, TEXT, TIME
 from yieldloom.sources.inputs import FACT_TABLES, Facts, read_facts
-from yieldloom.sources.scratch import checkpointed
 from yieldloom.sources.tables import RevisableTable
 from yieldloom.sources.warehouse import Warehouse
 from yieldloom.streaming.replay import landing_folder, replay
@@ -28,50 +27,45 @@ from yieldloom.streaming.runner import HOURLY, read_landed, start
 SNAPSHOT_TABLES = ("asset_yields", "asset_prices", "pool_metrics")
 STATE = schemas.layout(
     fact_table=TEXT,
+    name=TEXT,
     row_id=LONG,
     batch_id=LONG,
     created_at=TIME,
-    asset=TEXT,
     apy=AMOUNT,
     apy_base=AMOUNT,
     apy_reward=AMOUNT,
     tvl=AMOUNT,
-    symbol=TEXT,
     price=AMOUNT,
 )
 
 
-def _tagged(name: str, rows: DataFrame) -> DataFrame:
-    kept = STAMP if name in SNAPSHOT_TABLES else [column for column in rows.columns if column in STATE.names]
-    return rows.select(*kept).withColumn("fact_table", F.lit(name))
-
-
-def _of_table(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(F.col("fact_table") == name)
-
-
-def _still_current(rows: DataFrame) -> DataFrame:
-    site = newest_per_name(rows_with_yield(_of_table(rows, "site_metrics")), "asset")
-    staking = newest_per_name(rows_with_price(_of_table(rows, "staking_assets")), "symbol")
-    stamps = (_tagged(name, newest_stamp(_of_table(rows, name))) for name in SNAPSHOT_TABLES)
-    # An increment that is repeated after a stop brings rows that are already in the state.
-    return union_all([site, staking, *stamps]).distinct()
+def _candidates(facts: Facts) -> DataFrame:
+    """All five tables in the layout of the state. A snapshot table is one name with nothing but stamps."""
+    site, staking = rows_with_yield(facts.site_metrics), rows_with_price(facts.staking_assets)
+    tables = {
+        "site_metrics": site.select(F.col("asset").alias("name"), *RECENCY, "apy", "apy_base", "apy_reward", "tvl"),
+        "staking_assets": staking.select(F.col("symbol").alias("name"), *RECENCY, "price"),
+        **{table: getattr(facts, table).select(F.lit("").alias("name"), *STAMP) for table in SNAPSHOT_TABLES},
+    }
+    return union_all(rows.withColumn("fact_table", F.lit(table)) for table, rows in tables.items())
 
 
 def refresh_with(arrived: DataFrame, label: str, folders: Mapping[str, str], warehouse: Warehouse) -> None:
-    """Fold newly arrived facts into the kept state and append the resulting run, once."""
+    """Fold newly arrived candidates into the kept state and append the resulting run, once."""
     if warehouse.table("unified_yields").has(label):
         return
     spark = warehouse.spark
     state = RevisableTable(spark, warehouse.path("unified_state"), STATE)
-    state.merge(checkpointed(arrived), _still_current)
+    # Equal stamps collapse here, and so do the rows of an increment that is repeated after a stop.
+    state.merge(arrived, lambda rows: newest_per_name(rows.distinct(), "name", by=["fact_table"]))
     kept = state.read()
 
-    def current(name: str) -> DataFrame:
-        if name not in SNAPSHOT_TABLES:
-            return _of_table(kept, name)
-        table = spark.read.schema(schemas.INPUTS[name]).parquet(folders[name], recursiveFileLookup=True)
-        return latest_batch(table, chosen_from=_of_table(kept, name))
+    def current(table: str) -> DataFrame:
+        own = kept.where(F.col("fact_table") == table)
+        if table not in SNAPSHOT_TABLES:
+            return own.withColumnRenamed("name", name_column(table))
+        rows = spark.read.schema(schemas.INPUTS[table]).parquet(folders[table], recursiveFileLookup=True)
+        return latest_batch(rows, chosen_from=own)
 
     unified.append_run(warehouse, unified.unify(Facts(*map(current, FACT_TABLES))), label)
 
@@ -84,7 +78,7 @@ def unified_stream(
     ``folders`` says where each fact table's files appear; by default, in the warehouse's own tables.
     """
     folders = folders or {name: warehouse.path(name) for name in FACT_TABLES}
-    facts = union_all(_tagged(name, read_landed(warehouse.spark, folders[name], name)) for name in FACT_TABLES)
+    facts = _candidates(Facts(*(read_landed(warehouse.spark, folders[name], name) for name in FACT_TABLES)))
     return start(facts, "unified", warehouse, partial(refresh_with, folders=folders, warehouse=warehouse), every)
 
 
