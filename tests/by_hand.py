@@ -119,7 +119,7 @@ class Replies:
             yield self.timed(
                 key
                 | {"entry_key": entry, "asset": name(fields.get("Asset", entry)), "scalar_value": fixed(value, 3)}
-                | {snake(field): fixed(fields.get(field), 0 if field == "holders" else 6) for field in SITE_FIELDS[1:-1]}
+                | {snake(f): fixed(fields.get(f), 0 if f == "holders" else 6) for f in SITE_FIELDS[1:-1]}
                 | {"holders_list": canonical(fields.get("holdersList")), "extra": canonical(extra or None)}
                 | {"extra_fields": len(extra)}
             )
@@ -146,9 +146,11 @@ class Replies:
             }
 
     def site_schema_drift(self):
-        objects = [(key["batch_id"], entry, value) for key, entry, value in self.keyed("site") if isinstance(value, dict)]
+        entries = ((key["batch_id"], entry, value) for key, entry, value in self.keyed("site"))
+        objects = [(batch, entry, value) for batch, entry, value in entries if isinstance(value, dict)]
         for field in {field for *_, value in objects for field in value} - set(SITE_FIELDS):
-            batches, assets = map(set, zip(*((batch, entry) for batch, entry, value in objects if field in value), strict=True))
+            batches = {batch for batch, _, value in objects if field in value}
+            assets = {entry for _, entry, value in objects if field in value}
             yield {
                 "field": field,
                 "first_batch_id": min(batches),
@@ -216,9 +218,10 @@ class Replies:
         statistics = {(row["batch_id"], row["asset_id"]): row for row in self.asset_stats_decode()}
         for batch, asset, farm in (row.values() for row in self.farm_apr_decode()):
             if farm is not None and symbols:
-                tvl, volume = (statistics.get((batch, asset), {}).get(column) or 0.0 for column in ("tvl_usd", "volume_usd"))
+                known = statistics.get((batch, asset), {})
+                tvl, volume = known.get("tvl_usd") or 0.0, known.get("volume_usd") or 0.0
                 fees = volume * 0.0025 * 365 / tvl * 100 if tvl > 0 else 0.0
-                figures = {"farm_apr": farm, "pool_apr": fees, "total_apr": farm + fees, "tvl_usd": tvl, "volume_usd": volume}
+                figures = dict(farm_apr=farm, pool_apr=fees, total_apr=farm + fees, tvl_usd=tvl, volume_usd=volume)
                 rounded = {column: finite(round(value, 2)) for column, value in figures.items()}
                 yield self.timed({"batch_id": batch, "asset_id": asset, "symbol": symbols.get(asset, "N/A")} | rounded)
 
@@ -251,7 +254,8 @@ class Replies:
     def pool_apr_decode(self):
         fee_entries = self.keyed("pool_apr", "result", when=lambda body: dig(body, "isSuccess"))
         farm_entries = self.keyed("farming_apr", "result", "pools", when=lambda body: dig(body, "code") == 200)
-        fees, farms = ({(key["batch_id"], pool): value for key, pool, value in it} for it in (fee_entries, farm_entries))
+        fees = {(key["batch_id"], pool): value for key, pool, value in fee_entries}
+        farms = {(key["batch_id"], pool): value for key, pool, value in farm_entries}
         for key in fees | farms:
             rewards = dig(farms.get(key), "tokenRewards", kind=dict) or {}
             yield {
@@ -348,7 +352,8 @@ class Replies:
             rows = []
             for key, body in self.good(feed):
                 items = dig(body, *path, kind=list)
-                counts = (None, None) if items is None else (len(items), sum(not self.has_keys(i, *keys) for i in items))
+                failing = [item for item in items or [] if not self.has_keys(item, *keys)]
+                counts = (None, None) if items is None else (len(items), len(failing))
                 rows.append(
                     {"reply_id": self.reply_id(feed, key), "feed": feed, "batch_id": key["batch_id"]}
                     | {"n_records": counts[0], "n_failing": counts[1], "valid": counts[1] == 0}
@@ -384,7 +389,8 @@ def reward_token_summary(data_dir):
             if number(rate) is not None:
                 rates[day, token].append(number(rate))
     for (day, token), paid in rates.items():
-        yield {"day": day, "reward_token": token, "n_pools": len(paid), "mean_apr": sum(paid) / len(paid), "max_apr": max(paid)}
+        figures = {"n_pools": len(paid), "mean_apr": sum(paid) / len(paid), "max_apr": max(paid)}
+        yield {"day": day, "reward_token": token} | figures
 
 
 def token_route_prices(pools, book):

@@ -3,14 +3,17 @@
 import json
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from yieldloom import schemas
+from yieldloom.sources import tables
 from yieldloom.sources.inputs import table_path
 
 START = datetime(2025, 3, 7, tzinfo=UTC)
@@ -53,6 +56,22 @@ def values(table, *columns):
     return rows if len(columns) > 1 else [value for (value,) in rows]
 
 
+@contextmanager
+def stopping_at(table, after=False):
+    """Make every write to ``table`` fail, just before or just after it commits, and expect that failure."""
+    commit = tables.commit
+
+    def interrupted(load):
+        if after or f"/{table}/" not in load.path:
+            commit(load)
+        if f"/{table}/" in load.path:
+            raise RuntimeError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(tables, "commit", interrupted)
+        yield
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -62,8 +81,9 @@ def run_sql(statement, data_dir):
 
 
 def _order(row):
-    exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-    return repr([isinstance(value, float) for value in row]), exact, [v for v in row if isinstance(v, float)]
+    """Nulls first, and doubles only after all exact columns, whose order no rounding can upset."""
+    exact = [(value is not None, 0 if isinstance(value, float) else value) for value in row]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def _close(left, right):

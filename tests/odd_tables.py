@@ -14,7 +14,10 @@ from tests.helpers import at
 from yieldloom import schemas
 from yieldloom.sources.inputs import table_path
 
-SYMBOLS = ["DOT", "DOT", "dot", "DÖT", "DOT ", "KSM", "ksm", "GLM", "x币", 'a"b,c', "it's", "tvl", "TVL", "N/A", "", None]
+SYMBOLS = [
+    *("DOT", "DOT", "dot", "DÖT", "DOT ", "KSM", "ksm", "GLM"),
+    *("x币", 'a"b,c', "it's", "tvl", "TVL", "N/A", "", None),
+]
 ASSET_IDS = ["1", "2", "3", "4", "10", "29", "30", "007", "x", "", None]
 POOL_IDS = ["0xaa", "0xAA", "0xbb", "0xcc", "0xdd", "0xÉ", ""]
 TOKEN_IDS = [f"0xT{n}" for n in range(14)] + ["0xt1", None]
@@ -56,7 +59,8 @@ class Maker(random.Random):
         return self.rarely(f'"{self.randint(low, high)}"', ODD_NUMBERS, 0.04)
 
     def text(self, choices):
-        return self.rarely(json.dumps(self.choice(choices)), ['"NaN"', '"-Inf"', '"Infinity"', "NaN", "12", "false"], 0.1)
+        odd = ['"NaN"', '"-Inf"', '"Infinity"', "NaN", "12", "false"]
+        return self.rarely(json.dumps(self.choice(choices)), odd, 0.1)
 
     def record(self, odd_share=0.04, **members):
         """A JSON object whose members are at times absent or repeated, and which is at times no object."""
@@ -83,7 +87,8 @@ class Maker(random.Random):
         return self.sample([{"row_id": n * 40_000 - 90_000} | row for n, row in enumerate(rows)], len(rows))
 
     def holder_list(self):
-        entries = self.several(lambda: self.record(network=self.text(["Astar", "astar", ""]), holders=self.whole(0, 99)))
+        networks = ["North", "north", ""]
+        entries = self.several(lambda: self.record(network=self.text(networks), holders=self.whole(0, 99)))
         return self.rarely(_list(entries), ODD_NUMBERS)
 
     def rewards(self):
@@ -114,7 +119,11 @@ class Maker(random.Random):
 
     def asset_prices(self):
         return self.history(
-            lambda: {"asset_id": self.choice(ASSET_IDS[2:]), "symbol": self.choice(SYMBOLS), "price_usdt": self.double()}
+            lambda: {
+                "asset_id": self.choice(ASSET_IDS[2:]),
+                "symbol": self.choice(SYMBOLS),
+                "price_usdt": self.double(),
+            }
         )
 
     def pool_metrics(self):
@@ -131,7 +140,9 @@ class Maker(random.Random):
                 "liquidity": self.rarely(7.0, [9.0, *ODD_DOUBLES], 0.4),
                 "sqrt_price": self.rarely(self.uniform(0.5, 2) * 2**96, [None, math.nan, 0.0], 0.1),
                 "tx_count": self.choice([None, 4]),
-                "token_rewards": self.rarely(self.choice([rewards, rewards.replace('"', "'")]), [None, "None", "{'a':"]),
+                "token_rewards": self.rarely(
+                    self.choice([rewards, rewards.replace('"', "'")]), [None, "None", "{'a':"]
+                ),
             }
 
         return self.history(pool)
@@ -162,7 +173,8 @@ class Maker(random.Random):
 
         def position(batch_id, position_id):
             sizes = ["0", "9" * 38, "1" + "0" * 38, "1e3", "007", "12.5", "-1", "", "NaN", " 5", None]
-            ticks = {name: self.rarely(self.randint(-3, 3) * 600, [None], 0.1) for name in ("tick_lower", "tick_upper", "pool_tick")}
+            names = ("tick_lower", "tick_upper", "pool_tick")
+            ticks = {name: self.rarely(self.randint(-3, 3) * 600, [None], 0.1) for name in names}
             return ticks | {
                 "position_id": position_id,
                 "batch_id": batch_id,
@@ -202,10 +214,14 @@ class Maker(random.Random):
         return [entry(n) for n in range(4 * len(HOURS))]
 
     def legacy_yields(self):
-        texts = [" 1,234.5% ", "", "nan", "inf", "1e2", "4e25", "1_0", "0.0000000000000000005", "-.5", "\t3\n", "5d", None]
+        texts = [
+            *(" 1,234.5% ", "", "nan", "inf", "1e2", "4e25", "1_0"),
+            *("0.0000000000000000005", "-.5", "\t3\n", "5d", None),
+        ]
         rows = [
             {name: self.choice(texts) for name in schemas.UNIFIED_MEASURES}
-            | {"source": "pool_data", "batch_id": self.choice([1, None]), "symbol": self.choice(['{"symbol": "A"}', None])}
+            | {"source": "pool_data", "batch_id": self.choice([1, None])}
+            | {"symbol": self.choice(['{"symbol": "A"}', None])}
             for _ in range(30)
         ]
         return [{"row_id": n, "inserted_at": at(self.choice(HOURS))} | self.choice(rows) for n in range(60)]
@@ -215,12 +231,15 @@ class Maker(random.Random):
             return _object(self.several(lambda: (self.choice([key for key in keys if key is not None]), make()), 7))
 
         def site_entry():
-            rates = {name: self.number() for name in ("apy", "apyBase", "apyReward", "tvl", "tvm", "totalIssuance", "holders")}
-            rare = {"Asset": self.text(SYMBOLS), "holdersList": self.holder_list(), "APY": self.number(), "id": '"node"'}
-            return self.rarely(self.record(**rates, **dict(self.sample(sorted(rare.items()), self.randint(0, 2)))), ODD_NUMBERS)
+            names = ("apy", "apyBase", "apyReward", "tvl", "tvm", "totalIssuance", "holders")
+            rates = {name: self.number() for name in names}
+            rare = dict(Asset=self.text(SYMBOLS), holdersList=self.holder_list(), APY=self.number(), id='"node"')
+            sent = dict(self.sample(sorted(rare.items()), self.randint(0, 2)))
+            return self.rarely(self.record(**rates, **sent), ODD_NUMBERS)
 
         def token():
-            return self.record(0.01, id=json.dumps(self.choice(TOKEN_IDS)), symbol=json.dumps(self.choice(SYMBOLS)), decimals=self.whole(0, 8))
+            names = {"id": json.dumps(self.choice(TOKEN_IDS)), "symbol": json.dumps(self.choice(SYMBOLS))}
+            return self.record(0.01, **names, decimals=self.whole(0, 8))
 
         def pool():
             totals = {name: self.number(0.03) for name in ("liquidity", "sqrtPrice", "volumeUSD", "feesUSD")}
@@ -254,9 +273,12 @@ class Maker(random.Random):
             "tvl": lambda: _list(self.several(lambda: self.record(tvl_usd=self.number()), 3)),
             "volume": lambda: _list(self.several(lambda: self.record(volume_usd=self.number()), 3)),
             "prices": lambda: _list(self.several(price, 7)),
-            "pool_apr": lambda: self.record(isSuccess=self.rarely("true", flags, 0.5), result=keyed(POOL_IDS, self.number)),
+            "pool_apr": lambda: self.record(
+                isSuccess=self.rarely("true", flags, 0.5), result=keyed(POOL_IDS, self.number)
+            ),
             "farming_apr": lambda: self.record(
-                code=self.rarely("200", ['"200"', "200.0", "2e2", "500"], 0.4), result=self.record(pools=keyed(POOL_IDS, farm))
+                code=self.rarely("200", ['"200"', "200.0", "2e2", "500"], 0.4),
+                result=self.record(pools=keyed(POOL_IDS, farm)),
             ),
             "pools": lambda: self.record(data=self.record(pools=_list(self.several(pool, 7)))),
             "positions": lambda: self.record(data=self.record(positions=_list(self.several(position)))),
@@ -284,12 +306,13 @@ class Maker(random.Random):
                 batch_id = int(at(hour).timestamp()) + self.choice([0, 1])
                 for feed, key, status, body in poll:
                     fetched_at = at(hour + self.rarely(0, [2], 0.05)) + timedelta(milliseconds=self.randrange(90_000))
-                    rows.append({"feed": feed, "batch_id": batch_id, "fetched_at": fetched_at, "request_key": key, "status": status, "body": body})
+                    request = {"feed": feed, "batch_id": batch_id, "request_key": key}
+                    rows.append(request | {"fetched_at": fetched_at, "status": status, "body": body})
         rows.sort(key=lambda row: row["batch_id"])
         return self.with_copies([{"reply_id": n} | row for n, row in enumerate(rows)])
 
 
-def _write(folder, make):
+def write_tables(folder, make):
     for name, schema in schemas.INPUTS.items():
         pq.write_table(pa.Table.from_pylist(make(name), to_arrow_schema(schema)), table_path(folder, name))
     return str(folder)
@@ -297,8 +320,8 @@ def _write(folder, make):
 
 def write_odd_tables(folder, seed):
     maker = Maker(seed)
-    return _write(folder, lambda name: getattr(maker, name)())
+    return write_tables(folder, lambda name: getattr(maker, name)())
 
 
 def write_empty_tables(folder):
-    return _write(folder, lambda name: [])
+    return write_tables(folder, lambda name: [])

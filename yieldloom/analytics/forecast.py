@@ -27,10 +27,13 @@ FEATURES = ("previous_apr", "recent_apr", "lasting_apr")
 def examples(yields: DataFrame) -> DataFrame:
     """Per asset and hour, the actual APR with the levels and the baseline known before that hour."""
     hourly = last_per_hour(yields.where(finite("total_apr").isNotNull()), F.col("asset_id"), "total_apr").select(
-        F.col("key").alias("asset_id"), hour_start(F.col("hour")).alias("hour_start"), F.col("total_apr").alias("actual_apr")
+        F.col("key").alias("asset_id"),
+        hour_start(F.col("hour")).alias("hour_start"),
+        F.col("total_apr").alias("actual_apr"),
     )
     levels = {
-        name: Trailing(F.avg("actual_apr"), timedelta(hours=hours), timedelta(hours=1)) for name, hours in LEVEL_HOURS.items()
+        name: Trailing(F.avg("actual_apr"), oldest=timedelta(hours=hours), newest=timedelta(hours=1))
+        for name, hours in LEVEL_HOURS.items()
     }
     known = with_trailing(hourly, ["asset_id"], "hour_start", **levels)
     return known.withColumn("baseline_apr", (F.col("previous_apr") + F.col("daily_apr")) / 2)
@@ -58,7 +61,8 @@ def last_day_forecast(yields: DataFrame) -> DataFrame:
     last_day = F.lit(hours.agg(F.max(day)).first()[0])
     usable = hours.where(F.isnotnull("previous_apr"))
     weights = fit(usable.where(day < last_day))
-    predicted = sum((_offset(name) * weight for name, weight in zip(FEATURES, weights, strict=True)), F.col("baseline_apr"))
+    corrections = (_offset(name) * weight for name, weight in zip(FEATURES, weights, strict=True))
+    predicted = sum(corrections, F.col("baseline_apr"))
     return usable.where(day == last_day).select(
         "asset_id",
         "hour_start",

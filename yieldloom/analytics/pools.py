@@ -65,7 +65,8 @@ def markets(pools: DataFrame) -> DataFrame:
 def routed_prices(pools: DataFrame, book: DataFrame) -> DataFrame:
     """Each token's price: from the book, else along the fewest pools to a token in it, the deepest first."""
     rate = exchange_rate(F.col("sqrt_price"), F.col("token0_decimals"), F.col("token1_decimals"))
-    pairs = _token_pairs(pools, "row_id", "symbol", "token1_symbol", F.when(is_positive("sqrt_price"), rate).alias("rate"))
+    rate = F.when(is_positive("sqrt_price"), rate)
+    pairs = _token_pairs(pools, "row_id", "symbol", "token1_symbol", rate.alias("rate"))
 
     def both_sides(rows: DataFrame) -> DataFrame:
         sides = "stack(2, a, b, symbol, true, b, a, token1_symbol, false) AS (origin, target, name, is_token0)"
@@ -91,7 +92,11 @@ def routed_prices(pools: DataFrame, book: DataFrame) -> DataFrame:
     convert = F.when(F.col("is_token0"), F.try_divide("value", "rate")).otherwise(F.col("value") * F.col("rate"))
     reached = spread_outward(listed.select("node", F.col("price").cast("double").alias("value")), links, convert)
     return tokens.join(reached, "node", "left").select(
-        F.col("node").alias("token_id"), "symbol", "hops", F.col("link_id").alias("via_row_id"), finite("value").alias("price")
+        F.col("node").alias("token_id"),
+        "symbol",
+        "hops",
+        F.col("link_id").alias("via_row_id"),
+        finite("value").alias("price"),
     )
 
 

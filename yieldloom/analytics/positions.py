@@ -137,7 +137,8 @@ def size_changes(positions: DataFrame) -> DataFrame:
 def range_shares(positions: DataFrame) -> DataFrame:
     """Per position, how often it was seen in range, how often it left, and whether it was in range last."""
     in_range = (F.col("pool_tick") >= F.least(*BOUNDS)) & (F.col("pool_tick") < F.greatest(*BOUNDS))
-    seen = active_positions(positions.dropna(subset=[*BOUNDS, "pool_tick"]).withColumn("in_range", in_range), "in_range")
+    observable = positions.dropna(subset=[*BOUNDS, "pool_tick"])
+    seen = active_positions(observable.withColumn("in_range", in_range), "in_range")
     # A position has one row per export here.
     was_in_range = F.lag("in_range").over(Window.partitionBy("position_id", "pool_id").orderBy("batch_id"))
     return (

@@ -48,7 +48,8 @@ def hourly_grid(prices: DataFrame) -> DataFrame:
     return (
         known.withColumn("next_hour", next_hour)
         .select("key", "price_usdt", F.posexplode(covered).alias("hours_stale", "filled"))
-        .select(F.col("key").alias("asset_id"), hour_start(F.col("filled")).alias("hour_start"), "price_usdt", "hours_stale")
+        .withColumn("hour_start", hour_start(F.col("filled")))
+        .select(F.col("key").alias("asset_id"), "hour_start", "price_usdt", "hours_stale")
     )
 
 

@@ -46,14 +46,15 @@ def _nearest(centres: np.ndarray) -> Column:
         offsets = [F.col(axis) - value for axis, value in zip(AXES, centre, strict=True)]
         return sum(offset * offset for offset in offsets).alias("distance")
 
-    options = (F.struct(distance(centre), F.lit(index).alias("segment")) for index, centre in enumerate(centres.tolist()))
+    options = (F.struct(distance(centre), F.lit(n).alias("segment")) for n, centre in enumerate(centres.tolist()))
     return F.array_min(F.array(*options))
 
 
 def _seeds(points: DataFrame, count: int) -> np.ndarray:
     """Starting centres: the best of several k-means++ runs on a bounded set of distinct, weighted points."""
     picked = points.groupBy(*AXES).agg(F.count("*"), F.min(F.xxhash64("pool_id")).alias("rank"))
-    table = np.array(picked.orderBy("rank", *AXES).drop("rank").take(SEED_POINTS), dtype=float).reshape(-1, len(AXES) + 1)
+    rows = picked.orderBy("rank", *AXES).drop("rank").take(SEED_POINTS)
+    table = np.array(rows, dtype=float).reshape(-1, len(AXES) + 1)
     places, weights = table[:, :-1], table[:, -1]
     if len(places) <= count:
         return places

@@ -32,7 +32,10 @@ def distinct_activity(positions: DataFrame, precision: int = 14) -> DataFrame:
     daily = (
         positions.where(spells_positive(F.col("liquidity")))
         .groupBy(utc_day("fetched_at").alias("day"))
-        .agg(F.count("*").alias("n_rows"), *(F.hll_sketch_agg(key, precision).alias(name) for name, key in counted.items()))
+        .agg(
+            F.count("*").alias("n_rows"),
+            *(F.hll_sketch_agg(key, precision).alias(name) for name, key in counted.items()),
+        )
     )
     # The running union sees one row of sketches per day.
     so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)

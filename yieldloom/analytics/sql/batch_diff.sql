@@ -3,7 +3,8 @@ WITH batches AS (
   FROM (SELECT DISTINCT batch_id FROM asset_yields)
 ),
 assets AS (
-  SELECT batch_id AS seen_in, asset_id, total_apr, (symbol, farm_apr, pool_apr, total_apr, tvl_usd, volume_usd) AS content
+  SELECT batch_id AS seen_in, asset_id, total_apr,
+         (symbol, farm_apr, pool_apr, total_apr, tvl_usd, volume_usd) AS content
   FROM {{finite_yields}}
   WHERE asset_id IS NOT NULL
   QUALIFY row_id = max(row_id) OVER (PARTITION BY batch_id, asset_id)

@@ -2,7 +2,9 @@ WITH positions AS {{typed_positions}},
 exports AS (
   SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS place FROM (SELECT DISTINCT batch_id FROM positions)
 ),
-placed AS (SELECT place, pool_id, position_id, exact_size, true AS present FROM positions JOIN exports USING (batch_id)),
+placed AS (
+  SELECT place, pool_id, position_id, exact_size, true AS present FROM positions JOIN exports USING (batch_id)
+),
 compared AS (
   SELECT place, pool_id, position_id, if(earlier.present, earlier.exact_size, 0) AS old_liquidity,
          if(later.present, later.exact_size, 0) AS new_liquidity

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yieldloom.functions.markets import site_apy
 from yieldloom.functions.names import is_site_asset
 from yieldloom.functions.numbers import finite
-from yieldloom.functions.times import seconds_between, utc_day
+from yieldloom.functions.times import seconds_between
 from yieldloom.operators.batches import against_previous_batch
 from yieldloom.operators.frames import non_finite_to_null, union_all
 from yieldloom.operators.latest import RECENCY, first_per_group, last_per_day, last_per_key
@@ -17,12 +17,13 @@ from yieldloom.operators.trailing import MICROSECOND, Trailing, with_trailing
 from yieldloom.plans.current import current_facts
 from yieldloom.plans.unified import unify
 from yieldloom.schemas import YIELD_MEASURES
-from yieldloom.sources.inputs import Facts, read_facts, read_table
+from yieldloom.sources.facts import Facts
+from yieldloom.sources.inputs import read_facts, read_table
 
 
 def leaderboard(unified: DataFrame, per_chain: int = 10) -> DataFrame:
     """The best yields of each chain, each symbol or pair at most once, ranked within and across chains."""
-    rated = unified.where(F.isnotnull("apy")).select("chain", "row_id", "symbol", "token1_symbol", "apy", "tvl", "price")
+    rated = unified.select("chain", "row_id", "symbol", "token1_symbol", "apy", "tvl", "price").dropna(subset=["apy"])
     preferred = rated.withColumn("seniority", F.bitwise_not("row_id"))
     best = last_per_key(preferred, ["chain", "symbol", "token1_symbol"], ["apy", "seniority"])
     leaders = first_per_group(best, ["chain"], [F.desc("apy"), F.asc("row_id")], per_chain, "chain_rank")
@@ -42,7 +43,8 @@ def priced_as_of(yields: DataFrame, prices: DataFrame) -> DataFrame:
         key, *RECENCY, F.lit(False).alias("is_yield"), F.struct("row_id", "price_usdt", "created_at").alias("quote")
     )
     wanted = yields.select(key, *RECENCY, F.lit(True).alias("is_yield"), "symbol", "tvl_usd")
-    timeline = OrderedGroups.by_size(union_all([quotes, wanted]), ["key"], ["created_at", "is_yield", "batch_id", "row_id"])
+    prices_first = ["created_at", "is_yield", "batch_id", "row_id"]
+    timeline = OrderedGroups.by_size(union_all([quotes, wanted]), ["key"], prices_first)
     price = F.col("known.price_usdt")
     return (
         timeline.with_columns(known=Previous(F.col("quote")))
@@ -93,7 +95,8 @@ def rolling_statistics(yields: DataFrame, period: timedelta = timedelta(hours=24
         "weight": F.sum(weight),
     }
     trailing = {name: Trailing(aggregate, period - MICROSECOND) for name, aggregate in aggregates.items()}
-    rolled = with_trailing(last_per_key(usable, ["asset_id", "batch_id"], ["row_id"]), ["asset_id"], "created_at", **trailing)
+    points = last_per_key(usable, ["asset_id", "batch_id"], ["row_id"])
+    rolled = with_trailing(points, ["asset_id"], "created_at", **trailing)
     weighted = (F.col("weighted_sum") / F.col("weight")).alias("weighted_apr")
     return rolled.select("asset_id", "batch_id", "created_at", "n_points", "mean_apr", "min_apr", "max_apr", weighted)
 
@@ -103,12 +106,18 @@ def daily_rollup(facts: Facts) -> DataFrame:
     site = facts.site_metrics.where(is_site_asset("asset"))
     chains = {
         "hydration": last_per_day(
-            facts.asset_yields, F.col("asset_id"), rate=finite("total_apr"), tvl=finite("tvl_usd"), volume=finite("volume_usd")
+            facts.asset_yields,
+            F.col("asset_id"),
+            rate=finite("total_apr"),
+            tvl=finite("tvl_usd"),
+            volume=finite("volume_usd"),
         ),
         "moonbeam": last_per_day(
             facts.pool_metrics, F.lower("pool_id"), rate=finite("final_apr"), volume=finite("volume_usd_24h")
         ),
-        "bifrost": last_per_day(site, F.lower("asset"), rate=site_apy().cast("double"), tvl=F.col("tvl").cast("double")),
+        "bifrost": last_per_day(
+            site, F.lower("asset"), rate=site_apy().cast("double"), tvl=F.col("tvl").cast("double")
+        ),
     }
     entities = union_all(rows.withColumn("chain", F.explode(F.lit([chain, "all"]))) for chain, rows in chains.items())
     weight = _weight("rate", "tvl")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.feeds.replies import of_feed, parsed_replies, poll_times, reports_success, with_poll_time
+from yieldloom.feeds.replies import REQUEST, of_feed, parsed_replies, poll_times, reports_success, with_poll_time
 from yieldloom.functions import documents
 from yieldloom.functions.markets import TOKEN_AMOUNTS, with_token_amounts
 from yieldloom.functions.numbers import finite, parse_double, parse_int
@@ -19,7 +19,8 @@ POOL = f"""struct<
     liquidity: string, sqrtPrice: string, tick: string, txCount: string, volumeUSD: string, feesUSD: string,
     poolHourData: array<struct<volumeUSD: string, feesUSD: string>>
 >"""
-POSITION = "struct<id: string, tickLower: struct<tickIdx: string>, tickUpper: struct<tickIdx: string>, liquidity: string>"
+TICK = "struct<tickIdx: string>"
+POSITION = f"struct<id: string, tickLower: {TICK}, tickUpper: {TICK}, liquidity: string>"
 FARM = "struct<apr: string, tokenRewards: map<string,variant>>"
 
 REQUIRED_COLUMNS = (
@@ -123,7 +124,7 @@ def pool_aprs(parsed: DataFrame) -> DataFrame:
 
     def entries(feed: str, path: str, kind: str) -> DataFrame:
         listed = F.when(reports_success(feed), documents.members(F.col("document"), path, kind))
-        return of_feed(parsed, feed).select("feed", "batch_id", "request_key", F.explode(listed).alias("pool_id", "entry"))
+        return of_feed(parsed, feed).select(*REQUEST, F.explode(listed).alias("pool_id", "entry"))
 
     def last(feed: str, name: str) -> Column:
         return F.max_by(name, F.when(F.col("feed") == feed, F.col("request_key")))
@@ -163,7 +164,8 @@ def pool_rows(pools: DataFrame, positions: DataFrame, aprs: DataFrame) -> DataFr
     keyed = pools.withColumn("pool_key", F.lower("pool_id"))
     joined = lookup(keyed, aprs, ["batch_id", "pool_id"], place)
     joined = lookup(joined, reserves, lower_key, place, sizes=key_sizes(keyed, lower_key))
-    zero_if_absent = {name: finite(F.coalesce(name, F.lit(0.0))) for name in (*TOKEN_AMOUNTS, "pools_apr", "farming_apr")}
+    looked_up = (*TOKEN_AMOUNTS, "pools_apr", "farming_apr")
+    zero_if_absent = {name: finite(F.coalesce(name, F.lit(0.0))) for name in looked_up}
     derived = {
         "final_apr": finite(F.col("pools_apr") + F.col("farming_apr")),
         "volume_usd_24h": finite(F.col("volume_usd_current") - F.col("volume_usd_24h_ago")),

@@ -32,6 +32,20 @@ def judge_quotes(quotes: DataFrame, quote_asset: str = QUOTE_ASSET, decimals: in
     return last.withColumn("price", price).withColumn("reason", reason)
 
 
+def as_price_replies(judged: DataFrame) -> DataFrame:
+    """Usable quotes as replies of the price feed, one per asset, so that they pass through its checks."""
+    record = F.struct(F.col("asset_id").alias("assetId"), "price")
+    return judged.where(F.isnull("reason")).select(
+        F.col("quote_id").alias("reply_id"),
+        F.lit("prices").alias("feed"),
+        "batch_id",
+        F.col("quoted_at").alias("fetched_at"),
+        F.col("asset_id").alias("request_key"),
+        F.lit(200).alias("status"),
+        F.to_json(F.array(record)).alias("body"),
+    )
+
+
 def publish_prices(judged: DataFrame, output_dir: str) -> DataFrame:
     """Write ``{assetId, price}`` records per batch and a table of dropped quotes; return the prices."""
     judged = checkpointed(judged)

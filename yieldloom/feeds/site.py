@@ -81,7 +81,10 @@ def field_types(parsed: DataFrame) -> DataFrame:
     values = _site_objects(parsed).select("batch_id", F.explode("fields").alias("field", "text"))
     text = F.col("text")
     read = values.select(
-        "batch_id", "field", (text.isNull() | text.rlike(NOT_A_VALUE)).alias("missing"), parse_double(text).alias("number")
+        "batch_id",
+        "field",
+        (text.isNull() | text.rlike(NOT_A_VALUE)).alias("missing"),
+        parse_double(text).alias("number"),
     )
     is_numeric = F.count_if("missing") + F.count("number") == F.count("*")
     return read.groupBy("batch_id", "field").agg(
@@ -97,7 +100,7 @@ def field_types(parsed: DataFrame) -> DataFrame:
 def unknown_fields(parsed: DataFrame) -> DataFrame:
     """The fields that have no column of their own, with the polls and assets that carried them."""
     # Objects without an unknown field fall under the null field; they still date the last poll.
-    sightings = _site_objects(parsed).select("batch_id", "entry_key", F.explode_outer(_unknown("fields")).alias("field"))
+    sightings = _site_objects(parsed).withColumn("field", F.explode_outer(_unknown("fields")))
     fields = checkpointed(
         sightings.groupBy("field").agg(
             F.min("batch_id").alias("first_batch_id"),

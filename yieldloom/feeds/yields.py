@@ -41,7 +41,10 @@ def asset_statistics(parsed: DataFrame) -> DataFrame:
         return F.when(F.col("feed") == feed, F.try_element_at(series, F.lit(place))[field]).alias(field)
 
     points = of_feed(parsed, "tvl", "volume").select(
-        "batch_id", F.col("request_key").alias("asset_id"), point("tvl", "tvl_usd", 1), point("volume", "volume_usd", -1)
+        "batch_id",
+        F.col("request_key").alias("asset_id"),
+        point("tvl", "tvl_usd", 1),
+        point("volume", "volume_usd", -1),
     )
     figures = (F.max(parse_double(F.col(name))).alias(name) for name in ("tvl_usd", "volume_usd"))
     return points.groupBy(*ASSET).agg(*figures)

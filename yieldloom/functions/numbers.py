@@ -71,7 +71,8 @@ def shortest_decimal(value: Column) -> Column:
     """
     low = value % 1024
     exact = ((value - low) / 1024).cast("long").cast("decimal(19,0)") * 1024 + low.cast("int")
-    roundings = F.transform(F.expr("array(100000, 10000, 1000, 100, 10, 1)"), lambda unit: F.bround(exact / unit) * unit)
+    units = F.lit([100_000, 10_000, 1_000, 100, 10, 1])
+    roundings = F.transform(units, lambda unit: F.bround(exact / unit) * unit)
     coarsest = F.get(F.filter(roundings, lambda rounded: rounded.cast("double") == value), 0)
     size = F.abs(value)
     return F.when(size < 2.0**53, value.try_cast(FINE_AMOUNT)).when(size < 1e20, coarsest.try_cast(FINE_AMOUNT))
@@ -80,6 +81,6 @@ def shortest_decimal(value: Column) -> Column:
 def round_to_cents(value: Column | str) -> Column:
     """Two decimal places, by the exact binary value and with ties to even: 2.675 gives 2.67.
 
-    ``round`` and ``bround`` both go through the shortest text and would give 2.68.
+    Spark's two rounding functions both go through the shortest text and would give 2.68.
     """
     return F.call_function("format_number", finite(value), F.lit("0.00")).cast("double")

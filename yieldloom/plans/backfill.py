@@ -18,7 +18,8 @@ from yieldloom.operators.latest import STAMP
 from yieldloom.plans.current import rows_with_price, rows_with_yield
 from yieldloom.plans.unified import unify
 from yieldloom.session import run_together
-from yieldloom.sources.inputs import Facts, read_facts
+from yieldloom.sources.facts import Facts
+from yieldloom.sources.inputs import read_facts
 from yieldloom.sources.scratch import checkpointed
 from yieldloom.sources.tables import RevisableTable
 from yieldloom.sources.warehouse import Warehouse
@@ -43,7 +44,8 @@ def _days_in_force(days: Sequence[int]) -> Column:
 
 def _latest_batch_by_day(rows: DataFrame, days: Sequence[int]) -> DataFrame:
     """For each day, the rows that its latest batch had by midnight."""
-    batch_ends = rows.groupBy(day_number("created_at").alias("day"), "batch_id").agg(F.max("created_at").alias("created_at"))
+    dated = rows.withColumn("day", day_number("created_at"))
+    batch_ends = dated.groupBy("day", "batch_id").agg(F.max("created_at").alias("created_at"))
     chosen = (
         batch_ends.groupBy("day")
         .agg(F.max(F.struct(*STAMP))["batch_id"].alias("batch_id"))

@@ -12,7 +12,8 @@ from yieldloom.operators.frames import non_finite_to_null, union_all
 from yieldloom.operators.joins import match_all
 from yieldloom.operators.latest import STAMP, last_per_key, latest_batch, newest_per_name, newest_stamp
 from yieldloom.schemas import FINE_AMOUNT, YIELD_MEASURES
-from yieldloom.sources.inputs import Facts, read_facts, read_if_present, read_table
+from yieldloom.sources.facts import Facts, name_column
+from yieldloom.sources.inputs import PRICE_TABLES, read_facts, read_table
 
 SITE_FIGURES = ("asset", "tvl", "apy", "apy_base", "apy_reward")
 YIELD_FIGURES = ("asset_id", "symbol", *YIELD_MEASURES)
@@ -25,14 +26,10 @@ SOURCE_TABLES = {
 }
 
 
-def name_column(fact_table: str) -> str:
-    """The column in which a fact table names its asset."""
-    return "asset" if fact_table == "site_metrics" else "symbol"
-
-
 def rows_with_yield(site: DataFrame) -> DataFrame:
     """The site rows that are assets and state any rate."""
-    return site.where(is_site_asset("asset") & (F.isnotnull("apy") | F.isnotnull("apy_base") | F.isnotnull("apy_reward")))
+    any_rate = F.isnotnull("apy") | F.isnotnull("apy_base") | F.isnotnull("apy_reward")
+    return site.where(is_site_asset("asset") & any_rate)
 
 
 def rows_with_price(staking: DataFrame) -> DataFrame:
@@ -102,7 +99,8 @@ def site_with_staking(site: DataFrame, staking: DataFrame) -> DataFrame:
     priced = latest_batch(staking, batches).select(
         folded("symbol").alias("name"), F.col("row_id").alias("staking_row_id"), "price"
     )
-    pairs = match_all(_site_side(latest_batch(site, batches)), priced, ["name"], "site_row_id", "staking_row_id", "left")
+    listed = _site_side(latest_batch(site, batches))
+    pairs = match_all(listed, priced, ["name"], "site_row_id", "staking_row_id", "left")
     return pairs.select("site_row_id", "staking_row_id", "batch_id", *SITE_FIGURES, "price")
 
 
@@ -130,7 +128,11 @@ def latest_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the current snapshot of each fact table: the rows of the batch that was inserted last."""
     return union_all(
         latest_batch(rows).select(
-            F.lit(name).alias("fact_table"), "row_id", "batch_id", F.col(name_column(name)).alias("symbol"), "created_at"
+            F.lit(name).alias("fact_table"),
+            "row_id",
+            "batch_id",
+            F.col(name_column(name)).alias("symbol"),
+            "created_at",
         )
         for name, rows in read_facts(spark, data_dir).by_name().items()
     )
@@ -151,9 +153,7 @@ def latest_yield_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each symbol one current price: from the latest price batch, else its last staking price."""
-    return current_prices(
-        read_if_present(spark, data_dir, "asset_prices"), read_if_present(spark, data_dir, "staking_assets")
-    )
+    return current_prices(*(read_table(spark, data_dir, name, required=False) for name in PRICE_TABLES))
 
 
 def site_staking_join(spark: SparkSession, data_dir: str) -> DataFrame:

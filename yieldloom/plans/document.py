@@ -19,7 +19,8 @@ from yieldloom.operators.latest import latest_batch
 from yieldloom.operators.ordered import OrderedGroups, position
 from yieldloom.plans.current import YIELD_FIGURES, metadata, site_with_farms, site_with_staking
 from yieldloom.session import run_together
-from yieldloom.sources.inputs import Facts, read_facts
+from yieldloom.sources.facts import Facts
+from yieldloom.sources.inputs import read_facts
 from yieldloom.sources.scratch import checkpointed
 from yieldloom.sources.warehouse import Warehouse
 
@@ -114,6 +115,7 @@ def _document_hash(document: DataFrame) -> str:
 def append_if_changed(facts: Facts, warehouse: Warehouse, page_size: int = PAGE_SIZE) -> bool:
     """Store the current document unless it equals the last stored one; say whether it was stored."""
     table = warehouse.table("merged_snapshots")
+    table.create()
     document = checkpointed(pages(facts, page_size))
     data_hash = _document_hash(document)
     last = table.read_last().select("snapshot_id", "data_hash").first()
@@ -127,7 +129,7 @@ def append_if_changed(facts: Facts, warehouse: Warehouse, page_size: int = PAGE_
         table.append(document.withColumns(stamp), "snapshot")
     else:
         log.info("The merged document has not changed since snapshot %d.", last.snapshot_id)
-    warehouse.record_run("merged")
+    warehouse.record_run("merged", stored=changed, data_hash=data_hash)
     return changed
 
 

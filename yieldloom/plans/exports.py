@@ -35,7 +35,8 @@ def write_day_documents(yields: DataFrame, path: str) -> None:
 def read_day_documents(spark: SparkSession, path: str) -> DataFrame:
     """Exported documents, both as text (``document``) and as typed columns."""
     lines = spark.read.text(path).toDF("document")
-    return lines.withColumn("parsed", F.from_json("document", DAY_DOCUMENT, {"mode": "FAILFAST"})).select("document", "parsed.*")
+    parsed = F.from_json("document", DAY_DOCUMENT, {"mode": "FAILFAST"})
+    return lines.withColumn("parsed", parsed).select("document", "parsed.*")
 
 
 def asset_day_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

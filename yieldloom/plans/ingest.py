@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldloom import schemas
-from yieldloom.feeds import pools, prices, yields
+from yieldloom.feeds import pools, prices, quotes, yields
 from yieldloom.feeds.replies import (
     SERVICE_FEEDS,
     for_ingest,
@@ -58,7 +58,9 @@ class ChangeGate:
         self.is_new = F.col("batch_id") > self.last.batch_id if self.last else F.lit(True)
         self.parsed, self.times = _prepare(replies, replies.where(self.is_new), service)
 
-    def store(self, facts: Mapping[str, DataFrame], order: Sequence[str], findings: DataFrame, keep_empty: bool) -> None:
+    def store(
+        self, facts: Mapping[str, DataFrame], order: Sequence[str], findings: DataFrame, keep_empty: bool
+    ) -> None:
         """Append the facts of the changed polls, report the other polls, and only then write the ledger.
 
         ``findings`` gives the polls that have facts their ``data_hash``, and invalid ones a ``reason``.
@@ -82,14 +84,14 @@ class ChangeGate:
     def _verdicts(self, findings: DataFrame, keep_empty: bool) -> DataFrame:
         """One row per poll that is not in the ledger, with a ``reason`` unless it is to be stored."""
         polls = self.times.where(F.col(self.service)).withColumn("reason", F.when(~self.is_new, "late"))
-        if self.last:
-            polls = polls.join(self.ledger.read().where(F.col("feed") == self.service), "batch_id", "left_anti")
         columns = ("created_at", "data_hash", "reason")
         polls = union_all([polls, findings]).groupBy("batch_id").agg(*(F.max(name).alias(name) for name in columns))
+        polls = polls.join(self.ledger.read().where(F.col("feed") == self.service), "batch_id", "left_anti")
         if keep_empty:
             polls = polls.fillna(hashlib.sha256().hexdigest(), ["data_hash"])
         # A poll that already has a reason takes no part, and so leaves the last hash as it is.
-        gated = mark_repeats(polls.withColumn("data_hash", F.when(F.isnull("reason"), F.col("data_hash"))), self.last and self.last.last_hash)
+        polls = polls.withColumn("data_hash", F.when(F.isnull("reason"), F.col("data_hash")))
+        gated = mark_repeats(polls, self.last.last_hash if self.last else None)
         reason = F.coalesce("reason", F.when(F.isnull("data_hash"), "empty").when(F.col("repeated"), "unchanged"))
         return gated.withColumn("reason", reason).drop("repeated")
 
@@ -188,12 +190,14 @@ def stored_staking(warehouse: Warehouse) -> DataFrame:
 
 def stored_yields(warehouse: Warehouse) -> DataFrame:
     """The stored yields per poll and asset."""
-    return warehouse.read("asset_yields").select("batch_id", "asset_id", "symbol", *schemas.YIELD_MEASURES, "created_at")
+    rows = warehouse.read("asset_yields")
+    return rows.select("batch_id", "asset_id", "symbol", *schemas.YIELD_MEASURES, "created_at")
 
 
 def stored_prices(warehouse: Warehouse) -> DataFrame:
     """The stored prices per poll and registry line."""
-    return warehouse.read("asset_prices").select("batch_id", "line_no", "asset_id", "symbol", "price_usdt", "created_at")
+    rows = warehouse.read("asset_prices")
+    return rows.select("batch_id", "line_no", "asset_id", "symbol", "price_usdt", "created_at")
 
 
 def stored_pools(warehouse: Warehouse) -> DataFrame:
@@ -238,6 +242,14 @@ def price_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     return stored_prices(warehouse)
 
 
+def quote_price_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Ingest prices straight from swap quotes, skipping unchanged batches, and list the stored prices."""
+    warehouse = warehouse or Warehouse.fresh(spark)
+    replies = quotes.as_price_replies(quotes.judge_quotes(read_table(spark, data_dir, "swap_quotes")))
+    ingest_prices(checkpointed(replies), read_table(spark, data_dir, "asset_registry"), warehouse)
+    return stored_prices(warehouse)
+
+
 def pool_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest the landed pool, position and APR replies, and list the stored pools."""
     warehouse = warehouse or Warehouse.fresh(spark)

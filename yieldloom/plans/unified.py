@@ -17,7 +17,8 @@ from yieldloom.operators.frames import union_all
 from yieldloom.operators.joins import lookup
 from yieldloom.plans.current import current_facts, price_book
 from yieldloom.session import run_together
-from yieldloom.sources.inputs import Facts, read_facts
+from yieldloom.sources.facts import Facts
+from yieldloom.sources.inputs import read_facts
 from yieldloom.sources.scratch import checkpointed
 from yieldloom.sources.warehouse import Warehouse
 
@@ -115,8 +116,10 @@ def append_run(warehouse: Warehouse, unified: DataFrame, label: str | None = Non
     used = Observation()
     batches = (F.max(F.when(F.col("chain") == chain, F.col("batch_id"))).alias(chain) for chain in SOURCES)
     rows = unified.withColumns({"symbol": symbol, "inserted_at": F.current_timestamp()}).observe(used, *batches)
-    run = Run(label, warehouse.table("unified_yields").append(rows, label), used.get)
-    warehouse.record_run("unified")
+    table = warehouse.table("unified_yields")
+    table.create()
+    run = Run(label, table.append(rows, label), used.get)
+    warehouse.record_run("unified", **run._asdict())
     log.info("Appended %d unified rows from the batches %s.", run.n_rows, run.batches)
     return run
 

@@ -18,7 +18,6 @@ from yieldloom import schemas
 from yieldloom.feeds import site, staking
 from yieldloom.functions.numbers import lenient_decimal, shortest_decimal
 from yieldloom.operators.frames import non_finite_to_null
-from yieldloom.sources.files import Location
 from yieldloom.sources.inputs import read_table, table_path
 from yieldloom.sources.scratch import fresh_path
 from yieldloom.sources.warehouse import Warehouse
@@ -58,6 +57,14 @@ def _rare_columns_to_json(rows: DataFrame) -> DataFrame:
     return rows.withColumn("extra", F.nullif(F.to_json(members), F.lit("{}"))).drop(*rare)
 
 
+def _name_feed(rows: DataFrame) -> DataFrame:
+    """The two feeds once had a ledger each, and only the staking ledger had a chain."""
+    if "feed" in rows.columns:
+        return rows
+    feed = F.when(F.isnull("chain"), "prices").otherwise("staking")
+    return _add("chain", None, "string", rows).withColumn("feed", feed)
+
+
 def _as_single_pages(rows: DataFrame) -> DataFrame:
     return _add("first_pos", 1, "long", _add("page", 0, "long", _rename({"id": "snapshot_id"}, rows)))
 
@@ -83,19 +90,15 @@ CHANGES = {
     "asset_yields": (_renaming({"id": "row_id", "timestamp": "fetched_text"}),),
     "asset_prices": (_renaming({"id": "row_id"}),),
     "pool_metrics": (_renaming({"id": "row_id", "timestamp": "fetched_text", "token0_symbol": "symbol"}),),
-    "batch_ledger": (_renaming({"id": "row_id"}), Change("add the hash", partial(_add, "data_hash", None, "string"))),
+    "batch_ledger": (
+        _renaming({"id": "row_id"}),
+        Change("add the hash", partial(_add, "data_hash", None, "string")),
+        Change("name the feed", _name_feed),
+    ),
     "merged_snapshots": (Change("store documents in pages", _as_single_pages),),
 }
 
 
-def create_tables(warehouse: Warehouse) -> None:
-    """Give every absent table its folder, with its schema in ``_schema.json`` for other readers."""
-    for name, schema in schemas.WAREHOUSE.items():
-        description = Location(warehouse.spark, f"{warehouse.path(name)}/_schema.json")
-        if not description.exists():
-            description.write_text(schema.json())
-
-
 def _version_records(warehouse: Warehouse, name: str) -> list[str]:
     """Names of the form ``<version>.<copy>``, oldest first."""
     return (warehouse.table(name).location / "_versions").find("[0-9]*")
@@ -127,7 +130,8 @@ def upgrade_table(warehouse: Warehouse, name: str, old_path: str) -> None:
 
 def prepare_tables(warehouse: Warehouse, old_paths: Mapping[str, str] | None = None) -> None:
     """Create absent tables and upgrade old ones. Running it again changes nothing."""
-    create_tables(warehouse)
+    for name in schemas.WAREHOUSE:
+        warehouse.table(name).create()
     for name in CHANGES:
         if old_paths and name in old_paths:
             upgrade_table(warehouse, name, old_paths[name])

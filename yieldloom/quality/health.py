@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yieldloom.feeds.replies import FEEDS, succeeded
+from yieldloom.feeds.replies import FEEDS, SERVICE_FEEDS, succeeded
 from yieldloom.functions.times import seconds_between, whole_seconds
 from yieldloom.sources.files import Location
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import checkpointed, fresh_path
+from yieldloom.sources.warehouse import Warehouse
 
 # Feeds are polled hourly, so two hours of silence mean that a poll was missed.
 MAX_AGE_SECONDS = 7_200
@@ -36,6 +37,13 @@ def freshness(
     )
 
 
+def service_freshness(warehouse: Warehouse, as_of: datetime, max_age: int = MAX_AGE_SECONDS) -> DataFrame:
+    """The same report for the hourly jobs, from the last run that each has completed."""
+    runs = warehouse.last_runs().select(F.col("service").alias("feed"), F.col("completed_at").alias("fetched_at"))
+    report = freshness(runs, as_of, max_age, [*SERVICE_FEEDS, "unified"])
+    return report.withColumn("feed", F.concat("feed", F.lit("_job")))
+
+
 def report_json(report: DataFrame) -> str:
     """A freshness report for a monitoring probe. A stale feed is flagged but leaves the whole at "ok"."""
     checks = dict(sorted(report.select("feed", "status").collect()))
@@ -47,8 +55,11 @@ def outages(replies: DataFrame, min_gap: int = MAX_AGE_SECONDS) -> DataFrame:
 
     A gap that lasts until the table's final poll has no ``gap_end``.
     """
-    answers = replies.groupBy("batch_id", "feed").agg(F.min("fetched_at").alias("first"), F.bool_or(succeeded()).alias("ok"))
-    polls = checkpointed(answers.withColumn("gap_start", whole_seconds(F.min("first").over(Window.partitionBy("batch_id")))))
+    answers = replies.groupBy("batch_id", "feed").agg(
+        F.min("fetched_at").alias("first"), F.bool_or(succeeded()).alias("ok")
+    )
+    poll_time = whole_seconds(F.min("first").over(Window.partitionBy("batch_id")))
+    polls = checkpointed(answers.withColumn("gap_start", poll_time))
     final_poll = polls.agg(F.max("gap_start")).scalar()
     # A feed has at most one row per poll here.
     next_delivery = F.lead("gap_start").over(Window.partitionBy("feed").orderBy("gap_start"))
@@ -69,7 +80,8 @@ def feed_health_report(
     report_path: str | None = None,
 ) -> DataFrame:
     """Report for every expected feed, or just one, whether it was heard from recently, also as a JSON file."""
-    report = checkpointed(freshness(read_table(spark, data_dir, "feed_replies"), as_of, max_age, [feed] if feed else FEEDS))
+    replies = read_table(spark, data_dir, "feed_replies")
+    report = checkpointed(freshness(replies, as_of, max_age, [feed] if feed else FEEDS))
     Location(spark, report_path or f"{fresh_path(spark, 'health')}/report.json").write_text(report_json(report))
     return report
 

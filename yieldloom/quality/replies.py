@@ -1,5 +1,8 @@
 """Checks on landed replies, before anything is ingested from them."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +38,7 @@ def key_check(parsed: DataFrame) -> DataFrame:
 
     def failures(path: str, keys: tuple[str, ...]) -> Column:
         records = documents.elements(F.col("document"), path, f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
-        return F.transform(records, lambda record: F.array_contains(F.array(*(record[key].isNull() for key in keys)), True))
+        return F.transform(records, lambda record: reduce(or_, (record[key].isNull() for key in keys)))
 
     failed = F.coalesce(*(F.when(F.col("feed") == feed, failures(*rule)) for feed, rule in REQUIRED_KEYS.items()))
     checked = checkpointed(

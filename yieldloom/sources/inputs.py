@@ -1,53 +1,41 @@
-"""Reading input tables with their declared schemas."""
+"""Reading input tables with their declared schemas.
+
+A data folder holds each table as ``<name>.parquet``, one file or a folder of them. The root of a
+warehouse serves as a data folder too, so every report also runs on the live tables.
+"""
 
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom import schemas
+from yieldloom.sources.facts import FACT_TABLES, Facts
 from yieldloom.sources.files import Location
+from yieldloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 PRICE_TABLES = ("asset_prices", "staking_assets")
 
 
-class Facts(NamedTuple):
-    """The five fact tables, or the same selection from each of them."""
-
-    site_metrics: DataFrame
-    staking_assets: DataFrame
-    asset_yields: DataFrame
-    asset_prices: DataFrame
-    pool_metrics: DataFrame
-
-    def by_name(self) -> dict[str, DataFrame]:
-        return self._asdict()
-
-
-FACT_TABLES = Facts._fields
-
-
 def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table, as one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(data_dir, name))
-
-
-def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, taken as empty if it is absent."""
+def read_table(spark: SparkSession, data_dir: str, name: str, required: bool = True) -> DataFrame:
+    """One table of a data folder. If it is absent and not ``required``, it is reported and counts as empty."""
+    schema = schemas.INPUTS[name]
     if Location(spark, table_path(data_dir, name)).exists():
-        return read_table(spark, data_dir, name)
+        return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    warehouse = Warehouse(spark, data_dir)
+    if name in schemas.WAREHOUSE and warehouse.table(name).location.exists():
+        return warehouse.read(name).select(*schema.names)
+    if required:
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
     log.warning("Table %s is absent from %s and counts as empty.", name, data_dir)
-    return schemas.no_rows(spark, schemas.INPUTS[name])
+    return schemas.no_rows(spark, schema)
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> Facts:
     """The fact tables of a data folder. Yields are useful without prices, so price tables may be absent."""
-    readers = {name: read_if_present if name in PRICE_TABLES else read_table for name in FACT_TABLES}
-    return Facts(**{name: read(spark, data_dir, name) for name, read in readers.items()})
+    return Facts(*(read_table(spark, data_dir, name, required=name not in PRICE_TABLES) for name in FACT_TABLES))

@@ -21,7 +21,13 @@ PRICED_ID_BOUND = 30
 
 CSV_LAYOUT = schemas.layout(ID=schemas.TEXT, Symbol=schemas.TEXT)
 # Standard quoting, and no trimming: blanks and line breaks are part of a symbol.
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def id_number() -> Column:

@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and context.master.partition("[")[0] != "local":
+            if not configured and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="yieldloom-"))
         return context.getCheckpointDir()

@@ -1,8 +1,8 @@
 """Parquet folder tables whose writes are all or nothing.
 
-Every write goes to a new numbered subfolder and counts once Spark has put its ``_SUCCESS`` marker
-there. Nothing is overwritten, so a job may stop at any point and leave the table as it was. A table
-expects one writer per label at a time.
+Every write goes to a new numbered subfolder and counts once a ``_COMMITTED`` marker follows it.
+Nothing is overwritten or renamed, so on any file system a job may stop at any point and leave the table
+as it was. A table expects one writer per label at a time.
 """
 
 import uuid
@@ -16,15 +16,22 @@ from yieldloom.operators.joins import broadcast_if_small
 from yieldloom.schemas import conform, no_rows
 from yieldloom.sources.files import Location, OwnFolder
 
+COMMITTED = "_COMMITTED"
+
 
 def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Add ``rows`` to a Parquet folder and return how many there were, without a second pass."""
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="append")
+    writer.parquet(path, mode="append")
     return written.get["rows"]
 
 
+def commit(load: Location) -> None:
+    """Make a completely written load part of its table."""
+    (load / COMMITTED).write_text("")
+
+
 class _FolderTable:
     """Subfolders are named ``load=<number>.<label>.<attempt>``."""
 
@@ -34,9 +41,15 @@ class _FolderTable:
         self.schema = schema
         self.location = Location(spark, self.path)
 
+    def create(self) -> None:
+        """Make the table's folder if it is absent, with the schema in ``_schema.json`` for other readers."""
+        description = self.location / "_schema.json"
+        if not description.exists():
+            description.write_text(self.schema.json())
+
     def _loads(self, label: str = "*") -> list[str]:
         """The finished subfolders with a matching label, oldest first."""
-        return [marker.split("/")[0] for marker in self.location.find(f"load=*.{label}.*/_SUCCESS")]
+        return [marker.split("/")[0] for marker in self.location.find(f"load=*.{label}.*/{COMMITTED}")]
 
     def _next_load(self, label: str) -> OwnFolder:
         loads = self._loads()
@@ -72,7 +85,9 @@ class AppendTable(_FolderTable):
         """Add ``rows`` and return their number. An empty delivery leaves nothing behind."""
         load = self._next_load(label)
         count = write_counted(self._fitted(rows), load.path)
-        if not count:
+        if count:
+            commit(load)
+        else:
             load.remove()
         return count
 
@@ -143,6 +158,7 @@ class RevisableTable(_FolderTable):
         else:
             placed = self._fitted(rows).withColumn("part", self._partition).hint("rebalance", "part")
         write_counted(placed, load.path, ["part"])
+        commit(load)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace each partition that ``rows`` touch by ``combine`` of its stored and its new rows."""

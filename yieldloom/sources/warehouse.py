@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from yieldloom import schemas
 from yieldloom.operators.frames import union_all
+from yieldloom.operators.latest import last_per_key
+from yieldloom.sources.facts import FACT_TABLES, Facts
 from yieldloom.sources.files import Location
-from yieldloom.sources.inputs import FACT_TABLES, Facts
 from yieldloom.sources.scratch import fresh_path
 from yieldloom.sources.tables import AppendTable, RevisableTable
 
 log = logging.getLogger(__name__)
 
-SERVICE_RUNS = schemas.layout(service=schemas.TEXT, completed_at=schemas.TIME)
+SERVICE_RUNS = schemas.layout(service=schemas.TEXT, completed_at=schemas.TIME, details=schemas.TEXT)
 
 
 @dataclass(frozen=True)
@@ -63,16 +64,16 @@ class Warehouse:
         if count := table.append(table.new_batches(union_all(findings), job), job):
             log.warning("The %s job set aside %d replies, entries or polls; see %s.", job, count, table.path)
 
-    def record_run(self, service: str) -> None:
-        """Note that a service has just completed a run."""
-        record = {"service": service, "completed_at": datetime.now(UTC).isoformat()}
+    def record_run(self, service: str, **details: object) -> None:
+        """Note that a service has just completed a run, with anything it has to report."""
+        record = {"service": service, "completed_at": datetime.now(UTC).isoformat(), "details": json.dumps(details)}
         folder = Location(self.spark, self.path("service_runs"))
         (folder / f"{service}-{uuid.uuid4().hex}.json").write_text(json.dumps(record))
 
     def last_runs(self) -> DataFrame:
-        """When each service last completed a run."""
+        """Each service's last completed run."""
         folder = Location(self.spark, self.path("service_runs"))
         if not folder.exists():
             return schemas.no_rows(self.spark, SERVICE_RUNS)
         runs = self.spark.read.schema(SERVICE_RUNS).json(folder.path, mode="DROPMALFORMED")
-        return runs.groupBy("service").agg(F.max("completed_at").alias("completed_at"))
+        return last_per_key(runs, ["service"], ["completed_at"])

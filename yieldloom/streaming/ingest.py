@@ -88,23 +88,33 @@ def correct_yields(replies: DataFrame, label: str, registry: DataFrame, warehous
     warehouse.record_run("yields")
 
 
-def stream_staking_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_staking_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the landed polls, in order, through the staking stream and list what it stored."""
-    return ingest.stored_staking(replay_table(spark, data_dir, "feed_replies", "batch_id", staking_stream))
+    warehouse = warehouse or Warehouse.fresh(spark)
+    replay_table(data_dir, "feed_replies", "batch_id", staking_stream, warehouse)
+    return ingest.stored_staking(warehouse)
 
 
-def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the landed polls, in order, through the price stream and list what it stored."""
     registry = read_table(spark, data_dir, "asset_registry")
-    return ingest.stored_prices(replay_table(spark, data_dir, "feed_replies", "batch_id", price_stream, registry=registry))
+    stream = partial(price_stream, registry=registry)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    replay_table(data_dir, "feed_replies", "batch_id", stream, warehouse)
+    return ingest.stored_prices(warehouse)
 
 
-def stream_pool_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pool_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the landed polls through the pool stream and list what it stored."""
-    return ingest.stored_pools(replay_table(spark, data_dir, "feed_replies", "batch_id", pool_stream))
+    warehouse = warehouse or Warehouse.fresh(spark)
+    replay_table(data_dir, "feed_replies", "batch_id", pool_stream, warehouse)
+    return ingest.stored_pools(warehouse)
 
 
-def stream_yield_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_yield_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the replies in order of arrival, which splits polls, through the yield stream and list its table."""
     registry = read_table(spark, data_dir, "asset_registry")
-    return ingest.stored_yields(replay_table(spark, data_dir, "feed_replies", "reply_id", yield_stream, registry=registry))
+    stream = partial(yield_stream, registry=registry)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    replay_table(data_dir, "feed_replies", "reply_id", stream, warehouse)
+    return ingest.stored_yields(warehouse)

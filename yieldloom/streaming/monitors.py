@@ -88,7 +88,8 @@ def raise_alerts(prices: DataFrame, label: str, warehouse: Warehouse, band: tupl
     """
     memory = RevisableTable(warehouse.spark, warehouse.path("last_prices"), LAST_PRICES)
     accepted = checkpointed(advancing(prices, memory.read(), "asset_id", "price_usdt"))
-    moves = accepted.withColumns({"previous_price": F.col("previous"), "ratio": F.col("price_usdt") / F.col("previous")})
+    previous = F.col("previous")
+    moves = accepted.withColumns({"previous_price": previous, "ratio": F.col("price_usdt") / previous})
     price_alerts(warehouse).append_once(moves.where(~F.col("ratio").between(*band)), label)
     memory.merge(accepted, lambda rows: last_per_key(rows, ["asset_id"], ["batch_id"]))
 
@@ -131,16 +132,22 @@ def error_rate_stream(folder: str, warehouse: Warehouse, every: str | None = HOU
     return start(replies, "errors", warehouse, partial(update_error_rates, warehouse=warehouse), every)
 
 
-def stream_change_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_gate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the ledger as offered fingerprints through the gate stream and return its decisions."""
-    return gate_decisions(replay_table(spark, data_dir, "batch_ledger", "row_id", gate_stream)).read()
+    warehouse = warehouse or Warehouse.fresh(spark)
+    replay_table(data_dir, "batch_ledger", "row_id", gate_stream, warehouse)
+    return gate_decisions(warehouse).read()
 
 
-def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_jumps(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the price history through the jump stream and return its alerts."""
-    return price_alerts(replay_table(spark, data_dir, "asset_prices", "row_id", jump_stream)).read()
+    warehouse = warehouse or Warehouse.fresh(spark)
+    replay_table(data_dir, "asset_prices", "row_id", jump_stream, warehouse)
+    return price_alerts(warehouse).read()
 
 
-def stream_feed_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_error_rates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the landed replies through the error-rate stream and return its hourly figures."""
-    return error_rates(replay_table(spark, data_dir, "feed_replies", "reply_id", error_rate_stream)).read()
+    warehouse = warehouse or Warehouse.fresh(spark)
+    replay_table(data_dir, "feed_replies", "reply_id", error_rate_stream, warehouse)
+    return error_rates(warehouse).read()

@@ -28,6 +28,8 @@ def pool_hours_stream(folder: str, warehouse: Warehouse, every: str | None = HOU
     return start(reports, "hours", warehouse, lambda rows, _: history.merge(rows, standing_reports), every)
 
 
-def stream_pool_hours_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pool_hours_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the hourly pool reports through the upserting stream and return its table."""
-    return hourly_history(replay_table(spark, data_dir, "pool_hours", "record_id", pool_hours_stream)).read()
+    warehouse = warehouse or Warehouse.fresh(spark)
+    replay_table(data_dir, "pool_hours", "record_id", pool_hours_stream, warehouse)
+    return hourly_history(warehouse).read()

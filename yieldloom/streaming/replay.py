@@ -32,26 +32,21 @@ def landing_folder(warehouse: Warehouse, table: str) -> str:
 
 
 def replay(
-    tables: Mapping[str, DataFrame],
-    by: str,
-    warehouse: Warehouse,
-    run_once: Callable[[], StreamingQuery],
-    count: int = INCREMENTS,
+    tables: Mapping[str, DataFrame], by: str, run_once: Callable[[], StreamingQuery], warehouse: Warehouse
 ) -> None:
     """Land ``tables`` increment by increment in ``by`` order, restarting the stream after each."""
     spark = warehouse.spark
-    cut = run_together(spark, *(partial(increments, rows, by, count) for rows in tables.values()))
+    folders = [landing_folder(warehouse, name) for name in tables]
+    cut = run_together(spark, *(partial(increments, rows, by) for rows in tables.values()))
     for parts in zip(*cut, strict=True):
-        writes = (partial(part.write.parquet, landing_folder(warehouse, name), "append") for name, part in zip(tables, parts, strict=True))
-        run_together(spark, *writes)
+        landings = zip(parts, folders, strict=True)
+        run_together(spark, *(partial(part.write.parquet, folder, mode="append") for part, folder in landings))
         run_once().awaitTermination()
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, by: str, stream: Callable[..., StreamingQuery], **options: DataFrame
-) -> Warehouse:
-    """Replay one table of a data folder through ``stream(folder, warehouse, ...)`` into a new warehouse."""
-    warehouse = Warehouse.fresh(spark)
-    run_once = partial(stream, landing_folder(warehouse, table), warehouse, every=None, **options)
-    replay({table: read_table(spark, data_dir, table)}, by, warehouse, run_once)
-    return warehouse
+    data_dir: str, table: str, by: str, stream: Callable[..., StreamingQuery], warehouse: Warehouse
+) -> None:
+    """Replay one table of a data folder through ``stream(folder, warehouse)``."""
+    run_once = partial(stream, landing_folder(warehouse, table), warehouse, every=None)
+    replay({table: read_table(warehouse.spark, data_dir, table)}, by, run_once, warehouse)

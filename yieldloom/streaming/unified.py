@@ -5,7 +5,7 @@ staking symbol, and the stamp of each snapshot table's latest batch. That batch
 table by id, because a late row can make any earlier batch the latest.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,10 @@ from yieldloom import schemas
 from yieldloom.operators.frames import union_all
 from yieldloom.operators.latest import RECENCY, STAMP, latest_batch, newest_per_name
 from yieldloom.plans import unified
-from yieldloom.plans.current import name_column, rows_with_price, rows_with_yield
+from yieldloom.plans.current import rows_with_price, rows_with_yield
 from yieldloom.schemas import AMOUNT, LONG, TEXT, TIME
-from yieldloom.sources.inputs import FACT_TABLES, Facts, read_facts
+from yieldloom.sources.facts import FACT_TABLES, Facts, name_column
+from yieldloom.sources.inputs import read_facts
 from yieldloom.sources.tables import RevisableTable
 from yieldloom.sources.warehouse import Warehouse
 from yieldloom.streaming.replay import landing_folder, replay
@@ -50,22 +51,23 @@ def _candidates(facts: Facts) -> DataFrame:
     return union_all(rows.withColumn("fact_table", F.lit(table)) for table, rows in tables.items())
 
 
-def refresh_with(arrived: DataFrame, label: str, folders: Mapping[str, str], warehouse: Warehouse) -> None:
-    """Fold newly arrived candidates into the kept state and append the resulting run, once."""
+def refresh_with(arrived: DataFrame, label: str, read: Callable[[str], DataFrame], warehouse: Warehouse) -> None:
+    """Fold newly arrived candidates into the kept state and append the resulting run, once.
+
+    ``read`` gives all rows that a snapshot table has received.
+    """
     if warehouse.table("unified_yields").has(label):
         return
-    spark = warehouse.spark
-    state = RevisableTable(spark, warehouse.path("unified_state"), STATE)
+    state = RevisableTable(warehouse.spark, warehouse.path("unified_state"), STATE)
     # Equal stamps collapse here, and so do the rows of an increment that is repeated after a stop.
     state.merge(arrived, lambda rows: newest_per_name(rows.distinct(), "name", by=["fact_table"]))
     kept = state.read()
 
     def current(table: str) -> DataFrame:
         own = kept.where(F.col("fact_table") == table)
-        if table not in SNAPSHOT_TABLES:
-            return own.withColumnRenamed("name", name_column(table))
-        rows = spark.read.schema(schemas.INPUTS[table]).parquet(folders[table], recursiveFileLookup=True)
-        return latest_batch(rows, chosen_from=own)
+        if table in SNAPSHOT_TABLES:
+            return latest_batch(read(table), chosen_from=own)
+        return own.withColumnRenamed("name", name_column(table))
 
     unified.append_run(warehouse, unified.unify(Facts(*map(current, FACT_TABLES))), label)
 
@@ -75,16 +77,29 @@ def unified_stream(
 ) -> StreamingQuery:
     """Append a unified run at start-up and after each interval in which facts arrived.
 
-    ``folders`` says where each fact table's files appear; by default, in the warehouse's own tables.
+    The stream follows the warehouse's own fact tables, unless ``folders`` says where their files appear.
     """
-    folders = folders or {name: warehouse.path(name) for name in FACT_TABLES}
-    facts = _candidates(Facts(*(read_landed(warehouse.spark, folders[name], name) for name in FACT_TABLES)))
-    return start(facts, "unified", warehouse, partial(refresh_with, folders=folders, warehouse=warehouse), every)
+    spark = warehouse.spark
+
+    def follow(table: str) -> DataFrame:
+        rows = read_landed(spark, folders[table] if folders else warehouse.path(table), table)
+        if table == "asset_yields" and not folders:
+            return rows.union(read_landed(spark, warehouse.streamed_yields().path, table))
+        return rows
+
+    def read(table: str) -> DataFrame:
+        if folders:
+            return spark.read.schema(schemas.INPUTS[table]).parquet(folders[table], recursiveFileLookup=True)
+        return warehouse.read(table)
+
+    arrivals = _candidates(Facts(*map(follow, FACT_TABLES)))
+    return start(arrivals, "unified", warehouse, partial(refresh_with, read=read, warehouse=warehouse), every)
 
 
-def stream_unified_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unified_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the five fact tables through the refreshing stream and return its last run."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = warehouse or Warehouse.fresh(spark)
     folders = {name: landing_folder(warehouse, name) for name in FACT_TABLES}
-    replay(read_facts(spark, data_dir).by_name(), "row_id", warehouse, partial(unified_stream, warehouse, folders, None))
+    run_once = partial(unified_stream, warehouse, folders, every=None)
+    replay(read_facts(spark, data_dir).by_name(), "row_id", run_once, warehouse)
     return unified.unpack(warehouse.table("unified_yields").read_last())
