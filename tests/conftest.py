@@ -1,12 +1,17 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests.helpers import records
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from yieldloom.session import ROWS_PER_TASK, build_session
 from yieldloom.sources.warehouse import Warehouse
 
+# Nearly every key counts as hot and nothing fits a broadcast, as on a very large table.
+TINY_TASKS = {ROWS_PER_TASK: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -39,25 +44,48 @@ def empty_dir(tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def data_sets(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "crowded": odd_dir, "empty": empty_dir}
+
+
 @pytest.fixture
 def tiny_tasks(spark):
-    """Make nearly every key count as hot and nothing fit a broadcast, as on a very large table."""
-    settings = {ROWS_PER_TASK: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+    for name, value in TINY_TASKS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in TINY_TASKS:
         spark.conf.unset(name)
 
 
-@pytest.fixture
-def crowded_dir(odd_dir, tiny_tasks):
-    return odd_dir
+@pytest.fixture(params=["sample", "odd", "crowded", "empty"])
+def data_dir(request, data_sets):
+    if request.param == "crowded":
+        request.getfixturevalue("tiny_tasks")
+    return data_sets[request.param]
 
 
-@pytest.fixture(params=["sample", "odd", "crowded", "empty"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="module")
+def running_jobs(request, spark, data_sets):
+    """Start the jobs of all selected tests of a module together; on small tables each mostly waits."""
+    sessions = {name: spark.newSession() for name in data_sets}
+    for name, value in TINY_TASKS.items():
+        sessions["crowded"].conf.set(name, value)
+
+    def run(job, name):
+        return records(job(sessions[name], data_sets[name]))
+
+    tests = (test for test in request.session.items if test.module is request.module and "result" in test.fixturenames)
+    cases = ((test.callspec.params["job"], test.callspec.params["data_dir"]) for test in tests)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_jobs, job, data_dir):
+    """The rows that the test's ``job`` returns for its ``data_dir``."""
+    return running_jobs[job, request.node.callspec.params["data_dir"]].result()
 
 
 @pytest.fixture

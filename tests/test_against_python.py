@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests import by_hand
-from tests.helpers import assert_same, records, run_sql
+from tests.helpers import assert_same, run_sql
 from yieldloom.analytics.pools import reward_token_summary, token_route_prices
 from yieldloom.analytics.staking import holders_by_network
 from yieldloom.feeds import pools, prices, site, staking, yields
@@ -40,20 +40,22 @@ REPLY_JOBS = [
 JSON_COLUMNS = {"holders_list", "extra", "token_rewards", "clean_body"}
 
 
-def with_canonical_json(row):
+def comparable(row):
+    """A row with its JSON in one spelling, and without the free text of a failure."""
+    row = {name: value for name, value in row.items() if name != "failure"}
     texts = {name: row[name] for name in JSON_COLUMNS & row.keys() if row[name] is not None}
     return row | {name: by_hand.canonical(json.loads(text, parse_constant=pytest.fail)) for name, text in texts.items()}
 
 
 @pytest.mark.parametrize("job", REPLY_JOBS, ids=lambda job: job.__name__)
-def test_reply_job(spark, data_dir, job):
+def test_reply_job(data_dir, job, result):
     expected = getattr(by_hand.Replies(data_dir), job.__name__.removeprefix("stream_"))()
-    assert_same(map(with_canonical_json, records(job(spark, data_dir).drop("failure"))), expected)
+    assert_same(map(comparable, result), expected)
 
 
 @pytest.mark.parametrize("job", [holders_by_network, reward_token_summary], ids=lambda job: job.__name__)
-def test_stored_json_report(spark, data_dir, job):
-    assert_same(job(spark, data_dir), getattr(by_hand, job.__name__)(data_dir))
+def test_stored_json_report(data_dir, job, result):
+    assert_same(result, getattr(by_hand, job.__name__)(data_dir))
 
 
 def test_token_route_prices(spark, data_dir):

@@ -50,6 +50,16 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
                 assert estimate[column] == pytest.approx(len({row[name] for row in counted}), rel=0.05, abs=2)
 
 
+@pytest.mark.parametrize("size", [1_000, 2_000, 50_000])
+def test_distinct_counts_ignore_repeats_and_layout(spark, size):
+    columns = ("id AS position_id", "string(id) AS pool_id", "'1' AS liquidity", "timestamp_seconds(0) AS fetched_at")
+    once = spark.range(size, numPartitions=1).selectExpr(*columns)
+    for rearranged in (once.union(once).repartition(7), once.sortWithinPartitions(F.hash("position_id"))):
+        estimates = sketches.distinct_activity(rearranged)
+        assert values(estimates, "n_rows") == [rearranged.count()]
+        assert_same(estimates.drop("n_rows"), sketches.distinct_activity(once).drop("n_rows"))
+
+
 def test_the_forecast_covers_the_last_day(spark, data_dir):
     forecast = yield_forecast(spark, data_dir)
     assert_same(forecast.drop("predicted_apr"), run_sql(statement("forecast_baseline"), data_dir))

@@ -63,7 +63,7 @@ def test_number_texts_are_read_as_python_reads_them(spark):
 
 
 def test_loose_numbers_lose_their_commas_and_percent_signs(spark):
-    texts = [" 1,234.5% ", "10.5", "2e1", "", "nan", "abc", "4e25"]
+    texts = [" 1,234.5% ", "10.5\u00a0", "2e1", "", "nan", "abc", "4e25"]
     assert apply(spark, numbers.lenient_decimal, TEXT, texts) == [1234.5, 10.5, 20, None, None, None, None]
 
 

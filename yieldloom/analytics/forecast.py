@@ -20,8 +20,8 @@ from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import checkpointed
 
 # Each level is the mean over so many hours before the one to predict.
-LEVEL_HOURS = {"previous_apr": 1, "recent_apr": 3, "daily_apr": 24, "lasting_apr": 72}
-FEATURES = ("previous_apr", "recent_apr", "lasting_apr")
+LEVEL_HOURS = {"previous_apr": 1, "recent_apr": 3, "daily_apr": 24}
+FEATURES = ("previous_apr", "recent_apr")
 
 
 def examples(yields: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Summaries of large tables that merge across tasks, so that no raw rows are shuffled."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldloom.functions.numbers import finite, spells_positive
@@ -23,6 +23,11 @@ def daily_quantiles(rows: DataFrame, column: str, rank_error: float = 0.001) ->
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch that has been merged, if only with itself, no longer depends on the order of its input."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def distinct_activity(positions: DataFrame, precision: int = 14) -> DataFrame:
     """Per day and up to that day, estimated numbers of distinct active positions and pools.
 
@@ -42,8 +47,8 @@ def distinct_activity(positions: DataFrame, precision: int = 14) -> DataFrame:
     return daily.select(
         "day",
         "n_rows",
-        *(F.hll_sketch_estimate(name).alias(name) for name in counted),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(f"{name}_to_date") for name in counted),
+        *(_estimate(F.col(name)).alias(name) for name in counted),
+        *(_estimate(F.hll_union_agg(name).over(so_far)).alias(f"{name}_to_date") for name in counted),
     )
 
 

@@ -60,7 +60,7 @@ def parse_digits(text: Column) -> Column:
 
 def lenient_decimal(text: Column) -> Column:
     """A loosely written number such as ``' 1,234.5% '``. Commas and percent signs are only dropped."""
-    return parse_rounded(F.translate(text, ",%", ""), FINE_AMOUNT)
+    return parse_rounded(F.regexp_replace(F.translate(text, ",%", ""), r"(?U)\s", " "), FINE_AMOUNT)
 
 
 def shortest_decimal(value: Column) -> Column:

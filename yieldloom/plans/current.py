@@ -24,6 +24,8 @@ SOURCE_TABLES = {
     "hydration": "asset_yields",
     "hydration_price": "asset_prices",
 }
+SOURCE_STAMPS = [f"{column}_{source}" for source in SOURCE_TABLES for column in ("batch_id", "created_at")]
+METADATA_COLUMNS = [*SOURCE_STAMPS, "combined_created_at"]
 
 
 def rows_with_yield(site: DataFrame) -> DataFrame:
@@ -119,9 +121,8 @@ def metadata(facts: Facts) -> DataFrame:
         newest_stamp(getattr(facts, table)).toDF(*(f"{column}_{source}" for column in STAMP))
         for source, table in SOURCE_TABLES.items()
     )
-    columns = [f"{column}_{source}" for source in SOURCE_TABLES for column in ("batch_id", "created_at")]
     newest = F.greatest(*(f"created_at_{source}" for source in SOURCE_TABLES))
-    return stamps.agg(*(F.max(name).alias(name) for name in columns)).withColumn("combined_created_at", newest)
+    return stamps.agg(*(F.max(name).alias(name) for name in SOURCE_STAMPS)).withColumn("combined_created_at", newest)
 
 
 def latest_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,18 @@ ordinary size is a single page, and its hash is then simply the SHA-256 of that
 """
 
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from yieldloom.functions import documents
 from yieldloom.operators.batches import fingerprints
 from yieldloom.operators.frames import union_all
 from yieldloom.operators.latest import latest_batch
 from yieldloom.operators.ordered import OrderedGroups, position
-from yieldloom.plans.current import YIELD_FIGURES, metadata, site_with_farms, site_with_staking
+from yieldloom.plans.current import METADATA_COLUMNS, YIELD_FIGURES, metadata, site_with_farms, site_with_staking
+from yieldloom.schemas import DOUBLE, TEXT, layout
 from yieldloom.session import run_together
 from yieldloom.sources.facts import Facts
 from yieldloom.sources.inputs import read_facts
@@ -49,48 +50,50 @@ CROSS_MEMBERS = {
     **{f"Bifrost_{member}": column for member, column in SITE_RATES.items()},
     **{f"Hydration_{member}": column for member, column in YIELD_MEMBERS.items()},
 }
+ARRAYS = {
+    "bifrost_data": STAKING_MEMBERS,
+    "moonbeam_data": POOL_MEMBERS,
+    "hydration_data": YIELD_MEMBERS,
+    "hydration_price_data": PRICE_MEMBERS,
+    "bifrost_hydration_data": CROSS_MEMBERS,
+}
+TEXT_COLUMNS = ("asset", "asset_id", "symbol", "token1_symbol")
+
 
+def _array_layout(members: dict[str, str]) -> ArrayType:
+    return ArrayType(layout(**{name: TEXT if column in TEXT_COLUMNS else DOUBLE for name, column in members.items()}))
 
-class Section(NamedTuple):
-    """One array of the document: its rows, the two ids that order them, and its records' members."""
 
-    rows: DataFrame
-    order: tuple[str, str]
-    members: dict[str, str]
+DOCUMENT = layout(
+    **dict.fromkeys(METADATA_COLUMNS, TEXT), **{key: _array_layout(members) for key, members in ARRAYS.items()}
+)
 
 
-def sections(facts: Facts) -> dict[str, Section]:
-    """The document's arrays as ordinary tables, by key."""
-    site = facts.site_metrics
-    inserted = ("batch_id", "row_id")
-    return {
-        "bifrost_data": Section(
-            site_with_staking(site, facts.staking_assets), ("site_row_id", "staking_row_id"), STAKING_MEMBERS
-        ),
-        "moonbeam_data": Section(latest_batch(facts.pool_metrics), inserted, POOL_MEMBERS),
-        "hydration_data": Section(latest_batch(facts.asset_yields), inserted, YIELD_MEMBERS),
-        "hydration_price_data": Section(latest_batch(facts.asset_prices), inserted, PRICE_MEMBERS),
-        "bifrost_hydration_data": Section(
-            site_with_farms(site, facts.asset_yields), ("site_row_id", "yield_row_id"), CROSS_MEMBERS
-        ),
-    }
+def _records(facts: Facts) -> DataFrame:
+    """Every ``record`` as JSON, with the ``key`` of its array and the two ids that order it there."""
+
+    def array(key: str, rows: DataFrame, major: str = "batch_id", minor: str = "row_id") -> DataFrame:
+        record = documents.record_json(rows.schema, ARRAYS[key])
+        return rows.select(F.lit(key), major, minor, record).toDF("key", "major", "minor", "record")
+
+    staked = site_with_staking(facts.site_metrics, facts.staking_assets)
+    farmed = site_with_farms(facts.site_metrics, facts.asset_yields)
+    return union_all(
+        [
+            array("bifrost_data", staked, "site_row_id", "staking_row_id"),
+            array("moonbeam_data", latest_batch(facts.pool_metrics)),
+            array("hydration_data", latest_batch(facts.asset_yields)),
+            array("hydration_price_data", latest_batch(facts.asset_prices)),
+            array("bifrost_hydration_data", farmed, "site_row_id", "yield_row_id"),
+        ]
+    )
 
 
 def pages(facts: Facts, page_size: int = PAGE_SIZE) -> DataFrame:
     """The current document as ``page``, ``first_pos`` and ``payload``; one page even if all is empty."""
-    arrays = sections(facts)
-    records = union_all(
-        section.rows.select(
-            F.lit(key).alias("key"),
-            F.col(section.order[0]).alias("major"),
-            F.col(section.order[1]).alias("minor"),
-            documents.record_json(section.rows.schema, section.members).alias("record"),
-        )
-        for key, section in arrays.items()
-    )
     stamps = metadata(facts)
     header = stamps.select(documents.record_json(stamps.schema, {name: name for name in stamps.columns}))
-    records, (header_json,) = run_together(records.sparkSession, lambda: checkpointed(records), header.first)
+    records, (header_json,) = run_together(stamps.sparkSession, lambda: checkpointed(_records(facts)), header.first)
 
     numbered = OrderedGroups.by_size(records, ["key"], ["major", "minor"]).with_columns(pos=position()).rows
     paged = numbered.withColumn("page", F.floor((F.col("pos") - 1) / page_size))
@@ -100,7 +103,7 @@ def pages(facts: Facts, page_size: int = PAGE_SIZE) -> DataFrame:
         on_page = F.sort_array(F.collect_list(F.when(F.col("key") == key, F.struct("pos", "record"))))
         return F.concat(F.lit(f',"{key}":['), F.array_join(on_page["record"], ","), F.lit("]"))
 
-    payload = F.concat(F.lit(header_json.removesuffix("}")), *map(array_member, arrays), F.lit("}"))
+    payload = F.concat(F.lit(header_json.removesuffix("}")), *map(array_member, ARRAYS), F.lit("}"))
     built = union_all([paged, first_page]).groupBy("page").agg(payload.alias("payload"))
     return built.select("page", (F.col("page") * page_size + 1).alias("first_pos"), "payload")
 
@@ -135,23 +138,31 @@ def append_if_changed(facts: Facts, warehouse: Warehouse, page_size: int = PAGE_
 
 def document_values(document: DataFrame) -> DataFrame:
     """One row per value in a document's pages. Metadata has ``pos`` 0 and an empty ``field``."""
-    members = document.select(
-        "page", "first_pos", F.explode(F.from_json("payload", "map<string,variant>")).alias("doc_key", "member")
-    )
-    records = documents.elements(F.col("member"), kind="map<string,variant>")
-    # Every page repeats the metadata; that of the first page stands in as a record with one nameless field.
-    scalar = F.when(F.col("page") == 0, F.array(F.create_map(F.lit(""), "member")))
-    fields = members.select("doc_key", "first_pos", F.posexplode(F.coalesce(records, scalar)).alias("index", "record"))
-    values = fields.select("doc_key", "first_pos", "index", F.explode("record").alias("field", "value"))
-    value = F.col("value")
-    is_scalar = F.col("field") == ""
-    is_text = is_scalar | documents.is_text(value)
-    return values.select(
-        "doc_key",
-        F.when(is_scalar, 0).otherwise(F.col("first_pos") + F.col("index")).alias("pos"),
-        "field",
-        F.when(is_text, value.cast("string")).alias("text_value"),
-        F.when(~is_text, value.try_cast("double")).alias("number_value"),
+
+    def values(record: Column, fields: StructType) -> Column:
+        def value(field: StructField) -> Column:
+            text, number = (record[field.name] if field.dataType == k else F.lit(None).cast(k) for k in (TEXT, DOUBLE))
+            return F.struct(F.lit(field.name).alias("field"), text.alias("text_value"), number.alias("number_value"))
+
+        return F.array(*map(value, fields))
+
+    def entry(key: str, pos: Column, record: Column, fields: StructType) -> Column:
+        return F.struct(F.lit(key).alias("doc_key"), pos.alias("pos"), values(record, fields).alias("values"))
+
+    def array_entries(key: str) -> Column:
+        fields = DOCUMENT[key].dataType.elementType
+        return F.transform(f"parsed.{key}", lambda record, n: entry(key, F.col("first_pos") + n, record, fields))
+
+    def scalar_entry(key: str) -> Column:
+        return entry(key, F.lit(0).cast("long"), F.struct(F.col("parsed")[key].alias("")), layout(**{"": TEXT}))
+
+    entries = F.concat(F.array(*map(scalar_entry, METADATA_COLUMNS)), *map(array_entries, ARRAYS))
+    return (
+        document.withColumn("parsed", F.from_json("payload", DOCUMENT, {"mode": "FAILFAST"}))
+        .select("page", F.inline(entries))
+        # Every page repeats the metadata.
+        .where((F.col("pos") > 0) | (F.col("page") == 0))
+        .select("doc_key", "pos", F.inline("values"))
     )
 
 

@@ -15,11 +15,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Replies compress so well that even a small shuffle holds enough parsing for every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # One increment of a stream generates more classes than the default cache of 100 can keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The default 96-bit timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Long-running streams would otherwise keep every checkpoint they have made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression triples the time spent building plans.
+    # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

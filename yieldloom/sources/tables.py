@@ -19,11 +19,11 @@ from yieldloom.sources.files import Location, OwnFolder
 COMMITTED = "_COMMITTED"
 
 
-def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int) -> int:
     """Add ``rows`` to a Parquet folder and return how many there were, without a second pass."""
     written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
-    writer.parquet(path, mode="append")
+    writer = rows.observe(written, F.count("*").alias("rows")).write
+    writer.options(**options).partitionBy(*partition_by).parquet(path, mode="append")
     return written.get["rows"]
 
 
@@ -69,6 +69,10 @@ class _FolderTable:
 class AppendTable(_FolderTable):
     """An append-only table. A label names the writer or the run that a load belongs to."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, **write_options: int):
+        super().__init__(spark, path, schema)
+        self._write_options = write_options
+
     def read(self, label: str = "*") -> DataFrame:
         """All rows, or those written under a label."""
         return self._read(self._loads(label))
@@ -84,7 +88,7 @@ class AppendTable(_FolderTable):
     def append(self, rows: DataFrame, label: str) -> int:
         """Add ``rows`` and return their number. An empty delivery leaves nothing behind."""
         load = self._next_load(label)
-        count = write_counted(self._fitted(rows), load.path)
+        count = write_counted(self._fitted(rows), load.path, **self._write_options)
         if count:
             commit(load)
         else:

@@ -21,6 +21,8 @@ from yieldloom.sources.tables import AppendTable, RevisableTable
 log = logging.getLogger(__name__)
 
 SERVICE_RUNS = schemas.layout(service=schemas.TEXT, completed_at=schemas.TIME, details=schemas.TEXT)
+# A page of the merged document can take megabytes, and Spark reads thousands of a file's rows at once.
+WRITE_OPTIONS = {"merged_snapshots": {"maxRecordsPerFile": 16}}
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class Warehouse:
         return self.locations.get(name, f"{self.root}/{name}")
 
     def table(self, name: str) -> AppendTable:
-        return AppendTable(self.spark, self.path(name), schemas.WAREHOUSE[name])
+        return AppendTable(self.spark, self.path(name), schemas.WAREHOUSE[name], **WRITE_OPTIONS.get(name, {}))
 
     def streamed_yields(self) -> RevisableTable:
         """Yield facts from the stream, kept by poll because late replies can still correct them."""
