@@ -6,11 +6,11 @@ import pytest
 
 from tests.helpers import records
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from yieldloom.session import ROWS_PER_TASK, build_session
+from yieldloom.session import BROADCAST_ROWS, ROWS_PER_TASK, build_session
 from yieldloom.sources.warehouse import Warehouse
 
 # Nearly every key counts as hot and nothing fits a broadcast, as on a very large table.
-TINY_TASKS = {ROWS_PER_TASK: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_TASKS = {ROWS_PER_TASK: "3", BROADCAST_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")

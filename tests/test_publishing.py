@@ -33,14 +33,17 @@ def only(spark, empty_dir):
 
 
 def test_each_refresh_is_appended_with_json_symbols(warehouse, only):
-    tables = only(asset_yields=[{"symbol": "é", "batch_id": 4}], pool_metrics=[{"symbol": "A"}])
+    tables = only(
+        asset_yields=[{"symbol": "é", "batch_id": 4}], pool_metrics=[{"symbol": "A"}], asset_prices=[{"batch_id": 3}]
+    )
     for _ in range(2):
         assert refresh(tables, warehouse).count() == 2
     stored = warehouse.read("unified_yields")
     assert values(stored, "symbol") == ['{"symbol":"A","token1_symbol":null}'] * 2 + ['{"symbol":"é"}'] * 2
     assert len(set(values(stored, "inserted_at"))) == 2
     [report] = map(json.loads, values(warehouse.last_runs(), "details"))
-    assert (report["n_rows"], report["batches"]) == (2, {"hydration": 4, "moonbeam": 1, "bifrost": None})
+    assert report["n_rows"] == 2
+    assert report["batches"] == {"hydration": 4, "moonbeam": 1, "bifrost": None, "prices": 3}
 
 
 def test_rebuilding_a_day_leaves_the_others(warehouse, only):

@@ -17,7 +17,7 @@ from yieldloom.streaming import monitors
 from yieldloom.streaming.ingest import pool_stream, price_stream, staking_stream, yield_stream
 from yieldloom.streaming.pool_hours import hourly_history, pool_hours_stream
 from yieldloom.streaming.replay import increments, landing_folder
-from yieldloom.streaming.unified import unified_stream
+from yieldloom.streaming.unified import follow_warehouse, unified_stream
 
 
 @pytest.fixture
@@ -60,9 +60,10 @@ def test_pool_stream_takes_polls_in_any_order(disturb, warehouse, sample_dir):
     assert_same(ingest.stored_pools(warehouse), by_hand.Replies(sample_dir).pool_ingest())
 
 
-def test_yield_stream_takes_replies_in_any_order(disturb, warehouse, sample_dir, registry):
+@pytest.mark.parametrize("order", ["reply_id", "hash(reply_id)"])
+def test_yield_stream_takes_replies_in_any_order(disturb, warehouse, sample_dir, registry, order):
     stops = stopping_at("streamed_yields", after=True), stopping_at("streamed_yields")
-    disturb(partial(yield_stream, registry=registry), "feed_replies", "hash(reply_id)", *stops)
+    disturb(partial(yield_stream, registry=registry), "feed_replies", order, *stops)
     assert_same(ingest.stored_yields(warehouse), by_hand.Replies(sample_dir).yield_ingest())
     row_ids = values(warehouse.read("asset_yields"), "row_id")
     assert len(set(row_ids)) == len(row_ids)
@@ -129,8 +130,8 @@ def test_unified_stream_takes_facts_in_any_order_and_doubles_no_run(spark, odd_d
         for name, rows in read_facts(spark, odd_dir).by_name().items():
             rows.where(half).write.parquet(folders[name], mode="append")
         with stopping_at("unified_yields", after):
-            unified_stream(warehouse, folders, every=None).awaitTermination()
-        unified_stream(warehouse, folders, every=None).awaitTermination()
+            unified_stream(folders, warehouse, every=None).awaitTermination()
+        unified_stream(folders, warehouse, every=None).awaitTermination()
     runs = warehouse.table("unified_yields")
     assert_same(unpack(runs.read_last()), run_sql(statement("unified_yields"), odd_dir))
     assert len(runs.location.find("load=*/_COMMITTED")) == 2
@@ -138,11 +139,11 @@ def test_unified_stream_takes_facts_in_any_order_and_doubles_no_run(spark, odd_d
 
 def test_unified_stream_follows_the_warehouse_itself(spark, sample_dir, warehouse, registry):
     import_batches(warehouse, read_facts(spark, sample_dir).by_name())
-    unified_stream(warehouse, every=None).awaitTermination()
+    follow_warehouse(warehouse, every=None).awaitTermination()
     folder = landing_folder(warehouse, "feed_replies")
     read_table(spark, sample_dir, "feed_replies").write.parquet(folder)
     for stream in (yield_stream, price_stream):
         stream(folder, warehouse, registry, every=None).awaitTermination()
-    unified_stream(warehouse, every=None).awaitTermination()
+    follow_warehouse(warehouse, every=None).awaitTermination()
     streamed = unpack(warehouse.table("unified_yields").read_last())
     assert_same(streamed, refresh(warehouse.facts(), warehouse))

@@ -27,7 +27,7 @@ from yieldloom.streaming import ingest as ingest_streams
 from yieldloom.streaming import monitors
 from yieldloom.streaming.pool_hours import pool_hours_stream
 from yieldloom.streaming.runner import HOURLY
-from yieldloom.streaming.unified import unified_stream
+from yieldloom.streaming.unified import follow_warehouse
 
 Arguments = argparse.Namespace
 
@@ -89,7 +89,7 @@ def _unify(spark: SparkSession, arguments: Arguments) -> None:
     """Append the current yields of all chains to the unified table."""
     warehouse = _warehouse(spark, arguments)
     if arguments.every:
-        unified_stream(warehouse, every=arguments.every).awaitTermination()
+        follow_warehouse(warehouse, every=arguments.every).awaitTermination()
     else:
         unified.refresh(warehouse.facts(), warehouse)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.operators.joins import lookup
 from yieldloom.operators.latest import last_per_key
-from yieldloom.session import rows_per_task
+from yieldloom.session import broadcast_rows
 from yieldloom.sources.scratch import checkpointed, scratch_folder
 from yieldloom.sources.tables import write_counted
 
@@ -28,7 +28,7 @@ class _Step:
     def joined_to(self, rows: DataFrame, key: str, spread_by: str, how: str) -> DataFrame:
         """Attach this table's row for the ``node`` in ``key``: by broadcast if small, else salting the hubs."""
         table = self.rows.withColumnRenamed("node", key)
-        if self.size <= rows_per_task(rows.sparkSession):
+        if self.size <= broadcast_rows(rows.sparkSession):
             return rows.join(F.broadcast(table), key, how)
         return lookup(rows, table, [key], [spread_by], how)
 

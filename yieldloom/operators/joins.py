@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.session import rows_per_task, shuffle_partitions
+from yieldloom.session import broadcast_rows, rows_per_task, shuffle_partitions
 
 # At most this many keys get special treatment. That bounds their broadcast, and every other key
 # holds less than one ten-thousandth of the rows, which the ordinary plan takes in its stride.
@@ -23,10 +23,10 @@ MAX_SLICES = 4_096
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Prepare a narrow summary, typically one row per poll, as the small side of a join.
 
-    If it fits one task it is computed once, now, and broadcast, so that the large side is never
-    shuffled by a key with few values. A larger summary is returned as it is and joins by shuffle.
+    Within the session's limit it is computed once, now, and broadcast, so that the large side is never
+    shuffled by a key with few values. A larger summary is returned whole and joins by shuffle.
     """
-    max_rows = rows_per_task(summary.sparkSession)
+    max_rows = broadcast_rows(summary.sparkSession)
     fetched = summary.limit(max_rows + 1).toArrow()
     if fetched.num_rows > max_rows:
         return summary

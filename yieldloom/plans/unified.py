@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -65,7 +66,7 @@ COLUMNS = (
 
 
 class Run(NamedTuple):
-    """What one refresh appended: its label, its row count and the newest batch used per chain."""
+    """What one refresh appended: its label, its row count and the newest batch used per source."""
 
     label: str
     n_rows: int
@@ -108,9 +109,12 @@ def unify(current: Facts, by: Sequence[str] = ()) -> DataFrame:
     return priced.withColumns(measures | {"tx": F.col("tx").cast("long")}).select(*by, *COLUMNS)
 
 
-def append_run(warehouse: Warehouse, unified: DataFrame, label: str | None = None) -> Run:
-    """Append unified rows as one run, with their symbols as a JSON object. Earlier runs stay."""
+def append_run(warehouse: Warehouse, current: Facts, label: str | None = None) -> Run:
+    """Append the unified rows of current facts as one run, with their symbols as a JSON object."""
     label = label or f"run-{uuid.uuid4().hex}"
+    unified, (price_batch,) = run_together(
+        warehouse.spark, partial(unify, current), current.asset_prices.agg(F.max("batch_id")).first
+    )
     pair = strict_json(F.struct("symbol", "token1_symbol"))
     symbol = F.when(F.col("chain") == "moonbeam", pair).otherwise(strict_json(F.struct("symbol")))
     used = Observation()
@@ -118,7 +122,7 @@ def append_run(warehouse: Warehouse, unified: DataFrame, label: str | None = Non
     rows = unified.withColumns({"symbol": symbol, "inserted_at": F.current_timestamp()}).observe(used, *batches)
     table = warehouse.table("unified_yields")
     table.create()
-    run = Run(label, table.append(rows, label), used.get)
+    run = Run(label, table.append(rows, label), used.get | {"prices": price_batch})
     warehouse.record_run("unified", **run._asdict())
     log.info("Appended %d unified rows from the batches %s.", run.n_rows, run.batches)
     return run
@@ -132,7 +136,7 @@ def unpack(stored: DataFrame) -> DataFrame:
 
 def refresh(facts: Facts, warehouse: Warehouse) -> DataFrame:
     """Append a run with the current state of ``facts`` and return it as stored."""
-    run = append_run(warehouse, unify(current_facts(facts)))
+    run = append_run(warehouse, current_facts(facts))
     return unpack(warehouse.table("unified_yields").read(run.label))
 
 

@@ -44,8 +44,8 @@ def sort_by_sign(rows: DataFrame, columns: Sequence[str], path: str) -> DataFram
 
 def stored_fingerprints(rows: DataFrame, content: Sequence[str]) -> DataFrame:
     """Per stored batch, a hash of its ``content`` columns in insert order; ids and times do not count."""
-    # Row ids are unique, so a block holds at most 2^17 rows of a batch.
-    block = F.shiftright("row_id", 17)
+    # Row ids are unique, so a block holds at most 2^15 rows of a batch.
+    block = F.shiftright("row_id", 15)
     numbered = OrderedGroups.in_blocks(rows, ["batch_id"], ["row_id"], block).with_columns(place=position()).rows
     return fingerprints(numbered, ["batch_id"], F.col("place"), content_text(rows.schema, content))
 

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.yieldloom.rowsPerTask"
+BROADCAST_ROWS = "spark.yieldloom.broadcastRows"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,8 +41,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The most rows that one group may send to a single task, or one summary to a broadcast."""
-    return int(spark.conf.get(ROWS_PER_TASK, "200000"))
+    """The most rows that one group may send to a single task."""
+    return int(spark.conf.get(ROWS_PER_TASK, "50000"))
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows that a table of ids and numbers may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS, "250000"))
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

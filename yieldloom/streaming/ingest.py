@@ -10,6 +10,8 @@ from yieldloom import schemas
 from yieldloom.feeds import yields
 from yieldloom.feeds.replies import SERVICE_FEEDS, for_ingest, of_feed, poll_times, standing_replies, unusable_replies
 from yieldloom.operators.frames import union_all
+from yieldloom.operators.joins import key_sizes
+from yieldloom.operators.ordered import OrderedGroups, position
 from yieldloom.plans import ingest
 from yieldloom.session import run_together
 from yieldloom.sources.inputs import read_table
@@ -75,9 +77,12 @@ def correct_yields(replies: DataFrame, label: str, registry: DataFrame, warehous
     farms = checkpointed(yields.farm_entries(parsed))
 
     def store_facts() -> None:
-        rows = checkpointed(ingest.stamped(yields.yield_rows(farms, yields.asset_statistics(parsed), registry), times))
-        in_order = rows.orderBy("batch_id", *ingest.PAGE_ORDER)
-        warehouse.streamed_yields().replace(in_order.withColumn("row_id", F.monotonically_increasing_id()), polls)
+        rows = ingest.stamped(yields.yield_rows(farms, yields.asset_statistics(parsed), registry), times)
+        in_order = OrderedGroups.by_size(rows, ["batch_id"], ingest.PAGE_ORDER, key_sizes(farms, ["batch_id"]))
+        # Counting up from the poll's start in nanoseconds keeps ids apart without looking at other polls.
+        row_id = F.try_multiply("batch_id", F.lit(10**9)) + F.col("place")
+        numbered = in_order.with_columns(place=position()).rows.withColumn("row_id", row_id)
+        warehouse.streamed_yields().replace(numbered, polls)
 
     def report_findings() -> None:
         table = warehouse.table("set_aside")

@@ -12,14 +12,14 @@ from yieldloom.sources.warehouse import Warehouse
 HOURLY = "1 hour"
 
 
-def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_landed(spark: SparkSession, folder: str, table: str, **options: bool) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below ``folder``, in the layout of ``table``.
 
     An increment takes every new file whole. A poll that lands as one file is therefore never split.
     """
     Location(spark, folder).make_folder()
     # By default Spark ignores files that look a week older than the newest, as restored ones do.
-    reader = spark.readStream.schema(schemas.INPUTS[table]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schemas.INPUTS[table]).options(maxFileAge="36500d", **options)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 

@@ -51,10 +51,12 @@ def _candidates(facts: Facts) -> DataFrame:
     return union_all(rows.withColumn("fact_table", F.lit(table)) for table, rows in tables.items())
 
 
-def refresh_with(arrived: DataFrame, label: str, read: Callable[[str], DataFrame], warehouse: Warehouse) -> None:
+def refresh_with(
+    arrived: DataFrame, label: str, snapshot: Callable[[str, DataFrame], DataFrame], warehouse: Warehouse
+) -> None:
     """Fold newly arrived candidates into the kept state and append the resulting run, once.
 
-    ``read`` gives all rows that a snapshot table has received.
+    ``snapshot`` fetches the latest batch of a snapshot table, given the newest stamp received from it.
     """
     if warehouse.table("unified_yields").has(label):
         return
@@ -65,41 +67,46 @@ def refresh_with(arrived: DataFrame, label: str, read: Callable[[str], DataFrame
 
     def current(table: str) -> DataFrame:
         own = kept.where(F.col("fact_table") == table)
-        if table in SNAPSHOT_TABLES:
-            return latest_batch(read(table), chosen_from=own)
-        return own.withColumnRenamed("name", name_column(table))
+        return snapshot(table, own) if table in SNAPSHOT_TABLES else own.withColumnRenamed("name", name_column(table))
 
-    unified.append_run(warehouse, unified.unify(Facts(*map(current, FACT_TABLES))), label)
+    unified.append_run(warehouse, Facts(*map(current, FACT_TABLES)), label)
 
 
-def unified_stream(
-    warehouse: Warehouse, folders: Mapping[str, str] | None = None, every: str | None = HOURLY
-) -> StreamingQuery:
-    """Append a unified run at start-up and after each interval in which facts arrived.
+def unified_stream(folders: Mapping[str, str], warehouse: Warehouse, every: str | None = HOURLY) -> StreamingQuery:
+    """Append a unified run at start-up and after each interval in which files reached the tables' ``folders``."""
+    spark = warehouse.spark
+
+    def snapshot(table: str, stamp: DataFrame) -> DataFrame:
+        received = spark.read.schema(schemas.INPUTS[table]).parquet(folders[table], recursiveFileLookup=True)
+        return latest_batch(received, chosen_from=stamp)
+
+    arrivals = _candidates(Facts(*(read_landed(spark, folders[table], table) for table in FACT_TABLES)))
+    return start(arrivals, "unified", warehouse, partial(refresh_with, snapshot=snapshot, warehouse=warehouse), every)
 
-    The stream follows the warehouse's own fact tables, unless ``folders`` says where their files appear.
+
+def follow_warehouse(warehouse: Warehouse, every: str | None = HOURLY) -> StreamingQuery:
+    """The same for the warehouse's own fact tables, as its ingest jobs and streams write them.
+
+    Files appear there a moment before their load is committed, and an empty load vanishes again. The
+    latest batch is therefore chosen among the committed rows and not from the stamps received.
     """
-    spark = warehouse.spark
 
-    def follow(table: str) -> DataFrame:
-        rows = read_landed(spark, folders[table] if folders else warehouse.path(table), table)
-        if table == "asset_yields" and not folders:
-            return rows.union(read_landed(spark, warehouse.streamed_yields().path, table))
-        return rows
+    def follow(table: str, path: str) -> DataFrame:
+        return read_landed(warehouse.spark, path, table, ignoreMissingFiles=True)
 
-    def read(table: str) -> DataFrame:
-        if folders:
-            return spark.read.schema(schemas.INPUTS[table]).parquet(folders[table], recursiveFileLookup=True)
-        return warehouse.read(table)
+    def snapshot(table: str, _: DataFrame) -> DataFrame:
+        return latest_batch(warehouse.read(table))
 
-    arrivals = _candidates(Facts(*map(follow, FACT_TABLES)))
-    return start(arrivals, "unified", warehouse, partial(refresh_with, read=read, warehouse=warehouse), every)
+    facts = Facts(*(follow(table, warehouse.path(table)) for table in FACT_TABLES))
+    all_yields = facts.asset_yields.union(follow("asset_yields", warehouse.streamed_yields().path))
+    arrivals = _candidates(facts._replace(asset_yields=all_yields))
+    return start(arrivals, "follower", warehouse, partial(refresh_with, snapshot=snapshot, warehouse=warehouse), every)
 
 
 def stream_unified_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the five fact tables through the refreshing stream and return its last run."""
     warehouse = warehouse or Warehouse.fresh(spark)
     folders = {name: landing_folder(warehouse, name) for name in FACT_TABLES}
-    run_once = partial(unified_stream, warehouse, folders, every=None)
+    run_once = partial(unified_stream, folders, warehouse, every=None)
     replay(read_facts(spark, data_dir).by_name(), "row_id", run_once, warehouse)
     return unified.unpack(warehouse.table("unified_yields").read_last())
