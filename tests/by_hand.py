@@ -74,8 +74,8 @@ def snake(field):
 
 
 def canonical(value):
-    """JSON text that is the same for equal values, with non-finite numbers as their names."""
-    plain = json.loads(json.dumps(value), parse_int=float, parse_constant=str)
+    """JSON text that is the same for equal values."""
+    plain = json.loads(json.dumps(value), parse_int=float)
     return None if value is None else json.dumps(plain, sort_keys=True)
 
 

@@ -44,7 +44,7 @@ def comparable(row):
     """A row with its JSON in one spelling, and without the free text of a failure."""
     row = {name: value for name, value in row.items() if name != "failure"}
     texts = {name: row[name] for name in JSON_COLUMNS & row.keys() if row[name] is not None}
-    return row | {name: by_hand.canonical(json.loads(text, parse_constant=pytest.fail)) for name, text in texts.items()}
+    return row | {name: by_hand.canonical(json.loads(text)) for name, text in texts.items()}
 
 
 @pytest.mark.parametrize("job", REPLY_JOBS, ids=lambda job: job.__name__)

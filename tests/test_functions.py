@@ -109,6 +109,19 @@ def test_cleaning_changes_nothing_but_unusable_numbers(spark, originals):
     assert apply(spark, documents.null_non_finite, TEXT, cleaned) == cleaned
 
 
+@few_examples
+@given(st.lists(json_values, min_size=5))
+def test_bare_non_finite_numbers_stay_apart_from_their_names(spark, originals):
+    def rewritten(text):
+        return documents.unmarked_json(F.parse_json(documents.mark_non_finite(text)))
+
+    def tagged(text):
+        return json.loads(text, parse_int=float, parse_constant=lambda name: ("bare", name))
+
+    texts = [json.dumps([value, math.nan, "NaN", -math.inf, {"-Infinity": 'a"NaN'}]) for value in originals]
+    assert list(map(tagged, apply(spark, rewritten, TEXT, texts))) == list(map(tagged, texts))
+
+
 def test_cleaning_reaches_the_end_of_a_long_body(spark):
     long_body = json.dumps(['a\\"' * 200_000, *range(200_000), 10**400, math.nan])
     [cleaned] = apply(spark, documents.null_non_finite, TEXT, [long_body])

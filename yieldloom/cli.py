@@ -210,5 +210,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("yieldloom").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(arguments.master, dict(arguments.conf))
+    settings = {"spark.log.level": "ERROR"} | dict(arguments.conf)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master, settings)
     return arguments.action(spark, arguments) or 0

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.feeds.replies import REQUEST, of_feed, parsed_replies, poll_times, reports_success, with_poll_time
+from yieldloom.feeds.replies import (
+    REQUEST,
+    good_body,
+    of_feed,
+    parsed_replies,
+    poll_times,
+    reports_success,
+    with_poll_time,
+)
 from yieldloom.functions import documents
 from yieldloom.functions.markets import TOKEN_AMOUNTS, with_token_amounts
 from yieldloom.functions.numbers import finite, parse_double, parse_int
@@ -122,18 +130,19 @@ def position_rows(parsed: DataFrame) -> DataFrame:
 def pool_aprs(parsed: DataFrame) -> DataFrame:
     """Fee APR, farming APR and rewards per poll and exact pool id. In each feed the last page counts."""
 
-    def entries(feed: str, path: str, kind: str) -> DataFrame:
-        listed = F.when(reports_success(feed), documents.members(F.col("document"), path, kind))
+    def entries(feed: str, document: Column, path: str, kind: str) -> DataFrame:
+        listed = F.when(reports_success(feed), documents.members(document, path, kind))
         return of_feed(parsed, feed).select(*REQUEST, F.explode(listed).alias("pool_id", "entry"))
 
     def last(feed: str, name: str) -> Column:
         return F.max_by(name, F.when(F.col("feed") == feed, F.col("request_key")))
 
-    fees = entries("pool_apr", "$.result", "string").withColumn("apr", parse_double(F.col("entry")))
-    farms = entries("farming_apr", "$.result.pools", FARM).withColumns(
+    fees = entries("pool_apr", F.col("document"), "$.result", "string").withColumn("apr", parse_double(F.col("entry")))
+    marked = F.try_parse_json(documents.mark_non_finite(good_body()))
+    farms = entries("farming_apr", marked, "$.result.pools", FARM).withColumns(
         {
             "apr": parse_double(F.col("entry.apr")),
-            "rewards": F.to_json("entry.tokenRewards"),
+            "rewards": documents.unmarked_json("entry.tokenRewards"),
             "n_rewards": F.size("entry.tokenRewards"),
         }
     )

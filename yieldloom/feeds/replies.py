@@ -80,6 +80,11 @@ def parsed_replies(replies: DataFrame, *feeds: str) -> DataFrame:
     return with_document(standing_replies(of_feed(replies, *feeds).drop("fetched_at")))
 
 
+def good_body() -> Column:
+    """A parsed reply's text if it has a document, for what only the text can tell."""
+    return F.when(F.isnotnull("document"), F.col("body"))
+
+
 def good_replies(parsed: DataFrame) -> DataFrame:
     """The parsed replies that have a document."""
     # A plain filter would be pushed below the projection and parse every body a second time.
@@ -116,10 +121,10 @@ def problem(*feeds: str) -> Column:
 def for_ingest(standing: DataFrame, service: str) -> DataFrame:
     """A service's standing replies, parsed and judged once for all of its decoders.
 
-    The text of a body is kept only where it is needed again: to report it, or for the order of its keys.
+    The text of a body is kept only where it is needed again: to report it, or as a ``good_body``.
     """
     judged = with_document(standing).withColumn("reason", problem(*SERVICE_FEEDS[service]))
-    needs_text = F.isnotnull("reason") | F.col("feed").isin("site", "farm_apr")
+    needs_text = F.isnotnull("reason") | F.col("feed").isin("site", "farm_apr", "farming_apr")
     return checkpointed(judged.select(*REQUEST, "document", "reason", F.when(needs_text, F.col("body")).alias("body")))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.feeds.replies import good_replies, of_feed, parsed_replies, poll_times, with_poll_time
+from yieldloom.feeds.replies import good_body, good_replies, of_feed, parsed_replies, poll_times, with_poll_time
 from yieldloom.functions import documents
 from yieldloom.functions.names import unless_missing
 from yieldloom.functions.numbers import parse_double, parse_rounded
@@ -32,11 +32,8 @@ def site_rows(parsed: DataFrame) -> DataFrame:
     An object fills the asset columns and keeps its unknown fields as JSON in ``extra``, so that a new
     field never breaks a load. Any other value is a site-wide total and fills ``scalar_value``.
     """
-    entries = of_feed(parsed, "site").select(
-        "batch_id",
-        "request_key",
-        F.explode(documents.placed_members(F.col("document"), F.col("body"))).alias("entry_key", "entry"),
-    )
+    listed = documents.ordered_members(documents.mark_non_finite(good_body()))
+    entries = of_feed(parsed, "site").select("batch_id", "request_key", F.posexplode(listed).alias("index", "entry"))
     value = F.col("entry.value")
     spread = entries.withColumns(
         {
@@ -44,22 +41,23 @@ def site_rows(parsed: DataFrame) -> DataFrame:
             "extra_fields": F.greatest(F.size(_unknown(documents.members(value, kind="struct<>"))), F.lit(0)),
         }
     )
-    name = F.when(F.isnull("known.Asset"), F.col("entry_key")).otherwise(documents.as_text(F.col("known.Asset")))
+    name = F.when(F.isnull("known.Asset"), F.col("entry.key")).otherwise(documents.unmarked_text(F.col("known.Asset")))
     numbers = (
         parse_rounded(F.col("known")[field], SITE_METRICS[column].dataType).alias(column)
         for field, column in NUMBER_FIELDS.items()
     )
+    holders = F.col("known.holdersList")
     extra = F.map_filter(documents.members(value), lambda field, _: ~field.isin(*KNOWN_FIELDS))
     return spread.select(
         "batch_id",
         "request_key",
-        "entry.pos",
-        "entry_key",
+        (F.col("index") + 1).alias("pos"),
+        F.col("entry.key").alias("entry_key"),
         unless_missing(name).alias("asset"),
         F.when(F.isnull("known"), parse_rounded(value.try_cast("string"), SITE_TOTAL)).alias("scalar_value"),
         *numbers,
-        F.when(~F.is_variant_null("known.holdersList"), F.to_json("known.holdersList")).alias("holders_list"),
-        F.when(F.col("extra_fields") > 0, F.to_json(extra)).alias("extra"),
+        F.when(~F.is_variant_null(holders), documents.unmarked_json(holders)).alias("holders_list"),
+        F.when(F.col("extra_fields") > 0, documents.unmarked_json(extra)).alias("extra"),
         "extra_fields",
     )
 

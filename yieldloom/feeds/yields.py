@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.feeds.replies import of_feed, parsed_replies
+from yieldloom.feeds.replies import good_body, of_feed, parsed_replies
 from yieldloom.functions import documents
 from yieldloom.functions.markets import SWAP_FEE, fee_apr
 from yieldloom.functions.numbers import parse_double, round_to_cents
@@ -19,11 +19,11 @@ FARMED_IDS = (1, 35)
 
 def farm_entries(parsed: DataFrame, id_range: tuple[int, int] | None = None) -> DataFrame:
     """Each poll's last entry per asset. ``farm_apr`` is null for a failed one, which keeps its ``content``."""
-    listed = documents.placed_members(F.col("document"), F.col("body"))
+    listed = documents.ordered_members(good_body(), "string")
     entries = (
         of_feed(parsed, "farm_apr")
-        .select("batch_id", "request_key", F.explode(listed).alias("asset_id", "entry"))
-        .select(*ASSET, "request_key", "entry.pos", F.col("entry.value").try_cast("string").alias("content"))
+        .select("batch_id", "request_key", F.posexplode(listed).alias("index", "entry"))
+        .selectExpr("batch_id", "request_key", "index + 1 AS pos", "entry.key AS asset_id", "entry.value AS content")
     )
     if id_range:
         entries = entries.where(id_number().between(*id_range))

@@ -12,6 +12,7 @@ from yieldloom.functions.numbers import finite
 from yieldloom.functions.times import iso_text
 
 QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+NON_FINITE = "NaN|-?Infinity"
 LARGEST_NUMBER = 1e308
 
 
@@ -47,25 +48,48 @@ def elements(value: Column, path: str = "$", kind: str = "variant") -> Column:
     return F.try_variant_get(value, path, f"array<{kind}>")
 
 
-def placed_members(value: Column, text: Column) -> Column:
-    """An object as a map to ``(pos, value)``, where ``pos`` is the key's place in the JSON ``text``.
+def ordered_members(text: Column, kind: str = "variant") -> Column:
+    """A valid JSON object as a list of ``(key, value)`` in the order of its text, which a variant forgets.
 
-    Variants sort their keys, so the order has to come from the text.
+    A repeated key keeps its first place and its last value.
     """
-    keys = F.array_distinct(F.map_keys(F.from_json(text, "map<string,string>")))
-    places = F.map_from_entries(F.transform(keys, lambda key, index: F.struct(key, index + 1)))
-    return F.map_zip_with(places, members(value), lambda _, pos, item: F.struct(pos.alias("pos"), item.alias("value")))
 
+    def without_repeats(listed: Column) -> Column:
+        keys = F.map_keys(listed)
+
+        def last_entry(key: Column) -> Column:
+            return F.element_at(F.map_entries(listed), -F.array_position(F.reverse(keys), key).cast("int"))
+
+        distinct = F.array_distinct(keys)
+        has_repeats = F.size(distinct) < F.size(keys)
+        return F.when(has_repeats, F.transform(distinct, last_entry)).otherwise(F.map_entries(listed))
+
+    # Passing the map through a list of one element names it, so that the text is parsed only once.
+    return F.transform(F.array(F.from_json(text, f"map<string,{kind}>")), without_repeats)[0]
+
+
+def mark_non_finite(text: Column) -> Column:
+    """Valid JSON text with each bare non-finite number as a marked text, which ``unmarked_json`` restores.
+
+    Spark would write such a number as "NaN" in quotes, and so turn it into text for good.
+    """
+    return F.regexp_replace(text, rf'\G((?:{QUOTED}|[^"NI-]++|-(?!I))*+)({NON_FINITE})', r'$1"\\u0000$2"')
 
-def text_at(value: Column, path: str) -> Column:
-    """The value at ``path`` as text, whatever its type; null if it is absent or null."""
-    return F.try_variant_get(value, path, "string")
 
+def unmarked_json(value: Column | str) -> Column:
+    """A value that was read from marked text, as JSON with its non-finite numbers bare again."""
+    return F.regexp_replace(F.to_json(value), rf'(?<!\\)"\\u0000({NON_FINITE})"(?!:)', "$1")
 
-def as_text(value: Column) -> Column:
-    """A variant as text, whatever its type; null for null and for a bare non-finite number."""
+
+def unmarked_text(value: Column) -> Column:
+    """A variant that was read from marked text, as text whatever its type; null for a non-finite number."""
     text = value.try_cast("string")
-    return F.when(~text.isin("NaN", "Infinity", "-Infinity") | is_text(value), text)
+    return F.when(~text.rlike(rf"\A\x00(?:{NON_FINITE})\z"), text)
+
+
+def text_at(value: Column, path: str) -> Column:
+    """The value at ``path`` as text, whatever its type; null if it is absent or null."""
+    return F.try_variant_get(value, path, "string")
 
 
 def is_object(value: Column, path: str = "$") -> Column:
