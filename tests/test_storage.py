@@ -152,6 +152,7 @@ def test_an_unreadable_registry_is_reported_and_empty(spark, tmp_path, caplog, n
 
 
 def test_a_parameter_is_only_a_value(spark):
+    # A made-up injection attempt.
     hostile = "x' OR '1'='1"
     tables = {"quoted": facts(spark, "asset_prices", [{"symbol": "x"}, {"symbol": hostile}])}
     found = run_statement(spark, "SELECT * FROM quoted WHERE symbol = :wanted", tables, {"wanted": hostile})

@@ -27,7 +27,7 @@ def leaderboard(unified: DataFrame, per_chain: int = 10) -> DataFrame:
     preferred = rated.withColumn("seniority", F.bitwise_not("row_id"))
     best = last_per_key(preferred, ["chain", "symbol", "token1_symbol"], ["apy", "seniority"])
     leaders = first_per_group(best, ["chain"], [F.desc("apy"), F.asc("row_id")], per_chain, "chain_rank")
-    # Only the leaders of three chains are left to rank.
+    # Only the few leaders of each chain are left to rank.
     overall = F.row_number().over(Window.orderBy(F.desc("apy"), "chain", "row_id"))
     return leaders.select("chain", "chain_rank", overall.alias("overall_rank"), *rated.columns[1:])
 

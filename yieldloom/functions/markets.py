@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The share of each swap that the farmed pools pay to their liquidity providers.
 SWAP_FEE = 0.0025
 DAYS_PER_YEAR = 365
 # A tick is one step of this price ratio; pools report their root price scaled by 2^96.

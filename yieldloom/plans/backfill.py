@@ -1,7 +1,7 @@
-"""The unified table as it would have stood at the end of each past day, for all days in one pass.
+"""The unified table as it would have stood at the end of each past day, for all days at once.
 
 Each state of a source holds from its own day until the day of the next one, and is copied to just
-those days. The history is therefore read once and not once per day.
+those days. The number of passes over the history therefore does not depend on the number of days.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,6 @@ from yieldloom.plans.unified import unify
 from yieldloom.session import run_together
 from yieldloom.sources.facts import Facts
 from yieldloom.sources.inputs import read_facts
-from yieldloom.sources.scratch import checkpointed
 from yieldloom.sources.tables import RevisableTable
 from yieldloom.sources.warehouse import Warehouse
 
@@ -77,10 +76,9 @@ def _newest_per_name_by_day(rows: DataFrame, name: str, days: Sequence[int]) ->
 def rebuild_days(facts: Facts, warehouse: Warehouse, only: Sequence[date] | None = None) -> DataFrame:
     """Write one unified run per day, replacing just those days' earlier runs, and return the whole table."""
     days = active_days(facts) if only is None else [(day - EPOCH).days for day in only]
-    site = rows_with_yield(facts.site_metrics).drop("holders_list", "extra")
     states = run_together(
         warehouse.spark,
-        lambda: checkpointed(_newest_per_name_by_day(site, "asset", days)),
+        lambda: _newest_per_name_by_day(rows_with_yield(facts.site_metrics), "asset", days),
         lambda: _newest_per_name_by_day(rows_with_price(facts.staking_assets), "symbol", days),
         lambda: _latest_batch_by_day(facts.asset_yields, days),
         lambda: _latest_batch_by_day(facts.asset_prices, days),
