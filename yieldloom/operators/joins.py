@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from yieldloom.session import broadcast_rows, rows_per_task, shuffle_partitions
+from yieldloom.sources.scratch import checkpointed
 
 # At most this many keys get special treatment. That bounds their broadcast, and every other key
 # holds less than one ten-thousandth of the rows, which the ordinary plan takes in its stride.
@@ -21,16 +22,14 @@ MAX_SLICES = 4_096
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Prepare a narrow summary, typically one row per poll, as the small side of a join.
+    """Compute a narrow summary, such as one row per poll, once and now, as the small side of a join.
 
-    Within the session's limit it is computed once, now, and broadcast, so that the large side is never
-    shuffled by a key with few values. A larger summary is returned whole and joins by shuffle.
+    Within the session's limit it is marked for broadcast, so that the large side is not shuffled at
+    all. Spark alone would find that out only after the shuffle. A larger summary joins as usual.
     """
-    max_rows = broadcast_rows(summary.sparkSession)
-    fetched = summary.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows:
-        return summary
-    return F.broadcast(summary.sparkSession.createDataFrame(fetched, summary.schema))
+    size = Observation()
+    computed = checkpointed(summary.observe(size, F.count("*").alias("rows")))
+    return F.broadcast(computed) if size.get["rows"] <= broadcast_rows(summary.sparkSession) else computed
 
 
 def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.functions.names import folded
 from yieldloom.functions.times import hour_number, utc_day
+from yieldloom.operators.joins import broadcast_if_small
 from yieldloom.session import shuffle_partitions
 
 STAMP = ("created_at", "batch_id")
@@ -66,7 +67,7 @@ def newest_per_name(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataF
     spellings = rows.groupBy(name, *by).agg(F.max(F.struct(*STAMP)).alias("stamp"))
     newest = F.max("stamp").over(Window.partitionBy(folded(name), *by))
     winners = spellings.withColumn("newest", newest).where(F.col("stamp") == F.col("newest"))
-    return rows.join(winners.select(name, *by, "stamp.*"), [name, *by, *STAMP], "left_semi")
+    return rows.join(broadcast_if_small(winners.select(name, *by, "stamp.*")), [name, *by, *STAMP], "left_semi")
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:

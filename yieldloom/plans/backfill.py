@@ -70,7 +70,7 @@ def _newest_per_name_by_day(rows: DataFrame, name: str, days: Sequence[int]) ->
         .where(F.col("stamp") == F.col("newest"))
         .select(name, "stamp.*", "day", "next_day")
     )
-    return rows.join(winners, [name, *STAMP]).select(*rows.columns, _days_in_force(days))
+    return rows.join(broadcast_if_small(winners), [name, *STAMP]).select(*rows.columns, _days_in_force(days))
 
 
 def rebuild_days(facts: Facts, warehouse: Warehouse, only: Sequence[date] | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from yieldloom.operators.frames import non_finite_to_null, union_all
 from yieldloom.operators.joins import match_all
 from yieldloom.operators.latest import STAMP, last_per_key, latest_batch, newest_per_name, newest_stamp
 from yieldloom.schemas import FINE_AMOUNT, YIELD_MEASURES
+from yieldloom.session import run_together
 from yieldloom.sources.facts import Facts, name_column
 from yieldloom.sources.inputs import PRICE_TABLES, read_facts, read_table
 
@@ -45,9 +46,14 @@ def current_facts(facts: Facts) -> Facts:
     Farm yields, prices and pools are complete snapshots, so only their latest batch counts. The
     staking site leaves assets out at times, so each of them keeps its last informative row.
     """
+    site, staking = run_together(
+        facts.site_metrics.sparkSession,
+        lambda: newest_per_name(rows_with_yield(facts.site_metrics), "asset"),
+        lambda: newest_per_name(rows_with_price(facts.staking_assets), "symbol"),
+    )
     return Facts(
-        site_metrics=newest_per_name(rows_with_yield(facts.site_metrics), "asset"),
-        staking_assets=newest_per_name(rows_with_price(facts.staking_assets), "symbol"),
+        site_metrics=site,
+        staking_assets=staking,
         asset_yields=latest_batch(facts.asset_yields),
         asset_prices=latest_batch(facts.asset_prices),
         pool_metrics=latest_batch(facts.pool_metrics),

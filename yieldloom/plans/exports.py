@@ -27,8 +27,8 @@ def write_day_documents(yields: DataFrame, path: str) -> None:
         finite("tvl_usd").alias("tvl_usd"),
         iso_text("created_at").alias("created_at"),
     )
-    records = F.sort_array(F.collect_list(F.struct("row_id", record.alias("record"))))["record"]
-    nested = yields.groupBy("asset_id", utc_day("created_at").alias("day")).agg(records.alias("records"))
+    placed = yields.withColumns({"day": utc_day("created_at"), "placed": F.struct("row_id", record.alias("record"))})
+    nested = placed.groupBy("asset_id", "day").agg(F.sort_array(F.collect_list("placed"))["record"].alias("records"))
     nested.select(strict_json(F.struct("asset_id", "day", "records"))).write.text(path)
 
 
