@@ -122,6 +122,13 @@ def test_bare_non_finite_numbers_stay_apart_from_their_names(spark, originals):
     assert list(map(tagged, apply(spark, rewritten, TEXT, texts))) == list(map(tagged, texts))
 
 
+def test_a_large_object_keeps_its_order_despite_a_repeated_key(spark):
+    documents.accept_repeated_keys(spark)
+    text = json.dumps({str(-n): "first" for n in range(50_000)}).removesuffix("}") + ', "-7": "last"}'
+    [members] = apply(spark, lambda text: documents.ordered_members(text, "string"), TEXT, [text])
+    assert [tuple(member.values()) for member in members] == list(json.loads(text).items())
+
+
 def test_cleaning_reaches_the_end_of_a_long_body(spark):
     long_body = json.dumps(['a\\"' * 200_000, *range(200_000), 10**400, math.nan])
     [cleaned] = apply(spark, documents.null_non_finite, TEXT, [long_body])

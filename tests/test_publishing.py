@@ -72,6 +72,13 @@ def test_a_document_is_stored_only_if_it_differs_from_the_last(warehouse, only,
     assert values(warehouse.read("merged_snapshots").where(F.col("payload").contains("币")), "snapshot_id") == [1, 2, 3]
 
 
+def test_documents_continue_from_the_last_of_an_upgraded_table(spark, warehouse, only):
+    spark.range(1, 6).withColumn("payload", F.lit("{}")).coalesce(1).write.parquet(warehouse.path("merged_snapshots"))
+    prepare_tables(warehouse)
+    assert append_if_changed(only(), warehouse)
+    assert values(warehouse.read("merged_snapshots"), "snapshot_id") == [1, 2, 3, 4, 5, 6]
+
+
 def test_pages_add_up_to_the_whole_document(spark, odd_dir, warehouse):
     append_if_changed(read_facts(spark, odd_dir), warehouse, page_size=2)
     pages = warehouse.read("merged_snapshots")

@@ -55,14 +55,9 @@ def ordered_members(text: Column, kind: str = "variant") -> Column:
     """
 
     def without_repeats(listed: Column) -> Column:
-        keys = F.map_keys(listed)
-
-        def last_entry(key: Column) -> Column:
-            return F.element_at(F.map_entries(listed), -F.array_position(F.reverse(keys), key).cast("int"))
-
-        distinct = F.array_distinct(keys)
-        has_repeats = F.size(distinct) < F.size(keys)
-        return F.when(has_repeats, F.transform(distinct, last_entry)).otherwise(F.map_entries(listed))
+        has_repeats = F.size(F.array_distinct(F.map_keys(listed))) < F.size(listed)
+        last_values = F.map_zip_with(listed, members(F.from_json(text, "variant"), kind=kind), lambda _, __, last: last)
+        return F.map_entries(F.when(has_repeats, last_values).otherwise(listed))
 
     # Passing the map through a list of one element names it, so that the text is parsed only once.
     return F.transform(F.array(F.from_json(text, f"map<string,{kind}>")), without_repeats)[0]

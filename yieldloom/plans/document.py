@@ -121,7 +121,7 @@ def append_if_changed(facts: Facts, warehouse: Warehouse, page_size: int = PAGE_
     table.create()
     document = checkpointed(pages(facts, page_size))
     data_hash = _document_hash(document)
-    last = table.read_last().select("snapshot_id", "data_hash").first()
+    last = table.read_last().select("snapshot_id", "data_hash").orderBy(F.desc("snapshot_id")).first()
     changed = last is None or last.data_hash != data_hash
     if changed:
         stamp = {

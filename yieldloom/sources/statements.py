@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.sources.inputs import read_table
 
-# Rows are counted per asset and batch before the join, so that a very common asset id cannot skew it.
+# Rows are counted per asset and batch before the join. If an asset id is still very common after that,
+# the hint lets Spark split it: it does so only when both sides of a join come straight from a shuffle.
 HIGH_YIELD_SYMBOLS = """
 WITH per_batch AS (
   SELECT symbol, asset_id, batch_id, count(*) AS n_rows, max(total_apr) AS max_apr
@@ -20,7 +21,7 @@ WITH per_batch AS (
   GROUP BY symbol, asset_id, batch_id
 )
 SELECT symbol, sum(n_rows) AS n_rows, count(DISTINCT batch_id) AS n_batches, max(max_apr) AS max_apr
-FROM per_batch JOIN (SELECT DISTINCT asset_id FROM price_history) USING (asset_id)
+FROM per_batch JOIN (SELECT /*+ REBALANCE */ DISTINCT asset_id FROM price_history) USING (asset_id)
 GROUP BY symbol
 """
 
