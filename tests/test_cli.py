@@ -27,8 +27,9 @@ def test_from_replies_to_reports(spark, inputs, warehouse, tmp_path, capsys):
     for command in (["upgrade"], ["run", *inputs], ["unify"], ["merge"], ["backfill", "--day", "2025-03-07"]):
         assert main([*command, *place]) == 0
 
-    query = "SELECT chain, apy, price FROM unified_yields WHERE apy > :least"
-    main(["sql", query, "--parameter", "least=5", "--output", f"{tmp_path}/found", *place])
+    query = "SELECT chain, apy, price FROM offers WHERE apy > :least"
+    bindings = ["--alias", "offers=unified_yields", "--parameter", "least=5"]
+    main(["sql", query, *bindings, "--output", f"{tmp_path}/found", *place])
     found = values(spark.read.parquet(f"{tmp_path}/found"), "chain", "apy", "price")
     assert found == [("bifrost", 7, 4)] * 2 + [("hydration", 9, 4)] * 2
     assert warehouse.read("merged_snapshots").count() == 1

@@ -10,7 +10,7 @@ from tests.odd_tables import write_tables
 from yieldloom.feeds.yields import FARMED_IDS
 from yieldloom.plain_sql import statement
 from yieldloom.plans import ingest
-from yieldloom.plans.all_jobs import all_jobs_run
+from yieldloom.plans.all_jobs import all_jobs_run, run_all
 from yieldloom.plans.ledger import batch_inventory
 from yieldloom.sources.registry import PRICED_ID_BOUND
 from yieldloom.sources.warehouse import Warehouse
@@ -161,6 +161,14 @@ def test_the_whole_run_equals_its_parts(spark, data_dir, tmp_path):
     assert_same(all_jobs_run(spark, data_dir), unified_after_ingest(data_dir, tmp_path))
 
 
+def test_a_failing_service_stops_neither_the_others_nor_the_refresh(spark, warehouse, registry):
+    polls = replies(spark, price_poll(1, id1=2), reply("farm_apr", 2, {"1": 5}), reply("site", 3, {"A": {"apy": 7}}))
+    with stopping_at("asset_prices"):
+        run_all(polls, registry, warehouse)
+    assert values(warehouse.read("unified_yields"), "apy", "price") == [(5, None), (7, None)]
+    assert values(run_all(polls, registry, warehouse), "apy", "price") == [(5, 2), (7, None)]
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_the_whole_run_survives_stops(spark, sample_dir, warehouse, after):
     undisturbed = Warehouse.fresh(spark)

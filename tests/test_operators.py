@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same, at, frame, records, values
+from tests.helpers import assert_same, at, frame, records, run_sql, values
+from yieldloom.analytics.positions import within_fetch_limits
 from yieldloom.operators.batches import mark_repeats
 from yieldloom.operators.graph import connected_components, spread_outward
 from yieldloom.operators.joins import broadcast_if_small, hot_keys, key_sizes, lookup, match_all
@@ -16,7 +17,9 @@ from yieldloom.operators.latest import first_per_group
 from yieldloom.operators.medians import with_median_spread
 from yieldloom.operators.ordered import BLOCK, OrderedGroups, Previous, RunningSum, position
 from yieldloom.operators.trailing import Trailing, with_trailing
+from yieldloom.plain_sql import statement
 from yieldloom.schemas import DOUBLE, LONG, TEXT, TIME, layout
+from yieldloom.sources.inputs import read_table
 
 
 @pytest.fixture(params=["roomy", "tiny"])
@@ -118,6 +121,14 @@ def test_first_rows_of_each_group(spark, count):
     assert values(first, "id", "rank") == expected
 
 
+def test_both_fetch_limits_cut_and_the_count_does_not(spark, odd_dir):
+    positions = read_table(spark, odd_dir, "pool_positions")
+    uncut = run_sql(statement("capped_positions"), odd_dir)
+    expected = [row for row in uncut if row["pool_rank"] <= 2 and row["position_rank"] <= 3]
+    assert max(row["n_active"] for row in expected) > 3
+    assert_same(within_fetch_limits(positions, max_pools=2, max_positions=3), expected)
+
+
 def test_trailing_periods_reach_across_spans(spark):
     hours = random.Random(0).sample(range(-300, 300), 400)
     rows = frame(spark, layout(key=TEXT, hour=LONG, time=TIME), ({"key": "a", "hour": h, "time": at(h)} for h in hours))

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, facts, frame, stopping_at, values
+from yieldloom.operators.frames import increments
 from yieldloom.operators.latest import last_per_key
 from yieldloom.plans.current import price_precedence
 from yieldloom.plans.ledger import batch_inventory, finished_rows, import_batches, import_ledgered
@@ -21,7 +22,6 @@ from yieldloom.sources.registry import read_registry_csv, write_registry_csv
 from yieldloom.sources.scratch import fresh_path, shared_folder
 from yieldloom.sources.statements import run_statement
 from yieldloom.sources.tables import AppendTable, RevisableTable
-from yieldloom.streaming.replay import increments
 
 PAIRS = layout(row_id=LONG, batch_id=LONG)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.helpers import assert_same, at, frame, replies, reply, run_sql, stopping_at, values
+from yieldloom.operators.frames import increments
 from yieldloom.plain_sql import statement
 from yieldloom.plans import ingest
 from yieldloom.plans.ledger import import_batches
@@ -16,7 +17,7 @@ from yieldloom.sources.inputs import read_facts, read_table
 from yieldloom.streaming import monitors
 from yieldloom.streaming.ingest import pool_stream, price_stream, staking_stream, yield_stream
 from yieldloom.streaming.pool_hours import hourly_history, pool_hours_stream
-from yieldloom.streaming.replay import increments, landing_folder
+from yieldloom.streaming.replay import landing_folder
 from yieldloom.streaming.unified import follow_warehouse, unified_stream
 
 
@@ -84,6 +85,16 @@ def test_late_replies_correct_and_even_withdraw_a_poll(spark, warehouse):
     assert values(warehouse.read("set_aside"), "reason") == ["bad_status"]
 
 
+def test_a_streamed_poll_takes_the_place_of_its_appended_rows(spark, warehouse):
+    folder = landing_folder(warehouse, "feed_replies")
+    registry = frame(spark, "asset_registry", [{"line_no": 1, "asset_id": "1"}])
+    appended = replies(spark, reply("farm_apr", 1, {"1": 5}), reply("farm_apr", 2, {"1": 5}))
+    ingest.ingest_yields(appended, registry, warehouse)
+    replies(spark, reply("farm_apr", 2, {"1": 6})).write.parquet(folder)
+    yield_stream(folder, warehouse, registry, every=None).awaitTermination()
+    assert values(warehouse.read("asset_yields"), "batch_id", "farm_apr") == [(1, 5.0), (2, 6.0)]
+
+
 def test_gate_stream_survives_stops(disturb, warehouse, sample_dir):
     stops = stopping_at("gate_decisions"), stopping_at("last_hashes"), stopping_at("last_hashes", after=True)
     disturb(monitors.gate_stream, "batch_ledger", "row_id", *stops)

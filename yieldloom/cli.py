@@ -134,6 +134,7 @@ def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run SQL over the warehouse's tables."""
     warehouse = _warehouse(spark, arguments)
     tables = {name: warehouse.read(name) for name in schemas.WAREHOUSE}
+    tables |= {alias: tables[name] for alias, name in arguments.alias}
     _deliver(run_statement(spark, arguments.statement, tables, dict(arguments.parameter)), arguments)
 
 
@@ -199,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("sql", _sql)
     options.add_argument("statement")
     options.add_argument("--parameter", help="the text to bind to :NAME", **pairs)
+    options.add_argument("--alias", help="a further name, and the table that it stands for", **pairs)
 
     options = command("report", _report)
     options.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
@@ -207,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("yieldloom").setLevel(logging.INFO)

@@ -81,6 +81,7 @@ def pool_entries(parsed: DataFrame) -> DataFrame:
 
 
 def sound_pools(entries: DataFrame) -> DataFrame:
+    """The entries without a flaw."""
     return entries.where(F.isnull("flaw")).drop("flaw")
 
 

@@ -19,7 +19,7 @@ QUOTE_ASSET = "10"
 QUOTE_DECIMALS = 6
 
 
-def judge_quotes(quotes: DataFrame, quote_asset: str = QUOTE_ASSET, decimals: int = QUOTE_DECIMALS) -> DataFrame:
+def assess_quotes(quotes: DataFrame, quote_asset: str = QUOTE_ASSET, decimals: int = QUOTE_DECIMALS) -> DataFrame:
     """The last attempt per batch and asset, with its ``price`` and the ``reason`` if it must be dropped."""
     is_quote_asset = F.col("asset_id") == quote_asset
     price = F.when(is_quote_asset, 1.0).otherwise(parse_double(F.col("amount_out")) / 10.0**decimals)
@@ -32,10 +32,10 @@ def judge_quotes(quotes: DataFrame, quote_asset: str = QUOTE_ASSET, decimals: in
     return last.withColumn("price", price).withColumn("reason", reason)
 
 
-def as_price_replies(judged: DataFrame) -> DataFrame:
+def as_price_replies(assessed: DataFrame) -> DataFrame:
     """Usable quotes as replies of the price feed, one per asset, so that they pass through its checks."""
     record = F.struct(F.col("asset_id").alias("assetId"), "price")
-    return judged.where(F.isnull("reason")).select(
+    return assessed.where(F.isnull("reason")).select(
         F.col("quote_id").alias("reply_id"),
         F.lit("prices").alias("feed"),
         "batch_id",
@@ -46,15 +46,15 @@ def as_price_replies(judged: DataFrame) -> DataFrame:
     )
 
 
-def publish_prices(judged: DataFrame, output_dir: str) -> DataFrame:
+def publish_prices(assessed: DataFrame, output_dir: str) -> DataFrame:
     """Write ``{assetId, price}`` records per batch and a table of dropped quotes; return the prices."""
-    judged = checkpointed(judged)
-    prices = judged.where(F.isnull("reason")).select("batch_id", "asset_id", "price", "quoted_at")
+    assessed = checkpointed(assessed)
+    prices = assessed.where(F.isnull("reason")).select("batch_id", "asset_id", "price", "quoted_at")
     records = prices.select("batch_id", F.col("asset_id").alias("assetId"), "price").hint("rebalance", "batch_id")
     _, n_dropped = run_together(
-        judged.sparkSession,
+        assessed.sparkSession,
         lambda: records.write.partitionBy("batch_id").json(f"{output_dir}/prices"),
-        lambda: write_counted(judged.where(F.isnotnull("reason")), f"{output_dir}/dropped"),
+        lambda: write_counted(assessed.where(F.isnotnull("reason")), f"{output_dir}/dropped"),
     )
     log.info("Dropped %d quotes; see %s/dropped.", n_dropped, output_dir)
     return prices
@@ -68,5 +68,5 @@ def quote_prices(
     decimals: int = QUOTE_DECIMALS,
 ) -> DataFrame:
     """Turn swap quotes into one price per asset and batch; the quote asset itself is worth 1."""
-    judged = judge_quotes(read_table(spark, data_dir, "swap_quotes"), quote_asset, decimals)
-    return publish_prices(judged, output_dir or fresh_path(spark, "quotes"))
+    assessed = assess_quotes(read_table(spark, data_dir, "swap_quotes"), quote_asset, decimals)
+    return publish_prices(assessed, output_dir or fresh_path(spark, "quotes"))

@@ -41,6 +41,7 @@ PAYLOADS = {
 
 
 def of_feed(replies: DataFrame, *feeds: str) -> DataFrame:
+    """The replies of the given feeds."""
     return replies.where(F.col("feed").isin(*feeds))
 
 
@@ -119,15 +120,16 @@ def problem(*feeds: str) -> Column:
 
 
 def for_ingest(standing: DataFrame, service: str) -> DataFrame:
-    """A service's standing replies, parsed and judged once for all of its decoders.
+    """A service's standing replies, parsed and assessed once for all of its decoders.
 
     The text of a body is kept only where it is needed again: to report it, or as a ``good_body``.
     """
-    judged = with_document(standing).withColumn("reason", problem(*SERVICE_FEEDS[service]))
+    assessed = with_document(standing).withColumn("reason", problem(*SERVICE_FEEDS[service]))
     needs_text = F.isnotnull("reason") | F.col("feed").isin("site", "farm_apr", "farming_apr")
-    return checkpointed(judged.select(*REQUEST, "document", "reason", F.when(needs_text, F.col("body")).alias("body")))
+    body = F.when(needs_text, F.col("body")).alias("body")
+    return checkpointed(assessed.select(*REQUEST, "document", "reason", body))
 
 
-def unusable_replies(judged: DataFrame) -> DataFrame:
+def unusable_replies(assessed: DataFrame) -> DataFrame:
     """Those of ``for_ingest`` that give no data, to be set aside."""
-    return judged.where(F.isnotnull("reason")).select(*REQUEST, "reason", F.col("body").alias("content"))
+    return assessed.where(F.isnotnull("reason")).select(*REQUEST, "reason", F.col("body").alias("content"))

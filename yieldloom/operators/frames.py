@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from yieldloom.functions.numbers import finite
@@ -17,3 +19,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def non_finite_to_null(rows: DataFrame) -> DataFrame:
     """NaN and infinity mean "missing": make them null in every double column."""
     return rows.withColumns({f.name: finite(f.name) for f in rows.schema if isinstance(f.dataType, DoubleType)})
+
+
+def increments(rows: DataFrame, by: str, count: int = 3) -> list[DataFrame]:
+    """Cut a table into consecutive ranges of a non-null number, of about equal size. Every row is in one."""
+    shares = [index / count for index in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(by, shares, 100)).first()[0] if shares else []
+    reached = [F.lit(False), *(F.col(by) <= cut for cut in cuts or [0] * len(shares)), F.lit(True)]
+    return [rows.where(~before & by_now) for before, by_now in pairwise(reached)]

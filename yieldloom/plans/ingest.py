@@ -97,7 +97,7 @@ class ChangeGate:
 
 
 def _prepare(replies: DataFrame, pending: DataFrame, service: str) -> list[DataFrame]:
-    """A service's judged replies among the ``pending`` ones, and the times of all polls."""
+    """A service's assessed replies among the ``pending`` ones, and the times of all polls."""
     standing = standing_replies(of_feed(pending, *SERVICE_FEEDS[service]))
     return run_together(replies.sparkSession, partial(for_ingest, standing, service), partial(poll_times, replies))
 
@@ -245,7 +245,7 @@ def price_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 def quote_price_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest prices straight from swap quotes, skipping unchanged batches, and list the stored prices."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    replies = quotes.as_price_replies(quotes.judge_quotes(read_table(spark, data_dir, "swap_quotes")))
+    replies = quotes.as_price_replies(quotes.assess_quotes(read_table(spark, data_dir, "swap_quotes")))
     ingest_prices(checkpointed(replies), read_table(spark, data_dir, "asset_registry"), warehouse)
     return stored_prices(warehouse)
 

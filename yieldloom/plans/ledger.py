@@ -1,4 +1,7 @@
-"""The batch ledger: one entry per finished batch of a change-gated feed, written after its facts."""
+"""The batch ledger: one entry per finished batch of a change-gated feed, written after its facts.
+
+The feeds write side by side, so row ids are unique and ordered only among the entries of one feed.
+"""
 
 from collections.abc import Mapping
 from functools import partial

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.operators.frames import non_finite_to_null
+from yieldloom.operators.frames import increments, non_finite_to_null
 from yieldloom.operators.latest import last_per_key
 from yieldloom.schemas import DOUBLE, LONG, TEXT, TIME, layout
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.tables import RevisableTable
 from yieldloom.sources.warehouse import Warehouse
-from yieldloom.streaming.replay import increments
 
 CURRENT_POOLS = layout(
     pool_id=TEXT,
@@ -26,6 +25,7 @@ CURRENT_POOLS = layout(
 
 
 def current_pools(warehouse: Warehouse) -> RevisableTable:
+    """One row per lower-cased pool id, from its newest snapshot."""
     return RevisableTable(warehouse.spark, warehouse.path("current_pools"), CURRENT_POOLS)
 
 

@@ -19,6 +19,7 @@ PRICE_TABLES = ("asset_prices", "staking_assets")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -153,7 +153,7 @@ class RevisableTable(_FolderTable):
         return self._read(current[part] for part in wanted if part in current)
 
     def replace(self, rows: DataFrame, partitions: Iterable[int] = (0,)) -> None:
-        """Make ``rows`` the content of the given partitions, emptying those that get none."""
+        """Make ``rows`` the whole content of their partitions, and empty those of ``partitions`` that get none."""
         load = self._next_load("revision")
         for part in partitions:
             (load / f"part={part}").make_folder()

@@ -48,6 +48,7 @@ def advancing(rows: DataFrame, remembered: DataFrame, key: str, value: str) -> D
 
 
 def gate_decisions(warehouse: Warehouse) -> AppendTable:
+    """One decision per offered fingerprint."""
     return AppendTable(warehouse.spark, warehouse.path("gate_decisions"), DECISIONS)
 
 
@@ -61,8 +62,8 @@ def decide_batches(offers: DataFrame, label: str, warehouse: Warehouse) -> None:
     decisions = gate_decisions(warehouse)
     if not decisions.has(label):
         unchanged = (F.col("data_hash") != "") & (F.col("data_hash") == F.col("previous"))
-        verdicts = in_time.select("row_id", F.when(unchanged, "skipped").otherwise("stored").alias("decision"))
-        decided = offers.join(verdicts, "row_id", "left").fillna("late", ["decision"])
+        verdicts = in_time.select("row_id", "feed", F.when(unchanged, "skipped").otherwise("stored").alias("decision"))
+        decided = offers.join(verdicts, ["row_id", "feed"], "left").fillna("late", ["decision"])
         late = decided.where("decision = 'late'").selectExpr(
             "feed", "batch_id", "row_id AS entry", "decision AS reason", "data_hash AS content"
         )
@@ -78,6 +79,7 @@ def gate_stream(folder: str, warehouse: Warehouse, every: str | None = HOURLY) -
 
 
 def price_alerts(warehouse: Warehouse) -> AppendTable:
+    """One alert per price that jumped."""
     return AppendTable(warehouse.spark, warehouse.path("price_alerts"), ALERTS)
 
 
@@ -114,6 +116,7 @@ def hourly_error_rates(replies: DataFrame) -> DataFrame:
 
 
 def error_rates(warehouse: Warehouse) -> RevisableTable:
+    """One row of figures per feed and hour, kept by day."""
     return RevisableTable(warehouse.spark, warehouse.path("error_rates"), ERROR_RATES, day_number("hour_start"))
 
 

@@ -2,29 +2,15 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from yieldloom.operators.frames import increments
 from yieldloom.session import run_together
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.warehouse import Warehouse
 
-INCREMENTS = 3
-
-
-def increments(rows: DataFrame, by: str, count: int = INCREMENTS) -> list[DataFrame]:
-    """Cut a table into consecutive ranges of a non-null column, of about equal size. Every row is in one."""
-    shares = [index / count for index in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(by, shares, 100)).first()[0] if shares else []
-    column = F.col(by)
-    return [
-        rows.where((F.lit(True) if low is None else column > low) & (F.lit(True) if high is None else column <= high))
-        for low, high in pairwise([None, *(cuts or [0] * len(shares)), None])
-    ]
-
 
 def landing_folder(warehouse: Warehouse, table: str) -> str:
     """Where a replay lands the files of a table."""
