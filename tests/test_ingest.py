@@ -47,6 +47,15 @@ def test_a_later_run_resumes_from_the_last_hash(spark, warehouse):
     assert len(bytes.fromhex(first[1])) == 32 and first[2:] == ("Bifrost", "F")
 
 
+def test_a_backfill_stores_a_late_poll_and_the_return_that_it_had_hidden(spark, warehouse):
+    ingest.ingest_staking(site_polls(spark, {1: 5, 3: 5, 4: 7}), warehouse)
+    for _ in range(2):
+        ingest.ingest_staking(site_polls(spark, {1: 5, 2: 6, 3: 5, 4: 7}), warehouse, backfill=True)
+    ingest.ingest_staking(site_polls(spark, {5: 7}), warehouse)
+    assert values(warehouse.read("site_metrics"), "batch_id", "apy") == [(1, 5), (2, 6), (3, 5), (4, 7)]
+    assert values(warehouse.read("batch_ledger"), "batch_id") == [1, 2, 3, 4]
+
+
 def test_the_order_of_assets_is_content_but_that_of_fields_is_not(spark, warehouse):
     bodies = [
         '{"A":{"apy":1,"x":1,"y":2},"B":2}',

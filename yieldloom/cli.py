@@ -76,11 +76,11 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     id_range, id_bound = (FARMED_IDS, PRICED_ID_BOUND) if arguments.core_assets else (None, None)
     match arguments.service:
         case "staking":
-            ingest.ingest_staking(replies, warehouse)
+            ingest.ingest_staking(replies, warehouse, arguments.late)
         case "yields":
             ingest.ingest_yields(replies, _registry(spark, arguments), warehouse, id_range)
         case "prices":
-            ingest.ingest_prices(replies, _registry(spark, arguments), warehouse, id_bound)
+            ingest.ingest_prices(replies, _registry(spark, arguments), warehouse, id_bound, arguments.late)
         case "pools":
             ingest.ingest_pools(replies, warehouse)
 
@@ -181,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("ingest", _ingest, landing=True)
     options.add_argument("service", choices=SERVICE_FEEDS)
     options.add_argument("--core-assets", action="store_true", help="keep only the low, built-in asset ids")
+    options.add_argument("--late", action="store_true", help="also store staking or price polls that came out of order")
 
     command("unify", _unify).add_argument("--every", help="keep running and refresh at this interval, such as '1 hour'")
     command("merge", _merge)

@@ -46,15 +46,16 @@ LEDGER_DETAILS = {"staking": {"chain": "Bifrost", "status": "F"}}
 class ChangeGate:
     """One run of a service that stores a poll only if it differs from the last stored one.
 
-    Only polls after the last stored one are decoded. An earlier one that was never seen is reported as
-    late: storing it would put the ledger out of order.
+    Normally only polls after the last stored one are decoded, and an earlier one that was never seen is
+    reported as late. A ``backfill`` decides all given polls afresh and stores those that are missing.
+    That includes a poll which looked unchanged only because the one before it had not arrived.
     """
 
-    def __init__(self, warehouse: Warehouse, service: str, replies: DataFrame):
+    def __init__(self, warehouse: Warehouse, service: str, replies: DataFrame, backfill: bool):
         self.warehouse = warehouse
         self.service = service
         self.ledger = warehouse.table("batch_ledger")
-        self.last = resume_point(warehouse, service)
+        self.last = None if backfill else resume_point(warehouse, service)
         self.is_new = F.col("batch_id") > self.last.batch_id if self.last else F.lit(True)
         self.parsed, self.times = _prepare(replies, replies.where(self.is_new), service)
 
@@ -86,14 +87,14 @@ class ChangeGate:
         polls = self.times.where(F.col(self.service)).withColumn("reason", F.when(~self.is_new, "late"))
         columns = ("created_at", "data_hash", "reason")
         polls = union_all([polls, findings]).groupBy("batch_id").agg(*(F.max(name).alias(name) for name in columns))
-        polls = polls.join(self.ledger.read().where(F.col("feed") == self.service), "batch_id", "left_anti")
         if keep_empty:
             polls = polls.fillna(hashlib.sha256().hexdigest(), ["data_hash"])
         # A poll that already has a reason takes no part, and so leaves the last hash as it is.
         polls = polls.withColumn("data_hash", F.when(F.isnull("reason"), F.col("data_hash")))
         gated = mark_repeats(polls, self.last.last_hash if self.last else None)
         reason = F.coalesce("reason", F.when(F.isnull("data_hash"), "empty").when(F.col("repeated"), "unchanged"))
-        return gated.withColumn("reason", reason).drop("repeated")
+        entered = self.ledger.read().where(F.col("feed") == self.service)
+        return gated.withColumn("reason", reason).drop("repeated").join(entered, "batch_id", "left_anti")
 
 
 def _prepare(replies: DataFrame, pending: DataFrame, service: str) -> list[DataFrame]:
@@ -107,12 +108,12 @@ def stamped(rows: DataFrame, times: DataFrame) -> DataFrame:
     return with_poll_time(rows, times).withColumn("fetched_text", iso_text("created_at"))
 
 
-def ingest_staking(replies: DataFrame, warehouse: Warehouse) -> None:
+def ingest_staking(replies: DataFrame, warehouse: Warehouse, backfill: bool = False) -> None:
     """Store the site and staking facts of each changed poll.
 
     If one feed failed, the other still counts. If both did, the poll is entered without facts.
     """
-    gate = ChangeGate(warehouse, "staking", replies)
+    gate = ChangeGate(warehouse, "staking", replies, backfill)
     site, staking = run_together(
         warehouse.spark, lambda: checkpointed(site_rows(gate.parsed)), lambda: checkpointed(staking_rows(gate.parsed))
     )
@@ -127,9 +128,11 @@ def ingest_staking(replies: DataFrame, warehouse: Warehouse) -> None:
     gate.store(facts, PAGE_ORDER, hashes, keep_empty=True)
 
 
-def ingest_prices(replies: DataFrame, registry: DataFrame, warehouse: Warehouse, id_bound: int | None = None) -> None:
+def ingest_prices(
+    replies: DataFrame, registry: DataFrame, warehouse: Warehouse, id_bound: int | None = None, backfill: bool = False
+) -> None:
     """Store the registered prices of each valid, changed poll. One bad record rejects its whole poll."""
-    gate = ChangeGate(warehouse, "prices", replies)
+    gate = ChangeGate(warehouse, "prices", replies, backfill)
     quoted = checkpointed(prices.quoted_prices(gate.parsed))
     rows = checkpointed(prices.registered_prices(quoted, registry, id_bound))
     hashes = fingerprints(rows, ["batch_id"], F.col("line_no"), content_text(rows.schema, ["price_usdt"]))

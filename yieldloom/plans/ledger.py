@@ -33,9 +33,12 @@ def resume_points(ledger: DataFrame) -> DataFrame:
 
 
 def resume_point(warehouse: Warehouse, feed: str) -> Row | None:
-    """Where a feed's change gate left off, or None if it has stored nothing."""
+    """Where a feed's change gate left off, or None if it has stored nothing. Backfilled entries do not count."""
     ledger = warehouse.table("batch_ledger")
-    return resume_points(ledger.read().where(F.col("feed") == feed)).first() if ledger.has() else None
+    if not ledger.has():
+        return None
+    entries = ledger.read().where(F.col("feed") == feed)
+    return resume_points(last_per_key(entries, ["feed"], ["batch_id", "row_id"])).first()
 
 
 def import_batches(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, int]:
