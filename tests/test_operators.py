@@ -12,13 +12,14 @@ from tests.helpers import assert_same, at, frame, records, run_sql, values
 from yieldloom.analytics.positions import within_fetch_limits
 from yieldloom.operators.batches import mark_repeats
 from yieldloom.operators.graph import connected_components, spread_outward
-from yieldloom.operators.joins import broadcast_if_small, hot_keys, key_sizes, lookup, match_all
+from yieldloom.operators.joins import Measured, apply_by_size, broadcast_if_small, hot_keys, key_sizes, lookup, match_all
 from yieldloom.operators.latest import first_per_group
 from yieldloom.operators.medians import with_median_spread
 from yieldloom.operators.ordered import BLOCK, OrderedGroups, Previous, RunningSum, position
 from yieldloom.operators.trailing import Trailing, with_trailing
 from yieldloom.plain_sql import statement
 from yieldloom.schemas import DOUBLE, LONG, TEXT, TIME, layout
+from yieldloom.session import BROADCAST_BYTES
 from yieldloom.sources.inputs import read_table
 
 
@@ -48,6 +49,7 @@ def test_lookup_is_a_join(skewed, task_size, how):
     rows = with_null_keys(skewed)
     table = rows.where("x > 2").groupBy("key").count()
     assert_same(lookup(rows, table, ["key"], ["id"], how), rows.join(table, "key", how))
+    assert_same(Measured.of(table).attach_to(rows, ["key"], ["id"], how), rows.join(table, "key", how))
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -84,6 +86,23 @@ def test_only_a_small_summary_is_broadcast(skewed, tiny_tasks, capsys):
         assert joined.count() == size
 
 
+@pytest.mark.parametrize("shape", ["text", "struct(text)", "array(text)"])
+def test_a_few_long_rows_are_not_broadcast(spark, shape):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "1000")
+    for length, is_small in ((10, True), (500, False)):
+        rows = session.range(3).withColumn("text", F.lit("x" * length)).selectExpr("id", f"{shape} AS value")
+        assert Measured.of(rows).is_small == is_small
+
+
+def test_each_group_goes_whole_down_the_path_for_its_size(skewed, tiny_tasks):
+    def counted(is_hot):
+        return lambda rows: rows.groupBy("key").count().withColumn("is_hot", F.lit(is_hot))
+
+    expected = skewed.groupBy("key").count().withColumn("is_hot", F.col("count") > 3)
+    assert_same(apply_by_size(skewed, ["key"], counted(False), counted(True)), expected)
+
+
 @pytest.mark.parametrize("cut", ["by_size", "in_ranges", "in_blocks"])
 def test_ordered_groups_are_windows(skewed, task_size, cut):
     blocks = [F.shiftright("id", 1)] if cut == "in_blocks" else []

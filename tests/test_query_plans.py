@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from yieldloom.analytics.positions import position_amounts, position_changes
+from yieldloom.analytics.pool_hours import pool_daily_volume, pool_delta_24h
+from yieldloom.analytics.positions import liquidity_depth, pool_reserves, position_amounts, position_changes
 from yieldloom.analytics.yields import yield_price_asof
 from yieldloom.feeds.pools import position_decode
 from yieldloom.feeds.site import deep_clean_json, site_field_types, site_flatten
@@ -43,7 +44,19 @@ def test_a_decoder_reads_only_its_feed_and_validates_each_body_once(spark, sampl
     assert text.count("from_json(ArrayType(VariantType") == 1
 
 
-@pytest.mark.parametrize("job", [position_amounts, position_changes, yield_price_asof, position_decode])
+@pytest.mark.parametrize(
+    "job",
+    [
+        position_amounts,
+        position_changes,
+        position_decode,
+        pool_reserves,
+        liquidity_depth,
+        pool_delta_24h,
+        pool_daily_volume,
+        yield_price_asof,
+    ],
+)
 def test_large_tables_are_shuffled_once(spark, sample_dir, plan, job):
     assert len(re.findall(r"^\(\d+\) Exchange", plan(job(spark, sample_dir)), re.MULTILINE)) == 1
 

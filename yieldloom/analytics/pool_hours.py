@@ -2,25 +2,32 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldloom.functions.numbers import finite
 from yieldloom.functions.times import utc_day
 from yieldloom.operators.frames import non_finite_to_null
-from yieldloom.operators.joins import key_sizes
+from yieldloom.operators.joins import apply_by_size
 from yieldloom.operators.latest import last_per_key
-from yieldloom.operators.ordered import OrderedGroups, Previous
-from yieldloom.operators.trailing import Trailing, with_trailing
+from yieldloom.operators.ordered import OrderedGroups, Ordering, Previous, scan_by_size
+from yieldloom.operators.trailing import MICROSECOND
 from yieldloom.sources.inputs import read_table
 
 TOTALS = ("volume_usd", "fees_usd")
 
 
+def _by_pool(reports: DataFrame) -> DataFrame:
+    return non_finite_to_null(reports).withColumn("pool_id", F.lower("pool_id"))
+
+
+def _last_per_hour(keyed: DataFrame) -> DataFrame:
+    return last_per_key(keyed, ["pool_id", "period_start"], ["record_id"])
+
+
 def standing_reports(reports: DataFrame) -> DataFrame:
     """The last report per lower-cased pool and hour. A correction counts even if it lacks values."""
-    cleaned = non_finite_to_null(reports).withColumn("pool_id", F.lower("pool_id"))
-    return last_per_key(cleaned, ["pool_id", "period_start"], ["record_id"])
+    return _last_per_hour(_by_pool(reports))
 
 
 def day_changes(
@@ -30,8 +37,24 @@ def day_changes(
 
     Hours without trades have no report, which is why the look-back is a range.
     """
-    match = Trailing(F.last(F.struct("period_start", *TOTALS)), oldest, newest)
-    matched = with_trailing(standing_reports(reports), ["pool_id"], "period_start", match=match)
+    report, instant = F.struct("period_start", *TOTALS), F.unix_micros("period_start")
+    first, last = -oldest // MICROSECOND, -newest // MICROSECOND
+
+    def in_one_task(small: DataFrame) -> DataFrame:
+        look_back = Window.partitionBy("pool_id").orderBy(instant).rangeBetween(first, last)
+        return _last_per_hour(small).withColumn("match", F.last(report).over(look_back))
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        # A report stands twice on its pool's timeline: as itself, and as a question at the end of its look-back.
+        asks = F.col("asks")
+        timeline = _last_per_hour(large.drop("key_rows")).withColumn("asks", F.explode(F.lit([False, True])))
+        timeline = timeline.withColumn("place", instant + F.when(asks, last).otherwise(0))
+        ordered = OrderedGroups.in_ranges(timeline, ["pool_id"], ["place", "asks"])
+        answered = ordered.with_columns(match=Previous(F.when(~asks, report))).rows.where(asks).drop("asks", "place")
+        is_recent = F.unix_micros("match.period_start") >= instant + first
+        return answered.withColumn("match", F.when(is_recent, F.col("match")))
+
+    matched = apply_by_size(_by_pool(reports), ["pool_id"], in_one_task, across_tasks)
     columns = [F.col("match.period_start").alias("matched_start")]
     for total in TOTALS:
         earlier = F.col("match")[total]
@@ -45,9 +68,11 @@ def daily_volumes(reports: DataFrame) -> DataFrame:
     A total that falls below half its previous value has restarted from zero, so its step is the value
     itself. Smaller falls are corrections and stay negative.
     """
-    complete = standing_reports(reports).select("pool_id", "period_start", *TOTALS).dropna()
-    sizes = key_sizes(reports.select(F.lower("pool_id").alias("pool_id")), ["pool_id"])
-    ordered = OrderedGroups.by_size(complete, ["pool_id"], ["period_start"], sizes)
+    return scan_by_size(_by_pool(reports), ["pool_id"], _sum_steps)
+
+
+def _sum_steps(keyed: DataFrame, ordered: Ordering) -> DataFrame:
+    complete = _last_per_hour(keyed).select("pool_id", "period_start", *TOTALS).dropna()
 
     def restarted(total: str) -> Column:
         return F.col(total) < F.col("before")[total] / 2
@@ -57,7 +82,8 @@ def daily_volumes(reports: DataFrame) -> DataFrame:
         return F.when(restarted(total), F.col(total)).otherwise(rise)
 
     return (
-        ordered.with_columns(before=Previous(F.struct(*TOTALS)))
+        ordered(complete, ["pool_id"], ["period_start"])
+        .with_columns(before=Previous(F.struct(*TOTALS)))
         .rows.groupBy("pool_id", utc_day("period_start").alias("day"))
         .agg(
             F.count("*").alias("n_hours"),

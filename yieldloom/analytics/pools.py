@@ -7,7 +7,7 @@ from yieldloom.functions import documents
 from yieldloom.functions.markets import DAYS_PER_YEAR, exchange_rate
 from yieldloom.functions.numbers import finite, is_positive, parse_double
 from yieldloom.operators.graph import connected_components, spread_outward
-from yieldloom.operators.joins import key_sizes, lookup
+from yieldloom.operators.joins import Measured, key_sizes, lookup
 from yieldloom.operators.latest import last_per_day, latest_batch
 from yieldloom.plans.current import price_precedence
 from yieldloom.session import run_together
@@ -21,11 +21,11 @@ def valued(pools: DataFrame, book: DataFrame) -> DataFrame:
     pools, prices = run_together(
         pools.sparkSession,
         lambda: checkpointed(pools.select(*names, "amount_token0", "amount_token1", "fees_usd_24h")),
-        lambda: checkpointed(book.select("price_key", F.col("price").cast("double"))),
+        lambda: Measured.of(book.select("price_key", F.col("price").cast("double"))),
     )
     priced = keyed = pools.withColumns({"key0": F.lower("symbol"), "key1": F.lower("token1_symbol")})
     for key, price in (("key0", "price0"), ("key1", "price1")):
-        priced = lookup(priced, prices.toDF(key, price), [key], spread_by=["row_id"], sizes=key_sizes(keyed, [key]))
+        priced = prices.renamed(key, price).attach_to(priced, [key], ["row_id"], sizes=key_sizes(keyed, [key]))
     tvl = finite(F.col("amount_token0") * F.col("price0") + F.col("amount_token1") * F.col("price1"))
     fee_apr = F.when(tvl > 0, finite(F.col("fees_usd_24h") * DAYS_PER_YEAR / tvl * 100))
     return priced.select(*names, "price0", "price1", tvl.alias("tvl_usd"), fee_apr.alias("fee_apr"))

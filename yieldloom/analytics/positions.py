@@ -1,7 +1,7 @@
 """Reports on the exports of concentrated-liquidity positions.
 
 Rows with the same export and position id are copies. Pool ids come in mixed case and are lower-cased.
-One pool can hold a large share of all positions, so nothing here puts a pool's rows in one task.
+One pool can hold a large share of all positions, so only pools counted as small get a single task.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from yieldloom.functions.markets import BOUNDS, POOL_STATE, TOKEN_AMOUNTS, with_token_amounts
 from yieldloom.functions.numbers import UP_TO_38_DIGITS, finite, parse_digits, parse_double, spells_positive
 from yieldloom.operators.batches import against_previous_batch
-from yieldloom.operators.frames import union_all
-from yieldloom.operators.joins import broadcast_if_small, key_sizes, lookup
+from yieldloom.operators.joins import apply_by_size, broadcast_if_small, key_sizes
 from yieldloom.operators.latest import first_per_group
-from yieldloom.operators.ordered import OrderedGroups, Previous, RunningSum
+from yieldloom.operators.ordered import Ordering, Previous, RunningSum, scan_by_size
 from yieldloom.schemas import WHOLE_AMOUNT
 from yieldloom.sources.inputs import read_table
-from yieldloom.sources.scratch import checkpointed
 
 POOL = ["batch_id", "pool_id"]
 # The most that the exchange's API returns for one request.
@@ -31,26 +29,20 @@ def _by_pool(positions: DataFrame) -> DataFrame:
     return positions.withColumn("pool_id", F.lower("pool_id"))
 
 
-def _typed(positions: DataFrame) -> DataFrame:
-    return _by_pool(positions).withColumns(
-        {
-            "is_active": spells_positive(F.col("liquidity")),
-            "liquidity": F.col("liquidity").try_cast("double"),
-            "sqrt_price": parse_double(F.col("sqrt_price")),
-            "token0_decimals": F.col("token0.decimals"),
-            "token1_decimals": F.col("token1.decimals"),
-        }
-    )
+def _decimals() -> list[Column]:
+    return [F.col(f"{token}.decimals").alias(f"{token}_decimals") for token in ("token0", "token1")]
 
 
-def active_positions(positions: DataFrame, *columns: str) -> DataFrame:
-    """The positions that hold liquidity, once per export, with the given typed columns."""
-    return _typed(positions).where("is_active").select(*POOL, "position_id", *columns).distinct()
+def active_positions(positions: DataFrame, *columns: Column | str) -> DataFrame:
+    """The positions that hold liquidity, once per export, with the given columns."""
+    active = _by_pool(positions).where(spells_positive(F.col("liquidity")))
+    return active.select(*POOL, "position_id", *columns).distinct()
 
 
 def amounts(positions: DataFrame) -> DataFrame:
     """Both token amounts of each active position at its own row's price; null if either cannot be had."""
-    held = with_token_amounts(active_positions(positions, "liquidity", *BOUNDS, *POOL_STATE))
+    numbers = (F.col("liquidity").try_cast("double"), parse_double(F.col("sqrt_price")).alias("sqrt_price"))
+    held = with_token_amounts(active_positions(positions, *numbers, *BOUNDS, *_decimals()))
     usable = finite("amount_token0").isNotNull() & finite("amount_token1").isNotNull()
     both = (F.when(usable, F.col(name)).alias(name) for name in TOKEN_AMOUNTS)
     return held.select("batch_id", "position_id", "pool_id", *both)
@@ -61,17 +53,31 @@ def reserves(positions: DataFrame) -> DataFrame:
 
     Both are 0 without active positions, or if that position does not report the pool's state.
     """
-    counts = F.col("is_active") & F.isnotnull("tick_lower") & F.isnotnull("tick_upper")
-    pools = checkpointed(
-        _typed(positions)
-        .withColumn("rank", F.when(counts, F.col("position_id")))
-        .groupBy(*POOL)
-        .agg(F.count("*").alias("key_rows"), *(F.min_by(name, "rank").alias(name) for name in POOL_STATE))
-    )
-    active = active_positions(positions.dropna(subset=BOUNDS), "liquidity", *BOUNDS)
-    held = with_token_amounts(lookup(active, pools, POOL, ["position_id"], sizes=pools.select(*POOL, "key_rows")))
-    sums = (finite(F.coalesce(F.sum(name), F.lit(0.0))).alias(name) for name in TOKEN_AMOUNTS)
-    return union_all([held, pools.select(*POOL)]).groupBy(*POOL).agg(F.count("position_id").alias("n_active"), *sums)
+    counts = spells_positive(F.col("liquidity")) & F.isnotnull("tick_lower") & F.isnotnull("tick_upper")
+    # A position that does not count keeps nothing but its pool, which still gets its row of zeros.
+    active = F.when(counts, F.struct("position_id", "liquidity", *BOUNDS, "sqrt_price", *_decimals()))
+    listed = _by_pool(positions).select(*POOL, F.inline_outer(F.array(active)))
+    # Root prices are long and slow to read, so they stay text until a pool's first position is known.
+    state = F.struct(parse_double(F.col("sqrt_price")).alias("sqrt_price"), *POOL_STATE[1:])
+
+    def summed(priced: DataFrame) -> DataFrame:
+        typed = priced.select(*POOL, "position_id", F.col("liquidity").try_cast("double"), *BOUNDS, "state.*")
+        sums = (finite(F.coalesce(F.sum(name), F.lit(0.0))).alias(name) for name in TOKEN_AMOUNTS)
+        return with_token_amounts(typed).groupBy(*POOL).agg(F.count("position_id").alias("n_active"), *sums)
+
+    def in_one_task(small: DataFrame) -> DataFrame:
+        by_id = Window.partitionBy(*POOL).orderBy("position_id")
+        once = small.withColumn("before", F.lag("position_id").over(by_id)).where("(position_id = before) IS NOT TRUE")
+        first = F.when(F.isnull("before") & F.isnotnull("position_id"), state)
+        so_far = by_id.rowsBetween(Window.unboundedPreceding, 0)
+        return summed(once.withColumn("state", F.first(first, ignorenulls=True).over(so_far)))
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        views = large.groupBy(*POOL, *POOL_STATE).agg(F.min("position_id").alias("position_id"))
+        pools = views.groupBy(*POOL).agg(F.min_by(state, "position_id").alias("state"))
+        return summed(large.drop(*POOL_STATE).distinct().join(broadcast_if_small(pools), POOL))
+
+    return apply_by_size(listed, POOL, in_one_task, across_tasks, key_sizes(_by_pool(positions), POOL))
 
 
 def within_fetch_limits(
@@ -87,27 +93,33 @@ def within_fetch_limits(
 
 
 def depth_curves(positions: DataFrame) -> DataFrame:
-    """Per export, pool and bound, the positions and the exact liquidity active up to the next bound.
+    """Per export, pool and bound, the positions and the exact liquidity active up to the next bound."""
+    liquidity = F.col("liquidity")
+    covers = liquidity.rlike(UP_TO_38_DIGITS) & liquidity.rlike("[1-9]") & (F.col("tick_lower") != F.col("tick_upper"))
+    ranges = _by_pool(positions).where(covers).select(*POOL, "position_id", *BOUNDS, "liquidity")
+    return scan_by_size(ranges, POOL, _walk_ticks, key_sizes(_by_pool(positions), POOL))
+
+
+def _walk_ticks(ranges: DataFrame, ordered: Ordering) -> DataFrame:
+    """Add up what comes in and goes out at each bound, along the groups that ``ordered`` makes.
 
     Summing limbs is faster than summing wide decimals, and lets a stretch whose liquidity exceeds 38
     digits be null without spoiling the stretches after it.
     """
-    liquidity = F.col("liquidity")
-    covers = liquidity.rlike(UP_TO_38_DIGITS) & liquidity.rlike("[1-9]") & (F.col("tick_lower") != F.col("tick_upper"))
-    ranges = _by_pool(positions).where(covers).select(*POOL, "position_id", *BOUNDS, "liquidity").distinct()
-    digits = F.lpad(liquidity, len(LIMBS) * LIMB_DIGITS, "0")
+    digits = F.lpad("liquidity", len(LIMBS) * LIMB_DIGITS, "0")
     limbs = {limb: F.substring(digits, n * LIMB_DIGITS + 1, LIMB_DIGITS).cast("int") for n, limb in enumerate(LIMBS)}
     parts = {"n_positions": F.lit(1), **limbs}
     # Walking down the ticks, a position comes in at its upper bound and goes out at its lower one.
     ends = "stack(2, greatest(tick_lower, tick_upper), 1, least(tick_lower, tick_upper), -1) AS (tick, sign)"
     steps = (
-        ranges.withColumns(parts)
+        ranges.distinct()
+        .withColumns(parts)
         .selectExpr(*POOL, *parts, ends)
         .groupBy(*POOL, "tick")
         .agg(*(F.sum(F.col("sign") * F.col(part)).alias(part) for part in parts))
         .withColumn("descent", -F.col("tick").cast("long"))
     )
-    walked = OrderedGroups.by_size(steps, POOL, ["descent"], key_sizes(_by_pool(positions), POOL)).with_columns(
+    walked = ordered(steps, POOL, ["descent"]).with_columns(
         next_tick=Previous(F.col("tick")), **{f"{part}_below": RunningSum(F.col(part)) for part in parts}
     )
     above = {part: F.col(f"{part}_below") - F.col(part) for part in parts}

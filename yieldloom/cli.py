@@ -3,8 +3,10 @@
 import argparse
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +17,12 @@ from yieldloom.plans import ingest, unified
 from yieldloom.plans.all_jobs import run_all
 from yieldloom.plans.backfill import rebuild_days
 from yieldloom.plans.document import append_if_changed
-from yieldloom.plans.upgrade import prepare_tables
+from yieldloom.plans.relational import DELIVERY_KEYS, import_tables, publish_table
+from yieldloom.plans.upgrade import CHANGES, prepare_tables
 from yieldloom.quality.health import MAX_AGE_SECONDS, freshness, report_json, service_freshness
 from yieldloom.reports import REPORTS
 from yieldloom.session import build_session
+from yieldloom.sources.database import Database
 from yieldloom.sources.inputs import read_facts
 from yieldloom.sources.registry import PRICED_ID_BOUND, read_registry_csv
 from yieldloom.sources.statements import run_statement
@@ -57,6 +61,10 @@ def _registry(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return read_registry_csv(spark, arguments.registry)
 
 
+def _database(spark: SparkSession, arguments: Arguments) -> Database:
+    return Database(spark, json.loads(arguments.connection.read_text(encoding="utf-8")))
+
+
 def _deliver(rows: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         rows.write.parquet(arguments.output)
@@ -111,6 +119,20 @@ def _upgrade(spark: SparkSession, arguments: Arguments) -> None:
     prepare_tables(_warehouse(spark, arguments), dict(arguments.old))
 
 
+def _import(spark: SparkSession, arguments: Arguments) -> None:
+    """Move tables from a relational database into the warehouse."""
+    sources: dict[str, list[str]] = {}
+    for name, table in arguments.tables:
+        sources.setdefault(name, []).append(table)
+    import_tables(_database(spark, arguments), _warehouse(spark, arguments), sources)
+
+
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Append what is new in the warehouse to tables of a relational database."""
+    for name, target in arguments.tables:
+        publish_table(_warehouse(spark, arguments), name, _database(spark, arguments), target)
+
+
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a table current as files land."""
     inputs = [arguments.landing, _warehouse(spark, arguments)]
@@ -150,6 +172,13 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _table_pair(names: Collection[str], text: str) -> tuple[str, str]:
+    name, table = _assignment(text)
+    if name not in names:
+        raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join(names)}")
+    return name, table
+
+
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)
@@ -188,6 +217,11 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill).add_argument("--day", type=date.fromisoformat, action="append", help="only this day")
     command("upgrade", _upgrade).add_argument("--old", help="a table and the path of its old files", **pairs)
 
+    for name, action, tables in (("import", _import, CHANGES), ("publish", _publish, DELIVERY_KEYS)):
+        options = command(name, action)
+        options.add_argument("tables", nargs="+", type=partial(_table_pair, tables), metavar="NAME=DATABASE_TABLE")
+        options.add_argument("--connection", required=True, type=Path, help="JSON file of Spark JDBC options")
+
     options = command("stream", _stream, landing=True)
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--every", default=HOURLY, help="interval between increments")

@@ -1,36 +1,14 @@
 """Iterative graph jobs. Every step is written to shared storage, which keeps the plans short."""
 
-from dataclasses import dataclass
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.operators.joins import lookup
+from yieldloom.operators.joins import Measured, lookup
 from yieldloom.operators.latest import last_per_key
-from yieldloom.session import broadcast_rows
 from yieldloom.sources.scratch import checkpointed, scratch_folder
-from yieldloom.sources.tables import write_counted
-
-
-@dataclass(frozen=True)
-class _Step:
-    """A written table of ids and numbers, with its row count."""
-
-    rows: DataFrame
-    size: int
-
-    @classmethod
-    def write(cls, rows: DataFrame, path: str) -> "_Step":
-        size = write_counted(rows, path)
-        return cls(rows.sparkSession.read.schema(rows.schema).parquet(path), size)
-
-    def joined_to(self, rows: DataFrame, key: str, spread_by: str, how: str) -> DataFrame:
-        """Attach this table's row for the ``node`` in ``key``: by broadcast if small, else salting the hubs."""
-        table = self.rows.withColumnRenamed("node", key)
-        if self.size <= broadcast_rows(rows.sparkSession):
-            return rows.join(F.broadcast(table), key, how)
-        return lookup(rows, table, [key], [spread_by], how)
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -42,23 +20,23 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Todor, 2020), so long paths cost little: one of 200,000 nodes takes about a dozen steps.
     """
     with scratch_folder(nodes.sparkSession, "components") as folder:
-        remaining = _Step.write(_undirected(links), f"{folder}/links")
-        merges: list[_Step] = []
-        while remaining.size:
+        remaining = _written(_undirected(links), f"{folder}/links")
+        merges: list[Measured] = []
+        while remaining.n_rows:
             step = len(merges)
             # A star collapses in two steps under one ordering, so the ordering changes only every third.
-            nearest = _Step.write(_leaders(remaining.rows, seed=step // 3), f"{folder}/leaders-{step}")
-            merge = _Step(_follow(nearest.rows, nearest), nearest.size)
+            nearest = _written(_leaders(remaining.rows, seed=step // 3), f"{folder}/leaders-{step}")
+            merge = replace(nearest, rows=_follow(nearest.rows, nearest))
             shrunk = remaining.rows
             for end, other in (("a", "b"), ("b", "a")):
-                shrunk = merge.joined_to(shrunk, end, other, "inner").withColumnRenamed("leader", f"to_{end}")
-            remaining = _Step.write(_undirected(shrunk.selectExpr("to_a AS a", "to_b AS b")), f"{folder}/links-{step}")
+                shrunk = merge.renamed(end, f"to_{end}").attach_to(shrunk, [end], [other], "inner")
+            remaining = _written(_undirected(shrunk.selectExpr("to_a AS a", "to_b AS b")), f"{folder}/links-{step}")
             merges.append(merge)
 
         # Going backwards, from the smallest graph to the largest, touches the full node list only once.
         final = None
         for merge in reversed(merges):
-            final = _Step(_follow(merge.rows, final), merge.size)
+            final = replace(merge, rows=_follow(merge.rows, final))
         grouped = checkpointed(_follow(nodes.select("node", F.col("node").alias("leader")), final))
 
     components = grouped.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
@@ -75,24 +53,35 @@ def spread_outward(seeds: DataFrame, links: DataFrame, convert: Column) -> DataF
     """
     no_link = F.lit(None).cast(links.schema["link_id"].dataType)
     with scratch_folder(seeds.sparkSession, "routes") as folder:
-        links = _Step.write(links, f"{folder}/links").rows
+        links = _written(links, f"{folder}/links").rows
         start = seeds.select("node", "value", F.lit(0).alias("hops"), no_link.alias("link_id"))
-        behind = frontier = _Step.write(start, f"{folder}/level-0")
+        behind = frontier = _written(start, f"{folder}/level-0")
         for hops in count(1):
-            if not frontier.size:
+            if not frontier.n_rows:
                 break
-            offers = frontier.joined_to(links.withColumnRenamed("link_id", "via"), "origin", "via", "inner")
+            origins = frontier.renamed("origin", *start.columns[1:])
+            offers = origins.attach_to(links.withColumnRenamed("link_id", "via"), ["origin"], ["via"], "inner")
             offers = offers.select(F.col("target").alias("node"), convert.alias("value"), "via", "preference")
             # Links run both ways, so a neighbour that was reached before lies in the last two levels.
             fresh = last_per_key(offers, ["node"], ["preference"]).join(
                 frontier.rows.union(behind.rows), "node", "left_anti"
             )
             level = fresh.select("node", "value", F.lit(hops).alias("hops"), F.col("via").alias("link_id"))
-            behind, frontier = frontier, _Step.write(level, f"{folder}/level-{hops}")
+            behind, frontier = frontier, _written(level, f"{folder}/level-{hops}")
         levels = [f"{folder}/level-{level}" for level in range(hops)]
         return checkpointed(seeds.sparkSession.read.schema(start.schema).parquet(*levels))
 
 
+def _written(rows: DataFrame, path: str) -> Measured:
+    """One step's result, as Parquet in the job's own scratch folder."""
+
+    def store(step: DataFrame) -> DataFrame:
+        step.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return Measured.of(rows, store)
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     """Each link between two different nodes, once."""
     return links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -105,9 +94,9 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
 
-def _follow(leaders: DataFrame, later: _Step | None) -> DataFrame:
+def _follow(leaders: DataFrame, later: Measured | None) -> DataFrame:
     """Replace each node's leader by the one that this leader has in the ``later`` steps, if any."""
     if later is None:
         return leaders
-    followed = later.joined_to(leaders.withColumnRenamed("leader", "via"), "via", "node", "left")
+    followed = later.renamed("via", "leader").attach_to(leaders.toDF("node", "via"), ["via"], ["node"])
     return followed.select("node", F.coalesce("leader", "via").alias("leader"))

@@ -5,14 +5,16 @@ not so when one side was just aggregated by the join key. These joins therefore
 themselves and salt only those.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from yieldloom.session import broadcast_rows, rows_per_task, shuffle_partitions
+from yieldloom.session import broadcast_bytes, broadcast_rows, rows_per_task, shuffle_partitions
 from yieldloom.sources.scratch import checkpointed
 
 # At most this many keys get special treatment. That bounds their broadcast, and every other key
@@ -21,15 +23,54 @@ MAX_HOT_KEYS = 10_000
 MAX_SLICES = 4_096
 
 
+@dataclass(frozen=True)
+class Measured:
+    """A table on shared storage, with the size that was taken while it was written."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpointed) -> "Measured":
+        """Compute ``rows`` once and now. ``store`` writes a table and returns it as written."""
+        size = Observation()
+        weighed = rows.withColumn("_bytes", sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema))
+        totals = (F.count("*").alias("n_rows"), F.coalesce(F.sum("_bytes"), F.lit(0)).alias("n_bytes"))
+        stored = store(weighed.observe(size, *totals).drop("_bytes"))
+        return cls(stored, **size.get)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within both of the session's limits for a broadcast."""
+        spark = self.rows.sparkSession
+        return self.n_rows <= broadcast_rows(spark) and self.n_bytes <= broadcast_bytes(spark)
+
+    def renamed(self, *names: str) -> "Measured":
+        return Measured(self.rows.toDF(*names), self.n_rows, self.n_bytes)
+
+    def attach_to(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        spread_by: Sequence[str],
+        how: str = "left",
+        sizes: DataFrame | None = None,
+    ) -> DataFrame:
+        """A ``lookup`` in this table. If it is small, ``rows`` are neither counted nor shuffled."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), keys, how)
+        return lookup(rows, self.rows, keys, spread_by, how, sizes)
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a narrow summary, such as one row per poll, once and now, as the small side of a join.
 
-    Within the session's limit it is marked for broadcast, so that the large side is not shuffled at
+    Within the session's limits it is marked for broadcast, so that the large side is not shuffled at
     all. Spark alone would find that out only after the shuffle. A larger summary joins as usual.
     """
-    size = Observation()
-    computed = checkpointed(summary.observe(size, F.count("*").alias("rows")))
-    return F.broadcast(computed) if size.get["rows"] <= broadcast_rows(summary.sparkSession) else computed
+    computed = Measured.of(summary)
+    return F.broadcast(computed.rows) if computed.is_small else computed.rows
 
 
 def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,6 +84,24 @@ def hot_keys(sizes: DataFrame) -> DataFrame | None:
     return F.broadcast(sizes.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
 
 
+def apply_by_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Pass the groups that fit one task through ``small`` and the hot ones through ``large``. No key is null.
+
+    The small groups arrive partitioned by their key, so all their aggregates and windows share one
+    shuffle. The hot ones arrive unshuffled, with their ``key_rows`` from ``sizes`` or from a count.
+    """
+    hot = hot_keys(key_sizes(rows, keys) if sizes is None else sizes)
+    if hot is None:
+        return small(rows.repartition(*keys))
+    return small(rows.join(hot, keys, "left_anti").repartition(*keys)).unionByName(large(rows.join(hot, keys)))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -111,6 +170,18 @@ def match_all(
     return across.join(down, cell, how).where(genuine).drop("_row", "_column", "_height", "_width")
 
 
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """About the room that a value takes in a row."""
+    match kind:
+        case T.StringType() | T.BinaryType():
+            return F.coalesce(F.octet_length(value).cast("long"), F.lit(0)) + 8
+        case T.StructType():
+            return sum(_bytes(value[field.name], field.dataType) for field in kind) + F.lit(8)
+        case T.ArrayType() | T.MapType() | T.VariantType():
+            return _bytes(F.to_json(value), T.StringType())
+    return F.lit(8)
+
+
 def _heaviest(sizes: DataFrame, weight: Column, above: int) -> DataFrame:
     return sizes.where(weight > above).orderBy(weight.desc(), *sizes.columns).limit(MAX_HOT_KEYS)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldloom.operators.joins import broadcast_if_small, hot_keys, key_sizes
+from yieldloom.operators.joins import apply_by_size, broadcast_if_small
 from yieldloom.operators.ordered import OrderedGroups, position
 
 
@@ -28,8 +28,7 @@ def with_median_spread(rows: DataFrame, keys: Sequence[str], value: str, row_id:
         middle = ranked.where((2 * F.col("place") - F.col("key_rows")).between(0, 2))
         return large.join(broadcast_if_small(middle.groupBy(*keys).agg(F.median(name).alias(name))), keys)
 
-    hot = hot_keys(key_sizes(rows, keys))
-    if hot is None:
-        return in_memory(rows)
-    large = by_position(by_position(rows.join(hot, keys), F.col(value), "median"), distance, "mad")
-    return in_memory(rows.join(hot, keys, "left_anti")).unionByName(large)
+    def across_tasks(large: DataFrame) -> DataFrame:
+        return by_position(by_position(large, F.col(value), "median"), distance, "mad")
+
+    return apply_by_size(rows, keys, in_memory, across_tasks)

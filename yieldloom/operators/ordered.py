@@ -4,14 +4,14 @@ A window sends a whole group to one task. Here a large group is cut into consecu
 window runs inside each block, and one summary row per block carries the rest across.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yieldloom.operators.frames import union_all
-from yieldloom.operators.joins import hot_keys, key_sizes
+from yieldloom.operators.joins import apply_by_size, hot_keys, key_sizes
 from yieldloom.session import shuffle_partitions
 from yieldloom.sources.scratch import checkpointed
 
@@ -65,8 +65,8 @@ def position() -> RunningSum:
 class OrderedGroups:
     """Rows grouped by non-null ``keys`` and ordered, without ties, by the ``order`` columns.
 
-    Start from one of the three class methods. In ``blocked``, a group that stays whole has a null
-    block, and the block column is left out altogether if every group does.
+    Groups that are known to be small can be given as they are; the three class methods cut the others.
+    In ``blocked``, a group that stays whole has a null block, and the column is left out if every group does.
     """
 
     blocked: DataFrame
@@ -124,3 +124,22 @@ class OrderedGroups:
         earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(*(scan.across(name).over(earlier).alias(name) for name, scan in scans.items()))
         return summaries.select(*self.keys, BLOCK, carried.alias("_carried"))
+
+
+Ordering = Callable[[DataFrame, Sequence[str], Sequence[str]], OrderedGroups]
+
+
+def scan_by_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame, Ordering], DataFrame],
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """``apply_by_size`` for one computation, which is told how to order its groups: whole, or cut into ranges."""
+    return apply_by_size(
+        rows,
+        keys,
+        lambda small: compute(small, OrderedGroups),
+        lambda large: compute(large.drop("key_rows"), OrderedGroups.in_ranges),
+        sizes,
+    )

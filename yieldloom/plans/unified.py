@@ -15,7 +15,7 @@ from yieldloom.functions.documents import strict_json
 from yieldloom.functions.markets import site_apy
 from yieldloom.functions.numbers import shortest_decimal
 from yieldloom.operators.frames import union_all
-from yieldloom.operators.joins import lookup
+from yieldloom.operators.joins import Measured
 from yieldloom.plans.current import current_facts, price_book
 from yieldloom.session import run_together
 from yieldloom.sources.facts import Facts
@@ -102,10 +102,10 @@ def unify(current: Facts, by: Sequence[str] = ()) -> DataFrame:
     rows, book = run_together(
         current.asset_yields.sparkSession,
         lambda: checkpointed(all_chains()),
-        lambda: checkpointed(price_book(current.asset_prices, current.staking_assets, by).drop("origin", "row_id")),
+        lambda: Measured.of(price_book(current.asset_prices, current.staking_assets, by).drop("origin", "row_id")),
     )
     measures = {name: F.col("measures")[index] for index, name in enumerate(schemas.UNIFIED_MEASURES)}
-    priced = lookup(rows, book, [*by, "price_key"], spread_by=["row_id"])
+    priced = book.attach_to(rows, [*by, "price_key"], spread_by=["row_id"])
     return priced.withColumns(measures | {"tx": F.col("tx").cast("long")}).select(*by, *COLUMNS)
 
 

@@ -110,15 +110,15 @@ def recorded_version(warehouse: Warehouse, name: str) -> int:
     return int(records[-1].split(".")[0]) if records else 0
 
 
-def upgrade_table(warehouse: Warehouse, name: str, old_path: str) -> None:
-    """Apply a table's pending changes to the old rows at ``old_path``."""
+def upgrade_table(warehouse: Warehouse, name: str, read_old: Callable[[], DataFrame]) -> None:
+    """Apply a table's pending changes. Its old rows are read only if the first change is among them."""
     table = warehouse.table(name)
     changes = CHANGES[name]
     done = recorded_version(warehouse, name)
-    source = f"{table.path}/_copies/{_version_records(warehouse, name)[-1]}" if done else old_path
+    source = f"{table.path}/_copies/{_version_records(warehouse, name)[-1]}" if done else None
     for version, change in enumerate(changes[done:], start=done + 1):
         record = f"{version:04d}.{uuid.uuid4().hex[:12]}"
-        rows = change.apply(warehouse.spark.read.parquet(source, mergeSchema=version == 1))
+        rows = change.apply(warehouse.spark.read.parquet(source) if source else read_old())
         if version < len(changes):
             source = f"{table.path}/_copies/{record}"
             rows.write.parquet(source)
@@ -130,13 +130,17 @@ def upgrade_table(warehouse: Warehouse, name: str, old_path: str) -> None:
 
 def prepare_tables(warehouse: Warehouse, old_paths: Mapping[str, str] | None = None) -> None:
     """Create absent tables and upgrade old ones. Running it again changes nothing."""
+
+    def reader(path: str) -> Callable[[], DataFrame]:
+        return partial(warehouse.spark.read.parquet, path, mergeSchema=True)
+
     for name in schemas.WAREHOUSE:
         warehouse.table(name).create()
     for name in CHANGES:
         if old_paths and name in old_paths:
-            upgrade_table(warehouse, name, old_paths[name])
+            upgrade_table(warehouse, name, reader(old_paths[name]))
         elif warehouse.table(name).location.find("*.parquet"):
-            upgrade_table(warehouse, name, f"{warehouse.path(name)}/*.parquet")
+            upgrade_table(warehouse, name, reader(f"{warehouse.path(name)}/*.parquet"))
 
 
 def drop_repeated_runs(unified: DataFrame) -> DataFrame:

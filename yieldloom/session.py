@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.yieldloom.rowsPerTask"
 BROADCAST_ROWS = "spark.yieldloom.broadcastRows"
+BROADCAST_BYTES = "spark.yieldloom.broadcastBytes"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -46,10 +47,15 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def broadcast_rows(spark: SparkSession) -> int:
-    """The most rows that a table of ids and numbers may have to be broadcast."""
+    """The most rows that a table may have to be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "250000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes that a table may take to be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once and return their results in order.
 

@@ -1,0 +1,95 @@
+"""Reading and writing the tables of a relational database over JDBC."""
+
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+from yieldloom.operators.joins import Measured
+
+STAGING_ATTEMPTS = 3
+# Connections in use at once, and rows per round trip. The options of a database may override them.
+DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "batchsize": "10000"}
+
+
+@dataclass(frozen=True)
+class Database:
+    """``options`` are those of Spark's JDBC source: ``url``, and usually ``user`` and ``password``.
+
+    Table names are passed on as SQL, so they may be qualified or quoted and must come from a trusted source.
+    """
+
+    spark: SparkSession
+    options: Mapping[str, str] = field(repr=False)
+
+    def columns(self, table: str) -> list[str]:
+        return self._load(table).columns
+
+    def read(self, table: str, split_by: str) -> DataFrame:
+        """All rows of a table, fetched side by side in ranges of the whole-number column ``split_by``."""
+        column = self._quoted(table, [split_by])
+        low, high = self._load(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds").first()
+        return self._load(table, partitionColumn=split_by, lowerBound=str(low or 0), upperBound=str(high or 0))
+
+    def distinct(self, table: str, columns: Sequence[str]) -> DataFrame:
+        """The distinct values of some columns, worked out by the database."""
+        return self._load(f"(SELECT DISTINCT {self._quoted(table, columns)} FROM {table}) present").toDF(*columns)
+
+    def create(self, table: str, like: DataFrame) -> None:
+        """Make an empty table with the columns of ``like``, unless it exists."""
+        self._write(like.limit(0), table)
+
+    def append(self, rows: DataFrame, table: str) -> int:
+        """Add all of ``rows`` to an existing table, each exactly once, or none of them; return their number.
+
+        Tasks commit one by one, and a task whose executor is lost just after its commit is run again. The
+        rows therefore go to a staging table, and move on in one statement only if their count is right.
+        """
+        delivery = Measured.of(rows)
+        if not delivery.n_rows:
+            return 0
+        for _ in range(STAGING_ATTEMPTS):
+            with self._staging_table(rows) as staging:
+                self._write(delivery.rows, staging)
+                (n_staged,) = self._load(f"(SELECT COUNT(*) AS n_rows FROM {staging}) staged").first()
+                if n_staged == delivery.n_rows:
+                    target, source = (self._quoted(name, rows.columns) for name in (table, staging))
+                    self._execute(f"INSERT INTO {table} ({target}) SELECT {source} FROM {staging}")
+                    return n_staged
+        raise RuntimeError(f"Repeated tasks kept doubling the rows staged for {table}; nothing was added.")
+
+    @contextmanager
+    def _staging_table(self, like: DataFrame) -> Iterator[str]:
+        name = f"staging_{uuid.uuid4().hex[:20]}"
+        self._write(like.limit(0), name, mode="errorifexists")
+        try:
+            yield name
+        finally:
+            self._execute(f"DROP TABLE {name}")
+
+    def _load(self, table: str, **options: str) -> DataFrame:
+        return self.spark.read.load(format="jdbc", dbtable=table, **{**DEFAULT_OPTIONS, **self.options, **options})
+
+    def _write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
+        rows.write.save(format="jdbc", mode=mode, dbtable=table, **{**DEFAULT_OPTIONS, **self.options})
+
+    def _connection(self) -> closing[JavaObject]:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        return closing(java.sql.DriverManager.getConnection(self.options["url"], properties))
+
+    def _quoted(self, table: str, columns: Sequence[str]) -> str:
+        """A list of column names, in the table's own spelling and the database's own quotes."""
+        spellings = {name.lower(): name for name in self.columns(table)}
+        with self._connection() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        return ", ".join(f"{quote}{spellings.get(name.lower(), name)}{quote}" for name in columns)
+
+    def _execute(self, statement: str) -> None:
+        with self._connection() as connection:
+            connection.createStatement().executeUpdate(statement)
