@@ -20,17 +20,18 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Todor, 2020), so long paths cost little: one of 200,000 nodes takes about a dozen steps.
     """
     with scratch_folder(nodes.sparkSession, "components") as folder:
-        remaining = _written(_undirected(links), f"{folder}/links")
+        remaining = Measured.at(_undirected(links), f"{folder}/links")
         merges: list[Measured] = []
         while remaining.n_rows:
             step = len(merges)
             # A star collapses in two steps under one ordering, so the ordering changes only every third.
-            nearest = _written(_leaders(remaining.rows, seed=step // 3), f"{folder}/leaders-{step}")
+            nearest = Measured.at(_leaders(remaining.rows, seed=step // 3), f"{folder}/leaders-{step}")
             merge = replace(nearest, rows=_follow(nearest.rows, nearest))
             shrunk = remaining.rows
             for end, other in (("a", "b"), ("b", "a")):
                 shrunk = merge.renamed(end, f"to_{end}").attach_to(shrunk, [end], [other], "inner")
-            remaining = _written(_undirected(shrunk.selectExpr("to_a AS a", "to_b AS b")), f"{folder}/links-{step}")
+            between = _undirected(shrunk.selectExpr("to_a AS a", "to_b AS b"))
+            remaining = Measured.at(between, f"{folder}/links-{step}")
             merges.append(merge)
 
         # Going backwards, from the smallest graph to the largest, touches the full node list only once.
@@ -53,9 +54,9 @@ def spread_outward(seeds: DataFrame, links: DataFrame, convert: Column) -> DataF
     """
     no_link = F.lit(None).cast(links.schema["link_id"].dataType)
     with scratch_folder(seeds.sparkSession, "routes") as folder:
-        links = _written(links, f"{folder}/links").rows
+        links = Measured.at(links, f"{folder}/links").rows
         start = seeds.select("node", "value", F.lit(0).alias("hops"), no_link.alias("link_id"))
-        behind = frontier = _written(start, f"{folder}/level-0")
+        behind = frontier = Measured.at(start, f"{folder}/level-0")
         for hops in count(1):
             if not frontier.n_rows:
                 break
@@ -67,21 +68,11 @@ def spread_outward(seeds: DataFrame, links: DataFrame, convert: Column) -> DataF
                 frontier.rows.union(behind.rows), "node", "left_anti"
             )
             level = fresh.select("node", "value", F.lit(hops).alias("hops"), F.col("via").alias("link_id"))
-            behind, frontier = frontier, _written(level, f"{folder}/level-{hops}")
+            behind, frontier = frontier, Measured.at(level, f"{folder}/level-{hops}")
         levels = [f"{folder}/level-{level}" for level in range(hops)]
         return checkpointed(seeds.sparkSession.read.schema(start.schema).parquet(*levels))
 
 
-def _written(rows: DataFrame, path: str) -> Measured:
-    """One step's result, as Parquet in the job's own scratch folder."""
-
-    def store(step: DataFrame) -> DataFrame:
-        step.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-    return Measured.of(rows, store)
-
-
 def _undirected(links: DataFrame) -> DataFrame:
     """Each link between two different nodes, once."""
     return links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yieldloom.session import broadcast_bytes, broadcast_rows, rows_per_task, shuffle_partitions
-from yieldloom.sources.scratch import checkpointed
+from yieldloom.sources.scratch import checkpointed, written
 
 # At most this many keys get special treatment. That bounds their broadcast, and every other key
 # holds less than one ten-thousandth of the rows, which the ordinary plan takes in its stride.
@@ -40,6 +40,11 @@ class Measured:
         stored = store(weighed.observe(size, *totals).drop("_bytes"))
         return cls(stored, **size.get)
 
+    @classmethod
+    def at(cls, rows: DataFrame, path: str) -> "Measured":
+        """Compute ``rows`` once and now, as Parquet in the new folder ``path``."""
+        return cls.of(rows, lambda table: written(table, path))
+
     @property
     def is_small(self) -> bool:
         """Whether the table is within both of the session's limits for a broadcast."""

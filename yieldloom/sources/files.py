@@ -28,11 +28,22 @@ class Location:
         matches = self._system.globStatus(self._path_class(self._handle, pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file. An existing file is an error and stays as it is."""
         stream = self._system.create(self._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def read_bytes(self) -> bytes:
+        """The whole of a small file."""
+        stream = self._system.open(self._handle)
+        try:
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

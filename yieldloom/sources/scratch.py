@@ -39,6 +39,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Compute ``rows`` now, as Parquet in the new folder ``path``. Unlike a checkpoint, it can be read by column."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new shared folder that is removed when the block ends."""
