@@ -1,44 +1,49 @@
-"""Byte-level BPE ids for batches of texts, asking the tokenizer only once about each different word."""
+"""Byte-level BPE ids for batches of texts, encoding each different word of a batch only once."""
 
 import json
 from functools import lru_cache
-from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from yieldloom.llm.arrays import buffers, from_buffers, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-# The memo takes the first so many words of a worker that are no longer than this: about 80 MB at most.
-_MEMO_WORDS, _MEMO_WORD_BYTES = 400_000, 24
-# Calls are costly and long inputs take much memory, so words go to the tokenizer in strings of this many.
-_WORDS_PER_CALL = 256
+# The split pattern of byte-level tokenizers, and the bytes that their files spell as themselves.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# A short word from a space to a visible character, all below U+0800, where Unicode versions do not differ.
+_ORDINARY_WORD = r"\A (?:[\x00-\x7f]|[\xc2-\xdf][\x80-\xbf]){0,64}(?:[\x21-\x7e]|[\xc3-\xdf][\x80-\xbf])\z"
 
 
 class BytePairEncoder:
     """Gives the ids that the ``tokenizers`` library gives for a whole text, without added special tokens.
 
-    The tokenizer's split pattern never joins a space to a visible character before it. Texts can
-    therefore be cut at such spaces, and the parts be encoded on their own.
+    The split pattern never joins a space to a visible character before it. Texts can therefore be cut
+    into words at such spaces. Ordinary words go through ``tiktoken``, which applies the same merges
+    three times as fast, and all others through ``tokenizers`` itself.
     """
 
     def __init__(self, definition: bytes):
-        settings = json.loads(definition)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-        if settings["normalizer"] or not plain or any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added):
-            raise ValueError("The tokenizer must be a plain byte-level one that keeps white space as it is.")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        # A byte-level token is spelled with one character per byte.
-        sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-        sizes |= {token["id"]: len(token["content"].encode()) for token in added}
-        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-        self._memo: dict[bytes, bytes] = {}
+        settings = json.loads(self._tokenizer.to_str())
+        if not _is_plain(settings):
+            raise ValueError("The tokenizer must be a plain byte-level BPE whose ids follow the order of its merges.")
+        self._added = [token["content"] for token in settings["added_tokens"]]
+
+        others = [byte for byte in range(256) if byte not in _PRINTABLE]
+        byte_of = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + n): byte for n, byte in enumerate(others)}
+        tokens = settings["model"]["vocab"].items()
+        ranks = {bytes(map(byte_of.get, token)): number for token, number in tokens if token not in self._added}
+        self._merger = Encoding("byte-pairs", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` and their offsets."""
@@ -49,42 +54,41 @@ class BytePairEncoder:
         word_offsets = np.flatnonzero(opens_word)
         words = from_buffers(data, word_offsets).dictionary_encode()
 
-        distinct = words.dictionary.to_numpy(False).tolist()
-        known = list(map(self._memo.get, distinct))
-        fresh = self._encode_words([word for word, ids in zip(distinct, known, strict=True) if ids is None])
-        short = ((word, ids) for word, ids in fresh.items() if len(word) <= _MEMO_WORD_BYTES)
-        self._memo.update(islice(short, _MEMO_WORDS - len(self._memo)))
-        encoded = pa.array([ids or fresh[word] for word, ids in zip(distinct, known, strict=True)], pa.large_binary())
-        ids, offsets = buffers(encoded.take(words.indices))
+        ordinary = pc.match_substring_regex(words.dictionary, _ORDINARY_WORD).to_numpy(False)
+        for token in self._added:
+            ordinary &= ~pc.match_substring(words.dictionary, token).to_numpy(False)
+        packed = self._together(words.dictionary.filter(ordinary)), self._singly(words.dictionary.filter(~ordinary))
+        places = np.where(ordinary, np.cumsum(ordinary), ordinary.sum() + np.cumsum(~ordinary)) - 1
+        ids, offsets = buffers(pa.concat_arrays(packed).take(places[words.indices.to_numpy()]))
         return ids.view(ID_TYPE), offsets[np.searchsorted(word_offsets, text_offsets)] // ID_TYPE.itemsize
 
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Each word's packed ids. Words that cannot merge with a neighbour are encoded many at a time."""
-        encoded, joinable = {}, []
-        for word in words:
-            text = word.decode(errors="replace")
-            if text[0] == " " and not text[-1].isspace() and "�" not in text:
-                joinable.append(word)
-            else:
-                encoded[word] = self._ids(text).tobytes()
-        for start in range(0, len(joinable), _WORDS_PER_CALL):
-            group = joinable[start : start + _WORDS_PER_CALL]
-            ids = self._ids(b"".join(group).decode())
-            cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, group))))
-            packed = ids.tobytes()
-            encoded.update(zip(group, (packed[a:b] for a, b in pairwise((cuts * ids.itemsize).tolist())), strict=True))
-        return encoded
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+    def _together(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The packed ids of ordinary words. They cannot merge with each other, so one call encodes them all."""
+        data, offsets = buffers(words)
+        ids = np.array(self._merger.encode_ordinary(data.tobytes().decode()), ID_TYPE)
+        return from_buffers(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets) * ids.itemsize)
+
+    def _singly(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        texts = (word.decode(errors="replace") for word in words.to_numpy(False))
+        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        return pa.array([np.array(own, ID_TYPE).tobytes() for own in ids], pa.large_binary())
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: bytes) -> BytePairEncoder:
-    """The encoder of this process, so that a worker's tasks share its memo."""
+    """The encoder of this process, so that a worker builds it once for all its tasks."""
     return BytePairEncoder(definition)
 
 
+def _is_plain(settings: dict) -> bool:
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    if settings["normalizer"] or model["type"] != "BPE" or splitter.get("type") != "ByteLevel":
+        return False
+    merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    takes_spaces = any(own["lstrip"] or own["rstrip"] or " " in own["content"] for own in settings["added_tokens"])
+    return splitter["use_regex"] and not splitter["add_prefix_space"] and not takes_spaces and merged == sorted(merged)
+
+
 def _ends_visible(data: np.ndarray) -> np.ndarray:
     """Whether a character that ends at each byte is certainly no white space.
 
