@@ -56,8 +56,8 @@ def fit_quality(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    pooling: float = 0.1,
-    shrinkage: float = 0.1,
+    pooling: float = 0.3,
+    shrinkage: float = 0.05,
 ) -> QualityModel:
     """Learn from the ``documents`` whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
