@@ -124,14 +124,14 @@ class _Reader:
         # By the standard, an article within an article is a comment on it.
         is_comment = tag == "article" and self._open["article"]
         is_masthead = hints.is_header and not (parent.article or parent.in_main)
-        inherited = 0 if hints.is_main else parent.furniture
+        path, inherited = (parent.slot, tag, hints.classes), 0 if hints.is_main else parent.furniture
         self._open[tag] += 1
         self._stack.append(
             _Element(
                 tag,
                 block=tag if is_block else parent.block,
                 block_depth=len(self._stack) if is_block else parent.block_depth,
-                slot=self._slots.setdefault((parent.slot, tag, hints.classes), self._n_elements) if is_block else parent.slot,
+                slot=self._slots.setdefault(path, self._n_elements) if is_block else parent.slot,
                 article=parent.article or self._n_elements * hints.is_article,
                 furniture=self._n_elements if hints.is_furniture or is_comment or is_masthead else inherited,
                 in_main=parent.in_main or hints.is_main,
@@ -163,7 +163,7 @@ class _Reader:
         unlinked = sum(len(text.strip(" \t\r\n|·•›»/,-")) for text, own in parts if not own.in_link)
         is_link = unlinked < len(text) / 4 and any(own.in_link for own in visible)
         # Of an article's own header only the headings belong to its text.
-        furniture = element.furniture or -(element.in_header and element.block not in HEADINGS)
+        furniture = -1 if element.in_header and element.block not in HEADINGS else element.furniture
         where = element.slot, element.block_depth, self._shared_depth, element.article, furniture, element.in_main
         self.lines.append(Line(text, *where, element.block == "h1", is_link))
         self._shared_depth = element.block_depth
