@@ -16,7 +16,7 @@ from tests.helpers import at, frame, records
 from yieldloom.functions import documents, markets, numbers, times
 from yieldloom.schemas import AMOUNT, DOUBLE, INT, TEXT, TIME, layout
 
-few_examples = settings(max_examples=15, deadline=None, derandomize=True, database=None)
+few_examples = settings(max_examples=15, deadline=None, derandomize=True)
 json_values = st.recursive(
     st.none() | st.booleans() | st.floats() | st.integers(-(10**50), 10**50) | st.text() | st.just("NaN"),
     lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner),

@@ -1,4 +1,4 @@
-"""Importing from and publishing to a database, with the in-process Derby that Spark ships."""
+"""Importing from and publishing to an SQL store, with the in-process Derby that Spark ships."""
 
 import json
 import uuid
@@ -13,14 +13,14 @@ from yieldloom.plans.document import append_if_changed
 from yieldloom.plans.ledger import import_batches
 from yieldloom.plans.relational import import_tables, publish_table
 from yieldloom.schemas import AMOUNT, INT, LONG, TEXT, TIME, layout
-from yieldloom.sources.database import Database
+from yieldloom.sources.jdbc import JdbcStore
 from yieldloom.sources.warehouse import Warehouse
 
 
 @pytest.fixture
-def database(spark, tmp_path):
+def store(spark, tmp_path):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return Database(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
+    return JdbcStore(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
 
 
 @pytest.fixture
@@ -30,61 +30,61 @@ def prices(spark):
     return facts(spark, "asset_prices", rows)
 
 
-def table_names(database):
-    listed = database.distinct("SYS.SYSTABLES", ["tablename", "tabletype"])
+def table_names(store):
+    listed = store.distinct("SYS.SYSTABLES", ["tablename", "tabletype"])
     return values(listed.where("tabletype = 'T'"), "tablename")
 
 
-def test_a_table_is_read_whole_in_several_ranges(spark, database):
+def test_a_table_is_read_whole_in_several_ranges(spark, store):
     rows = spark.range(-50, 1_000).select(F.nullif(F.col("id"), F.lit(7)).alias("n"))
-    database.create("numbers", like=rows)
-    assert database.read("numbers", "n").isEmpty()
-    assert database.append(rows, "numbers") == 1_050
-    assert_same(database.read("numbers", "n"), rows)
-    assert database.read("numbers", "n").select(F.spark_partition_id()).distinct().count() == 8
+    store.create("numbers", like=rows)
+    assert store.read("numbers", "n").isEmpty()
+    assert store.append(rows, "numbers") == 1_050
+    assert_same(store.read("numbers", "n"), rows)
+    assert store.read("numbers", "n").select(F.spark_partition_id()).distinct().count() == 8
 
 
-def test_only_missing_batches_are_published(warehouse, database, prices):
+def test_only_missing_batches_are_published(warehouse, store, prices):
     counts = []
     for delivery in (prices.where("batch_id = 2"), prices, prices):
         import_batches(warehouse, {"asset_prices": delivery})
-        counts.append(publish_table(warehouse, "asset_prices", database, "prices"))
+        counts.append(publish_table(warehouse, "asset_prices", store, "prices"))
     assert counts == [5, 10, 0]
-    assert_same(database.read("prices", "row_id"), warehouse.read("asset_prices"))
+    assert_same(store.read("prices", "row_id"), warehouse.read("asset_prices"))
 
 
-def test_runs_and_documents_are_published_once(spark, warehouse, database, prices):
+def test_runs_and_documents_are_published_once(spark, warehouse, store, prices):
     yields = facts(spark, "asset_yields", [{"symbol": "a", "total_apr": 4.5}])
     import_batches(warehouse, {"asset_prices": prices, "asset_yields": yields})
     unified.refresh(warehouse.facts(), warehouse)
     append_if_changed(warehouse.facts(), warehouse)
     for name, number in (("unified_yields", "row_id"), ("merged_snapshots", "snapshot_id")):
-        assert [publish_table(warehouse, name, database, name) for _ in range(2)] == [1, 0]
-        copies = (database.read(name, number), warehouse.read(name))
+        assert [publish_table(warehouse, name, store, name) for _ in range(2)] == [1, 0]
+        copies = (store.read(name, number), warehouse.read(name))
         assert_same(*(rows.drop("created_at", "inserted_at") for rows in copies))
 
 
 @pytest.mark.parametrize("n_doubled", [1, 3])
-def test_rows_that_a_repeated_task_doubled_never_reach_the_table(database, prices, monkeypatch, n_doubled):
-    write, mishaps = Database._write, iter(range(1, n_doubled + 1))
+def test_rows_that_a_repeated_task_doubled_never_reach_the_table(store, prices, monkeypatch, n_doubled):
+    write, mishaps = JdbcStore._write, iter(range(1, n_doubled + 1))
 
     def write_with_a_repeated_task(self, rows, table, **options):
         write(self, rows, table, **options)
         if not rows.isEmpty() and next(mishaps, None):
             write(self, rows.limit(2), table)
 
-    database.create("prices", like=prices)
-    monkeypatch.setattr(Database, "_write", write_with_a_repeated_task)
+    store.create("prices", like=prices)
+    monkeypatch.setattr(JdbcStore, "_write", write_with_a_repeated_task)
     if n_doubled == 1:
-        database.append(prices, "prices")
+        store.append(prices, "prices")
     else:
         with pytest.raises(RuntimeError, match="nothing was added"):
-            database.append(prices, "prices")
-    assert_same(database.read("prices", "row_id"), prices if n_doubled == 1 else [])
-    assert table_names(database) == ["PRICES"]
+            store.append(prices, "prices")
+    assert_same(store.read("prices", "row_id"), prices if n_doubled == 1 else [])
+    assert table_names(store) == ["PRICES"]
 
 
-def test_old_layouts_are_imported_once_across_a_stop(spark, warehouse, database):
+def test_old_layouts_are_imported_once_across_a_stop(spark, warehouse, store):
     stamp = {"batch_id": 5, "created_at": at(1)}
     old = {
         "site": frame(
@@ -100,20 +100,20 @@ def test_old_layouts_are_imported_once_across_a_stop(spark, warehouse, database)
         ),
     }
     for table, rows in old.items():
-        rows.write.jdbc(database.options["url"], table)
+        rows.write.jdbc(store.options["url"], table)
     sources = {"site_metrics": ["site"], "batch_ledger": ["site_batches", "price_batches"]}
     with stopping_at("batch_ledger", after=True):
-        import_tables(database, warehouse, sources)
+        import_tables(store, warehouse, sources)
     for _ in range(2):
-        import_tables(database, warehouse, sources)
+        import_tables(store, warehouse, sources)
     site = values(warehouse.read("site_metrics"), "row_id", "asset", "apy_base", "extra", "created_at")
     assert site == [(4, "DOT", 2, '{"id":"node"}', at(1))]
     assert values(warehouse.read("batch_ledger"), "feed", "data_hash") == [("prices", "h"), ("staking", None)]
 
 
-def test_a_round_trip_through_the_command_line(spark, warehouse, database, prices, tmp_path):
-    (tmp_path / "database.json").write_text(json.dumps(database.options))
-    shared = ["asset_prices=prices", "--connection", str(tmp_path / "database.json")]
+def test_a_round_trip_through_the_command_line(spark, warehouse, store, prices, tmp_path):
+    (tmp_path / "connection.json").write_text(json.dumps(store.options))
+    shared = ["asset_prices=prices", "--connection", str(tmp_path / "connection.json")]
     import_batches(warehouse, {"asset_prices": prices})
     copy = Warehouse.fresh(spark)
     main(["publish", *shared, "--warehouse", warehouse.root])

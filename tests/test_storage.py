@@ -128,7 +128,7 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.text('a ,"\\\n\r\t\0#é币﻿', min_size=1) | st.text(min_size=1), min_size=30))
 def test_any_text_survives_the_csv(spark, texts):
     lines = ({"line_no": n, "asset_id": text, "symbol": text} for n, text in enumerate(texts, 1))

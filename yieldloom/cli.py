@@ -22,7 +22,7 @@ from yieldloom.plans.upgrade import CHANGES, prepare_tables
 from yieldloom.quality.health import MAX_AGE_SECONDS, freshness, report_json, service_freshness
 from yieldloom.reports import REPORTS
 from yieldloom.session import build_session
-from yieldloom.sources.database import Database
+from yieldloom.sources.jdbc import JdbcStore
 from yieldloom.sources.inputs import read_facts
 from yieldloom.sources.registry import PRICED_ID_BOUND, read_registry_csv
 from yieldloom.sources.statements import run_statement
@@ -61,8 +61,8 @@ def _registry(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return read_registry_csv(spark, arguments.registry)
 
 
-def _database(spark: SparkSession, arguments: Arguments) -> Database:
-    return Database(spark, json.loads(arguments.connection.read_text(encoding="utf-8")))
+def _jdbc_store(spark: SparkSession, arguments: Arguments) -> JdbcStore:
+    return JdbcStore(spark, json.loads(arguments.connection.read_text(encoding="utf-8")))
 
 
 def _deliver(rows: DataFrame, arguments: Arguments) -> None:
@@ -120,17 +120,17 @@ def _upgrade(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _import(spark: SparkSession, arguments: Arguments) -> None:
-    """Move tables from a relational database into the warehouse."""
+    """Move tables from an SQL store into the warehouse."""
     sources: dict[str, list[str]] = {}
     for name, table in arguments.tables:
         sources.setdefault(name, []).append(table)
-    import_tables(_database(spark, arguments), _warehouse(spark, arguments), sources)
+    import_tables(_jdbc_store(spark, arguments), _warehouse(spark, arguments), sources)
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
-    """Append what is new in the warehouse to tables of a relational database."""
+    """Append what is new in the warehouse to tables of an SQL store."""
     for name, target in arguments.tables:
-        publish_table(_warehouse(spark, arguments), name, _database(spark, arguments), target)
+        publish_table(_warehouse(spark, arguments), name, _jdbc_store(spark, arguments), target)
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -219,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, action, tables in (("import", _import, CHANGES), ("publish", _publish, DELIVERY_KEYS)):
         options = command(name, action)
-        options.add_argument("tables", nargs="+", type=partial(_table_pair, tables), metavar="NAME=DATABASE_TABLE")
+        options.add_argument("tables", nargs="+", type=partial(_table_pair, tables), metavar="NAME=SQL_TABLE")
         options.add_argument("--connection", required=True, type=Path, help="JSON file of Spark JDBC options")
 
     options = command("stream", _stream, landing=True)

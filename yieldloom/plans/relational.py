@@ -1,4 +1,4 @@
-"""Moving history in from a relational database, and publishing tables to one for the applications that read it."""
+"""Moving history in from an SQL store, and publishing tables to one for the applications that read it."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ from yieldloom.operators.frames import union_all
 from yieldloom.operators.joins import broadcast_if_small
 from yieldloom.plans.upgrade import prepare_tables, upgrade_table
 from yieldloom.schemas import TIME
-from yieldloom.sources.database import Database
+from yieldloom.sources.jdbc import JdbcStore
 from yieldloom.sources.facts import FACT_TABLES
 from yieldloom.sources.warehouse import Warehouse
 
@@ -26,37 +26,37 @@ DELIVERY_KEYS = dict.fromkeys(FACT_TABLES, "batch_id") | {
 }
 
 
-def _old_rows(database: Database, tables: Sequence[str]) -> DataFrame:
+def _old_rows(store: JdbcStore, tables: Sequence[str]) -> DataFrame:
     def read(table: str) -> DataFrame:
-        columns = {name.lower(): name for name in database.columns(table)}
+        columns = {name.lower(): name for name in store.columns(table)}
         numbers = [columns[name] for name in ROW_NUMBERS if name in columns]
         if not numbers:
             raise ValueError(f"Table {table} has none of the columns {ROW_NUMBERS} to order its rows.")
-        return database.read(table, split_by=numbers[0])
+        return store.read(table, split_by=numbers[0])
 
     return union_all(map(read, tables))
 
 
-def import_tables(database: Database, warehouse: Warehouse, sources: Mapping[str, Sequence[str]]) -> None:
-    """Bring over database tables in any old layout. ``sources`` lists them for each warehouse table.
+def import_tables(store: JdbcStore, warehouse: Warehouse, sources: Mapping[str, Sequence[str]]) -> None:
+    """Bring over SQL store tables in any old layout. ``sources`` lists them for each warehouse table.
 
     This is a one-off move: a stopped import resumes, and a table that has been moved is not read again.
     """
     for name, tables in sources.items():
-        upgrade_table(warehouse, name, partial(_old_rows, database, tables))
+        upgrade_table(warehouse, name, partial(_old_rows, store, tables))
     prepare_tables(warehouse)
 
 
-def publish_table(warehouse: Warehouse, name: str, database: Database, target: str) -> int:
+def publish_table(warehouse: Warehouse, name: str, store: JdbcStore, target: str) -> int:
     """Append the batches, runs or documents that the ``target`` table lacks, creating it if need be.
 
     They become visible together, so readers never see half of one and a repeated call adds nothing.
-    Times are cut to whole seconds, which is all that many databases keep.
+    Times are cut to whole seconds, which is all that many SQL stores keep.
     """
     rows, key = warehouse.read(name), DELIVERY_KEYS[name]
     rows = rows.withColumns({f.name: whole_seconds(f.name) for f in rows.schema if f.dataType == TIME})
-    database.create(target, like=rows)
-    published = broadcast_if_small(database.distinct(target, [key]))
-    count = database.append(rows.join(published, rows[key].eqNullSafe(published[key]), "left_anti"), target)
+    store.create(target, like=rows)
+    published = broadcast_if_small(store.distinct(target, [key]))
+    count = store.append(rows.join(published, rows[key].eqNullSafe(published[key]), "left_anti"), target)
     log.info("Published %d rows of %s to %s.", count, name, target)
     return count

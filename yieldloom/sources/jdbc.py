@@ -1,4 +1,4 @@
-"""Reading and writing the tables of a relational database over JDBC."""
+"""Reading and writing the tables of an SQL store over JDBC."""
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldloom.operators.joins import Measured
 
 STAGING_ATTEMPTS = 3
-# Connections in use at once, and rows per round trip. The options of a database may override them.
+# Connections in use at once, and rows per round trip. The options of an SQL store may override them.
 DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "batchsize": "10000"}
 
 
 @dataclass(frozen=True)
-class Database:
+class JdbcStore:
     """``options`` are those of Spark's JDBC source: ``url``, and usually ``user`` and ``password``.
 
     Table names are passed on as SQL, so they may be qualified or quoted and must come from a trusted source.
@@ -35,7 +35,7 @@ class Database:
         return self._load(table, partitionColumn=split_by, lowerBound=str(low or 0), upperBound=str(high or 0))
 
     def distinct(self, table: str, columns: Sequence[str]) -> DataFrame:
-        """The distinct values of some columns, worked out by the database."""
+        """The distinct values of some columns, worked out by the SQL store."""
         return self._load(f"(SELECT DISTINCT {self._quoted(table, columns)} FROM {table}) present").toDF(*columns)
 
     def create(self, table: str, like: DataFrame) -> None:
@@ -84,7 +84,7 @@ class Database:
         return closing(java.sql.DriverManager.getConnection(self.options["url"], properties))
 
     def _quoted(self, table: str, columns: Sequence[str]) -> str:
-        """A list of column names, in the table's own spelling and the database's own quotes."""
+        """A list of column names, in the table's own spelling and the SQL store's own quotes."""
         spellings = {name.lower(): name for name in self.columns(table)}
         with self._connection() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
