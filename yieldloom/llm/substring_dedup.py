@@ -32,12 +32,13 @@ from yieldloom.sources.scratch import checkpointed
 DEDUPLICATED = pa.schema({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
 
 _MINIMISER_WORDS = 3
-# One document in so many is read ahead to size the buckets. That steers the balance, never the result.
+# One document in so many, and more of the long ones, are read ahead to size the buckets. That steers the
+# balance, never the result.
 _SURVEY_STEP = 64
 # Bounds the broadcast of frequent minimisers. Every other one then has under 1/500,000 of the windows.
 _MAX_HOT_MINIMISERS = 500_000
 
-_LOADS = pa.schema({"minimiser": pa.int64(), "windows": pa.int64()})
+_LOADS = pa.schema({"minimiser": pa.int64(), "windows": pa.float64()})
 _PARCELS = pa.schema({"bucket": pa.int64(), "strings": pa.binary(), "places": pa.binary(), "settled": pa.binary()})
 _SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()})
 
@@ -115,19 +116,21 @@ def _plan_routing(texts: DataFrame, width: int, windows_per_bucket: int) -> Rout
     """Choose the number of buckets, and the minimisers that would fill a twentieth of one on their own."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        for _, batch in text_slices(batches):
+        for rows, batch in text_slices(batches):
             words = Words(batch)
-            keys, counts = np.unique(minimisers(words, words.windows(width), width), return_counts=True)
-            yield {"minimiser": keys.view(np.int64), "windows": counts * _SURVEY_STEP}
-
+            firsts = words.windows(width)
+            keys, kinds = np.unique(minimisers(words, firsts, width), return_inverse=True)
+            weights = 1 / rows["chance"].to_numpy()[words.text_of[firsts]]
+            yield {"minimiser": keys.view(np.int64), "windows": np.bincount(kinds, weights)}
+
+    chance = F.least(F.greatest(F.octet_length("text") / MEGABYTE, F.lit(1 / _SURVEY_STEP)), F.lit(1.0))
+    drawn = texts.withColumn("chance", chance).where(F.pmod(F.xxhash64("doc_id"), 2**20) / 2**20 < F.col("chance"))
+    loads = map_batches(drawn, count, _LOADS).groupBy("minimiser").agg(F.sum("windows").alias("windows"))
     size = Observation()
-    measured = texts.observe(size, F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n_bytes"))
-    surveyed = map_batches(measured.where(F.pmod(F.xxhash64("doc_id"), _SURVEY_STEP) == 0), count, _LOADS)
-    loads = surveyed.groupBy("minimiser").agg(F.sum("windows").alias("windows"))
+    loads = loads.observe(size, F.coalesce(F.sum("windows"), F.lit(0.0)).alias("windows"))
     heavy = checkpointed(loads.where(F.col("windows") > windows_per_bucket / 20))
     hot = heavy.orderBy(F.desc("windows"), "minimiser").limit(_MAX_HOT_MINIMISERS).toArrow()["minimiser"]
-    # Prose has about one window for every six bytes.
-    n_buckets = max(math.ceil(size.get["n_bytes"] / 6 / windows_per_bucket), 8 * shuffle_partitions(texts.sparkSession))
+    n_buckets = max(math.ceil(size.get["windows"] / windows_per_bucket), 8 * shuffle_partitions(texts.sparkSession))
     return Routing(width, n_buckets, hot.to_numpy().view(np.uint64))
 
 
