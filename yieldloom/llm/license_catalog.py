@@ -28,7 +28,7 @@ NORMAL_FORM = (
 )
 
 # Every wording of a known sentence holds one of these, so text without any needs no closer look.
-CUES = ("licen", "under", "rights", "permission", "redistribut", "software", "warranty", "endorse", "domain")
+CUES = ("licen", "under", "rights", "permission", "redistribut", "software", "domain")
 
 # The telling words of sentences in the standard texts and notices of common licences.
 STANDARD_SENTENCES = {
