@@ -4,6 +4,8 @@ Variants keep what the feeds rely on and plain text loses: the difference betwee
 and a null one, and between the number 200 and the text "200".
 """
 
+import json
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,8 @@ from yieldloom.functions.times import iso_text
 QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 NON_FINITE = "NaN|-?Infinity"
 LARGEST_NUMBER = 1e308
+# What Spark's JSON parser and its variants can hold: levels of nesting, characters of a key, and bytes.
+MAX_DEPTH, MAX_KEY_LENGTH, MAX_BYTES = 999, 50_000, 2**27
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -24,12 +28,13 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 def parse(text: Column, single_quotes: bool = False) -> Column:
     """JSON text as a variant, or null if it is not exactly one valid value.
 
-    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are valid. Call ``accept_repeated_keys`` first.
+    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are valid. Text that ``is_too_large`` also gives null.
+    Call ``accept_repeated_keys`` first.
     """
     # Spark stops reading after the first value. Wrapped in a list that ends with its own hash, the
     # text yields that hash as the second element only if nothing trails the value.
     seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    wrapped = F.concat(F.lit("["), short_numbers(text), F.lit(","), seal, F.lit("]"))
     parsed = F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": str(single_quotes)})
     sealed = F.filter(F.array(parsed), lambda values: F.get(values, 1).try_cast("string") == seal)
     # Spark's parser also takes bare +INF, -INF and +Infinity.
@@ -38,6 +43,36 @@ def parse(text: Column, single_quotes: bool = False) -> Column:
     return F.when(~misspelt, F.get(F.get(sealed, 0), 0))
 
 
+def short_numbers(text: Column) -> Column:
+    """JSON text with each number of hundreds of digits spelled as its nearest double.
+
+    Spark's parser rejects a whole text for one number of over 1,000 digits, and reads shorter ones as doubles.
+    """
+    long_run, number = r"(?<!\d)\d{330}", r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+
+    def respelled(piece: Column) -> Column:
+        double = F.replace(piece.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+        return F.when(piece.rlike(number) & piece.rlike(long_run), double).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(rf'{QUOTED}|[-+.\w]++|[^-+.\w"]++|"'), 0)
+    return F.when(text.rlike(long_run), F.array_join(F.transform(pieces, respelled), "")).otherwise(text)
+
+
+def is_too_large(text: Column) -> Column:
+    """Whether text is one whole list or object, by its brackets, that is beyond what Spark can hold."""
+    brackets = F.regexp_replace(text, rf'(?:{QUOTED}|[^"\[\]{{}}]++)++', "")
+
+    def step(before: Column, bracket: Column) -> Column:
+        depth = before[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(before[1], depth))
+
+    long_key = text.rlike(rf'\A(?:[^"]++|"(?:[^"\\]|\\.){{0,{MAX_KEY_LENGTH}}}+"|{QUOTED}(?!\s*+:))*+{QUOTED}')
+    # A variant of many small values takes several times the bytes of its text.
+    oversized = long_key | (F.octet_length(text) > MAX_BYTES // 8)
+    start = F.array(F.lit(0), F.lit(0))
+    return F.aggregate(F.split(brackets, ""), start, step, lambda end: (end[0] == 0) & ((end[1] > MAX_DEPTH) | oversized))
+
+
 def members(value: Column, path: str = "$", kind: str = "variant") -> Column:
     """The object at ``path`` as a map to values of type ``kind``; null if it is no object."""
     return F.try_variant_get(value, path, f"map<string,{kind}>")
@@ -109,6 +144,11 @@ def is_truthy(value: Column) -> Column:
     return F.coalesce(truthy, F.lit(False))
 
 
+def literal(value: dict | list, schema: str) -> Column:
+    """A nested constant. As JSON it crosses to the JVM in one call, and the optimiser parses it once."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def strict_json(value: Column) -> Column:
     """JSON text with null members written out. Pass typed values through ``json_ready`` first."""
     return F.to_json(value, {"ignoreNullFields": "false"})

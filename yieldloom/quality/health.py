@@ -82,7 +82,8 @@ def feed_health_report(
     """Report for every expected feed, or just one, whether it was heard from recently, also as a JSON file."""
     replies = read_table(spark, data_dir, "feed_replies")
     report = checkpointed(freshness(replies, as_of, max_age, [feed] if feed else FEEDS))
-    Location(spark, report_path or f"{fresh_path(spark, 'health')}/report.json").write_text(report_json(report))
+    report_file = Location(spark, report_path or f"{fresh_path(spark, 'health')}/report.json")
+    report_file.write_text(report_json(report), replace=True)
     return report
 
 

@@ -24,20 +24,29 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to it and sorted."""
-        depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._path_class(self._handle, pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        depth, java = pattern.count("/") + 1, self.spark._jvm
+        matches = self._system.globStatus(self._path_class(self._handle, pattern))
+        if not matches:
+            return []
+        # Joined in the JVM, any number of paths costs one call.
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(java, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create a small file. An existing file is an error and stays as it is."""
-        stream = self._system.create(self._handle, False)
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._system.getContentSummary(self._handle).getLength()
+
+    def write_bytes(self, content: bytes, replace: bool = False) -> None:
+        """Create a small file. Unless it is to be replaced, an existing file is an error and stays as it is."""
+        stream = self._system.create(self._handle, replace)
         try:
             stream.write(content)
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        self.write_bytes(text.encode())
+    def write_text(self, text: str, replace: bool = False) -> None:
+        self.write_bytes(text.encode(), replace)
 
     def read_bytes(self) -> bytes:
         """The whole of a small file."""
@@ -59,3 +68,9 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._system.delete(self._handle, True)
+
+    def move_to(self, target: Location) -> None:
+        """Make the finished folder appear at a path that does not exist yet."""
+        self._system.mkdirs(target._handle.getParent())
+        if target.exists() or not self._system.rename(self._handle, target._handle):
+            raise OSError(f"{self.path} cannot be moved to {target.path}.")
