@@ -117,3 +117,11 @@ def test_equal_pools_share_a_segment(spark, distinct):
     pools = facts(spark, "pool_metrics", [{"pool_id": str(n), "pools_apr": rate} for n, rate in enumerate(rates)])
     kinds = segments.segmented(segments.pool_levels(pools)).select("fee_level", "segment").distinct()
     assert values(kinds, "segment") == list(range(distinct))
+
+
+def test_two_rare_and_distant_kinds_get_their_own_segments(spark):
+    noise = {name: F.abs(F.hash("id", F.lit(name)) / 2**31) / 100 for name in segments.LEVELS}
+    kinds = zip(segments.LEVELS, ("id % 2 = 0 AND id >= 8", "id < 4", "id BETWEEN 4 AND 7"), strict=True)
+    columns = ((noise[name] + F.expr(f"if({kind}, 9, 0)")).alias(name) for name, kind in kinds)
+    grouped = segments.segmented(spark.range(60_000).select(F.col("id").cast("string").alias("pool_id"), *columns))
+    assert values(grouped.groupBy("segment").count(), "count") == [4, 4, 29_996, 29_996]

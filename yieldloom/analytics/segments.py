@@ -1,25 +1,26 @@
 """Grouping pools into kinds with k-means.
 
 MLlib seeds k-means from samples that depend on the partitioning, so the same pools could be grouped
-differently from run to run. Here the seeds come from the points with the least hashes, which no layout
-affects, and every step after that is an aggregate over all pools.
+differently from run to run. Here every draw comes from a hash of the pool ids, which no layout affects.
+Every step, seeding included, is one aggregate over all pools, shared by several attempts.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldloom.functions.documents import literal
 from yieldloom.functions.numbers import finite
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import checkpointed
 
 LEVELS = {"volume_level": "volume_usd_24h", "fee_level": "pools_apr", "farm_level": "farming_apr"}
 AXES = [f"scaled_{name}" for name in LEVELS]
-SEED_POINTS = 2_000
-SEED_ATTEMPTS = 10
-MAX_STEPS = 100
-# The grouping has settled once no more than this share of the pools changes segment in a step.
-SETTLED = 0.002
+ATTEMPTS = 8
+# A grouping has settled once no more than this share of the pools would change segment in the next step.
+# The attempts are compared when they have roughly settled, and only the best one goes on.
+ROUGHLY_SETTLED, SETTLED = 0.02, 0.002
+
+Centres = list[list[float]]
 
 
 def pool_levels(pools: DataFrame) -> DataFrame:
@@ -39,78 +40,76 @@ def _standardised(levels: DataFrame) -> DataFrame:
     return levels.withColumns(axes)
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The ``segment`` whose centre is nearest, and the squared ``distance`` to it."""
-
-    def distance(centre: list[float]) -> Column:
-        offsets = [F.col(axis) - value for axis, value in zip(AXES, centre, strict=True)]
-        return sum(offset * offset for offset in offsets).alias("distance")
-
-    options = (F.struct(distance(centre), F.lit(n).alias("segment")) for n, centre in enumerate(centres.tolist()))
-    return F.array_min(F.array(*options))
-
-
-def _seeds(points: DataFrame, count: int) -> np.ndarray:
-    """Starting centres: the best of several k-means++ runs on a bounded set of distinct, weighted points."""
-    picked = points.groupBy(*AXES).agg(F.count("*"), F.min(F.xxhash64("pool_id")).alias("rank"))
-    rows = picked.orderBy("rank", *AXES).drop("rank").take(SEED_POINTS)
-    table = np.array(rows, dtype=float).reshape(-1, len(AXES) + 1)
-    places, weights = table[:, :-1], table[:, -1]
-    if len(places) <= count:
-        return places
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((places[:, None] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = places[[random.integers(len(places))]]
-        while len(centres) < count:
-            odds = distances(centres).min(axis=1) * weights
-            centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
-        for _ in range(MAX_STEPS):
-            before, segments = centres.copy(), distances(centres).argmin(axis=1)
-            for segment in np.unique(segments):
-                centres[segment] = np.average(places, axis=0, weights=weights * (segments == segment))
-            if np.array_equal(before, centres):
-                break
-        return centres
-
-    return min((attempt() for _ in range(SEED_ATTEMPTS)), key=lambda centres: distances(centres).min(axis=1) @ weights)
-
-
-def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps over all points, until the grouping has settled and no segment is empty."""
-    before = F.lit(-1)
-    for _ in range(MAX_STEPS):
-        nearest = _nearest(centres)
-        segments = (
-            points.withColumn("segment", nearest["segment"])
-            .groupBy("segment")
-            .agg(
-                F.array(*map(F.avg, AXES)).alias("mean"),
-                F.count("*").alias("size"),
-                F.count_if(F.col("segment") != before).alias("arrivals"),
-            )
-            .collect()
-        )
-        empty = set(range(len(centres))) - {row.segment for row in segments}
-        if not empty and sum(row.arrivals for row in segments) <= SETTLED * sum(row.size for row in segments):
-            break
-        before, centres = nearest["segment"], centres.copy()
-        for row in segments:
-            centres[row.segment] = np.round(row.mean, 10)
-        if empty:
-            centres[min(empty)] = points.orderBy(nearest["distance"].desc(), *AXES).select(*AXES).first()
-    return centres
+def _nearest(centres: Column, count: int) -> Column:
+    """Among up to ``count`` centres, the ``segment`` of the nearest and the squared ``distance`` to it."""
+
+    def option(segment: int) -> Column:
+        offsets = [F.col(axis) - F.get(centres, segment)[number] for number, axis in enumerate(AXES)]
+        distance = F.coalesce(sum(offset * offset for offset in offsets), F.lit(float("inf")))
+        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+
+    return F.array_min(F.array(*map(option, range(count))))
+
+
+def _constant(attempts: list[Centres]) -> Column:
+    return literal(attempts, "array<array<array<double>>>")
+
+
+def _seeds(points: DataFrame, count: int) -> list[Centres]:
+    """Starting centres for each attempt by k-means++; fewer than ``count`` if there are no more distinct points.
+
+    The pool with the greatest squared distance over an exponential draw is a choice in proportion to that
+    distance. The first attempt simply takes the farthest pool, which finds even the rarest kind.
+    """
+    attempts, distance = [[] for _ in range(ATTEMPTS)], _nearest(F.col("centres"), count)["distance"]
+    for step in range(count):
+        uniform = (F.shiftrightunsigned(F.xxhash64("pool_id", "attempt", F.lit(step)), 12) + 0.5) / 2.0**52
+        claim = (distance if step else F.lit(1.0)) / F.when(F.col("attempt") > 0, -F.log(uniform)).otherwise(1.0)
+        rivals = points.select("*", F.posexplode(_constant(attempts)).alias("attempt", "centres"))
+        for attempt, (odds, *point) in rivals.groupBy("attempt").agg(F.max(F.struct(claim, *AXES))).collect():
+            if odds > 0:
+                attempts[attempt].append(point)
+    return attempts
+
+
+def _best_settled(points: DataFrame, attempts: list[Centres], tolerance: float) -> Centres:
+    """Take Lloyd's steps until every attempt has settled with no segment empty, and return the tightest."""
+    count, settled = len(attempts[0]), []
+    nearest, former = _nearest(F.col("centres"), count), _nearest(F.col("former"), count)
+    figures = [
+        F.array(*map(F.avg, AXES)).alias("mean"),
+        F.max(F.array("nearest.distance", *AXES)).alias("farthest"),
+        F.sum("nearest.distance").alias("cost"),
+        F.count("*").alias("size"),
+        F.count_if(F.col("nearest.segment") != former["segment"]).alias("arrivals"),
+    ]
+    moving = [([], centres) for centres in attempts]
+    while moving:
+        formers, attempts = map(list, zip(*moving, strict=True))
+        rivals = points.select(*AXES, F.posexplode(_constant(attempts)).alias("attempt", "centres"))
+        placed = rivals.withColumns({"nearest": nearest, "former": _constant(formers)[F.col("attempt")]})
+        results, moving = sorted(placed.groupBy("attempt", "nearest.segment").agg(*figures).collect()), []
+        for attempt, (before, centres) in enumerate(zip(formers, attempts, strict=True)):
+            segments = [row for row in results if row.attempt == attempt]
+            means = [[round(value, 10) for value in row.mean] for row in segments]
+            is_calm = sum(row.arrivals for row in segments) <= tolerance * sum(row.size for row in segments)
+            if len(segments) < count:
+                # An empty segment starts again from the pool that fits worst.
+                moving.append(([], [*means, max(row.farthest for row in segments)[1:]]))
+            elif before and is_calm:
+                settled.append((float(f"{sum(row.cost for row in segments):.8g}"), before))
+            else:
+                moving.append((centres, means))
+    return min(settled)[1]
 
 
 def segmented(levels: DataFrame, count: int = 4) -> DataFrame:
     """Add to each pool's levels its ``segment``, from 0 to ``count - 1``."""
     points = _standardised(checkpointed(levels))
-    seeds = _seeds(points, count)
-    segment = _nearest(_refined(points, seeds))["segment"] if len(seeds) else F.lit(0)
-    return points.select(*levels.columns, segment.alias("segment"))
+    centres, *_ = attempts = _seeds(points, count)
+    if len(centres) == count:
+        centres = _best_settled(points, [_best_settled(points, attempts, ROUGHLY_SETTLED)], SETTLED)
+    return points.select(*levels.columns, _nearest(_constant([centres])[0], count)["segment"].alias("segment"))
 
 
 def pool_segments(spark: SparkSession, data_dir: str) -> DataFrame:
