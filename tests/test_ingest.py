@@ -1,6 +1,7 @@
 """What the ingest jobs store, what they set aside, and how they resume."""
 
 import json
+import math
 
 import pytest
 
@@ -11,7 +12,7 @@ from yieldloom.feeds.yields import FARMED_IDS
 from yieldloom.plain_sql import statement
 from yieldloom.plans import ingest
 from yieldloom.plans.all_jobs import all_jobs_run, run_all
-from yieldloom.plans.ledger import batch_inventory
+from yieldloom.plans.ledger import batch_inventory, last_ledger_hash
 from yieldloom.sources.registry import PRICED_ID_BOUND
 from yieldloom.sources.warehouse import Warehouse
 
@@ -21,7 +22,7 @@ def set_aside(warehouse):
 
 
 def site_polls(spark, rates):
-    return replies(spark, *(reply("site", batch, {"DOT": {"apy": apy}}) for batch, apy in rates.items()))
+    return replies(spark, *(reply("site", n, {"DOT": {"apy": apy}}, reply_id=n) for n, apy in rates.items()))
 
 
 def price_poll(batch, **prices):
@@ -54,6 +55,8 @@ def test_a_backfill_stores_a_late_poll_and_the_return_that_it_had_hidden(spark,
     ingest.ingest_staking(site_polls(spark, {5: 7}), warehouse)
     assert values(warehouse.read("site_metrics"), "batch_id", "apy") == [(1, 5), (2, 6), (3, 5), (4, 7)]
     assert values(warehouse.read("batch_ledger"), "batch_id") == [1, 2, 3, 4]
+    assert values(last_ledger_hash(spark, warehouse.root), "batch_id") == [4]
+    assert set_aside(warehouse) == [(5, "unchanged")]
 
 
 def test_the_order_of_assets_is_content_but_that_of_fields_is_not(spark, warehouse):
@@ -134,23 +137,26 @@ def test_a_malformed_pool_is_set_aside_alone(spark, warehouse):
     assert (stored[0]["volume_usd_24h"], stored[0]["fees_usd_24h"]) == (200, 2)
     assert None not in stored[0].values()
     assert values(warehouse.read("set_aside"), "batch_id", "entry", "reason") == [(1, "2", "bad_tick")]
+    assert json.loads(*values(warehouse.read("set_aside"), "content")) == pool | {"tick": "n/a"}
 
 
-def test_quotes_pass_through_the_price_gate(spark, data_dir):
+def test_quotes_pass_through_the_price_gate_or_are_set_aside(spark, data_dir, warehouse):
     quotes, expected, last = run_sql(statement("quote_prices"), data_dir), [], None
-    lines = by_hand.Replies(data_dir).lines()
+    lines, attempts = by_hand.Replies(data_dir).lines(), by_hand.table(data_dir, "swap_quotes")
     for batch in sorted({quote["batch_id"] for quote in quotes}):
         poll = {quote["asset_id"]: quote for quote in quotes if quote["batch_id"] == batch}
         rows = [line | {"price_usdt": poll[line["asset_id"]]["price"]} for line in lines if line["asset_id"] in poll]
         if rows and rows != last:
-            last, time = rows, min(quote["quoted_at"] for quote in poll.values()).replace(microsecond=0)
-            expected += [{"batch_id": batch} | row | {"created_at": time} for row in rows]
-    assert_same(ingest.quote_price_ingest(spark, data_dir), expected)
+            last, time = rows, min(quote["quoted_at"] for quote in attempts if quote["batch_id"] == batch)
+            expected += [{"batch_id": batch} | row | {"created_at": time.replace(microsecond=0)} for row in rows]
+    assert_same(ingest.quote_price_ingest(spark, data_dir, warehouse), expected)
+    dropped = set(values(attempts, "batch_id", "asset_id")) - set(values(quotes, "batch_id", "asset_id"))
+    assert values(warehouse.read("set_aside").where("feed = 'quotes'"), "batch_id", "entry") == sorted(dropped)
 
 
-def unified_after_ingest(data_dir, folder):
-    """The unified rows of the stored history with the facts of all replies appended by hand."""
-    landed = by_hand.Replies(data_dir)
+def unified_after_ingest(data_dir, folder, last_batch=math.inf):
+    """The unified rows of the stored history with the facts of the polls up to one appended by hand."""
+    landed = by_hand.Replies(data_dir, lambda row: row["batch_id"] <= last_batch)
     stored = {row["batch_id"] for row in landed.staking_ingest()}
     new = {
         "site_metrics": [row for row in landed.site_flatten() if row["batch_id"] in stored],

@@ -3,12 +3,15 @@
 import json
 import math
 import re
+from decimal import Decimal
 
 from tests.helpers import assert_same, at, facts, records, replies, reply, run_sql, values
+from yieldloom.feeds.site import deep_clean_json, site_flatten
 from yieldloom.plain_sql import statement
 from yieldloom.quality.batches import YIELD_CONTENT, batch_fingerprint, sort_by_sign, stored_fingerprints
 from yieldloom.quality.health import feed_health_report, freshness
-from yieldloom.quality.replies import unusable
+from yieldloom.quality.replies import reply_quarantine, unusable
+from yieldloom.sources.inputs import table_path
 
 
 def test_batches_share_a_hash_exactly_when_they_are_equal(spark, data_dir):
@@ -50,7 +53,29 @@ def test_a_feed_is_stale_from_exactly_the_age_limit(spark):
     assert values(report, "feed", "age_seconds", "status") == expected
 
 
-def test_a_stale_feed_does_not_fail_the_report(spark, odd_dir, tmp_path):
+def test_a_stale_feed_does_not_fail_the_refreshed_report(spark, odd_dir, tmp_path):
     path = tmp_path / "health.json"
+    feed_health_report(spark, odd_dir, report_path=str(path))
     assert len(records(feed_health_report(spark, odd_dir, at(10_000), feed="site", report_path=str(path)))) == 1
     assert json.loads(path.read_text()) == {"status": "ok", "checks": {"site": "failed"}}
+
+
+def test_valid_bodies_beyond_the_parser_are_read_or_reported_as_too_large(spark, tmp_path):
+    digits, deep = "1" * 1_001, "[" * 1_001 + "]" * 1_001
+    bodies = [
+        f'{{"A": {{"tvl": -{digits}, "apy": 0.{digits}, "note": "{digits}"}}}}',
+        f'{{"A": {deep}}}',
+        json.dumps({"A": {"k" * 50_001: 1}}),
+        json.dumps({"B": {"k" * 50_000: "v" * 50_001}}),
+        f'{{"A": {deep}',
+        f'{{"A": 0{digits}}}',
+        json.dumps({"A": "v" * 50_001}) + ",",
+    ]
+    landed = replies(spark, *(reply("site", n, body) for n, body in enumerate(bodies)))
+    landed.write.parquet(table_path(tmp_path, "feed_replies"))
+    reasons = [(1, "too_large"), (2, "too_large"), (4, "bad_json"), (5, "bad_json"), (6, "bad_json")]
+    assert values(reply_quarantine(spark, tmp_path), "batch_id", "reason") == reasons
+    flat = values(site_flatten(spark, tmp_path), "asset", "tvl", "apy")
+    assert flat == [("A", None, Decimal("0.111111")), ("B", None, None)]
+    (_, clean_body, *counts), _ = values(deep_clean_json(spark, tmp_path), "batch_id", "clean_body", "n_leaves", "n_replaced")
+    assert (json.loads(clean_body), counts) == ({"A": {"tvl": None, "apy": 1 / 9, "note": digits}}, [3, 1])

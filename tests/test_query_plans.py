@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from yieldloom.analytics.pool_hours import pool_daily_volume, pool_delta_24h
 from yieldloom.analytics.positions import liquidity_depth, pool_reserves, position_amounts, position_changes
 from yieldloom.analytics.yields import yield_price_asof
-from yieldloom.feeds.pools import position_decode
+from yieldloom.feeds.pools import pool_entries, position_decode
+from yieldloom.feeds.replies import SERVICE_FEEDS, for_ingest, of_feed, split_retries
 from yieldloom.feeds.site import deep_clean_json, site_field_types, site_flatten
 from yieldloom.feeds.staking import staking_decode
 from yieldloom.operators.latest import first_per_group, latest_batch
@@ -41,7 +42,21 @@ def test_the_latest_batch_is_selected_in_the_scan(spark, sample_dir, plan):
 def test_a_decoder_reads_only_its_feed_and_validates_each_body_once(spark, sample_dir, plan, job):
     text = plan(job(spark, sample_dir))
     assert "EqualTo(feed," in text
-    assert text.count("from_json(ArrayType(VariantType") == 1
+    assert text.count("from_json(ArrayType(VariantType") <= len(re.findall(r"ReadSchema: .*body:string", text)) <= 2
+
+
+def test_only_the_bodies_of_repeated_requests_are_shuffled(spark, sample_dir, plan):
+    standing, _ = split_retries(read_table(spark, sample_dir, "feed_replies"))
+    steps = plan(standing).split("\n\n")[0].split("Union")[1].splitlines()
+    single, repeated = ("".join(step for step in steps if step.startswith("   :") == first) for first in (True, False))
+    assert "LeftAnti" in single and not re.search(r"\b(Exchange|Sort)", single)
+    assert re.search(r"\bExchange.*BroadcastHashJoin Inner.*Scan parquet", repeated)
+
+
+def test_within_an_ingest_a_decoder_reads_only_its_feed_and_no_bodies(spark, sample_dir, plan, tmp_path):
+    landed = of_feed(read_table(spark, sample_dir, "feed_replies"), *SERVICE_FEEDS["pools"])
+    text = plan(pool_entries(for_ingest(landed, "pools", str(tmp_path / "replies"))))
+    assert re.search(r"PartitionFilters: .*= pools", text) and "body:string" not in text
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.feeds.replies import (
     REQUEST,
+    flawed_entries,
     good_body,
     of_feed,
     parsed_replies,
@@ -43,6 +44,7 @@ REQUIRED_COLUMNS = (
     "fees_usd_current",
 )
 HISTORY_COLUMNS = ("volume_usd_24h_ago", "fees_usd_24h_ago")
+POSITION_COLUMNS = ("tick_lower", "tick_upper", "liquidity", "sqrt_price", "token0_decimals", "token1_decimals")
 
 
 def pool_entries(parsed: DataFrame) -> DataFrame:
@@ -80,25 +82,18 @@ def pool_entries(parsed: DataFrame) -> DataFrame:
     return typed.withColumn("flaw", flaw).drop("has_history")
 
 
-def sound_pools(entries: DataFrame) -> DataFrame:
-    """The entries without a flaw."""
+def sound_entries(entries: DataFrame) -> DataFrame:
+    """The pools or positions without a flaw."""
     return entries.where(F.isnull("flaw")).drop("flaw")
 
 
-def malformed_pools(entries: DataFrame) -> DataFrame:
-    """The entries with a flaw, to be set aside one by one while the rest of their poll is stored."""
-    return entries.where(F.isnotnull("flaw")).selectExpr(
-        "'pools' AS feed",
-        "batch_id",
-        "request_key",
-        "CAST(pos AS STRING) AS entry",
-        "'bad_' || flaw AS reason",
-        "pool_id AS content",
-    )
+def malformed_entries(parsed: DataFrame, feed: str, entries: DataFrame) -> DataFrame:
+    """The pools or positions with a flaw, to be set aside one by one while the rest of their poll is stored."""
+    return flawed_entries(parsed, feed, entries.where(F.isnotnull("flaw")).withColumn("reason", F.expr("'bad_' || flaw")))
 
 
-def position_rows(parsed: DataFrame) -> DataFrame:
-    """One row per listed position. The first position's view of the pool applies to its whole reply."""
+def position_entries(parsed: DataFrame) -> DataFrame:
+    """One row per listed position, with its ``flaw`` if any. The first one's view of the pool applies to all."""
     document = F.col("document")
 
     def pool_state(path: str) -> Column:
@@ -110,11 +105,10 @@ def position_rows(parsed: DataFrame) -> DataFrame:
         "token1_decimals": parse_int(pool_state("token1.decimals")),
     }
     listed = documents.elements(document, "$.data.positions", POSITION)
-    return (
+    typed = (
         of_feed(parsed, "positions")
         .withColumns(state)
         .select("batch_id", "request_key", *state, F.posexplode(listed).alias("index", "entry"))
-        .where(F.isnotnull("entry"))
         .select(
             "batch_id",
             "request_key",
@@ -124,8 +118,15 @@ def position_rows(parsed: DataFrame) -> DataFrame:
             parse_int(F.col("entry.tickUpper.tickIdx")).alias("tick_upper"),
             parse_double(F.col("entry.liquidity")).alias("liquidity"),
             *state,
+            F.isnotnull("entry").alias("is_object"),
         )
     )
+    return typed.withColumn("flaw", F.coalesce(*(F.when(F.isnull(name), name) for name in POSITION_COLUMNS)))
+
+
+def position_rows(entries: DataFrame) -> DataFrame:
+    """The entries that are objects at all, with null for whatever cannot be read."""
+    return entries.where("is_object").drop("is_object", "flaw")
 
 
 def pool_aprs(parsed: DataFrame) -> DataFrame:
@@ -188,14 +189,16 @@ def pool_rows(pools: DataFrame, positions: DataFrame, aprs: DataFrame) -> DataFr
 def pool_decode(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Unnest all landed pool replies into typed rows, setting malformed pools aside one by one."""
     replies = read_table(spark, data_dir, "feed_replies")
-    entries = checkpointed(pool_entries(parsed_replies(replies, "pools")))
-    (warehouse or Warehouse.fresh(spark)).set_aside("pool_decode", malformed_pools(entries))
-    return with_poll_time(sound_pools(entries), poll_times(replies))
+    parsed, warehouse = parsed_replies(replies, "pools"), warehouse or Warehouse.fresh(spark)
+    entries = checkpointed(pool_entries(parsed))
+    unreported = warehouse.table("set_aside").new_batches(entries, "pool_decode")
+    warehouse.set_aside("pool_decode", malformed_entries(parsed, "pools", unreported))
+    return with_poll_time(sound_entries(entries), poll_times(replies))
 
 
 def position_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest all landed position replies into tick bounds, liquidity and the state of their pool."""
-    return position_rows(parsed_replies(read_table(spark, data_dir, "feed_replies"), "positions"))
+    return position_rows(position_entries(parsed_replies(read_table(spark, data_dir, "feed_replies"), "positions")))
 
 
 def pool_apr_decode(spark: SparkSession, data_dir: str) -> DataFrame:

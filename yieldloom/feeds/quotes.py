@@ -32,17 +32,22 @@ def assess_quotes(quotes: DataFrame, quote_asset: str = QUOTE_ASSET, decimals: i
     return last.withColumn("price", price).withColumn("reason", reason)
 
 
-def as_price_replies(assessed: DataFrame) -> DataFrame:
-    """Usable quotes as replies of the price feed, one per asset, so that they pass through its checks."""
-    record = F.struct(F.col("asset_id").alias("assetId"), "price")
-    return assessed.where(F.isnull("reason")).select(
-        F.col("quote_id").alias("reply_id"),
-        F.lit("prices").alias("feed"),
+def usable_prices(assessed: DataFrame) -> DataFrame:
+    """The usable quotes in the layout of decoded price replies."""
+    usable = assessed.where(F.isnull("reason"))
+    return usable.selectExpr("batch_id", "asset_id", "price AS price_usdt", "CAST(NULL AS STRING) AS fault")
+
+
+def dropped_quotes(assessed: DataFrame) -> DataFrame:
+    """The quotes that give no price, to be set aside with what they said."""
+    return assessed.where(F.isnotnull("reason")).selectExpr(
+        "'entry' AS level",
+        "'quotes' AS feed",
         "batch_id",
-        F.col("quoted_at").alias("fetched_at"),
-        F.col("asset_id").alias("request_key"),
-        F.lit(200).alias("status"),
-        F.to_json(F.array(record)).alias("body"),
+        "quote_id AS reply_id",
+        "asset_id AS entry",
+        "reason",
+        "coalesce(failure, amount_out) AS content",
     )
 
 

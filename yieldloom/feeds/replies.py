@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from yieldloom.functions import documents
 from yieldloom.functions.numbers import parse_double
 from yieldloom.functions.times import whole_seconds
-from yieldloom.operators.joins import broadcast_if_small
+from yieldloom.operators.joins import Measured, broadcast_if_small
 from yieldloom.operators.latest import last_per_key
-from yieldloom.sources.scratch import checkpointed
+from yieldloom.sources.scratch import written
 
 REQUEST = ("feed", "batch_id", "request_key")
 
@@ -51,13 +51,8 @@ def succeeded() -> Column:
 
 
 def poll_times(replies: DataFrame) -> DataFrame:
-    """Each poll's ``created_at``, its earliest reply of any feed to the second, ready to be joined.
-
-    A column per service says whether the poll has any reply of that service.
-    """
-    services = (F.bool_or(F.col("feed").isin(*feeds)).alias(service) for service, feeds in SERVICE_FEEDS.items())
-    times = replies.groupBy("batch_id").agg(whole_seconds(F.min("fetched_at")).alias("created_at"), *services)
-    return broadcast_if_small(times)
+    """Each poll's ``created_at``, its earliest reply of any feed to the second, ready to be joined."""
+    return broadcast_if_small(replies.groupBy("batch_id").agg(whole_seconds(F.min("fetched_at")).alias("created_at")))
 
 
 def with_poll_time(rows: DataFrame, times: DataFrame) -> DataFrame:
@@ -65,9 +60,23 @@ def with_poll_time(rows: DataFrame, times: DataFrame) -> DataFrame:
     return rows.join(times.select("batch_id", "created_at"), "batch_id").select(*rows.columns, "created_at")
 
 
-def standing_replies(replies: DataFrame) -> DataFrame:
-    """The last reply to each request, once."""
-    return last_per_key(replies, REQUEST, ["reply_id"])
+def split_retries(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last reply to each request, and the replies that those supersede; each of them once.
+
+    The requests with several rows are found from the narrow columns. While they are few enough to be
+    broadcast, only their own bodies are shuffled.
+    """
+    counts = replies.groupBy(*REQUEST).agg(F.count("*").alias("n_rows"), F.max("reply_id").alias("last_id"))
+    repeated = Measured.of(counts.where("n_rows > 1").drop("n_rows"))
+    if not repeated.n_rows:
+        return replies, replies.limit(0)
+    requests = F.broadcast(repeated.rows) if repeated.is_small else repeated.rows
+    rivals = replies.join(requests, list(REQUEST))
+    last, earlier = (
+        last_per_key(rivals.where(rank).drop("last_id"), ["reply_id"], ["fetched_at"])
+        for rank in ("reply_id = last_id", "reply_id < last_id")
+    )
+    return replies.join(requests, list(REQUEST), "left_anti").unionByName(last), earlier
 
 
 def with_document(replies: DataFrame) -> DataFrame:
@@ -78,12 +87,13 @@ def with_document(replies: DataFrame) -> DataFrame:
 
 def parsed_replies(replies: DataFrame, *feeds: str) -> DataFrame:
     """The standing replies of some feeds with their ``document``: the input of every decoder."""
-    return with_document(standing_replies(of_feed(replies, *feeds).drop("fetched_at")))
+    standing, _ = split_retries(of_feed(replies, *feeds))
+    return with_document(standing.drop("fetched_at"))
 
 
 def good_body() -> Column:
     """A parsed reply's text if it has a document, for what only the text can tell."""
-    return F.when(F.isnotnull("document"), F.col("body"))
+    return F.when(F.isnotnull("document"), documents.short_numbers(F.col("body")))
 
 
 def good_replies(parsed: DataFrame) -> DataFrame:
@@ -114,22 +124,43 @@ def problem(*feeds: str) -> Column:
     return (
         F.when(~succeeded(), "bad_status")
         .when(F.isnull("body") | ~F.col("body").rlike(r"[^ \t\r\n]"), "empty_body")
-        .when(document.isNull(), "bad_json")
+        .when(document.isNull(), F.when(documents.is_too_large(F.col("body")), "too_large").otherwise("bad_json"))
         .when(~well_shaped, "wrong_shape")
     )
 
 
-def for_ingest(standing: DataFrame, service: str) -> DataFrame:
-    """A service's standing replies, parsed and assessed once for all of its decoders.
+def for_ingest(standing: DataFrame, service: str, path: str) -> DataFrame:
+    """A service's standing replies, parsed and assessed once and kept at ``path`` by feed.
 
-    The text of a body is kept only where it is needed again: to report it, or as a ``good_body``.
+    Each decoder then reads only its own feed and columns. The text of a body is kept only where it is
+    needed again: to report it, or as a ``good_body``.
     """
-    assessed = with_document(standing).withColumn("reason", problem(*SERVICE_FEEDS[service]))
+    assessed = with_document(standing).withColumn("reason", problem(*SERVICE_FEEDS.get(service, ())))
     needs_text = F.isnotnull("reason") | F.col("feed").isin("site", "farm_apr", "farming_apr")
-    body = F.when(needs_text, F.col("body")).alias("body")
-    return checkpointed(assessed.select(*REQUEST, "document", "reason", body))
+    # Within a list a variant is stored as it is. On its own, every key of the data would become a column.
+    columns = F.array("document").alias("document"), F.when(needs_text, F.col("body")).alias("body")
+    stored = written(assessed.select(*REQUEST, "reply_id", "reason", *columns), path, partition_by=["feed"])
+    return stored.withColumn("document", F.get("document", 0))
 
 
 def unusable_replies(assessed: DataFrame) -> DataFrame:
-    """Those of ``for_ingest`` that give no data, to be set aside."""
-    return assessed.where(F.isnotnull("reason")).select(*REQUEST, "reason", F.col("body").alias("content"))
+    """The replies that have a ``reason``, to be set aside."""
+    unusable = assessed.where(F.isnotnull("reason"))
+    return unusable.selectExpr("'reply' AS level", *REQUEST, "reply_id", "reason", "body AS content")
+
+
+def flawed_entries(parsed: DataFrame, feed: str, flaws: DataFrame) -> DataFrame:
+    """The entries of a feed's lists that ``flaws`` names by request and ``pos``, to be set aside with its ``reason``.
+
+    The flaws are brought to the replies, and not the other way round, so no document is shuffled for a few.
+    """
+    request = ["batch_id", "request_key"]
+    by_reply = broadcast_if_small(flaws.groupBy(*request).agg(F.collect_list(F.struct("pos", "reason")).alias("flaws")))
+    listed = documents.elements(F.col("document"), PAYLOADS[feed][1])
+
+    def described(flaw: Column) -> Column:
+        content = F.to_json(F.element_at("listed", flaw["pos"])).alias("content")
+        return F.struct(flaw["pos"].cast("string").alias("entry"), flaw["reason"].alias("reason"), content)
+
+    flawed = of_feed(parsed, feed).join(by_reply, request).withColumn("listed", F.explode(F.array(listed)))
+    return flawed.select(F.lit("entry").alias("level"), *REQUEST, "reply_id", F.inline(F.transform("flaws", described)))

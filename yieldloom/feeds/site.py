@@ -115,12 +115,13 @@ def strict_bodies(parsed: DataFrame) -> DataFrame:
     """Each good reply as strict JSON, with its number of leaf values and of those replaced by null."""
     cleaned = good_replies(parsed).withColumn("clean_body", documents.null_non_finite(F.col("body")))
     changed = F.col("clean_body") != F.col("body")
+    reread = F.try_parse_json(documents.short_numbers(F.col("clean_body")))
     outlined = cleaned.select(
         "reply_id",
         "batch_id",
         "clean_body",
         documents.outline(F.col("document")).alias("before"),
-        F.when(changed, documents.outline(F.try_parse_json("clean_body"))).alias("after"),
+        F.when(changed, documents.outline(reread)).alias("after"),
     )
     new_nulls = F.regexp_count("after", F.lit("null")) - F.regexp_count("before", F.lit("null"))
     return outlined.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.feeds.replies import of_feed, parsed_replies, poll_times, with_poll_time
+from yieldloom.feeds.replies import flawed_entries, of_feed, parsed_replies, poll_times, with_poll_time
 from yieldloom.functions import documents
 from yieldloom.functions.names import unless_missing
 from yieldloom.functions.numbers import parse_rounded
@@ -47,6 +47,14 @@ def staking_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def malformed_tokens(parsed: DataFrame) -> DataFrame:
+    """The listed entries that are no objects, to be set aside."""
+    listed = documents.elements(F.col("document"), "$.supportedAssets", "struct<>")
+    entries = of_feed(parsed, "staking").select("batch_id", "request_key", F.posexplode(listed).alias("index", "entry"))
+    flaws = entries.where(F.isnull("entry")).withColumns({"pos": F.col("index") + 1, "reason": F.lit("no_object")})
+    return flawed_entries(parsed, "staking", flaws)
+
+
 def staking_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest all landed staking replies into typed rows, with defaults for absent fields."""
     replies = read_table(spark, data_dir, "feed_replies")

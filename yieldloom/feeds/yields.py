@@ -8,7 +8,7 @@ from yieldloom.functions import documents
 from yieldloom.functions.markets import SWAP_FEE, fee_apr
 from yieldloom.functions.numbers import parse_double, round_to_cents
 from yieldloom.operators.latest import last_per_key
-from yieldloom.schemas import YIELD_MEASURES
+from yieldloom.schemas import SET_ASIDE, YIELD_MEASURES
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.registry import NO_SYMBOL, id_number, symbol_per_id
 
@@ -20,14 +20,18 @@ FARMED_IDS = (1, 35)
 def farm_entries(parsed: DataFrame, id_range: tuple[int, int] | None = None) -> DataFrame:
     """Each poll's last entry per asset. ``farm_apr`` is null for a failed one, which keeps its ``content``."""
     listed = documents.ordered_members(good_body(), "string")
+    reply = ("batch_id", "request_key", "reply_id")
     entries = (
         of_feed(parsed, "farm_apr")
-        .select("batch_id", "request_key", F.posexplode(listed).alias("index", "entry"))
-        .selectExpr("batch_id", "request_key", "index + 1 AS pos", "entry.key AS asset_id", "entry.value AS content")
+        .select(*reply, F.posexplode(listed).alias("index", "entry"))
+        .selectExpr(*reply, "index + 1 AS pos", "entry.key AS asset_id", "entry.value AS content")
     )
     if id_range:
         entries = entries.where(id_number().between(*id_range))
-    return last_per_key(entries, ASSET, ["request_key"]).withColumn("farm_apr", parse_double(F.col("content")))
+    # Spark puts a bare non-finite number in quotes when it reads it as text.
+    as_sent = F.regexp_replace("content", rf'\A"({documents.NON_FINITE})"\z', "$1")
+    last = last_per_key(entries, ASSET, ["request_key"])
+    return last.withColumns({"farm_apr": parse_double(F.col("content")), "content": as_sent})
 
 
 def asset_statistics(parsed: DataFrame) -> DataFrame:
@@ -51,11 +55,11 @@ def asset_statistics(parsed: DataFrame) -> DataFrame:
 
 
 def yield_rows(farms: DataFrame, statistics: DataFrame, registry: DataFrame, fee: float = SWAP_FEE) -> DataFrame:
-    """Symbol, fee APR and total APR of every farmed asset; no rows at all if the registry is empty.
+    """Symbol, fee APR and total APR of every farmed asset.
 
     A missing TVL or volume counts as 0. The total is added up before anything is rounded.
     """
-    usable = farms.where(F.isnotnull("farm_apr") & F.lit(not registry.isEmpty()))
+    usable = farms.where(F.isnotnull("farm_apr"))
     # An asset has at most one row per poll here, so neither join has a hot key.
     joined = usable.join(statistics, list(ASSET), "left").join(symbol_per_id(registry), "asset_id", "left")
     return (
@@ -73,11 +77,15 @@ def yield_rows(farms: DataFrame, statistics: DataFrame, registry: DataFrame, fee
     )
 
 
-def failed_farms(farms: DataFrame) -> DataFrame:
-    """The entries without a readable APR, to be set aside."""
-    return farms.where(F.isnull("farm_apr")).selectExpr(
-        "'farm_apr' AS feed", "batch_id", "request_key", "asset_id AS entry", "'no_apr' AS reason", "content"
-    )
+def failed_farms(parsed: DataFrame, farms: DataFrame) -> DataFrame:
+    """The entries without a readable APR, to be set aside: as a ``farm_error`` if they report one."""
+    objects = documents.members(F.col("document"), kind="struct<error: variant>")
+    reported = F.map_keys(F.map_filter(objects, lambda _, entry: entry["error"].isNotNull()))
+    errors = of_feed(parsed, "farm_apr").select("reply_id", F.explode(reported).alias("asset_id"))
+    failed = farms.where(F.isnull("farm_apr"))
+    named = failed.join(errors.withColumn("reason", F.lit("farm_error")), ["reply_id", "asset_id"], "left")
+    kind = {"level": F.lit("entry"), "feed": F.lit("farm_apr"), "entry": F.col("asset_id")}
+    return named.fillna("not_a_number", ["reason"]).withColumns(kind).select(*SET_ASIDE.names)
 
 
 def farm_apr_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, StructType
 from yieldloom.functions.documents import strict_json
 from yieldloom.functions.numbers import finite
 from yieldloom.operators.joins import broadcast_if_small
+from yieldloom.operators.ordered import OrderedGroups, position
 
 
 def content_text(schema: StructType, columns: Iterable[str]) -> Column:
@@ -41,6 +42,13 @@ def fingerprints(rows: DataFrame, keys: Sequence[str], place: Column, content: C
     return digests.groupBy(*keys).agg(F.sha2(sums, 256).alias("data_hash"), F.count("*").alias("n_rows"))
 
 
+def ordered_fingerprints(rows: DataFrame, order: Sequence[str], content: Column) -> DataFrame:
+    """Per batch, the ``data_hash`` of its rows' ``content`` in ``order``. Only digests of the content are sorted."""
+    digests = rows.select("batch_id", *order, F.unhex(F.sha2(content, 256)).alias("content"))
+    numbered = OrderedGroups.by_size(digests, ["batch_id"], order).with_columns(place=position()).rows
+    return fingerprints(numbered, ["batch_id"], F.col("place"), F.hex("content")).drop("n_rows")
+
+
 def mark_repeats(batches: DataFrame, last_hash: str | None = None) -> DataFrame:
     """Flag as ``repeated`` each batch with the ``data_hash`` of the one before it.
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldloom.plans import ingest, unified
 from yieldloom.plans.ledger import import_batches
 from yieldloom.plans.upgrade import prepare_tables
-from yieldloom.session import run_together
 from yieldloom.sources.inputs import read_facts, read_table
 from yieldloom.sources.warehouse import Warehouse
 
@@ -26,13 +25,7 @@ def run_all(
     prepare_tables(warehouse)
     import_batches(warehouse, history or {})
     try:
-        run_together(
-            warehouse.spark,
-            lambda: ingest.ingest_staking(replies, warehouse),
-            lambda: ingest.ingest_yields(replies, registry, warehouse),
-            lambda: ingest.ingest_prices(replies, registry, warehouse),
-            lambda: ingest.ingest_pools(replies, warehouse),
-        )
+        ingest.ingest_all(replies, registry, warehouse)
     finally:
         current = unified.refresh(warehouse.facts(), warehouse)
     return current

@@ -1,12 +1,12 @@
 """The four ingest jobs, from landed replies to stored facts.
 
 Each takes any number of whole polls, so the same code serves a backfill and one increment of a stream.
-Each can be repeated, also after a stop at any point, without storing a batch twice. What cannot be
-used goes to the ``set_aside`` table with its reason.
+Each can be repeated, also after a stop at any point, without storing a batch twice, and accounts for
+replies that came after their poll was stored. What cannot be used goes to ``set_aside`` with its reason.
 """
 
-import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,165 +14,145 @@ from pyspark.sql import functions as F
 
 from yieldloom import schemas
 from yieldloom.feeds import pools, prices, quotes, yields
-from yieldloom.feeds.replies import (
-    SERVICE_FEEDS,
-    for_ingest,
-    of_feed,
-    poll_times,
-    standing_replies,
-    unusable_replies,
-    with_poll_time,
-)
+from yieldloom.feeds.replies import for_ingest, split_retries, unusable_replies
 from yieldloom.feeds.site import site_rows
-from yieldloom.feeds.staking import staking_rows
-from yieldloom.functions.times import iso_text
-from yieldloom.operators.batches import content_text, fingerprints, mark_repeats
+from yieldloom.feeds.staking import malformed_tokens, staking_rows
+from yieldloom.operators.batches import content_text, ordered_fingerprints
 from yieldloom.operators.frames import union_all
-from yieldloom.operators.joins import broadcast_if_small
 from yieldloom.operators.latest import RECENCY
-from yieldloom.operators.ordered import OrderedGroups, position
-from yieldloom.plans.ledger import resume_point
+from yieldloom.plans.ingest_run import NO_REGISTRY, IngestRun
 from yieldloom.session import run_together
 from yieldloom.sources.inputs import read_table
-from yieldloom.sources.scratch import checkpointed
+from yieldloom.sources.scratch import checkpointed, scratch_folder
 from yieldloom.sources.warehouse import Warehouse
 
-INGEST = "ingest"
 PAGE_ORDER = ("request_key", "pos")
-# What the ledger records about a finished staking batch besides its hash.
-LEDGER_DETAILS = {"staking": {"chain": "Bifrost", "status": "F"}}
 
 
-class ChangeGate:
-    """One run of a service that stores a poll only if it differs from the last stored one.
-
-    Normally only polls after the last stored one are decoded, and an earlier one that was never seen is
-    reported as late. A ``backfill`` decides all given polls afresh and stores those that are missing.
-    That includes a poll which looked unchanged only because the one before it had not arrived.
-    """
-
-    def __init__(self, warehouse: Warehouse, service: str, replies: DataFrame, backfill: bool):
-        self.warehouse = warehouse
-        self.service = service
-        self.ledger = warehouse.table("batch_ledger")
-        self.last = None if backfill else resume_point(warehouse, service)
-        self.is_new = F.col("batch_id") > self.last.batch_id if self.last else F.lit(True)
-        self.parsed, self.times = _prepare(replies, replies.where(self.is_new), service)
-
-    def store(
-        self, facts: Mapping[str, DataFrame], order: Sequence[str], findings: DataFrame, keep_empty: bool
-    ) -> None:
-        """Append the facts of the changed polls, report the other polls, and only then write the ledger.
-
-        ``findings`` gives the polls that have facts their ``data_hash``, and invalid ones a ``reason``.
-        """
-        verdicts = broadcast_if_small(self._verdicts(findings, keep_empty))
-        changed = verdicts.where(F.isnull("reason")).drop("reason")
-        passed_over = verdicts.where(F.isnotnull("reason")).withColumn("feed", F.lit(self.service))
-
-        def append(name: str) -> None:
-            table = self.warehouse.table(name)
-            rows = table.new_batches(facts[name].join(changed, "batch_id"), INGEST)
-            table.append_numbered(rows, INGEST, ["batch_id", *order])
-
-        report = partial(self.warehouse.set_aside, self.service, unusable_replies(self.parsed), passed_over)
-        run_together(self.warehouse.spark, report, *(partial(append, name) for name in facts))
-        entry = {"feed": self.service, **LEDGER_DETAILS.get(self.service, {})}
-        entries = changed.withColumns({name: F.lit(value) for name, value in entry.items()})
-        self.ledger.append_numbered(entries, self.service, ["batch_id"])
-        self.warehouse.record_run(self.service)
-
-    def _verdicts(self, findings: DataFrame, keep_empty: bool) -> DataFrame:
-        """One row per poll that is not in the ledger, with a ``reason`` unless it is to be stored."""
-        polls = self.times.where(F.col(self.service)).withColumn("reason", F.when(~self.is_new, "late"))
-        columns = ("created_at", "data_hash", "reason")
-        polls = union_all([polls, findings]).groupBy("batch_id").agg(*(F.max(name).alias(name) for name in columns))
-        if keep_empty:
-            polls = polls.fillna(hashlib.sha256().hexdigest(), ["data_hash"])
-        # A poll that already has a reason takes no part, and so leaves the last hash as it is.
-        polls = polls.withColumn("data_hash", F.when(F.isnull("reason"), F.col("data_hash")))
-        gated = mark_repeats(polls, self.last.last_hash if self.last else None)
-        reason = F.coalesce("reason", F.when(F.isnull("data_hash"), "empty").when(F.col("repeated"), "unchanged"))
-        entered = self.ledger.read().where(F.col("feed") == self.service)
-        return gated.withColumn("reason", reason).drop("repeated").join(entered, "batch_id", "left_anti")
-
-
-def _prepare(replies: DataFrame, pending: DataFrame, service: str) -> list[DataFrame]:
-    """A service's assessed replies among the ``pending`` ones, and the times of all polls."""
-    standing = standing_replies(of_feed(pending, *SERVICE_FEEDS[service]))
-    return run_together(replies.sparkSession, partial(for_ingest, standing, service), partial(poll_times, replies))
-
-
-def stamped(rows: DataFrame, times: DataFrame) -> DataFrame:
-    """Add the poll time, both as ``created_at`` and as ISO text."""
-    return with_poll_time(rows, times).withColumn("fetched_text", iso_text("created_at"))
+@contextmanager
+def _parsed(pending: DataFrame, service: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For the length of a run: the standing ones among ``pending`` replies, and the replies to be set aside."""
+    standing, superseded = split_retries(pending)
+    with scratch_folder(pending.sparkSession, service) as folder:
+        parsed = for_ingest(standing, service, f"{folder}/replies")
+        yield parsed, union_all(map(unusable_replies, [parsed, superseded.withColumn("reason", F.lit("superseded"))]))
 
 
 def ingest_staking(replies: DataFrame, warehouse: Warehouse, backfill: bool = False) -> None:
-    """Store the site and staking facts of each changed poll.
+    """Store the site and staking facts of each changed poll. A ``backfill`` also applies what came late.
 
     If one feed failed, the other still counts. If both did, the poll is entered without facts.
     """
-    gate = ChangeGate(warehouse, "staking", replies, backfill)
-    site, staking = run_together(
-        warehouse.spark, lambda: checkpointed(site_rows(gate.parsed)), lambda: checkpointed(staking_rows(gate.parsed))
-    )
-    facts = {"site_metrics": site, "staking_assets": staking}
-
-    def content(name: str) -> DataFrame:
-        text = content_text(facts[name].schema, set(schemas.WAREHOUSE[name].names) - set(RECENCY))
-        return facts[name].select("batch_id", F.lit(name).alias("fact_table"), *PAGE_ORDER, text.alias("content"))
-
-    in_order = OrderedGroups.by_size(union_all(map(content, facts)), ["batch_id"], ["fact_table", *PAGE_ORDER])
-    hashes = fingerprints(in_order.with_columns(place=position()).rows, ["batch_id"], F.col("place"), F.col("content"))
-    gate.store(facts, PAGE_ORDER, hashes, keep_empty=True)
+    run = IngestRun(warehouse, "staking", replies, backfill)
+    if (pending := run.pending()) is None:
+        return run.finish()
+    with _parsed(pending, run.service) as (parsed, unusable):
+        site, staking, malformed = run_together(
+            warehouse.spark,
+            lambda: checkpointed(site_rows(parsed)),
+            lambda: checkpointed(staking_rows(parsed)),
+            lambda: malformed_tokens(parsed),
+        )
+        facts = {"site_metrics": site, "staking_assets": staking}
+
+        def content(name: str) -> DataFrame:
+            text = content_text(facts[name].schema, set(schemas.WAREHOUSE[name].names) - set(RECENCY))
+            return facts[name].select("batch_id", F.lit(name).alias("fact_table"), *PAGE_ORDER, text.alias("content"))
+
+        hashes = ordered_fingerprints(union_all(map(content, facts)), ["fact_table", *PAGE_ORDER], F.col("content"))
+        return run.finish(facts, PAGE_ORDER, [unusable, malformed], hashes)
 
 
 def ingest_prices(
     replies: DataFrame, registry: DataFrame, warehouse: Warehouse, id_bound: int | None = None, backfill: bool = False
 ) -> None:
     """Store the registered prices of each valid, changed poll. One bad record rejects its whole poll."""
-    gate = ChangeGate(warehouse, "prices", replies, backfill)
-    quoted = checkpointed(prices.quoted_prices(gate.parsed))
+    run = IngestRun(warehouse, "prices", replies, backfill)
+    if (pending := run.pending()) is None:
+        return run.finish()
+    with _parsed(pending, run.service) as (parsed, unusable):
+        return _store_prices(run, checkpointed(prices.quoted_prices(parsed)), unusable, registry, id_bound)
+
+
+def ingest_quotes(
+    swaps: DataFrame, registry: DataFrame, warehouse: Warehouse, id_bound: int | None = None, backfill: bool = False
+) -> None:
+    """Store registered prices from rounds of swap quotes. A round's time is that of its first quote of any kind."""
+    # To the poll log, a quote is a reply to the request for one asset.
+    roles = {"reply_id": "quote_id", "fetched_at": "quoted_at", "request_key": "asset_id", "body": "amount_out"}
+    attempts = swaps.withColumns({"feed": F.lit("prices")} | {role: F.col(name) for role, name in roles.items()})
+    run = IngestRun(warehouse, "prices", attempts, backfill)
+    if (pending := run.pending()) is None:
+        return run.finish()
+    assessed = checkpointed(quotes.assess_quotes(pending.select(*swaps.columns)))
+    return _store_prices(run, quotes.usable_prices(assessed), quotes.dropped_quotes(assessed), registry, id_bound)
+
+
+def _store_prices(
+    run: IngestRun, quoted: DataFrame, findings: DataFrame, registry: DataFrame, id_bound: int | None
+) -> None:
+    """A poll's content is its list of ids, symbols and prices, whichever line numbers the registry gives them."""
     rows = checkpointed(prices.registered_prices(quoted, registry, id_bound))
-    hashes = fingerprints(rows, ["batch_id"], F.col("line_no"), content_text(rows.schema, ["price_usdt"]))
-    findings = union_all([hashes, prices.poll_faults(quoted, rows)])
-    gate.store({"asset_prices": rows}, ["line_no"], findings, keep_empty=False)
+    hashes = ordered_fingerprints(rows, ["line_no"], content_text(rows.schema, ["asset_id", "symbol", "price_usdt"]))
+    outcomes = union_all([hashes, prices.poll_faults(quoted, rows)])
+    if_empty = NO_REGISTRY if registry.isEmpty() else "empty"
+    run.finish({"asset_prices": rows}, ["line_no"], [findings], outcomes, if_empty)
 
 
 def ingest_yields(
     replies: DataFrame, registry: DataFrame, warehouse: Warehouse, id_range: tuple[int, int] | None = None
 ) -> None:
-    """Store the yields of each poll that is not stored yet. A failed asset does not cost its poll."""
-    table = warehouse.table("asset_yields")
-    parsed, times = _prepare(replies, table.new_batches(replies, INGEST), "yields")
-    farms = checkpointed(yields.farm_entries(parsed, id_range))
-    _, rows = run_together(
-        warehouse.spark,
-        lambda: warehouse.set_aside("yields", unusable_replies(parsed), yields.failed_farms(farms)),
-        lambda: checkpointed(stamped(yields.yield_rows(farms, yields.asset_statistics(parsed), registry), times)),
-    )
-    table.append_numbered(rows, INGEST, ["batch_id", *PAGE_ORDER])
-    warehouse.record_run("yields")
+    """Store the yields of each poll that is new or has gained replies. A failed asset does not cost its poll."""
+    run = IngestRun(warehouse, "yields", replies)
+    if (pending := run.pending()) is None:
+        return run.finish()
+    if registry.isEmpty():
+        return run.finish(if_empty=NO_REGISTRY)
+    with _parsed(pending, run.service) as (parsed, unusable):
+        farms = checkpointed(yields.farm_entries(parsed, id_range))
+        rows = checkpointed(yields.yield_rows(farms, yields.asset_statistics(parsed), registry))
+        return run.finish({"asset_yields": rows}, PAGE_ORDER, [unusable, yields.failed_farms(parsed, farms)])
 
 
 def ingest_pools(replies: DataFrame, warehouse: Warehouse) -> None:
-    """Store the pools of each poll that is not stored yet. A malformed pool does not cost its poll."""
-    table = warehouse.table("pool_metrics")
-    parsed, times = _prepare(replies, table.new_batches(replies, INGEST), "pools")
-    entries = checkpointed(pools.pool_entries(parsed))
-
-    def facts() -> DataFrame:
-        rows = pools.pool_rows(pools.sound_pools(entries), pools.position_rows(parsed), pools.pool_aprs(parsed))
-        return checkpointed(stamped(rows, times))
-
-    _, rows = run_together(
+    """Store the pools of each poll that is new or has gained replies. A malformed pool does not cost its poll."""
+    run = IngestRun(warehouse, "pools", replies)
+    if (pending := run.pending()) is None:
+        return run.finish()
+    with _parsed(pending, run.service) as (parsed, unusable):
+        listed, positions = run_together(
+            warehouse.spark,
+            lambda: checkpointed(pools.pool_entries(parsed)),
+            lambda: checkpointed(pools.position_entries(parsed).drop("position_id")),
+        )
+        sound = pools.sound_entries(listed), pools.position_rows(positions)
+        rows, *malformed = run_together(
+            warehouse.spark,
+            lambda: checkpointed(pools.pool_rows(*sound, pools.pool_aprs(parsed))),
+            lambda: pools.malformed_entries(parsed, "pools", listed),
+            lambda: pools.malformed_entries(parsed, "positions", positions),
+        )
+        return run.finish({"pool_metrics": rows}, PAGE_ORDER, [unusable, *malformed])
+
+
+def set_aside_strays(replies: DataFrame, warehouse: Warehouse) -> None:
+    """Set aside the replies of feeds that no service knows."""
+    run = IngestRun(warehouse, "strays", replies)
+    if (pending := run.pending()) is not None:
+        with _parsed(pending, run.service) as (_, unusable):
+            run.finish(findings=[unusable])
+
+
+def ingest_all(replies: DataFrame, registry: DataFrame, warehouse: Warehouse, backfill: bool = False) -> None:
+    """Run all ingest jobs side by side. One that fails does not stop the others; its error is raised at the end."""
+    run_together(
         warehouse.spark,
-        lambda: warehouse.set_aside("pools", unusable_replies(parsed), pools.malformed_pools(entries)),
-        facts,
+        partial(ingest_staking, replies, warehouse, backfill),
+        partial(ingest_yields, replies, registry, warehouse),
+        partial(ingest_prices, replies, registry, warehouse, backfill=backfill),
+        partial(ingest_pools, replies, warehouse),
+        partial(set_aside_strays, replies, warehouse),
     )
-    table.append_numbered(rows, INGEST, ["batch_id", *PAGE_ORDER])
-    warehouse.record_run("pools")
 
 
 def stored_staking(warehouse: Warehouse) -> DataFrame:
@@ -224,6 +204,19 @@ def stored_pools(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def stored_findings(warehouse: Warehouse) -> DataFrame:
+    """What has been set aside, with the finer reasons grouped into kinds. A poll that was merely empty is none."""
+    reason = F.col("reason")
+    kind = (
+        F.when((F.col("level") == "entry") & F.col("feed").isin("staking", "pools", "positions"), "malformed")
+        .when(reason == "incomplete_record", "bad_structure")
+        .when(reason.isin("negative_price", "unreadable_price"), "bad_price")
+        .otherwise(reason)
+    )
+    findings = warehouse.read("set_aside").where(reason != "empty").withColumnRenamed("entry", "item")
+    return findings.select("level", "feed", "batch_id", "reply_id", "request_key", "item", kind.alias("reason"))
+
+
 def staking_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest the landed site and staking replies, skipping unchanged polls, and list what is stored."""
     warehouse = warehouse or Warehouse.fresh(spark)
@@ -248,8 +241,7 @@ def price_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 def quote_price_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest prices straight from swap quotes, skipping unchanged batches, and list the stored prices."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    replies = quotes.as_price_replies(quotes.assess_quotes(read_table(spark, data_dir, "swap_quotes")))
-    ingest_prices(checkpointed(replies), read_table(spark, data_dir, "asset_registry"), warehouse)
+    ingest_quotes(read_table(spark, data_dir, "swap_quotes"), read_table(spark, data_dir, "asset_registry"), warehouse)
     return stored_prices(warehouse)
 
 
@@ -258,3 +250,10 @@ def pool_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     warehouse = warehouse or Warehouse.fresh(spark)
     ingest_pools(read_table(spark, data_dir, "feed_replies"), warehouse)
     return stored_pools(warehouse)
+
+
+def set_aside_listing(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Ingest all landed replies, and list every reply, entry and poll that was set aside, with its reason."""
+    warehouse = warehouse or Warehouse.fresh(spark)
+    ingest_all(read_table(spark, data_dir, "feed_replies"), read_table(spark, data_dir, "asset_registry"), warehouse)
+    return stored_findings(warehouse)

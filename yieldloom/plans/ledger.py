@@ -6,7 +6,7 @@ The feeds write side by side, so row ids are unique and ordered only among the e
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldloom.operators.frames import non_finite_to_null, union_all
@@ -14,6 +14,7 @@ from yieldloom.operators.joins import broadcast_if_small
 from yieldloom.operators.latest import RECENCY, last_per_key
 from yieldloom.session import run_together
 from yieldloom.sources.inputs import read_table
+from yieldloom.sources.tables import without_batches
 from yieldloom.sources.warehouse import Warehouse
 
 # The fact tables whose batches each feed enters in the ledger.
@@ -32,15 +33,6 @@ def resume_points(ledger: DataFrame) -> DataFrame:
     return last.select("feed", "batch_id", F.col("data_hash").alias("last_hash"))
 
 
-def resume_point(warehouse: Warehouse, feed: str) -> Row | None:
-    """Where a feed's change gate left off, or None if it has stored nothing. Backfilled entries do not count."""
-    ledger = warehouse.table("batch_ledger")
-    if not ledger.has():
-        return None
-    entries = ledger.read().where(F.col("feed") == feed)
-    return resume_points(last_per_key(entries, ["feed"], ["batch_id", "row_id"])).first()
-
-
 def import_batches(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """Append whole batches of existing history, keeping their row ids; return the rows added per table.
 
@@ -49,8 +41,8 @@ def import_batches(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dic
 
     def deliver(name: str) -> int:
         table = warehouse.table(name)
-        new_rows = non_finite_to_null(table.new_batches(tables[name], HISTORY))
-        return table.append(new_rows.sortWithinPartitions("batch_id"), HISTORY)
+        new_rows = without_batches(tables[name], table.read().where(F.isnull("run"))) if table.has() else tables[name]
+        return table.append(non_finite_to_null(new_rows).sortWithinPartitions("batch_id"), HISTORY)
 
     counts = run_together(warehouse.spark, *(partial(deliver, name) for name in tables))
     return dict(zip(tables, counts, strict=True))

@@ -156,8 +156,20 @@ UNIFIED_YIELDS = layout(
     inserted_at=TIME,
 )
 UNIFIED_MEASURES = ("farm_apy", "pool_apy", "apy", "tvl", "volume")
-MERGED_SNAPSHOTS = layout(snapshot_id=LONG, page=LONG, first_pos=LONG, payload=TEXT, data_hash=TEXT, created_at=TIME)
-SET_ASIDE = layout(feed=TEXT, batch_id=LONG, request_key=TEXT, entry=TEXT, reason=TEXT, content=TEXT)
+MERGED_SNAPSHOTS = layout(snapshot_id=LONG, section=INT, first_pos=LONG, fragment=TEXT, data_hash=TEXT, created_at=TIME)
+SET_ASIDE = layout(
+    level=TEXT, feed=TEXT, batch_id=LONG, reply_id=LONG, request_key=TEXT, entry=TEXT, reason=TEXT, content=TEXT
+)
+POLL_LOG = layout(
+    batch_id=LONG,
+    run=TEXT,
+    created_at=TIME,
+    first_reply_id=LONG,
+    last_reply_id=LONG,
+    n_replies=LONG,
+    data_hash=TEXT,
+    reason=TEXT,
+)
 
 INPUTS = {
     "feed_replies": FEED_REPLIES,
@@ -184,5 +196,6 @@ WAREHOUSE = {
     "batch_ledger": layout(BATCH_LEDGER, chain=TEXT),
     "unified_yields": UNIFIED_YIELDS,
     "merged_snapshots": MERGED_SNAPSHOTS,
+    "snapshot_archive": MERGED_SNAPSHOTS,
     "set_aside": SET_ASIDE,
 }

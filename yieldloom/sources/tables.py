@@ -7,6 +7,8 @@ as it was. A table expects one writer per label at a time.
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from fnmatch import fnmatchcase
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from yieldloom.schemas import conform, no_rows
 from yieldloom.sources.files import Location, OwnFolder
 
 COMMITTED = "_COMMITTED"
+# A load whose label begins like this stands in for the loads that its ``_REPLACES`` file lists.
+MERGED = "merged"
+REPLACES = "_REPLACES"
 
 
 def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int) -> int:
@@ -32,6 +37,21 @@ def commit(load: Location) -> None:
     (load / COMMITTED).write_text("")
 
 
+def label_of(load: str) -> str:
+    """The label in the name of a load."""
+    return load.split(".")[1]
+
+
+def without_batches(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose ``batch_id`` is not among the ``stored`` rows."""
+    return rows.join(broadcast_if_small(stored.select("batch_id").distinct()), "batch_id", "left_anti")
+
+
+@cache
+def _replaced_by(spark: SparkSession, load_path: str) -> frozenset[str]:
+    return frozenset(Location(spark, f"{load_path}/{REPLACES}").read_bytes().decode().split())
+
+
 class _FolderTable:
     """Subfolders are named ``load=<number>.<label>.<attempt>``."""
 
@@ -51,7 +71,8 @@ class _FolderTable:
         """The finished subfolders with a matching label, oldest first."""
         return [marker.split("/")[0] for marker in self.location.find(f"load=*.{label}.*/{COMMITTED}")]
 
-    def _next_load(self, label: str) -> OwnFolder:
+    def next_load(self, label: str) -> OwnFolder:
+        """A new subfolder, which counts once it is committed."""
         loads = self._loads()
         number = int(loads[-1].removeprefix("load=").split(".")[0]) + 1 if loads else 1
         return OwnFolder(self.spark, f"{self.path}/load={number:09d}.{label}.{uuid.uuid4().hex[:12]}")
@@ -73,9 +94,38 @@ class AppendTable(_FolderTable):
         super().__init__(spark, path, schema)
         self._write_options = write_options
 
+    def loads(self, label: str = "*") -> list[str]:
+        """The loads that count, oldest first: those that are committed and have not been merged into another."""
+        committed = self._loads()
+        replaced = self._merged_into(committed)
+        return [load for load in committed if load not in replaced and fnmatchcase(label_of(load), label)]
+
+    def labels(self, pattern: str) -> list[str]:
+        """The labels of the loads that match a pattern."""
+        return [label_of(load) for load in self._loads(pattern)]
+
     def read(self, label: str = "*") -> DataFrame:
         """All rows, or those written under a label."""
-        return self._read(self._loads(label))
+        return self._read(self.loads(label))
+
+    def read_loads(self, loads: Sequence[str]) -> DataFrame:
+        """The rows of some loads, each with the name of its ``load``."""
+        name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)) if loads else F.lit("")
+        return self._read(loads).withColumn("load", name)
+
+    def commit_merge(self, merged: Location, sources: Sequence[str]) -> None:
+        """Let a load under a ``MERGED`` label take the place of the loads whose rows it holds, in one step."""
+        (merged / REPLACES).write_text("\n".join(sorted({*sources, *self._merged_into(sources)})))
+        commit(merged)
+
+    def superseded(self) -> list[str]:
+        """Paths of the loads that have been merged, for a retention policy to expire."""
+        committed = self._loads()
+        return [f"{self.path}/{load}" for load in sorted(self._merged_into(committed).intersection(committed))]
+
+    def _merged_into(self, loads: Iterable[str]) -> set[str]:
+        merged = (load for load in loads if label_of(load).startswith(MERGED))
+        return set().union(*(_replaced_by(self.spark, f"{self.path}/{load}") for load in merged))
 
     def read_last(self) -> DataFrame:
         """The rows of the most recent load."""
@@ -87,7 +137,7 @@ class AppendTable(_FolderTable):
 
     def append(self, rows: DataFrame, label: str) -> int:
         """Add ``rows`` and return their number. An empty delivery leaves nothing behind."""
-        load = self._next_load(label)
+        load = self.next_load(label)
         count = write_counted(self._fitted(rows), load.path, **self._write_options)
         if count:
             commit(load)
@@ -107,17 +157,14 @@ class AppendTable(_FolderTable):
         """
         own = self._loads(label)
         # This writer's last load was numbered above everything before it.
-        recent = [load for load in self._loads() if not own or load >= own[-1]]
+        recent = [load for load in self.loads() if not own or load >= own[-1]]
         last_id = self._read(recent).agg(F.max("row_id")).first()[0] if recent else 0
         row_id = F.monotonically_increasing_id() + (last_id + 1)
         return self.append(rows.orderBy(*order).withColumn("row_id", row_id), label)
 
     def new_batches(self, rows: DataFrame, label: str) -> DataFrame:
         """Those of ``rows`` whose ``batch_id`` has not been written under this label."""
-        if not self.has(label):
-            return rows
-        stored = self.read(label).select("batch_id").distinct()
-        return rows.join(broadcast_if_small(stored), "batch_id", "left_anti")
+        return without_batches(rows, self.read(label)) if self.has(label) else rows
 
 
 class RevisableTable(_FolderTable):
@@ -154,7 +201,7 @@ class RevisableTable(_FolderTable):
 
     def replace(self, rows: DataFrame, partitions: Iterable[int] = (0,)) -> None:
         """Make ``rows`` the whole content of their partitions, and empty those of ``partitions`` that get none."""
-        load = self._next_load("revision")
+        load = self.next_load("revision")
         for part in partitions:
             (load / f"part={part}").make_folder()
         if self._partition is None:
@@ -169,6 +216,11 @@ class RevisableTable(_FolderTable):
         if touched := self.partitions_of(rows):
             self.replace(combine(self.read(touched).unionByName(self._fitted(rows))), touched)
 
+    def upsert(self, rows: DataFrame, key: str) -> None:
+        """Add ``rows``, in place of any stored rows with the same ``key``."""
+        if touched := self.partitions_of(rows):
+            self.replace(self.read(touched).join(rows, key, "left_anti").unionByName(self._fitted(rows)), touched)
+
     def superseded(self) -> list[str]:
         """Paths of the loads that no longer hold a current partition, for a retention policy to expire."""
         needed = {folder.split("/")[0] for folder in self._current().values()}

@@ -1,9 +1,15 @@
-"""The set of tables that the jobs maintain."""
+"""The set of tables that the jobs maintain.
+
+An ingest job writes to several tables, and Parquet has no transaction across them. So it marks its rows
+with the name of its ``run``, and finally enters that name for each of its polls in its poll log. Readers
+see only imported rows and those of the run that the log names. A job that stops halfway leaves nothing
+visible, and a later run replaces a poll in all tables at once.
+"""
 
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -11,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldloom import schemas
+from yieldloom.functions.times import DAY
 from yieldloom.operators.frames import union_all
 from yieldloom.operators.latest import last_per_key
 from yieldloom.sources.facts import FACT_TABLES, Facts
@@ -21,8 +28,25 @@ from yieldloom.sources.tables import AppendTable, RevisableTable
 log = logging.getLogger(__name__)
 
 SERVICE_RUNS = schemas.layout(service=schemas.TEXT, completed_at=schemas.TIME, details=schemas.TEXT)
-# A page of the merged document can take megabytes, and Spark reads thousands of a file's rows at once.
-WRITE_OPTIONS = {"merged_snapshots": {"maxRecordsPerFile": 16}}
+# A fragment of the merged document can take megabytes, and Spark reads thousands of a file's rows at once.
+WRITE_OPTIONS = {name: {"maxRecordsPerFile": 16} for name in ("merged_snapshots", "snapshot_archive")}
+# The ingest jobs that write to each table. ``strays`` only sets aside the replies of unknown feeds.
+WRITERS = {
+    "site_metrics": ("staking",),
+    "staking_assets": ("staking",),
+    "asset_yields": ("yields",),
+    "asset_prices": ("prices",),
+    "pool_metrics": ("pools",),
+    "batch_ledger": ("staking", "prices"),
+    "set_aside": ("staking", "yields", "prices", "pools", "strays"),
+}
+FINISHED = ["batch_id", "run"]
+
+
+def finished_only(rows: DataFrame, finished: DataFrame) -> DataFrame:
+    """The imported ones among stored ``rows``, and those of the ``finished`` polls and runs."""
+    marked = rows.join(finished.withColumn("_finished", F.lit(True)), FINISHED, "left")
+    return marked.where(F.isnull("run") | F.col("_finished")).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -42,28 +66,37 @@ class Warehouse:
         return self.locations.get(name, f"{self.root}/{name}")
 
     def table(self, name: str) -> AppendTable:
-        return AppendTable(self.spark, self.path(name), schemas.WAREHOUSE[name], **WRITE_OPTIONS.get(name, {}))
-
-    def streamed_yields(self) -> RevisableTable:
-        """Yield facts from the stream, kept by poll because late replies can still correct them."""
-        return RevisableTable(self.spark, self.path("streamed_yields"), schemas.ASSET_YIELDS, F.col("batch_id"))
+        """A table as it is stored, for writing. It may hold rows of unfinished runs; ``read`` leaves them out."""
+        schema = schemas.WAREHOUSE[name]
+        stored = schemas.layout(schema, run=schemas.TEXT) if name in WRITERS else schema
+        return AppendTable(self.spark, self.path(name), stored, **WRITE_OPTIONS.get(name, {}))
+
+    def poll_log(self, service: str) -> RevisableTable:
+        """One row for each poll that a service has dealt with, kept by week."""
+        week = F.floor(F.col("batch_id") / (7 * DAY))
+        return RevisableTable(self.spark, f"{self.path('poll_log')}/{service}", schemas.POLL_LOG, week)
+
+    def finished(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """For each named table, the ``batch_id`` and ``run`` of its finished polls. Every log is read once."""
+        services = {service for name in names for service in WRITERS[name]}
+        logs = {service: self.poll_log(service).read().select(*FINISHED) for service in services}
+        return {name: union_all(logs[service] for service in WRITERS[name]) for name in names}
+
+    def read_with_runs(self, *names: str) -> list[DataFrame]:
+        """The rows that count in tables that are ingested into, with their ``run``: null if they were imported."""
+        return [finished_only(self.table(name).read(), polls) for name, polls in self.finished(names).items()]
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table. Of a yield poll that was both appended and streamed, the streamed rows count."""
-        rows = self.table(name).read()
-        if name == "asset_yields":
-            streamed = self.streamed_yields()
-            if polls := streamed.partitions():
-                return rows.where(~F.col("batch_id").isin(polls)).unionByName(streamed.read(polls))
-        return rows
+        """The rows of a table that count."""
+        return self.read_with_runs(name)[0].drop("run") if name in WRITERS else self.table(name).read()
 
     def facts(self) -> Facts:
-        return Facts(*(self.read(name) for name in FACT_TABLES))
+        return Facts(*(rows.drop("run") for rows in self.read_with_runs(*FACT_TABLES)))
 
-    def set_aside(self, job: str, *findings: DataFrame) -> None:
-        """Keep what a job could not use, with the reason, for inspection. Each poll is reported once."""
+    def set_aside(self, job: str, findings: DataFrame) -> None:
+        """Keep what a job could not use, with the reason, for inspection."""
         table = self.table("set_aside")
-        if count := table.append(table.new_batches(union_all(findings), job), job):
+        if count := table.append(findings, job):
             log.warning("The %s job set aside %d replies, entries or polls; see %s.", job, count, table.path)
 
     def record_run(self, service: str, **details: object) -> None:
