@@ -58,8 +58,8 @@ def test_runs_and_documents_are_published_once(spark, warehouse, store, prices):
     import_batches(warehouse, {"asset_prices": prices, "asset_yields": yields})
     unified.refresh(warehouse.facts(), warehouse)
     append_if_changed(warehouse.facts(), warehouse)
-    for name, number in (("unified_yields", "row_id"), ("merged_snapshots", "snapshot_id")):
-        assert [publish_table(warehouse, name, store, name) for _ in range(2)] == [1, 0]
+    for name, number, n_rows in (("unified_yields", "row_id", 1), ("merged_snapshots", "snapshot_id", 7)):
+        assert [publish_table(warehouse, name, store, name) for _ in range(2)] == [n_rows, 0]
         copies = (store.read(name, number), warehouse.read(name))
         assert_same(*(rows.drop("created_at", "inserted_at") for rows in copies))
 

@@ -1,6 +1,5 @@
 """The stored form of the unified table, the merged document and the exports, and upgrades of old tables."""
 
-import hashlib
 import json
 from collections import defaultdict
 from decimal import Decimal
@@ -8,12 +7,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests import by_hand
 from tests.helpers import assert_same, at, facts, records, run_sql, stopping_at, values
 from yieldloom import schemas
 from yieldloom.feeds.quotes import quote_prices
 from yieldloom.plain_sql import statement
+from yieldloom.plans.archive import archive_days, daily_summary, deliver_document, snapshot_archive
 from yieldloom.plans.backfill import rebuild_days
-from yieldloom.plans.document import append_if_changed, document_values
+from yieldloom.plans.document import append_if_changed, write_document
 from yieldloom.plans.exports import asset_day_documents
 from yieldloom.plans.unified import refresh
 from yieldloom.plans.upgrade import prepare_tables, recorded_version, schema_upgrade
@@ -55,36 +56,84 @@ def test_rebuilding_a_day_leaves_the_others(warehouse, only):
     assert values(rebuilt, "batch_id", "apy") == [(1, 1), (25, 2), (49, 1)]
 
 
+def whole_document(fragments):
+    return strict("".join(text for *_, text in values(fragments, "section", "first_pos", "fragment")))
+
+
 def test_a_document_of_empty_sources_still_has_all_keys(warehouse, only):
     append_if_changed(only(), warehouse)
-    [(payload, data_hash)] = values(warehouse.read("merged_snapshots"), "payload", "data_hash")
-    assert list(strict(payload).values()) == [None] * 9 + [[]] * 5
-    assert data_hash == hashlib.sha256(payload.encode()).hexdigest()
+    assert list(whole_document(warehouse.read("merged_snapshots")).values()) == [None] * 9 + [[]] * 5
 
 
-@pytest.mark.parametrize("page_size", [1, 10])
-def test_a_document_is_stored_only_if_it_differs_from_the_last(warehouse, only, page_size):
+def test_a_document_is_stored_only_if_it_differs_from_the_last_however_it_is_cut(warehouse, only):
     def state(price):
         return only(asset_prices=[{"symbol": "币"}, {"price_usdt": price}])
 
-    stored = [append_if_changed(state(price), warehouse, page_size) for price in (1.0, 1.0, float("nan"), None, 1.0)]
+    deliveries = [(1.0, 1), (1.0, 10), (float("nan"), 10), (None, 1), (1.0, 1)]
+    stored = [append_if_changed(state(price), warehouse, size) for price, size in deliveries]
     assert stored == [True, False, True, False, True]
-    assert values(warehouse.read("merged_snapshots").where(F.col("payload").contains("币")), "snapshot_id") == [1, 2, 3]
+    assert values(warehouse.read("merged_snapshots").where(F.col("fragment").contains("币")), "snapshot_id") == [1, 2, 3]
 
 
 def test_documents_continue_from_the_last_of_an_upgraded_table(spark, warehouse, only):
     spark.range(1, 6).withColumn("payload", F.lit("{}")).coalesce(1).write.parquet(warehouse.path("merged_snapshots"))
     prepare_tables(warehouse)
     assert append_if_changed(only(), warehouse)
-    assert values(warehouse.read("merged_snapshots"), "snapshot_id") == [1, 2, 3, 4, 5, 6]
-
-
-def test_pages_add_up_to_the_whole_document(spark, odd_dir, warehouse):
-    append_if_changed(read_facts(spark, odd_dir), warehouse, page_size=2)
-    pages = warehouse.read("merged_snapshots")
-    assert pages.count() > 1
-    assert {len(strict(payload)) for payload in values(pages, "payload")} == {14}
-    assert_same(document_values(pages), run_sql(statement("merged_snapshot"), odd_dir))
+    assert values(warehouse.read("merged_snapshots").where("section = 0"), "snapshot_id") == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_large_document_reads_back_whole_and_no_fragment_poses_as_one(warehouse, only, tmp_path):
+    append_if_changed(only(asset_prices=[{"asset_id": f"{n}\n"} for n in range(10_001)]), warehouse)
+    fragments = warehouse.read("merged_snapshots")
+    assert {by_hand.load(text) for text in values(fragments, "fragment")} == {by_hand.INVALID}
+    data_hash = write_document(fragments, str(tmp_path / "text"))
+    document = strict("".join(part.read_text() for part in sorted(tmp_path.glob("text/part-*"))))
+    assert document == whole_document(fragments) and len(document) == 14
+    assert [record["asset_id"] for record in document["hydration_price_data"]] == [f"{n}\n" for n in range(10_001)]
+    assert set(values(fragments, "data_hash")) == {data_hash} and len(bytes.fromhex(data_hash)) == 32
+    with pytest.raises(ValueError, match="not the one document"):
+        write_document(fragments.where("first_pos = 0"), str(tmp_path / "partial"))
+
+
+def test_the_archive_holds_the_document_of_every_day(warehouse, only, tmp_path):
+    history = only(
+        site_metrics=[{"batch_id": 1, "asset": "A"}, {"batch_id": 2, "asset": "B", "apy": 5}],
+        # The second row completes batch 2 only on the next day, and the third changes nothing.
+        staking_assets=[{"batch_id": 1}, {"batch_id": 2, "created_at": at(25)}, {"batch_id": 73}],
+        asset_prices=[{"batch_id": 23, "asset_id": "7"}, {"batch_id": 23, "symbol": "B", "created_at": at(24)}],
+    )
+    days = [at(24 * day).date() for day in range(5)]
+    archive_days(history, warehouse, before=days[1])
+    with stopping_at("snapshot_archive"):
+        archive_days(history, warehouse)
+    for _ in range(2):
+        archive_days(history, warehouse)
+
+    rows = records(daily_summary(warehouse.read("snapshot_archive"), days[-1]))
+    assert values(rows, "as_of_day", "stored_on") == [(day, min(day, days[1])) for day in days for _ in range(14)]
+    figures = {(row["as_of_day"], row["doc_key"]): tuple(row.values())[4:] for row in rows}
+    assert [figures[day, "bifrost_data"] for day in days[:2]] == [(None, 1, 5, "A", "A"), (None, 1, 4, "B", "B")]
+    assert [figures[day, "hydration_price_data"][1:] for day in days[:2]] == [(1, 2, "7", "7"), (2, 4, "7", None)]
+    assert figures[days[4], "moonbeam_data"] == (None, 0, 0, None, None)
+    assert figures[days[4], "combined_created_at"] == ("2025-03-08T00:00:00", None, None, None, None)
+
+    delivered = deliver_document(warehouse, days[2], str(tmp_path / "text"))
+    assert {row["data_hash"] for row in rows if row["as_of_day"] > days[0]} == {delivered}
+    with pytest.raises(LookupError):
+        deliver_document(warehouse, at(-1).date(), str(tmp_path / "none"))
+
+
+def test_the_archive_ends_with_the_current_document(spark, data_dir):
+    rows, expected = records(snapshot_archive(spark, data_dir)), run_sql(statement("merged_snapshot"), data_dir)
+    last_day = max(values(rows, "as_of_day"), default=None)
+    assert len(rows) == 14 * len(set(values(rows, "as_of_day"))) and bool(rows) == (len(expected) > 9)
+    for row in (row for row in rows if row["as_of_day"] == last_day):
+        own = [value for value in expected if value["doc_key"] == row["doc_key"]]
+        if row["n_records"] is None:
+            assert [row["text_value"]] == values(own, "text_value")
+        else:
+            assert row["n_records"] == len(set(values(own, "pos")))
+            assert row["n_nulls"] == values(own, "text_value", "number_value").count((None, None))
 
 
 def test_day_documents_read_back_without_loss(spark, data_dir):
@@ -146,7 +195,7 @@ def test_old_relational_layouts_are_found_and_upgraded(spark, warehouse):
     assert values(warehouse.read("staking_assets"), "row_id", "base_slug") == [(7, "dot")]
     assert values(warehouse.read("pool_metrics"), "symbol", "fetched_text") == [("DOT", "noon")]
     assert values(warehouse.read("batch_ledger"), "feed", "data_hash") == [("prices", None)]
-    assert values(warehouse.read("merged_snapshots"), "snapshot_id", "page", "first_pos") == [(7, 0, 1)]
+    assert values(warehouse.read("merged_snapshots"), "snapshot_id", "section", "fragment") == [(7, 0, "{}")]
 
 
 def test_absent_tables_are_created_where_they_are_wanted(spark, tmp_path):

@@ -119,14 +119,15 @@ def lookup(
 
     The rows of a hot key are dealt into slices by their ``spread_by`` columns, and only that key's
     entries in ``table`` are repeated for each slice. The keys of ``rows`` are counted first, unless
-    cheaper ``sizes`` are at hand; these affect the balance and never the result.
+    cheaper ``sizes`` are at hand, of all keys or some; these affect the balance and never the result.
     """
     hot = hot_keys(key_sizes(rows, keys) if sizes is None else sizes)
     if hot is None:
         return rows.join(table, keys, how)
-    slices = hot.select(*keys, _slices(F.col("key_rows") / rows_per_task(rows.sparkSession)).alias("_slices"))
-    dealt = rows.join(slices, keys, "left").withColumn("_slice", _own_slice(keys, spread_by, "_slices"))
-    repeated = table.join(slices, keys, "left").withColumn("_slice", _every_slice("_slices"))
+    counted = [key for key in keys if key in hot.columns]
+    slices = hot.select(*counted, _slices(F.col("key_rows") / rows_per_task(rows.sparkSession)).alias("_slices"))
+    dealt = rows.join(slices, counted, "left").withColumn("_slice", _own_slice(keys, spread_by, "_slices"))
+    repeated = table.join(slices, counted, "left").withColumn("_slice", _every_slice("_slices"))
     return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice", "_slices")
 
 
@@ -142,6 +143,7 @@ def match_all(
 
     A key with many matches is spread over a grid: every left row goes to the cells of one grid row
     and every right row to those of one grid column, so that each match is made in exactly one cell.
+    The keys are counted once, now; without such a key this is a plain join.
     """
     max_rows = rows_per_task(left.sparkSession)
     sides = left.select(*keys, F.lit(1).alias("n_left")).unionByName(
@@ -153,8 +155,11 @@ def match_all(
     matches = F.col("n_left") * F.col("n_right")
     cells = _slices(matches / max_rows)
     height = F.least(cells, _slices(F.sqrt(cells * F.col("n_left") / F.col("n_right"))))
-    shapes = _heaviest(sizes, matches, max_rows)
-    grid = F.broadcast(shapes.select(*keys, height.alias("_height"), _slices(cells / height).alias("_width")))
+    shape = height.alias("_height"), _slices(cells / height).alias("_width")
+    shapes = Measured.of(_heaviest(sizes, matches, max_rows).select(*keys, *shape))
+    if not shapes.n_rows:
+        return left.join(right, list(keys), how)
+    grid = F.broadcast(shapes.rows)
 
     cell = [*keys, "_row", "_column"]
     across = (

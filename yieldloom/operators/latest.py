@@ -48,14 +48,17 @@ def newest_stamp(rows: DataFrame) -> DataFrame:
     return rows.select(*STAMP).orderBy(*map(F.desc, STAMP)).limit(1)
 
 
-def latest_batch(rows: DataFrame, chosen_from: DataFrame | None = None) -> DataFrame:
+def latest_batch(rows: DataFrame) -> DataFrame:
     """All rows of the batch that was inserted last, which need not have the greatest ``batch_id``.
 
-    The batch is picked from ``chosen_from`` if that is given. As a scalar subquery, its id reaches the
-    Parquet scan, which skips the row groups of other batches.
+    As a scalar subquery, its id reaches the Parquet scan, which skips the row groups of other batches.
     """
-    stamp = newest_stamp(rows if chosen_from is None else chosen_from)
-    return rows.where(F.col("batch_id") == stamp.select("batch_id").scalar())
+    return rows.where(F.col("batch_id") == newest_stamp(rows).select("batch_id").scalar())
+
+
+def in_latest_batch(rows: DataFrame) -> Column:
+    """The same as a filter, with the id looked up now: for rows that a plan uses several times."""
+    return F.col("batch_id").isin([stamp.batch_id for stamp in newest_stamp(rows).select("batch_id").collect()])
 
 
 def newest_per_name(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:

@@ -1,30 +1,20 @@
-"""The unified table as it would have stood at the end of each past day, for all days at once.
-
-Each state of a source holds from its own day until the day of the next one, and is copied to just
-those days. The number of passes over the history therefore does not depend on the number of days.
-"""
+"""The unified table as it would have stood at the end of each past day, for all days at once."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.functions.names import folded
-from yieldloom.functions.times import day_number
+from yieldloom.functions.times import EPOCH, day_number
 from yieldloom.operators.frames import union_all
-from yieldloom.operators.joins import broadcast_if_small
-from yieldloom.operators.latest import STAMP
-from yieldloom.plans.current import rows_with_price, rows_with_yield
-from yieldloom.plans.unified import unify
-from yieldloom.session import run_together
+from yieldloom.plans.states import current_facts_by_period
+from yieldloom.plans.unified import COLUMNS, unify
 from yieldloom.sources.facts import Facts
 from yieldloom.sources.inputs import read_facts
 from yieldloom.sources.tables import RevisableTable
 from yieldloom.sources.warehouse import Warehouse
 
-EPOCH = date(1970, 1, 1)
-
 
 def active_days(facts: Facts) -> list[int]:
     """The numbers of the days on which any fact was stored."""
@@ -32,59 +22,12 @@ def active_days(facts: Facts) -> list[int]:
     return sorted(day for (day,) in days.collect())
 
 
-def _days_in_force(days: Sequence[int]) -> Column:
-    """One ``as_of_day`` for each of ``days`` from a state's ``day`` to just before its ``next_day``."""
-    in_force = F.filter(
-        F.lit(list(days)).cast("array<int>"),
-        lambda day: (day >= F.col("day")) & (F.isnull("next_day") | (day < F.col("next_day"))),
-    )
-    return F.explode(F.transform(in_force, lambda day: F.date_from_unix_date(day))).alias("as_of_day")
-
-
-def _latest_batch_by_day(rows: DataFrame, days: Sequence[int]) -> DataFrame:
-    """For each day, the rows that its latest batch had by midnight."""
-    dated = rows.withColumn("day", day_number("created_at"))
-    batch_ends = dated.groupBy("day", "batch_id").agg(F.max("created_at").alias("created_at"))
-    chosen = (
-        batch_ends.groupBy("day")
-        .agg(F.max(F.struct(*STAMP))["batch_id"].alias("batch_id"))
-        # One row per day.
-        .withColumn("next_day", F.lead("day").over(Window.orderBy("day")))
-        .select("batch_id", _days_in_force(days))
-    )
-    return rows.join(broadcast_if_small(chosen), "batch_id").where(day_number("created_at") <= F.unix_date("as_of_day"))
-
-
-def _newest_per_name_by_day(rows: DataFrame, name: str, days: Sequence[int]) -> DataFrame:
-    """For each day, the rows that were the newest of their name, ignoring case and accents, by midnight."""
-    spellings = rows.groupBy(name, day_number("created_at").alias("day")).agg(F.max(F.struct(*STAMP)).alias("stamp"))
-    backwards = Window.partitionBy("folded").orderBy(F.desc("day"))
-    winners = (
-        spellings.withColumn("folded", folded(name))
-        .withColumns(
-            {
-                "newest": F.max("stamp").over(backwards.rangeBetween(0, 0)),
-                "next_day": F.min("day").over(backwards.rangeBetween(Window.unboundedPreceding, -1)),
-            }
-        )
-        .where(F.col("stamp") == F.col("newest"))
-        .select(name, "stamp.*", "day", "next_day")
-    )
-    return rows.join(broadcast_if_small(winners), [name, *STAMP]).select(*rows.columns, _days_in_force(days))
-
-
 def rebuild_days(facts: Facts, warehouse: Warehouse, only: Sequence[date] | None = None) -> DataFrame:
     """Write one unified run per day, replacing just those days' earlier runs, and return the whole table."""
     days = active_days(facts) if only is None else [(day - EPOCH).days for day in only]
-    states = run_together(
-        warehouse.spark,
-        lambda: _newest_per_name_by_day(rows_with_yield(facts.site_metrics), "asset", days),
-        lambda: _newest_per_name_by_day(rows_with_price(facts.staking_assets), "symbol", days),
-        lambda: _latest_batch_by_day(facts.asset_yields, days),
-        lambda: _latest_batch_by_day(facts.asset_prices, days),
-        lambda: _latest_batch_by_day(facts.pool_metrics, days),
-    )
-    runs = unify(Facts(*states), by=["as_of_day"])
+    dated = Facts(*(rows.withColumn("since", day_number("created_at")) for rows in facts))
+    by_day = unify(current_facts_by_period(dated, days), by=["period"])
+    runs = by_day.select(F.date_from_unix_date("period").alias("as_of_day"), *COLUMNS)
     table = RevisableTable(warehouse.spark, warehouse.path("unified_history"), runs.schema, F.unix_date("as_of_day"))
     table.replace(runs, days)
     return table.read()

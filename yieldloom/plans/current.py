@@ -10,7 +10,7 @@ from yieldloom.functions.names import folded, is_site_asset
 from yieldloom.functions.numbers import finite, shortest_decimal
 from yieldloom.operators.frames import non_finite_to_null, union_all
 from yieldloom.operators.joins import match_all
-from yieldloom.operators.latest import STAMP, last_per_key, latest_batch, newest_per_name, newest_stamp
+from yieldloom.operators.latest import STAMP, in_latest_batch, last_per_key, latest_batch, newest_per_name, newest_stamp
 from yieldloom.schemas import FINE_AMOUNT, YIELD_MEASURES
 from yieldloom.session import run_together
 from yieldloom.sources.facts import Facts, name_column
@@ -97,28 +97,24 @@ def common_batches(site: DataFrame, staking: DataFrame) -> DataFrame:
     return batches.join(staking.groupBy("batch_id").count(), "batch_id").select(*STAMP)
 
 
-def _site_side(site: DataFrame) -> DataFrame:
-    return site.select(folded("asset").alias("name"), F.col("row_id").alias("site_row_id"), "batch_id", *SITE_FIGURES)
+def _site_side(site: DataFrame, by: Sequence[str]) -> DataFrame:
+    name, row_id = folded("asset").alias("name"), F.col("row_id").alias("site_row_id")
+    return site.select(*by, name, row_id, "batch_id", *SITE_FIGURES)
 
 
-def site_with_staking(site: DataFrame, staking: DataFrame) -> DataFrame:
-    """Every site row of the newest common batch, once for each staking price of its asset or without one."""
-    batches = common_batches(site, staking)
-    priced = latest_batch(staking, batches).select(
-        folded("symbol").alias("name"), F.col("row_id").alias("staking_row_id"), "price"
-    )
-    listed = _site_side(latest_batch(site, batches))
-    pairs = match_all(listed, priced, ["name"], "site_row_id", "staking_row_id", "left")
-    return pairs.select("site_row_id", "staking_row_id", "batch_id", *SITE_FIGURES, "price")
+def site_with_staking(site: DataFrame, staking: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every site row of one batch, once for each staking price of its asset or without one."""
+    priced = staking.select(*by, folded("symbol").alias("name"), F.col("row_id").alias("staking_row_id"), "price")
+    pairs = match_all(_site_side(site, by), priced, [*by, "name"], "site_row_id", "staking_row_id", "left")
+    return pairs.select(*by, "site_row_id", "staking_row_id", "batch_id", *SITE_FIGURES, "price")
 
 
-def site_with_farms(site: DataFrame, yields: DataFrame) -> DataFrame:
-    """The matches by name between the latest site batch and the latest yield batch."""
-    farmed = non_finite_to_null(latest_batch(yields)).select(
-        folded("symbol").alias("name"), F.col("row_id").alias("yield_row_id"), *YIELD_FIGURES
-    )
-    pairs = match_all(_site_side(latest_batch(site)), farmed, ["name"], "site_row_id", "yield_row_id")
-    return pairs.select("site_row_id", "yield_row_id", *SITE_FIGURES, *YIELD_FIGURES)
+def site_with_farms(site: DataFrame, yields: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The matches by name between one site batch and one yield batch. ``by`` keeps several states apart."""
+    name, row_id = folded("symbol").alias("name"), F.col("row_id").alias("yield_row_id")
+    farmed = non_finite_to_null(yields).select(*by, name, row_id, *YIELD_FIGURES)
+    pairs = match_all(_site_side(site, by), farmed, [*by, "name"], "site_row_id", "yield_row_id")
+    return pairs.select(*by, "site_row_id", "yield_row_id", *SITE_FIGURES, *YIELD_FIGURES)
 
 
 def metadata(facts: Facts) -> DataFrame:
@@ -165,12 +161,15 @@ def price_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_staking_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach staking prices to the site's rows in the newest batch that both tables have."""
-    return site_with_staking(read_table(spark, data_dir, "site_metrics"), read_table(spark, data_dir, "staking_assets"))
+    site, staking = (read_table(spark, data_dir, name) for name in ("site_metrics", "staking_assets"))
+    in_batch = in_latest_batch(common_batches(site, staking))
+    return site_with_staking(site.where(in_batch), staking.where(in_batch))
 
 
 def cross_protocol_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the current staking yield and farm yield of the same asset side by side."""
-    return site_with_farms(read_table(spark, data_dir, "site_metrics"), read_table(spark, data_dir, "asset_yields"))
+    tables = (read_table(spark, data_dir, name) for name in ("site_metrics", "asset_yields"))
+    return site_with_farms(*(rows.where(in_latest_batch(rows)) for rows in tables))
 
 
 def source_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,33 +1,40 @@
 """The merged snapshot: the latest state of every source as one nested JSON document.
 
-The document has nine metadata keys and five arrays of records. So that no task ever holds a large
-snapshot whole, it is stored in pages. Each page is a complete document with all fourteen keys and up
-to ``page_size`` records of each array, the first of them being record ``first_pos``. A snapshot of
-ordinary size is a single page, and its hash is then simply the SHA-256 of that page's text.
+The document has nine metadata keys and five arrays of records, and is written with one record per line.
+So that no task ever holds it whole, it is stored as fragments of its text. Joined in the order of
+``section`` and ``first_pos``, they are the document; none of them is valid JSON on its own. Section 0 is
+the metadata, sections 1 to 5 are the arrays, each opened by its line 0, and section 6 is the end.
+
+The hash is the fingerprint of which line stands at which place. It is the same however the text is cut,
+and every task can work out its own share of it.
 """
 
+import json
 import logging
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from yieldloom.functions import documents
+from yieldloom.functions.times import day_number, iso_text
 from yieldloom.operators.batches import fingerprints
 from yieldloom.operators.frames import union_all
-from yieldloom.operators.latest import latest_batch
+from yieldloom.operators.latest import STAMP
 from yieldloom.operators.ordered import OrderedGroups, position
-from yieldloom.plans.current import METADATA_COLUMNS, YIELD_FIGURES, metadata, site_with_farms, site_with_staking
-from yieldloom.schemas import DOUBLE, TEXT, layout
+from yieldloom.plans.current import SOURCE_TABLES, YIELD_FIGURES, site_with_farms, site_with_staking
 from yieldloom.session import run_together
 from yieldloom.sources.facts import Facts
 from yieldloom.sources.inputs import read_facts
 from yieldloom.sources.scratch import checkpointed
+from yieldloom.sources.tables import AppendTable
 from yieldloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PAGE_SIZE = 10_000
+FRAGMENT_RECORDS = 10_000
+FRAGMENT_ORDER = ("section", "first_pos")
 
 # The members of the document's records, as consumers spell them, and the columns they come from.
 SITE_RATES = {"tvl": "tvl", "apy": "apy", "apyBase": "apy_base", "apyReward": "apy_reward"}
@@ -58,116 +65,173 @@ ARRAYS = {
     "bifrost_hydration_data": CROSS_MEMBERS,
 }
 TEXT_COLUMNS = ("asset", "asset_id", "symbol", "token1_symbol")
+TEXT_MEMBERS = sorted({name for members in ARRAYS.values() for name in members if members[name] in TEXT_COLUMNS})
+SECTIONS = {key: number for number, key in enumerate(ARRAYS, 1)}
+# Stands for the batches that both the site and the staking table have.
+_COMMON = "common"
 
 
-def _array_layout(members: dict[str, str]) -> ArrayType:
-    return ArrayType(layout(**{name: TEXT if column in TEXT_COLUMNS else DOUBLE for name, column in members.items()}))
-
-
-DOCUMENT = layout(
-    **dict.fromkeys(METADATA_COLUMNS, TEXT), **{key: _array_layout(members) for key, members in ARRAYS.items()}
-)
+def document_fragments(facts: Facts, periods: Sequence[int], fragment_records: int = FRAGMENT_RECORDS) -> DataFrame:
+    """The fragments of one document per ``period``, made from the rows whose ``since`` is not after it."""
+    spark, stamps = facts.site_metrics.sparkSession, _latest_stamps(facts, periods)
 
-
-def _records(facts: Facts) -> DataFrame:
-    """Every ``record`` as JSON, with the ``key`` of its array and the two ids that order it there."""
+    def latest(table: str, source: str | None = None) -> DataFrame:
+        return _batch_rows(getattr(facts, table), {period: own.get(source or table) for period, own in stamps.items()})
 
     def array(key: str, rows: DataFrame, major: str = "batch_id", minor: str = "row_id") -> DataFrame:
-        record = documents.record_json(rows.schema, ARRAYS[key])
-        return rows.select(F.lit(key), major, minor, record).toDF("key", "major", "minor", "record")
+        columns = "period", F.lit(SECTIONS[key]), major, minor, documents.record_json(rows.schema, ARRAYS[key])
+        return rows.select(*columns).toDF("period", "section", "major", "minor", "record")
 
-    staked = site_with_staking(facts.site_metrics, facts.staking_assets)
-    farmed = site_with_farms(facts.site_metrics, facts.asset_yields)
-    return union_all(
+    staked, farmed = run_together(
+        spark,
+        lambda: site_with_staking(latest("site_metrics", _COMMON), latest("staking_assets", _COMMON), ["period"]),
+        lambda: site_with_farms(latest("site_metrics"), latest("asset_yields"), ["period"]),
+    )
+    records = union_all(
         [
             array("bifrost_data", staked, "site_row_id", "staking_row_id"),
-            array("moonbeam_data", latest_batch(facts.pool_metrics)),
-            array("hydration_data", latest_batch(facts.asset_yields)),
-            array("hydration_price_data", latest_batch(facts.asset_prices)),
+            array("moonbeam_data", latest("pool_metrics")),
+            array("hydration_data", latest("asset_yields")),
+            array("hydration_price_data", latest("asset_prices")),
             array("bifrost_hydration_data", farmed, "site_row_id", "yield_row_id"),
         ]
     )
+    numbered = OrderedGroups.by_size(records, ["period", "section"], ["major", "minor"]).with_columns(pos=position())
+    listed = numbered.rows.selectExpr("period", "section", "pos", "if(pos > 1, ',', '') || record AS line")
+    frames = [line for period, own in stamps.items() for line in _frame(period, own)]
+    framing = F.inline(documents.literal(frames, "array<struct<period: long, section: int, pos: long, line: string>>"))
+    lines = listed.unionByName(spark.range(1, numPartitions=1).select(framing))
 
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "line")))["line"]
+    cut = lines.groupBy("period", "section", F.floor(F.greatest(F.col("pos") - 1, F.lit(0)) / fragment_records))
+    fragments = cut.agg(F.min("pos").alias("first_pos"), F.array_join(in_order, "\n").alias("fragment"))
+    return checkpointed(fragments.select("period", *FRAGMENT_ORDER, "fragment"))
 
-def pages(facts: Facts, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The current document as ``page``, ``first_pos`` and ``payload``; one page even if all is empty."""
-    stamps = metadata(facts)
-    header = stamps.select(documents.record_json(stamps.schema, {name: name for name in stamps.columns}))
-    records, (header_json,) = run_together(stamps.sparkSession, lambda: checkpointed(_records(facts)), header.first)
 
-    numbered = OrderedGroups.by_size(records, ["key"], ["major", "minor"]).with_columns(pos=position()).rows
-    paged = numbered.withColumn("page", F.floor((F.col("pos") - 1) / page_size))
-    first_page = records.sparkSession.range(1, numPartitions=1).toDF("page")
+def document_hashes(fragments: DataFrame, *keys: str) -> DataFrame:
+    """The ``data_hash`` of each document, worked out from its text. ``keys`` tell the documents apart."""
+    return fingerprints(_lines(fragments), keys, F.concat_ws(".", "section", "pos"), F.col("line")).drop("n_rows")
 
-    def array_member(key: str) -> Column:
-        on_page = F.sort_array(F.collect_list(F.when(F.col("key") == key, F.struct("pos", "record"))))
-        return F.concat(F.lit(f',"{key}":['), F.array_join(on_page["record"], ","), F.lit("]"))
 
-    payload = F.concat(F.lit(header_json.removesuffix("}")), *map(array_member, ARRAYS), F.lit("}"))
-    built = union_all([paged, first_page]).groupBy("page").agg(payload.alias("payload"))
-    return built.select("page", (F.col("page") * page_size + 1).alias("first_pos"), "payload")
+def last_document(table: AppendTable) -> Row | None:
+    """The ``snapshot_id``, ``data_hash`` and ``day`` number of the document that was stored last."""
+    stamps = table.read_last().select("snapshot_id", "data_hash", day_number("created_at").alias("day"))
+    return stamps.orderBy(F.desc("snapshot_id")).first()
 
 
-def _document_hash(document: DataFrame) -> str:
-    digests = document.select("page", F.sha2("payload", 256).alias("page_hash"))
-    if len(leading := digests.take(2)) == 1:
-        return leading[0].page_hash
-    return fingerprints(digests, [], F.col("page"), F.col("page_hash")).first().data_hash
+def append_documents(table: AppendTable, fragments: DataFrame) -> int:
+    """Store, in one commit, each period's document that differs from the one before it; return their number."""
+    last, stamps = last_document(table), []
+    snapshot_id, last_hash = (last.snapshot_id, last.data_hash) if last else (0, None)
+    for period, data_hash in sorted(document_hashes(fragments, "period").collect()):
+        if data_hash != last_hash:
+            snapshot_id, last_hash = snapshot_id + 1, data_hash
+            stamps.append({"of": period, "snapshot_id": snapshot_id, "data_hash": data_hash})
+    if stamps:
+        new = documents.literal(stamps, "array<struct<of: long, snapshot_id: long, data_hash: string>>")
+        table.append(fragments.select("*", F.inline(F.filter(new, lambda own: own["of"] == F.col("period")))), "snapshot")
+    return len(stamps)
 
 
-def append_if_changed(facts: Facts, warehouse: Warehouse, page_size: int = PAGE_SIZE) -> bool:
+def append_if_changed(facts: Facts, warehouse: Warehouse, fragment_records: int = FRAGMENT_RECORDS) -> bool:
     """Store the current document unless it equals the last stored one; say whether it was stored."""
     table = warehouse.table("merged_snapshots")
     table.create()
-    document = checkpointed(pages(facts, page_size))
-    data_hash = _document_hash(document)
-    last = table.read_last().select("snapshot_id", "data_hash").orderBy(F.desc("snapshot_id")).first()
-    changed = last is None or last.data_hash != data_hash
-    if changed:
-        stamp = {
-            "snapshot_id": F.lit(last.snapshot_id + 1 if last else 1),
-            "data_hash": F.lit(data_hash),
-            "created_at": F.current_timestamp(),
-        }
-        table.append(document.withColumns(stamp), "snapshot")
-    else:
-        log.info("The merged document has not changed since snapshot %d.", last.snapshot_id)
-    warehouse.record_run("merged", stored=changed, data_hash=data_hash)
+    fragments = document_fragments(Facts(*(rows.withColumn("since", F.lit(0)) for rows in facts)), [0], fragment_records)
+    changed = bool(append_documents(table, fragments.withColumn("created_at", F.current_timestamp())))
+    if not changed:
+        log.info("The merged document has not changed since it was last stored.")
+    warehouse.record_run("merged", stored=changed)
     return changed
 
 
-def document_values(document: DataFrame) -> DataFrame:
-    """One row per value in a document's pages. Metadata has ``pos`` 0 and an empty ``field``."""
-
-    def values(record: Column, fields: StructType) -> Column:
-        def value(field: StructField) -> Column:
-            text, number = (record[field.name] if field.dataType == k else F.lit(None).cast(k) for k in (TEXT, DOUBLE))
-            return F.struct(F.lit(field.name).alias("field"), text.alias("text_value"), number.alias("number_value"))
-
-        return F.array(*map(value, fields))
-
-    def entry(key: str, pos: Column, record: Column, fields: StructType) -> Column:
-        return F.struct(F.lit(key).alias("doc_key"), pos.alias("pos"), values(record, fields).alias("values"))
-
-    def array_entries(key: str) -> Column:
-        fields = DOCUMENT[key].dataType.elementType
-        return F.transform(f"parsed.{key}", lambda record, n: entry(key, F.col("first_pos") + n, record, fields))
+def write_document(fragments: DataFrame, path: str) -> str:
+    """Check the stored fragments of one document against its hash, write its text, and return that hash.
+
+    The text goes to the files of a new folder. One after the other, in name order, they are the document.
+    """
+    hashes = document_hashes(fragments.withColumnRenamed("data_hash", "stored"), "stored").collect()
+    if len(hashes) != 1 or hashes[0].stored != hashes[0].data_hash:
+        raise ValueError("The stored fragments are not the one document that their hash stands for.")
+    fragments.orderBy(*FRAGMENT_ORDER).select("fragment").write.text(path)
+    return hashes[0].data_hash
+
+
+def document_values(fragments: DataFrame) -> DataFrame:
+    """One row per value in stored documents, with the number of its ``member`` within its record.
+
+    Metadata has ``pos`` 0 and an empty ``field``. Every array also has a row with ``pos`` 0 and a null field.
+    """
+    is_metadata, value = F.col("section") == 0, F.col("value")
+    record = F.when(is_metadata, F.expr("line || '}'")).when(F.col("pos") > 0, F.ltrim("line", F.lit(",")))
+    members = F.posexplode_outer(F.from_json(record, "map<string,string>", {"mode": "FAILFAST"}))
+    is_text = is_metadata | F.col("key").isin(TEXT_MEMBERS)
+    lines = _lines(fragments.where(F.col("section") <= len(ARRAYS)))
+    return lines.select("snapshot_id", "section", "pos", members.alias("member", "key", "value")).select(
+        "snapshot_id",
+        "section",
+        F.when(is_metadata, F.col("key")).otherwise(F.get(F.lit(list(ARRAYS)), F.col("section") - 1)).alias("doc_key"),
+        "pos",
+        "member",
+        F.when(is_metadata, "").otherwise(F.col("key")).alias("field"),
+        F.when(is_text, value).alias("text_value"),
+        F.when(~is_text, value).cast("double").alias("number_value"),
+    )
 
-    def scalar_entry(key: str) -> Column:
-        return entry(key, F.lit(0).cast("long"), F.struct(F.col("parsed")[key].alias("")), layout(**{"": TEXT}))
 
-    entries = F.concat(F.array(*map(scalar_entry, METADATA_COLUMNS)), *map(array_entries, ARRAYS))
-    return (
-        document.withColumn("parsed", F.from_json("payload", DOCUMENT, {"mode": "FAILFAST"}))
-        .select("page", F.inline(entries))
-        # Every page repeats the metadata.
-        .where((F.col("pos") > 0) | (F.col("page") == 0))
-        .select("doc_key", "pos", F.inline("values"))
-    )
+def _lines(fragments: DataFrame) -> DataFrame:
+    """Each ``line`` of the fragments, at its ``pos`` within its section."""
+    others = [name for name in fragments.columns if name != "fragment"]
+    lines = fragments.select(*others, F.posexplode(F.split("fragment", "\n")).alias("pos", "line"))
+    return lines.withColumn("pos", F.col("pos") + F.col("first_pos"))
+
+
+def _latest_stamps(facts: Facts, periods: Sequence[int]) -> dict[int, dict[str, Row]]:
+    """Per period, the ``batch_id`` and the ``time`` of the latest batch of each table, and of ``_COMMON``.
+
+    One narrow pass over the history finds them, and at most one row per source and period is fetched.
+    """
+    batches = {
+        name: rows.groupBy("batch_id", "since").agg(F.max("created_at").alias("created_at"))
+        for name, rows in facts.by_name().items()
+    }
+    staked = batches.pop("staking_assets").groupBy("batch_id").agg(F.min("since").alias("staked"))
+    batches[_COMMON] = batches["site_metrics"].join(staked, "batch_id").withColumn("since", F.greatest("since", "staked"))
+    candidates = union_all(rows.withColumn("source", F.lit(source)) for source, rows in batches.items())
+    newest = candidates.groupBy("source", "since").agg(F.max(F.struct(*STAMP)).alias("stamp"))
+    time = F.col("stamp.created_at")
+    found = newest.select(F.unix_micros(time), "stamp.batch_id", "source", "since", iso_text(time).alias("time"))
+    oldest_first = sorted(found.collect())
+    return {period: {stamp.source: stamp for stamp in oldest_first if stamp.since <= period} for period in periods}
+
+
+def _batch_rows(rows: DataFrame, stamps: dict[int, Row | None]) -> DataFrame:
+    """For each ``period``, the rows that its batch has by then. The batch ids reach the scan as constants."""
+    periods = defaultdict(list)
+    for period, stamp in stamps.items():
+        if stamp:
+            periods[stamp.batch_id].append(period)
+    uses = documents.literal(periods, "map<string, array<long>>")[F.col("batch_id").cast("string")]
+    chosen = rows.where(F.col("batch_id").isin(list(periods)))
+    return chosen.withColumn("period", F.explode(uses)).where("since <= period")
+
+
+def _frame(period: int, stamps: dict[str, Row]) -> list[dict]:
+    """Line 0 of every section: the metadata, the openings of the arrays, and the end."""
+    metadata = {}
+    for source, table in SOURCE_TABLES.items():
+        stamp = stamps.get(table)
+        metadata |= {f"batch_id_{source}": stamp and str(stamp.batch_id), f"created_at_{source}": stamp and stamp.time}
+    times = [stamps[table].time for table in SOURCE_TABLES.values() if table in stamps]
+    header = json.dumps(metadata | {"combined_created_at": max(times, default=None)}, separators=(",", ":"))
+    first, *others = (f',"{key}":[' for key in ARRAYS)
+    lines = [header.removesuffix("}"), first, *(f"]{opening}" for opening in others), "]}"]
+    return [{"period": period, "section": section, "pos": 0, "line": line} for section, line in enumerate(lines)]
 
 
 def merged_snapshot(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the latest state of all sources into one JSON document, store it if new, and list its values."""
     warehouse = warehouse or Warehouse.fresh(spark)
     append_if_changed(read_facts(spark, data_dir), warehouse)
-    return document_values(warehouse.table("merged_snapshots").read_last())
+    values = document_values(warehouse.table("merged_snapshots").read_last()).where(F.isnotnull("field"))
+    return values.select("doc_key", "pos", "field", "text_value", "number_value")

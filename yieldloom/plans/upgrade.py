@@ -65,8 +65,10 @@ def _name_feed(rows: DataFrame) -> DataFrame:
     return _add("chain", None, "string", rows).withColumn("feed", feed)
 
 
-def _as_single_pages(rows: DataFrame) -> DataFrame:
-    return _add("first_pos", 1, "long", _add("page", 0, "long", _rename({"id": "snapshot_id"}, rows)))
+def _as_fragments(rows: DataFrame) -> DataFrame:
+    """A document that was stored whole is the only fragment of its text."""
+    renamed = _rename({"id": "snapshot_id", "payload": "fragment"}, rows)
+    return _add("first_pos", 0, "long", _add("section", 0, "int", renamed))
 
 
 def _renaming(new_names: Mapping[str, str]) -> Change:
@@ -95,7 +97,7 @@ CHANGES = {
         Change("add the hash", partial(_add, "data_hash", None, "string")),
         Change("name the feed", _name_feed),
     ),
-    "merged_snapshots": (Change("store documents in pages", _as_single_pages),),
+    "merged_snapshots": (Change("store documents in fragments", _as_fragments),),
 }
 
 
