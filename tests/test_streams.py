@@ -18,7 +18,7 @@ from yieldloom.streaming import monitors
 from yieldloom.streaming.ingest import pool_stream, price_stream, staking_stream, yield_stream
 from yieldloom.streaming.pool_hours import hourly_history, pool_hours_stream
 from yieldloom.streaming.replay import landing_folder
-from yieldloom.streaming.unified import follow_warehouse, unified_stream
+from yieldloom.streaming.unified import follow_warehouse, stream_unified_refresh, unified_stream
 
 
 @pytest.fixture
@@ -63,7 +63,7 @@ def test_pool_stream_takes_polls_in_any_order(disturb, warehouse, sample_dir):
 
 @pytest.mark.parametrize("order", ["reply_id", "hash(reply_id)"])
 def test_yield_stream_takes_replies_in_any_order(disturb, warehouse, sample_dir, registry, order):
-    stops = stopping_at("streamed_yields", after=True), stopping_at("streamed_yields")
+    stops = stopping_at("asset_yields", after=True), stopping_at("asset_yields")
     disturb(partial(yield_stream, registry=registry), "feed_replies", order, *stops)
     assert_same(ingest.stored_yields(warehouse), by_hand.Replies(sample_dir).yield_ingest())
     row_ids = values(warehouse.read("asset_yields"), "row_id")
@@ -82,7 +82,7 @@ def test_late_replies_correct_and_even_withdraw_a_poll(spark, warehouse):
         replies(spark, arrival, first_id=reply_id).write.parquet(folder, mode="append")
         yield_stream(folder, warehouse, registry, every=None).awaitTermination()
         assert values(warehouse.read("asset_yields"), "created_at", "tvl_usd") == expected
-    assert values(warehouse.read("set_aside"), "reason") == ["bad_status"]
+    assert values(warehouse.read("set_aside"), "reply_id", "reason") == [(0, "superseded"), (2, "bad_status")]
 
 
 def test_a_streamed_poll_takes_the_place_of_its_appended_rows(spark, warehouse):
@@ -90,7 +90,7 @@ def test_a_streamed_poll_takes_the_place_of_its_appended_rows(spark, warehouse):
     registry = frame(spark, "asset_registry", [{"line_no": 1, "asset_id": "1"}])
     appended = replies(spark, reply("farm_apr", 1, {"1": 5}), reply("farm_apr", 2, {"1": 5}))
     ingest.ingest_yields(appended, registry, warehouse)
-    replies(spark, reply("farm_apr", 2, {"1": 6})).write.parquet(folder)
+    appended.union(replies(spark, reply("farm_apr", 2, {"1": 6}), first_id=3)).write.parquet(folder)
     yield_stream(folder, warehouse, registry, every=None).awaitTermination()
     assert values(warehouse.read("asset_yields"), "batch_id", "farm_apr") == [(1, 5.0), (2, 6.0)]
 
@@ -145,7 +145,7 @@ def test_unified_stream_takes_facts_in_any_order_and_doubles_no_run(spark, odd_d
         unified_stream(folders, warehouse, every=None).awaitTermination()
     runs = warehouse.table("unified_yields")
     assert_same(unpack(runs.read_last()), run_sql(statement("unified_yields"), odd_dir))
-    assert len(runs.location.find("load=*/_COMMITTED")) == 2
+    assert runs.labels("*") == [f"unified-{start}" for start in range(4)]
 
 
 def test_unified_stream_follows_the_warehouse_itself(spark, sample_dir, warehouse, registry):
@@ -158,3 +158,12 @@ def test_unified_stream_follows_the_warehouse_itself(spark, sample_dir, warehous
     follow_warehouse(warehouse, every=None).awaitTermination()
     streamed = unpack(warehouse.table("unified_yields").read_last())
     assert_same(streamed, refresh(warehouse.facts(), warehouse))
+
+
+@pytest.mark.parametrize("job", [monitors.stream_change_gate, stream_unified_refresh], ids=lambda job: job.__name__)
+def test_a_replay_that_is_stopped_and_called_again_lands_nothing_twice(spark, odd_dir, warehouse, job):
+    table = "gate_decisions" if job is monitors.stream_change_gate else "unified_yields"
+    with stopping_at(table):
+        job(spark, odd_dir, warehouse)
+    for _ in range(2):
+        assert_same(job(spark, odd_dir, warehouse), run_sql(statement(table), odd_dir))

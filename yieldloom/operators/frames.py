@@ -21,9 +21,15 @@ def non_finite_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f.name: finite(f.name) for f in rows.schema if isinstance(f.dataType, DoubleType)})
 
 
+def cut_points(rows: DataFrame, by: str, count: int = 3) -> list[int]:
+    """The greatest values of ``count`` consecutive ranges of a number that hold about equally many rows."""
+    shares = [index / count for index in range(count)]
+    starts, greatest = rows.agg(F.percentile_approx(by, shares, 100), F.max(by)).first()
+    return [*starts[1:], greatest] if starts else []
+
+
 def increments(rows: DataFrame, by: str, count: int = 3) -> list[DataFrame]:
     """Cut a table into consecutive ranges of a non-null number, of about equal size. Every row is in one."""
-    shares = [index / count for index in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(by, shares, 100)).first()[0] if shares else []
-    reached = [F.lit(False), *(F.col(by) <= cut for cut in cuts or [0] * len(shares)), F.lit(True)]
+    cuts = cut_points(rows, by, count) or [0] * count
+    reached = [F.lit(False), *(F.col(by) <= cut for cut in cuts[:-1]), F.lit(True)]
     return [rows.where(~before & by_now) for before, by_now in pairwise(reached)]

@@ -110,16 +110,14 @@ def unify(current: Facts, by: Sequence[str] = ()) -> DataFrame:
 
 
 def append_run(warehouse: Warehouse, current: Facts, label: str | None = None) -> Run:
-    """Append the unified rows of current facts as one run, with their symbols as a JSON object."""
+    """Append the unified rows of current facts as one run."""
     label = label or f"run-{uuid.uuid4().hex}"
     unified, (price_batch,) = run_together(
         warehouse.spark, partial(unify, current), current.asset_prices.agg(F.max("batch_id")).first
     )
-    pair = strict_json(F.struct("symbol", "token1_symbol"))
-    symbol = F.when(F.col("chain") == "moonbeam", pair).otherwise(strict_json(F.struct("symbol")))
     used = Observation()
     batches = (F.max(F.when(F.col("chain") == chain, F.col("batch_id"))).alias(chain) for chain in SOURCES)
-    rows = unified.withColumns({"symbol": symbol, "inserted_at": F.current_timestamp()}).observe(used, *batches)
+    rows = pack(unified).withColumn("inserted_at", F.current_timestamp()).observe(used, *batches)
     table = warehouse.table("unified_yields")
     table.create()
     run = Run(label, table.append(rows, label), used.get | {"prices": price_batch})
@@ -128,10 +126,16 @@ def append_run(warehouse: Warehouse, current: Facts, label: str | None = None) -
     return run
 
 
-def unpack(stored: DataFrame) -> DataFrame:
-    """Stored unified rows with their symbols as plain columns again."""
+def pack(unified: DataFrame) -> DataFrame:
+    """Unified rows as they are stored, with their symbols as a JSON object."""
+    pair, single = strict_json(F.struct("symbol", "token1_symbol")), strict_json(F.struct("symbol"))
+    return unified.withColumn("symbol", F.when(F.col("chain") == "moonbeam", pair).otherwise(single))
+
+
+def unpack(stored: DataFrame, *leading: str) -> DataFrame:
+    """Stored unified rows with their symbols as plain columns again, after any ``leading`` columns."""
     names = stored.withColumn("names", F.from_json("symbol", "symbol STRING, token1_symbol STRING")).drop("symbol")
-    return names.select("*", "names.*").select(*COLUMNS)
+    return names.select("*", "names.*").select(*leading, *COLUMNS)
 
 
 def refresh(facts: Facts, warehouse: Warehouse) -> DataFrame:

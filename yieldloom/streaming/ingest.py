@@ -1,4 +1,8 @@
-"""The four ingest jobs as streams over a folder of landed replies."""
+"""The four ingest jobs as streams over a folder of landed replies.
+
+All but the yield stream expect a poll to land whole. A reply that comes after its poll is set aside as
+late, and the batch job applies it when it is next run over the same folder.
+"""
 
 from functools import partial
 
@@ -7,90 +11,93 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldloom import schemas
-from yieldloom.feeds import yields
-from yieldloom.feeds.replies import SERVICE_FEEDS, for_ingest, of_feed, poll_times, standing_replies, unusable_replies
+from yieldloom.feeds.replies import SERVICE_FEEDS, of_feed
 from yieldloom.operators.frames import union_all
-from yieldloom.operators.joins import key_sizes
-from yieldloom.operators.ordered import OrderedGroups, position
 from yieldloom.plans import ingest
 from yieldloom.session import run_together
 from yieldloom.sources.inputs import read_table
-from yieldloom.sources.scratch import checkpointed
 from yieldloom.sources.tables import RevisableTable
 from yieldloom.sources.warehouse import Warehouse
+from yieldloom.streaming.editions import Editions, by_edition
 from yieldloom.streaming.replay import replay_table
 from yieldloom.streaming.runner import HOURLY, read_landed, start
 
-POLL_STARTS = schemas.layout(batch_id=schemas.LONG, feed=schemas.TEXT, fetched_at=schemas.TIME)
+POLL_STARTS = schemas.layout(batch_id=schemas.LONG, fetched_at=schemas.TIME)
 
 
 def staking_stream(folder: str, warehouse: Warehouse, every: str | None = HOURLY) -> StreamingQuery:
-    """Keep the site and staking tables current. Polls must land whole; one out of order is set aside."""
+    """Keep the site and staking tables current. A poll that comes out of order is set aside."""
     replies = read_landed(warehouse.spark, folder, "feed_replies")
     return start(replies, "staking", warehouse, lambda polls, _: ingest.ingest_staking(polls, warehouse), every)
 
 
-def price_stream(folder: str, warehouse: Warehouse, registry: DataFrame, every: str | None = HOURLY) -> StreamingQuery:
-    """Keep the price table current. Polls must land whole; one out of order is set aside."""
-    replies = read_landed(warehouse.spark, folder, "feed_replies")
-    return start(replies, "prices", warehouse, lambda polls, _: ingest.ingest_prices(polls, registry, warehouse), every)
+def price_stream(
+    folder: str, warehouse: Warehouse, registry: DataFrame | Editions, every: str | None = HOURLY
+) -> StreamingQuery:
+    """Keep the price table current. A poll that comes out of order is set aside."""
+
+    def store(replies: DataFrame, _: str) -> None:
+        for polls, edition in by_edition(replies, registry):
+            ingest.ingest_prices(polls, edition, warehouse)
+
+    return start(read_landed(warehouse.spark, folder, "feed_replies"), "prices", warehouse, store, every)
 
 
 def pool_stream(folder: str, warehouse: Warehouse, every: str | None = HOURLY) -> StreamingQuery:
-    """Keep the pool table current. Polls must land whole but may come in any order."""
+    """Keep the pool table current. Polls may come in any order."""
     replies = read_landed(warehouse.spark, folder, "feed_replies")
     return start(replies, "pools", warehouse, lambda polls, _: ingest.ingest_pools(polls, warehouse), every)
 
 
-def yield_stream(folder: str, warehouse: Warehouse, registry: DataFrame, every: str | None = HOURLY) -> StreamingQuery:
+def yield_stream(
+    folder: str, warehouse: Warehouse, registry: DataFrame | Editions, every: str | None = HOURLY
+) -> StreamingQuery:
     """Keep the yield table current. The replies of a poll may land apart, and however late."""
-    replies = read_landed(warehouse.spark, folder, "feed_replies")
-    return start(replies, "yields", warehouse, partial(correct_yields, registry=registry, warehouse=warehouse), every)
 
+    def store(replies: DataFrame, _: str) -> None:
+        for polls, edition in by_edition(_whole_yield_polls(replies, warehouse), registry):
+            ingest.ingest_yields(polls, edition, warehouse)
+
+    return start(read_landed(warehouse.spark, folder, "feed_replies"), "yields", warehouse, store, every)
 
-def _earliest(replies: DataFrame) -> DataFrame:
-    return replies.groupBy("batch_id", "feed").agg(F.min("fetched_at").alias("fetched_at"))
 
+def listed_assets_stream(
+    folder: str, warehouse: Warehouse, registry: DataFrame | Editions, every: str | None = HOURLY
+) -> StreamingQuery:
+    """Keep yields and prices current together, from whole polls and one reading of the asset list for both."""
 
-def correct_yields(replies: DataFrame, label: str, registry: DataFrame, warehouse: Warehouse) -> None:
-    """Recompute just the polls that new replies belong to.
+    def store(replies: DataFrame, _: str) -> None:
+        for polls, edition in by_edition(replies, registry):
+            jobs = (partial(job, polls, edition, warehouse) for job in (ingest.ingest_yields, ingest.ingest_prices))
+            run_together(warehouse.spark, *jobs)
 
-    The standing replies are kept in a table by poll and not in streaming state, which would have to
-    either grow for ever or drop what comes too late. Every step gives the same result when repeated.
+    return start(read_landed(warehouse.spark, folder, "feed_replies"), "listed-assets", warehouse, store, every)
+
+
+def _whole_yield_polls(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """All yield replies so far of the polls that new replies belong to, and a row with each poll's start.
+
+    They are kept in a table by poll and not in streaming state, which would have to either grow for
+    ever or drop what comes too late. Every step gives the same result when repeated.
     """
     spark = warehouse.spark
-    standing = RevisableTable(spark, warehouse.path("yield_replies"), schemas.FEED_REPLIES, F.col("batch_id"))
+    kept = RevisableTable(spark, warehouse.path("yield_replies"), schemas.FEED_REPLIES, F.col("batch_id"))
     starts = RevisableTable(spark, warehouse.path("poll_starts"), POLL_STARTS)
     touched, *_ = run_together(
         spark,
-        lambda: standing.partitions_of(replies),
-        lambda: standing.merge(of_feed(replies, *SERVICE_FEEDS["yields"]), standing_replies),
-        lambda: starts.merge(replies, _earliest),
+        lambda: kept.partitions_of(replies),
+        lambda: kept.upsert(of_feed(replies, *SERVICE_FEEDS["yields"]), "reply_id"),
+        lambda: starts.merge(replies, lambda rows: rows.groupBy("batch_id").agg(F.min("fetched_at").alias("fetched_at"))),
     )
-    polls = sorted(set(touched) & set(standing.partitions()))
-    if not polls:
-        return
+    return union_all([kept.read(touched), starts.read().where(F.col("batch_id").isin(touched))])
 
-    parsed, times = run_together(
-        spark, lambda: for_ingest(standing.read(polls), "yields"), lambda: poll_times(starts.read())
-    )
-    farms = checkpointed(yields.farm_entries(parsed))
-
-    def store_facts() -> None:
-        rows = ingest.stamped(yields.yield_rows(farms, yields.asset_statistics(parsed), registry), times)
-        in_order = OrderedGroups.by_size(rows, ["batch_id"], ingest.PAGE_ORDER, key_sizes(farms, ["batch_id"]))
-        # Counting up from the poll's start in nanoseconds keeps ids apart without looking at other polls.
-        row_id = F.try_multiply("batch_id", F.lit(10**9)) + F.col("place")
-        numbered = in_order.with_columns(place=position()).rows.withColumn("row_id", row_id)
-        warehouse.streamed_yields().replace(numbered, polls)
-
-    def report_findings() -> None:
-        table = warehouse.table("set_aside")
-        findings = union_all([unusable_replies(parsed), yields.failed_farms(farms)]).select(*table.schema.names)
-        table.append(findings.subtract(table.read().where(F.col("batch_id").isin(polls))), label)
-
-    run_together(spark, store_facts, report_findings)
-    warehouse.record_run("yields")
+
+def replay_with_editions(data_dir: str, editions: Editions, warehouse: Warehouse) -> DataFrame:
+    """Replay the landed polls against the asset list as it stood at each, and list the stored yields and prices."""
+    replay_table(data_dir, "feed_replies", "batch_id", partial(listed_assets_stream, registry=editions), warehouse)
+    tables = (warehouse.read(name).withColumn("fact_table", F.lit(name)) for name in ("asset_yields", "asset_prices"))
+    columns = "fact_table", "batch_id", "asset_id", "line_no", "symbol", "total_apr", "price_usdt", "created_at"
+    return union_all(tables).select(*columns)
 
 
 def stream_staking_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1,13 +1,17 @@
 """Catching a stream up on an archived table, a part at a time."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldloom.operators.frames import increments
+from yieldloom.operators.frames import cut_points
 from yieldloom.session import run_together
+from yieldloom.sources.files import Location, OwnFolder
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.warehouse import Warehouse
 
@@ -20,13 +24,31 @@ def landing_folder(warehouse: Warehouse, table: str) -> str:
 def replay(
     tables: Mapping[str, DataFrame], by: str, run_once: Callable[[], StreamingQuery], warehouse: Warehouse
 ) -> None:
-    """Land ``tables`` increment by increment in ``by`` order, restarting the stream after each."""
-    spark = warehouse.spark
-    folders = [landing_folder(warehouse, name) for name in tables]
-    cut = run_together(spark, *(partial(increments, rows, by) for rows in tables.values()))
-    for parts in zip(*cut, strict=True):
-        landings = zip(parts, folders, strict=True)
-        run_together(spark, *(partial(part.write.parquet, folder, mode="append") for part, folder in landings))
+    """Land ``tables`` increment by increment in ``by`` order, restarting the stream after each.
+
+    An increment appears whole, in a folder that is named after its greatest value of ``by``. A later
+    call goes on from there, so no row lands twice, and runs the stream at least once.
+    """
+
+    def unlanded(name: str) -> DataFrame:
+        folders = Location(warehouse.spark, landing_folder(warehouse, name)).find("through_*")
+        landed = [int(folder.removeprefix("through_")) for folder in folders]
+        return tables[name].where(F.col(by) > max(landed)) if landed else tables[name]
+
+    def plan(name: str) -> list[int]:
+        return sorted(set(cut_points(unlanded(name), by)))
+
+    def land(name: str, cut: int | None) -> None:
+        if cut is not None:
+            staged = OwnFolder(warehouse.spark, f"{warehouse.path('landing')}/_staged/{uuid.uuid4().hex}")
+            unlanded(name).where(F.col(by) <= cut).write.parquet(staged.path, mode="append")
+            staged.move_to(Location(warehouse.spark, f"{landing_folder(warehouse, name)}/through_{cut}"))
+
+    plans = run_together(warehouse.spark, *(partial(plan, name) for name in tables))
+    for cuts in zip_longest(*plans):
+        run_together(warehouse.spark, *(partial(land, name, cut) for name, cut in zip(tables, cuts, strict=True)))
+        run_once().awaitTermination()
+    if not any(plans):
         run_once().awaitTermination()
 
 

@@ -12,17 +12,28 @@ from yieldloom.sources.warehouse import Warehouse
 HOURLY = "1 hour"
 
 
-def read_landed(spark: SparkSession, folder: str, table: str, **options: bool) -> DataFrame:
+def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below ``folder``, in the layout of ``table``.
 
     An increment takes every new file whole. A poll that lands as one file is therefore never split.
     """
     Location(spark, folder).make_folder()
     # By default Spark ignores files that look a week older than the newest, as restored ones do.
-    reader = spark.readStream.schema(schemas.INPUTS[table]).options(maxFileAge="36500d", **options)
+    reader = spark.readStream.schema(schemas.INPUTS[table]).options(maxFileAge="36500d")
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def pulse(spark: SparkSession) -> DataFrame:
+    """A stream that has an increment, without rows, at every start and after every interval."""
+    beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return beats.where("value < 0").select()
+
+
+def with_pulse(stream: DataFrame) -> DataFrame:
+    """The same rows, in a stream that also has an increment when nothing has landed."""
+    return stream.unionByName(pulse(stream.sparkSession), allowMissingColumns=True)
+
+
 def start(
     stream: DataFrame, name: str, warehouse: Warehouse, store: Callable[[DataFrame, str], None], every: str | None
 ) -> StreamingQuery:

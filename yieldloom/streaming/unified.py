@@ -1,34 +1,38 @@
-"""Refreshing the unified table whenever new facts arrive, without going through the history again.
+"""Refreshing the unified table by the clock, without going through the history again.
 
 Between refreshes only the rows that can still matter are kept: the newest row of each site asset and
-staking symbol, and the stamp of each snapshot table's latest batch. That batch is then fetched from its
-table by id, because a late row can make any earlier batch the latest.
+staking symbol, and for the snapshot tables the stamp of each batch in each place where it is stored. The
+latest batch is then fetched from just its own places. A late row can make any earlier batch the latest.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldloom import schemas
 from yieldloom.operators.frames import union_all
-from yieldloom.operators.latest import RECENCY, STAMP, latest_batch, newest_per_name
+from yieldloom.operators.latest import RECENCY, STAMP, newest_per_name
 from yieldloom.plans import unified
 from yieldloom.plans.current import rows_with_price, rows_with_yield
 from yieldloom.schemas import AMOUNT, LONG, TEXT, TIME
 from yieldloom.sources.facts import FACT_TABLES, Facts, name_column
 from yieldloom.sources.inputs import read_facts
+from yieldloom.sources.scratch import checkpointed
 from yieldloom.sources.tables import RevisableTable
-from yieldloom.sources.warehouse import Warehouse
+from yieldloom.sources.warehouse import Warehouse, finished_only
 from yieldloom.streaming.replay import landing_folder, replay
-from yieldloom.streaming.runner import HOURLY, read_landed, start
+from yieldloom.streaming.runner import HOURLY, pulse, read_landed, start, with_pulse
 
 SNAPSHOT_TABLES = ("asset_yields", "asset_prices", "pool_metrics")
 STATE = schemas.layout(
     fact_table=TEXT,
     name=TEXT,
+    place=TEXT,
     row_id=LONG,
     batch_id=LONG,
     created_at=TIME,
@@ -41,66 +45,102 @@ STATE = schemas.layout(
 
 
 def _candidates(facts: Facts) -> DataFrame:
-    """All five tables in the layout of the state. A snapshot table is one name with nothing but stamps."""
+    """All five tables in the layout of the state. Rows of the snapshot tables name their ``place``."""
     site, staking = rows_with_yield(facts.site_metrics), rows_with_price(facts.staking_assets)
     tables = {
         "site_metrics": site.select(F.col("asset").alias("name"), *RECENCY, "apy", "apy_base", "apy_reward", "tvl"),
         "staking_assets": staking.select(F.col("symbol").alias("name"), *RECENCY, "price"),
-        **{table: getattr(facts, table).select(F.lit("").alias("name"), *STAMP) for table in SNAPSHOT_TABLES},
+        **{table: getattr(facts, table).select("place", *STAMP) for table in SNAPSHOT_TABLES},
     }
     return union_all(rows.withColumn("fact_table", F.lit(table)) for table, rows in tables.items())
 
 
-def refresh_with(
-    arrived: DataFrame, label: str, snapshot: Callable[[str, DataFrame], DataFrame], warehouse: Warehouse
-) -> None:
-    """Fold newly arrived candidates into the kept state and append the resulting run, once.
+def _condensed(candidates: DataFrame) -> DataFrame:
+    """The candidates that can still matter. The rows of an increment that is repeated after a stop collapse."""
+    is_snapshot = F.col("fact_table").isin(*SNAPSHOT_TABLES)
+    batches = candidates.where(is_snapshot).groupBy("fact_table", "place", "batch_id")
+    named = newest_per_name(candidates.where(~is_snapshot), "name", by=["fact_table"]).distinct()
+    return union_all([named, batches.agg(F.max("created_at").alias("created_at"))])
 
-    ``snapshot`` fetches the latest batch of a snapshot table, given the newest stamp received from it.
-    """
-    if warehouse.table("unified_yields").has(label):
-        return
-    state = RevisableTable(warehouse.spark, warehouse.path("unified_state"), STATE)
-    # Equal stamps collapse here, and so do the rows of an increment that is repeated after a stop.
-    state.merge(arrived, lambda rows: newest_per_name(rows.distinct(), "name", by=["fact_table"]))
-    kept = state.read()
+
+def _append_run(
+    warehouse: Warehouse, state: DataFrame, read_places: Callable[[str, list[str]], DataFrame], label: str
+) -> None:
+    # One row per batch and place.
+    latest = F.max(F.struct(*STAMP)).over(Window.partitionBy("fact_table"))["batch_id"]
+    wanted = state.where(F.isnotnull("place")).withColumn("latest", latest).where("batch_id = latest")
+    batches = {row.fact_table: row for row in wanted.groupBy("fact_table", "batch_id").agg(F.collect_set("place")).collect()}
 
     def current(table: str) -> DataFrame:
-        own = kept.where(F.col("fact_table") == table)
-        return snapshot(table, own) if table in SNAPSHOT_TABLES else own.withColumnRenamed("name", name_column(table))
+        if table not in SNAPSHOT_TABLES:
+            return state.where(F.col("fact_table") == table).withColumnRenamed("name", name_column(table))
+        if table not in batches:
+            return schemas.no_rows(warehouse.spark, schemas.INPUTS[table])
+        _, batch_id, places = batches[table]
+        return read_places(table, places).where(F.col("batch_id") == batch_id)
 
     unified.append_run(warehouse, Facts(*map(current, FACT_TABLES)), label)
 
 
 def unified_stream(folders: Mapping[str, str], warehouse: Warehouse, every: str | None = HOURLY) -> StreamingQuery:
-    """Append a unified run at start-up and after each interval in which files reached the tables' ``folders``."""
+    """Append a run of all facts that have reached the tables' ``folders``, at start-up and after every interval."""
     spark = warehouse.spark
+    state = RevisableTable(spark, warehouse.path("unified_state"), STATE)
 
-    def snapshot(table: str, stamp: DataFrame) -> DataFrame:
-        received = spark.read.schema(schemas.INPUTS[table]).parquet(folders[table], recursiveFileLookup=True)
-        return latest_batch(received, chosen_from=stamp)
+    def read_files(table: str, files: list[str]) -> DataFrame:
+        return spark.read.schema(schemas.INPUTS[table]).parquet(*map(unquote, files))
 
-    arrivals = _candidates(Facts(*(read_landed(spark, folders[table], table) for table in FACT_TABLES)))
-    return start(arrivals, "unified", warehouse, partial(refresh_with, snapshot=snapshot, warehouse=warehouse), every)
+    def refresh(arrived: DataFrame, label: str) -> None:
+        if not warehouse.table("unified_yields").has(label):
+            if not arrived.isEmpty():
+                state.merge(arrived, _condensed)
+            _append_run(warehouse, state.read(), read_files, label)
 
+    streams = (read_landed(spark, folders[table], table) for table in FACT_TABLES)
+    arrivals = _candidates(Facts(*(rows.withColumn("place", F.col("_metadata.file_path")) for rows in streams)))
+    return start(with_pulse(arrivals), "unified", warehouse, refresh, every)
 
-def follow_warehouse(warehouse: Warehouse, every: str | None = HOURLY) -> StreamingQuery:
-    """The same for the warehouse's own fact tables, as its ingest jobs and streams write them.
 
-    Files appear there a moment before their load is committed, and an empty load vanishes again. The
-    latest batch is therefore chosen among the committed rows and not from the stamps received.
+class WarehouseFollower:
+    """Appends runs of the warehouse's own facts: committed loads, and of those only the finished polls.
+
+    The history is read once at the start, and again after a poll was replaced or loads were merged.
+    Every other refresh reads only the loads that have come to count since the one before.
     """
 
-    def follow(table: str, path: str) -> DataFrame:
-        return read_landed(warehouse.spark, path, table, ignoreMissingFiles=True)
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._state = self._polls = None
+        self._seen: dict[str, set[str]] = defaultdict(set)
+
+    def refresh(self, label: str) -> None:
+        """Append one run under ``label``, unless there is one."""
+        warehouse = self._warehouse
+        if warehouse.table("unified_yields").has(label):
+            return
+        finished = warehouse.finished(FACT_TABLES)
+        polls = checkpointed(union_all(finished.values()))
+        loads = {name: set(warehouse.table(name).loads()) for name in FACT_TABLES}
+        was_merged = any(self._seen[name] - loads[name] for name in FACT_TABLES)
+        if self._state is None or was_merged or not self._polls.subtract(polls).isEmpty():
+            self._state, self._seen = schemas.no_rows(warehouse.spark, STATE), defaultdict(set)
+
+        def read_loads(name: str, chosen: list[str]) -> DataFrame:
+            rows = finished_only(warehouse.table(name).read_loads(chosen), finished[name])
+            return rows.withColumnRenamed("load", "place")
+
+        fresh = Facts(*(read_loads(name, sorted(loads[name] - self._seen[name])) for name in FACT_TABLES))
+        self._state, self._polls = checkpointed(_condensed(union_all([self._state, _candidates(fresh)]))), polls
+        counted = union_all(rows.select(F.lit(name).alias("name"), "place") for name, rows in fresh.by_name().items())
+        for name, load in counted.distinct().collect():
+            self._seen[name].add(load)
+        _append_run(warehouse, self._state, read_loads, label)
 
-    def snapshot(table: str, _: DataFrame) -> DataFrame:
-        return latest_batch(warehouse.read(table))
 
-    facts = Facts(*(follow(table, warehouse.path(table)) for table in FACT_TABLES))
-    all_yields = facts.asset_yields.union(follow("asset_yields", warehouse.streamed_yields().path))
-    arrivals = _candidates(facts._replace(asset_yields=all_yields))
-    return start(arrivals, "follower", warehouse, partial(refresh_with, snapshot=snapshot, warehouse=warehouse), every)
+def follow_warehouse(warehouse: Warehouse, every: str | None = HOURLY) -> StreamingQuery:
+    """Append a run of the warehouse's own facts at start-up and after every interval, even if nothing is new."""
+    follower = WarehouseFollower(warehouse)
+    return start(pulse(warehouse.spark), "follower", warehouse, lambda _, label: follower.refresh(label), every)
 
 
 def stream_unified_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
