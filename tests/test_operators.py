@@ -177,3 +177,10 @@ def test_values_spread_along_the_fewest_links_of_a_ring(spark):
     links = ring.selectExpr("link_id", "preference", "stack(2, a, b, b, a) AS (origin, target)")
     reached = spread_outward(spark.range(1).selectExpr("id AS node", "1D AS value"), links, F.col("value") * 2)
     assert values(reached, "node", "hops", "value") == [(n, min(n, 9 - n), 2.0 ** min(n, 9 - n)) for n in range(9)]
+
+
+def test_values_go_on_along_a_chain_after_the_links_of_a_hub_are_dropped(spark, task_size):
+    pairs = spark.range(1, 60).selectExpr("id AS link_id", "id AS preference", "if(id <= 50, 0, id - 1) AS a", "id AS b")
+    links = pairs.selectExpr("link_id", "preference", "stack(2, a, b, b, a) AS (origin, target)")
+    reached = spread_outward(spark.range(1).selectExpr("id AS node", "0D AS value"), links, F.col("value") + 1)
+    assert values(reached, "node", "value") == [(n, max(n - 49, n > 0)) for n in range(60)]

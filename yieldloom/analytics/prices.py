@@ -92,9 +92,10 @@ def pair_correlations(pools: DataFrame, prices: DataFrame, min_hours: int = 3) -
     hourly = _hourly_by_symbol(prices, "price_usdt")
     returns = hourly.select("key", "hour", F.log(F.col("price_usdt") / price_before).alias("change")).dropna()
 
-    # A hub token is in many pairs, so the first join is salted. The second is spread by the hour.
+    # A hub token is in many pairs, so both joins are salted.
     with_first = lookup(pairs, returns.toDF("symbol_a", "hour", "a"), ["symbol_a"], ["symbol_b"], how="inner")
-    both = with_first.join(returns.toDF("symbol_b", "hour", "b"), ["symbol_b", "hour"])
+    of_second = returns.toDF("symbol_b", "hour", "b")
+    both = lookup(with_first, of_second, ["symbol_b", "hour"], ["symbol_a"], "inner", key_sizes(pairs, ["symbol_b"]))
     defined = (F.count("*") >= min_hours) & (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     measured = both.groupBy(*pairs.columns).agg(

@@ -7,6 +7,7 @@ from yieldloom.functions.numbers import finite, spells_positive
 from yieldloom.functions.times import utc_day
 from yieldloom.operators.frames import union_all
 from yieldloom.sources.inputs import read_table
+from yieldloom.sources.scratch import checkpointed
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 APR_COLUMNS = {"asset_yields": "total_apr", "pool_metrics": "final_apr"}
@@ -58,8 +59,8 @@ def hub_tokens(positions: DataFrame, one_in: int = 100) -> DataFrame:
     Counts combine within each task as well as any sketch would, so they are exact.
     """
     mentions = positions.select(F.explode(F.array("token0.symbol", "token1.symbol")).alias("symbol")).dropna()
-    total = positions.agg(F.count("token0.symbol") + F.count("token1.symbol")).scalar()
-    counts = mentions.groupBy(F.lower("symbol").alias("symbol")).agg(F.count("*").alias("mentions"))
+    counts = checkpointed(mentions.groupBy(F.lower("symbol").alias("symbol")).agg(F.count("*").alias("mentions")))
+    total = counts.agg(F.sum("mentions")).scalar()
     return counts.withColumn("total_mentions", total).where(F.col("mentions") * one_in >= F.col("total_mentions"))
 
 

@@ -6,9 +6,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.operators.joins import Measured, lookup
+from yieldloom.operators.joins import Measured, key_sizes, lookup
 from yieldloom.operators.latest import last_per_key
-from yieldloom.sources.scratch import checkpointed, scratch_folder
+from yieldloom.session import rows_per_task
+from yieldloom.sources.scratch import checkpointed, scratch_folder, written
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -51,17 +52,29 @@ def spread_outward(seeds: DataFrame, links: DataFrame, convert: Column) -> DataF
     ``target``, ``link_id`` and ``preference``; of equally short ways the greatest preference wins.
     ``convert`` gives the target's value from the origin's ``value`` and the link's columns. The result
     has ``node``, ``value``, ``hops`` and the ``link_id`` by which the node was reached.
+
+    The links are counted once. Whenever half of the nodes that are left have been reached, the links
+    into them are dropped, so later hops read ever fewer.
     """
-    no_link = F.lit(None).cast(links.schema["link_id"].dataType)
-    with scratch_folder(seeds.sparkSession, "routes") as folder:
-        links = Measured.at(links, f"{folder}/links").rows
-        start = seeds.select("node", "value", F.lit(0).alias("hops"), no_link.alias("link_id"))
+    spark, no_link = seeds.sparkSession, F.lit(None).cast(links.schema["link_id"].dataType)
+    start = seeds.select("node", "value", F.lit(0).alias("hops"), no_link.alias("link_id"))
+    with scratch_folder(spark, "routes") as folder:
+
+        def reached(n_levels: int) -> DataFrame:
+            return spark.read.schema(start.schema).parquet(*(f"{folder}/level-{level}" for level in range(n_levels)))
+
+        links = written(links.withColumnRenamed("link_id", "via"), f"{folder}/links")
+        degrees = Measured.at(key_sizes(links, ["origin"]), f"{folder}/degrees")
+        hubs, n_open, n_reached = degrees.rows.where(F.col("key_rows") > rows_per_task(spark)), degrees.n_rows, 0
         behind = frontier = Measured.at(start, f"{folder}/level-0")
         for hops in count(1):
             if not frontier.n_rows:
                 break
+            if 2 * (n_reached := n_reached + frontier.n_rows) >= n_open > 0:
+                ahead = links.join(reached(hops).selectExpr("node AS target"), "target", "left_anti")
+                links, n_open, n_reached = written(ahead, f"{folder}/links-{hops}"), n_open - n_reached, 0
             origins = frontier.renamed("origin", *start.columns[1:])
-            offers = origins.attach_to(links.withColumnRenamed("link_id", "via"), ["origin"], ["via"], "inner")
+            offers = origins.attach_to(links, ["origin"], ["via"], "inner", sizes=hubs)
             offers = offers.select(F.col("target").alias("node"), convert.alias("value"), "via", "preference")
             # Links run both ways, so a neighbour that was reached before lies in the last two levels.
             fresh = last_per_key(offers, ["node"], ["preference"]).join(
@@ -69,8 +82,7 @@ def spread_outward(seeds: DataFrame, links: DataFrame, convert: Column) -> DataF
             )
             level = fresh.select("node", "value", F.lit(hops).alias("hops"), F.col("via").alias("link_id"))
             behind, frontier = frontier, Measured.at(level, f"{folder}/level-{hops}")
-        levels = [f"{folder}/level-{level}" for level in range(hops)]
-        return checkpointed(seeds.sparkSession.read.schema(start.schema).parquet(*levels))
+        return checkpointed(reached(hops))
 
 
 def _undirected(links: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.functions.documents import strict_json
-from yieldloom.functions.numbers import finite
-from yieldloom.functions.times import iso_text, utc_day
+from yieldloom.functions.documents import record_json, strict_json
+from yieldloom.functions.times import utc_day
+from yieldloom.operators.joins import apply_by_size
+from yieldloom.operators.ordered import BLOCK, OrderedGroups
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import fresh_path
 
+RECORD_MEMBERS = ("batch_id", "symbol", "total_apr", "tvl_usd", "created_at")
 DAY_DOCUMENT = """
     asset_id STRING, day DATE,
     records ARRAY<STRUCT<batch_id: BIGINT, symbol: STRING, total_apr: DOUBLE, tvl_usd: DOUBLE, created_at: STRING>>
@@ -18,18 +20,23 @@ DAY_DOCUMENT = """
 def write_day_documents(yields: DataFrame, path: str) -> None:
     """Write one line of strict JSON per asset and day, with that day's records in insert order.
 
-    A document is one value and has to fit in one task; hourly polls give it some 24 records.
+    A document is one value, which in the end one task has to hold. The records of a hot asset are
+    sorted and written out in ranges first, so that task only joins the texts of those ranges.
     """
-    record = F.struct(
-        "batch_id",
-        "symbol",
-        finite("total_apr").alias("total_apr"),
-        finite("tvl_usd").alias("tvl_usd"),
-        iso_text("created_at").alias("created_at"),
-    )
-    placed = yields.withColumns({"day": utc_day("created_at"), "placed": F.struct("row_id", record.alias("record"))})
-    nested = placed.groupBy("asset_id", "day").agg(F.sort_array(F.collect_list("placed"))["record"].alias("records"))
-    nested.select(strict_json(F.struct("asset_id", "day", "records"))).write.text(path)
+    record = record_json(yields.schema, {name: name for name in RECORD_MEMBERS})
+    head = strict_json(F.struct("asset_id", utc_day("created_at").alias("day")))
+
+    def joined(texts: DataFrame, *keys: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("row_id", "text")))["text"]
+        return texts.groupBy("head", *keys).agg(F.min("row_id").alias("row_id"), F.array_join(in_order, ",").alias("text"))
+
+    def joined_in_ranges(texts: DataFrame) -> DataFrame:
+        return joined(joined(OrderedGroups.in_ranges(texts, ["head"], ["row_id"]).blocked, BLOCK))
+
+    texts = yields.select(head.alias("head"), "row_id", record.alias("text"))
+    nested = apply_by_size(texts, ["head"], joined, joined_in_ranges)
+    unclosed = F.left("head", F.length("head") - 1)
+    nested.select(F.concat(unclosed, F.lit(',"records":['), "text", F.lit("]}"))).write.text(path)
 
 
 def read_day_documents(spark: SparkSession, path: str) -> DataFrame:
