@@ -79,13 +79,18 @@ def canonical(value):
     return None if value is None else json.dumps(plain, sort_keys=True)
 
 
+def said(words):
+    """Free text, in one spelling if it happens to be JSON."""
+    return words if load(words) is INVALID else canonical(load(words))
+
+
 def pick(rows, *columns):
     return [{column: row[column] for column in columns} for row in rows]
 
 
 class Replies:
-    def __init__(self, data_dir):
-        self.rows = sorted(table(data_dir, "feed_replies"), key=lambda row: row["reply_id"])
+    def __init__(self, data_dir, keep=lambda row: True):
+        self.rows = sorted(filter(keep, table(data_dir, "feed_replies")), key=lambda row: row["reply_id"])
         self.registry = sorted(table(data_dir, "asset_registry"), key=lambda row: row["line_no"])
         self.standing = {(row["feed"], row["batch_id"], row["request_key"]): row for row in self.rows}
         latest_first = sorted(self.rows, key=lambda row: row["fetched_at"], reverse=True)
@@ -202,7 +207,8 @@ class Replies:
 
     def farm_apr_decode(self):
         for (batch, asset), value in {(k["batch_id"], a): v for k, a, v in self.keyed("farm_apr")}.items():
-            yield {"batch_id": batch, "asset_id": asset, "farm_apr": number(value)}
+            failure = said(text(value)) if number(value) is None else None
+            yield {"batch_id": batch, "asset_id": asset, "farm_apr": number(value), "failure": failure}
 
     def asset_stats_decode(self):
         tvl = {tuple(key.values()): number(dig(body, 0, "tvl_usd")) for key, body in self.good("tvl")}
@@ -216,7 +222,7 @@ class Replies:
     def yield_ingest(self):
         symbols = {line["asset_id"]: line["symbol"] for line in self.lines()}
         statistics = {(row["batch_id"], row["asset_id"]): row for row in self.asset_stats_decode()}
-        for batch, asset, farm in (row.values() for row in self.farm_apr_decode()):
+        for batch, asset, farm, _ in (row.values() for row in self.farm_apr_decode()):
             if farm is not None and symbols:
                 known = statistics.get((batch, asset), {})
                 tvl, volume = known.get("tvl_usd") or 0.0, known.get("volume_usd") or 0.0
@@ -238,18 +244,51 @@ class Replies:
     def has_keys(item, *keys):
         return isinstance(item, dict) and all(key in item for key in keys)
 
-    def price_ingest(self):
+    def price_polls(self):
+        """Each poll with its rows, and the reason if they are not stored."""
         broken = {key["batch_id"] for key, item in self.listed("prices") if not self.has_keys(item, "assetId", "price")}
         polls, last = defaultdict(dict), None
         for row in self.price_decode():
             if row["price_usdt"] != 0:
                 polls[row["batch_id"]][row["asset_id"]] = row
-        for batch, prices in sorted(polls.items()):
-            rows = [line | prices[line["asset_id"]] for line in self.lines() if line["asset_id"] in prices]
-            content = pick(rows, "line_no", "price_usdt")
-            if rows and batch not in broken and not any(row["fault"] for row in rows) and content != last:
+        for batch in sorted(polls.keys() | broken):
+            rows = [line | polls[batch][line["asset_id"]] for line in self.lines() if line["asset_id"] in polls[batch]]
+            content = pick(rows, "asset_id", "symbol", "price_usdt")
+            if batch in broken or any(row["fault"] for row in rows):
+                yield batch, rows, "bad_structure" if batch in broken else "bad_price"
+            elif rows:
+                yield batch, rows, "unchanged" if content == last else None
                 last = content
-                yield from map(self.timed, pick(rows, "batch_id", "line_no", "asset_id", "symbol", "price_usdt"))
+
+    def price_ingest(self):
+        rows = [row for _, poll, reason in self.price_polls() if not reason for row in poll]
+        return map(self.timed, pick(rows, "batch_id", "line_no", "asset_id", "symbol", "price_usdt"))
+
+    def set_aside_listing(self):
+        def finding(level, feed, reason, item=None, *, batch_id, request_key=None, reply_id=None, **_):
+            if level == "entry":
+                reply_id = self.standing[feed, batch_id, request_key]["reply_id"]
+            place = {"batch_id": batch_id, "reply_id": reply_id, "request_key": request_key}
+            return {"level": level, "feed": feed} | place | {"item": item, "reason": reason}
+
+        yield from (finding("reply", **row) for row in self.reply_quarantine())
+        for key, asset, value in {(k["batch_id"], a): (k, a, v) for k, a, v in self.keyed("farm_apr")}.values():
+            if number(value) is None:
+                reason = "farm_error" if self.has_keys(value, "error") else "not_a_number"
+                yield finding("entry", "farm_apr", reason, asset, **key)
+        positions = (row for row in self.position_decode() if None not in (row | {"position_id": ""}).values())
+        for feed, path, rows in (
+            ("staking", ["supportedAssets"], self.staking_decode()),
+            ("pools", ["data", "pools"], self.pool_decode()),
+            ("positions", ["data", "positions"], positions),
+        ):
+            sound = {(row["batch_id"], row["request_key"], row["pos"]) for row in rows}
+            flawed = (key for key, _ in self.listed(feed, *path) if tuple(key.values()) not in sound)
+            yield from (finding("entry", feed, "malformed", str(key["pos"]), **key) for key in flawed)
+        yield from (finding("poll", "prices", why, batch_id=batch) for batch, _, why in self.price_polls() if why)
+        polled = {batch for feed, batch, _ in self.standing if feed in ("site", "staking")}
+        skipped = polled - {row["batch_id"] for row in self.staking_ingest()}
+        yield from (finding("poll", "staking", "unchanged", batch_id=batch) for batch in skipped)
 
     def pool_apr_decode(self):
         fee_entries = self.keyed("pool_apr", "result", when=lambda body: dig(body, "isSuccess"))
@@ -415,3 +454,32 @@ def token_route_prices(pools, book):
     for token, symbol in symbols.items():
         hops, via, price = found.get(token, (None,) * 3)
         yield {"token_id": token, "symbol": symbol, "hops": hops, "via_row_id": via, "price": price}
+
+
+def validator_daily_health(data_dir):
+    def count(fields, field):
+        return whole(fields.get(field)) if (whole(fields.get(field)) or 0) >= 0 else None
+
+    def rate(value):
+        return number(re.sub("[,%]", "", value) if isinstance(value, str) else value)
+
+    days, slashes = defaultdict(dict), {}
+    for row in sorted(table(data_dir, "site_metrics"), key=lambda row: row["row_id"]):
+        if row["asset"] and isinstance(fields := load(row["extra"]), dict):
+            stamp = row["created_at"], row["batch_id"]
+            days[row["asset"].lower(), row["created_at"].date()][row["batch_id"]] = stamp, fields
+    for (asset, day), polls in sorted(days.items()):
+        pairs = [(count(fields, "online_node"), count(fields, "total_node")) for _, fields in polls.values()]
+        online, total = (sum(pair[side] for pair in pairs if None not in pair) for side in (0, 1))
+        _, last = max(polls.values())
+        before, slashes[asset] = slashes.get(asset), count(last, "slash_num")
+        yield {
+            "asset": asset,
+            "day": day,
+            "n_polls": len(polls),
+            "online_share": online / total if total else None,
+            "node_id": str(last["id"]) if type(last.get("id")) in (str, int) else None,
+            "total_node": count(last, "total_node"),
+            "slash_num": slashes[asset],
+            "new_slashes": None if None in (before, slashes[asset]) else slashes[asset] - before,
+        } | {snake(field): rate(last.get(field)) for field in ("stakingApy", "mevApy", "gasFeeApy")}

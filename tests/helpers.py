@@ -86,14 +86,17 @@ def _order(row):
     return exact, [value for value in row if isinstance(value, float)]
 
 
-def _close(left, right):
+def _close(left, right, abs_tol):
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-9)
+        return math.isclose(left, right, rel_tol=1e-8, abs_tol=abs_tol)
     return left == right
 
 
-def assert_same(actual, expected):
-    """Assert that two tables have the same columns and, in any order, the same rows."""
+def assert_same(actual, expected, abs_tol=0.0):
+    """Assert that two tables have the same columns and, in any order, the same rows.
+
+    Doubles must agree to eight digits. Only differences, whose digits cancel, need an ``abs_tol`` too.
+    """
     actual, expected = records(actual), records(expected)
     if actual and expected:
         assert list(actual[0]) == list(expected[0])
@@ -101,4 +104,4 @@ def assert_same(actual, expected):
     surplus, missing = (sorted(rest.elements(), key=_order) for rest in (got - wanted, wanted - got))
     assert len(surplus) == len(missing), f"surplus {surplus[:3]}, missing {missing[:3]}"
     for left, right in zip(surplus, missing, strict=True):
-        assert all(map(_close, left, right)), f"got {left}, expected {right}"
+        assert all(_close(*pair, abs_tol) for pair in zip(left, right, strict=True)), f"got {left}, expected {right}"

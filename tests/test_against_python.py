@@ -8,6 +8,7 @@ from tests import by_hand
 from tests.helpers import assert_same, run_sql
 from yieldloom.analytics.pools import reward_token_summary, token_route_prices
 from yieldloom.analytics.staking import holders_by_network
+from yieldloom.analytics.validators import validator_daily_health
 from yieldloom.feeds import pools, prices, site, staking, yields
 from yieldloom.plain_sql import statement
 from yieldloom.plans import ingest
@@ -32,17 +33,20 @@ REPLY_JOBS = [
     ingest.yield_ingest,
     ingest.price_ingest,
     ingest.pool_ingest,
+    ingest.set_aside_listing,
     streams.stream_staking_ingest,
     streams.stream_yield_ingest,
     streams.stream_price_ingest,
     streams.stream_pool_ingest,
 ]
+STORED_JSON_REPORTS = [holders_by_network, reward_token_summary, validator_daily_health]
 JSON_COLUMNS = {"holders_list", "extra", "token_rewards", "clean_body"}
 
 
 def comparable(row):
-    """A row with its JSON in one spelling, and without the free text of a failure."""
-    row = {name: value for name, value in row.items() if name != "failure"}
+    """A row with its JSON in one spelling."""
+    if "failure" in row:
+        return row | {"failure": by_hand.said(row["failure"])}
     texts = {name: row[name] for name in JSON_COLUMNS & row.keys() if row[name] is not None}
     return row | {name: by_hand.canonical(json.loads(text)) for name, text in texts.items()}
 
@@ -53,7 +57,7 @@ def test_reply_job(data_dir, job, result):
     assert_same(map(comparable, result), expected)
 
 
-@pytest.mark.parametrize("job", [holders_by_network, reward_token_summary], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", STORED_JSON_REPORTS, ids=lambda job: job.__name__)
 def test_stored_json_report(data_dir, job, result):
     assert_same(result, getattr(by_hand, job.__name__)(data_dir))
 

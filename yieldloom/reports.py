@@ -1,6 +1,7 @@
 """The jobs that the ``report`` command offers. Each takes a session and a data folder and returns a table."""
 
 from yieldloom.analytics import forecast, pool_hours, pools, positions, prices, segments, sketches, staking, yields
+from yieldloom.analytics.validators import validator_daily_health
 from yieldloom.feeds.pools import pool_apr_decode, pool_decode, position_decode
 from yieldloom.feeds.prices import price_decode
 from yieldloom.feeds.quotes import quote_prices
@@ -56,6 +57,7 @@ REPORTS = {
         staking.staking_terms_history,
         staking.staking_growth_fit,
         staking.holders_by_network,
+        validator_daily_health,
         pools.pool_tvl_usd,
         pools.reward_token_summary,
         pools.token_components,
