@@ -32,7 +32,13 @@ def test_from_replies_to_reports(spark, inputs, warehouse, tmp_path, capsys):
     main(["sql", query, *bindings, "--output", f"{tmp_path}/found", *place])
     found = values(spark.read.parquet(f"{tmp_path}/found"), "chain", "apy", "price")
     assert found == [("bifrost", 7, 4)] * 2 + [("hydration", 9, 4)] * 2
-    assert warehouse.read("merged_snapshots").count() == 1
+
+    for command in (["repair", *inputs], ["compact"], ["archive"]):
+        assert main([*command, *place]) == 0
+    for name, choice in (("current", []), ("archived", ["--day", "2025-03-09"])):
+        main(["document", *choice, "--output", f"{tmp_path}/{name}", *place])
+        document = json.loads("".join(part.read_text() for part in sorted(tmp_path.glob(f"{name}/part-*"))))
+        assert document["hydration_price_data"] == [{"asset_id": "1", "symbol": "DOT", "price_usdt": 4}]
 
     main(["report", "cross_chain_spread", "--data", warehouse.root])
     assert "2025-03-07" in capsys.readouterr().out

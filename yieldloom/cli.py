@@ -13,24 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldloom import schemas
 from yieldloom.feeds.replies import FEEDS, SERVICE_FEEDS
 from yieldloom.feeds.yields import FARMED_IDS
+from yieldloom.functions.times import HOUR
 from yieldloom.plans import ingest, unified
 from yieldloom.plans.all_jobs import run_all
+from yieldloom.plans.archive import archive_days, deliver_document
 from yieldloom.plans.backfill import rebuild_days
-from yieldloom.plans.document import append_if_changed
+from yieldloom.plans.compaction import TARGET_BYTES, compact_facts
+from yieldloom.plans.document import append_if_changed, write_document
 from yieldloom.plans.relational import DELIVERY_KEYS, import_tables, publish_table
+from yieldloom.plans.repair import repair_polls
 from yieldloom.plans.upgrade import CHANGES, prepare_tables
 from yieldloom.quality.health import MAX_AGE_SECONDS, freshness, report_json, service_freshness
 from yieldloom.reports import REPORTS
 from yieldloom.session import build_session
-from yieldloom.sources.jdbc import JdbcStore
 from yieldloom.sources.inputs import read_facts
+from yieldloom.sources.jdbc import JdbcStore
 from yieldloom.sources.registry import PRICED_ID_BOUND, read_registry_csv
 from yieldloom.sources.statements import run_statement
 from yieldloom.sources.warehouse import Warehouse
 from yieldloom.streaming import ingest as ingest_streams
 from yieldloom.streaming import monitors
+from yieldloom.streaming.editions import Editions
 from yieldloom.streaming.pool_hours import pool_hours_stream
 from yieldloom.streaming.runner import HOURLY
+from yieldloom.streaming.service import LiveClock, ReplayedClock, service_stream
 from yieldloom.streaming.unified import follow_warehouse
 
 Arguments = argparse.Namespace
@@ -39,6 +45,7 @@ STREAMS = {
     "staking": ingest_streams.staking_stream,
     "yields": ingest_streams.yield_stream,
     "prices": ingest_streams.price_stream,
+    "listed-assets": ingest_streams.listed_assets_stream,
     "pools": ingest_streams.pool_stream,
     "pool-hours": pool_hours_stream,
     "change-gate": monitors.gate_stream,
@@ -55,10 +62,14 @@ def _replies(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return spark.read.schema(schemas.FEED_REPLIES).parquet(arguments.landing, recursiveFileLookup=True)
 
 
-def _registry(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _registry_path(arguments: Arguments) -> str:
     if not arguments.registry:
         raise SystemExit("Yields and prices need --registry.")
-    return read_registry_csv(spark, arguments.registry)
+    return arguments.registry
+
+
+def _registry(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    return read_registry_csv(spark, _registry_path(arguments))
 
 
 def _jdbc_store(spark: SparkSession, arguments: Arguments) -> JdbcStore:
@@ -93,6 +104,20 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
             ingest.ingest_pools(replies, warehouse)
 
 
+def _serve(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep running: ingest polls as they land, and append a unified run at start-up and by the clock."""
+    clock = (ReplayedClock if arguments.replay else LiveClock)(_warehouse(spark, arguments), arguments.interval)
+    registry, every = Editions.of_csv(spark, _registry_path(arguments)), None if arguments.once else arguments.every
+    service_stream(arguments.landing, registry, clock, every).awaitTermination()
+
+
+def _repair(spark: SparkSession, arguments: Arguments) -> None:
+    """Apply all replies that came after their polls, and show the facts that this changes."""
+    compared = repair_polls(_replies(spark, arguments), _registry(spark, arguments), _warehouse(spark, arguments))
+    is_same = "n_before = n_after AND rate_before <=> rate_after AND amount_before <=> amount_after"
+    _deliver(compared.where(f"NOT ({is_same})"), arguments)
+
+
 def _unify(spark: SparkSession, arguments: Arguments) -> None:
     """Append the current yields of all chains to the unified table."""
     warehouse = _warehouse(spark, arguments)
@@ -108,6 +133,27 @@ def _merge(spark: SparkSession, arguments: Arguments) -> None:
     append_if_changed(warehouse.facts(), warehouse)
 
 
+def _archive(spark: SparkSession, arguments: Arguments) -> None:
+    """Archive the merged document of every completed UTC day that the archive lacks."""
+    warehouse = _warehouse(spark, arguments)
+    archive_days(warehouse.facts(), warehouse, before=datetime.now(UTC).date())
+
+
+def _document(spark: SparkSession, arguments: Arguments) -> None:
+    """Write the text of the last merged document, or of a day's archived one, and print its hash."""
+    warehouse = _warehouse(spark, arguments)
+    if arguments.day:
+        print(deliver_document(warehouse, arguments.day, arguments.output))
+    else:
+        print(write_document(warehouse.table("merged_snapshots").read_last(), arguments.output))
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the hourly files of the fact tables into few files per past day."""
+    for merge in compact_facts(_warehouse(spark, arguments), arguments.target_bytes):
+        print(*merge)
+
+
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild the unified table as of the end of past days."""
     warehouse = _warehouse(spark, arguments)
@@ -136,8 +182,8 @@ def _publish(spark: SparkSession, arguments: Arguments) -> None:
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a table current as files land."""
     inputs = [arguments.landing, _warehouse(spark, arguments)]
-    if arguments.name in ("yields", "prices"):
-        inputs.append(_registry(spark, arguments))
+    if arguments.name in ("yields", "prices", "listed-assets"):
+        inputs.append(Editions.of_csv(spark, _registry_path(arguments)))
     STREAMS[arguments.name](*inputs, every=None if arguments.once else arguments.every).awaitTermination()
 
 
@@ -199,21 +245,33 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--table", help="another location for one table", **pairs)
         if landing:
             options.add_argument("--landing", required=True, help="folder of landed Parquet files")
-        if action in (_run, _ingest, _stream):
+        if action in (_run, _serve, _ingest, _repair, _stream):
             options.add_argument("--registry", help="the asset list, as CSV with the header ID,Symbol")
-        if action in (_sql, _report):
+        if action in (_sql, _report, _repair):
             options.add_argument("--output", help="new folder for the whole result; without it, a preview is shown")
         return options
 
     command("run", _run, landing=True).add_argument("--history", help="data folder of fact tables to import first")
 
+    options = command("serve", _serve, landing=True)
+    options.add_argument("--interval", type=int, default=HOUR, help="seconds between unified runs")
+    options.add_argument("--every", default="1 minute", help="how often to look for new polls")
+    options.add_argument("--replay", action="store_true", help="let the clock follow the times of the polls")
+    options.add_argument("--once", action="store_true", help="process what has landed and stop")
+
     options = command("ingest", _ingest, landing=True)
     options.add_argument("service", choices=SERVICE_FEEDS)
     options.add_argument("--core-assets", action="store_true", help="keep only the low, built-in asset ids")
-    options.add_argument("--late", action="store_true", help="also store staking or price polls that came out of order")
+    options.add_argument("--late", action="store_true", help="also apply staking or price replies that came late")
 
     command("unify", _unify).add_argument("--every", help="keep running and refresh at this interval, such as '1 hour'")
+    command("repair", _repair, landing=True)
     command("merge", _merge)
+    command("archive", _archive)
+    options = command("document", _document)
+    options.add_argument("--day", type=date.fromisoformat, help="take the archived document of this day")
+    options.add_argument("--output", required=True, help="new folder; its files in name order are the document")
+    command("compact", _compact).add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="size of a file")
     command("backfill", _backfill).add_argument("--day", type=date.fromisoformat, action="append", help="only this day")
     command("upgrade", _upgrade).add_argument("--old", help="a table and the path of its old files", **pairs)
 
