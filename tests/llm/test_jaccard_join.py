@@ -6,9 +6,11 @@ import numpy as np
 
 from tests.helpers import records, values
 from tests.llm.corpus import batch, clashing, classes_by_hand, documents, prose, stored, words_of
+from yieldloom.llm import jaccard_tiles
 from yieldloom.llm.jaccard_join import JaccardSearch, jaccard_classes
 from yieldloom.llm.queries import jaccard_join
 from yieldloom.llm.shingles import ShingleSets
+from yieldloom.llm.tasks import map_groups
 from yieldloom.llm.words import Words
 
 COLUMNS = ("doc_id", "n_links", "class_id", "kept")
@@ -48,6 +50,19 @@ def test_hot_groups_chains_ties_and_odd_rows_agree_with_brute_force(spark, tiny_
     assert values(jaccard_classes(table, search), *COLUMNS) == by_hand(dict(zip(ids, texts, strict=True)))
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_blocks(spark, monkeypatch):
+    def counting(rows, *how):
+        compared.append(rows.count())
+        return map_groups(rows, *how)
+
+    compared = []
+    monkeypatch.setattr(jaccard_tiles, "map_groups", counting)
+    texts = [f"{prose(0, 100)} edit{n}" for n in range(3_000)] + [f"{prose(0, 100)} {numbered('more', 0, 20)}"]
+    classes = jaccard_classes(documents(spark, texts), JaccardSearch(block_texts=50))
+    assert set(values(classes, "class_id", "n_links")) == {(0, 3_000)}
+    assert sum(compared) < 1.1 * len(texts)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(jaccard_classes(documents(spark, []))) == []
 

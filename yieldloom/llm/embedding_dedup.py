@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from xxhash import xxh3_128_digest
 
-from yieldloom.llm.links import LINK_SUMMARY, group_copies, link_classes, summarise_links
+from yieldloom.llm.links import LINK_SUMMARY, ROUNDING_MARGIN, group_copies, link_classes, summarise_links
 from yieldloom.llm.projection_forest import Forest
 from yieldloom.llm.tasks import map_batches, map_groups
 from yieldloom.operators.joins import Measured
 from yieldloom.sources.scratch import scratch_folder, written
 
-# Keeps rounding from admitting a pair just beyond the threshold to a clique.
-_ROUNDING_MARGIN = 1e-9
+_TILE = ["leaf", "low", "high"]
 _FINGERPRINTS = pa.schema({"id": pa.int64(), "version": pa.int64(), "fingerprint": pa.binary()})
 
 
@@ -74,7 +73,7 @@ def embedding_classes(embeddings: DataFrame, search: EmbeddingSearch = Embedding
         nodes = written(distinct.where(usable).select("node", "weight", "vector"), f"{folder}/nodes")
         placed = written(_placed(nodes, search), f"{folder}/placed")
         tiles = _tiles(placed, 2 * search.leaf_size, folder)
-        compared = map_groups(tiles, ["leaf", "low", "high"], lambda tile: _compare(tile, search.threshold), LINK_SUMMARY)
+        compared = map_groups(tiles, _TILE, lambda tile: _compare(tile, search.threshold), LINK_SUMMARY)
         classes = link_classes(members, compared.unionByName(_clique_links(placed)), folder)
     return classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept")
 
@@ -119,7 +118,7 @@ def _pivots(sample: np.ndarray, threshold: float, least_members: float) -> np.nd
 def _placed(nodes: DataFrame, search: EmbeddingSearch) -> DataFrame:
     """The nodes with their ``leaves`` and their ``clique``, if any."""
     indexes = nodes.sparkSession.sparkContext.broadcast(_fit(nodes, search))
-    half_angle = math.cos(math.acos(search.threshold) / 2) + _ROUNDING_MARGIN
+    half_angle = math.cos(math.acos(search.threshold) / 2) + ROUNDING_MARGIN
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:

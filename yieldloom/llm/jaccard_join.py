@@ -4,10 +4,6 @@ All shingle sets begin in one bucket. A bucket is split by sampling shingles: ea
 a child with the sets that hold it. Similar sets tend to stay together along some path, and dissimilar
 ones part. The recursion ends at buckets that are small, or so dense that splitting does not thin them
 out, and those are compared by brute force. Independent runs raise the recall to its target.
-
-A similar pair shares dozens of buckets, and its texts should not travel to each. So every text settles in
-one home, that of its largest bucket, and visits only the other homes that occur in its buckets. Homes
-are cut into blocks of bounded size, and two texts meet in just one tile, that of their two blocks.
 """
 
 import math
@@ -22,10 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from yieldloom.llm.arrays import as_bytes
-from yieldloom.llm.links import LINK_SUMMARY, group_copies, link_classes, summarise_links
-from yieldloom.llm.shingles import ShingleSets, jaccard_matrix
-from yieldloom.llm.tasks import MEGABYTE, map_batches, map_groups, text_slices
+from yieldloom.llm.jaccard_tiles import Tiling
+from yieldloom.llm.links import group_copies, link_classes
+from yieldloom.llm.shingles import ShingleSets
+from yieldloom.llm.tasks import MEGABYTE, map_batches, text_slices
 from yieldloom.llm.words import Words
 from yieldloom.operators.joins import Measured
 from yieldloom.sources.scratch import scratch_folder, written
@@ -72,7 +68,7 @@ class JaccardSearch:
 def jaccard_classes(documents: DataFrame, search: JaccardSearch = JaccardSearch()) -> DataFrame:
     """One row per ``doc_id`` with ``class_id`` (the least id it can reach by links), ``n_links`` and ``kept``.
 
-    Every link is verified on the words themselves, and a similarity exactly on the threshold links. A text
+    Every link is verified on the whole sets, and a similarity exactly on the threshold links. A text
     shorter than a shingle links only with texts of the same words. Null and blank texts link with nothing.
     Rows that share an id count once, by the text with the least hash. Rows without an id are left out,
     and other columns are ignored.
@@ -93,8 +89,8 @@ def jaccard_classes(documents: DataFrame, search: JaccardSearch = JaccardSearch(
         texts = texts.dropDuplicates(["id", "version"]).withColumn("n_bytes", F.octet_length("text"))
         texts = written(texts, f"{folder}/texts")
 
-        tiles = _tiles(_final_buckets(entries, texts, search, folder), texts, search, folder)
-        summaries = map_groups(tiles, ["low", "high"], partial(_compare, search=search), LINK_SUMMARY)
+        tiling = Tiling(search.threshold, search.width, search.block_texts, search.block_bytes)
+        summaries = tiling.links(_final_buckets(entries, texts, search, folder), texts, folder)
         classes = link_classes(members, summaries, folder)
     return classes.selectExpr("id AS doc_id", "class_id", "n_links", "id = class_id AS kept")
 
@@ -155,39 +151,3 @@ def _final_buckets(entries: DataFrame, texts: DataFrame, search: JaccardSearch,
         parents = marked.where("load IS NOT NULL").groupBy("id").agg(F.collect_list("path").alias("paths"))
         children = map_batches(texts.join(parents, "id"), partial(_longer_paths, search=search), _PATHS)
         entries = _shared_buckets(written(children, f"{folder}/round-{number}/paths"), f"{folder}/round-{number}")
-
-
-def _tiles(entries: DataFrame, texts: DataFrame, search: JaccardSearch, folder: str) -> DataFrame:
-    """Every text once for each tile that it is in, named by the ``low`` and ``high`` of two blocks."""
-    home = F.max_by("leader", F.struct("key_rows", F.bitwise_not("leader"))).alias("home")
-    settled = written(entries.groupBy("id").agg(home, F.collect_list("path").alias("paths")), f"{folder}/homes")
-    needed = F.greatest(F.count("*") / search.block_texts, F.sum("n_bytes") / search.block_bytes)
-    shapes = settled.join(texts, "id").groupBy("home").agg(F.least(F.ceil(needed), F.count("*")).alias("n_blocks"))
-    large = Measured.at(shapes.where("n_blocks > 1"), f"{folder}/large-homes")
-    housed = large.attach_to(settled, ["home"], ["id"]).fillna({"n_blocks": 1})
-    residents = housed.select("id", F.struct("home", "n_blocks").alias("own"), F.explode("paths").alias("path"))
-
-    present = residents.groupBy("path").agg(F.collect_set("own").alias("homes"), F.count("*").alias("key_rows"))
-    mixed = Measured.at(present.where(F.size("homes") > 1), f"{folder}/mixed-buckets")
-    met = mixed.attach_to(residents, ["path"], ["id"], sizes=mixed.rows.drop("homes"))
-    hosts = F.array_union(F.flatten(F.collect_set("homes")), F.array("own"))
-    visits = met.groupBy("id", "own").agg(hosts.alias("homes"))
-
-    sent = visits.join(texts, "id").withColumn("host", F.explode("homes"))
-    sent = sent.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("host.n_blocks") - 1)))
-    mine = F.struct("own.home", F.pmod(F.xxhash64("id"), "own.n_blocks").alias("block"))
-    theirs = F.struct("host.home", "block")
-    ends = F.least(mine, theirs).alias("low"), F.greatest(mine, theirs).alias("high")
-    sides = (mine <= theirs).alias("is_low"), (mine >= theirs).alias("is_high")
-    return sent.select(*ends, *sides, "id", "weight", "text")
-
-
-def _compare(tile: pa.Table, search: JaccardSearch) -> dict:
-    """Brute force: summarise the links between the two blocks of a tile, which may be the same."""
-    tile = tile.select(["id", "weight", "text", "is_low", "is_high"]).sort_by("id")
-    is_low, is_high = tile["is_low"].to_numpy(), tile["is_high"].to_numpy()
-    left, right = np.flatnonzero(is_low), np.flatnonzero(is_high)
-    a, b = np.nonzero(jaccard_matrix(Words(as_bytes(tile["text"])), search.width, left, right) >= search.threshold)
-    a, b = left[a], right[b]
-    once = (a < b) | ~is_low[b]
-    return summarise_links(tile["id"].to_numpy(), tile["weight"].to_numpy(), a[once], b[once])

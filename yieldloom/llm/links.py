@@ -14,6 +14,8 @@ from yieldloom.operators.joins import Measured
 from yieldloom.sources.scratch import checkpointed, written
 
 LINK_SUMMARY = pa.schema({"node": pa.int64(), "n_links": pa.int64(), "root": pa.int64()})
+# Keeps rounding from admitting a pair just beyond the threshold where links are inferred from a pivot.
+ROUNDING_MARGIN = 1e-9
 
 
 def group_copies(rows: DataFrame, folder: str) -> DataFrame:

@@ -41,6 +41,13 @@ class ShingleSets:
         return paths.view(np.int64), np.searchsorted(sets, np.arange(len(sizes) + 1))
 
 
+def shingle_hashes(words: Words, width: int) -> list[np.ndarray]:
+    """For each text, the different 64-bit hashes of its shingles."""
+    firsts = words.windows(width)
+    per_text = np.split(words.window_hashes(firsts, width), np.searchsorted(firsts, words.offsets[1:-1]))
+    return list(map(_distinct, per_text))
+
+
 def jaccard_matrix(words: Words, width: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact Jaccard similarities of the shingle sets of the ``left`` texts with those of the ``right`` ones."""
     firsts, n_texts = words.windows(width), len(words.counts)
