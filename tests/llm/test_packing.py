@@ -4,7 +4,7 @@ import json
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -43,8 +43,8 @@ def sequences_of(rows):
 
 
 def cut_by_hand(ids, limit):
-    stops = range((len(ids) - 1) % limit + 1, len(ids) + 1, limit)
-    return [(n, max(stop - limit, 0), np.array(ids[max(stop - limit, 0) : stop], "<u4")) for n, stop in enumerate(stops)]
+    cuts = [0, *range((len(ids) - 1) % limit + 1, len(ids) + 1, limit)]
+    return [(piece, start, np.array(ids[start:stop], "<u4")) for piece, (start, stop) in enumerate(pairwise(cuts))]
 
 
 @settings(derandomize=True, deadline=None)

@@ -89,6 +89,7 @@ def pack_documents(
 
     Pieces are dealt by hash into shards of about ``documents_per_shard``, which are packed on their own.
     Every shard so has the same mix of lengths, whatever the sources are, and the ids are shuffled once.
+    Full pieces need no company and are spread over all tasks, so no long document weighs on one shard.
 
     A null or empty text is one piece of one token. Repeated rows and null ids are packed like any other.
     Equal lengths are placed in the order of their ids, so a retried task packs alike. Other columns are ignored.
@@ -98,11 +99,11 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     pieces = map_batches(texts, lambda batches: _cut(batches, definition.value, end_id, capacity.tokens), PIECES)
 
-    n_shards = max(1, -(-documents.count() // documents_per_shard))
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", F.crc32("ids")), n_shards).cast("int"))
-    ordered = dealt.repartitionById(min(n_shards, shuffle_partitions(spark)), "shard").sortWithinPartitions(
-        "shard", F.desc("length"), "doc_id", "piece", "start", "ids"
-    )
+    n_shards, n_tasks = max(1, -(-documents.count() // documents_per_shard)), shuffle_partitions(spark)
+    draw, is_full = F.xxhash64("doc_id", "piece", F.crc32("ids")), F.col("length") == capacity.tokens
+    shard = F.when(is_full, n_shards + F.pmod(draw, n_tasks)).otherwise(F.pmod(draw, n_shards))
+    dealt = pieces.withColumn("shard", shard.cast("int")).repartitionById(n_tasks, "shard")
+    ordered = dealt.sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece", "start", "ids")
     return map_batches(ordered, partial(_place, capacity=capacity), PLACED)
 
 
