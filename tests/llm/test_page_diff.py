@@ -101,6 +101,11 @@ def test_marked_furniture_goes_even_without_a_partner():
     assert main_text(page) == ["Title", "One line", *story(1)]
 
 
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article():
+    page = f'<div class="content-sidebar"><article><h1>Title</h1>Short</article><aside>{prose(1, 99)}</aside></div>'
+    assert main_text(page) == ["Title", "Short"]
+
+
 def test_unmarked_comments_and_link_lists_stay_outside_the_main_column():
     def page(seed):
         comments = "".join(f"<div><p>{prose(seed * 9 + n, 12)}</p></div>" for n in range(3))

@@ -188,7 +188,7 @@ def _hints(tag: str, attributes: str) -> _Hints:
 
 
 def _without_wrappers(lines: list[Line]) -> list[Line]:
-    """An element with the headline and most of the text is no furniture, as when a form wraps the page."""
+    """An element around an article's headline, or around a headline and most of the text, only wraps the page."""
     suspects = {line.furniture for line in lines if line.is_headline} - {0}
     if not suspects:
         return lines
@@ -196,4 +196,6 @@ def _without_wrappers(lines: list[Line]) -> list[Line]:
     for line in lines:
         sizes[line.furniture] += len(line.text)
     wrappers = {number for number in suspects if 2 * sizes[number] > sizes.total()}
+    if not any(line.article and not line.furniture for line in lines):
+        wrappers |= {line.furniture for line in lines if line.is_headline and line.article}
     return [line._replace(furniture=0) if line.furniture in wrappers else line for line in lines]
