@@ -32,8 +32,9 @@ def test_tight_and_loose_crowds_agree_with_brute_force(spark, tiny_tasks):
     tight, loose, copied = draw.normal(size=(3, 1, 24))
     angles = np.arange(12)[:, None] * 0.2
     chain = np.hstack([np.cos(angles), np.sin(angles), np.zeros((12, 22))])
-    crowds = [tight + draw.normal(size=(300, 24)) * draw.uniform(0, 0.3, (300, 1)), loose + draw.normal(0, 0.3, (150, 24))]
-    vectors = draw.permutation(np.vstack([*crowds, copied.repeat(99, 0), copied * 2, chain, draw.normal(size=(300, 24))]))
+    tight = tight + draw.normal(size=(300, 24)) * draw.uniform(0, 0.3, (300, 1))
+    crowds = tight, loose + draw.normal(0, 0.3, (150, 24)), copied.repeat(99, 0), copied * 2
+    vectors = draw.permutation(np.vstack([*crowds, chain, draw.normal(size=(300, 24))]))
     found = embedding_classes(table(spark, list(enumerate(vectors.tolist()))), EmbeddingSearch(recall=1, leaf_size=24))
     assert values(found, *COLUMNS) == by_hand(vectors)
 

@@ -26,7 +26,8 @@ LOG_WEIGHTS = np.log(np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 2)
 def all_cuts(text):
     if not text:
         return [[]]
-    return [[n, *rest] for n, piece in enumerate(PIECES) if text.startswith(piece) for rest in all_cuts(text[len(piece) :])]
+    starts = [(number, text.removeprefix(piece)) for number, piece in enumerate(PIECES) if text.startswith(piece)]
+    return [[number, *cut] for number, rest in starts for cut in all_cuts(rest)]
 
 
 def unigram_model(scores):
@@ -67,7 +68,8 @@ def test_a_unigram_model_gives_the_ids_of_the_sentencepiece_library(vocabulary,
     model = unigram_model({surface.decode().replace(" ", "▁"): round(score * 256) / 256 for surface, score in known})
     texts = [row["text"][:2_000] for row in stored(sample_dir, "documents")[:200]] + ODD_TEXTS[1:6] + ["𐍈 ᚠ" + "=" * 99]
     ids, offsets = encode_texts(batch(texts), parse_vocabulary(model))
-    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == SentencePieceProcessor(model_proto=model).encode(texts)
+    expected = SentencePieceProcessor(model_proto=model).encode(texts)
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
 def test_a_piece_across_two_words_is_refused():
@@ -80,7 +82,7 @@ def test_odd_long_and_repeated_rows_survive_the_round_trip(spark, vocabulary):
     ids = [None, *range(len(ODD_TEXTS) - 1), 50, 50, 51, 52]
     encoded = encode(documents(spark, texts, ids, **clashing(len(texts), "ids", "n_byte_pieces")), vocabulary)
     rows = records(decode(encoded, vocabulary))
-    assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(zip(ids, (t or "" for t in texts), strict=True))
+    assert Counter(values(rows, "doc_id", "text")) == Counter(zip(ids, (t or "" for t in texts), strict=True))
     assert [row["ids"] for row in rows[:2]] == [[], []]
     assert [row["n_byte_pieces"] for row in rows if "▁" in row["text"]] == [6]
 
@@ -88,7 +90,8 @@ def test_odd_long_and_repeated_rows_survive_the_round_trip(spark, vocabulary):
 def test_any_ids_can_be_decoded(spark, vocabulary):
     word, stray_byte = vocabulary.surfaces.index(b" the"), vocabulary.surfaces.index(b"\xff")
     lists = [(None,), ([1, word, word, 2],), ([0, None, -1, 10**6, stray_byte],)]
-    assert values(decode(spark.createDataFrame(lists, "ids array<int>"), vocabulary), "text") == ["", "the the", "�" * 5]
+    decoded = decode(spark.createDataFrame(lists, "ids array<int>"), vocabulary)
+    assert values(decoded, "text") == ["", "the the", "�" * 5]
 
 
 def test_an_empty_table_stays_empty(spark, vocabulary):

@@ -38,8 +38,8 @@ def test_the_counts_agree_with_sql_and_good_documents_pass_the_bands(spark, samp
 
 def test_each_rule_rejects_its_own_kind_of_text():
     counter = " ".join(f"item{n // 9} {'x' * 40}{n % 9}" for n in range(900))
-    half_noise = prose(1, 1_200) + " " + noise(260)
-    texts = prose(1, 49), "buy it now " * 40, counter, noise(300), half_noise
+    cancelling = f"{noise(300)} {counter[:5_000]}"
+    texts = prose(1, 49), "buy it now " * 40, counter, noise(300), cancelling
     assert reasons(*texts) == ["too_short", "repeated_words", "repetitive", "incompressible", "odd_chunks"]
 
 
@@ -89,7 +89,8 @@ def test_scores_are_the_posteriors_of_the_regularised_gaussians(spark):
         offsets = features - features[qualities == quality].mean(0)
         distances = (offsets * np.linalg.solve(covariance, offsets.T).T).sum(1)
         densities.append((qualities == quality).mean() * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance)))
-    assert [row["score"] for row in records(score_quality(table, model))] == pytest.approx(densities[1] / sum(densities))
+    scores = [row["score"] for row in records(score_quality(table, model))]
+    assert scores == pytest.approx(densities[1] / sum(densities))
 
     odd = [*ODD_TEXTS, "same", "same", prose(1, 300_000)]
     rows = records(score_quality(documents(spark, odd, [None] * len(odd)), model))
@@ -101,4 +102,5 @@ def test_scores_are_the_posteriors_of_the_regularised_gaussians(spark):
 @pytest.mark.parametrize(("known", "expected"), [([], (0.5, 1)), ([(0, 0), (99, 1)], (0, 0)), ([(0, 1)], (1, 1))])
 def test_with_fewer_than_two_classes_all_texts_score_alike(spark, known, expected):
     table = documents(spark, ["some text", None])
-    assert values(score_quality(table, fit_quality(table, labels(spark, known))), "score", "predicted") == [expected] * 2
+    model = fit_quality(table, labels(spark, known))
+    assert values(score_quality(table, model), "score", "predicted") == [expected] * 2

@@ -37,7 +37,8 @@ def test_hot_passages_and_copies_agree_with_brute_force(spark, tiny_tasks, width
     texts += [passage] * 200 + ODD_TEXTS + [long, long[100_000:]]
     ids = draw.sample(range(-500, 500), len(texts) - 1) + [2**63 - 1]
     rows = records(remove_repeats(documents(spark, texts, ids), width, windows_per_bucket=2_000))
-    assert {row["doc_id"]: words_of(row["text"]) for row in rows} == kept_by_hand(dict(zip(ids, texts, strict=True)), width)
+    expected = kept_by_hand(dict(zip(ids, texts, strict=True)), width)
+    assert {row["doc_id"]: words_of(row["text"]) for row in rows} == expected
     assert all(row["n_words"] - row["n_removed"] == len(words_of(row["text"])) for row in rows)
 
 

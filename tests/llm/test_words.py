@@ -34,7 +34,7 @@ def test_slices_cover_all_texts_and_never_cut_one():
 
 
 def test_a_sample_keeps_its_bound_and_small_classes_whole_in_any_layout(spark):
-    rows = spark.range(9_000).selectExpr("id AS doc_id", "CASE WHEN id < 7 THEN 'rare' WHEN id > 9 THEN 'hot' END AS kind")
+    rows = spark.range(9_000).selectExpr("id AS doc_id", "if(id < 7, 'rare', if(id > 9, 'hot', NULL)) AS kind")
     sample = values(sample_per_class(rows, "kind", 200), "doc_id", "kind")
     sizes = Counter(kind for _, kind in sample)
     assert sizes.keys() == {"rare", "hot"} and sizes["rare"] == 7 and 170 < sizes["hot"] <= 200

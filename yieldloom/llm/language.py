@@ -111,7 +111,8 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         width = len(languages.dictionary)
         cells = uses.astype(np.int64) * width + languages.indices.to_numpy()[words.text_of]
         cells, counts = np.unique(cells[pc.binary_length(spellings).to_numpy()[uses] > 0], return_counts=True)
-        yield {"lang": languages.dictionary.take(cells % width), "text": spellings.take(cells // width), "count": counts}
+        spelling, language = np.divmod(cells, width)
+        yield {"lang": languages.dictionary.take(language), "text": spellings.take(spelling), "count": counts}
 
 
 def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:

@@ -4,11 +4,10 @@ A text is split into sentences, each is normalised and looked up among the known
 the sequence of identifiers is held against ordered rules. All of it is one projection, with no shuffle.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldloom.functions.documents import literal
 from yieldloom.llm.license_catalog import CUES, NORMAL_FORM, RULES, SENTENCE_IDS
 
 # A sentence ends at closing punctuation, though not after the "v." of a version, or at a line that is
@@ -45,7 +44,7 @@ def _identified(sentence: Column, place: Column) -> Column:
     for pattern, replacement in NORMAL_FORM:
         normal = F.regexp_replace(normal, pattern, replacement)
     wordings = F.when(sentence.rlike(_CUE), F.regexp_extract_all(normal, F.lit(_KNOWN), 0)).otherwise(F.array())
-    identifiers = _constant(SENTENCE_IDS, "map<string, string>")
+    identifiers = literal(SENTENCE_IDS, "map<string, string>")
     return F.transform(wordings, lambda wording: F.struct(place.alias("place"), identifiers[wording].alias("id")))
 
 
@@ -61,9 +60,4 @@ def _trail(found: Column, max_gap: int) -> Column:
 
 def _rules() -> Column:
     rules = [rule._asdict() | {"trail": f" {' '.join(rule.sentences)} "} for rule in RULES]
-    return _constant(rules, "array<struct<license: string, category: string, trail: string>>")
-
-
-def _constant(value: dict | list, schema: str) -> Column:
-    """A nested literal, which the optimiser evaluates once."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
+    return literal(rules, "array<struct<license: string, category: string, trail: string>>")

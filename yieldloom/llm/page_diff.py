@@ -173,7 +173,8 @@ def _with_overlaps(batches: Iterable[pa.RecordBatch], neighbours: int) -> Iterat
     """Slide along one range, aligning each page with those before it, and yield pages once they have met all."""
     decompress, window = ZstdDecompressor().decompress, deque()
     for row in (row for batch in batches for row in batch.to_pylist()):
-        page = _Page(row, row["key"].partition(b"\0")[0], [Line(*line) for line in json.loads(decompress(row["lines"]))])
+        lines = [Line(*line) for line in json.loads(decompress(row["lines"]))]
+        page = _Page(row, row["key"].partition(b"\0")[0], lines)
         for earlier in window:
             if page.host and page.host == earlier.host:
                 pairs = common_subsequence([line.text for line in earlier.lines], [line.text for line in page.lines])

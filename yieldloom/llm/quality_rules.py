@@ -101,4 +101,5 @@ def _chunk_shares(texts: list[bytes], rules: QualityRules) -> tuple[np.ndarray,
     ratios = compression_ratios([text[at : at + size] for text, own in zip(texts, starts, strict=True) for at in own])
     n_chunks = np.array([len(own) for own in starts])
     lowest, highest = rules.band(size)
-    return tuple(sums(odd, offsets_of(n_chunks)) / np.maximum(n_chunks, 1) for odd in (ratios < lowest, ratios > highest))
+    outside = ratios < lowest, ratios > highest
+    return tuple(sums(side, offsets_of(n_chunks)) / np.maximum(n_chunks, 1) for side in outside)
