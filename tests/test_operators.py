@@ -12,7 +12,15 @@ from tests.helpers import assert_same, at, frame, records, run_sql, values
 from yieldloom.analytics.positions import within_fetch_limits
 from yieldloom.operators.batches import mark_repeats
 from yieldloom.operators.graph import connected_components, spread_outward
-from yieldloom.operators.joins import Measured, apply_by_size, broadcast_if_small, hot_keys, key_sizes, lookup, match_all
+from yieldloom.operators.joins import (
+    Measured,
+    apply_by_size,
+    broadcast_if_small,
+    hot_keys,
+    key_sizes,
+    lookup,
+    match_all,
+)
 from yieldloom.operators.latest import first_per_group
 from yieldloom.operators.medians import with_median_spread
 from yieldloom.operators.ordered import BLOCK, OrderedGroups, Previous, RunningSum, position
@@ -180,7 +188,7 @@ def test_values_spread_along_the_fewest_links_of_a_ring(spark):
 
 
 def test_values_go_on_along_a_chain_after_the_links_of_a_hub_are_dropped(spark, task_size):
-    pairs = spark.range(1, 60).selectExpr("id AS link_id", "id AS preference", "if(id <= 50, 0, id - 1) AS a", "id AS b")
-    links = pairs.selectExpr("link_id", "preference", "stack(2, a, b, b, a) AS (origin, target)")
+    pairs = spark.range(1, 60).selectExpr("if(id <= 50, 0, id - 1) AS a", "id AS b")
+    links = pairs.selectExpr("b AS link_id", "b AS preference", "stack(2, a, b, b, a) AS (origin, target)")
     reached = spread_outward(spark.range(1).selectExpr("id AS node", "0D AS value"), links, F.col("value") + 1)
     assert values(reached, "node", "value") == [(n, max(n - 49, n > 0)) for n in range(60)]

@@ -77,5 +77,5 @@ def test_valid_bodies_beyond_the_parser_are_read_or_reported_as_too_large(spark,
     assert values(reply_quarantine(spark, tmp_path), "batch_id", "reason") == reasons
     flat = values(site_flatten(spark, tmp_path), "asset", "tvl", "apy")
     assert flat == [("A", None, Decimal("0.111111")), ("B", None, None)]
-    (_, clean_body, *counts), _ = values(deep_clean_json(spark, tmp_path), "batch_id", "clean_body", "n_leaves", "n_replaced")
+    (clean_body, *counts), _ = values(deep_clean_json(spark, tmp_path), "clean_body", "n_leaves", "n_replaced")
     assert (json.loads(clean_body), counts) == ({"A": {"tvl": None, "apy": 1 / 9, "note": digits}}, [3, 1])

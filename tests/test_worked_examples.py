@@ -72,7 +72,8 @@ def test_a_daily_change_is_taken_from_the_newest_report_23_to_25_hours_back(run)
 
 def test_daily_volume_allows_for_a_restart_a_small_fall_and_a_gap(run):
     reports = hours(("p", 0, 100, 10), ("p", 1, 160, 16), ("p", 2, math.nan, 0), ("p", 24, 80, 8), ("p", 30, 30, 9))
-    assert run(pool_daily_volume, pool_hours=reports) == [("p", at(0).date(), 2, 60, 6, 0), ("p", at(24).date(), 2, -50, -7, 1)]
+    expected = [("p", at(0).date(), 2, 60, 6, 0), ("p", at(24).date(), 2, -50, -7, 1)]
+    assert run(pool_daily_volume, pool_hours=reports) == expected
 
 
 def test_reserves_add_up_positions_below_within_and_above_the_price(run):

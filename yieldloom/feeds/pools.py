@@ -89,7 +89,8 @@ def sound_entries(entries: DataFrame) -> DataFrame:
 
 def malformed_entries(parsed: DataFrame, feed: str, entries: DataFrame) -> DataFrame:
     """The pools or positions with a flaw, to be set aside one by one while the rest of their poll is stored."""
-    return flawed_entries(parsed, feed, entries.where(F.isnotnull("flaw")).withColumn("reason", F.expr("'bad_' || flaw")))
+    flaws = entries.where(F.isnotnull("flaw")).withColumn("reason", F.expr("'bad_' || flaw"))
+    return flawed_entries(parsed, feed, flaws)
 
 
 def position_entries(parsed: DataFrame) -> DataFrame:

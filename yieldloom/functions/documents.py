@@ -69,8 +69,10 @@ def is_too_large(text: Column) -> Column:
     long_key = text.rlike(rf'\A(?:[^"]++|"(?:[^"\\]|\\.){{0,{MAX_KEY_LENGTH}}}+"|{QUOTED}(?!\s*+:))*+{QUOTED}')
     # A variant of many small values takes several times the bytes of its text.
     oversized = long_key | (F.octet_length(text) > MAX_BYTES // 8)
-    start = F.array(F.lit(0), F.lit(0))
-    return F.aggregate(F.split(brackets, ""), start, step, lambda end: (end[0] == 0) & ((end[1] > MAX_DEPTH) | oversized))
+    # The running value is the depth and the greatest depth so far.
+    return F.aggregate(
+        F.split(brackets, ""), F.lit([0, 0]), step, lambda end: (end[0] == 0) & ((end[1] > MAX_DEPTH) | oversized)
+    )
 
 
 def members(value: Column, path: str = "$", kind: str = "variant") -> Column:

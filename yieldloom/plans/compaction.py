@@ -64,9 +64,11 @@ def stored_layout(warehouse: Warehouse) -> DataFrame:
     def listing(name: str, finished: DataFrame) -> DataFrame:
         table = warehouse.table(name)
         rows = finished_only(table.read_loads(table.loads()), finished).withColumn("fact_table", F.lit(name))
-        return rows.select("fact_table", "row_id", "batch_id", rows[name_column(name)].alias("symbol"), "created_at", "load")
+        symbol = F.col(name_column(name)).alias("symbol")
+        return rows.select("fact_table", "row_id", "batch_id", symbol, "created_at", "load")
 
-    rows, batch = union_all(listing(*table) for table in warehouse.finished(FACT_TABLES).items()), ["fact_table", "batch_id"]
+    rows = union_all(listing(name, finished) for name, finished in warehouse.finished(FACT_TABLES).items())
+    batch = ["fact_table", "batch_id"]
     days = broadcast_if_small(rows.groupBy(*batch).agg(utc_day(F.min("created_at")).alias("day")))
     compacted = F.col("load").contains(f".{MERGED}").alias("compacted")
     return rows.join(days, batch).select(*rows.columns[:-1], "day", compacted)

@@ -129,7 +129,8 @@ def append_documents(table: AppendTable, fragments: DataFrame) -> int:
             stamps.append({"of": period, "snapshot_id": snapshot_id, "data_hash": data_hash})
     if stamps:
         new = documents.literal(stamps, "array<struct<of: long, snapshot_id: long, data_hash: string>>")
-        table.append(fragments.select("*", F.inline(F.filter(new, lambda own: own["of"] == F.col("period")))), "snapshot")
+        own_stamp = F.inline(F.filter(new, lambda stamp: stamp["of"] == F.col("period")))
+        table.append(fragments.select("*", own_stamp), "snapshot")
     return len(stamps)
 
 
@@ -137,7 +138,8 @@ def append_if_changed(facts: Facts, warehouse: Warehouse, fragment_records: int
     """Store the current document unless it equals the last stored one; say whether it was stored."""
     table = warehouse.table("merged_snapshots")
     table.create()
-    fragments = document_fragments(Facts(*(rows.withColumn("since", F.lit(0)) for rows in facts)), [0], fragment_records)
+    all_known = Facts(*(rows.withColumn("since", F.lit(0)) for rows in facts))
+    fragments = document_fragments(all_known, [0], fragment_records)
     changed = bool(append_documents(table, fragments.withColumn("created_at", F.current_timestamp())))
     if not changed:
         log.info("The merged document has not changed since it was last stored.")
@@ -196,7 +198,8 @@ def _latest_stamps(facts: Facts, periods: Sequence[int]) -> dict[int, dict[str,
         for name, rows in facts.by_name().items()
     }
     staked = batches.pop("staking_assets").groupBy("batch_id").agg(F.min("since").alias("staked"))
-    batches[_COMMON] = batches["site_metrics"].join(staked, "batch_id").withColumn("since", F.greatest("since", "staked"))
+    common = batches["site_metrics"].join(staked, "batch_id")
+    batches[_COMMON] = common.withColumn("since", F.greatest("since", "staked"))
     candidates = union_all(rows.withColumn("source", F.lit(source)) for source, rows in batches.items())
     newest = candidates.groupBy("source", "since").agg(F.max(F.struct(*STAMP)).alias("stamp"))
     time = F.col("stamp.created_at")

@@ -27,8 +27,8 @@ def write_day_documents(yields: DataFrame, path: str) -> None:
     head = strict_json(F.struct("asset_id", utc_day("created_at").alias("day")))
 
     def joined(texts: DataFrame, *keys: str) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("row_id", "text")))["text"]
-        return texts.groupBy("head", *keys).agg(F.min("row_id").alias("row_id"), F.array_join(in_order, ",").alias("text"))
+        in_order = F.array_join(F.sort_array(F.collect_list(F.struct("row_id", "text")))["text"], ",")
+        return texts.groupBy("head", *keys).agg(F.min("row_id").alias("row_id"), in_order.alias("text"))
 
     def joined_in_ranges(texts: DataFrame) -> DataFrame:
         return joined(joined(OrderedGroups.in_ranges(texts, ["head"], ["row_id"]).blocked, BLOCK))

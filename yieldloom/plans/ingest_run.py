@@ -123,9 +123,10 @@ class IngestRun:
         if not self._is_gated:
             return self._polls_to(_DECODE).withColumn("reason", F.lit(if_empty).cast("string"))
         action, first = F.col("action"), self._totals["first"]
-        outcomes = union_all([schemas.no_rows(self.warehouse.spark, _OUTCOMES), *([] if outcomes is None else [outcomes])])
-        outcomes = outcomes.groupBy("batch_id").agg(*(F.max(name).alias(name) for name in ("data_hash", "reason")))
-        polls = self._polls.rows.where((F.col("batch_id") >= first) | (action == LATE)).join(outcomes, "batch_id", "left")
+        outcomes = outcomes or schemas.no_rows(self.warehouse.spark, _OUTCOMES)
+        outcomes = outcomes.to(_OUTCOMES).groupBy("batch_id").agg(*(F.max(n).alias(n) for n in ("data_hash", "reason")))
+        affected = self._polls.rows.where((F.col("batch_id") >= first) | (action == LATE))
+        polls = affected.join(outcomes, "batch_id", "left")
 
         is_decoded = action.isin(_DECODE, _RECHECK)
         unusable = F.coalesce("reason", F.when(F.isnull("data_hash"), F.lit(if_empty)))

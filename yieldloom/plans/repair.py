@@ -37,7 +37,8 @@ def compare_states(before: Facts, after: Facts) -> DataFrame:
     def figures(state: str, table: str, rows: DataFrame) -> DataFrame:
         name, rate, amount = FIGURES[table]
         numbers = f"CAST({rate} AS DOUBLE) AS rate", f"CAST({amount} AS DOUBLE) AS amount"
-        return rows.selectExpr(f"'{state}' AS state", f"'{table}' AS fact_table", "batch_id", f"{name} AS name", *numbers)
+        origin = f"'{state}' AS state", f"'{table}' AS fact_table"
+        return rows.selectExpr(*origin, "batch_id", f"{name} AS name", *numbers)
 
     states = {"before": before, "after": after}
     rows = union_all(figures(state, *table) for state, facts in states.items() for table in facts.by_name().items())

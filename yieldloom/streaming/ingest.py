@@ -74,6 +74,10 @@ def listed_assets_stream(
     return start(read_landed(warehouse.spark, folder, "feed_replies"), "listed-assets", warehouse, store, every)
 
 
+def _earliest(replies: DataFrame) -> DataFrame:
+    return replies.groupBy("batch_id").agg(F.min("fetched_at").alias("fetched_at"))
+
+
 def _whole_yield_polls(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
     """All yield replies so far of the polls that new replies belong to, and a row with each poll's start.
 
@@ -87,7 +91,7 @@ def _whole_yield_polls(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
         spark,
         lambda: kept.partitions_of(replies),
         lambda: kept.upsert(of_feed(replies, *SERVICE_FEEDS["yields"]), "reply_id"),
-        lambda: starts.merge(replies, lambda rows: rows.groupBy("batch_id").agg(F.min("fetched_at").alias("fetched_at"))),
+        lambda: starts.merge(replies, _earliest),
     )
     return union_all([kept.read(touched), starts.read().where(F.col("batch_id").isin(touched))])
 

@@ -69,7 +69,8 @@ def _append_run(
     # One row per batch and place.
     latest = F.max(F.struct(*STAMP)).over(Window.partitionBy("fact_table"))["batch_id"]
     wanted = state.where(F.isnotnull("place")).withColumn("latest", latest).where("batch_id = latest")
-    batches = {row.fact_table: row for row in wanted.groupBy("fact_table", "batch_id").agg(F.collect_set("place")).collect()}
+    located = wanted.groupBy("fact_table", "batch_id").agg(F.collect_set("place"))
+    batches = {row.fact_table: row for row in located.collect()}
 
     def current(table: str) -> DataFrame:
         if table not in SNAPSHOT_TABLES:
