@@ -48,15 +48,16 @@ def test_a_late_reply_to_an_old_gated_poll_waits_and_then_overturns_the_gate(spa
     assert values(warehouse.read("set_aside"), "batch_id", "reply_id", "reason") == findings
 
 
-def test_a_late_reply_without_the_rest_of_its_poll_is_set_aside_and_replaces_nothing(spark, warehouse):
+def test_a_late_reply_replaces_nothing_without_the_rest_of_its_poll_or_the_asset_list(spark, warehouse):
     registry = frame(spark, "asset_registry", [{"line_no": 1, "asset_id": "1"}])
     farm, tvl = reply("farm_apr", 1, {"1": 5}), reply("tvl", 1, [{"tvl_usd": 9}], request_key="1")
-    for delivery, expected in (
-        (replies(spark, farm), ([0], [])),
-        (replies(spark, tvl, first_id=2), ([0], ["late"])),
-        (replies(spark, farm, tvl), ([9], [])),
+    for delivery, listed, expected in (
+        (replies(spark, farm), registry, ([0], [])),
+        (replies(spark, tvl, first_id=2), registry, ([0], ["late"])),
+        (replies(spark, farm, tvl), registry.limit(0), ([0], ["late"])),
+        (replies(spark, farm, tvl), registry, ([9], [])),
     ):
-        ingest.ingest_yields(delivery, registry, warehouse)
+        ingest.ingest_yields(delivery, listed, warehouse)
         stored = values(warehouse.read("asset_yields"), "tvl_usd")
         assert (stored, values(warehouse.read("set_aside"), "reason")) == expected
 

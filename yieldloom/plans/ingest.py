@@ -67,7 +67,7 @@ def ingest_prices(
     replies: DataFrame, registry: DataFrame, warehouse: Warehouse, id_bound: int | None = None, backfill: bool = False
 ) -> None:
     """Store the registered prices of each valid, changed poll. One bad record rejects its whole poll."""
-    run = IngestRun(warehouse, "prices", replies, backfill)
+    run = IngestRun(warehouse, "prices", replies, backfill, new_polls_only=registry.isEmpty())
     if (pending := run.pending()) is None:
         return run.finish()
     with _parsed(pending, run.service) as (parsed, unusable):
@@ -81,7 +81,7 @@ def ingest_quotes(
     # To the poll log, a quote is a reply to the request for one asset.
     roles = {"reply_id": "quote_id", "fetched_at": "quoted_at", "request_key": "asset_id", "body": "amount_out"}
     attempts = swaps.withColumns({"feed": F.lit("prices")} | {role: F.col(name) for role, name in roles.items()})
-    run = IngestRun(warehouse, "prices", attempts, backfill)
+    run = IngestRun(warehouse, "prices", attempts, backfill, new_polls_only=registry.isEmpty())
     if (pending := run.pending()) is None:
         return run.finish()
     assessed = checkpointed(quotes.assess_quotes(pending.select(*swaps.columns)))
@@ -95,7 +95,7 @@ def _store_prices(
     rows = checkpointed(prices.registered_prices(quoted, registry, id_bound))
     hashes = ordered_fingerprints(rows, ["line_no"], content_text(rows.schema, ["asset_id", "symbol", "price_usdt"]))
     outcomes = union_all([hashes, prices.poll_faults(quoted, rows)])
-    if_empty = NO_REGISTRY if registry.isEmpty() else "empty"
+    if_empty = NO_REGISTRY if run.new_polls_only else "empty"
     run.finish({"asset_prices": rows}, ["line_no"], [findings], outcomes, if_empty)
 
 
@@ -103,15 +103,16 @@ def ingest_yields(
     replies: DataFrame, registry: DataFrame, warehouse: Warehouse, id_range: tuple[int, int] | None = None
 ) -> None:
     """Store the yields of each poll that is new or has gained replies. A failed asset does not cost its poll."""
-    run = IngestRun(warehouse, "yields", replies)
+    run = IngestRun(warehouse, "yields", replies, new_polls_only=registry.isEmpty())
     if (pending := run.pending()) is None:
         return run.finish()
-    if registry.isEmpty():
-        return run.finish(if_empty=NO_REGISTRY)
     with _parsed(pending, run.service) as (parsed, unusable):
         farms = checkpointed(yields.farm_entries(parsed, id_range))
+        findings = [unusable, yields.failed_farms(parsed, farms)]
+        if run.new_polls_only:
+            return run.finish(findings=findings, if_empty=NO_REGISTRY)
         rows = checkpointed(yields.yield_rows(farms, yields.asset_statistics(parsed), registry))
-        return run.finish({"asset_yields": rows}, PAGE_ORDER, [unusable, yields.failed_farms(parsed, farms)])
+        return run.finish({"asset_yields": rows}, PAGE_ORDER, findings)
 
 
 def ingest_pools(replies: DataFrame, warehouse: Warehouse) -> None:
@@ -205,7 +206,7 @@ def stored_pools(warehouse: Warehouse) -> DataFrame:
 
 
 def stored_findings(warehouse: Warehouse) -> DataFrame:
-    """What has been set aside, with the finer reasons grouped into kinds. A poll that was merely empty is none."""
+    """What has been set aside, with the finer reasons grouped into kinds. Polls that had no facts are left out."""
     reason = F.col("reason")
     kind = (
         F.when((F.col("level") == "entry") & F.col("feed").isin("staking", "pools", "positions"), "malformed")
@@ -213,7 +214,7 @@ def stored_findings(warehouse: Warehouse) -> DataFrame:
         .when(reason.isin("negative_price", "unreadable_price"), "bad_price")
         .otherwise(reason)
     )
-    findings = warehouse.read("set_aside").where(reason != "empty").withColumnRenamed("entry", "item")
+    findings = warehouse.read("set_aside").where(~reason.isin("empty", NO_REGISTRY)).withColumnRenamed("entry", "item")
     return findings.select("level", "feed", "batch_id", "reply_id", "request_key", "item", kind.alias("reason"))
 
 

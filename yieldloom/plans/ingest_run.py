@@ -38,11 +38,19 @@ class IngestRun:
     """``replies`` must hold all landed replies of the polls in it, for a poll to be decoded again.
 
     Where they hold only the newcomers of a known poll, as a stream's increment does, those are set aside.
+    So they are in a run for ``new_polls_only``, such as one that lacks its asset list.
     """
 
-    def __init__(self, warehouse: Warehouse, service: str, replies: DataFrame, apply_late: bool = False):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        service: str,
+        replies: DataFrame,
+        apply_late: bool = False,
+        new_polls_only: bool = False,
+    ):
         self.warehouse, self.service, self.name = warehouse, service, uuid.uuid4().hex[:16]
-        self._is_gated = service in LEDGERED_TABLES
+        self.new_polls_only, self._is_gated = new_polls_only, service in LEDGERED_TABLES
         self._log = warehouse.poll_log(service)
         feed = F.col("feed")
         is_own = feed.isin(*SERVICE_FEEDS[service]) if service in SERVICE_FEEDS else ~feed.isin(*FEEDS)
@@ -50,7 +58,7 @@ class IngestRun:
 
         totals, pending = Observation(), F.when(F.col("action").isin(_DECODE, _RECHECK), F.col("batch_id"))
         polls = _landed_polls(replies, is_own).join(self._known_polls(), "batch_id", "full")
-        planned = _with_actions(polls, self._is_gated, apply_late).observe(
+        planned = _with_actions(polls, self._is_gated, apply_late, new_polls_only).observe(
             totals,
             F.min(pending).alias("first"),
             F.max(pending).alias("last"),
@@ -175,14 +183,15 @@ def _landed_polls(replies: DataFrame, is_own: Column) -> DataFrame:
     return polls.where("n_replies > 0").withColumn("fetched_text", iso_text("created_at"))
 
 
-def _with_actions(polls: DataFrame, is_gated: bool, apply_late: bool) -> DataFrame:
+def _with_actions(polls: DataFrame, is_gated: bool, apply_late: bool, new_polls_only: bool) -> DataFrame:
     """Give each poll the ``action`` that it needs, or null. The windows here see one row per poll."""
     is_new, action = F.isnull("old"), F.col("action")
     is_whole = F.expr(
         "first_reply_id <= old.first_reply_id AND last_reply_id >= old.last_reply_id AND n_replies >= old.n_replies"
     )
     has_grown = F.expr("n_replies > old.n_replies OR created_at < old.created_at")
-    is_due = is_new | (is_whole & (has_grown | F.col("old.reason").isin(LATE, NO_REGISTRY)))
+    is_outdated = is_whole & (has_grown | F.col("old.reason").isin(LATE, NO_REGISTRY))
+    is_due = is_new if new_polls_only else is_new | is_outdated
     was_compared = F.isnotnull("old.data_hash") | F.isnotnull("old.row_id")
     is_in_time = F.lit(True)
     if is_gated and not apply_late:
@@ -194,7 +203,7 @@ def _with_actions(polls: DataFrame, is_gated: bool, apply_late: bool) -> DataFra
         .when(is_new, LATE)
         .when(F.col("last_reply_id") > F.col("old.last_reply_id"), _LATE_REPLIES),
     )
-    if is_gated and apply_late:
+    if is_gated and apply_late and not new_polls_only:
         # Whether a poll is a repeat depends on the compared poll before it, so the next one is decided again.
         earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
         follows_change = F.last(F.when(action == _DECODE, True).when(was_compared, False), True).over(earlier)
