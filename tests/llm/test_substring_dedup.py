@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import assert_same, records
 from tests.llm.corpus import ODD_TEXTS, batch, clashing, documents, prose, query_documents, words_of
 from yieldloom.llm.queries import substring_dedup
-from yieldloom.llm.substring_dedup import Routing, minimisers, remove_repeats
+from yieldloom.llm.substring_dedup import Routing, minimisers, remove_repeats, repeated_spans
 from yieldloom.llm.words import Words
 from yieldloom.plain_sql import statement
 
@@ -62,6 +62,11 @@ def test_a_worked_example_with_odd_and_repeated_rows(spark):
     assert {(row["spans"], row["bucket"]) for row in rows} == {("mine", "mine")}
 
 
+def test_only_the_parcels_and_the_spans_are_shuffled(spark, capsys):
+    repeated_spans(documents(spark, [prose(1, 99)] * 2)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(remove_repeats(documents(spark, []))) == []
 

@@ -39,7 +39,7 @@ _SURVEY_STEP = 64
 _MAX_HOT_MINIMISERS = 500_000
 
 _LOADS = pa.schema({"minimiser": pa.int64(), "windows": pa.float64()})
-_PARCELS = pa.schema({"bucket": pa.int64(), "strings": pa.binary(), "places": pa.binary(), "settled": pa.binary()})
+_PARCELS = pa.schema({"bucket": pa.int32(), "strings": pa.binary(), "places": pa.binary(), "settled": pa.binary()})
 _SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()})
 
 
@@ -71,7 +71,9 @@ def repeated_spans(documents: DataFrame, width: int = 13, windows_per_bucket: in
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     routing = documents.sparkSession.sparkContext.broadcast(_plan_routing(texts, width, windows_per_bucket))
     parcels = map_batches(texts, lambda batches: _pack(batches, routing.value), _PARCELS)
-    found = map_groups(parcels, ["bucket"], lambda bucket: _find_repeats(bucket, width), _SPANS)
+    # Buckets are dealt in turn. Hashing them would give some tasks twice as many as others.
+    dealt = parcels.repartitionById(shuffle_partitions(documents.sparkSession), "bucket")
+    found = map_groups(dealt, ["bucket"], lambda bucket: _find_repeats(bucket, width), _SPANS)
 
     # A span begins where all earlier ones have stopped. Sorting starts and stops separately shows where that is.
     starts, stops = F.col("starts"), F.col("stops")
