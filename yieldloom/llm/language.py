@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from yieldloom.llm.arrays import as_bytes, slices, sums
 from yieldloom.llm.lattice import LATTICE_BYTES, Lattice
 from yieldloom.llm.sampling import sample_per_class
-from yieldloom.llm.tasks import MEGABYTE, map_batches, text_slices, with_text_columns
+from yieldloom.llm.tasks import BATCH_BYTES, map_batches, text_slices, with_text_columns
 from yieldloom.llm.trie import DoubleArrayTrie
 from yieldloom.llm.vocabulary import Vocabulary
 from yieldloom.llm.words import Words
@@ -88,7 +88,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     one, so repeated rows stay. Other columns pass through, except the two that are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return with_text_columns(documents, lambda texts: shared.value.predict(texts), PREDICTED, 8 * MEGABYTE)
+    return with_text_columns(documents, lambda texts: shared.value.predict(texts), PREDICTED, BATCH_BYTES)
 
 
 def _spellings(words: Words) -> tuple[pa.LargeBinaryArray, np.ndarray]:
@@ -105,7 +105,7 @@ def _spellings(words: Words) -> tuple[pa.LargeBinaryArray, np.ndarray]:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Count the spellings of each language, so that a frequent word leaves a batch as one row."""
-    for rows, texts in text_slices(batches, 8 * MEGABYTE):
+    for rows, texts in text_slices(batches, BATCH_BYTES):
         words, languages = Words(texts), rows["lang"].dictionary_encode()
         spellings, uses = _spellings(words)
         width = len(languages.dictionary)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.llm.arrays import from_buffers, offsets_of, owners, ranges
 from yieldloom.llm.byte_pairs import shared_encoder
-from yieldloom.llm.tasks import MEGABYTE, map_batches, text_slices
+from yieldloom.llm.tasks import BATCH_BYTES, map_batches, text_slices
 from yieldloom.session import shuffle_partitions
 
 _PIECE = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -118,7 +118,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterable[pa.RecordBatch], tokenizer: bytes, end_id: int, limit: int) -> Iterator[dict]:
-    for rows, texts in text_slices(batches, 8 * MEGABYTE):
+    for rows, texts in text_slices(batches, BATCH_BYTES):
         ids, offsets = shared_encoder(tokenizer).encode(texts)
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         n_pieces = -(-sizes // limit)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.llm.arrays import buffers, from_buffers, offsets_of, ranges, slices, sums
 from yieldloom.llm.lattice import LATTICE_BYTES, Lattice
-from yieldloom.llm.tasks import MEGABYTE, ship_library, with_text_columns
+from yieldloom.llm.tasks import BATCH_BYTES, prepare_workers, with_text_columns
 from yieldloom.llm.vocabulary import Vocabulary
 
 ENCODED = pa.schema({"ids": pa.list_(pa.int32()), "n_byte_pieces": pa.int64()})
@@ -35,7 +35,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, verify: bool = False) -
         return columns | ({"round_trip": pc.equal(decode_ids(lists, shared.value), texts)} if verify else {})
 
     schema = ENCODED.append(pa.field("round_trip", pa.bool_())) if verify else ENCODED
-    return with_text_columns(documents, compute, schema, 4 * MEGABYTE)
+    return with_text_columns(documents, compute, schema, BATCH_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -44,7 +44,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Control ids and a null list give nothing. Unknown, null and out-of-range ids, and bytes that are
     no valid UTF-8, give U+FFFD.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def spell(ids: pa.Array) -> pa.Array:

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from yieldloom.llm.arrays import buffers, from_buffers, is_repeated, mix, offsets_of, ranges, run_offsets, sums
-from yieldloom.llm.tasks import MEGABYTE, map_batches, map_groups, text_slices
+from yieldloom.llm.arrays import buffers, from_buffers, is_repeated, mix, offsets_of, ranges, run_offsets, slices, sums
+from yieldloom.llm.tasks import BATCH_BYTES, MEGABYTE, map_batches, map_groups, text_slices
 from yieldloom.llm.words import Words
 from yieldloom.operators.joins import Measured
 from yieldloom.session import shuffle_partitions
@@ -62,7 +62,7 @@ class Routing:
         return firsts[runs[:-1]], np.diff(runs) + self.width - 1, buckets.astype(np.int64)
 
 
-def repeated_spans(documents: DataFrame, width: int = 13, windows_per_bucket: int = 500_000) -> DataFrame:
+def repeated_spans(documents: DataFrame, width: int = 13, windows_per_bucket: int = 250_000) -> DataFrame:
     """For each ``doc_id`` that has any, the ``spans`` of words covered by a window that a smaller id also has.
 
     A span has the numbers of its first word, ``start``, and of the word after its last, ``stop``. The
@@ -84,7 +84,7 @@ def repeated_spans(documents: DataFrame, width: int = 13, windows_per_bucket: in
     return ends.select("doc_id", F.arrays_zip(opening.alias("start"), closing.alias("stop")).alias("spans"))
 
 
-def remove_repeats(documents: DataFrame, width: int = 13, windows_per_bucket: int = 500_000) -> DataFrame:
+def remove_repeats(documents: DataFrame, width: int = 13, windows_per_bucket: int = 250_000) -> DataFrame:
     """Cut from ``text`` every word in a window of ``width`` words that a smaller ``doc_id`` also has.
 
     Adds the ``removed_spans``, and ``n_words`` and ``n_removed``. Windows are judged on the input, so
@@ -143,19 +143,17 @@ def _pack(batches: Iterable[pa.RecordBatch], routing: Routing) -> Iterator[dict]
     spans that the batch itself shows to be repeats; they ride along, spread by their documents.
     """
     compress = ZstdCompressor(level=1).compress
-    for rows, texts in text_slices(batches, 4 * MEGABYTE):
-        words = Words(texts)
-        first, length, bucket = routing.super_kmers(words)
-        order = np.argsort(bucket, kind="stable")
-        first, length, bucket = first[order], length[order], bucket[order]
-        text = words.text_of[first]
-        doc_id, start = rows["doc_id"].to_numpy()[text], first - words.offsets[text]
-        lines = _lines(words, first, length)
-        late = _follows_smaller_id(lines.dictionary_encode().indices.to_numpy(), doc_id)
-
-        data, line_offsets = buffers(lines.filter(~late))
-        places = np.stack([doc_id, start])[:, ~late]
-        sent, parts = _runs(bucket[~late])
+    for rows, texts in text_slices(batches, BATCH_BYTES):
+        # Splitting into words takes many times the room of the text, so it goes a small part at a time.
+        cut = (_super_kmers(rows["doc_id"][part], texts[part], routing) for part in slices(texts, MEGABYTE // 2))
+        found = pa.concat_batches(list(cut))
+        doc_id, start, length, bucket = (found[name].to_numpy() for name in ("doc_id", "start", "length", "bucket"))
+        late = _follows_smaller_id(found["line"].dictionary_encode().indices.to_numpy(), doc_id)
+
+        travelling = np.flatnonzero(~late)[np.argsort(bucket[~late], kind="stable")]
+        data, line_offsets = buffers(found["line"].take(travelling))
+        places = np.stack([doc_id, start])[:, travelling]
+        sent, parts = _runs(bucket[travelling])
         yield {
             "bucket": sent,
             "strings": [compress(data[line_offsets[a] : line_offsets[b]]) for a, b in parts],
@@ -170,6 +168,15 @@ def _pack(batches: Iterable[pa.RecordBatch], routing: Routing) -> Iterator[dict]
         yield {"bucket": sent, "strings": [None] * len(sent), "places": [None] * len(sent), "settled": settled}
 
 
+def _super_kmers(doc_ids: pa.Array, texts: pa.LargeBinaryArray, routing: Routing) -> pa.RecordBatch:
+    """Each super-k-mer of the texts as a ``line``, with its place, its ``length`` in words and its ``bucket``."""
+    words = Words(texts)
+    first, length, bucket = routing.super_kmers(words)
+    text = words.text_of[first]
+    place = {"doc_id": doc_ids.take(text), "start": first - words.offsets[text]}
+    return pa.record_batch(place | {"length": length, "bucket": bucket, "line": _lines(words, first, length)})
+
+
 def _find_repeats(parcels: pa.Table, width: int) -> dict:
     """The spans of one bucket's windows that a smaller document also has."""
     decompress = ZstdDecompressor().decompress

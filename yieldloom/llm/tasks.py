@@ -18,13 +18,18 @@ from yieldloom.sources.files import Location
 from yieldloom.sources.scratch import fresh_path
 
 MEGABYTE = 2**20
+# The most data that reaches Python at once, unless a single row is larger. Spark's default is 16 times this.
+BATCH_BYTES = 4 * MEGABYTE
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SHIPPING = threading.Lock()
 _SHIPPED_TO = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches that go to Python, unless the session does, and send the library's source there once."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     with _SHIPPING:
         if spark.sparkContext in _SHIPPED_TO:
             return
@@ -60,7 +65,7 @@ def with_text_columns(
         parts = [pa.record_batch(compute(texts[part]), schema) for part in slices(texts, slice_bytes)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     # Without this mark, a filter on one of the new columns would run the function a second time.
     function = F.arrow_udf(over_batch, from_arrow_schema(schema)).asNondeterministic()
     # The results wait in a column that they replace anyway, so no other name can clash.
@@ -73,15 +78,19 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterator[dict]], schema: pa.Schema
 ) -> DataFrame:
     """Stream every partition through ``compute``, which yields the columns of ``schema`` by name."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(columns, schema) for columns in compute(batches)), from_arrow_schema(schema)
-    )
+
+    def over_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from (pa.record_batch(columns, schema) for columns in compute(batches))
+        _release_memory()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(over_partition, from_arrow_schema(schema))
 
 
 def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], dict], schema: pa.Schema) -> DataFrame:
     """Pass every group, whose size the caller has bounded, through ``compute``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(compute(group), schema), from_arrow_schema(schema))
 
 
@@ -93,3 +102,9 @@ def text_slices(
         texts = as_bytes(batch["text"])
         for part in slices(texts, slice_bytes):
             yield batch[part], texts[part]
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy allocate separately, and a reused worker would keep the peaks of both."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
