@@ -70,7 +70,8 @@ def repeated_spans(documents: DataFrame, width: int = 13, windows_per_bucket: in
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     routing = documents.sparkSession.sparkContext.broadcast(_plan_routing(texts, width, windows_per_bucket))
-    parcels = map_batches(texts, lambda batches: _pack(batches, routing.value), _PARCELS)
+    # What a batch settles by itself depends on its rows, so a retried task must form the same batches.
+    parcels = map_batches(texts.sortWithinPartitions("doc_id"), lambda batches: _pack(batches, routing.value), _PARCELS)
     # Buckets are dealt in turn. Hashing them would give some tasks twice as many as others.
     dealt = parcels.repartitionById(shuffle_partitions(documents.sparkSession), "bucket")
     found = map_groups(dealt, ["bucket"], lambda bucket: _find_repeats(bucket, width), _SPANS)
