@@ -106,11 +106,13 @@ def test_a_wrapper_that_is_named_like_furniture_keeps_its_article():
     assert main_text(page) == ["Title", "Short"]
 
 
-def test_unmarked_comments_and_link_lists_stay_outside_the_main_column():
+@pytest.mark.parametrize(("heading", "n_comments"), [("h1", 30), ("h2", 30), ("p", 3)])
+def test_unmarked_comments_and_link_lists_stay_outside_the_main_column(heading, n_comments):
     def page(seed):
-        comments = "".join(f"<div><p>{prose(seed * 9 + n, 12)}</p></div>" for n in range(3))
-        links = f"<div><a href='/{seed}'>{prose(-seed, 6)}</a></div>"
-        return f"{links}<div><h1>Title {seed}</h1>{paragraphs(story(seed))}</div><div><h3>Opinions</h3>{comments}</div>"
+        comments = "".join(f"<div><p>{prose(seed * 99 + n, 12)}</p></div>" for n in range(n_comments))
+        top = f"<title>Title {seed} | Us</title><div><a href='/{seed}'>{prose(seed + 50, 6)}</a></div>"
+        column = f"<{heading}>Title {seed}</{heading}>{paragraphs(story(seed))}"
+        return f"{top}<div>{column}</div><div><h3>Opinions</h3>{comments}</div>"
 
     assert main_text(page(1), page(2)) == ["Title 1", *story(1)]
 

@@ -92,7 +92,10 @@ def text_lines(html: str) -> list[Line]:
         if match[1]:
             reader.close(tag)
         elif tag in UNRENDERED and not match[3].endswith("/"):
-            place = _CLOSING[tag].search(html, place).end()
+            closing = _CLOSING[tag].search(html, place)
+            if tag == "title" and not reader.title:
+                reader.title = " ".join(_decoded(html[place : closing.start()]).split())
+            place = closing.end()
         elif tag and tag not in VOID and (tag in BLOCKS or tag == "a" or not match[3].endswith("/")):
             reader.open(tag, match[3])
     reader.add_text(html[place:])
@@ -104,6 +107,7 @@ class _Reader:
     """Follows the open elements and gathers the text between block boundaries."""
 
     def __init__(self):
+        self.title = ""
         self.lines: list[Line] = []
         self._stack, self._open = [_Element()], Counter()
         self._slots: dict[tuple, int] = {}
@@ -149,7 +153,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if text:
-            self._parts.append((unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text, self._stack[-1]))
+            self._parts.append((_decoded(text), self._stack[-1]))
 
     def end_line(self) -> None:
         parts, self._parts = self._parts, []
@@ -165,10 +169,15 @@ class _Reader:
         # Of an article's own header only the headings belong to its text.
         furniture = -1 if element.in_header and element.block not in HEADINGS else element.furniture
         where = element.slot, element.block_depth, self._shared_depth, element.article, furniture, element.in_main
-        self.lines.append(Line(text, *where, element.block == "h1", is_link))
+        repeats_title = element.block in HEADINGS and 2 * len(text) > len(self.title) and text in self.title
+        self.lines.append(Line(text, *where, element.block == "h1" or repeats_title, is_link))
         self._shared_depth = element.block_depth
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 @lru_cache(maxsize=4_096)
 def _hints(tag: str, attributes: str) -> _Hints:
     """What an element's name and attributes say about its purpose."""

@@ -65,7 +65,7 @@ def fit_languages(
 
     At most ``max_documents`` whole documents per language take part, drawn by a hash of ``doc_id``.
     Rows with a null language or a blank text teach nothing; without any others the model knows no
-    language. Only the piece counts, one per piece and language, reach the driver.
+    language. Only the piece counts, one per piece and language, are collected.
     """
     usable = labelled.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string"))
     sample = sample_per_class(usable, "lang", max_documents)

@@ -35,6 +35,8 @@ _KEYS_PER_RANGE = 200
 _ROWS_PER_BATCH = 256
 # Marked articles often share a stock line by chance, so it takes this many partners to delete one there.
 _ARTICLE_QUORUM = 3
+# A headline with more text than this beside it stands in its story, and not merely above a summary and a byline.
+_STORY_CHARS = 400
 
 
 @dataclass
@@ -119,14 +121,16 @@ def article_lines(lines: list[Line], template: set[int]) -> list[Line]:
 
 
 def _main_column(lines: list[Line], left: list[int]) -> list[int]:
-    """Those of ``left`` in the smallest element around the headline, or the longest line, with most of the text.
+    """Those of ``left`` in the smallest element around the headline that holds a story or most of the text.
 
-    The element is widened to all lines of the same slots, as an article may go on in a sibling.
+    Without a headline, the longest line and most of the text decide. The element is widened to all lines
+    of the same slots, as an article may go on in a sibling.
     """
     sizes = {number: len(lines[number].text) for number in left}
     first = last = next((n for n in left if lines[n].is_headline), max(left, key=sizes.get))
-    depth, held, total = lines[first].depth, sizes[first], sum(sizes.values())
-    while depth > 0 and (depth == lines[first].depth or 2 * held <= total):
+    anchor, held, half = lines[first], sizes[first], sum(sizes.values()) / 2
+    depth, enough = anchor.depth, min(half, held + _STORY_CHARS) if anchor.is_headline else half
+    while depth > 0 and (depth == anchor.depth or held <= enough):
         depth -= 1
         while first > 0 and lines[first].shared_depth >= depth:
             first -= 1
