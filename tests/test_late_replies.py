@@ -48,6 +48,13 @@ def test_a_late_reply_to_an_old_gated_poll_waits_and_then_overturns_the_gate(spa
     assert values(warehouse.read("set_aside"), "batch_id", "reply_id", "reason") == findings
 
 
+def test_a_poll_is_reported_if_its_late_reply_has_an_earlier_id(spark, warehouse):
+    first = [site(1, 1, 5), site(2, 2, 6)]
+    for landed in (first, *[[*first, reply("staking", 1, {"supportedAssets": []}, reply_id=4)]] * 2):
+        ingest.ingest_staking(replies(spark, *landed), warehouse)
+    assert values(warehouse.read("set_aside"), "level", "batch_id", "reason") == [("poll", 1, "late")]
+
+
 def test_a_late_reply_replaces_nothing_without_the_rest_of_its_poll_or_the_asset_list(spark, warehouse):
     registry = frame(spark, "asset_registry", [{"line_no": 1, "asset_id": "1"}])
     farm, tvl = reply("farm_apr", 1, {"1": 5}), reply("tvl", 1, [{"tvl_usd": 9}], request_key="1")

@@ -31,6 +31,7 @@ LEDGER_DETAILS = {"staking": {"chain": "Bifrost", "status": "F"}}
 LATE, NO_REGISTRY = "late", "no_registry"
 
 _DECODE, _RECHECK, _LATE_REPLIES = "decode", "recheck", "late_replies"
+_FINDING = ["feed", "batch_id", "reply_id"]
 _OUTCOMES = schemas.layout(batch_id=schemas.LONG, data_hash=schemas.TEXT, reason=schemas.TEXT)
 
 
@@ -99,10 +100,8 @@ class IngestRun:
                 rows = facts[name].join(stored.select("batch_id", "run", "created_at", "fetched_text"), "batch_id")
                 self.warehouse.table(name).append_numbered(rows, INGEST, ["batch_id", *order])
 
-            passed_over = verdicts.where(F.isnotnull("reason")).selectExpr(
-                "'poll' AS level", f"'{self.service}' AS feed", "batch_id", "reason"
-            )
-            reported = union_all([passed_over, *findings]).join(verdicts.select("batch_id", "run"), "batch_id")
+            reported = union_all([self._about_polls(verdicts), *findings])
+            reported = reported.join(verdicts.select("batch_id", "run"), "batch_id")
             report = partial(self.warehouse.set_aside, self.service, reported)
             run_together(self.warehouse.spark, report, *(partial(append, name) for name in facts or ()))
             if self._is_gated:
@@ -162,13 +161,23 @@ class IngestRun:
         self.warehouse.table("batch_ledger").append(entries, f"{INGEST}-{self.service}")
 
     def _report_late_replies(self) -> None:
-        """Set aside what a poll was not made from. That is filed under the poll's run, and goes when it is replaced."""
-        polls = self._polls_to(_LATE_REPLIES).select("batch_id", "old.run", "old.last_reply_id")
-        newcomers = self._replies.join(polls, "batch_id").where("reply_id > last_reply_id")
+        """Set aside the replies that a poll was not made from, or the poll itself if their ids do not tell which.
+
+        The findings are filed under the poll's run, and so they go when it is replaced.
+        """
+        polls = self._polls_to(_LATE_REPLIES).withColumn("reason", F.lit(LATE))
+        newcomers = self._replies.join(polls, "batch_id").where("reply_id > old.last_reply_id")
+        unclear = polls.where("last_reply_id <= old.last_reply_id")
+        findings = union_all([unusable_replies(newcomers), self._about_polls(unclear)])
         reported = self.warehouse.read("set_aside").where(F.col("reason") == LATE)
-        unreported = newcomers.join(reported, ["batch_id", "reply_id"], "left_anti").dropDuplicates(["reply_id"])
-        findings = unusable_replies(unreported.withColumn("reason", F.lit(LATE)))
-        self.warehouse.set_aside(self.service, findings.join(polls, "batch_id"))
+        is_same = [findings[name].eqNullSafe(reported[name]) for name in _FINDING]
+        unreported = findings.join(reported, is_same, "left_anti").dropDuplicates(_FINDING)
+        self.warehouse.set_aside(self.service, unreported.join(polls.select("batch_id", "old.run"), "batch_id"))
+
+    def _about_polls(self, polls: DataFrame) -> DataFrame:
+        """The polls that have a ``reason``, to be set aside."""
+        passed_over = polls.where(F.isnotnull("reason"))
+        return passed_over.selectExpr("'poll' AS level", f"'{self.service}' AS feed", "batch_id", "reason")
 
 
 def _landed_polls(replies: DataFrame, is_own: Column) -> DataFrame:
@@ -201,7 +210,7 @@ def _with_actions(polls: DataFrame, is_gated: bool, apply_late: bool, new_polls_
         "action",
         F.when(is_due & is_in_time, _DECODE)
         .when(is_new, LATE)
-        .when(F.col("last_reply_id") > F.col("old.last_reply_id"), _LATE_REPLIES),
+        .when(F.expr("last_reply_id > old.last_reply_id OR n_replies > old.n_replies"), _LATE_REPLIES),
     )
     if is_gated and apply_late and not new_polls_only:
         # Whether a poll is a repeat depends on the compared poll before it, so the next one is decided again.
