@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same
 from yieldloom.analytics.pool_hours import pool_daily_volume, pool_delta_24h
 from yieldloom.analytics.positions import liquidity_depth, pool_reserves, position_amounts, position_changes
 from yieldloom.analytics.yields import yield_price_asof
@@ -15,6 +16,7 @@ from yieldloom.feeds.staking import staking_decode
 from yieldloom.operators.latest import first_per_group, latest_batch
 from yieldloom.reports import REPORTS
 from yieldloom.sources.inputs import read_table
+from yieldloom.sources.scratch import written
 
 
 @pytest.fixture
@@ -45,8 +47,11 @@ def test_a_decoder_reads_only_its_feed_and_validates_each_body_once(spark, sampl
     assert text.count("from_json(ArrayType(VariantType") <= len(re.findall(r"ReadSchema: .*body:string", text)) <= 2
 
 
-def test_only_the_bodies_of_repeated_requests_are_shuffled(spark, sample_dir, plan):
-    standing, _ = split_retries(read_table(spark, sample_dir, "feed_replies"))
+def test_only_the_bodies_of_repeated_requests_are_shuffled(spark, sample_dir, plan, tmp_path):
+    one_file = read_table(spark, sample_dir, "feed_replies")
+    standing, _ = from_several = split_retries(written(one_file.repartition(2), str(tmp_path / "replies")))
+    for found, expected in zip(from_several, split_retries(one_file), strict=True):
+        assert_same(found.select(*expected.columns), expected)
     steps = plan(standing).split("\n\n")[0].split("Union")[1].splitlines()
     single, repeated = ("".join(step for step in steps if step.startswith("   :") == first) for first in (True, False))
     assert "LeftAnti" in single and not re.search(r"\b(Exchange|Sort)", single)

@@ -4,6 +4,8 @@ A collector lands one row per reply. Retries land under the same feed, batch and
 last one stands, even if an earlier one was better.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from yieldloom.functions.numbers import parse_double
 from yieldloom.functions.times import whole_seconds
 from yieldloom.operators.joins import Measured, broadcast_if_small
 from yieldloom.operators.latest import last_per_key
+from yieldloom.sources.files import Location
 from yieldloom.sources.scratch import written
 
 REQUEST = ("feed", "batch_id", "request_key")
+SMALL_FILE_BYTES = 32 * 2**20
 
 # The feeds that are polled together, under one batch id, by service.
 SERVICE_FEEDS = {
@@ -64,8 +68,13 @@ def split_retries(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The last reply to each request, and the replies that those supersede; each of them once.
 
     The requests with several rows are found from the narrow columns. While they are few enough to be
-    broadcast, only their own bodies are shuffled.
+    broadcast, only their own bodies are shuffled. A single small file is shuffled whole instead, because
+    one task would otherwise do all of its parsing.
     """
+    files = replies.inputFiles()
+    if len(files) == 1 and Location(replies.sparkSession, unquote(files[0])).size() <= SMALL_FILE_BYTES:
+        standing = last_per_key(replies, REQUEST, ["reply_id"])
+        return standing, replies.join(standing.select("reply_id"), "reply_id", "left_anti").distinct()
     counts = replies.groupBy(*REQUEST).agg(F.count("*").alias("n_rows"), F.max("reply_id").alias("last_id"))
     repeated = Measured.of(counts.where("n_rows > 1").drop("n_rows"))
     if not repeated.n_rows:
