@@ -10,7 +10,7 @@ from yieldloom.analytics.pool_hours import pool_daily_volume, pool_delta_24h
 from yieldloom.analytics.positions import liquidity_depth, pool_reserves, position_amounts, position_changes
 from yieldloom.analytics.yields import yield_price_asof
 from yieldloom.feeds.pools import pool_entries, position_decode
-from yieldloom.feeds.replies import SERVICE_FEEDS, for_ingest, of_feed, split_retries
+from yieldloom.feeds.replies import SERVICE_FEEDS, for_ingest, mark_retries, of_feed
 from yieldloom.feeds.site import deep_clean_json, site_field_types, site_flatten
 from yieldloom.feeds.staking import staking_decode
 from yieldloom.operators.latest import first_per_group, latest_batch
@@ -49,10 +49,11 @@ def test_a_decoder_reads_only_its_feed_and_validates_each_body_once(spark, sampl
 
 def test_only_the_bodies_of_repeated_requests_are_shuffled(spark, sample_dir, plan, tmp_path):
     one_file = read_table(spark, sample_dir, "feed_replies")
-    standing, _ = from_several = split_retries(written(one_file.repartition(2), str(tmp_path / "replies")))
-    for found, expected in zip(from_several, split_retries(one_file), strict=True):
-        assert_same(found.select(*expected.columns), expected)
-    steps = plan(standing).split("\n\n")[0].split("Union")[1].splitlines()
+    marked, expected = map(mark_retries, [written(one_file.repartition(2), str(tmp_path / "replies")), one_file])
+    text = plan(marked)
+    assert_same(marked.select(*expected.columns), expected)
+    assert len(re.findall(r"ReadSchema: .*body:string", text)) == 2
+    steps = text.split("\n\n")[0].split("Union")[1].splitlines()
     single, repeated = ("".join(step for step in steps if step.startswith("   :") == first) for first in (True, False))
     assert "LeftAnti" in single and not re.search(r"\b(Exchange|Sort)", single)
     assert re.search(r"\bExchange.*BroadcastHashJoin Inner.*Scan parquet", repeated)

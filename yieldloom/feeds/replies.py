@@ -6,7 +6,7 @@ last one stands, even if an earlier one was better.
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldloom.functions import documents
@@ -18,6 +18,7 @@ from yieldloom.sources.files import Location
 from yieldloom.sources.scratch import written
 
 REQUEST = ("feed", "batch_id", "request_key")
+SUPERSEDED = "superseded"
 SMALL_FILE_BYTES = 32 * 2**20
 
 # The feeds that are polled together, under one batch id, by service.
@@ -64,8 +65,8 @@ def with_poll_time(rows: DataFrame, times: DataFrame) -> DataFrame:
     return rows.join(times.select("batch_id", "created_at"), "batch_id").select(*rows.columns, "created_at")
 
 
-def split_retries(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The last reply to each request, and the replies that those supersede; each of them once.
+def mark_retries(replies: DataFrame) -> DataFrame:
+    """Each reply once, and whether a later reply to the same request has ``superseded`` it.
 
     The requests with several rows are found from the narrow columns. While they are few enough to be
     broadcast, only their own bodies are shuffled. A single small file is shuffled whole instead, because
@@ -73,19 +74,18 @@ def split_retries(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     files = replies.inputFiles()
     if len(files) == 1 and Location(replies.sparkSession, unquote(files[0])).size() <= SMALL_FILE_BYTES:
-        standing = last_per_key(replies, REQUEST, ["reply_id"])
-        return standing, replies.join(standing.select("reply_id"), "reply_id", "left_anti").distinct()
+        next_id = F.lead("reply_id").over(Window.partitionBy(*REQUEST).orderBy("reply_id"))
+        distinct = replies.withColumn("next_id", next_id).where("next_id IS DISTINCT FROM reply_id")
+        return distinct.withColumn(SUPERSEDED, F.isnotnull("next_id")).drop("next_id")
     counts = replies.groupBy(*REQUEST).agg(F.count("*").alias("n_rows"), F.max("reply_id").alias("last_id"))
     repeated = Measured.of(counts.where("n_rows > 1").drop("n_rows"))
+    unrivalled = replies.withColumn(SUPERSEDED, F.lit(False))
     if not repeated.n_rows:
-        return replies, replies.limit(0)
+        return unrivalled
     requests = F.broadcast(repeated.rows) if repeated.is_small else repeated.rows
-    rivals = replies.join(requests, list(REQUEST))
-    last, earlier = (
-        last_per_key(rivals.where(rank).drop("last_id"), ["reply_id"], ["fetched_at"])
-        for rank in ("reply_id = last_id", "reply_id < last_id")
-    )
-    return replies.join(requests, list(REQUEST), "left_anti").unionByName(last), earlier
+    rivals = replies.join(requests, list(REQUEST)).withColumn(SUPERSEDED, F.expr("reply_id < last_id"))
+    distinct = last_per_key(rivals.drop("last_id"), ["reply_id", SUPERSEDED], ["fetched_at"])
+    return unrivalled.join(requests, list(REQUEST), "left_anti").unionByName(distinct)
 
 
 def with_document(replies: DataFrame) -> DataFrame:
@@ -96,8 +96,8 @@ def with_document(replies: DataFrame) -> DataFrame:
 
 def parsed_replies(replies: DataFrame, *feeds: str) -> DataFrame:
     """The standing replies of some feeds with their ``document``: the input of every decoder."""
-    standing, _ = split_retries(of_feed(replies, *feeds))
-    return with_document(standing.drop("fetched_at"))
+    standing = mark_retries(of_feed(replies, *feeds)).where(~F.col(SUPERSEDED))
+    return with_document(standing.drop("fetched_at", SUPERSEDED))
 
 
 def good_body() -> Column:
@@ -138,18 +138,20 @@ def problem(*feeds: str) -> Column:
     )
 
 
-def for_ingest(standing: DataFrame, service: str, path: str) -> DataFrame:
-    """A service's standing replies, parsed and assessed once and kept at ``path`` by feed.
+def for_ingest(replies: DataFrame, service: str, path: str) -> DataFrame:
+    """A service's replies, parsed once and kept at ``path`` by feed. Those that give no data have a ``reason``.
 
     Each decoder then reads only its own feed and columns. The text of a body is kept only where it is
     needed again: to report it, or as a ``good_body``.
     """
-    assessed = with_document(standing).withColumn("reason", problem(*SERVICE_FEEDS.get(service, ())))
+    superseded = F.col(SUPERSEDED)
+    parsed = with_document(mark_retries(replies)).withColumn("document", F.when(~superseded, F.col("document")))
+    reason = F.when(superseded, SUPERSEDED).otherwise(problem(*SERVICE_FEEDS.get(service, ())))
     needs_text = F.isnotnull("reason") | F.col("feed").isin("site", "farm_apr", "farming_apr")
     # Within a list a variant is stored as it is. On its own, every key of the data would become a column.
     columns = F.array("document").alias("document"), F.when(needs_text, F.col("body")).alias("body")
-    stored = written(assessed.select(*REQUEST, "reply_id", "reason", *columns), path, partition_by=["feed"])
-    return stored.withColumn("document", F.get("document", 0))
+    assessed = parsed.withColumn("reason", reason).select(*REQUEST, "reply_id", "reason", *columns)
+    return written(assessed, path, partition_by=["feed"]).withColumn("document", F.get("document", 0))
 
 
 def unusable_replies(assessed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from yieldloom import schemas
 from yieldloom.feeds import pools, prices, quotes, yields
-from yieldloom.feeds.replies import for_ingest, split_retries, unusable_replies
+from yieldloom.feeds.replies import for_ingest, unusable_replies
 from yieldloom.feeds.site import site_rows
 from yieldloom.feeds.staking import malformed_tokens, staking_rows
 from yieldloom.operators.batches import content_text, ordered_fingerprints
@@ -31,11 +31,10 @@ PAGE_ORDER = ("request_key", "pos")
 
 @contextmanager
 def _parsed(pending: DataFrame, service: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """For the length of a run: the standing ones among ``pending`` replies, and the replies to be set aside."""
-    standing, superseded = split_retries(pending)
+    """For the length of a run: the usable ones among ``pending`` replies, and the replies to be set aside."""
     with scratch_folder(pending.sparkSession, service) as folder:
-        parsed = for_ingest(standing, service, f"{folder}/replies")
-        yield parsed, union_all(map(unusable_replies, [parsed, superseded.withColumn("reason", F.lit("superseded"))]))
+        assessed = for_ingest(pending, service, f"{folder}/replies")
+        yield assessed.where(F.isnull("reason")), unusable_replies(assessed)
 
 
 def ingest_staking(replies: DataFrame, warehouse: Warehouse, backfill: bool = False) -> None:
