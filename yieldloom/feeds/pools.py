@@ -14,9 +14,10 @@ from yieldloom.feeds.replies import (
     with_poll_time,
 )
 from yieldloom.functions import documents
-from yieldloom.functions.markets import TOKEN_AMOUNTS, with_token_amounts
+from yieldloom.functions.markets import POOL_STATE, TOKEN_AMOUNTS, with_token_amounts
 from yieldloom.functions.numbers import finite, parse_double, parse_int
 from yieldloom.operators.joins import key_sizes, lookup
+from yieldloom.session import built_once
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import checkpointed
 from yieldloom.sources.warehouse import Warehouse
@@ -51,10 +52,15 @@ def pool_entries(parsed: DataFrame) -> DataFrame:
     """One typed row per listed pool, at its place ``pos``. ``flaw`` names its first unusable column."""
     listed = documents.elements(F.col("document"), "$.data.pools", POOL)
     entries = of_feed(parsed, "pools").select("batch_id", "request_key", F.posexplode(listed).alias("index", "pool"))
+    typed = entries.select("batch_id", "request_key", *_pool_columns())
+    flaw = F.coalesce(_first_null(*REQUIRED_COLUMNS), F.when(F.col("has_history"), _first_null(*HISTORY_COLUMNS)))
+    return typed.withColumn("flaw", flaw).drop("has_history")
+
+
+@built_once
+def _pool_columns() -> tuple[Column, ...]:
     day_before = F.get("pool.poolHourData", 0)
-    typed = entries.select(
-        "batch_id",
-        "request_key",
+    return (
         (F.col("index") + 1).alias("pos"),
         F.when(documents.is_text(F.col("pool.id")), F.col("pool.id").try_cast("string")).alias("pool_id"),
         F.col("pool.token0.id").alias("token0_id"),
@@ -75,11 +81,12 @@ def pool_entries(parsed: DataFrame) -> DataFrame:
         parse_double(day_before["feesUSD"]).alias("fees_usd_24h_ago"),
         (F.size("pool.poolHourData") > 0).alias("has_history"),
     )
-    flaw = F.coalesce(
-        *(F.when(F.isnull(name), name) for name in REQUIRED_COLUMNS),
-        *(F.when(F.col("has_history") & F.isnull(name), name) for name in HISTORY_COLUMNS),
-    )
-    return typed.withColumn("flaw", flaw).drop("has_history")
+
+
+@built_once
+def _first_null(*names: str) -> Column:
+    """The name of the first of these columns that is null."""
+    return F.coalesce(*(F.when(F.isnull(name), name) for name in names))
 
 
 def sound_entries(entries: DataFrame) -> DataFrame:
@@ -95,34 +102,36 @@ def malformed_entries(parsed: DataFrame, feed: str, entries: DataFrame) -> DataF
 
 def position_entries(parsed: DataFrame) -> DataFrame:
     """One row per listed position, with its ``flaw`` if any. The first one's view of the pool applies to all."""
-    document = F.col("document")
+    listed = F.posexplode(documents.elements(F.col("document"), "$.data.positions", POSITION)).alias("index", "entry")
+    replies = of_feed(parsed, "positions").withColumns(_pool_state())
+    entries = replies.select("batch_id", "request_key", *POOL_STATE, listed)
+    typed = entries.select("batch_id", "request_key", *_position_columns())
+    return typed.withColumn("flaw", _first_null(*POSITION_COLUMNS))
+
+
+@built_once
+def _pool_state() -> dict[str, Column]:
+    def text(path: str) -> Column:
+        return documents.text_at(F.col("document"), f"$.data.positions[0].pool.{path}")
+
+    return {
+        "sqrt_price": parse_double(text("sqrtPrice")),
+        "token0_decimals": parse_int(text("token0.decimals")),
+        "token1_decimals": parse_int(text("token1.decimals")),
+    }
 
-    def pool_state(path: str) -> Column:
-        return documents.text_at(document, f"$.data.positions[0].pool.{path}")
 
-    state = {
-        "sqrt_price": parse_double(pool_state("sqrtPrice")),
-        "token0_decimals": parse_int(pool_state("token0.decimals")),
-        "token1_decimals": parse_int(pool_state("token1.decimals")),
-    }
-    listed = documents.elements(document, "$.data.positions", POSITION)
-    typed = (
-        of_feed(parsed, "positions")
-        .withColumns(state)
-        .select("batch_id", "request_key", *state, F.posexplode(listed).alias("index", "entry"))
-        .select(
-            "batch_id",
-            "request_key",
-            (F.col("index") + 1).alias("pos"),
-            F.col("entry.id").alias("position_id"),
-            parse_int(F.col("entry.tickLower.tickIdx")).alias("tick_lower"),
-            parse_int(F.col("entry.tickUpper.tickIdx")).alias("tick_upper"),
-            parse_double(F.col("entry.liquidity")).alias("liquidity"),
-            *state,
-            F.isnotnull("entry").alias("is_object"),
-        )
+@built_once
+def _position_columns() -> tuple[Column, ...]:
+    return (
+        (F.col("index") + 1).alias("pos"),
+        F.col("entry.id").alias("position_id"),
+        parse_int(F.col("entry.tickLower.tickIdx")).alias("tick_lower"),
+        parse_int(F.col("entry.tickUpper.tickIdx")).alias("tick_upper"),
+        parse_double(F.col("entry.liquidity")).alias("liquidity"),
+        *map(F.col, POOL_STATE),
+        F.isnotnull("entry").alias("is_object"),
     )
-    return typed.withColumn("flaw", F.coalesce(*(F.when(F.isnull(name), name) for name in POSITION_COLUMNS)))
 
 
 def position_rows(entries: DataFrame) -> DataFrame:

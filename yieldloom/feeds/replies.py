@@ -14,6 +14,7 @@ from yieldloom.functions.numbers import parse_double
 from yieldloom.functions.times import whole_seconds
 from yieldloom.operators.joins import Measured, broadcast_if_small
 from yieldloom.operators.latest import last_per_key
+from yieldloom.session import built_once
 from yieldloom.sources.files import Location
 from yieldloom.sources.scratch import written
 
@@ -91,7 +92,12 @@ def mark_retries(replies: DataFrame) -> DataFrame:
 def with_document(replies: DataFrame) -> DataFrame:
     """Add ``document``, the parsed body. It is null if the request failed or the body is not JSON."""
     documents.accept_repeated_keys(replies.sparkSession)
-    return replies.withColumn("document", F.when(succeeded(), documents.parse(F.col("body"))))
+    return replies.withColumn("document", _document())
+
+
+@built_once
+def _document() -> Column:
+    return F.when(succeeded(), documents.parse(F.col("body")))
 
 
 def parsed_replies(replies: DataFrame, *feeds: str) -> DataFrame:
@@ -100,6 +106,7 @@ def parsed_replies(replies: DataFrame, *feeds: str) -> DataFrame:
     return with_document(standing.drop("fetched_at", SUPERSEDED))
 
 
+@built_once
 def good_body() -> Column:
     """A parsed reply's text if it has a document, for what only the text can tell."""
     return F.when(F.isnotnull("document"), documents.short_numbers(F.col("body")))
@@ -111,6 +118,7 @@ def good_replies(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("document", F.explode(F.array_compact(F.array("document"))))
 
 
+@built_once
 def reports_success(feed: str) -> Column:
     """Whether a feed's document says that all went well. Only the two APR feeds can say otherwise."""
     if feed == "pool_apr":
@@ -121,6 +129,7 @@ def reports_success(feed: str) -> Column:
     return F.lit(True)
 
 
+@built_once
 def problem(*feeds: str) -> Column:
     """Why a parsed reply gives no data, or null if it is usable. Only the given feeds are known."""
     document = F.col("document")
@@ -168,10 +177,16 @@ def flawed_entries(parsed: DataFrame, feed: str, flaws: DataFrame) -> DataFrame:
     request = ["batch_id", "request_key"]
     by_reply = broadcast_if_small(flaws.groupBy(*request).agg(F.collect_list(F.struct("pos", "reason")).alias("flaws")))
     listed = documents.elements(F.col("document"), PAYLOADS[feed][1])
+    flawed = of_feed(parsed, feed).join(by_reply, request).withColumn("listed", F.explode(F.array(listed)))
+    return flawed.select(F.lit("entry").alias("level"), *REQUEST, "reply_id", _described_flaws())
+
+
+@built_once
+def _described_flaws() -> Column:
+    """A row for each of a reply's ``flaws``, with the content that is ``listed`` at its place."""
 
     def described(flaw: Column) -> Column:
         content = F.to_json(F.element_at("listed", flaw["pos"])).alias("content")
         return F.struct(flaw["pos"].cast("string").alias("entry"), flaw["reason"].alias("reason"), content)
 
-    flawed = of_feed(parsed, feed).join(by_reply, request).withColumn("listed", F.explode(F.array(listed)))
-    return flawed.select(F.lit("entry").alias("level"), *REQUEST, "reply_id", F.inline(F.transform("flaws", described)))
+    return F.inline(F.transform("flaws", described))

@@ -8,6 +8,7 @@ from yieldloom.functions import documents
 from yieldloom.functions.names import unless_missing
 from yieldloom.functions.numbers import parse_double, parse_rounded
 from yieldloom.schemas import SITE_METRICS, SITE_TOTAL
+from yieldloom.session import built_once
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import checkpointed
 
@@ -32,25 +33,36 @@ def site_rows(parsed: DataFrame) -> DataFrame:
     An object fills the asset columns and keeps its unknown fields as JSON in ``extra``, so that a new
     field never breaks a load. Any other value is a site-wide total and fills ``scalar_value``.
     """
-    listed = documents.ordered_members(documents.mark_non_finite(good_body()))
-    entries = of_feed(parsed, "site").select("batch_id", "request_key", F.posexplode(listed).alias("index", "entry"))
+    entries = of_feed(parsed, "site").select("batch_id", "request_key", _entries())
+    return entries.withColumns(_entry_parts()).select("batch_id", "request_key", *_site_columns(), "extra_fields")
+
+
+@built_once
+def _entries() -> Column:
+    """A row for each top-level ``entry`` of a body, with its ``index`` in the text."""
+    return F.posexplode(documents.ordered_members(documents.mark_non_finite(good_body()))).alias("index", "entry")
+
+
+@built_once
+def _entry_parts() -> dict[str, Column]:
+    """An entry's ``known`` fields, null if it is no object, and the number of its others."""
     value = F.col("entry.value")
-    spread = entries.withColumns(
-        {
-            "known": value.try_cast(KNOWN_OBJECT),
-            "extra_fields": F.greatest(F.size(_unknown(documents.members(value, kind="struct<>"))), F.lit(0)),
-        }
-    )
+    return {
+        "known": value.try_cast(KNOWN_OBJECT),
+        "extra_fields": F.greatest(F.size(_unknown(documents.members(value, kind="struct<>"))), F.lit(0)),
+    }
+
+
+@built_once
+def _site_columns() -> tuple[Column, ...]:
+    value, holders = F.col("entry.value"), F.col("known.holdersList")
     name = F.when(F.isnull("known.Asset"), F.col("entry.key")).otherwise(documents.unmarked_text(F.col("known.Asset")))
     numbers = (
         parse_rounded(F.col("known")[field], SITE_METRICS[column].dataType).alias(column)
         for field, column in NUMBER_FIELDS.items()
     )
-    holders = F.col("known.holdersList")
     extra = F.map_filter(documents.members(value), lambda field, _: ~field.isin(*KNOWN_FIELDS))
-    return spread.select(
-        "batch_id",
-        "request_key",
+    return (
         (F.col("index") + 1).alias("pos"),
         F.col("entry.key").alias("entry_key"),
         unless_missing(name).alias("asset"),
@@ -58,7 +70,6 @@ def site_rows(parsed: DataFrame) -> DataFrame:
         *numbers,
         F.when(~F.is_variant_null(holders), documents.unmarked_json(holders)).alias("holders_list"),
         F.when(F.col("extra_fields") > 0, documents.unmarked_json(extra)).alias("extra"),
-        "extra_fields",
     )
 
 

@@ -8,6 +8,7 @@ from yieldloom.functions import documents
 from yieldloom.functions.names import unless_missing
 from yieldloom.functions.numbers import parse_rounded
 from yieldloom.schemas import STAKING_ASSETS, TEXT
+from yieldloom.session import built_once
 from yieldloom.sources.inputs import read_table
 
 # For each column, the feed's field and the value to take when that field is absent.
@@ -28,25 +29,28 @@ FIELDS = {
 
 def staking_rows(parsed: DataFrame) -> DataFrame:
     """One typed row per listed token, at its place ``pos``. An explicit null gets no default."""
-
-    def text(field: str, default: str) -> Column:
-        return F.when(F.map_contains_key("entry", field), F.col("entry")[field]).otherwise(default)
-
-    def typed(name: str) -> Column:
-        kind = STAKING_ASSETS[name].dataType
-        return F.col(name) if kind == TEXT else parse_rounded(F.col(name), kind).alias(name)
-
     listed = documents.elements(F.col("document"), "$.supportedAssets", "map<string,string>")
     return (
         of_feed(parsed, "staking")
         .select("batch_id", "request_key", F.posexplode(listed).alias("index", "entry"))
         .where(F.isnotnull("entry"))
         .withColumn("entry", F.transform_values("entry", lambda _, value: unless_missing(value)))
-        .withColumns({"pos": F.col("index") + 1} | {name: text(*source) for name, source in FIELDS.items()})
-        .select("batch_id", "request_key", "pos", *map(typed, FIELDS))
+        .withColumns({"pos": F.col("index") + 1} | {name: _text(*source) for name, source in FIELDS.items()})
+        .select("batch_id", "request_key", "pos", *map(_typed, FIELDS))
     )
 
 
+@built_once
+def _text(field: str, default: str) -> Column:
+    return F.when(F.map_contains_key("entry", field), F.col("entry")[field]).otherwise(default)
+
+
+@built_once
+def _typed(name: str) -> Column:
+    kind = STAKING_ASSETS[name].dataType
+    return F.col(name) if kind == TEXT else parse_rounded(F.col(name), kind).alias(name)
+
+
 def malformed_tokens(parsed: DataFrame) -> DataFrame:
     """The listed entries that are no objects, to be set aside."""
     listed = documents.elements(F.col("document"), "$.supportedAssets", "struct<>")

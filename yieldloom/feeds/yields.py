@@ -9,6 +9,7 @@ from yieldloom.functions.markets import SWAP_FEE, fee_apr
 from yieldloom.functions.numbers import parse_double, round_to_cents
 from yieldloom.operators.latest import last_per_key
 from yieldloom.schemas import SET_ASIDE, YIELD_MEASURES
+from yieldloom.session import built_once
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.registry import NO_SYMBOL, id_number, symbol_per_id
 
@@ -19,11 +20,10 @@ FARMED_IDS = (1, 35)
 
 def farm_entries(parsed: DataFrame, id_range: tuple[int, int] | None = None) -> DataFrame:
     """Each poll's last entry per asset. ``farm_apr`` is null for a failed one, which keeps its ``content``."""
-    listed = documents.ordered_members(good_body(), "string")
     reply = ("batch_id", "request_key", "reply_id")
     entries = (
         of_feed(parsed, "farm_apr")
-        .select(*reply, F.posexplode(listed).alias("index", "entry"))
+        .select(*reply, _entries())
         .selectExpr(*reply, "index + 1 AS pos", "entry.key AS asset_id", "entry.value AS content")
     )
     if id_range:
@@ -34,6 +34,12 @@ def farm_entries(parsed: DataFrame, id_range: tuple[int, int] | None = None) ->
     return last.withColumns({"farm_apr": parse_double(F.col("content")), "content": as_sent})
 
 
+@built_once
+def _entries() -> Column:
+    """A row for each ``entry`` of a body, with its ``index`` in the text."""
+    return F.posexplode(documents.ordered_members(good_body(), "string")).alias("index", "entry")
+
+
 def asset_statistics(parsed: DataFrame) -> DataFrame:
     """Per poll and asset, the first point of its TVL series and the last point of its volume series.
 

@@ -14,6 +14,7 @@ from yieldloom.functions.documents import strict_json
 from yieldloom.functions.numbers import finite
 from yieldloom.operators.joins import broadcast_if_small
 from yieldloom.operators.ordered import OrderedGroups, position
+from yieldloom.session import built_once
 
 
 def content_text(schema: StructType, columns: Iterable[str]) -> Column:
@@ -35,11 +36,15 @@ def fingerprints(rows: DataFrame, keys: Sequence[str], place: Column, content: C
     again. Addition lets every task reduce its share of a batch, in any order.
     """
     digest = F.unhex(F.sha2(F.concat_ws(":", place.cast("string"), content), 256))
+    digests = rows.select(*keys, digest.alias("digest"))
+    return digests.groupBy(*keys).agg(_hash_of_digests().alias("data_hash"), F.count("*").alias("n_rows"))
+
+
+@built_once
+def _hash_of_digests() -> Column:
     # CRC-32 maps four bytes one to one onto an integer. Centred on zero, the sums cannot overflow in practice.
     words = (F.crc32(F.substring("digest", start, 4)) - 2**31 for start in range(1, 32, 4))
-    sums = F.concat_ws(":", *(F.sum(word).cast("string") for word in words))
-    digests = rows.select(*keys, digest.alias("digest"))
-    return digests.groupBy(*keys).agg(F.sha2(sums, 256).alias("data_hash"), F.count("*").alias("n_rows"))
+    return F.sha2(F.concat_ws(":", *(F.sum(word).cast("string") for word in words)), 256)
 
 
 def ordered_fingerprints(rows: DataFrame, order: Sequence[str], content: Column) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Spark session set-up and concurrent job submission."""
+"""Spark session set-up, reuse of expressions and concurrent job submission."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import cache, wraps
+from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Built = TypeVar("Built")
+
 ROWS_PER_TASK = "spark.yieldloom.rowsPerTask"
 BROADCAST_ROWS = "spark.yieldloom.broadcastRows"
 BROADCAST_BYTES = "spark.yieldloom.broadcastBytes"
@@ -56,6 +59,20 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep the expressions that a function builds from constant arguments, for each Spark application.
+
+    A decoder's expressions take thousands of calls to the JVM, which a stream would repeat in every increment.
+    """
+    kept = cache(lambda _application, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reused(*arguments: object) -> Built:
+        return kept(SparkContext.getOrCreate(), *arguments)
+
+    return reused
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once and return their results in order.
 
