@@ -92,6 +92,13 @@ def test_a_line_within_an_article_goes_only_if_all_of_several_partners_have_it()
     assert main_text(page(1, "By chance"), page(2, "By chance"), page(3), page(4)) == [*story(1), "By chance"]
 
 
+def test_articles_in_different_templates_keep_a_passage_that_all_of_them_quote():
+    def page(seed):
+        return f"<nav>Menu {seed}</nav><article>{paragraphs([*story(seed), 'A famous saying'])}</article>"
+
+    assert main_text(*map(page, range(1, 6))) == [*story(1), "A famous saying"]
+
+
 def test_marked_furniture_goes_even_without_a_partner():
     page = f"""<body class="has-sidebar nav-open"><form><header><h1>Our site</h1></header><nav>Home</nav>
         <div id="cookie-notice">We use cookies</div><article><header><h1>Title</h1><p>Yesterday</p></header>

@@ -75,7 +75,8 @@ def template_lines(lines: list[Line], overlaps: list[set[int]]) -> set[int]:
     """The numbers of the lines that a page's ``overlaps`` with its partners show to be template.
 
     A partner that has most of what the others lack is a copy of the page and proves nothing. One true
-    partner is enough to condemn a line, except among the page's own text, where all must agree.
+    partner is enough to condemn a line, except among the page's own text, where all must agree. Partners
+    that agree on nothing around a marked article have no template in common, and leave its body alone.
     """
     if not overlaps:
         return set()
@@ -96,7 +97,8 @@ def template_lines(lines: list[Line], overlaps: list[set[int]]) -> set[int]:
     among_own = {number for number in content if lines[number].slot in own_slots}
     article_body = in_article & among_own or in_article
     is_copied = 2 * size(by_all & article_body) > size(article_body)
-    spared = article_body if is_copied or len(partners) < _ARTICLE_QUORUM else set()
+    is_chance = len(partners) < _ARTICLE_QUORUM or (by_all <= in_article and len(in_article) < len(lines))
+    spared = article_body if is_copied or is_chance else set()
     headlines = {number for number in in_article if lines[number].is_headline}
     return (by_all - spared - headlines) | (by_any - in_article - among_own)
 
