@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same, at, frame, records, run_sql, values
 from yieldloom.analytics.positions import within_fetch_limits
 from yieldloom.operators.batches import mark_repeats
-from yieldloom.operators.graph import connected_components, spread_outward
+from yieldloom.operators.graph import BucketedLinks, connected_components, spread_outward
 from yieldloom.operators.joins import (
     Measured,
     apply_by_size,
@@ -192,3 +192,13 @@ def test_values_go_on_along_a_chain_after_the_links_of_a_hub_are_dropped(spark,
     links = pairs.selectExpr("b AS link_id", "b AS preference", "stack(2, a, b, b, a) AS (origin, target)")
     reached = spread_outward(spark.range(1).selectExpr("id AS node", "0D AS value"), links, F.col("value") + 1)
     assert values(reached, "node", "value") == [(n, max(n - 49, n > 0)) for n in range(60)]
+
+
+def test_a_hop_along_a_long_chain_reads_only_the_bucket_of_its_frontier(spark, tmp_path, capsys):
+    chain = spark.range(500_000).selectExpr("stack(2, id, id + 1, id + 1, id) AS (origin, target)")
+    stored = BucketedLinks.at(chain, 500_001, str(tmp_path / "links"))
+    near = stored.around(Measured.of(spark.range(777, 778).toDF("node")))
+    assert values(near.where("origin = 777"), "target") == [776, 778]
+    assert near.count() < chain.count() / 10
+    near.explain("formatted")
+    assert "bucket" in capsys.readouterr().out.partition("PartitionFilters")[2].splitlines()[0]

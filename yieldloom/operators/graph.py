@@ -1,12 +1,12 @@
 """Iterative graph jobs. Every step is written to shared storage, which keeps the plans short."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.operators.joins import Measured, key_sizes, lookup
+from yieldloom.operators.joins import MAX_SLICES, Measured, key_sizes, lookup
 from yieldloom.operators.latest import last_per_key
 from yieldloom.session import rows_per_task
 from yieldloom.sources.scratch import checkpointed, scratch_folder, written
@@ -45,6 +45,28 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(grouped, components, ["leader"], ["node"]).drop("leader")
 
 
+@dataclass(frozen=True)
+class BucketedLinks:
+    """Links on shared storage, in folders by a hash of their ``origin``."""
+
+    rows: DataFrame
+    n_buckets: int
+
+    @classmethod
+    def at(cls, links: DataFrame, n_origins: int, path: str) -> "BucketedLinks":
+        """Write ``links`` to the new folder ``path``. The bucket of a hub is split over as many files as it needs."""
+        n_buckets = min(n_origins // rows_per_task(links.sparkSession) + 1, MAX_SLICES)
+        dealt = links.withColumn("bucket", _bucket("origin", n_buckets)).hint("rebalance", "bucket")
+        return cls(written(dealt, path, partition_by=["bucket"]), n_buckets)
+
+    def around(self, nodes: Measured) -> DataFrame:
+        """At least the links that leave any ``node`` of a table. For few nodes, only their buckets are read."""
+        if nodes.n_rows >= self.n_buckets:
+            return self.rows
+        buckets = nodes.rows.select(_bucket("node", self.n_buckets)).distinct().collect()
+        return self.rows.where(F.col("bucket").isin([bucket for (bucket,) in buckets]))
+
+
 def spread_outward(seeds: DataFrame, links: DataFrame, convert: Column) -> DataFrame:
     """Hand a ``value`` from seed nodes to every node they reach, along the fewest links.
 
@@ -53,28 +75,30 @@ def spread_outward(seeds: DataFrame, links: DataFrame, convert: Column) -> DataF
     ``convert`` gives the target's value from the origin's ``value`` and the link's columns. The result
     has ``node``, ``value``, ``hops`` and the ``link_id`` by which the node was reached.
 
-    The links are counted once. Whenever half of the nodes that are left have been reached, the links
-    into them are dropped, so later hops read ever fewer.
+    The links are counted once. A narrow frontier, as on a long chain, reads only its own buckets of
+    them. Whenever half of the nodes that are left have been reached, the links into them are dropped.
     """
     spark, no_link = seeds.sparkSession, F.lit(None).cast(links.schema["link_id"].dataType)
-    start = seeds.select("node", "value", F.lit(0).alias("hops"), no_link.alias("link_id"))
+    node = F.col("node").cast(links.schema["origin"].dataType)
+    start = seeds.select(node, "value", F.lit(0).alias("hops"), no_link.alias("link_id"))
     with scratch_folder(spark, "routes") as folder:
 
         def reached(n_levels: int) -> DataFrame:
             return spark.read.schema(start.schema).parquet(*(f"{folder}/level-{level}" for level in range(n_levels)))
 
-        links = written(links.withColumnRenamed("link_id", "via"), f"{folder}/links")
         degrees = Measured.at(key_sizes(links, ["origin"]), f"{folder}/degrees")
         hubs, n_open, n_reached = degrees.rows.where(F.col("key_rows") > rows_per_task(spark)), degrees.n_rows, 0
+        stored = BucketedLinks.at(links.withColumnRenamed("link_id", "via"), n_open, f"{folder}/links")
         behind = frontier = Measured.at(start, f"{folder}/level-0")
         for hops in count(1):
             if not frontier.n_rows:
                 break
             if 2 * (n_reached := n_reached + frontier.n_rows) >= n_open > 0:
-                ahead = links.join(reached(hops).selectExpr("node AS target"), "target", "left_anti")
-                links, n_open, n_reached = written(ahead, f"{folder}/links-{hops}"), n_open - n_reached, 0
+                ahead = stored.rows.join(reached(hops).selectExpr("node AS target"), "target", "left_anti")
+                n_open, n_reached = n_open - n_reached, 0
+                stored = BucketedLinks.at(ahead, degrees.n_rows, f"{folder}/links-{hops}")
             origins = frontier.renamed("origin", *start.columns[1:])
-            offers = origins.attach_to(links, ["origin"], ["via"], "inner", sizes=hubs)
+            offers = origins.attach_to(stored.around(frontier), ["origin"], ["via"], "inner", sizes=hubs)
             offers = offers.select(F.col("target").alias("node"), convert.alias("value"), "via", "preference")
             # Links run both ways, so a neighbour that was reached before lies in the last two levels.
             fresh = last_per_key(offers, ["node"], ["preference"]).join(
@@ -85,6 +109,10 @@ def spread_outward(seeds: DataFrame, links: DataFrame, convert: Column) -> DataF
         return checkpointed(reached(hops))
 
 
+def _bucket(node: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(node), n_buckets)
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     """Each link between two different nodes, once."""
     return links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
