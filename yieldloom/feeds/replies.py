@@ -67,7 +67,7 @@ def with_poll_time(rows: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def mark_retries(replies: DataFrame) -> DataFrame:
-    """Each reply once, and whether a later reply to the same request has ``superseded`` it.
+    """Each reply once, with its number of ``copies`` and whether a later reply to its request has ``superseded`` it.
 
     The requests with several rows are found from the narrow columns. While they are few enough to be
     broadcast, only their own bodies are shuffled. A single small file is shuffled whole instead, because
@@ -75,17 +75,18 @@ def mark_retries(replies: DataFrame) -> DataFrame:
     """
     files = replies.inputFiles()
     if len(files) == 1 and Location(replies.sparkSession, unquote(files[0])).size() <= SMALL_FILE_BYTES:
-        next_id = F.lead("reply_id").over(Window.partitionBy(*REQUEST).orderBy("reply_id"))
-        distinct = replies.withColumn("next_id", next_id).where("next_id IS DISTINCT FROM reply_id")
+        attempts = Window.partitionBy(*REQUEST).orderBy("reply_id")
+        next_id, copies = F.lead("reply_id").over(attempts), F.count("*").over(attempts.rangeBetween(0, 0))
+        distinct = replies.withColumns({"next_id": next_id, "copies": copies}).where("NOT next_id <=> reply_id")
         return distinct.withColumn(SUPERSEDED, F.isnotnull("next_id")).drop("next_id")
     counts = replies.groupBy(*REQUEST).agg(F.count("*").alias("n_rows"), F.max("reply_id").alias("last_id"))
     repeated = Measured.of(counts.where("n_rows > 1").drop("n_rows"))
-    unrivalled = replies.withColumn(SUPERSEDED, F.lit(False))
+    unrivalled = replies.withColumns({"copies": F.lit(1).cast("long"), SUPERSEDED: F.lit(False)})
     if not repeated.n_rows:
         return unrivalled
     requests = F.broadcast(repeated.rows) if repeated.is_small else repeated.rows
     rivals = replies.join(requests, list(REQUEST)).withColumn(SUPERSEDED, F.expr("reply_id < last_id"))
-    distinct = last_per_key(rivals.drop("last_id"), ["reply_id", SUPERSEDED], ["fetched_at"])
+    distinct = last_per_key(rivals.drop("last_id"), ["reply_id", SUPERSEDED], ["fetched_at"], copies=F.count("*"))
     return unrivalled.join(requests, list(REQUEST), "left_anti").unionByName(distinct)
 
 
@@ -103,7 +104,7 @@ def _document() -> Column:
 def parsed_replies(replies: DataFrame, *feeds: str) -> DataFrame:
     """The standing replies of some feeds with their ``document``: the input of every decoder."""
     standing = mark_retries(of_feed(replies, *feeds)).where(~F.col(SUPERSEDED))
-    return with_document(standing.drop("fetched_at", SUPERSEDED))
+    return with_document(standing.drop("fetched_at", "copies", SUPERSEDED))
 
 
 @built_once

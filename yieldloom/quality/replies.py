@@ -6,10 +6,18 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.feeds.replies import FEEDS, REQUEST, good_replies, parsed_replies, problem, with_document
+from yieldloom.feeds.replies import (
+    FEEDS,
+    REQUEST,
+    SUPERSEDED,
+    good_replies,
+    mark_retries,
+    parsed_replies,
+    problem,
+    with_document,
+)
 from yieldloom.functions import documents
 from yieldloom.operators.joins import broadcast_if_small
-from yieldloom.operators.latest import last_per_key
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import checkpointed, fresh_path
 
@@ -22,12 +30,10 @@ REQUIRED_KEYS = {
 
 def unusable(replies: DataFrame) -> DataFrame:
     """Every distinct reply that ingestion passes over, with its ``reason`` and its number of ``copies``."""
-    standing = replies.groupBy(*REQUEST).agg(F.max("reply_id").alias("reply_id"))
-    distinct = last_per_key(replies, ["reply_id"], ["fetched_at"], copies=F.count("*"))
-    flagged = distinct.join(standing.select("reply_id", F.lit(True).alias("stands")), "reply_id", "left")
-    reason = F.when(F.isnull("stands"), "superseded").otherwise(problem(*FEEDS))
+    reason = F.when(F.col(SUPERSEDED), SUPERSEDED).otherwise(problem(*FEEDS))
     # As a plain filter, the test for a reason would be pushed down and parse each body once per rule.
-    return with_document(flagged).select(*distinct.columns, F.explode(F.array_compact(F.array(reason))).alias("reason"))
+    if_any = F.explode(F.array_compact(F.array(reason))).alias("reason")
+    return with_document(mark_retries(replies)).select(*replies.columns, "copies", if_any)
 
 
 def key_check(parsed: DataFrame) -> DataFrame:
