@@ -20,6 +20,12 @@ GNU_HEADER = """/* Copyright (C) 2020 A. Person
  * You can redistribute it under the terms of the GNU Lesser General
  * Public License as published by the Free Software Foundation; either
  * version 2.1 of the License, or any later version. */"""
+FULL_TEXT_OPENING = """      GNU LESSER GENERAL PUBLIC LICENSE
+          Version 3, 29 June 2007
+
+ Copyright (C) 2007 A Foundation, Inc. <https://foundation.example/>
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
 CASES = [
     (None, []),
     ("", []),
@@ -32,6 +38,13 @@ CASES = [
     ("Available under the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
     ("Shared under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License.", ["CC-BY-NC-SA-4.0"]),
     (GNU_HEADER, ["LGPL-2.1"]),
+    (FULL_TEXT_OPENING, ["LGPL-3.0"]),
+    ("They wrote about the GNU General Public License Version 3, 29 June 2007.", []),
+    ("Photo by A. Person (https://creativecommons.org/licenses/by-nc-sa/2.5/deed.en)", ["CC-BY-NC-SA-2.5"]),
+    ("See http://creativecommons.org/licenses/by/4.0/", ["CC-BY-4.0"]),
+    ("https://creativecommons.org/publicdomain/zero/1.0/ https://opensource.org/licenses/MIT", ["MIT", "CC0-1.0"]),
+    ("Terms: www.apache.org/licenses/LICENSE-2.0, www.gnu.org/licenses/agpl-3.0.html", ["AGPL-3.0", "Apache-2.0"]),
+    ("A list is at https://creativecommons.org/licenses/ and https://www.gnu.org/licenses/.", []),
     ("Licensed under MIT. Licensed under MIT. Images are licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"]),
     (notice("reservation", *BSD, "bsd-endorsement", "as-is"), ["BSD-3-Clause", "all-rights-reserved"]),
     (notice(*BSD, "as-is"), ["BSD-2-Clause"]),

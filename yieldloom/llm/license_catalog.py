@@ -48,6 +48,12 @@ STANDARD_SENTENCES = {
     "zlib-origin": ("The origin of this software must not be misrepresented",),
     "unlicense-release": ("This is free and unencumbered software released into the public domain",),
     "unlicense-grant": ("Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software",),
+    "agpl-3-title": ("GNU Affero General Public License Version 3, 19 November 2007",),
+    "gpl-2-title": ("GNU General Public License Version 2, June 1991",),
+    "gpl-3-title": ("GNU General Public License Version 3, 29 June 2007",),
+    "lgpl-2.1-title": ("GNU Lesser General Public License Version 2.1, February 1999",),
+    "lgpl-3-title": ("GNU Lesser General Public License Version 3, 29 June 2007",),
+    "verbatim-copies": ("Everyone is permitted to copy and distribute verbatim copies of this license document",),
     "apache-title": ("Apache License Version 2.0, January 2004",),
     "mpl-notice": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
     "as-is": ('software is provided "as is"', "software is provided by the copyright holders and contributors"),
@@ -95,6 +101,15 @@ NAMED_LICENSES = (
     ("CC0-1.0", PUBLIC_DOMAIN, ("CC0", "Creative Commons Zero", "Creative Commons CC0"), ()),
 )
 
+# Where licences are published, by the beginning of their SPDX stem. A link there counts as a grant by name.
+LICENSE_ADDRESSES = {
+    "CC-BY": "creativecommons.org/licenses/{name}/{version}",
+    "CC0": "creativecommons.org/publicdomain/zero",
+    "Apache": "apache.org/licenses/LICENSE-{version}",
+    **dict.fromkeys(("AGPL", "GPL", "LGPL"), "gnu.org/licenses/{name}-{version}"),
+    **dict.fromkeys(("BSD", "EPL", "ISC", "MIT", "MPL", "Zlib"), "opensource.org/licenses/{name}-{version}"),
+}
+
 
 def normalised(sentence: str) -> str:
     """A sentence in the form in which it is looked up."""
@@ -104,8 +119,15 @@ def normalised(sentence: str) -> str:
     return sentence.strip()
 
 
+def _grant_wordings(stem: str, names: tuple[str, ...], version: str) -> list[str]:
+    """The ways to grant one version of a licence in one sentence: by any of its names, or by its address."""
+    addresses = (address for prefix, address in LICENSE_ADDRESSES.items() if stem.startswith(prefix))
+    links = [address.format(name=stem.removeprefix("CC-"), version=version) for address in addresses]
+    return [*(f"licensed under {name} {version}" for name in names), *links]
+
+
 _GRANTS = [
-    (f"{stem}-{version}" if version else stem, category, [f"licensed under {name} {version}" for name in names])
+    (f"{stem}-{version}" if version else stem, category, _grant_wordings(stem, names, version))
     for stem, category, names, versions in NAMED_LICENSES
     for version in (*versions, "")
 ]
@@ -120,6 +142,11 @@ SENTENCE_IDS = {
 # last, since many licence texts begin with one.
 RULES = (
     *(Rule(name, category, (f"grant:{name}",)) for name, category, _ in _GRANTS),
+    Rule("AGPL-3.0", COPYLEFT, ("agpl-3-title", "verbatim-copies")),
+    Rule("GPL-2.0", COPYLEFT, ("gpl-2-title", "verbatim-copies")),
+    Rule("GPL-3.0", COPYLEFT, ("gpl-3-title", "verbatim-copies")),
+    Rule("LGPL-2.1", COPYLEFT, ("lgpl-2.1-title", "verbatim-copies")),
+    Rule("LGPL-3.0", COPYLEFT, ("lgpl-3-title", "verbatim-copies")),
     Rule("MPL-2.0", COPYLEFT, ("mpl-notice",)),
     Rule("Apache-2.0", PERMISSIVE, ("apache-title",)),
     Rule("BSD-4-Clause", PERMISSIVE, ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement")),
