@@ -18,8 +18,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Fixed names, because test folders that import this fixture share one session.
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "checkpoints"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "catalog"),
         # An awkward zone, whose clocks change within the test data, exposes any reliance on UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
