@@ -3,15 +3,17 @@
 import random
 
 import numpy as np
+import pytest
 
 from tests.helpers import records, values
 from tests.llm.corpus import batch, clashing, classes_by_hand, documents, prose, stored, words_of
 from yieldloom.llm import jaccard_tiles
-from yieldloom.llm.jaccard_join import JaccardSearch, jaccard_classes
+from yieldloom.llm.jaccard_join import JaccardSearch, jaccard_classes, shared_buckets
 from yieldloom.llm.queries import jaccard_join
 from yieldloom.llm.shingles import ShingleSets
 from yieldloom.llm.tasks import map_groups
 from yieldloom.llm.words import Words
+from yieldloom.session import ROWS_PER_TASK
 
 COLUMNS = ("doc_id", "n_links", "class_id", "kept")
 
@@ -63,6 +65,28 @@ def test_a_large_group_of_near_copies_is_counted_without_comparing_its_blocks(sp
     assert sum(compared) < 1.1 * len(texts)
 
 
+@pytest.fixture
+def crowded_frontier(spark):
+    """3,000 sets, each in a bucket of its own, one of two sets and one of a third of all. A task takes 500."""
+    spark.conf.set(ROWS_PER_TASK, 500)
+    yield spark.range(3_000, numPartitions=4).selectExpr("id", "array(10000 + id, 20000 + id DIV 2, id % 3) AS paths")
+    spark.conf.unset(ROWS_PER_TASK)
+
+
+def test_buckets_are_counted_exactly_although_a_sample_finds_the_hot_ones(crowded_frontier):
+    pairs = [(20_000 + n // 2, n, 2, n - n % 2) for n in range(3_000)]
+    thirds = [(n % 3, n, 1_000, n % 3) for n in range(3_000)]
+    entries = shared_buckets(crowded_frontier)
+    assert sorted(values(entries, "path", "id", "key_rows", "leader")) == sorted(pairs + thirds)
+    places = values(entries.selectExpr("path", "spark_partition_id() AS task"), "path", "task")
+    assert len({task for path, task in places if path == 0}) > 1
+
+
+def test_the_entries_of_ordinary_buckets_are_shuffled_once(spark, capsys):
+    shared_buckets(spark.range(100).selectExpr("id", "array(id DIV 2) AS paths")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(jaccard_classes(documents(spark, []))) == []
 

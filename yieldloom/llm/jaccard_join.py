@@ -23,12 +23,15 @@ from yieldloom.llm.links import group_copies, link_classes
 from yieldloom.llm.shingles import ShingleSets
 from yieldloom.llm.tasks import MEGABYTE, map_batches, text_slices
 from yieldloom.llm.words import Words
-from yieldloom.operators.joins import Measured
+from yieldloom.operators.joins import Measured, apply_by_size, key_sizes
+from yieldloom.session import rows_per_task
 from yieldloom.sources.scratch import scratch_folder, written
 
 # A pair at the threshold shares this many children of a bucket on average. Any value above 1 gives it
 # a chance to stay together that does not vanish with the depth, so the recursion needs no depth limit.
 _SHARED_CHILDREN = 1.18
+# A bucket that just fills a task has about this many entries in the sample that looks for hot buckets.
+_HOT_BUCKET_SAMPLES = 100
 
 _PATHS = pa.schema({"id": pa.int64(), "paths": pa.list_(pa.int64())})
 _ROOTS = pa.schema([*_PATHS, pa.field("version", pa.int64()), pa.field("fingerprint", pa.binary())])
@@ -82,7 +85,7 @@ def jaccard_classes(documents: DataFrame, search: JaccardSearch = JaccardSearch(
         members = group_copies(roots, folder)
         nodes = members.where("id = node").select("id", "version", "weight")
         frontier = roots.join(nodes, ["id", "version"], "left_semi").dropDuplicates(["id", "version"])
-        entries = _shared_buckets(frontier, f"{folder}/round-0")
+        entries = written(shared_buckets(frontier), f"{folder}/round-0/entries")
 
         wanted = Measured.at(nodes.join(entries.select("id").distinct(), "id"), f"{folder}/wanted")
         texts = rows.join(F.broadcast(wanted.rows) if wanted.is_small else wanted.rows, ["id", "version"])
@@ -101,6 +104,29 @@ def drop_near_duplicates(documents: DataFrame, search: JaccardSearch = JaccardSe
     return documents.join(F.broadcast(dropped.rows) if dropped.is_small else dropped.rows, "doc_id", "left_anti")
 
 
+def shared_buckets(frontier: DataFrame) -> DataFrame:
+    """The entries of the buckets that are among the ``paths`` of more than one ``id``.
+
+    Each has its ``path`` and ``id``, and its bucket's size, ``key_rows``, and least id, the ``leader``.
+    Entries are shuffled once and counted where they arrive. Those of a bucket too large for one task stay
+    in place and get its totals by broadcast. A sample finds such buckets, and affects only the balance.
+    """
+    totals = {"key_rows": F.count("*"), "leader": F.min("id")}
+
+    def small(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: total.over(Window.partitionBy("path")) for name, total in totals.items()})
+
+    def large(rows: DataFrame) -> DataFrame:
+        buckets = rows.groupBy("path").agg(*(total.alias(name) for name, total in totals.items()))
+        return rows.drop("key_rows").join(F.broadcast(buckets), "path")
+
+    entries = frontier.select("id", F.explode("paths").alias("path"))
+    stride = max(rows_per_task(frontier.sparkSession) // _HOT_BUCKET_SAMPLES, 1)
+    sampled = key_sizes(entries.where(F.pmod(F.xxhash64("id"), stride) == 0), ["path"])
+    estimates = sampled.withColumn("key_rows", F.col("key_rows") * stride)
+    return apply_by_size(entries, ["path"], small, large, estimates).where("key_rows > 1")
+
+
 def _first_paths(batches: Iterable[pa.RecordBatch], search: JaccardSearch) -> Iterator[dict]:
     """Each text's buckets after the first round of all runs, and a fingerprint of its words."""
     for rows, texts in text_slices(batches):
@@ -123,15 +149,6 @@ def _split(words: Words, sets: np.ndarray, paths: np.ndarray, search: JaccardSea
     return pa.ListArray.from_arrays(offsets, longer)
 
 
-def _shared_buckets(frontier: DataFrame, folder: str) -> DataFrame:
-    """The ``path`` and ``id`` of each entry of a bucket of several, with its size and least id, the ``leader``."""
-    entries = frontier.select("id", F.explode("paths").alias("path"))
-    sizes = entries.groupBy("path").agg(F.count("*").alias("key_rows"), F.min("id").alias("leader"))
-    shared = Measured.at(sizes.where("key_rows > 1"), f"{folder}/buckets")
-    in_company = shared.attach_to(entries, ["path"], ["id"], "inner", sizes=shared.rows.drop("leader"))
-    return written(in_company, f"{folder}/entries")
-
-
 def _final_buckets(entries: DataFrame, texts: DataFrame, search: JaccardSearch, folder: str) -> DataFrame:
     """Split large buckets, round by round, and return the entries of those at which the recursion ends.
 
@@ -150,4 +167,5 @@ def _final_buckets(entries: DataFrame, texts: DataFrame, search: JaccardSearch,
         final.append(marked.where("load IS NULL").drop("load"))
         parents = marked.where("load IS NOT NULL").groupBy("id").agg(F.collect_list("path").alias("paths"))
         children = map_batches(texts.join(parents, "id"), partial(_longer_paths, search=search), _PATHS)
-        entries = _shared_buckets(written(children, f"{folder}/round-{number}/paths"), f"{folder}/round-{number}")
+        frontier = written(children, f"{folder}/round-{number}/paths")
+        entries = written(shared_buckets(frontier), f"{folder}/round-{number}/entries")
