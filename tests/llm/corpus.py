@@ -49,9 +49,10 @@ def stored(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
-def query_documents(statement, data_dir):
+def query_documents(statement, data_dir, *others):
     with duckdb.connect() as connection:
-        connection.read_parquet(table_path(data_dir, "documents")).to_view("documents")
+        for name in ("documents", *others):
+            connection.read_parquet(table_path(data_dir, name)).to_view(name)
         return connection.sql(statement).to_arrow_table().to_pylist()
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldloom.llm.bpe import decode_documents, encode_documents, load_bpe
 from yieldloom.llm.embedding_dedup import embedding_classes
+from yieldloom.llm.filter_audit import audit_filters
 from yieldloom.llm.jaccard_join import jaccard_classes
 from yieldloom.llm.language import fit_languages, identify_language
 from yieldloom.llm.licenses import scan_licenses
@@ -22,7 +24,7 @@ END_OF_DOCUMENT = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``pages``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -94,6 +96,23 @@ def pack_for_training(documents: DataFrame) -> DataFrame:
     return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the five standard filters removes from each source, in every order of applying them."""
+    return audit_filters(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, with digests of their ids and of the text they decode to."""
+    vocabulary = load_bpe(spark)
+    decoded = decode_documents(encode_documents(_texts(spark, data_dir), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
