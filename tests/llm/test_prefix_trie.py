@@ -1,5 +1,6 @@
 """The prefix trie and its rollup against brute force. All chat turns here are made up."""
 
+import math
 import random
 
 import numpy as np
@@ -58,8 +59,9 @@ def test_a_long_conversation_is_halved_in_every_round(spark, monkeypatch):
     monkeypatch.setattr(centroids, "_cut", lambda *arguments: rounds.append(1) or cut(*arguments))
     chain = [("user", f"turn {n % 7}") for n in range(500)]
     conversations = chats(20) | {1: chain, 2: chain[:180] + [("user", "aside")], 3: chain[:40]}
-    assert summary_of(trie_of(session, conversations)) == trie_by_hand(conversations)
-    assert 2 <= len(rounds) <= 3
+    trie = trie_of(session, conversations)
+    assert summary_of(trie) == trie_by_hand(conversations)
+    assert 2 <= len(rounds) <= math.ceil(math.log2(trie.paths.n_rows / 100))
 
 
 def test_nothing_needs_a_broadcast(spark):
