@@ -150,6 +150,17 @@ class Replies:
                 "max_value": max(numbers, default=None) if numeric else None,
             }
 
+    def site_typed_columns(self):
+        textual = {row["field"] for row in self.site_field_types() if not row["is_numeric"]}
+        for key, entry, value in self.keyed("site"):
+            fields = dig(value, kind=dict) or {}
+            for field in fields.keys() - set(SITE_FIELDS):
+                item = finite(fields[field]) if isinstance(fields[field], float) else fields[field]
+                cell = ("string", None, said(name(item))) if field in textual else ("double", number(item), None)
+                if cell[1:] != (None, None):
+                    row = key | {"entry_key": entry, "field": field, "asset": name(fields.get("Asset", entry))}
+                    yield row | dict(zip(("column_type", "number_value", "text_value"), cell, strict=True))
+
     def site_schema_drift(self):
         entries = ((key["batch_id"], entry, value) for key, entry, value in self.keyed("site"))
         objects = [(batch, entry, value) for batch, entry, value in entries if isinstance(value, dict)]

@@ -9,7 +9,7 @@ from tests.helpers import assert_same, run_sql
 from yieldloom.analytics.pools import reward_token_summary, token_route_prices
 from yieldloom.analytics.staking import holders_by_network
 from yieldloom.analytics.validators import validator_daily_health
-from yieldloom.feeds import pools, prices, site, staking, yields
+from yieldloom.feeds import pools, prices, site, site_columns, staking, yields
 from yieldloom.plain_sql import statement
 from yieldloom.plans import ingest
 from yieldloom.quality import replies
@@ -20,6 +20,7 @@ REPLY_JOBS = [
     site.site_field_types,
     site.site_schema_drift,
     site.deep_clean_json,
+    site_columns.site_typed_columns,
     staking.staking_decode,
     yields.farm_apr_decode,
     yields.asset_stats_decode,
@@ -45,8 +46,8 @@ JSON_COLUMNS = {"holders_list", "extra", "token_rewards", "clean_body"}
 
 def comparable(row):
     """A row with its JSON in one spelling."""
-    if "failure" in row:
-        return row | {"failure": by_hand.said(row["failure"])}
+    if free_texts := row.keys() & {"failure", "text_value"}:
+        return row | {name: by_hand.said(row[name]) for name in free_texts}
     texts = {name: row[name] for name in JSON_COLUMNS & row.keys() if row[name] is not None}
     return row | {name: by_hand.canonical(json.loads(text)) for name, text in texts.items()}
 

@@ -60,7 +60,7 @@ def test_a_stale_feed_does_not_fail_the_refreshed_report(spark, odd_dir, tmp_pat
     assert json.loads(path.read_text()) == {"status": "ok", "checks": {"site": "failed"}}
 
 
-def test_valid_bodies_beyond_the_parser_are_read_or_reported_as_too_large(spark, tmp_path):
+def test_valid_bodies_beyond_the_parser_are_read(spark, tmp_path):
     digits, deep = "1" * 1_001, "[" * 1_001 + "]" * 1_001
     bodies = [
         f'{{"A": {{"tvl": -{digits}, "apy": 0.{digits}, "note": "{digits}"}}}}',
@@ -73,9 +73,11 @@ def test_valid_bodies_beyond_the_parser_are_read_or_reported_as_too_large(spark,
     ]
     landed = replies(spark, *(reply("site", n, body) for n, body in enumerate(bodies)))
     landed.write.parquet(table_path(tmp_path, "feed_replies"))
-    reasons = [(1, "too_large"), (2, "too_large"), (4, "bad_json"), (5, "bad_json"), (6, "bad_json")]
+    reasons = [(4, "bad_json"), (5, "bad_json"), (6, "bad_json")]
     assert values(reply_quarantine(spark, tmp_path), "batch_id", "reason") == reasons
     flat = values(site_flatten(spark, tmp_path), "asset", "tvl", "apy")
-    assert flat == [("A", None, Decimal("0.111111")), ("B", None, None)]
-    (clean_body, *counts), _ = values(deep_clean_json(spark, tmp_path), "clean_body", "n_leaves", "n_replaced")
+    assert flat == [("A", None, None)] * 2 + [("A", None, Decimal("0.111111")), ("B", None, None)]
+    cleaned = values(deep_clean_json(spark, tmp_path), "batch_id", "clean_body", "n_leaves", "n_replaced")
+    assert cleaned[1:] == [(1, bodies[1], 0, 0), (2, bodies[2], 1, 0), (3, bodies[3], 1, 0)]
+    _, clean_body, *counts = cleaned[0]
     assert (json.loads(clean_body), counts) == ({"A": {"tvl": None, "apy": 1 / 9, "note": digits}}, [3, 1])

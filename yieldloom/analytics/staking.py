@@ -65,7 +65,7 @@ def network_holders(site: DataFrame) -> DataFrame:
     """Holders per day and network, from each asset's last holder list that day. A broken list adds nothing."""
     documents.accept_repeated_keys(site.sparkSession)
     lists = last_per_day(site.where(F.col("asset") != ""), F.lower("asset"), text=F.col("holders_list"))
-    listed = documents.elements(documents.parse(F.col("text")), kind="struct<network: variant, holders: string>")
+    listed = documents.elements(documents.parse_any(F.col("text")), kind="struct<network: variant, holders: string>")
     network = F.when(documents.is_text(F.col("network")), F.lower(F.col("network").cast("string")))
     return (
         lists.select("key", "day", F.inline(listed))

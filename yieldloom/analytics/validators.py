@@ -26,7 +26,7 @@ def daily_health(site: DataFrame) -> DataFrame:
     is the change since the asset's previous day with any.
     """
     documents.accept_repeated_keys(site.sparkSession)
-    fields = documents.parse(F.col("extra"))
+    fields = documents.parse_any(F.col("extra"))
     # As a plain filter, the test for an object would be pushed down and parse every text a second time.
     reports = site.where((F.col("asset") != "") & F.isnotnull("extra")).withColumn(
         "fields", F.explode(F.filter(F.array(fields), lambda value: documents.is_object(value)))

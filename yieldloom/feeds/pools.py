@@ -4,13 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldloom.feeds.replies import (
+    EXTREMES,
+    OVERSIZED,
     REQUEST,
     flawed_entries,
     good_body,
     of_feed,
+    oversized_payload,
     parsed_replies,
+    payload,
     poll_times,
     reports_success,
+    restored,
     with_poll_time,
 )
 from yieldloom.functions import documents
@@ -44,15 +49,16 @@ REQUIRED_COLUMNS = (
     "volume_usd_current",
     "fees_usd_current",
 )
+TEXT_COLUMNS = ("pool_id", "token0_id", "symbol", "token0_name", "token1_id", "token1_symbol", "token1_name")
 HISTORY_COLUMNS = ("volume_usd_24h_ago", "fees_usd_24h_ago")
 POSITION_COLUMNS = ("tick_lower", "tick_upper", "liquidity", "sqrt_price", "token0_decimals", "token1_decimals")
 
 
 def pool_entries(parsed: DataFrame) -> DataFrame:
     """One typed row per listed pool, at its place ``pos``. ``flaw`` names its first unusable column."""
-    listed = documents.elements(F.col("document"), "$.data.pools", POOL)
-    entries = of_feed(parsed, "pools").select("batch_id", "request_key", F.posexplode(listed).alias("index", "pool"))
-    typed = entries.select("batch_id", "request_key", *_pool_columns())
+    reply = "batch_id", "request_key", EXTREMES
+    entries = of_feed(parsed, "pools").select(*reply, F.posexplode(payload("pools", POOL)).alias("index", "pool"))
+    typed = restored(entries.select(*reply, *_pool_columns()), *TEXT_COLUMNS)
     flaw = F.coalesce(_first_null(*REQUIRED_COLUMNS), F.when(F.col("has_history"), _first_null(*HISTORY_COLUMNS)))
     return typed.withColumn("flaw", flaw).drop("has_history")
 
@@ -102,17 +108,22 @@ def malformed_entries(parsed: DataFrame, feed: str, entries: DataFrame) -> DataF
 
 def position_entries(parsed: DataFrame) -> DataFrame:
     """One row per listed position, with its ``flaw`` if any. The first one's view of the pool applies to all."""
-    listed = F.posexplode(documents.elements(F.col("document"), "$.data.positions", POSITION)).alias("index", "entry")
+    listed = F.posexplode(payload("positions", POSITION)).alias("index", "entry")
     replies = of_feed(parsed, "positions").withColumns(_pool_state())
-    entries = replies.select("batch_id", "request_key", *POOL_STATE, listed)
-    typed = entries.select("batch_id", "request_key", *_position_columns())
+    entries = replies.select("batch_id", "request_key", EXTREMES, *POOL_STATE, listed)
+    typed = restored(entries.select("batch_id", "request_key", EXTREMES, *_position_columns()), "position_id")
     return typed.withColumn("flaw", _first_null(*POSITION_COLUMNS))
 
 
 @built_once
 def _pool_state() -> dict[str, Column]:
+    first = F.coalesce(
+        F.try_variant_get("document", "$.data.positions[0]", "variant"),
+        F.get(oversized_payload("positions", F.col(OVERSIZED)), 0),
+    )
+
     def text(path: str) -> Column:
-        return documents.text_at(F.col("document"), f"$.data.positions[0].pool.{path}")
+        return documents.text_at(first, f"$.pool.{path}")
 
     return {
         "sqrt_price": parse_double(text("sqrtPrice")),
@@ -142,16 +153,15 @@ def position_rows(entries: DataFrame) -> DataFrame:
 def pool_aprs(parsed: DataFrame) -> DataFrame:
     """Fee APR, farming APR and rewards per poll and exact pool id. In each feed the last page counts."""
 
-    def entries(feed: str, document: Column, path: str, kind: str) -> DataFrame:
-        listed = F.when(reports_success(feed), documents.members(document, path, kind))
-        return of_feed(parsed, feed).select(*REQUEST, F.explode(listed).alias("pool_id", "entry"))
+    def entries(feed: str, members: Column) -> DataFrame:
+        listed = F.explode(F.when(reports_success(feed), members)).alias("pool_id", "entry")
+        return of_feed(parsed, feed).select(*REQUEST, EXTREMES, listed)
 
     def last(feed: str, name: str) -> Column:
         return F.max_by(name, F.when(F.col("feed") == feed, F.col("request_key")))
 
-    fees = entries("pool_apr", F.col("document"), "$.result", "string").withColumn("apr", parse_double(F.col("entry")))
-    marked = F.try_parse_json(documents.mark_non_finite(good_body()))
-    farms = entries("farming_apr", marked, "$.result.pools", FARM).withColumns(
+    fees = entries("pool_apr", payload("pool_apr", "string")).withColumn("apr", parse_double(F.col("entry")))
+    farms = entries("farming_apr", _marked_farms()).withColumns(
         {
             "apr": parse_double(F.col("entry.apr")),
             "rewards": documents.unmarked_json("entry.tokenRewards"),
@@ -161,6 +171,7 @@ def pool_aprs(parsed: DataFrame) -> DataFrame:
     return (
         fees.drop("entry")
         .unionByName(farms.drop("entry"), allowMissingColumns=True)
+        .transform(restored, "pool_id", "rewards")
         .groupBy("batch_id", "pool_id")
         .agg(
             last("pool_apr", "apr").alias("pools_apr"),
@@ -171,6 +182,14 @@ def pool_aprs(parsed: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _marked_farms() -> Column:
+    """The farms of a reply, read anew so that their rewards can keep bare non-finite numbers."""
+    at_once = documents.members(F.try_parse_json(documents.mark_non_finite(good_body())), "$.result.pools", FARM)
+    entrywise = oversized_payload("farming_apr", documents.mark_non_finite(F.col(OVERSIZED)))
+    return F.coalesce(entrywise.try_cast(f"map<string,{FARM}>"), at_once)
+
+
 def pool_rows(pools: DataFrame, positions: DataFrame, aprs: DataFrame) -> DataFrame:
     """Sound pools with their reserves, APRs and 24-hour changes, all from their own poll.
 

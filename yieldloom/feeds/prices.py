@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.feeds.replies import of_feed, parsed_replies
-from yieldloom.functions import documents
+from yieldloom.feeds.replies import EXTREMES, of_feed, parsed_replies, payload, restored
 from yieldloom.functions.numbers import parse_double
 from yieldloom.operators.joins import lookup
 from yieldloom.operators.latest import last_per_key
@@ -20,11 +19,11 @@ def quoted_prices(parsed: DataFrame) -> DataFrame:
 
     Records that lack ``assetId`` or ``price`` are summed up in the poll's row with a null id.
     """
-    listed = documents.elements(F.col("document"), kind="struct<assetId: variant, price: variant>")
+    listed = payload("prices", "struct<assetId: variant, price: variant>")
     complete = F.isnotnull("record.assetId") & F.isnotnull("record.price")
     records = (
         of_feed(parsed, "prices")
-        .select("batch_id", "request_key", F.posexplode(listed).alias("index", "record"))
+        .select("batch_id", "request_key", EXTREMES, F.posexplode(listed).alias("index", "record"))
         .select(
             "batch_id",
             "request_key",
@@ -32,7 +31,9 @@ def quoted_prices(parsed: DataFrame) -> DataFrame:
             F.when(complete, F.col("record.assetId").try_cast("string")).alias("asset_id"),
             F.col("record.price").try_cast("string").alias("text"),
             complete.alias("complete"),
+            EXTREMES,
         )
+        .transform(restored, "asset_id")
     )
     last = last_per_key(records, ["batch_id", "asset_id"], ["request_key", "index"], complete=F.bool_and("complete"))
     price = F.col("price_usdt")

@@ -4,12 +4,14 @@ A collector lands one row per reply. Retries land under the same feed, batch and
 last one stands, even if an earlier one was better.
 """
 
+from functools import reduce
+from operator import getitem
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from yieldloom.functions import documents
+from yieldloom.functions import documents, json_text
 from yieldloom.functions.numbers import parse_double
 from yieldloom.functions.times import whole_seconds
 from yieldloom.operators.joins import Measured, broadcast_if_small
@@ -21,6 +23,8 @@ from yieldloom.sources.scratch import written
 REQUEST = ("feed", "batch_id", "request_key")
 SUPERSEDED = "superseded"
 SMALL_FILE_BYTES = 32 * 2**20
+# Columns of a parsed reply that are null unless its body is beyond Spark's parser: see ``with_document``.
+EXTREMES, FITTED, OVERSIZED = "extremes", "fitted", "oversized"
 
 # The feeds that are polled together, under one batch id, by service.
 SERVICE_FEEDS = {
@@ -29,6 +33,8 @@ SERVICE_FEEDS = {
     "prices": ("prices",),
     "pools": ("pool_apr", "farming_apr", "pools", "positions"),
 }
+# The job that deals with the replies of all other feeds.
+STRAYS = "strays"
 FEEDS = tuple(feed for feeds in SERVICE_FEEDS.values() for feed in feeds)
 
 # What each feed's data looks like, and where in the body it is.
@@ -51,6 +57,13 @@ def of_feed(replies: DataFrame, *feeds: str) -> DataFrame:
     return replies.where(F.col("feed").isin(*feeds))
 
 
+@built_once
+def service_of_reply() -> Column:
+    """The service that a reply's feed belongs to."""
+    own = (F.when(F.col("feed").isin(*feeds), service) for service, feeds in SERVICE_FEEDS.items())
+    return F.coalesce(*own, F.lit(STRAYS)).alias("service")
+
+
 def succeeded() -> Column:
     """Whether a reply has the HTTP status 200; false for a null status."""
     return F.col("status").eqNullSafe(200)
@@ -91,14 +104,58 @@ def mark_retries(replies: DataFrame) -> DataFrame:
 
 
 def with_document(replies: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed body. It is null if the request failed or the body is not JSON."""
+    """Add ``document``, the parsed body. It is null if the request failed or the body is not JSON.
+
+    A body that Spark's parser refuses is checked as text. If it is valid, its very deep values and very long
+    keys go to ``extremes``, and the ``fitted`` rest is parsed; ``restored`` puts them back into decoded rows.
+    Should that rest be too large for one variant, it is ``oversized``, and ``payload`` reads it entry by entry.
+    """
     documents.accept_repeated_keys(replies.sparkSession)
-    return replies.withColumn("document", _document())
+    return reduce(lambda rows, step: rows.withColumns(step), _parsing_steps(), replies)
+
+
+@built_once
+def _parsing_steps() -> list[dict[str, Column]]:
+    body, is_unread = F.col("body"), F.isnull("document")
+    flags = F.to_variant_object(F.from_json(FITTED, "isSuccess variant, code variant"))
+    return [
+        {"document": F.when(succeeded(), documents.parse(body))},
+        {EXTREMES: F.when(succeeded() & is_unread & json_text.is_valid(body), json_text.split_off_extremes(body))},
+        {FITTED: json_text.named(json_text.with_stand_ins(F.col(EXTREMES)), documents.short_numbers)},
+        {"document": F.coalesce("document", documents.parse_valid(F.col(FITTED)))},
+        {"document": F.coalesce("document", flags), OVERSIZED: F.when(is_unread, F.col(FITTED))},
+    ]
+
+
+@built_once
+def payload(feed: str, kind: str = "variant") -> Column:
+    """The list or object that holds a parsed reply's data, with entries of type ``kind``; null if it has none."""
+    has_shape, path = PAYLOADS[feed]
+    container = f"array<{kind}>" if has_shape is documents.is_list else f"map<string,{kind}>"
+    entrywise = oversized_payload(feed, F.col(OVERSIZED)).try_cast(container)
+    return F.when(F.isnull(OVERSIZED), F.try_variant_get("document", path, container)).otherwise(entrywise)
+
+
+def oversized_payload(feed: str, text: Column) -> Column:
+    """The same straight from valid JSON text, with each entry as a variant of its own."""
+    has_shape, path = PAYLOADS[feed]
+    names, schema = path.split(".")[1:], "array<variant>" if has_shape is documents.is_list else "map<string,variant>"
+    for name in reversed(names):
+        schema = f"struct<{name}: {schema}>"
+    # Spark would take an object for a list of one.
+    fitting = F.when(text.rlike(r"\A\s*\[") == schema.startswith("array"), text)
+    entries = reduce(getitem, names, F.from_json(fitting, schema))
+    return entries if has_shape is documents.is_list else json_text.named(entries, documents.without_repeated_keys)
+
+
+def restored(rows: DataFrame, *columns: str) -> DataFrame:
+    """Decoded ``rows`` with the ``extremes`` of their replies put back into some text columns."""
+    return rows.withColumns({name: _restored(name) for name in columns}).drop(EXTREMES)
 
 
 @built_once
-def _document() -> Column:
-    return F.when(succeeded(), documents.parse(F.col("body")))
+def _restored(name: str) -> Column:
+    return json_text.without_stand_ins(F.col(name), F.col(EXTREMES))
 
 
 def parsed_replies(replies: DataFrame, *feeds: str) -> DataFrame:
@@ -110,7 +167,7 @@ def parsed_replies(replies: DataFrame, *feeds: str) -> DataFrame:
 @built_once
 def good_body() -> Column:
     """A parsed reply's text if it has a document, for what only the text can tell."""
-    return F.when(F.isnotnull("document"), documents.short_numbers(F.col("body")))
+    return F.when(F.isnotnull("document"), F.coalesce(FITTED, documents.short_numbers(F.col("body"))))
 
 
 def good_replies(parsed: DataFrame) -> DataFrame:
@@ -137,13 +194,14 @@ def problem(*feeds: str) -> Column:
 
     def fits(feed: str) -> Column:
         has_shape, path = PAYLOADS[feed]
-        return has_shape(document, path) & reports_success(feed)
+        has_entries = oversized_payload(feed, F.col(OVERSIZED)).isNotNull()
+        return F.when(F.isnull(OVERSIZED), has_shape(document, path)).otherwise(has_entries) & reports_success(feed)
 
     well_shaped = F.coalesce(*(F.when(F.col("feed") == feed, fits(feed)) for feed in feeds), F.lit(False))
     return (
         F.when(~succeeded(), "bad_status")
         .when(F.isnull("body") | ~F.col("body").rlike(r"[^ \t\r\n]"), "empty_body")
-        .when(document.isNull(), F.when(documents.is_too_large(F.col("body")), "too_large").otherwise("bad_json"))
+        .when(document.isNull(), "bad_json")
         .when(~well_shaped, "wrong_shape")
     )
 
@@ -160,14 +218,18 @@ def for_ingest(replies: DataFrame, service: str, path: str) -> DataFrame:
     needs_text = F.isnotnull("reason") | F.col("feed").isin("site", "farm_apr", "farming_apr")
     # Within a list a variant is stored as it is. On its own, every key of the data would become a column.
     columns = F.array("document").alias("document"), F.when(needs_text, F.col("body")).alias("body")
-    assessed = parsed.withColumn("reason", reason).select(*REQUEST, "reply_id", "reason", *columns)
-    return written(assessed, path, partition_by=["feed"]).withColumn("document", F.get("document", 0))
+    rare, found = (EXTREMES, FITTED, OVERSIZED), Observation()
+    assessed = parsed.withColumn("reason", reason).select(*REQUEST, "reply_id", "reason", *columns, *rare)
+    stored = written(assessed.observe(found, F.count(EXTREMES).alias(EXTREMES)), path, partition_by=["feed"])
+    # Told that these columns are all null, the optimiser takes the handling of extreme bodies out of every decoder.
+    unused = {} if found.get[EXTREMES] else {name: F.lit(None).cast(stored.schema[name].dataType) for name in rare}
+    return stored.withColumns(unused | {"document": F.get("document", 0)})
 
 
-def unusable_replies(assessed: DataFrame) -> DataFrame:
-    """The replies that have a ``reason``, to be set aside."""
+def unusable_replies(assessed: DataFrame, *more: str) -> DataFrame:
+    """The replies that have a ``reason``, to be set aside, with any ``more`` columns."""
     unusable = assessed.where(F.isnotnull("reason"))
-    return unusable.selectExpr("'reply' AS level", *REQUEST, "reply_id", "reason", "body AS content")
+    return unusable.selectExpr("'reply' AS level", *REQUEST, "reply_id", "reason", "body AS content", *more)
 
 
 def flawed_entries(parsed: DataFrame, feed: str, flaws: DataFrame) -> DataFrame:
@@ -177,9 +239,9 @@ def flawed_entries(parsed: DataFrame, feed: str, flaws: DataFrame) -> DataFrame:
     """
     request = ["batch_id", "request_key"]
     by_reply = broadcast_if_small(flaws.groupBy(*request).agg(F.collect_list(F.struct("pos", "reason")).alias("flaws")))
-    listed = documents.elements(F.col("document"), PAYLOADS[feed][1])
-    flawed = of_feed(parsed, feed).join(by_reply, request).withColumn("listed", F.explode(F.array(listed)))
-    return flawed.select(F.lit("entry").alias("level"), *REQUEST, "reply_id", _described_flaws())
+    flawed = of_feed(parsed, feed).join(by_reply, request).withColumn("listed", F.explode(F.array(payload(feed))))
+    described = flawed.select(F.lit("entry").alias("level"), *REQUEST, "reply_id", EXTREMES, _described_flaws())
+    return restored(described, "content")
 
 
 @built_once

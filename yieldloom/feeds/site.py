@@ -3,8 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.feeds.replies import good_body, good_replies, of_feed, parsed_replies, poll_times, with_poll_time
-from yieldloom.functions import documents
+from yieldloom.feeds.replies import (
+    EXTREMES,
+    good_body,
+    good_replies,
+    of_feed,
+    parsed_replies,
+    payload,
+    poll_times,
+    restored,
+    with_poll_time,
+)
+from yieldloom.functions import documents, json_text
 from yieldloom.functions.names import unless_missing
 from yieldloom.functions.numbers import parse_double, parse_rounded
 from yieldloom.schemas import SITE_METRICS, SITE_TOTAL
@@ -27,14 +37,39 @@ KNOWN_OBJECT = f"struct<Asset: variant, holdersList: variant, {', '.join(f'{f}:
 NOT_A_VALUE = r"(?i)\A(?:[+-]?(?:nan|inf|infinity))?\z"
 
 
-def site_rows(parsed: DataFrame) -> DataFrame:
+def site_rows(parsed: DataFrame, *more: Column) -> DataFrame:
     """One typed row per top-level key (``entry_key``) of each site reply, at its place ``pos``.
 
     An object fills the asset columns and keeps its unknown fields as JSON in ``extra``, so that a new
     field never breaks a load. Any other value is a site-wide total and fills ``scalar_value``.
+    ``more`` may ask for ``undeclared_cells`` as well.
     """
-    entries = of_feed(parsed, "site").select("batch_id", "request_key", _entries())
-    return entries.withColumns(_entry_parts()).select("batch_id", "request_key", *_site_columns(), "extra_fields")
+    reply = "batch_id", "request_key", EXTREMES
+    entries = of_feed(parsed, "site").select(*reply, _entries()).withColumns(_entry_parts())
+    typed = entries.select(*reply, *_site_columns(), "extra_fields", *more)
+    return restored(typed, "entry_key", "asset", "holders_list", "extra")
+
+
+def undeclared_cells() -> Column:
+    """A site row's unknown fields as a map to text: texts as they are, other values as JSON, missing ones null."""
+
+    def as_sent(text: Column) -> Column:
+        return json_text.without_stand_ins(text, F.col(EXTREMES))
+
+    def cell(_: Column, value: Column) -> Column:
+        plain = F.when(documents.is_text(value), unless_missing(documents.unmarked_text(value)))
+        return json_text.named(plain.when(~F.is_variant_null(value), documents.unmarked_json(value)), as_sent)
+
+    return F.transform_keys(F.transform_values(_extra(), cell), lambda field, _: as_sent(field))
+
+
+def _extra() -> Column:
+    return F.map_filter(documents.members(F.col("entry.value")), lambda field, _: ~field.isin(*KNOWN_FIELDS))
+
+
+def is_missing(text: Column) -> Column:
+    """Whether a field's value, as text, says nothing about the field's type."""
+    return text.isNull() | text.rlike(NOT_A_VALUE)
 
 
 @built_once
@@ -61,7 +96,6 @@ def _site_columns() -> tuple[Column, ...]:
         parse_rounded(F.col("known")[field], SITE_METRICS[column].dataType).alias(column)
         for field, column in NUMBER_FIELDS.items()
     )
-    extra = F.map_filter(documents.members(value), lambda field, _: ~field.isin(*KNOWN_FIELDS))
     return (
         (F.col("index") + 1).alias("pos"),
         F.col("entry.key").alias("entry_key"),
@@ -69,7 +103,7 @@ def _site_columns() -> tuple[Column, ...]:
         F.when(F.isnull("known"), parse_rounded(value.try_cast("string"), SITE_TOTAL)).alias("scalar_value"),
         *numbers,
         F.when(~F.is_variant_null(holders), documents.unmarked_json(holders)).alias("holders_list"),
-        F.when(F.col("extra_fields") > 0, documents.unmarked_json(extra)).alias("extra"),
+        F.when(F.col("extra_fields") > 0, documents.unmarked_json(_extra())).alias("extra"),
     )
 
 
@@ -80,21 +114,15 @@ def _unknown(fields: Column | str) -> Column:
 
 def _site_objects(parsed: DataFrame) -> DataFrame:
     """The top-level values that are objects, with their ``fields`` as text."""
-    objects = documents.members(F.col("document"), kind="map<string,string>")
-    entries = of_feed(parsed, "site").select("batch_id", F.explode(objects).alias("entry_key", "fields"))
-    return entries.where(F.isnotnull("fields"))
+    objects = F.explode(payload("site", "map<string,string>")).alias("entry_key", "fields")
+    return of_feed(parsed, "site").select("batch_id", EXTREMES, objects).where(F.isnotnull("fields"))
 
 
 def field_types(parsed: DataFrame) -> DataFrame:
     """Per poll and field, whether every value that is present reads as a number, and their range if so."""
-    values = _site_objects(parsed).select("batch_id", F.explode("fields").alias("field", "text"))
+    values = _site_objects(parsed).select("batch_id", EXTREMES, F.explode("fields").alias("field", "text"))
     text = F.col("text")
-    read = values.select(
-        "batch_id",
-        "field",
-        (text.isNull() | text.rlike(NOT_A_VALUE)).alias("missing"),
-        parse_double(text).alias("number"),
-    )
+    read = restored(values, "field").withColumns({"missing": is_missing(text), "number": parse_double(text)})
     is_numeric = F.count_if("missing") + F.count("number") == F.count("*")
     return read.groupBy("batch_id", "field").agg(
         F.count("*").alias("n_values"),
@@ -110,6 +138,7 @@ def unknown_fields(parsed: DataFrame) -> DataFrame:
     """The fields that have no column of their own, with the polls and assets that carried them."""
     # Objects without an unknown field fall under the null field; they still date the last poll.
     sightings = _site_objects(parsed).withColumn("field", F.explode_outer(_unknown("fields")))
+    sightings = restored(sightings, "entry_key", "field")
     fields = checkpointed(
         sightings.groupBy("field").agg(
             F.min("batch_id").alias("first_batch_id"),
@@ -123,24 +152,29 @@ def unknown_fields(parsed: DataFrame) -> DataFrame:
 
 
 def strict_bodies(parsed: DataFrame) -> DataFrame:
-    """Each good reply as strict JSON, with its number of leaf values and of those replaced by null."""
-    cleaned = good_replies(parsed).withColumn("clean_body", documents.null_non_finite(F.col("body")))
-    changed = F.col("clean_body") != F.col("body")
+    """Each good reply as strict JSON, with its number of leaf values and of those replaced by null.
+
+    The text is cleaned as text. Its leaves are counted in the document, or token by token if that lacks extremes.
+    """
+    body, is_whole = F.col("body"), F.isnull(EXTREMES)
+    cleaned = good_replies(parsed).withColumn("clean_body", documents.null_non_finite(body))
     reread = F.try_parse_json(documents.short_numbers(F.col("clean_body")))
     outlined = cleaned.select(
         "reply_id",
         "batch_id",
         "clean_body",
-        documents.outline(F.col("document")).alias("before"),
-        F.when(changed, documents.outline(reread)).alias("after"),
+        F.when(is_whole, documents.outline(F.col("document"))).alias("before"),
+        F.when(is_whole & (F.col("clean_body") != body), documents.outline(reread)).alias("after"),
+        F.when(~is_whole, json_text.leaf_counts(body)).alias("counted"),
     )
+    leaves = F.regexp_count("before", F.lit(r"[^\[\]{},:]++(?!:)"))
     new_nulls = F.regexp_count("after", F.lit("null")) - F.regexp_count("before", F.lit("null"))
     return outlined.select(
         "reply_id",
         "batch_id",
         "clean_body",
-        F.regexp_count("before", F.lit(r"[^\[\]{},:]++(?!:)")).cast("long").alias("n_leaves"),
-        F.coalesce(new_nulls, F.lit(0)).cast("long").alias("n_replaced"),
+        F.coalesce("counted.n_leaves", leaves).alias("n_leaves"),
+        F.coalesce("counted.n_unusable", new_nulls, F.lit(0)).alias("n_replaced"),
     )
 
 

@@ -3,8 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.feeds.replies import flawed_entries, of_feed, parsed_replies, poll_times, with_poll_time
-from yieldloom.functions import documents
+from yieldloom.feeds.replies import (
+    EXTREMES,
+    flawed_entries,
+    of_feed,
+    parsed_replies,
+    payload,
+    poll_times,
+    restored,
+    with_poll_time,
+)
 from yieldloom.functions.names import unless_missing
 from yieldloom.functions.numbers import parse_rounded
 from yieldloom.schemas import STAKING_ASSETS, TEXT
@@ -29,15 +37,16 @@ FIELDS = {
 
 def staking_rows(parsed: DataFrame) -> DataFrame:
     """One typed row per listed token, at its place ``pos``. An explicit null gets no default."""
-    listed = documents.elements(F.col("document"), "$.supportedAssets", "map<string,string>")
-    return (
+    listed = payload("staking", "map<string,string>")
+    typed = (
         of_feed(parsed, "staking")
-        .select("batch_id", "request_key", F.posexplode(listed).alias("index", "entry"))
+        .select("batch_id", "request_key", EXTREMES, F.posexplode(listed).alias("index", "entry"))
         .where(F.isnotnull("entry"))
         .withColumn("entry", F.transform_values("entry", lambda _, value: unless_missing(value)))
         .withColumns({"pos": F.col("index") + 1} | {name: _text(*source) for name, source in FIELDS.items()})
-        .select("batch_id", "request_key", "pos", *map(_typed, FIELDS))
+        .select("batch_id", "request_key", "pos", *map(_typed, FIELDS), EXTREMES)
     )
+    return restored(typed, *(name for name in FIELDS if STAKING_ASSETS[name].dataType == TEXT))
 
 
 @built_once
@@ -53,7 +62,7 @@ def _typed(name: str) -> Column:
 
 def malformed_tokens(parsed: DataFrame) -> DataFrame:
     """The listed entries that are no objects, to be set aside."""
-    listed = documents.elements(F.col("document"), "$.supportedAssets", "struct<>")
+    listed = payload("staking", "struct<>")
     entries = of_feed(parsed, "staking").select("batch_id", "request_key", F.posexplode(listed).alias("index", "entry"))
     flaws = entries.where(F.isnull("entry")).withColumns({"pos": F.col("index") + 1, "reason": F.lit("no_object")})
     return flawed_entries(parsed, "staking", flaws)

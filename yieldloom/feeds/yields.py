@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.feeds.replies import good_body, of_feed, parsed_replies
+from yieldloom.feeds.replies import EXTREMES, good_body, of_feed, parsed_replies, payload, restored
 from yieldloom.functions import documents
 from yieldloom.functions.markets import SWAP_FEE, fee_apr
 from yieldloom.functions.numbers import parse_double, round_to_cents
@@ -20,11 +20,12 @@ FARMED_IDS = (1, 35)
 
 def farm_entries(parsed: DataFrame, id_range: tuple[int, int] | None = None) -> DataFrame:
     """Each poll's last entry per asset. ``farm_apr`` is null for a failed one, which keeps its ``content``."""
-    reply = ("batch_id", "request_key", "reply_id")
+    reply = ("batch_id", "request_key", "reply_id", EXTREMES)
     entries = (
         of_feed(parsed, "farm_apr")
         .select(*reply, _entries())
         .selectExpr(*reply, "index + 1 AS pos", "entry.key AS asset_id", "entry.value AS content")
+        .transform(restored, "asset_id", "content")
     )
     if id_range:
         entries = entries.where(id_number().between(*id_range))
@@ -47,7 +48,7 @@ def asset_statistics(parsed: DataFrame) -> DataFrame:
     """
 
     def point(feed: str, field: str, place: int) -> Column:
-        series = documents.elements(F.col("document"), kind=f"struct<{field}: string>")
+        series = payload(feed, f"struct<{field}: string>")
         return F.when(F.col("feed") == feed, F.try_element_at(series, F.lit(place))[field]).alias(field)
 
     points = of_feed(parsed, "tvl", "volume").select(
@@ -85,9 +86,10 @@ def yield_rows(farms: DataFrame, statistics: DataFrame, registry: DataFrame, fee
 
 def failed_farms(parsed: DataFrame, farms: DataFrame) -> DataFrame:
     """The entries without a readable APR, to be set aside: as a ``farm_error`` if they report one."""
-    objects = documents.members(F.col("document"), kind="struct<error: variant>")
+    objects = payload("farm_apr", "struct<error: variant>")
     reported = F.map_keys(F.map_filter(objects, lambda _, entry: entry["error"].isNotNull()))
-    errors = of_feed(parsed, "farm_apr").select("reply_id", F.explode(reported).alias("asset_id"))
+    errors = of_feed(parsed, "farm_apr").select("reply_id", EXTREMES, F.explode(reported).alias("asset_id"))
+    errors = restored(errors, "asset_id")
     failed = farms.where(F.isnull("farm_apr"))
     named = failed.join(errors.withColumn("reason", F.lit("farm_error")), ["reply_id", "asset_id"], "left")
     kind = {"level": F.lit("entry"), "feed": F.lit("farm_apr"), "entry": F.col("asset_id")}

@@ -10,15 +10,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from yieldloom.functions import json_text
+from yieldloom.functions.json_text import NON_FINITE, QUOTED, named
 from yieldloom.functions.numbers import finite
 from yieldloom.functions.times import iso_text
 
-QUOTED = r'"(?:[^"\\]++|\\.)*+"'
-NON_FINITE = "NaN|-?Infinity"
-LARGEST_NUMBER = 1e308
-# What Spark's JSON parser and its variants can hold: levels of nesting, characters of a key, and bytes.
-MAX_DEPTH, MAX_KEY_LENGTH, MAX_BYTES = 999, 50_000, 2**27
-
 
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the last value of a repeated key count. Spark offers this only as a session setting."""
@@ -28,8 +24,8 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 def parse(text: Column, single_quotes: bool = False) -> Column:
     """JSON text as a variant, or null if it is not exactly one valid value.
 
-    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are valid. Text that ``is_too_large`` also gives null.
-    Call ``accept_repeated_keys`` first.
+    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are valid. Text beyond the limits of Spark's parser also gives
+    null; see ``parse_any``. Call ``accept_repeated_keys`` first.
     """
     # Spark stops reading after the first value. Wrapped in a list that ends with its own hash, the
     # text yields that hash as the second element only if nothing trails the value.
@@ -58,21 +54,15 @@ def short_numbers(text: Column) -> Column:
     return F.when(text.rlike(long_run), F.array_join(F.transform(pieces, respelled), "")).otherwise(text)
 
 
-def is_too_large(text: Column) -> Column:
-    """Whether text is one whole list or object, by its brackets, that is beyond what Spark can hold."""
-    brackets = F.regexp_replace(text, rf'(?:{QUOTED}|[^"\[\]{{}}]++)++', "")
+def parse_valid(text: Column) -> Column:
+    """Text that is known to be valid JSON, as a variant; null if it is too large for one."""
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value variant")["value"]
 
-    def step(before: Column, bracket: Column) -> Column:
-        depth = before[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
-        return F.array(depth, F.greatest(before[1], depth))
 
-    long_key = text.rlike(rf'\A(?:[^"]++|"(?:[^"\\]|\\.){{0,{MAX_KEY_LENGTH}}}+"|{QUOTED}(?!\s*+:))*+{QUOTED}')
-    # A variant of many small values takes several times the bytes of its text.
-    oversized = long_key | (F.octet_length(text) > MAX_BYTES // 8)
-    # The running value is the depth and the greatest depth so far.
-    return F.aggregate(
-        F.split(brackets, ""), F.lit([0, 0]), step, lambda end: (end[0] == 0) & ((end[1] > MAX_DEPTH) | oversized)
-    )
+def parse_any(text: Column) -> Column:
+    """Like ``parse``, but values and keys that are beyond the parser give way to stand-ins, and the rest is read."""
+    fitted = named(named(json_text.split_off_extremes(text), json_text.with_stand_ins), short_numbers)
+    return F.coalesce(parse(text), F.when(json_text.is_valid(text), parse_valid(fitted)))
 
 
 def members(value: Column, path: str = "$", kind: str = "variant") -> Column:
@@ -93,11 +83,21 @@ def ordered_members(text: Column, kind: str = "variant") -> Column:
 
     def without_repeats(listed: Column) -> Column:
         has_repeats = F.size(F.array_distinct(F.map_keys(listed))) < F.size(listed)
-        last_values = F.map_zip_with(listed, members(F.from_json(text, "variant"), kind=kind), lambda _, __, last: last)
-        return F.map_entries(F.when(has_repeats, last_values).otherwise(listed))
+        last_values = F.map_zip_with(listed, members(parse_valid(text), kind=kind), lambda _, __, last: last)
+        return F.map_entries(F.when(has_repeats, F.coalesce(last_values, without_repeated_keys(listed))).otherwise(listed))
+
+    return named(F.from_json(text, f"map<string,{kind}>"), without_repeats)
+
+
+def without_repeated_keys(listed: Column) -> Column:
+    """A map read from text, with only the last value of each key: for an object that is too large for a variant."""
+    keys = F.array_distinct(F.map_keys(listed))
 
-    # Passing the map through a list of one element names it, so that the text is parsed only once.
-    return F.transform(F.array(F.from_json(text, f"map<string,{kind}>")), without_repeats)[0]
+    def from_the_end(backwards: Column) -> Column:
+        places = F.transform(keys, lambda key: -F.array_position(backwards, key).cast("int"))
+        return F.map_from_arrays(keys, F.transform(places, lambda place: F.element_at(F.map_values(listed), place)))
+
+    return F.when(F.size(keys) < F.size(listed), named(F.reverse(F.map_keys(listed)), from_the_end)).otherwise(listed)
 
 
 def mark_non_finite(text: Column) -> Column:
@@ -186,12 +186,8 @@ def null_non_finite(text: Column) -> Column:
     ordinary_number = r"-?\d{1,300}+(?:\.\d++)?+(?![\deE])"
     harmless_run = rf'(?:{QUOTED}|{ordinary_number}|[^-\dNI"]++)++'
     pieces = F.regexp_extract_all(text, F.lit(rf"{harmless_run}|[-+.\w]++"), 0)
-
-    def cleaned(piece: Column) -> Column:
-        unusable = piece.rlike(r"\A[-\dNI]") & (F.abs(piece.try_cast("double")) > LARGEST_NUMBER)
-        return F.when(unusable, "null").otherwise(piece)
-
-    return F.array_join(F.transform(pieces, cleaned), "")
+    cleaned = F.transform(pieces, lambda piece: F.when(json_text.is_unusable_number(piece), "null").otherwise(piece))
+    return F.array_join(cleaned, "")
 
 
 def outline(value: Column) -> Column:

@@ -13,19 +13,16 @@ from yieldloom.feeds.replies import (
     good_replies,
     mark_retries,
     parsed_replies,
+    payload,
     problem,
     with_document,
 )
-from yieldloom.functions import documents
 from yieldloom.operators.joins import broadcast_if_small
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import checkpointed, fresh_path
 
-# For each feed, where its list of records is and which keys every record needs.
-REQUIRED_KEYS = {
-    "prices": ("$", ("assetId", "price")),
-    "staking": ("$.supportedAssets", ("symbol", "apr", "price")),
-}
+# The keys that every record of a feed needs.
+REQUIRED_KEYS = {"prices": ("assetId", "price"), "staking": ("symbol", "apr", "price")}
 
 
 def unusable(replies: DataFrame) -> DataFrame:
@@ -42,11 +39,11 @@ def key_check(parsed: DataFrame) -> DataFrame:
     A key with a null value is present. An empty list passes; a missing one does not.
     """
 
-    def failures(path: str, keys: tuple[str, ...]) -> Column:
-        records = documents.elements(F.col("document"), path, f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
+    def failures(feed: str, keys: tuple[str, ...]) -> Column:
+        records = payload(feed, f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
         return F.transform(records, lambda record: reduce(or_, (record[key].isNull() for key in keys)))
 
-    failed = F.coalesce(*(F.when(F.col("feed") == feed, failures(*rule)) for feed, rule in REQUIRED_KEYS.items()))
+    failed = F.coalesce(*(F.when(F.col("feed") == feed, failures(feed, keys)) for feed, keys in REQUIRED_KEYS.items()))
     checked = checkpointed(
         good_replies(parsed)
         .withColumn("failed", failed)
