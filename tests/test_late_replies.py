@@ -48,11 +48,18 @@ def test_a_late_reply_to_an_old_gated_poll_waits_and_then_overturns_the_gate(spa
     assert values(warehouse.read("set_aside"), "batch_id", "reply_id", "reason") == findings
 
 
-def test_a_poll_is_reported_if_its_late_reply_has_an_earlier_id(spark, warehouse):
+def test_a_late_reply_is_reported_even_if_it_has_an_earlier_id(spark, warehouse):
     first = [site(1, 1, 5), site(2, 2, 6)]
     for landed in (first, *[[*first, reply("staking", 1, {"supportedAssets": []}, reply_id=4)]] * 2):
         ingest.ingest_staking(replies(spark, *landed), warehouse)
-    assert values(warehouse.read("set_aside"), "level", "batch_id", "reason") == [("poll", 1, "late")]
+    assert values(warehouse.read("set_aside"), "batch_id", "reply_id", "reason") == [(1, 4, "late")]
+
+
+def test_every_reply_that_a_poll_was_not_made_from_is_set_aside_and_no_other(spark, warehouse):
+    for ids in ([3, 5, 7], [4], [5], [3, 6, 7], [1, 2, 8, 9]):
+        ingest.ingest_staking(replies(spark, *(site(1, n, n) | {"request_key": str(n)} for n in ids)), warehouse)
+    assert values(warehouse.read("site_metrics"), "apy") == [3, 5, 7]
+    assert values(warehouse.read("set_aside"), "reply_id", "reason") == [(n, "late") for n in (1, 2, 4, 6, 8, 9)]
 
 
 def test_a_late_reply_replaces_nothing_without_the_rest_of_its_poll_or_the_asset_list(spark, warehouse):

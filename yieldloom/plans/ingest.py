@@ -5,7 +5,7 @@ Each can be repeated, also after a stop at any point, without storing a batch tw
 replies that came after their poll was stored. What cannot be used goes to ``set_aside`` with its reason.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from yieldloom import schemas
 from yieldloom.feeds import pools, prices, quotes, yields
-from yieldloom.feeds.replies import for_ingest, unusable_replies
+from yieldloom.feeds.replies import STRAYS, for_ingest, unusable_replies
 from yieldloom.feeds.site import site_rows
 from yieldloom.feeds.staking import malformed_tokens, staking_rows
 from yieldloom.operators.batches import content_text, ordered_fingerprints
 from yieldloom.operators.frames import union_all
 from yieldloom.operators.latest import RECENCY
-from yieldloom.plans.ingest_run import NO_REGISTRY, IngestRun
+from yieldloom.plans.ingest_run import EMPTY, NO_REGISTRY, IngestRun, Landed
 from yieldloom.session import run_together
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import checkpointed, scratch_folder
@@ -28,6 +28,10 @@ from yieldloom.sources.warehouse import Warehouse
 
 PAGE_ORDER = ("request_key", "pos")
 
+Replies = DataFrame | Landed
+# Takes the replies, the asset list, the warehouse, and whether to apply what came late for a gated poll.
+Job = Callable[[Replies, DataFrame, Warehouse, bool], None]
+
 
 @contextmanager
 def _parsed(pending: DataFrame, service: str) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -37,7 +41,7 @@ def _parsed(pending: DataFrame, service: str) -> Iterator[tuple[DataFrame, DataF
         yield assessed.where(F.isnull("reason")), unusable_replies(assessed)
 
 
-def ingest_staking(replies: DataFrame, warehouse: Warehouse, backfill: bool = False) -> None:
+def ingest_staking(replies: Replies, warehouse: Warehouse, backfill: bool = False) -> None:
     """Store the site and staking facts of each changed poll. A ``backfill`` also applies what came late.
 
     If one feed failed, the other still counts. If both did, the poll is entered without facts.
@@ -63,7 +67,7 @@ def ingest_staking(replies: DataFrame, warehouse: Warehouse, backfill: bool = Fa
 
 
 def ingest_prices(
-    replies: DataFrame, registry: DataFrame, warehouse: Warehouse, id_bound: int | None = None, backfill: bool = False
+    replies: Replies, registry: DataFrame, warehouse: Warehouse, id_bound: int | None = None, backfill: bool = False
 ) -> None:
     """Store the registered prices of each valid, changed poll. One bad record rejects its whole poll."""
     run = IngestRun(warehouse, "prices", replies, backfill, new_polls_only=registry.isEmpty())
@@ -94,12 +98,12 @@ def _store_prices(
     rows = checkpointed(prices.registered_prices(quoted, registry, id_bound))
     hashes = ordered_fingerprints(rows, ["line_no"], content_text(rows.schema, ["asset_id", "symbol", "price_usdt"]))
     outcomes = union_all([hashes, prices.poll_faults(quoted, rows)])
-    if_empty = NO_REGISTRY if run.new_polls_only else "empty"
+    if_empty = NO_REGISTRY if run.new_polls_only else EMPTY
     run.finish({"asset_prices": rows}, ["line_no"], [findings], outcomes, if_empty)
 
 
 def ingest_yields(
-    replies: DataFrame, registry: DataFrame, warehouse: Warehouse, id_range: tuple[int, int] | None = None
+    replies: Replies, registry: DataFrame, warehouse: Warehouse, id_range: tuple[int, int] | None = None
 ) -> None:
     """Store the yields of each poll that is new or has gained replies. A failed asset does not cost its poll."""
     run = IngestRun(warehouse, "yields", replies, new_polls_only=registry.isEmpty())
@@ -114,7 +118,7 @@ def ingest_yields(
         return run.finish({"asset_yields": rows}, PAGE_ORDER, findings)
 
 
-def ingest_pools(replies: DataFrame, warehouse: Warehouse) -> None:
+def ingest_pools(replies: Replies, warehouse: Warehouse) -> None:
     """Store the pools of each poll that is new or has gained replies. A malformed pool does not cost its poll."""
     run = IngestRun(warehouse, "pools", replies)
     if (pending := run.pending()) is None:
@@ -135,24 +139,27 @@ def ingest_pools(replies: DataFrame, warehouse: Warehouse) -> None:
         return run.finish({"pool_metrics": rows}, PAGE_ORDER, [unusable, *malformed])
 
 
-def set_aside_strays(replies: DataFrame, warehouse: Warehouse) -> None:
+def set_aside_strays(replies: Replies, warehouse: Warehouse) -> None:
     """Set aside the replies of feeds that no service knows."""
-    run = IngestRun(warehouse, "strays", replies)
+    run = IngestRun(warehouse, STRAYS, replies)
     if (pending := run.pending()) is not None:
         with _parsed(pending, run.service) as (_, unusable):
             run.finish(findings=[unusable])
 
 
+JOBS: dict[str, Job] = {
+    "staking": lambda replies, _, warehouse, backfill: ingest_staking(replies, warehouse, backfill),
+    "yields": lambda replies, registry, warehouse, _: ingest_yields(replies, registry, warehouse),
+    "prices": lambda replies, registry, warehouse, backfill: ingest_prices(replies, registry, warehouse, None, backfill),
+    "pools": lambda replies, _, warehouse, __: ingest_pools(replies, warehouse),
+    STRAYS: lambda replies, _, warehouse, __: set_aside_strays(replies, warehouse),
+}
+
+
 def ingest_all(replies: DataFrame, registry: DataFrame, warehouse: Warehouse, backfill: bool = False) -> None:
     """Run all ingest jobs side by side. One that fails does not stop the others; its error is raised at the end."""
-    run_together(
-        warehouse.spark,
-        partial(ingest_staking, replies, warehouse, backfill),
-        partial(ingest_yields, replies, registry, warehouse),
-        partial(ingest_prices, replies, registry, warehouse, backfill=backfill),
-        partial(ingest_pools, replies, warehouse),
-        partial(set_aside_strays, replies, warehouse),
-    )
+    landed = Landed(replies, checkpointed(Landed.of(replies, *JOBS).polls))
+    run_together(warehouse.spark, *(partial(job, landed, registry, warehouse, backfill) for job in JOBS.values()))
 
 
 def stored_staking(warehouse: Warehouse) -> DataFrame:
@@ -213,7 +220,7 @@ def stored_findings(warehouse: Warehouse) -> DataFrame:
         .when(reason.isin("negative_price", "unreadable_price"), "bad_price")
         .otherwise(reason)
     )
-    findings = warehouse.read("set_aside").where(~reason.isin("empty", NO_REGISTRY)).withColumnRenamed("entry", "item")
+    findings = warehouse.read("set_aside").where(~reason.isin(EMPTY, NO_REGISTRY)).withColumnRenamed("entry", "item")
     return findings.select("level", "feed", "batch_id", "reply_id", "request_key", "item", kind.alias("reason"))
 
 

@@ -10,71 +10,94 @@ import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from yieldloom import schemas
-from yieldloom.feeds.replies import FEEDS, SERVICE_FEEDS, unusable_replies
+from yieldloom.feeds.replies import FEEDS, SERVICE_FEEDS, service_of_reply, unusable_replies
 from yieldloom.functions.times import iso_text, whole_seconds
 from yieldloom.operators.batches import mark_repeats
 from yieldloom.operators.frames import union_all
 from yieldloom.operators.joins import Measured, broadcast_if_small
 from yieldloom.plans.ledger import LEDGERED_TABLES, resume_points
-from yieldloom.session import run_together
-from yieldloom.sources.warehouse import Warehouse
+from yieldloom.session import built_once, run_together
+from yieldloom.sources.tables import label_of
+from yieldloom.sources.warehouse import FINISHED, Warehouse, week_of_poll
 
 INGEST = "ingest"
 # What the ledger records about a finished staking batch besides its hash.
 LEDGER_DETAILS = {"staking": {"chain": "Bifrost", "status": "F"}}
 # Polls that were passed over for one of these reasons are taken up again as soon as that is possible.
 LATE, NO_REGISTRY = "late", "no_registry"
+# Polls that were in order but had nothing to store.
+UNCHANGED, EMPTY = "unchanged", "empty"
 
 _DECODE, _RECHECK, _LATE_REPLIES = "decode", "recheck", "late_replies"
-_FINDING = ["feed", "batch_id", "reply_id"]
+_REPLY = ["batch_id", "reply_id"]
+_DIFFERS = "(n_replies <> old.n_replies OR ids_digest <> old.ids_digest)"
 _OUTCOMES = schemas.layout(batch_id=schemas.LONG, data_hash=schemas.TEXT, reason=schemas.TEXT)
 
 
+class Landed(NamedTuple):
+    """Replies, and one row for each of their ``polls``, which several ingest jobs can share.
+
+    That row has the time of the poll's earliest reply and the number of its replies, of whatever feed, and for
+    each service the number of its own and a digest of their ids.
+    """
+
+    replies: DataFrame
+    polls: DataFrame
+
+    @classmethod
+    def of(cls, replies: "DataFrame | Landed", *services: str) -> "Landed":
+        if isinstance(replies, cls):
+            return replies
+        distinct = replies.groupBy(*_REPLY, service_of_reply()).agg(F.min("fetched_at").alias("fetched_at"))
+        return cls(replies, distinct.groupBy("batch_id").agg(*_poll_summary(*services)))
+
+
 class IngestRun:
     """``replies`` must hold all landed replies of the polls in it, for a poll to be decoded again.
 
-    Where they hold only the newcomers of a known poll, as a stream's increment does, those are set aside.
-    So they are in a run for ``new_polls_only``, such as one that lacks its asset list.
+    Where they lack any reply that a known poll was made from, as a stream's increment does, its newcomers are
+    set aside. So they are in a run for ``new_polls_only``, such as one that lacks its asset list.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
         service: str,
-        replies: DataFrame,
+        replies: DataFrame | Landed,
         apply_late: bool = False,
         new_polls_only: bool = False,
     ):
         self.warehouse, self.service, self.name = warehouse, service, uuid.uuid4().hex[:16]
         self.new_polls_only, self._is_gated = new_polls_only, service in LEDGERED_TABLES
-        self._log = warehouse.poll_log(service)
-        feed = F.col("feed")
+        self._log, self._sources = warehouse.poll_log(service), warehouse.poll_replies(service)
+        landed, feed = Landed.of(replies, service), F.col("feed")
         is_own = feed.isin(*SERVICE_FEEDS[service]) if service in SERVICE_FEEDS else ~feed.isin(*FEEDS)
-        self._replies = replies.where(is_own)
-
-        totals, pending = Observation(), F.when(F.col("action").isin(_DECODE, _RECHECK), F.col("batch_id"))
-        polls = _landed_polls(replies, is_own).join(self._known_polls(), "batch_id", "full")
-        planned = _with_actions(polls, self._is_gated, apply_late, new_polls_only).observe(
-            totals,
-            F.min(pending).alias("first"),
-            F.max(pending).alias("last"),
-            F.count_if(F.col("action") == LATE).alias(LATE),
-            F.count_if(F.col("action") == _LATE_REPLIES).alias(_LATE_REPLIES),
-            F.max("old.row_id").alias("last_imported_id"),
-        )
-        self._polls, self._totals = Measured.of(planned), totals.get
+        self._replies = landed.replies.where(is_own)
+
+        own = landed.polls.selectExpr("batch_id", "created_at", "n_landed", f"{service}.*").where("n_replies > 0")
+        self._plan(self._with_records(own).withColumn("is_whole", F.expr("n_replies >= old.n_replies")), apply_late)
+        if self._totals["changed_runs"]:
+            lacking = self._old_sources().join(self._replies, _REPLY, "left_anti")
+            lacking = Measured.of(lacking.groupBy("batch_id").count())
+            if lacking.n_rows:
+                polls = self._polls.rows.drop("action").join(lacking.rows, "batch_id", "left")
+                self._plan(polls.withColumn("is_whole", F.expr("is_whole AND count IS NULL")).drop("count"), apply_late)
 
     def pending(self) -> DataFrame | None:
         """The service's replies that have to be decoded, or None if there are none."""
-        if self._totals["first"] is None:
+        first, last, settled = (self._totals[name] for name in ("first", "last", "last_settled"))
+        if first is None:
             return None
         # The range reaches the scan, which then skips the bodies of most polls that are settled.
-        in_range = self._replies.where(F.col("batch_id").between(self._totals["first"], self._totals["last"]))
+        in_range = self._replies.where(F.col("batch_id").between(first, last))
+        if settled is None or settled < first:
+            return in_range
         return in_range.join(self._polls_to(_DECODE, _RECHECK).select("batch_id"), "batch_id", "left_semi")
 
     def finish(
@@ -95,30 +118,51 @@ class IngestRun:
         if self._totals["first"] is not None or self._totals[LATE]:
             verdicts = self._verdicts(outcomes, if_empty).withColumn("run", F.lit(self.name))
             stored = verdicts.where(F.isnull("reason"))
+            stamps = stored.select("batch_id", "run", "created_at", iso_text("created_at").alias("fetched_text"))
 
             def append(name: str) -> None:
-                rows = facts[name].join(stored.select("batch_id", "run", "created_at", "fetched_text"), "batch_id")
+                rows = facts[name].join(stamps, "batch_id")
                 self.warehouse.table(name).append_numbered(rows, INGEST, ["batch_id", *order])
 
             reported = union_all([self._about_polls(verdicts), *findings])
             reported = reported.join(verdicts.select("batch_id", "run"), "batch_id")
             report = partial(self.warehouse.set_aside, self.service, reported)
-            run_together(self.warehouse.spark, report, *(partial(append, name) for name in facts or ()))
+            writes = [report, self._record_sources, *(partial(append, name) for name in facts or ())]
+            run_together(self.warehouse.spark, *writes)
             if self._is_gated:
                 self._enter_in_ledger(stored)
-            self._log.upsert(verdicts, "batch_id")
+            self._log.upsert(verdicts, "batch_id", sorted(self._totals["weeks"]))
         self.warehouse.record_run(self.service)
 
     def _ledger(self, entries: DataFrame) -> DataFrame:
         return entries.where(F.col("feed") == self.service)
 
-    def _known_polls(self) -> DataFrame:
-        """Each poll of the log, or of a ledger that was imported, with what is recorded about it as ``old``."""
-        logged, ledger = self._log.read(), self.warehouse.table("batch_ledger").read()
-        imported = self._ledger(ledger).where(F.isnull("run") & F.lit(self._is_gated)).groupBy("batch_id")
+    def _with_records(self, polls: DataFrame) -> DataFrame:
+        """Add each poll of the log, or of a ledger that was imported, and what is recorded about it as ``old``."""
+        ledger = self.warehouse.table("batch_ledger")
+        imports = [load for load in ledger.loads() if not label_of(load).startswith(INGEST)] if self._is_gated else []
+        if not imports and not self._log.partitions():
+            return polls.withColumn("old", F.lit(None).cast(schemas.layout(schemas.POLL_LOG, row_id=schemas.LONG)))
+        logged = self._log.read()
+        imported = self._ledger(ledger.read_loads(imports)).where(F.isnull("run")).groupBy("batch_id")
         entries = imported.agg(F.max_by("data_hash", "row_id").alias("data_hash"), F.max("row_id").alias("row_id"))
         known = union_all([logged, entries.join(logged, "batch_id", "left_anti")])
-        return known.select("batch_id", F.struct("*").alias("old"))
+        return polls.join(known.select("batch_id", F.struct("*").alias("old")), "batch_id", "full")
+
+    def _plan(self, polls: DataFrame, apply_late: bool) -> None:
+        """Give every poll its action, and note what the later steps need to know about all of them."""
+        totals, planned = Observation(), _with_actions(polls, self._is_gated, apply_late, self.new_polls_only)
+        self._polls, self._totals = Measured.of(planned.observe(totals, *_totals())), totals.get
+
+    def _old_sources(self) -> DataFrame:
+        """The replies that were used for those known polls which now come with other ones."""
+        runs = set(self._totals["changed_runs"])
+        used = self._sources.read_loads([load for load in self._sources.loads() if label_of(load) in runs])
+        return used.join(self._polls.rows.where(_DIFFERS).select("batch_id", "old.run"), FINISHED, "left_semi")
+
+    def _record_sources(self) -> None:
+        judged = self._replies.join(self._polls_to(_DECODE, _RECHECK, LATE), "batch_id", "left_semi")
+        self._sources.append(judged.selectExpr(*_REPLY, f"'{self.name}' AS run"), self.name)
 
     def _polls_to(self, *actions: str) -> DataFrame:
         """The polls with one of these actions, ready to be joined."""
@@ -142,7 +186,7 @@ class IngestRun:
         own_hash = F.when(F.isnull("reason"), F.coalesce("data_hash", F.lit(hashlib.sha256().hexdigest())))
         polls = polls.withColumn("data_hash", F.when(is_decoded, own_hash).otherwise(F.col("old.data_hash")))
         gated = mark_repeats(polls, self._hash_before(first))
-        gated = gated.withColumn("reason", F.coalesce("reason", F.when(F.col("repeated"), "unchanged")))
+        gated = gated.withColumn("reason", F.coalesce("reason", F.when(F.col("repeated"), UNCHANGED)))
         is_overturned = (action == _RECHECK) & ~F.col("reason").eqNullSafe(F.col("old.reason"))
         return broadcast_if_small(gated.where(action.isin(_DECODE, LATE) | is_overturned).drop("old"))
 
@@ -161,18 +205,12 @@ class IngestRun:
         self.warehouse.table("batch_ledger").append(entries, f"{INGEST}-{self.service}")
 
     def _report_late_replies(self) -> None:
-        """Set aside the replies that a poll was not made from, or the poll itself if their ids do not tell which.
-
-        The findings are filed under the poll's run, and so they go when it is replaced.
-        """
-        polls = self._polls_to(_LATE_REPLIES).withColumn("reason", F.lit(LATE))
-        newcomers = self._replies.join(polls, "batch_id").where("reply_id > old.last_reply_id")
-        unclear = polls.where("last_reply_id <= old.last_reply_id")
-        findings = union_all([unusable_replies(newcomers), self._about_polls(unclear)])
+        """Set aside the replies that a poll was not made from: under its run, so that they go when it is replaced."""
+        polls = self._polls_to(_LATE_REPLIES).select("batch_id", "old.run", F.lit(LATE).alias("reason"))
         reported = self.warehouse.read("set_aside").where(F.col("reason") == LATE)
-        is_same = [findings[name].eqNullSafe(reported[name]) for name in _FINDING]
-        unreported = findings.join(reported, is_same, "left_anti").dropDuplicates(_FINDING)
-        self.warehouse.set_aside(self.service, unreported.join(polls.select("batch_id", "old.run"), "batch_id"))
+        known = self._old_sources().select(_REPLY).union(reported.select(_REPLY))
+        newcomers = self._replies.join(polls, "batch_id").join(known, _REPLY, "left_anti").dropDuplicates(_REPLY)
+        self.warehouse.set_aside(self.service, unusable_replies(newcomers, "run"))
 
     def _about_polls(self, polls: DataFrame) -> DataFrame:
         """The polls that have a ``reason``, to be set aside."""
@@ -180,25 +218,36 @@ class IngestRun:
         return passed_over.selectExpr("'poll' AS level", f"'{self.service}' AS feed", "batch_id", "reason")
 
 
-def _landed_polls(replies: DataFrame, is_own: Column) -> DataFrame:
-    """Each poll with replies of the service: their range and number, and the time of its earliest reply of any feed."""
-    own_id = F.when(is_own, F.col("reply_id"))
-    polls = replies.groupBy("batch_id").agg(
-        whole_seconds(F.min("fetched_at")).alias("created_at"),
-        F.min(own_id).alias("first_reply_id"),
-        F.max(own_id).alias("last_reply_id"),
-        F.count_distinct(own_id).alias("n_replies"),
-    )
-    return polls.where("n_replies > 0").withColumn("fetched_text", iso_text("created_at"))
+@built_once
+def _poll_summary(*services: str) -> list[Column]:
+    def own(service: str) -> Column:
+        is_own = f"service = '{service}'"
+        figures = f"count_if({is_own}) AS n_replies, bit_xor(xxhash64(reply_id)) FILTER (WHERE {is_own}) AS ids_digest"
+        return F.expr(f"struct({figures}) AS {service}")
+
+    return [whole_seconds(F.min("fetched_at")).alias("created_at"), F.count("*").alias("n_landed"), *map(own, services)]
+
+
+@built_once
+def _totals() -> list[Column]:
+    action, batch_id = F.col("action"), F.col("batch_id")
+    is_pending = F.coalesce(action.isin(_DECODE, _RECHECK), F.lit(False))
+    return [
+        F.min(F.when(is_pending, batch_id)).alias("first"),
+        F.max(F.when(is_pending, batch_id)).alias("last"),
+        F.max(F.when(~is_pending & F.isnotnull("n_replies"), batch_id)).alias("last_settled"),
+        F.count_if(action == LATE).alias(LATE),
+        F.count_if(action == _LATE_REPLIES).alias(_LATE_REPLIES),
+        F.max("old.row_id").alias("last_imported_id"),
+        F.collect_set(F.when(is_pending | (action == LATE), week_of_poll())).alias("weeks"),
+        F.collect_set(F.when(F.expr(_DIFFERS), F.col("old.run"))).alias("changed_runs"),
+    ]
 
 
 def _with_actions(polls: DataFrame, is_gated: bool, apply_late: bool, new_polls_only: bool) -> DataFrame:
     """Give each poll the ``action`` that it needs, or null. The windows here see one row per poll."""
-    is_new, action = F.isnull("old"), F.col("action")
-    is_whole = F.expr(
-        "first_reply_id <= old.first_reply_id AND last_reply_id >= old.last_reply_id AND n_replies >= old.n_replies"
-    )
-    has_grown = F.expr("n_replies > old.n_replies OR created_at < old.created_at")
+    is_new, is_whole, action = F.isnull("old"), F.col("is_whole"), F.col("action")
+    has_grown = F.expr(f"{_DIFFERS} OR n_landed > old.n_landed OR created_at < old.created_at")
     is_outdated = is_whole & (has_grown | F.col("old.reason").isin(LATE, NO_REGISTRY))
     is_due = is_new if new_polls_only else is_new | is_outdated
     was_compared = F.isnotnull("old.data_hash") | F.isnotnull("old.row_id")
@@ -210,7 +259,7 @@ def _with_actions(polls: DataFrame, is_gated: bool, apply_late: bool, new_polls_
         "action",
         F.when(is_due & is_in_time, _DECODE)
         .when(is_new, LATE)
-        .when(F.expr("last_reply_id > old.last_reply_id OR n_replies > old.n_replies"), _LATE_REPLIES),
+        .when(F.expr(_DIFFERS), _LATE_REPLIES),
     )
     if is_gated and apply_late and not new_polls_only:
         # Whether a poll is a repeat depends on the compared poll before it, so the next one is decided again.

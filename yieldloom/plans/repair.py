@@ -1,21 +1,23 @@
 """Applying replies that arrived after their polls were stored, and showing what that changed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.functions.numbers import finite
-from yieldloom.operators.frames import union_all
+from yieldloom.operators.frames import non_finite_to_null, union_all
 from yieldloom.plans.ingest import ingest_all
 from yieldloom.sources.facts import Facts
-from yieldloom.sources.warehouse import Warehouse
+from yieldloom.sources.warehouse import Warehouse, with_service
 
-# For each fact table: what names an entity, its main rate and its main amount.
+# For each table: what names an entity, its main rate and its main amount.
 FIGURES = {
     "site_metrics": ("asset", "apy", "tvl"),
     "staking_assets": ("symbol", "apr", "price"),
     "asset_yields": ("asset_id", "total_apr", "tvl_usd"),
     "asset_prices": ("asset_id", "NULL", "price_usdt"),
     "pool_metrics": ("pool_id", "final_apr", "amount_token0"),
+    "batch_ledger": ("CAST(NULL AS STRING)", "NULL", "NULL"),
 }
 
 
@@ -31,20 +33,25 @@ def repair_polls(replies: DataFrame, registry: DataFrame, warehouse: Warehouse)
     return compare_states(before, warehouse.facts())
 
 
-def compare_states(before: Facts, after: Facts) -> DataFrame:
-    """Per table, batch and name in either state: its number of facts in each, and its greatest rate and amount."""
+def main_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of fact tables and the ledger in one layout: their poll, name, and finite ``rate`` and ``amount``."""
 
-    def figures(state: str, table: str, rows: DataFrame) -> DataFrame:
+    def figures(table: str, rows: DataFrame) -> DataFrame:
         name, rate, amount = FIGURES[table]
         numbers = f"CAST({rate} AS DOUBLE) AS rate", f"CAST({amount} AS DOUBLE) AS amount"
-        origin = f"'{state}' AS state", f"'{table}' AS fact_table"
-        return rows.selectExpr(*origin, "batch_id", f"{name} AS name", *numbers)
+        shown = "service", "batch_id", f"'{table}' AS fact_table", f"{name} AS name", *numbers, "created_at"
+        return with_service(table, rows).selectExpr(*shown)
+
+    return non_finite_to_null(union_all(figures(*table) for table in tables.items()))
 
+
+def compare_states(before: Facts, after: Facts) -> DataFrame:
+    """Per table, batch and name in either state: its number of facts in each, and its greatest rate and amount."""
     states = {"before": before, "after": after}
-    rows = union_all(figures(state, *table) for state, facts in states.items() for table in facts.by_name().items())
+    rows = union_all(main_figures(facts.by_name()).withColumn("state", F.lit(state)) for state, facts in states.items())
     counts = (F.count_if(F.col("state") == state).alias(f"n_{state}") for state in states)
     greatest = (
-        F.max(F.when(F.col("state") == state, finite(figure))).alias(f"{figure}_{state}")
+        F.max(F.when(F.col("state") == state, F.col(figure))).alias(f"{figure}_{state}")
         for figure in ("rate", "amount")
         for state in states
     )

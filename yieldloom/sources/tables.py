@@ -6,7 +6,7 @@ as it was. A table expects one writer per label at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fnmatch import fnmatchcase
 from functools import cache
 
@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldloom.operators.joins import broadcast_if_small
-from yieldloom.schemas import conform, no_rows
+from yieldloom.schemas import TEXT, conform, layout, no_rows
 from yieldloom.sources.files import Location, OwnFolder
 
 COMMITTED = "_COMMITTED"
 # A load whose label begins like this stands in for the loads that its ``_REPLACES`` file lists.
 MERGED = "merged"
 REPLACES = "_REPLACES"
+# A narrow table that gets a load from every run is rewritten as one when it has more loads than this.
+MAX_SMALL_LOADS = 48
 
 
 def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int) -> int:
@@ -73,9 +75,12 @@ class _FolderTable:
 
     def next_load(self, label: str) -> OwnFolder:
         """A new subfolder, which counts once it is committed."""
+        return OwnFolder(self.spark, f"{self.path}/load={self._next_name(label)}")
+
+    def _next_name(self, label: str) -> str:
         loads = self._loads()
         number = int(loads[-1].removeprefix("load=").split(".")[0]) + 1 if loads else 1
-        return OwnFolder(self.spark, f"{self.path}/load={number:09d}.{label}.{uuid.uuid4().hex[:12]}")
+        return f"{number:09d}.{label}.{uuid.uuid4().hex[:12]}"
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -83,8 +88,7 @@ class _FolderTable:
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's layout, with null for the columns that they lack."""
-        absent = set(self.schema.names) - set(rows.columns)
-        return conform(rows.withColumns(dict.fromkeys(absent, F.lit(None))) if absent else rows, self.schema)
+        return conform(rows, self.schema, absent=set(self.schema.names) - set(rows.columns))
 
 
 class AppendTable(_FolderTable):
@@ -118,6 +122,29 @@ class AppendTable(_FolderTable):
         (merged / REPLACES).write_text("\n".join(sorted({*sources, *self._merged_into(sources)})))
         commit(merged)
 
+    def append_days(self, rows: DataFrame, replacing: Mapping[int, Sequence[str]] | None = None) -> int:
+        """Add ``rows`` in one pass, as a merged load for each number in their column ``day``; return their number.
+
+        The days are committed one by one, each in place of the loads that ``replacing`` lists for it, even if it
+        has no rows. A large day is spread over as many files as it needs.
+        """
+        name, replacing = self._next_name(f"{MERGED}%s"), replacing or {}
+        placed = rows.withColumn("load", F.format_string(name, "day")).hint("rebalance", "load", "batch_id")
+        fitted = conform(placed, layout(self.schema, load=TEXT), absent=set(self.schema.names) - set(rows.columns))
+        count = write_counted(fitted.sortWithinPartitions("load", "batch_id"), self.path, ["load"])
+        sources = {f"load={name % day}": loads for day, loads in replacing.items()}
+        for load in sorted({*self.location.find(f"load={name % '*'}"), *sources}):
+            self.commit_merge(self.location / load, sources.get(load, ()))
+        return count
+
+    def consolidate(self, keep: Column | None = None) -> None:
+        """Rewrite a narrow table as one load: if it has many, or in order to ``keep`` only some of its rows."""
+        loads = self.loads()
+        if keep is not None or len(loads) > MAX_SMALL_LOADS:
+            merged = self.next_load(MERGED)
+            write_counted(self._read(loads).where(F.lit(True) if keep is None else keep).hint("rebalance"), merged.path)
+            self.commit_merge(merged, loads)
+
     def superseded(self) -> list[str]:
         """Paths of the loads that have been merged, for a retention policy to expire."""
         committed = self._loads()
@@ -155,10 +182,11 @@ class AppendTable(_FolderTable):
         The ids have gaps, so that tasks can number their rows independently. The sort also clusters
         the files, which lets a filter on the leading column skip most of them.
         """
-        own = self._loads(label)
+        loads = self.loads()
         # This writer's last load was numbered above everything before it.
-        recent = [load for load in self.loads() if not own or load >= own[-1]]
-        last_id = self._read(recent).agg(F.max("row_id")).first()[0] if recent else 0
+        own = max((load for load in loads if label_of(load) == label), default="")
+        recent = self._read(load for load in loads if load >= own)
+        last_id = (recent.agg(F.max("row_id")).first()[0] if loads else None) or 0
         row_id = F.monotonically_increasing_id() + (last_id + 1)
         return self.append(rows.orderBy(*order).withColumn("row_id", row_id), label)
 
@@ -216,9 +244,9 @@ class RevisableTable(_FolderTable):
         if touched := self.partitions_of(rows):
             self.replace(combine(self.read(touched).unionByName(self._fitted(rows))), touched)
 
-    def upsert(self, rows: DataFrame, key: str) -> None:
-        """Add ``rows``, in place of any stored rows with the same ``key``."""
-        if touched := self.partitions_of(rows):
+    def upsert(self, rows: DataFrame, key: str | list[str], touched: Sequence[int] | None = None) -> None:
+        """Add ``rows``, in place of any stored rows with the same ``key``. Their partitions may be given if known."""
+        if touched := touched or self.partitions_of(rows):
             self.replace(self.read(touched).join(rows, key, "left_anti").unionByName(self._fitted(rows)), touched)
 
     def superseded(self) -> list[str]:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldloom import schemas
@@ -27,7 +27,8 @@ from yieldloom.sources.tables import AppendTable, RevisableTable
 
 log = logging.getLogger(__name__)
 
-SERVICE_RUNS = schemas.layout(service=schemas.TEXT, completed_at=schemas.TIME, details=schemas.TEXT)
+SERVICE_RUNS = schemas.layout(service=schemas.TEXT, completed_at=schemas.TIME, details=schemas.TEXT, error=schemas.TEXT)
+POLL_REPLIES = schemas.layout(batch_id=schemas.LONG, reply_id=schemas.LONG, run=schemas.TEXT)
 # A fragment of the merged document can take megabytes, and Spark reads thousands of a file's rows at once.
 WRITE_OPTIONS = {name: {"maxRecordsPerFile": 16} for name in ("merged_snapshots", "snapshot_archive")}
 # The ingest jobs that write to each table. ``strays`` only sets aside the replies of unknown feeds.
@@ -40,9 +41,21 @@ WRITERS = {
     "batch_ledger": ("staking", "prices"),
     "set_aside": ("staking", "yields", "prices", "pools", "strays"),
 }
+# The tables in which a stored poll has its rows.
+POLL_TABLES = (*FACT_TABLES, "batch_ledger")
 FINISHED = ["batch_id", "run"]
 
 
+def with_service(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of one of the ``POLL_TABLES``, each with the ``service`` whose poll it belongs to."""
+    return rows.withColumn("service", F.col("feed") if name == "batch_ledger" else F.lit(WRITERS[name][0]))
+
+
+def week_of_poll() -> Column:
+    """The number of the week in which a ``batch_id`` lies."""
+    return F.floor(F.col("batch_id") / (7 * DAY))
+
+
 def finished_only(rows: DataFrame, finished: DataFrame) -> DataFrame:
     """The imported ones among stored ``rows``, and those of the ``finished`` polls and runs."""
     marked = rows.join(finished.withColumn("_finished", F.lit(True)), FINISHED, "left")
@@ -73,8 +86,11 @@ class Warehouse:
 
     def poll_log(self, service: str) -> RevisableTable:
         """One row for each poll that a service has dealt with, kept by week."""
-        week = F.floor(F.col("batch_id") / (7 * DAY))
-        return RevisableTable(self.spark, f"{self.path('poll_log')}/{service}", schemas.POLL_LOG, week)
+        return RevisableTable(self.spark, f"{self.path('poll_log')}/{service}", schemas.POLL_LOG, week_of_poll())
+
+    def poll_replies(self, service: str) -> AppendTable:
+        """The ids of the replies that each run made its polls from, under the run's name."""
+        return AppendTable(self.spark, f"{self.path('poll_replies')}/{service}", POLL_REPLIES)
 
     def finished(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """For each named table, the ``batch_id`` and ``run`` of its finished polls. Every log is read once."""
@@ -99,14 +115,14 @@ class Warehouse:
         if count := table.append(findings, job):
             log.warning("The %s job set aside %d replies, entries or polls; see %s.", job, count, table.path)
 
-    def record_run(self, service: str, **details: object) -> None:
-        """Note that a service has just completed a run, with anything it has to report."""
+    def record_run(self, service: str, error: str | None = None, **details: object) -> None:
+        """Note that a service has just completed a run, with anything it has to report, or ended in an ``error``."""
         record = {"service": service, "completed_at": datetime.now(UTC).isoformat(), "details": json.dumps(details)}
         folder = Location(self.spark, self.path("service_runs"))
-        (folder / f"{service}-{uuid.uuid4().hex}.json").write_text(json.dumps(record))
+        (folder / f"{service}-{uuid.uuid4().hex}.json").write_text(json.dumps(record | {"error": error}))
 
     def last_runs(self) -> DataFrame:
-        """Each service's last completed run."""
+        """Each service's last run, with its ``error`` if it failed."""
         folder = Location(self.spark, self.path("service_runs"))
         if not folder.exists():
             return schemas.no_rows(self.spark, SERVICE_RUNS)

@@ -21,6 +21,16 @@ def landing_folder(warehouse: Warehouse, table: str) -> str:
     return f"{warehouse.path('landing')}/{table}"
 
 
+def land(rows: DataFrame, folder: str, delivery: str) -> None:
+    """Make ``rows`` appear all at once in the subfolder ``delivery`` of a landing folder, unless it is there."""
+    spark = rows.sparkSession
+    target = Location(spark, f"{folder}/{delivery}")
+    if not target.exists():
+        staged = OwnFolder(spark, f"{folder}/_staged/{uuid.uuid4().hex}")
+        rows.write.parquet(staged.path, mode="append")
+        staged.move_to(target)
+
+
 def replay(
     tables: Mapping[str, DataFrame], by: str, run_once: Callable[[], StreamingQuery], warehouse: Warehouse
 ) -> None:
@@ -38,15 +48,13 @@ def replay(
     def plan(name: str) -> list[int]:
         return sorted(set(cut_points(unlanded(name), by)))
 
-    def land(name: str, cut: int | None) -> None:
+    def land_through(name: str, cut: int | None) -> None:
         if cut is not None:
-            staged = OwnFolder(warehouse.spark, f"{warehouse.path('landing')}/_staged/{uuid.uuid4().hex}")
-            unlanded(name).where(F.col(by) <= cut).write.parquet(staged.path, mode="append")
-            staged.move_to(Location(warehouse.spark, f"{landing_folder(warehouse, name)}/through_{cut}"))
+            land(unlanded(name).where(F.col(by) <= cut), landing_folder(warehouse, name), f"through_{cut}")
 
     plans = run_together(warehouse.spark, *(partial(plan, name) for name in tables))
     for cuts in zip_longest(*plans):
-        run_together(warehouse.spark, *(partial(land, name, cut) for name, cut in zip(tables, cuts, strict=True)))
+        run_together(warehouse.spark, *(partial(land_through, *part) for part in zip(tables, cuts, strict=True)))
         run_once().awaitTermination()
     if not any(plans):
         run_once().awaitTermination()

@@ -12,14 +12,17 @@ from yieldloom.sources.warehouse import Warehouse
 HOURLY = "1 hour"
 
 
-def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_landed(spark: SparkSession, folder: str, table: str, max_bytes: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below ``folder``, in the layout of ``table``.
 
-    An increment takes every new file whole. A poll that lands as one file is therefore never split.
+    An increment takes every new file, or the oldest of them up to ``max_bytes``; a larger file is then taken
+    alone. Files are taken whole, so a poll that lands as one file is never split.
     """
     Location(spark, folder).make_folder()
     # By default Spark ignores files that look a week older than the newest, as restored ones do.
     reader = spark.readStream.schema(schemas.INPUTS[table]).options(maxFileAge="36500d")
+    if max_bytes is not None:
+        reader = reader.options(maxBytesPerTrigger=max_bytes)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -34,6 +37,11 @@ def with_pulse(stream: DataFrame) -> DataFrame:
     return stream.unionByName(pulse(stream.sparkSession), allowMissingColumns=True)
 
 
+def increment_number(label: str) -> int:
+    """The number, from 1, of the increment that ``start`` has given a label."""
+    return int(label.rpartition("-")[2]) + 1
+
+
 def start(
     stream: DataFrame, name: str, warehouse: Warehouse, store: Callable[[DataFrame, str], None], every: str | None
 ) -> StreamingQuery:
