@@ -1,4 +1,5 @@
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from tests.helpers import records
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from yieldloom.session import BROADCAST_ROWS, ROWS_PER_TASK, build_session
+from yieldloom.sources.jdbc import JdbcStore
 from yieldloom.sources.warehouse import Warehouse
 
 # Nearly every key counts as hot and nothing fits a broadcast, as on a very large table.
@@ -89,6 +91,13 @@ def result(request, running_jobs, job, data_dir):
     return running_jobs[job, request.node.callspec.params["data_dir"]].result()
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    """An SQL store within this process: the Derby library that Spark ships."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return JdbcStore(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,7 +1,6 @@
 """Importing from and publishing to an SQL store, with the in-process Derby that Spark ships."""
 
 import json
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,12 +16,6 @@ from yieldloom.sources.jdbc import JdbcStore
 from yieldloom.sources.warehouse import Warehouse
 
 
-@pytest.fixture
-def store(spark, tmp_path):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return JdbcStore(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
-
-
 @pytest.fixture
 def prices(spark):
     symbols = ["A", None, "it's", "币 ", ""]

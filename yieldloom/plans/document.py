@@ -108,6 +108,11 @@ def document_fragments(facts: Facts, periods: Sequence[int], fragment_records: i
     return checkpointed(fragments.select("period", *FRAGMENT_ORDER, "fragment"))
 
 
+def current_fragments(facts: Facts, fragment_records: int = FRAGMENT_RECORDS) -> DataFrame:
+    """The fragments of the one document that all of ``facts`` lead to."""
+    return document_fragments(Facts(*(rows.withColumn("since", F.lit(0)) for rows in facts)), [0], fragment_records)
+
+
 def document_hashes(fragments: DataFrame, *keys: str) -> DataFrame:
     """The ``data_hash`` of each document, worked out from its text. ``keys`` tell the documents apart."""
     return fingerprints(_lines(fragments), keys, F.concat_ws(".", "section", "pos"), F.col("line")).drop("n_rows")
@@ -138,8 +143,7 @@ def append_if_changed(facts: Facts, warehouse: Warehouse, fragment_records: int
     """Store the current document unless it equals the last stored one; say whether it was stored."""
     table = warehouse.table("merged_snapshots")
     table.create()
-    all_known = Facts(*(rows.withColumn("since", F.lit(0)) for rows in facts))
-    fragments = document_fragments(all_known, [0], fragment_records)
+    fragments = current_fragments(facts, fragment_records)
     changed = bool(append_documents(table, fragments.withColumn("created_at", F.current_timestamp())))
     if not changed:
         log.info("The merged document has not changed since it was last stored.")

@@ -20,9 +20,8 @@ from yieldloom.plans.ingest_run import EMPTY, LATE, NO_REGISTRY, UNCHANGED
 from yieldloom.plans.ledger import LEDGERED_TABLES
 from yieldloom.plans.repair import main_figures
 from yieldloom.sources.landing import FILES, LandingIndex, list_files, replies_in
-from yieldloom.sources.warehouse import Warehouse
+from yieldloom.sources.warehouse import POLL, Warehouse
 
-POLL = ["service", "batch_id"]
 NEWS = schemas.layout(service=schemas.TEXT, batch_id=schemas.LONG, n_new=schemas.LONG)
 
 

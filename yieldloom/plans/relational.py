@@ -5,25 +5,22 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from yieldloom.functions.times import whole_seconds
 from yieldloom.operators.frames import union_all
 from yieldloom.operators.joins import broadcast_if_small
+from yieldloom.plans.publishing import publish_polls
 from yieldloom.plans.upgrade import prepare_tables, upgrade_table
-from yieldloom.schemas import TIME
 from yieldloom.sources.jdbc import JdbcStore
-from yieldloom.sources.facts import FACT_TABLES
-from yieldloom.sources.warehouse import Warehouse
+from yieldloom.sources.targets import SqlTarget, to_the_second
+from yieldloom.sources.warehouse import POLL_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
 # What the old layouts call their running number. A site table with ``auto_id`` uses ``id`` for a node.
 ROW_NUMBERS = ("row_id", "auto_id", "snapshot_id", "id")
-# The column that tells one delivery to a table from another: its poll, its run or its document.
-DELIVERY_KEYS = dict.fromkeys(FACT_TABLES, "batch_id") | {
-    "unified_yields": "inserted_at",
-    "merged_snapshots": "snapshot_id",
-}
+# For the tables that only ever grow, the column that tells one run or document from another.
+DELIVERY_KEYS = {"unified_yields": "inserted_at", "merged_snapshots": "snapshot_id"}
 
 
 def _old_rows(store: JdbcStore, tables: Sequence[str]) -> DataFrame:
@@ -48,13 +45,15 @@ def import_tables(store: JdbcStore, warehouse: Warehouse, sources: Mapping[str,
 
 
 def publish_table(warehouse: Warehouse, name: str, store: JdbcStore, target: str) -> int:
-    """Append the batches, runs or documents that the ``target`` table lacks, creating it if need be.
+    """Bring one ``target`` table up to date, creating it if need be; return the number of rows written.
 
-    They become visible together, so readers never see half of one and a repeated call adds nothing.
-    Times are cut to whole seconds, which is all that many SQL stores keep.
+    Polls, runs and documents become visible together, so readers never see half of one, and a repeated call
+    writes nothing. To change the tables of a poll all at once, use ``publish_polls``.
     """
-    rows, key = warehouse.read(name), DELIVERY_KEYS[name]
-    rows = rows.withColumns({f.name: whole_seconds(f.name) for f in rows.schema if f.dataType == TIME})
+    if name in POLL_TABLES:
+        actions = publish_polls(warehouse, SqlTarget(store, {name: target}), [name])
+        return actions.where("action <> 'keep'").agg(F.sum("n_rows")).first()[0] or 0
+    rows, key = to_the_second(warehouse.read(name)), DELIVERY_KEYS[name]
     store.create(target, like=rows)
     published = broadcast_if_small(store.distinct(target, [key]))
     count = store.append(rows.join(published, rows[key].eqNullSafe(published[key]), "left_anti"), target)

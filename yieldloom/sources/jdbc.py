@@ -2,19 +2,29 @@
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.operators.joins import Measured
+from yieldloom.schemas import TEXT
 
 STAGING_ATTEMPTS = 3
 # Connections in use at once, and rows per round trip. The options of an SQL store may override them.
 DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "batchsize": "10000"}
 
 
+class Change(NamedTuple):
+    """``rows`` for an existing table, in place of those that match any row of ``keys``. Text keys must be short."""
+
+    table: str
+    rows: DataFrame
+    keys: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class JdbcStore:
     """``options`` are those of Spark's JDBC source: ``url``, and usually ``user`` and ``password``.
@@ -28,11 +38,12 @@ class JdbcStore:
     def columns(self, table: str) -> list[str]:
         return self._load(table).columns
 
-    def read(self, table: str, split_by: str) -> DataFrame:
+    def read(self, table: str, split_by: str, **options: str) -> DataFrame:
         """All rows of a table, fetched side by side in ranges of the whole-number column ``split_by``."""
         column = self._quoted(table, [split_by])
         low, high = self._load(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds").first()
-        return self._load(table, partitionColumn=split_by, lowerBound=str(low or 0), upperBound=str(high or 0))
+        ranges = {"partitionColumn": split_by, "lowerBound": str(low or 0), "upperBound": str(high or 0)}
+        return self._load(table, **ranges, **options)
 
     def distinct(self, table: str, columns: Sequence[str]) -> DataFrame:
         """The distinct values of some columns, worked out by the SQL store."""
@@ -43,23 +54,52 @@ class JdbcStore:
         self._write(like.limit(0), table)
 
     def append(self, rows: DataFrame, table: str) -> int:
-        """Add all of ``rows`` to an existing table, each exactly once, or none of them; return their number.
+        """Add all of ``rows`` to an existing table, each exactly once, or none of them; return their number."""
+        return self.apply([Change(table, rows)])
+
+    def apply(self, changes: Sequence[Change]) -> int:
+        """Make all ``changes`` in one transaction, or none of them; return the number of rows added.
+
+        Rows and keys are first written, side by side, to staging tables. The transaction then runs within the
+        SQL store and is open only as long as that takes.
+        """
+        statements, n_added = [], 0
+        with ExitStack() as stack:
+            for table, rows, keys in changes:
+                if keys is not None and (outdated := Measured.of(keys)).n_rows:
+                    statements.append(self._deletion(table, stack.enter_context(self._staged(outdated)), keys))
+                if (delivery := Measured.of(rows)).n_rows:
+                    staging = stack.enter_context(self._staged(delivery))
+                    target, source = (self._quoted(name, rows.columns) for name in (table, staging))
+                    statements.append(f"INSERT INTO {table} ({target}) SELECT {source} FROM {staging}")
+                    n_added += delivery.n_rows
+            self._execute(*statements)
+        return n_added
+
+    def _deletion(self, table: str, staging: str, keys: DataFrame) -> str:
+        def side(source: str, name: str) -> str:
+            column = f"{source}.{self._quoted(source, [name])}"
+            # Spark stores text in a type for long texts, which some SQL stores cannot compare.
+            return f"CAST({column} AS CHAR(200))" if keys.schema[name].dataType == TEXT else column
+
+        matches = " AND ".join(f"{side(staging, name)} = {side(table, name)}" for name in keys.columns)
+        return f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {matches})"
 
-        Tasks commit one by one, and a task whose executor is lost just after its commit is run again. The
-        rows therefore go to a staging table, and move on in one statement only if their count is right.
+    @contextmanager
+    def _staged(self, delivery: Measured) -> Iterator[str]:
+        """A staging table with exactly these rows.
+
+        Tasks commit one by one, and a task whose executor is lost just after its commit is run again. A table
+        whose count is wrong is therefore given up for a new one.
         """
-        delivery = Measured.of(rows)
-        if not delivery.n_rows:
-            return 0
         for _ in range(STAGING_ATTEMPTS):
-            with self._staging_table(rows) as staging:
+            with self._staging_table(delivery.rows) as staging:
                 self._write(delivery.rows, staging)
                 (n_staged,) = self._load(f"(SELECT COUNT(*) AS n_rows FROM {staging}) staged").first()
                 if n_staged == delivery.n_rows:
-                    target, source = (self._quoted(name, rows.columns) for name in (table, staging))
-                    self._execute(f"INSERT INTO {table} ({target}) SELECT {source} FROM {staging}")
-                    return n_staged
-        raise RuntimeError(f"Repeated tasks kept doubling the rows staged for {table}; nothing was added.")
+                    yield staging
+                    return
+        raise RuntimeError("Repeated tasks kept doubling the staged rows; nothing was added.")
 
     @contextmanager
     def _staging_table(self, like: DataFrame) -> Iterator[str]:
@@ -90,6 +130,12 @@ class JdbcStore:
             quote = connection.getMetaData().getIdentifierQuoteString()
         return ", ".join(f"{quote}{spellings.get(name.lower(), name)}{quote}" for name in columns)
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
         with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
