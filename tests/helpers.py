@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -72,6 +73,13 @@ def stopping_at(table, after=False):
         yield
 
 
+def spoil(path):
+    """Overwrite a file, deliberately, so that opening it fails while a listing notices nothing."""
+    before = path.stat()
+    path.write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -1,14 +1,13 @@
 """Runs over a growing landing folder, and draining a backlog in bounded increments."""
 
 import os
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tests.helpers import assert_same, frame, replies, reply, stopping_at, values
+from tests.helpers import assert_same, frame, replies, reply, spoil, stopping_at, values
 from yieldloom.plans.incremental import ingest_landed, poll_outcomes
 from yieldloom.plans.ingest import ingest_all
 from yieldloom.schemas import FEED_REPLIES
@@ -37,13 +36,6 @@ def land(path, *rows, time=None):
         os.utime(path, (time, time))
 
 
-def spoil(path: Path):
-    """Overwrite a file, deliberately, so that opening it fails while a listing notices nothing."""
-    before = path.stat()
-    path.write_bytes(bytes(before.st_size))
-    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
-
-
 def test_after_a_thousand_polls_only_the_files_of_touched_polls_are_opened(warehouse, registry, folder):
     for batch in range(1, 1_001):
         land(folder / f"{batch}.parquet", price(batch, batch, batch))

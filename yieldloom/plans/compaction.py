@@ -50,7 +50,7 @@ def merge_days(warehouse: Warehouse, name: str, target_bytes: int = TARGET_BYTES
     days. A day that has been merged is merged again only if a late load has joined it.
     """
     table = warehouse.table(name)
-    loads = _loads_by_day(table)
+    loads = loads_by_day(table)
     for day in sorted(loads)[:-1]:
         if not all(label_of(load).startswith(MERGED) for load in loads[day]):
             merge = Merge(name, EPOCH + timedelta(day), *_merge(table, loads[day], f"{MERGED}{day}", target_bytes))
@@ -74,8 +74,8 @@ def stored_layout(warehouse: Warehouse) -> DataFrame:
     return rows.join(days, batch).select(*rows.columns[:-1], "day", compacted)
 
 
-def _loads_by_day(table: AppendTable) -> dict[int, list[str]]:
-    """Only loads that have not been merged are read for this. A merged one has its day in its label."""
+def loads_by_day(table: AppendTable) -> dict[int, list[str]]:
+    """A table's loads by day number. A merged one has its day in its label; only the others are read for this."""
     by_day, unmerged = defaultdict(list), []
     for load in table.loads():
         if label_of(load).startswith(MERGED):
