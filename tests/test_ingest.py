@@ -154,7 +154,7 @@ def test_quotes_pass_through_the_price_gate_or_are_set_aside(spark, data_dir, wa
     assert values(warehouse.read("set_aside").where("feed = 'quotes'"), "batch_id", "entry") == sorted(dropped)
 
 
-def unified_after_ingest(data_dir, folder, last_batch=math.inf):
+def unified_after_ingest(data_dir, folder, last_batch=math.inf, waiting_prices=()):
     """The unified rows of the stored history with the facts of the polls up to one appended by hand."""
     landed = by_hand.Replies(data_dir, lambda row: row["batch_id"] <= last_batch)
     stored = {row["batch_id"] for row in landed.staking_ingest()}
@@ -162,7 +162,7 @@ def unified_after_ingest(data_dir, folder, last_batch=math.inf):
         "site_metrics": [row for row in landed.site_flatten() if row["batch_id"] in stored],
         "staking_assets": [row for row in landed.staking_decode() if row["batch_id"] in stored],
         "asset_yields": landed.yield_ingest(),
-        "asset_prices": landed.price_ingest(),
+        "asset_prices": [row for row in landed.price_ingest() if row["batch_id"] not in waiting_prices],
         "pool_metrics": [a | b for a, b in zip(landed.pool_decode(), landed.pool_ingest(), strict=True)],
     }
 

@@ -1,4 +1,4 @@
-"""Runs by the clock, and the service that ingests and refreshes in one stream."""
+"""Runs by the clock, and the service whose ingests and refresh fail alone."""
 
 import json
 import time
@@ -6,14 +6,16 @@ from datetime import UTC, datetime, timedelta
 from itertools import accumulate
 
 from tests import by_hand
-from tests.helpers import assert_same, at, facts, records, replies, reply, stopping_at, values
+from tests.helpers import assert_same, at, facts, frame, records, replies, reply, stopping_at, values
 from tests.odd_tables import write_tables
 from tests.test_ingest import unified_after_ingest
 from yieldloom.plans import ingest
 from yieldloom.plans.ledger import import_batches
 from yieldloom.quality.health import service_freshness
+from yieldloom.streaming.clocks import LiveClock
 from yieldloom.streaming.editions import Editions
-from yieldloom.streaming.service import LiveClock, scheduled_unified_runs, service_stream
+from yieldloom.streaming.replay import land
+from yieldloom.streaming.service import TICKER, Service, scheduled_unified_runs
 from yieldloom.streaming.unified import WarehouseFollower, follow_warehouse
 
 
@@ -51,7 +53,7 @@ def test_a_live_service_ticks_at_every_start_and_when_idle_and_takes_up_new_list
 
     def step(clock, seconds):
         now[0] = seconds
-        service_stream(folder, editions, clock, every=None).awaitTermination()
+        Service(folder, editions, clock, every=None).run_once()
         return len(warehouse.table("unified_yields").loads())
 
     n_runs = []
@@ -66,6 +68,61 @@ def test_a_live_service_ticks_at_every_start_and_when_idle_and_takes_up_new_list
     assert set(values(service_freshness(warehouse, datetime.now(UTC)), "status")) == {"ok"}
 
 
+def test_a_live_feed_fails_alone_and_catches_up_when_it_is_restarted(spark, warehouse, tmp_path):
+    now, faults, folder = [0], ["the price store is unreachable"], str(tmp_path / "landing")
+
+    def flaky_prices(*arguments):
+        if faults:
+            raise OSError(faults[0])
+        ingest.JOBS["prices"](*arguments)
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 300
+        while not condition():
+            assert time.monotonic() < deadline
+            time.sleep(1)
+
+    def report_at(seconds, n_finished):
+        wait_until(lambda: service.timetable.polls().dropna().count() == n_finished)
+        now[0] = seconds
+        wait_until(lambda: service.timetable.reports.has(f"tick_{seconds}"))
+        rows = service.timetable.reports_with_runs().where(f"unix_seconds(tick_at) = {seconds}")
+        return values(rows.where("service IN ('prices', 'yields')"), "service", "status", "n_waiting", "run_max", "error")
+
+    registry = frame(spark, "asset_registry", [{"line_no": 1, "asset_id": "1", "symbol": "DOT"}])
+    jobs = {"yields": ingest.JOBS["yields"], "prices": flaky_prices}
+    service = Service(folder, registry, LiveClock(warehouse, 100, lambda: now[0]), "1 second", max_age=150, jobs=jobs)
+    prices = (reply("prices", batch, [{"assetId": "1", "price": batch}]) for batch in (1, 2))
+    land(replies(spark, *prices), folder, "first")
+    service.start()
+    try:
+        wait_until(lambda: service.errors)
+        land(replies(spark, reply("farm_apr", 3, {"1": 5}), first_id=3), folder, "second")
+        error = "OSError: the price store is unreachable"
+        assert report_at(100, 1) == [("prices", "failed", 2, None, error), ("yields", "ok", 0, 5, None)]
+        assert values(warehouse.last_runs().dropna(), "service", "error") == [("prices", error)]
+        faults.clear()
+        service.restart("prices")
+        assert report_at(200, 3) == [("prices", "ok", 0, 2, None), ("yields", "failed", 0, 5, None)]
+    finally:
+        service.stop()
+    assert values(warehouse.read("asset_prices"), "batch_id") == [1, 2]
+
+
+def test_a_failed_refresh_is_reported_and_stops_no_later_tick(spark, warehouse, tmp_path):
+    now, registry = [0], frame(spark, "asset_registry", [])
+    service = Service(str(tmp_path / "landing"), registry, LiveClock(warehouse, 100, lambda: now[0]), every=None)
+    import_batches(warehouse, {"asset_yields": facts(spark, "asset_yields", [{"total_apr": 5.0}])})
+    with stopping_at("unified_yields"):
+        service.restart(TICKER).awaitTermination()
+        assert list(service.errors) == values(warehouse.last_runs().dropna(), "service") == ["unified"]
+        service.raise_errors()
+    now[0] = 100
+    service.run_once(TICKER)
+    reports = service.timetable.reports_with_runs().where("service = 'yields'")
+    assert (values(reports, "batch_id", "run_rows"), service.errors) == ([(1, 0), (1, 1)], {})
+
+
 def test_a_follower_refreshes_after_an_interval_without_new_facts(spark, warehouse):
     import_batches(warehouse, {"asset_yields": facts(spark, "asset_yields", [{"total_apr": 5.0}])})
     query, deadline = follow_warehouse(warehouse, every="1 second"), time.monotonic() + 120

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom import schemas
 from yieldloom.feeds.replies import FEEDS, SERVICE_FEEDS
+from yieldloom.feeds.site_columns import write_wide_table
 from yieldloom.feeds.yields import FARMED_IDS
 from yieldloom.functions.times import HOUR
 from yieldloom.plans import ingest, unified
@@ -20,23 +21,31 @@ from yieldloom.plans.archive import archive_days, deliver_document
 from yieldloom.plans.backfill import rebuild_days
 from yieldloom.plans.compaction import TARGET_BYTES, compact_facts
 from yieldloom.plans.document import append_if_changed, write_document
+from yieldloom.plans.history import batch_at, import_by_day
+from yieldloom.plans.incremental import ingest_landed
+from yieldloom.plans.publishing import publish_document, publish_polls
 from yieldloom.plans.relational import DELIVERY_KEYS, import_tables, publish_table
 from yieldloom.plans.repair import repair_polls
+from yieldloom.plans.retention import archive_expired
 from yieldloom.plans.upgrade import CHANGES, prepare_tables
 from yieldloom.quality.health import MAX_AGE_SECONDS, freshness, report_json, service_freshness
 from yieldloom.reports import REPORTS
 from yieldloom.session import build_session
+from yieldloom.sources.facts import FACT_TABLES
 from yieldloom.sources.inputs import read_facts
 from yieldloom.sources.jdbc import JdbcStore
 from yieldloom.sources.registry import PRICED_ID_BOUND, read_registry_csv
 from yieldloom.sources.statements import run_statement
-from yieldloom.sources.warehouse import Warehouse
+from yieldloom.sources.targets import DOCUMENTS, SqlTarget
+from yieldloom.sources.warehouse import POLL_TABLES, Warehouse
 from yieldloom.streaming import ingest as ingest_streams
 from yieldloom.streaming import monitors
+from yieldloom.streaming.backlog import MAX_INCREMENT_BYTES, drain_backlog
+from yieldloom.streaming.clocks import LiveClock, ReplayedClock
 from yieldloom.streaming.editions import Editions
 from yieldloom.streaming.pool_hours import pool_hours_stream
 from yieldloom.streaming.runner import HOURLY
-from yieldloom.streaming.service import LiveClock, ReplayedClock, service_stream
+from yieldloom.streaming.service import Service
 from yieldloom.streaming.unified import follow_warehouse
 
 Arguments = argparse.Namespace
@@ -104,11 +113,28 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
             ingest.ingest_pools(replies, warehouse)
 
 
-def _serve(spark: SparkSession, arguments: Arguments) -> None:
-    """Keep running: ingest polls as they land, and append a unified run at start-up and by the clock."""
+def _update(spark: SparkSession, arguments: Arguments) -> None:
+    """Ingest just what has landed since the last update, for all services, and show the polls that it touched."""
+    _deliver(ingest_landed(arguments.landing, _registry(spark, arguments), _warehouse(spark, arguments)), arguments)
+
+
+def _drain(spark: SparkSession, arguments: Arguments) -> None:
+    """Catch up on a large backlog in increments of bounded size, and show their sizes."""
+    registry = Editions.of_csv(spark, _registry_path(arguments))
+    _deliver(drain_backlog(arguments.landing, _warehouse(spark, arguments), registry, arguments.max_bytes), arguments)
+
+
+def _serve(spark: SparkSession, arguments: Arguments) -> int:
+    """Keep running: ingest each service's polls as they land, and append a unified run at start-up and by the clock."""
     clock = (ReplayedClock if arguments.replay else LiveClock)(_warehouse(spark, arguments), arguments.interval)
-    registry, every = Editions.of_csv(spark, _registry_path(arguments)), None if arguments.once else arguments.every
-    service_stream(arguments.landing, registry, clock, every).awaitTermination()
+    registry = Editions.of_csv(spark, _registry_path(arguments))
+    every = None if arguments.once or arguments.replay else arguments.every
+    service = Service(arguments.landing, registry, clock, every, arguments.max_age, arguments.max_bytes)
+    if every:
+        service.keep_running(arguments.retry)
+    else:
+        service.run_once()
+    return int(bool(service.errors))
 
 
 def _repair(spark: SparkSession, arguments: Arguments) -> None:
@@ -154,6 +180,27 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
         print(*merge)
 
 
+def _load(spark: SparkSession, arguments: Arguments) -> None:
+    """Import the fact tables of a data folder, day by day, and print the rows added to each."""
+    print(json.dumps(import_by_day(_warehouse(spark, arguments), read_facts(spark, arguments.data).by_name())))
+
+
+def _lookup(spark: SparkSession, arguments: Arguments) -> None:
+    """Show the batch of a fact table that is current, or was at some time, opening only its day."""
+    _deliver(batch_at(_warehouse(spark, arguments), arguments.name, arguments.as_of), arguments)
+
+
+def _retain(spark: SparkSession, arguments: Arguments) -> None:
+    """Move old facts that no current result needs to an archive, and print the rows kept and moved."""
+    for moved in archive_expired(_warehouse(spark, arguments), Warehouse(spark, arguments.archive), arguments.cutoff):
+        print(*moved)
+
+
+def _widen(spark: SparkSession, arguments: Arguments) -> None:
+    """Write the site feed as one table with a typed column for every field."""
+    write_wide_table(_replies(spark, arguments), arguments.output)
+
+
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild the unified table as of the end of past days."""
     warehouse = _warehouse(spark, arguments)
@@ -174,9 +221,17 @@ def _import(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
-    """Append what is new in the warehouse to tables of an SQL store."""
-    for name, target in arguments.tables:
-        publish_table(_warehouse(spark, arguments), name, _jdbc_store(spark, arguments), target)
+    """Bring tables of an SQL store up to date. The facts and ledger entries of a poll change together."""
+    warehouse, store, names = _warehouse(spark, arguments), _jdbc_store(spark, arguments), dict(arguments.tables)
+    if tables := [name for name in names if name in POLL_TABLES]:
+        actions = publish_polls(warehouse, SqlTarget(store, names), tables, arguments.dry_run)
+        _deliver(actions.where("action <> 'keep'"), arguments)
+    if arguments.dry_run:
+        return
+    if DOCUMENTS in names:
+        publish_document(warehouse.facts(), SqlTarget(store, names))
+    for name in names.keys() & DELIVERY_KEYS:
+        publish_table(warehouse, name, store, names[name])
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -191,9 +246,12 @@ def _health(spark: SparkSession, arguments: Arguments) -> int:
     """Print which feeds and jobs are fresh. Only the check of a single feed can fail."""
     feeds = [arguments.feed] if arguments.feed else FEEDS
     report = freshness(_replies(spark, arguments), arguments.as_of, arguments.max_age, feeds)
+    errors = {}
     if arguments.warehouse:
-        report = report.union(service_freshness(_warehouse(spark, arguments), arguments.as_of, arguments.max_age))
-    text = report_json(report)
+        warehouse = _warehouse(spark, arguments)
+        report = report.union(service_freshness(warehouse, arguments.as_of, arguments.max_age))
+        errors = dict(warehouse.last_runs().select("service", "error").dropna().collect())
+    text = report_json(report, errors=errors)
     print(text)
     return int(json.loads(text)["checks"].get(arguments.feed) == "failed")
 
@@ -240,14 +298,18 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, landing: bool = False) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
-        if action is not _report:
+        if action not in (_report, _widen):
             options.add_argument("--warehouse", required=action is not _health, help="root folder of the tables")
             options.add_argument("--table", help="another location for one table", **pairs)
         if landing:
             options.add_argument("--landing", required=True, help="folder of landed Parquet files")
-        if action in (_run, _serve, _ingest, _repair, _stream):
+        if action in (_run, _serve, _update, _drain, _ingest, _repair, _stream):
             options.add_argument("--registry", help="the asset list, as CSV with the header ID,Symbol")
-        if action in (_sql, _report, _repair):
+        if action in (_serve, _drain):
+            options.add_argument("--max-bytes", type=int, default=MAX_INCREMENT_BYTES, help="of files per increment")
+        if action in (_serve, _health):
+            options.add_argument("--max-age", type=int, default=MAX_AGE_SECONDS, help="seconds until a feed is stale")
+        if action in (_sql, _report, _repair, _update, _drain, _lookup, _publish):
             options.add_argument("--output", help="new folder for the whole result; without it, a preview is shown")
         return options
 
@@ -256,9 +318,12 @@ def _parser() -> argparse.ArgumentParser:
     options = command("serve", _serve, landing=True)
     options.add_argument("--interval", type=int, default=HOUR, help="seconds between unified runs")
     options.add_argument("--every", default="1 minute", help="how often to look for new polls")
-    options.add_argument("--replay", action="store_true", help="let the clock follow the times of the polls")
+    options.add_argument("--retry", type=float, default=600, help="seconds between restarts of a failed ingest")
+    options.add_argument("--replay", action="store_true", help="run once, on a clock that follows the polls' times")
     options.add_argument("--once", action="store_true", help="process what has landed and stop")
 
+    command("update", _update, landing=True)
+    command("drain", _drain, landing=True)
     options = command("ingest", _ingest, landing=True)
     options.add_argument("service", choices=SERVICE_FEEDS)
     options.add_argument("--core-assets", action="store_true", help="keep only the low, built-in asset ids")
@@ -275,10 +340,21 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill).add_argument("--day", type=date.fromisoformat, action="append", help="only this day")
     command("upgrade", _upgrade).add_argument("--old", help="a table and the path of its old files", **pairs)
 
-    for name, action, tables in (("import", _import, CHANGES), ("publish", _publish, DELIVERY_KEYS)):
+    command("load", _load).add_argument("--data", required=True, help="data folder of fact tables")
+    command("widen", _widen, landing=True).add_argument("--output", required=True, help="new folder for the table")
+    options = command("lookup", _lookup)
+    options.add_argument("name", choices=FACT_TABLES)
+    options.add_argument("--as-of", type=_instant, help="ISO time; by default, the latest batch")
+    options = command("retain", _retain)
+    options.add_argument("--archive", required=True, help="root folder of the archived tables")
+    options.add_argument("--cutoff", required=True, type=_instant, help="ISO time from which batches stay")
+
+    published = [*POLL_TABLES, *DELIVERY_KEYS, DOCUMENTS]
+    for name, action, tables in (("import", _import, CHANGES), ("publish", _publish, published)):
         options = command(name, action)
         options.add_argument("tables", nargs="+", type=partial(_table_pair, tables), metavar="NAME=SQL_TABLE")
         options.add_argument("--connection", required=True, type=Path, help="JSON file of Spark JDBC options")
+    options.add_argument("--dry-run", action="store_true", help="only list the polls to add, replace and withdraw")
 
     options = command("stream", _stream, landing=True)
     options.add_argument("name", choices=STREAMS)
@@ -287,7 +363,6 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("health", _health, landing=True)
     options.add_argument("--feed", choices=FEEDS)
-    options.add_argument("--max-age", type=int, default=MAX_AGE_SECONDS, help="seconds")
     options.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="ISO time; by default, now")
 
     options = command("sql", _sql)

@@ -38,16 +38,16 @@ def freshness(
 
 
 def service_freshness(warehouse: Warehouse, as_of: datetime, max_age: int = MAX_AGE_SECONDS) -> DataFrame:
-    """The same report for the hourly jobs, from the last run that each has completed."""
-    runs = warehouse.last_runs().select(F.col("service").alias("feed"), F.col("completed_at").alias("fetched_at"))
+    """The same report for the hourly jobs, from the last run of each. One that ended in an error is not fresh."""
+    runs = warehouse.last_runs().where(F.isnull("error")).selectExpr("service AS feed", "completed_at AS fetched_at")
     report = freshness(runs, as_of, max_age, [*SERVICE_FEEDS, "unified"])
     return report.withColumn("feed", F.concat("feed", F.lit("_job")))
 
 
-def report_json(report: DataFrame) -> str:
+def report_json(report: DataFrame, **more: object) -> str:
     """A freshness report for a monitoring probe. A stale feed is flagged but leaves the whole at "ok"."""
     checks = dict(sorted(report.select("feed", "status").collect()))
-    return json.dumps({"status": "ok", "checks": checks}, indent=2)
+    return json.dumps({"status": "ok", "checks": checks, **more}, indent=2)
 
 
 def outages(replies: DataFrame, min_gap: int = MAX_AGE_SECONDS) -> DataFrame:

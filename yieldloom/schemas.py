@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
+FLAG = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()

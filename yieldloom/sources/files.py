@@ -37,6 +37,10 @@ class Location:
         """The bytes of all files at or below this path."""
         return self._system.getContentSummary(self._handle).getLength()
 
+    def set_modified(self, seconds: int) -> None:
+        """Set a file's modification time, by which a stream orders landed files."""
+        self._system.setTimes(self._handle, seconds * 1_000, -1)
+
     def write_bytes(self, content: bytes, replace: bool = False) -> None:
         """Create a small file. Unless it is to be replaced, an existing file is an error and stays as it is."""
         stream = self._system.create(self._handle, replace)

@@ -31,9 +31,7 @@ def land(rows: DataFrame, folder: str, delivery: str) -> None:
         staged.move_to(target)
 
 
-def replay(
-    tables: Mapping[str, DataFrame], by: str, run_once: Callable[[], StreamingQuery], warehouse: Warehouse
-) -> None:
+def replay(tables: Mapping[str, DataFrame], by: str, run_once: Callable[[], None], warehouse: Warehouse) -> None:
     """Land ``tables`` increment by increment in ``by`` order, restarting the stream after each.
 
     An increment appears whole, in a folder that is named after its greatest value of ``by``. A later
@@ -55,14 +53,14 @@ def replay(
     plans = run_together(warehouse.spark, *(partial(plan, name) for name in tables))
     for cuts in zip_longest(*plans):
         run_together(warehouse.spark, *(partial(land_through, *part) for part in zip(tables, cuts, strict=True)))
-        run_once().awaitTermination()
+        run_once()
     if not any(plans):
-        run_once().awaitTermination()
+        run_once()
 
 
 def replay_table(
     data_dir: str, table: str, by: str, stream: Callable[..., StreamingQuery], warehouse: Warehouse
 ) -> None:
     """Replay one table of a data folder through ``stream(folder, warehouse)``."""
-    run_once = partial(stream, landing_folder(warehouse, table), warehouse, every=None)
-    replay({table: read_table(warehouse.spark, data_dir, table)}, by, run_once, warehouse)
+    rows, folder = read_table(warehouse.spark, data_dir, table), landing_folder(warehouse, table)
+    replay({table: rows}, by, lambda: stream(folder, warehouse, every=None).awaitTermination(), warehouse)

@@ -1,117 +1,179 @@
-"""The whole service as one stream: it ingests polls as they land and appends unified runs by the clock."""
+"""The whole service: it ingests polls as they land, and appends a unified run and a health report at every tick.
 
+Each ingest and the ticker are streaming queries of their own, with their own progress. They share nothing but
+the tables. One that fails therefore stops alone, its polls wait in the landing folder, and it takes them up in
+order when it is restarted. Runs hold only finished polls.
+"""
+
+import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldloom.feeds.replies import SERVICE_FEEDS, poll_times
+from yieldloom.feeds.replies import SERVICE_FEEDS
 from yieldloom.functions.times import HOUR
+from yieldloom.operators.joins import broadcast_if_small
 from yieldloom.plans import unified
-from yieldloom.plans.ingest import ingest_all
+from yieldloom.plans.incremental import Intake
+from yieldloom.plans.ingest import JOBS, Job
 from yieldloom.plans.ledger import import_batches
 from yieldloom.plans.states import current_facts_by_period
 from yieldloom.plans.upgrade import prepare_tables
-from yieldloom.schemas import LONG, layout
-from yieldloom.sources.facts import FACT_TABLES, Facts
+from yieldloom.quality.health import MAX_AGE_SECONDS
+from yieldloom.sources.facts import Facts
 from yieldloom.sources.inputs import read_facts, read_table
-from yieldloom.sources.tables import AppendTable
-from yieldloom.sources.warehouse import Warehouse
+from yieldloom.sources.landing import contents_of, file_columns
+from yieldloom.sources.scratch import checkpointed
+from yieldloom.sources.warehouse import POLL, Warehouse, with_service
+from yieldloom.streaming.backlog import MAX_INCREMENT_BYTES
+from yieldloom.streaming.clocks import Clock, ReplayedClock
 from yieldloom.streaming.editions import Editions, by_edition
-from yieldloom.streaming.replay import replay_table
+from yieldloom.streaming.replay import landing_folder, replay
 from yieldloom.streaming.runner import read_landed, start, with_pulse
+from yieldloom.streaming.timetable import Timetable, append_ticks, first_tick_from, last_tick, stored_at, tick_time
 from yieldloom.streaming.unified import WarehouseFollower
 
-LANDINGS = layout(batch_id=LONG, landed_at=LONG)
-
-
-class LiveClock:
-    """Ticks at every start and then every ``interval`` seconds of ``now``."""
-
-    def __init__(self, warehouse: Warehouse, interval: int = HOUR, now: Callable[[], float] = time.time):
-        self.warehouse, self._interval, self._now = warehouse, interval, now
-        self._follower = WarehouseFollower(warehouse)
-        self._next_tick = now()
+log = logging.getLogger(__name__)
 
-    def advance(self, replies: DataFrame, label: str) -> None:
-        """Append a run if a tick is due. Ticks that a long ingest has overrun are made up for by a single run."""
-        if (overdue := self._now() - self._next_tick) >= 0:
-            self._follower.refresh(label)
-            _beat(self.warehouse, self._next_tick)
-            self._next_tick += (overdue // self._interval + 1) * self._interval
+TICKER, REFRESH = "ticker", "unified"
 
 
-class ReplayedClock:
-    """Follows the data. Polls land in batch order, each at the greatest poll time so far.
+class Service:
+    """Serves the clock's warehouse from the replies that land in ``folder``, after preparing its tables.
 
-    Ticks are ``interval`` seconds apart, from the start of the first landing's hour. Every stored poll
-    keeps its landing time, so a tick's run can be made later, and many of them in one pass.
-    """
-
-    def __init__(self, warehouse: Warehouse, interval: int = HOUR):
-        self.warehouse, self._interval = warehouse, interval
-        self._landings = AppendTable(warehouse.spark, warehouse.path("poll_landings"), LANDINGS)
-
-    def advance(self, replies: DataFrame, label: str) -> None:
-        """Land these polls, and append the ticks before the last of them. A tick at that time may still get more."""
-        _, before = self._span()
-        # One row per poll.
-        landed_at = F.greatest(F.max(F.unix_seconds("created_at")).over(Window.orderBy("batch_id")), F.lit(before))
-        new_polls = self._landings.new_batches(poll_times(replies), "*")
-        self._landings.append_once(new_polls.withColumn("landed_at", landed_at), label)
-        self.run_on(timedelta(seconds=-1))
-
-    def run_on(self, after_last_landing: timedelta) -> None:
-        """Append a run, under its tick's time, for each tick up to then that has none yet."""
-        first, last = self._span()
-        if first is None:
-            return
-        table, origin = self.warehouse.table("unified_yields"), first // HOUR * HOUR
-        n_done = max((int(label.removeprefix("ticks-")) for label in table.labels("ticks-*")), default=0)
-        ticks = range(n_done, (last + int(after_last_landing.total_seconds()) - origin) // self._interval + 1)
-        if not ticks:
-            return
-        landings = self._landings.read()
-        since = F.when(F.isnotnull("run"), F.ceil((F.col("landed_at") - origin) / self._interval))
-        landed = (rows.join(landings, "batch_id", "left") for rows in self.warehouse.read_with_runs(*FACT_TABLES))
-        facts = Facts(*(rows.withColumn("since", F.coalesce(since, F.lit(0))) for rows in landed))
-        runs = unified.pack(unified.unify(current_facts_by_period(facts, ticks), by=["period"]))
-        tick_at = F.timestamp_seconds(F.col("period").cast("long") * self._interval + origin)
-        table.append(runs.withColumn("inserted_at", tick_at), f"ticks-{ticks.stop}")
-        for tick in ticks:
-            self.warehouse.record_run("unified", tick_at=origin + tick * self._interval)
-        _beat(self.warehouse, origin + ticks[-1] * self._interval)
-
-    def _span(self) -> tuple[int | None, int | None]:
-        return self._landings.read().agg(F.min("landed_at"), F.max("landed_at")).first()
-
-
-def service_stream(
-    folder: str, registry: DataFrame | Editions, clock: LiveClock | ReplayedClock, every: str | None = "1 minute"
-) -> StreamingQuery:
-    """Prepare the tables of the clock's warehouse, then look for whole polls in ``folder`` at the interval ``every``.
-
-    Runs are made between ingests, and after a stop the stream resumes without doubling a batch or a run.
+    It looks for them at the interval ``every``; if that is None, each query takes what has landed and stops. A
+    service whose last heartbeat is ``max_age`` seconds old counts as failed. ``errors`` says what is down, and why.
     """
-    warehouse = clock.warehouse
-    prepare_tables(warehouse)
 
-    def step(replies: DataFrame, label: str) -> None:
+    def __init__(
+        self,
+        folder: str,
+        registry: DataFrame | Editions,
+        clock: Clock,
+        every: str | None = "1 minute",
+        max_age: int = MAX_AGE_SECONDS,
+        max_bytes: int = MAX_INCREMENT_BYTES,
+        jobs: Mapping[str, Job] = JOBS,
+    ):
+        self.warehouse, self.timetable = clock.warehouse, Timetable(clock.warehouse)
+        self.errors: dict[str, str] = {}
+        self._folder, self._registry, self._clock, self._jobs = folder, registry, clock, jobs
+        self._every, self._max_age, self._max_bytes = every, max_age, max_bytes
+        self._queries: dict[str, StreamingQuery] = {}
+        self._follower, self._followed_to = WarehouseFollower(self.warehouse), None
+        prepare_tables(self.warehouse)
+
+    def start(self) -> None:
+        """Start all ingests and the ticker."""
+        for name in (*self._jobs, TICKER):
+            self.restart(name)
+
+    def restart(self, name: str) -> StreamingQuery:
+        """Start one ingest or the ticker from where it stopped, without disturbing the others."""
+        if query := self._queries.pop(name, None):
+            query.stop()
+        self.errors.pop(name, None)
+        landed = partial(read_landed, self.warehouse.spark, self._folder, "feed_replies")
+        if name == TICKER:
+            stream, step = with_pulse(landed().select("feed", "batch_id", "fetched_at")), self._keep_time
+        else:
+            stream, step = landed(self._max_bytes).select("feed", "batch_id", *file_columns()), partial(self._ingest, name)
+        self._queries[name] = start(stream, f"service-{name}", self.warehouse, self._watched(name, step), self._every)
+        return self._queries[name]
+
+    def keep_running(self, retry_seconds: float) -> None:
+        """Start everything and, until it is stopped, restart whatever has failed at this interval."""
+        self.start()
+        while self._queries:
+            time.sleep(retry_seconds)
+            self._note_failures()
+            for name in self.errors.keys() & self._queries.keys():
+                self.restart(name)
+
+    def stop(self) -> None:
+        while self._queries:
+            self._queries.popitem()[1].stop()
+
+    def run_once(self, *names: str) -> None:
+        """For a service without an interval: run some queries to their end; by default the ingests, then the ticker."""
+        for together in [names] if names else [self._jobs, [TICKER]]:
+            for query in [self.restart(name) for name in together]:
+                with suppress(StreamingQueryException):
+                    query.awaitTermination()
+            self._note_failures()
+
+    def raise_errors(self) -> None:
+        """For callers to whom any failure is fatal."""
+        if self.errors:
+            raise RuntimeError("; ".join(f"{name} failed with {error}" for name, error in self.errors.items()))
+
+    def _ingest(self, name: str, replies: DataFrame) -> None:
+        def ingest(polls: DataFrame) -> None:
+            for own, edition in by_edition(polls, self._registry):
+                self._jobs[name](own, edition, self.warehouse, True)
+
+        arrived = checkpointed(contents_of(replies))
+        Intake(self._folder, self.warehouse, f"service-{name}", [name]).take_in(arrived, ingest)
+        if name in SERVICE_FEEDS:
+            self.timetable.record_finishings(name, arrived, self._clock.now())
+
+    def _keep_time(self, replies: DataFrame) -> None:
         if not replies.isEmpty():
-            for polls, edition in by_edition(replies, registry):
-                ingest_all(polls, edition, warehouse)
-        clock.advance(replies, label)
-
-    return start(with_pulse(read_landed(warehouse.spark, folder, "feed_replies")), "service", warehouse, step, every)
-
-
-def _beat(warehouse: Warehouse, tick_at: float) -> None:
-    """The ingest jobs are alive at a tick even if nothing has landed for them."""
-    for service in SERVICE_FEEDS:
-        warehouse.record_run(service, tick_at=tick_at)
+            self.timetable.record_landings(replies, self._clock.landing_time())
+        self._note_failures()
+        if not (ticks := self._clock.due_ticks(last_tick(self.warehouse.table("unified_yields")))):
+            return
+        try:
+            self._refresh(ticks)
+        except Exception as error:
+            self._fail(REFRESH, error)
+        self.timetable.report(ticks, self._follower.batches(), dict(self.errors), self._max_age)
+        # An ingest that is not down is alive at a tick, even if nothing has landed for it.
+        for service in SERVICE_FEEDS.keys() - self.errors.keys():
+            self.warehouse.record_run(service, tick_at=ticks[-1])
+
+    def _refresh(self, ticks: range) -> None:
+        """Append the run of each tick, from the polls that were finished by then."""
+        # What the follower carries is the state after its last tick, which is of no use for making up earlier ones.
+        if self._followed_to is not None and ticks.start <= self._followed_to:
+            self._follower = WarehouseFollower(self.warehouse)
+        self._followed_to = ticks[-1]
+        facts, polls = self._follower.step(), broadcast_if_small(self.timetable.polls())
+        timed = (with_service(*table).join(polls, POLL, "left") for table in facts.by_name().items())
+        known = Facts(*(rows.withColumn("since", first_tick_from(stored_at(), ticks)) for rows in timed))
+        runs = unified.pack(unified.unify(current_facts_by_period(known, range(len(ticks))), by=["period"]))
+        runs = runs.withColumn("inserted_at", tick_time(F.col("period"), ticks))
+        append_ticks(self.warehouse.table("unified_yields"), runs, ticks)
+        self.errors.pop(REFRESH, None)
+        self.warehouse.record_run(REFRESH, tick_at=ticks[-1])
+
+    def _watched(self, name: str, step: Callable[[DataFrame], None]) -> Callable[[DataFrame, str], None]:
+        def store(rows: DataFrame, _: str) -> None:
+            try:
+                step(rows)
+            except Exception as error:
+                self._fail(name, error)
+                raise
+
+        return store
+
+    def _note_failures(self) -> None:
+        """Catch up on queries that have ended outside their step, as when their source or their progress is broken."""
+        for name, query in list(self._queries.items()):
+            if name not in self.errors and (error := query.exception()):
+                self._fail(name, error)
+
+    def _fail(self, name: str, error: Exception) -> None:
+        self.errors[name] = f"{type(error).__name__}: {error}"
+        log.error("The %s job has failed; the others go on.", name, exc_info=error)
+        self.warehouse.record_run(name, error=self.errors[name])
 
 
 def scheduled_unified_runs(
@@ -122,15 +184,19 @@ def scheduled_unified_runs(
     idle: timedelta = timedelta(hours=3),
 ) -> DataFrame:
     """Replay the landed polls through the service on top of the history, let it ``idle``, and list all its runs."""
-    clock = ReplayedClock(warehouse or Warehouse.fresh(spark), interval)
-    registry = read_table(spark, data_dir, "asset_registry")
-    prepare_tables(clock.warehouse)
-    import_batches(clock.warehouse, read_facts(spark, data_dir).by_name())
-
-    def stream(folder: str, _: Warehouse, every: str | None) -> StreamingQuery:
-        return service_stream(folder, registry, clock, every)
-
-    replay_table(data_dir, "feed_replies", "batch_id", stream, clock.warehouse)
-    clock.run_on(idle)
-    runs = clock.warehouse.read("unified_yields").withColumnRenamed("inserted_at", "tick_at")
+    warehouse = warehouse or Warehouse.fresh(spark)
+    replies, registry = (read_table(spark, data_dir, name) for name in ("feed_replies", "asset_registry"))
+    clock = ReplayedClock(warehouse, interval)
+    service = Service(landing_folder(warehouse, "feed_replies"), registry, clock, every=None)
+    import_batches(warehouse, read_facts(spark, data_dir).by_name())
+
+    def run_once(*names: str) -> None:
+        service.run_once(*names)
+        service.raise_errors()
+
+    replay({"feed_replies": replies}, "batch_id", run_once, warehouse)
+    if (last_landing := service.timetable.landing_span()[1]) is not None:
+        clock.move_to(last_landing + int(idle.total_seconds()) + 1)
+        run_once(TICKER)
+    runs = warehouse.read("unified_yields").withColumnRenamed("inserted_at", "tick_at")
     return unified.unpack(runs, "tick_at").drop("row_id")

@@ -1,38 +1,38 @@
 """Refreshing the unified table by the clock, without going through the history again.
 
 Between refreshes only the rows that can still matter are kept: the newest row of each site asset and
-staking symbol, and for the snapshot tables the stamp of each batch in each place where it is stored. The
-latest batch is then fetched from just its own places. A late row can make any earlier batch the latest.
+staking symbol, and the stamp of each batch in each place where it is stored. The latest batch of a snapshot
+table is then fetched from just its own places. A late row can make any earlier batch the latest.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping
-from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldloom import schemas
+from yieldloom.functions.names import folded
 from yieldloom.operators.frames import union_all
 from yieldloom.operators.latest import RECENCY, STAMP, newest_per_name
 from yieldloom.plans import unified
 from yieldloom.plans.current import rows_with_price, rows_with_yield
 from yieldloom.schemas import AMOUNT, LONG, TEXT, TIME
+from yieldloom.sources.changelog import ChangeLog
 from yieldloom.sources.facts import FACT_TABLES, Facts, name_column
 from yieldloom.sources.inputs import read_facts
+from yieldloom.sources.landing import read_files
 from yieldloom.sources.scratch import checkpointed
-from yieldloom.sources.tables import RevisableTable
 from yieldloom.sources.warehouse import Warehouse, finished_only
 from yieldloom.streaming.replay import landing_folder, replay
-from yieldloom.streaming.runner import HOURLY, pulse, read_landed, start, with_pulse
+from yieldloom.streaming.runner import HOURLY, increment_number, pulse, read_landed, start, with_pulse
 
 SNAPSHOT_TABLES = ("asset_yields", "asset_prices", "pool_metrics")
 STATE = schemas.layout(
     fact_table=TEXT,
     name=TEXT,
     place=TEXT,
+    run=TEXT,
     row_id=LONG,
     batch_id=LONG,
     created_at=TIME,
@@ -45,97 +45,118 @@ STATE = schemas.layout(
 
 
 def _candidates(facts: Facts) -> DataFrame:
-    """All five tables in the layout of the state. Rows of the snapshot tables name their ``place``."""
+    """All five tables in the layout of the state: rows with a ``name``, and stamps with their ``place`` and ``run``."""
     site, staking = rows_with_yield(facts.site_metrics), rows_with_price(facts.staking_assets)
-    tables = {
-        "site_metrics": site.select(F.col("asset").alias("name"), *RECENCY, "apy", "apy_base", "apy_reward", "tvl"),
-        "staking_assets": staking.select(F.col("symbol").alias("name"), *RECENCY, "price"),
-        **{table: getattr(facts, table).select("place", *STAMP) for table in SNAPSHOT_TABLES},
-    }
-    return union_all(rows.withColumn("fact_table", F.lit(table)) for table, rows in tables.items())
+    tables = [
+        ("site_metrics", site.select(F.col("asset").alias("name"), *RECENCY, "apy", "apy_base", "apy_reward", "tvl")),
+        ("staking_assets", staking.select(F.col("symbol").alias("name"), *RECENCY, "price")),
+        *((table, rows.select("place", "run", *STAMP)) for table, rows in facts.by_name().items()),
+    ]
+    return union_all(rows.withColumn("fact_table", F.lit(table)) for table, rows in tables)
 
 
 def _condensed(candidates: DataFrame) -> DataFrame:
     """The candidates that can still matter. The rows of an increment that is repeated after a stop collapse."""
-    is_snapshot = F.col("fact_table").isin(*SNAPSHOT_TABLES)
-    batches = candidates.where(is_snapshot).groupBy("fact_table", "place", "batch_id")
-    named = newest_per_name(candidates.where(~is_snapshot), "name", by=["fact_table"]).distinct()
+    batches = _stamps(candidates).groupBy("fact_table", "place", "run", "batch_id")
+    named = newest_per_name(candidates.where(F.isnull("place")), "name", by=["fact_table"]).distinct()
     return union_all([named, batches.agg(F.max("created_at").alias("created_at"))])
 
 
-def _append_run(
-    warehouse: Warehouse, state: DataFrame, read_places: Callable[[str, list[str]], DataFrame], label: str
-) -> None:
+def _stamps(state: DataFrame) -> DataFrame:
+    return state.where(F.isnotnull("place")).select("fact_table", "place", "run", *STAMP)
+
+
+def _current(state: DataFrame, read_places: Callable[[str, list[str]], DataFrame], also: DataFrame | None = None) -> Facts:
+    """The rows that count by the ``state``, and those of any batches whose stamps are ``also`` given."""
     # One row per batch and place.
     latest = F.max(F.struct(*STAMP)).over(Window.partitionBy("fact_table"))["batch_id"]
-    wanted = state.where(F.isnotnull("place")).withColumn("latest", latest).where("batch_id = latest")
-    located = wanted.groupBy("fact_table", "batch_id").agg(F.collect_set("place"))
+    wanted = _stamps(state).withColumn("latest", latest).where("batch_id = latest").drop("latest")
+    wanted = wanted if also is None else wanted.unionByName(also)
+    located = wanted.groupBy("fact_table").agg(F.collect_set("batch_id"), F.collect_set("place"))
     batches = {row.fact_table: row for row in located.collect()}
 
     def current(table: str) -> DataFrame:
         if table not in SNAPSHOT_TABLES:
-            return state.where(F.col("fact_table") == table).withColumnRenamed("name", name_column(table))
+            named = state.where((F.col("fact_table") == table) & F.isnull("place"))
+            return named.withColumnRenamed("name", name_column(table))
         if table not in batches:
-            return schemas.no_rows(warehouse.spark, schemas.INPUTS[table])
-        _, batch_id, places = batches[table]
-        return read_places(table, places).where(F.col("batch_id") == batch_id)
+            return schemas.no_rows(state.sparkSession, schemas.INPUTS[table])
+        _, batch_ids, places = batches[table]
+        return read_places(table, places).where(F.col("batch_id").isin(batch_ids))
 
-    unified.append_run(warehouse, Facts(*map(current, FACT_TABLES)), label)
+    return Facts(*map(current, FACT_TABLES))
 
 
 def unified_stream(folders: Mapping[str, str], warehouse: Warehouse, every: str | None = HOURLY) -> StreamingQuery:
-    """Append a run of all facts that have reached the tables' ``folders``, at start-up and after every interval."""
-    spark = warehouse.spark
-    state = RevisableTable(spark, warehouse.path("unified_state"), STATE)
+    """Append a run of all facts that have reached the tables' ``folders``, at start-up and after every interval.
 
-    def read_files(table: str, files: list[str]) -> DataFrame:
-        return spark.read.schema(schemas.INPUTS[table]).parquet(*map(unquote, files))
+    An increment writes state only for the names and files that it brings.
+    """
+    spark = warehouse.spark
+    state = ChangeLog(spark, warehouse.path("unified_state"), STATE)
 
     def refresh(arrived: DataFrame, label: str) -> None:
         if not warehouse.table("unified_yields").has(label):
             if not arrived.isEmpty():
-                state.merge(arrived, _condensed)
-            _append_run(warehouse, state.read(), read_files, label)
+                keys = [F.col("fact_table"), folded(F.coalesce("name", "place"))]
+                state.update(arrived, keys, _condensed, increment_number(label))
+            current = _current(state.read(), lambda table, files: read_files(spark, schemas.INPUTS[table], files))
+            unified.append_run(warehouse, current, label)
 
-    streams = (read_landed(spark, folders[table], table) for table in FACT_TABLES)
-    arrivals = _candidates(Facts(*(rows.withColumn("place", F.col("_metadata.file_path")) for rows in streams)))
-    return start(with_pulse(arrivals), "unified", warehouse, refresh, every)
+    origin = {"place": F.col("_metadata.file_path"), "run": F.lit(None).cast("string")}
+    streams = Facts(*(read_landed(spark, folders[table], table).withColumns(origin) for table in FACT_TABLES))
+    return start(with_pulse(_candidates(streams)), "unified", warehouse, refresh, every)
 
 
 class WarehouseFollower:
-    """Appends runs of the warehouse's own facts: committed loads, and of those only the finished polls.
+    """Follows the warehouse's own facts: committed loads, and of those only the finished polls.
 
     The history is read once at the start, and again after a poll was replaced or loads were merged.
-    Every other refresh reads only the loads that have come to count since the one before.
+    Every other step reads only the loads that have come to count since the one before.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._state = self._polls = None
-        self._seen: dict[str, set[str]] = defaultdict(set)
+        self._finished: dict[str, DataFrame] = {}
+        self._seen: set[str] = set()
 
     def refresh(self, label: str) -> None:
         """Append one run under ``label``, unless there is one."""
-        warehouse = self._warehouse
-        if warehouse.table("unified_yields").has(label):
-            return
-        finished = warehouse.finished(FACT_TABLES)
-        polls = checkpointed(union_all(finished.values()))
+        if not self._warehouse.table("unified_yields").has(label):
+            self._catch_up()
+            unified.append_run(self._warehouse, _current(self._state, self._read_loads), label)
+
+    def step(self) -> Facts:
+        """Every row that can have counted at some time since the last step. Only the new ones have their ``run``."""
+        before, fresh = self._catch_up()
+        added = _stamps(self._state).join(before, "place", "left_anti")
+        grown = _stamps(before).join(added, ["fact_table", "batch_id"], "left_semi")
+        carried = _current(before, self._read_loads, also=grown)
+        return Facts(*(union_all([old.drop("run"), new]) for old, new in zip(carried, fresh, strict=True)))
+
+    def batches(self) -> DataFrame:
+        """As of the last step, the stamps of all batches, with their ``fact_table`` and ``run``."""
+        return _stamps(schemas.no_rows(self._warehouse.spark, STATE) if self._state is None else self._state)
+
+    def _catch_up(self) -> tuple[DataFrame, Facts]:
+        """Take the new loads into the state. Return the state that they were added to, and their rows."""
+        warehouse, before, seen = self._warehouse, self._state, self._seen
+        self._finished = warehouse.finished(FACT_TABLES)
+        polls = checkpointed(union_all(self._finished.values()))
         loads = {name: set(warehouse.table(name).loads()) for name in FACT_TABLES}
-        was_merged = any(self._seen[name] - loads[name] for name in FACT_TABLES)
-        if self._state is None or was_merged or not self._polls.subtract(polls).isEmpty():
-            self._state, self._seen = schemas.no_rows(warehouse.spark, STATE), defaultdict(set)
-
-        def read_loads(name: str, chosen: list[str]) -> DataFrame:
-            rows = finished_only(warehouse.table(name).read_loads(chosen), finished[name])
-            return rows.withColumnRenamed("load", "place")
+        was_merged = bool(seen.difference(*loads.values()))
+        if before is None or was_merged or not self._polls.subtract(polls).isEmpty():
+            before, seen = schemas.no_rows(warehouse.spark, STATE), set()
+        fresh = Facts(*(self._read_loads(name, sorted(loads[name] - seen)) for name in FACT_TABLES))
+        state = checkpointed(_condensed(union_all([before, _candidates(fresh)])))
+        counted = {place for (place,) in _stamps(state).select("place").distinct().collect()}
+        self._state, self._polls, self._seen = state, polls, counted
+        return before, fresh
 
-        fresh = Facts(*(read_loads(name, sorted(loads[name] - self._seen[name])) for name in FACT_TABLES))
-        self._state, self._polls = checkpointed(_condensed(union_all([self._state, _candidates(fresh)]))), polls
-        counted = union_all(rows.select(F.lit(name).alias("name"), "place") for name, rows in fresh.by_name().items())
-        for name, load in counted.distinct().collect():
-            self._seen[name].add(load)
-        _append_run(warehouse, self._state, read_loads, label)
+    def _read_loads(self, name: str, loads: list[str]) -> DataFrame:
+        rows = finished_only(self._warehouse.table(name).read_loads(loads), self._finished[name])
+        return rows.withColumnRenamed("load", "place")
 
 
 def follow_warehouse(warehouse: Warehouse, every: str | None = HOURLY) -> StreamingQuery:
@@ -148,6 +169,6 @@ def stream_unified_refresh(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Replay the five fact tables through the refreshing stream and return its last run."""
     warehouse = warehouse or Warehouse.fresh(spark)
     folders = {name: landing_folder(warehouse, name) for name in FACT_TABLES}
-    run_once = partial(unified_stream, folders, warehouse, every=None)
-    replay(read_facts(spark, data_dir).by_name(), "row_id", run_once, warehouse)
+    tables = read_facts(spark, data_dir).by_name()
+    replay(tables, "row_id", lambda: unified_stream(folders, warehouse, every=None).awaitTermination(), warehouse)
     return unified.unpack(warehouse.table("unified_yields").read_last())
