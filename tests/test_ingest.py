@@ -14,6 +14,7 @@ from yieldloom.plans import ingest
 from yieldloom.plans.all_jobs import all_jobs_run, run_all
 from yieldloom.plans.ledger import batch_inventory, last_ledger_hash
 from yieldloom.sources.registry import PRICED_ID_BOUND
+from yieldloom.sources.inputs import read_table
 from yieldloom.sources.warehouse import Warehouse
 
 
@@ -154,6 +155,18 @@ def test_quotes_pass_through_the_price_gate_or_are_set_aside(spark, data_dir, wa
     assert values(warehouse.read("set_aside").where("feed = 'quotes'"), "batch_id", "entry") == sorted(dropped)
 
 
+@pytest.mark.parametrize(("service", "bound"), [("staking", 32), ("yields", 24), ("prices", 32), ("pools", 32)])
+def test_an_ingest_takes_few_spark_jobs_and_fewer_still_with_nothing_new(spark, sample_dir, warehouse, service, bound):
+    landed, listed = (read_table(spark, sample_dir, name) for name in ("feed_replies", "asset_registry"))
+    context, n_jobs = spark.sparkContext, []
+    for group in (f"{service}-first", f"{service}-again"):
+        context.setJobGroup(group, group)
+        ingest.JOBS[service](landed, listed, warehouse, False)
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < n_jobs[1] <= 8 < n_jobs[0] <= bound
+
+
 def unified_after_ingest(data_dir, folder, last_batch=math.inf, waiting_prices=()):
     """The unified rows of the stored history with the facts of the polls up to one appended by hand."""
     landed = by_hand.Replies(data_dir, lambda row: row["batch_id"] <= last_batch)

@@ -21,7 +21,7 @@ from yieldloom.feeds.replies import (
 from yieldloom.functions import documents
 from yieldloom.functions.markets import POOL_STATE, TOKEN_AMOUNTS, with_token_amounts
 from yieldloom.functions.numbers import finite, parse_double, parse_int
-from yieldloom.operators.joins import key_sizes, lookup
+from yieldloom.operators.joins import hot_keys, key_sizes, lookup
 from yieldloom.session import built_once
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import checkpointed
@@ -200,10 +200,13 @@ def pool_rows(pools: DataFrame, positions: DataFrame, aprs: DataFrame) -> DataFr
         .groupBy("batch_id", F.col("request_key").alias("pool_key"))
         .agg(*(F.sum(F.when(F.col("liquidity") > 0, F.col(name))).alias(name) for name in TOKEN_AMOUNTS))
     )
-    place, lower_key = ["request_key", "pos"], ["batch_id", "pool_key"]
+    place, exact_key, lower_key = ["request_key", "pos"], ["batch_id", "pool_id"], ["batch_id", "pool_key"]
     keyed = pools.withColumn("pool_key", F.lower("pool_id"))
-    joined = lookup(keyed, aprs, ["batch_id", "pool_id"], place)
-    joined = lookup(joined, reserves, lower_key, place, sizes=key_sizes(keyed, lower_key))
+    # An id can be hot only if its lower-cased form is.
+    if (hot := hot_keys(key_sizes(keyed, lower_key))) is None:
+        joined = keyed.join(aprs, exact_key, "left").join(reserves, lower_key, "left")
+    else:
+        joined = lookup(lookup(keyed, aprs, exact_key, place), reserves, lower_key, place, sizes=hot)
     looked_up = (*TOKEN_AMOUNTS, "pools_apr", "farming_apr")
     zero_if_absent = {name: finite(F.coalesce(name, F.lit(0.0))) for name in looked_up}
     derived = {

@@ -35,8 +35,8 @@ class Measured:
     def of(cls, rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpointed) -> "Measured":
         """Compute ``rows`` once and now. ``store`` writes a table and returns it as written."""
         size = Observation()
-        weighed = rows.withColumn("_bytes", sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema))
-        totals = (F.count("*").alias("n_rows"), F.coalesce(F.sum("_bytes"), F.lit(0)).alias("n_bytes"))
+        weighed = rows.withColumn("_bytes", F.expr(_bytes_of_fields("", rows.schema)))
+        totals = F.expr("count(*) AS n_rows"), F.expr("coalesce(sum(_bytes), 0) AS n_bytes")
         stored = store(weighed.observe(size, *totals).drop("_bytes"))
         return cls(stored, **size.get)
 
@@ -180,16 +180,20 @@ def match_all(
     return across.join(down, cell, how).where(genuine).drop("_row", "_column", "_height", "_width")
 
 
-def _bytes(value: Column, kind: T.DataType) -> Column:
-    """About the room that a value takes in a row."""
+def _bytes_of_fields(prefix: str, schema: T.StructType) -> str:
+    return " + ".join(_bytes(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType) for field in schema) or "0L"
+
+
+def _bytes(value: str, kind: T.DataType) -> str:
+    """About the room that a value takes in a row. As SQL text, the sum for a whole row is one call to the JVM."""
     match kind:
         case T.StringType() | T.BinaryType():
-            return F.coalesce(F.octet_length(value).cast("long"), F.lit(0)) + 8
+            return f"coalesce(octet_length({value}), 0L) + 8"
         case T.StructType():
-            return sum(_bytes(value[field.name], field.dataType) for field in kind) + F.lit(8)
+            return f"{_bytes_of_fields(f'{value}.', kind)} + 8"
         case T.ArrayType() | T.MapType() | T.VariantType():
-            return _bytes(F.to_json(value), T.StringType())
-    return F.lit(8)
+            return _bytes(f"to_json({value})", T.StringType())
+    return "8L"
 
 
 def _heaviest(sizes: DataFrame, weight: Column, above: int) -> DataFrame:

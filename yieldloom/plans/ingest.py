@@ -124,15 +124,16 @@ def ingest_pools(replies: Replies, warehouse: Warehouse) -> None:
     if (pending := run.pending()) is None:
         return run.finish()
     with _parsed(pending, run.service) as (parsed, unusable):
-        listed, positions = run_together(
+        listed, positions, aprs = run_together(
             warehouse.spark,
             lambda: checkpointed(pools.pool_entries(parsed)),
             lambda: checkpointed(pools.position_entries(parsed).drop("position_id")),
+            lambda: checkpointed(pools.pool_aprs(parsed)),
         )
         sound = pools.sound_entries(listed), pools.position_rows(positions)
         rows, *malformed = run_together(
             warehouse.spark,
-            lambda: checkpointed(pools.pool_rows(*sound, pools.pool_aprs(parsed))),
+            lambda: checkpointed(pools.pool_rows(*sound, aprs)),
             lambda: pools.malformed_entries(parsed, "pools", listed),
             lambda: pools.malformed_entries(parsed, "positions", positions),
         )

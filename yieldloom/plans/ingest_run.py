@@ -22,8 +22,8 @@ from yieldloom.operators.batches import mark_repeats
 from yieldloom.operators.frames import union_all
 from yieldloom.operators.joins import Measured, broadcast_if_small
 from yieldloom.plans.ledger import LEDGERED_TABLES, resume_points
-from yieldloom.session import built_once, run_together
-from yieldloom.sources.tables import label_of
+from yieldloom.session import built_once, run_ahead, run_together
+from yieldloom.sources.tables import Staged, label_of
 from yieldloom.sources.warehouse import FINISHED, Warehouse, week_of_poll
 
 INGEST = "ingest"
@@ -81,16 +81,18 @@ class IngestRun:
         self._replies = landed.replies.where(is_own)
 
         own = landed.polls.selectExpr("batch_id", "created_at", "n_landed", f"{service}.*").where("n_replies > 0")
-        self._plan(self._with_records(own).withColumn("is_whole", F.expr("n_replies >= old.n_replies")), apply_late)
-        if self._totals["changed_runs"]:
-            lacking = self._old_sources().join(self._replies, _REPLY, "left_anti")
-            lacking = Measured.of(lacking.groupBy("batch_id").count())
-            if lacking.n_rows:
-                polls = self._polls.rows.drop("action").join(lacking.rows, "batch_id", "left")
-                self._plan(polls.withColumn("is_whole", F.expr("is_whole AND count IS NULL")).drop("count"), apply_late)
+        ledger = warehouse.table("batch_ledger").loads() if self._is_gated else []
+        self._imports = [load for load in ledger if not label_of(load).startswith(INGEST)]
+        self._is_first = not self._imports and not self._log.partitions()
+        # On an empty store every poll is pending, so decoding need not wait for a summary that is yet to be made.
+        self._takes_all = self._is_first and landed is not replies
+        self._planning = run_ahead(warehouse.spark, partial(self._decide, own, apply_late))
 
     def pending(self) -> DataFrame | None:
         """The service's replies that have to be decoded, or None if there are none."""
+        if self._takes_all:
+            return self._replies
+        self._planning.result()
         first, last, settled = (self._totals[name] for name in ("first", "last", "last_settled"))
         if first is None:
             return None
@@ -108,11 +110,12 @@ class IngestRun:
         outcomes: DataFrame | None = None,
         if_empty: str | None = None,
     ) -> None:
-        """Append the ``facts`` and ``findings`` of the pending polls, then the ledger, and last the poll log.
+        """Commit the ``facts`` and ``findings`` of the pending polls, then the ledger, and last the poll log.
 
         ``outcomes`` gives the polls of a gated service their ``data_hash``, or a ``reason`` to reject them.
         A poll without either gets the reason ``if_empty``; if that is None, it is stored without facts.
         """
+        self._planning.result()
         if self._totals[_LATE_REPLIES]:
             self._report_late_replies()
         if self._totals["first"] is not None or self._totals[LATE]:
@@ -120,18 +123,22 @@ class IngestRun:
             stored = verdicts.where(F.isnull("reason"))
             stamps = stored.select("batch_id", "run", "created_at", iso_text("created_at").alias("fetched_text"))
 
-            def append(name: str) -> None:
-                rows = facts[name].join(stamps, "batch_id")
-                self.warehouse.table(name).append_numbered(rows, INGEST, ["batch_id", *order])
-
-            reported = union_all([self._about_polls(verdicts), *findings])
-            reported = reported.join(verdicts.select("batch_id", "run"), "batch_id")
-            report = partial(self.warehouse.set_aside, self.service, reported)
-            writes = [report, self._record_sources, *(partial(append, name) for name in facts or ())]
-            run_together(self.warehouse.spark, *writes)
-            if self._is_gated:
-                self._enter_in_ledger(stored)
-            self._log.upsert(verdicts, "batch_id", sorted(self._totals["weeks"]))
+            def stage_facts(name: str) -> Staged:
+                table, rows = self.warehouse.table(name), facts[name].join(stamps, "batch_id")
+                return table.stage(table.numbered(rows, INGEST, ["batch_id", *order]), INGEST)
+
+            def report() -> None:
+                reported = union_all([self._about_polls(verdicts), *findings])
+                self.warehouse.set_aside(self.service, reported.join(verdicts.select(FINISHED), "batch_id"))
+
+            def stage_log() -> Staged:
+                weeks = sorted(self._totals["weeks"])
+                return self._log.stage(self._log.upserted(verdicts, "batch_id", weeks), weeks)
+
+            ledger = [partial(self._stage_ledger, stored)] if self._is_gated else []
+            in_order = [*(partial(stage_facts, name) for name in facts or ()), self._stage_sources, *ledger, stage_log]
+            for staged in run_together(self.warehouse.spark, *in_order, report)[:-1]:
+                staged.commit()
         self.warehouse.record_run(self.service)
 
     def _ledger(self, entries: DataFrame) -> DataFrame:
@@ -139,16 +146,23 @@ class IngestRun:
 
     def _with_records(self, polls: DataFrame) -> DataFrame:
         """Add each poll of the log, or of a ledger that was imported, and what is recorded about it as ``old``."""
-        ledger = self.warehouse.table("batch_ledger")
-        imports = [load for load in ledger.loads() if not label_of(load).startswith(INGEST)] if self._is_gated else []
-        if not imports and not self._log.partitions():
+        if self._is_first:
             return polls.withColumn("old", F.lit(None).cast(schemas.layout(schemas.POLL_LOG, row_id=schemas.LONG)))
-        logged = self._log.read()
-        imported = self._ledger(ledger.read_loads(imports)).where(F.isnull("run")).groupBy("batch_id")
+        logged, ledger = self._log.read(), self.warehouse.table("batch_ledger").read_loads(self._imports)
+        imported = self._ledger(ledger).where(F.isnull("run")).groupBy("batch_id")
         entries = imported.agg(F.max_by("data_hash", "row_id").alias("data_hash"), F.max("row_id").alias("row_id"))
         known = union_all([logged, entries.join(logged, "batch_id", "left_anti")])
         return polls.join(known.select("batch_id", F.struct("*").alias("old")), "batch_id", "full")
 
+    def _decide(self, polls: DataFrame, apply_late: bool) -> None:
+        """Plan as if every poll with enough replies were whole, and again if one lacks a reply that it was made from."""
+        self._plan(self._with_records(polls).withColumn("is_whole", F.expr("n_replies >= old.n_replies")), apply_late)
+        if self._totals["changed_runs"]:
+            lacking = Measured.of(self._old_sources().join(self._replies, _REPLY, "left_anti").groupBy("batch_id").count())
+            if lacking.n_rows:
+                polls = self._polls.rows.drop("action").join(lacking.rows, "batch_id", "left")
+                self._plan(polls.withColumn("is_whole", F.expr("is_whole AND count IS NULL")).drop("count"), apply_late)
+
     def _plan(self, polls: DataFrame, apply_late: bool) -> None:
         """Give every poll its action, and note what the later steps need to know about all of them."""
         totals, planned = Observation(), _with_actions(polls, self._is_gated, apply_late, self.new_polls_only)
@@ -160,9 +174,11 @@ class IngestRun:
         used = self._sources.read_loads([load for load in self._sources.loads() if label_of(load) in runs])
         return used.join(self._polls.rows.where(_DIFFERS).select("batch_id", "old.run"), FINISHED, "left_semi")
 
-    def _record_sources(self) -> None:
-        judged = self._replies.join(self._polls_to(_DECODE, _RECHECK, LATE), "batch_id", "left_semi")
-        self._sources.append(judged.selectExpr(*_REPLY, f"'{self.name}' AS run"), self.name)
+    def _stage_sources(self) -> Staged:
+        judged = self._replies
+        if not self._is_first:
+            judged = judged.join(self._polls_to(_DECODE, _RECHECK, LATE), "batch_id", "left_semi")
+        return self._sources.stage(judged.selectExpr(*_REPLY, f"'{self.name}' AS run"), self.name)
 
     def _polls_to(self, *actions: str) -> DataFrame:
         """The polls with one of these actions, ready to be joined."""
@@ -197,12 +213,12 @@ class IngestRun:
         last = resume_points(self._ledger(self.warehouse.read("batch_ledger")).where(F.col("batch_id") < batch_id))
         return next((row.last_hash for row in last.collect()), None)
 
-    def _enter_in_ledger(self, stored: DataFrame) -> None:
+    def _stage_ledger(self, stored: DataFrame) -> Staged:
         """Entries are numbered by their polls, above all imported ones, so a repaired poll keeps its place."""
         entry = {"feed": self.service, **LEDGER_DETAILS.get(self.service, {})}
         row_id = F.col("batch_id") + (self._totals["last_imported_id"] or 0)
         entries = stored.withColumns({"row_id": row_id} | {name: F.lit(value) for name, value in entry.items()})
-        self.warehouse.table("batch_ledger").append(entries, f"{INGEST}-{self.service}")
+        return self.warehouse.table("batch_ledger").stage(entries, f"{INGEST}-{self.service}")
 
     def _report_late_replies(self) -> None:
         """Set aside the replies that a poll was not made from: under its run, so that they go when it is replaced."""

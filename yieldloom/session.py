@@ -1,7 +1,7 @@
 """Spark session set-up, reuse of expressions and concurrent job submission."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache, wraps
 from typing import Any, TypeVar
 
@@ -73,6 +73,14 @@ def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
     return reused
 
 
+def run_ahead(spark: SparkSession, job: Callable[[], Any]) -> Future:
+    """Submit a job whose result is needed only later."""
+    pool = ThreadPoolExecutor(max_workers=1)
+    future = pool.submit(inheritable_thread_target(spark)(job))
+    pool.shutdown(wait=False)
+    return future
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once and return their results in order.
 

@@ -1,7 +1,18 @@
 """Small file operations on any file system that Spark can reach."""
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from yieldloom.session import built_once
+
+
+@built_once
+def _java_class(name: str) -> JavaClass:
+    return getattr(SparkContext.getOrCreate()._jvm, name)
+
 
 class Location:
     """A path on a Hadoop-compatible file system: local, HDFS or an object store."""
@@ -9,9 +20,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._handle = self._path_class(self.path)
-        self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _handle(self) -> JavaObject:
+        return _java_class("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -24,13 +40,12 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to it and sorted."""
-        depth, java = pattern.count("/") + 1, self.spark._jvm
-        matches = self._system.globStatus(self._path_class(self._handle, pattern))
+        depth, matches = pattern.count("/") + 1, self._system.globStatus((self / pattern)._handle)
         if not matches:
             return []
         # Joined in the JVM, any number of paths costs one call.
-        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listing = getattr(java, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        paths = _java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = _java_class("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
     def size(self) -> int:

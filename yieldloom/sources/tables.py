@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from fnmatch import fnmatchcase
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,18 @@ def commit(load: Location) -> None:
     (load / COMMITTED).write_text("")
 
 
+class Staged(NamedTuple):
+    """A load that has been written but does not count yet. Several can be written at once and committed in order."""
+
+    load: Location | None
+    n_rows: int
+
+    def commit(self) -> int:
+        if self.load:
+            commit(self.load)
+        return self.n_rows
+
+
 def label_of(load: str) -> str:
     """The label in the name of a load."""
     return load.split(".")[1]
@@ -164,20 +177,26 @@ class AppendTable(_FolderTable):
 
     def append(self, rows: DataFrame, label: str) -> int:
         """Add ``rows`` and return their number. An empty delivery leaves nothing behind."""
+        return self.stage(rows, label).commit()
+
+    def stage(self, rows: DataFrame, label: str) -> Staged:
+        """The first half of ``append``."""
         load = self.next_load(label)
-        count = write_counted(self._fitted(rows), load.path, **self._write_options)
-        if count:
-            commit(load)
-        else:
-            load.remove()
-        return count
+        if count := write_counted(self._fitted(rows), load.path, **self._write_options):
+            return Staged(load, count)
+        load.remove()
+        return Staged(None, 0)
 
     def append_once(self, rows: DataFrame, label: str) -> int:
         """Add ``rows`` unless this label was written before, which makes a repeated run harmless."""
         return 0 if self.has(label) else self.append(rows, label)
 
     def append_numbered(self, rows: DataFrame, label: str, order: Sequence[str]) -> int:
-        """Add ``rows`` under new row ids that rise in ``order``, which must have no ties.
+        """Add ``rows`` under new row ids that rise in ``order``, which must have no ties."""
+        return self.append(self.numbered(rows, label, order), label)
+
+    def numbered(self, rows: DataFrame, label: str, order: Sequence[str]) -> DataFrame:
+        """``rows`` with the row ids for the next load under a label.
 
         The ids have gaps, so that tasks can number their rows independently. The sort also clusters
         the files, which lets a filter on the leading column skip most of them.
@@ -188,7 +207,7 @@ class AppendTable(_FolderTable):
         recent = self._read(load for load in loads if load >= own)
         last_id = (recent.agg(F.max("row_id")).first()[0] if loads else None) or 0
         row_id = F.monotonically_increasing_id() + (last_id + 1)
-        return self.append(rows.orderBy(*order).withColumn("row_id", row_id), label)
+        return rows.orderBy(*order).withColumn("row_id", row_id)
 
     def new_batches(self, rows: DataFrame, label: str) -> DataFrame:
         """Those of ``rows`` whose ``batch_id`` has not been written under this label."""
@@ -229,6 +248,10 @@ class RevisableTable(_FolderTable):
 
     def replace(self, rows: DataFrame, partitions: Iterable[int] = (0,)) -> None:
         """Make ``rows`` the whole content of their partitions, and empty those of ``partitions`` that get none."""
+        self.stage(rows, partitions).commit()
+
+    def stage(self, rows: DataFrame, partitions: Iterable[int]) -> Staged:
+        """The first half of ``replace``."""
         load = self.next_load("revision")
         for part in partitions:
             (load / f"part={part}").make_folder()
@@ -236,18 +259,21 @@ class RevisableTable(_FolderTable):
             placed = self._fitted(rows).withColumn("part", F.lit(0))
         else:
             placed = self._fitted(rows).withColumn("part", self._partition).hint("rebalance", "part")
-        write_counted(placed, load.path, ["part"])
-        commit(load)
+        return Staged(load, write_counted(placed, load.path, ["part"]))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace each partition that ``rows`` touch by ``combine`` of its stored and its new rows."""
         if touched := self.partitions_of(rows):
             self.replace(combine(self.read(touched).unionByName(self._fitted(rows))), touched)
 
-    def upsert(self, rows: DataFrame, key: str | list[str], touched: Sequence[int] | None = None) -> None:
-        """Add ``rows``, in place of any stored rows with the same ``key``. Their partitions may be given if known."""
-        if touched := touched or self.partitions_of(rows):
-            self.replace(self.read(touched).join(rows, key, "left_anti").unionByName(self._fitted(rows)), touched)
+    def upsert(self, rows: DataFrame, key: str | list[str]) -> None:
+        """Add ``rows``, in place of any stored rows with the same ``key``."""
+        if touched := self.partitions_of(rows):
+            self.replace(self.upserted(rows, key, touched), touched)
+
+    def upserted(self, rows: DataFrame, key: str | list[str], partitions: Iterable[int]) -> DataFrame:
+        """The content that ``upsert`` gives to the partitions of ``rows``."""
+        return self.read(partitions).join(rows, key, "left_anti").unionByName(self._fitted(rows))
 
     def superseded(self) -> list[str]:
         """Paths of the loads that no longer hold a current partition, for a retention policy to expire."""
