@@ -1,6 +1,7 @@
 """Main-text extraction. All pages and hosts here are made up for the tests."""
 
 import html
+import random
 import re
 from functools import cache
 
@@ -12,7 +13,8 @@ from tests.helpers import records, values
 from tests.llm.corpus import prose, stored
 from yieldloom.llm.alignment import common_subsequence
 from yieldloom.llm.html_lines import text_lines
-from yieldloom.llm.page_diff import article_lines, extract_main_text, template_lines
+from yieldloom.llm.page_diff import extract_main_text
+from yieldloom.llm.page_story import compare, judge
 from yieldloom.llm.queries import page_texts
 
 
@@ -31,9 +33,8 @@ def unmarked(lines):
 
 def main_text(page, *partners):
     lines = text_lines(page)
-    aligned = (common_subsequence([n.text for n in lines], [n.text for n in text_lines(other)]) for other in partners)
-    overlaps = [{own for own, _ in pairs} for pairs in aligned if pairs]
-    return [line.text for line in article_lines(lines, template_lines(lines, overlaps))]
+    overlaps = [compare(lines, text_lines(other))[0] for other in partners]
+    return [lines[number].text for number in judge(lines, overlaps).kept]
 
 
 def pages(spark, rows):
@@ -124,6 +125,55 @@ def test_unmarked_comments_and_link_lists_stay_outside_the_main_column(heading,
     assert main_text(page(1), page(2)) == ["Title 1", *story(1)]
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("n_partners", [0, 2])
+def test_no_word_of_a_name_deletes_a_part_of_the_story(wrapper, n_partners):
+    def page(seed):
+        a, b, c = story(seed)
+        return f"""<main><{wrapper}><header><h1>Title {seed}</h1><p>An opening, number {seed}.</p></header>
+            <div class="recipe-cookies"><p>{a}<p>{b}</div><h2><a href="#more">Linked {seed}</a></h2><p>{c}
+            <pre><code>x = {seed} <span class="hljs-comment"># why</span> <i class="token comment">so</i></code></pre>
+            <section id="binary-search"><p>Halve {seed}</section><section id="related-work"><p>Others {seed}</section>
+            <p>The end of {seed}.</p><div class="kommentare"><p>{prose(seed + 9, 300)}</div></{wrapper}></main>"""
+
+    a, b, c = story(1)
+    expected = ["Title 1", "An opening, number 1.", a, b, "Linked 1", c, "x = 1 # why so", "Halve 1", "Others 1"]
+    assert main_text(*map(page, range(1, n_partners + 2))) == [*expected, "The end of 1."]
+
+
+@pytest.mark.parametrize("n_partners", [0, 2])
+@pytest.mark.parametrize(("n_words", "separator"), [(10, " "), (90, " "), (3_000, " "), (3_000, "\n")])
+def test_a_story_survives_an_opening_of_any_length(n_words, separator, n_partners):
+    def lines(seed):
+        return prose(-seed - 50, n_words).replace("\n", separator).split("\n"), story(seed)
+
+    def page(seed):
+        opening, body = map(paragraphs, lines(seed))
+        return f"<div class='a'><h1>Title {seed}</h1>{opening}</div><div class='b'>{body}</div>"
+
+    assert main_text(*map(page, range(1, n_partners + 2))) == ["Title 1", *lines(1)[0], *lines(1)[1]]
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_random_unmarked_templates_agree_with_a_brute_force_differencer(seed):
+    draw = random.Random(seed)
+    slots = [draw.choice(["fixed", "changing", "links"]) for _ in range(draw.randint(2, 7))]
+    slots.insert(draw.randrange(len(slots)), "story")
+
+    def site(page):
+        fills = {"story": lambda n: story(page), "fixed": lambda n: [prose(n + 900, 40)[:150].replace("\n", " ") + "!"]}
+        return [fills.get(kind, lambda n: [f"Offer {n} of page {page}"])(n) for n, kind in enumerate(slots)]
+
+    def markup(boxes):
+        shapes = {"links": "<ul><li><a href='/'>{}</a></ul>", "story": "<p>{}</p>"}
+        filled = ("".join(map(shapes.get(kind, "{}").format, box)) for kind, box in zip(slots, boxes, strict=True))
+        return "".join(f"<div>{box}</div>" for box in filled)
+
+    own, *others = [site(seed * 10 + page) for page in range(draw.randint(2, 5))]
+    differing = [[line for line in box if all(line not in other[n] for other in others)] for n, box in enumerate(own)]
+    assert main_text(markup(own), *map(markup, others)) == max(differing, key=lambda box: len("".join(box)))
+
+
 def test_a_hot_host_over_several_ranges_and_odd_rows(spark):
     rows = [(n, f"https://Hot.example/{n * 7 % 900:03d}#top", unmarked(story(n))) for n in range(900)]
     expected = [(n, "\n".join(story(n)), min(3, n * 7 % 900, 899 - n * 7 % 900) + 3) for n in range(900)]
@@ -156,3 +206,11 @@ def test_every_sample_page_gives_the_blocks_of_its_article(spark, sample_dir):
     expected = {row["page_id"]: article(row["html"]) for row in stored(sample_dir, "pages")}
     assert {row["page_id"]: row["text"] for row in rows} == expected
     assert all(row["n_chars"] == len(row["text"]) for row in rows) and any(row["n_shared_lines"] for row in rows)
+    assert not any(row["n_marked_lines"] for row in rows if row["n_partners"])
+
+    def stripped(page):
+        return re.sub(r' class="\w+"', "", re.sub(r"(</?)(?:article|aside|footer|header|nav)\b", r"\1div", page))
+
+    plain = [(row["page_id"], row["url"], stripped(row["html"])) for row in stored(sample_dir, "pages")]
+    partnered = records(extract_main_text(pages(spark, plain), use_markup=False).where("n_partners > 0"))
+    assert sum(row["text"] == expected[row["page_id"]] for row in partnered) >= 0.99 * len(partnered) > 200

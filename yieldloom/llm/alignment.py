@@ -1,6 +1,7 @@
 """Longest common subsequences in linear space (Hirschberg, 1975)."""
 
 from collections.abc import Hashable, Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -32,8 +33,18 @@ def _align(left: list[tuple], right: list[tuple]) -> list[tuple[int, int]]:
 
 
 def _lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``ours`` with each beginning of ``theirs``."""
-    row = np.zeros(len(theirs) + 1, np.int32)
-    for item in ours:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (theirs == item)))
-    return row
+    """The length of the longest common subsequence of ``ours`` with each beginning of ``theirs``.
+
+    A whole row of the usual table is one integer, with a zero bit wherever the length rises (Hyyrö, 2004).
+    """
+
+    @lru_cache(maxsize=256)
+    def places_of(item: int) -> int:
+        return int.from_bytes(np.packbits(theirs == item, bitorder="little").tobytes(), "little")
+
+    row = ones = (1 << len(theirs)) - 1
+    for item in ours.tolist():
+        matches = row & places_of(item)
+        row = ((row + matches) | (row - matches)) & ones
+    rises = np.frombuffer((row ^ ones).to_bytes(len(theirs) // 8 + 1, "little"), np.uint8)
+    return np.append(0, np.cumsum(np.unpackbits(rises, count=len(theirs), bitorder="little"), dtype=np.int64))

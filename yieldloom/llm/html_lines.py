@@ -5,6 +5,7 @@ from collections import Counter
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 # Element names from the HTML standard, by how they are laid out or parsed.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -13,6 +14,8 @@ BLOCKS = HEADINGS | frozenset(
     "footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
+# The blocks that divide a page into areas, unlike the paragraphs, lists and figures within one.
+BOXES = frozenset("article aside body center details dialog div fieldset footer form header main nav section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNRENDERED = frozenset("iframe noembed noframes noscript script style template textarea title".split())
 # A start tag of each group ends an open element of the same group.
@@ -20,11 +23,21 @@ SIBLINGS = {"li": "li", "dd": "dt", "dt": "dt", "td": "td", "th": "td", "tr": "t
 
 # Elements, ARIA roles and words of class names that mark a part of the page as no part of its article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies search share sidebar social sponsor sponsored subscribe".split()
+COMMENT_WORDS = frozenset(
+    "comentario comentarios comment commentaire commentaires commenti comments kommentar kommentare reacties replies".split()
 )
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related search share sidebar social sponsor sponsored subscribe".split()
+)
+# Words that only say what shape such a part has and where it stands.
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons container content entry form icons inline inner item left "
+    "links list main page panel post posts primary reader right secondary section site slot text top user widget wrap "
+    "wrapper".split()
+)
+SENTENCE_ENDS = tuple(".!?…。！？")
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?"""
@@ -42,30 +55,45 @@ _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 class Line(NamedTuple):
     """One block's text.
 
-    Lines have the same ``slot`` if the same tags and classes lead to them. ``depth`` counts the elements
-    around a line, and ``shared_depth`` those that also enclose the line before. ``article`` numbers the
-    enclosing article element and ``furniture`` the enclosing menu, advert or the like; 0 means none.
+    ``path`` is a checksum of the tags that lead to it, and means the same on every page. Within a page, lines
+    have the same ``slot`` if their classes agree as well. ``box`` numbers the nearest area around a line,
+    ``depth`` counts the elements down to that one, and ``shared_depth`` those that also enclose the line before.
+
+    The last four fields are what the markup claims. ``article`` numbers the enclosing article element and
+    ``furniture`` the enclosing menu, advert or the like; 0 means none. A line ``is_suspect`` if a name around
+    it has a word of furniture among others, which alone proves nothing.
     """
 
     text: str
+    path: int
     slot: int
+    box: int
     depth: int
     shared_depth: int
-    article: int
-    furniture: int
-    in_main: bool
+    is_heading: bool
     is_headline: bool
     is_link: bool
+    article: int = 0
+    furniture: int = 0
+    in_main: bool = False
+    is_suspect: bool = False
+
+    def unmarked(self) -> "Line":
+        return self._replace(**self._field_defaults)
 
 
 class _Element(NamedTuple):
     tag: str = ""
     block: str = ""
     block_depth: int = 0
+    path: int = 0
     slot: int = 0
+    box: int = 0
+    box_depth: int = 0
     article: int = 0
     furniture: int = 0
     in_main: bool = False
+    is_suspect: bool = False
     in_header: bool = False
     in_link: bool = False
 
@@ -73,6 +101,7 @@ class _Element(NamedTuple):
 class _Hints(NamedTuple):
     classes: str
     is_furniture: bool
+    is_suspect: bool
     is_header: bool
     is_article: bool
     is_main: bool
@@ -123,7 +152,9 @@ class _Reader:
         if tag in SIBLINGS and SIBLINGS[tag] == SIBLINGS.get(sibling):
             self.close(sibling)
 
-        parent, hints, is_block = self._stack[-1], _hints(tag, attributes), tag in BLOCKS
+        # Within code, class names are those of a syntax highlighter.
+        hints = _hints(tag, "" if self._open["pre"] or self._open["code"] else attributes)
+        parent, is_block = self._stack[-1], tag in BLOCKS
         self._n_elements += 1
         # By the standard, an article within an article is a comment on it.
         is_comment = tag == "article" and self._open["article"]
@@ -135,10 +166,14 @@ class _Reader:
                 tag,
                 block=tag if is_block else parent.block,
                 block_depth=len(self._stack) if is_block else parent.block_depth,
+                path=crc32(tag.encode(), parent.path) if is_block else parent.path,
                 slot=self._slots.setdefault(path, self._n_elements) if is_block else parent.slot,
+                box=self._n_elements if tag in BOXES else parent.box,
+                box_depth=len(self._stack) if tag in BOXES else parent.box_depth,
                 article=parent.article or self._n_elements * hints.is_article,
                 furniture=self._n_elements if hints.is_furniture or is_comment or is_masthead else inherited,
                 in_main=parent.in_main or hints.is_main,
+                is_suspect=(parent.is_suspect or (is_block and hints.is_suspect)) and not hints.is_main,
                 in_header=parent.in_header or hints.is_header,
                 in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
             )
@@ -166,11 +201,13 @@ class _Reader:
         text = " ".join("".join(text for text, _ in parts).split())
         unlinked = sum(len(text.strip(" \t\r\n|·•›»/,-")) for text, own in parts if not own.in_link)
         is_link = unlinked < len(text) / 4 and any(own.in_link for own in visible)
-        # Of an article's own header only the headings belong to its text.
-        furniture = -1 if element.in_header and element.block not in HEADINGS else element.furniture
-        where = element.slot, element.block_depth, self._shared_depth, element.article, furniture, element.in_main
-        repeats_title = element.block in HEADINGS and 2 * len(text) > len(self.title) and text in self.title
-        self.lines.append(Line(text, *where, element.block == "h1" or repeats_title, is_link))
+        is_heading = element.block in HEADINGS
+        repeats_title = is_heading and 2 * len(text) > len(self.title) and text in self.title
+        # Of an article's own header, the headings and sentences belong to its text, but not a byline or a date.
+        is_byline = element.in_header and not (is_heading or text.rstrip("\"'’”»)").endswith(SENTENCE_ENDS))
+        where = element.path, element.slot, element.box, element.box_depth, self._shared_depth
+        marks = element.article, -1 if is_byline else element.furniture, element.in_main, element.is_suspect
+        self.lines.append(Line(text, *where, is_heading, element.block == "h1" or repeats_title, is_link, *marks))
         self._shared_depth = element.block_depth
 
 
@@ -182,14 +219,18 @@ def _decoded(text: str) -> str:
 def _hints(tag: str, attributes: str) -> _Hints:
     """What an element's name and attributes say about its purpose."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    # The id of a heading is usually made from its words, and the classes of the page describe all of it.
-    words = set() if tag in HEADINGS or tag in ("html", "body", "main") else set(re.findall("[a-z]+", names))
+    # The id of a section is usually made from its heading, and the classes of the page describe all of it.
+    is_anchor = tag == "section" and values.get("id") not in COMMENT_WORDS
+    sources = () if tag in HEADINGS or tag in ("html", "body", "main") else ("class", "role", "id")[: 3 - is_anchor]
+    listed = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(source, "") for source in sources))
+    names = [set(re.findall("[a-z]+", name)) for name in listed.split()]
+    telling, words = [name for name in names if name & FURNITURE_WORDS], set().union(*names)
     style = values.get("style", "").replace(" ", "")
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
     return _Hints(
         classes=values.get("class", ""),
-        is_furniture=tag in FURNITURE_TAGS or is_hidden or not words.isdisjoint(FURNITURE_WORDS),
+        is_furniture=tag in FURNITURE_TAGS or is_hidden or any(name - LAYOUT_WORDS <= FURNITURE_WORDS for name in telling),
+        is_suspect=bool(telling),
         is_header=tag == "header" or ("header" in words and words.isdisjoint(("article", "entry", "post"))),
         is_article=tag == "article" or values.get("role") == "article",
         is_main=tag == "main" or values.get("role") == "main",

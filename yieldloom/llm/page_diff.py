@@ -1,8 +1,7 @@
 """The main text of web pages, by differencing each page with those at the nearest URLs of its host.
 
-Pages with similar paths are built from the same template. The lines that two of them have in common,
-in the same order, are that template, in any language and whatever its markup. What varies from page to
-page without being the article, such as comments, cannot show in a difference and goes by its markup.
+Pages with similar paths are built from the same template. The lines and the slots that two of them have in
+common, in the same order, are that template, in any language and whatever its markup; see ``page_story``.
 
 Pages are shuffled once, as lines of text, into even ranges of URLs; a large host fills many ranges.
 The ranges overlap a little, so every page finds the same neighbours wherever the cuts fall.
@@ -10,7 +9,7 @@ The ranges overlap a little, so every page finds the same neighbours wherever th
 
 import json
 from bisect import bisect_left, bisect_right
-from collections import Counter, deque
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import islice
@@ -20,44 +19,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from yieldloom.llm.alignment import common_subsequence
 from yieldloom.llm.html_lines import Line, text_lines
+from yieldloom.llm.page_story import Overlap, compare, judge
 from yieldloom.llm.tasks import map_batches, text_slices
 from yieldloom.session import shuffle_partitions
 
 _PAGE = {"page_id": pa.int64(), "url": pa.string()}
-EXTRACTED = pa.schema(_PAGE | {"text": pa.string(), "n_partners": pa.int32(), "n_shared_lines": pa.int32()})
+COUNTS = ("n_partners", "n_shared_lines", "n_slot_lines", "n_marked_lines")
+EXTRACTED = pa.schema(_PAGE | {"text": pa.string()} | dict.fromkeys(COUNTS, pa.int32()))
 _ROUTED = pa.schema(_PAGE | {"key": pa.binary(), "lines": pa.binary(), "range": pa.int32(), "is_own": pa.bool_()})
 
 # The host and the path with its query, by the generic syntax of RFC 3986. The scheme may be absent.
 _URL = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _KEYS_PER_RANGE = 200
 _ROWS_PER_BATCH = 256
-# Marked articles often share a stock line by chance, so it takes this many partners to delete one there.
-_ARTICLE_QUORUM = 3
-# A headline with more text than this beside it stands in its story, and not merely above a summary and a byline.
-_STORY_CHARS = 400
 
 
 @dataclass
 class _Page:
-    """A page in URL order. ``overlaps`` has, per partner so far, the numbers of the lines in common."""
+    """A page in URL order. ``overlaps`` has, per partner so far, what the two have in common."""
 
     row: dict
     host: bytes
     lines: list[Line]
-    overlaps: list[set[int]] = field(default_factory=list)
+    overlaps: list[Overlap] = field(default_factory=list)
 
 
-def extract_main_text(pages: DataFrame, neighbours: int = 3) -> DataFrame:
+def extract_main_text(pages: DataFrame, neighbours: int = 3, use_markup: bool = True) -> DataFrame:
     """Each page's ``page_id`` and ``url``, and as ``text`` the blocks of its article, joined by line feeds.
 
     A page is compared with so many ``neighbours`` on either side in the order of its host's paths; equal
-    URLs are ordered by id. ``n_partners`` of them had a line in common with it, and ``n_shared_lines``
-    were deleted for that. A page that is alone on its host or has no URL is judged by its markup only.
-
-    Null and empty ``html`` give an empty text. Copies of a page do not erase each other. Every row is
-    returned, also if it is repeated or has no id, and other columns are ignored.
+    URLs are ordered by id. ``n_partners`` of them had something in common with it. ``n_shared_lines`` were
+    deleted for their words and ``n_slot_lines`` for their slots, which left ``n_marked_lines`` to the markup.
+    A page that is alone on its host or has no URL has only that to go by. Without ``use_markup``, semantic tags,
+    roles and class names are not believed.
+
+    Null and empty ``html`` give an empty text, and an empty table stays empty. Copies of a page do not erase
+    each other. Every row is returned, also if it is repeated or has no id, and other columns are ignored. Pages
+    of any length are read whole; aligning two costs a bit for each pair of lines that they share out of order.
     """
     spark = pages.sparkSession
     url = F.col("url").cast("string")
@@ -65,86 +64,12 @@ def extract_main_text(pages: DataFrame, neighbours: int = 3) -> DataFrame:
         F.col("page_id").cast("long"), url, _sort_key(url).alias("key"), F.col("html").cast("string").alias("text")
     )
     marks = spark.sparkContext.broadcast(_range_marks(keyed, shuffle_partitions(spark) * _KEYS_PER_RANGE))
-    routed = map_batches(keyed, lambda batches: _batched(_route(batches, marks.value, neighbours)), _ROUTED)
+    routed = map_batches(keyed, lambda rows: _batched(_route(rows, marks.value, neighbours, use_markup)), _ROUTED)
     n_ranges = len(marks.value) // _KEYS_PER_RANGE + 1
     ordered = routed.repartitionById(n_ranges, "range").sortWithinPartitions("key", "lines")
     return map_batches(ordered, lambda batches: _batched(_extract(_with_overlaps(batches, neighbours))), EXTRACTED)
 
 
-def template_lines(lines: list[Line], overlaps: list[set[int]]) -> set[int]:
-    """The numbers of the lines that a page's ``overlaps`` with its partners show to be template.
-
-    A partner that has most of what the others lack is a copy of the page and proves nothing. One true
-    partner is enough to condemn a line, except among the page's own text, where all must agree. Partners
-    that agree on nothing around a marked article have no template in common, and leave its body alone.
-    """
-    if not overlaps:
-        return set()
-
-    def size(numbers: set[int]) -> int:
-        return sum(len(lines[number].text) for number in numbers)
-
-    common = set.intersection(*overlaps)
-    content = {number for number, line in enumerate(lines) if not line.furniture}
-    varying = content - common
-    partners = [overlap for overlap in overlaps if 2 * size(overlap & varying) <= size(varying)] or [common]
-    by_any, by_all = set.union(*partners), set.intersection(*partners)
-
-    own_slots = {lines[number].slot for number in content - by_any}
-    if not own_slots:
-        return by_any - content
-    in_article = {number for number in content if lines[number].article}
-    among_own = {number for number in content if lines[number].slot in own_slots}
-    article_body = in_article & among_own or in_article
-    is_copied = 2 * size(by_all & article_body) > size(article_body)
-    is_chance = len(partners) < _ARTICLE_QUORUM or (by_all <= in_article and len(in_article) < len(lines))
-    spared = article_body if is_copied or is_chance else set()
-    headlines = {number for number in in_article if lines[number].is_headline}
-    return (by_all - spared - headlines) | (by_any - in_article - among_own)
-
-
-def article_lines(lines: list[Line], template: set[int]) -> list[Line]:
-    """What is left of a page without its ``template``, its furniture, its lists of links and its side columns."""
-    left = [number for number, line in enumerate(lines) if number not in template and not line.furniture]
-    prose_slots = {lines[n].slot for n in left if lines[n].is_headline or not lines[n].is_link}
-    left = [n for n in left if lines[n].slot in prose_slots]
-    left = [n for n in left if lines[n].in_main] or left
-
-    sizes = Counter()
-    for number in left:
-        sizes[lines[number].article] += len(lines[number].text)
-    headed = {lines[n].article for n in left if lines[n].is_headline}
-    # Text outside any article element competes as number 0, so a mere teaser cannot displace an unmarked story.
-    chosen = max(headed - {0} or sizes, key=lambda article: (sizes[article], -article), default=0)
-    if not chosen and len(sizes) == 2 and not headed:
-        chosen = max(sizes)
-    left = [n for n in left if lines[n].article == chosen]
-    return [lines[n] for n in (left if chosen or not left else _main_column(lines, left))]
-
-
-def _main_column(lines: list[Line], left: list[int]) -> list[int]:
-    """Those of ``left`` in the smallest element around the headline that holds a story or most of the text.
-
-    Without a headline, the longest line and most of the text decide. The element is widened to all lines
-    of the same slots, as an article may go on in a sibling.
-    """
-    sizes = {number: len(lines[number].text) for number in left}
-    first = last = next((n for n in left if lines[n].is_headline), max(left, key=sizes.get))
-    anchor, held, half = lines[first], sizes[first], sum(sizes.values()) / 2
-    depth, enough = anchor.depth, min(half, held + _STORY_CHARS) if anchor.is_headline else half
-    while depth > 0 and (depth == anchor.depth or held <= enough):
-        depth -= 1
-        while first > 0 and lines[first].shared_depth >= depth:
-            first -= 1
-            held += sizes.get(first, 0)
-        while last + 1 < len(lines) and lines[last + 1].shared_depth >= depth:
-            last += 1
-            held += sizes.get(last, 0)
-    slots = {lines[n].slot for n in left if first <= n <= last or depth == 0}
-    alike = [n for n in left if lines[n].slot in slots]
-    return [n for n in left if alike[0] <= n <= alike[-1]]
-
-
 def _sort_key(url: Column) -> Column:
     """Bytes that order pages by host, path and id. The host ends at the first zero byte."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group) for group in (1, 2))
@@ -159,7 +84,7 @@ def _range_marks(keyed: DataFrame, limit: int) -> list[bytes]:
     return sorted(drawn.toArrow()["key"].to_pylist())
 
 
-def _route(batches: Iterable[pa.RecordBatch], marks: list[bytes], neighbours: int) -> Iterator[dict]:
+def _route(batches: Iterable[pa.RecordBatch], marks: list[bytes], neighbours: int, use_markup: bool) -> Iterator[dict]:
     """Reduce pages to their lines and send each to its own range, and as a guest to any range near it.
 
     Every mark is a page, so no range can need a page that more than ``neighbours`` marks part from it.
@@ -167,7 +92,8 @@ def _route(batches: Iterable[pa.RecordBatch], marks: list[bytes], neighbours: in
     compress = ZstdCompressor(level=1).compress
     for rows, markup in text_slices(batches):
         for row, html in zip(rows.drop_columns("text").to_pylist(), markup.to_pylist(), strict=True):
-            lines = compress(json.dumps(text_lines(html.decode("utf-8-sig", "replace")), ensure_ascii=False).encode())
+            read = [line if use_markup else line.unmarked() for line in text_lines(html.decode("utf-8-sig", "replace"))]
+            lines = compress(json.dumps(read, ensure_ascii=False).encode())
             own = bisect_right(marks, row["key"]) // _KEYS_PER_RANGE
             lowest = max(bisect_left(marks, row["key"]) - neighbours, 0) // _KEYS_PER_RANGE
             highest = min(bisect_right(marks, row["key"]) + neighbours, len(marks)) // _KEYS_PER_RANGE
@@ -183,9 +109,8 @@ def _with_overlaps(batches: Iterable[pa.RecordBatch], neighbours: int) -> Iterat
         page = _Page(row, row["key"].partition(b"\0")[0], lines)
         for earlier in window:
             if page.host and page.host == earlier.host:
-                pairs = common_subsequence([line.text for line in earlier.lines], [line.text for line in page.lines])
-                for side, numbers in zip((earlier, page), zip(*pairs, strict=True), strict=False):
-                    side.overlaps.append(set(numbers))
+                for side, overlap in zip((earlier, page), compare(earlier.lines, page.lines), strict=True):
+                    side.overlaps += [overlap] if any(overlap) else []
         window.append(page)
         if len(window) > neighbours:
             yield window.popleft()
@@ -195,9 +120,10 @@ def _with_overlaps(batches: Iterable[pa.RecordBatch], neighbours: int) -> Iterat
 def _extract(pages: Iterable[_Page]) -> Iterator[dict]:
     for page in pages:
         if page.row["is_own"]:
-            template = template_lines(page.lines, page.overlaps)
-            text = "\n".join(line.text for line in article_lines(page.lines, template))
-            yield page.row | {"text": text, "n_partners": len(page.overlaps), "n_shared_lines": len(template)}
+            kept, *shared = judge(page.lines, page.overlaps)
+            counts = len(page.overlaps), *map(len, shared), len(page.lines) - len(kept) - sum(map(len, shared))
+            text = "\n".join(page.lines[number].text for number in kept)
+            yield page.row | {"text": text} | dict(zip(COUNTS, counts, strict=True))
 
 
 def _batched(rows: Iterator[dict]) -> Iterator[dict]:

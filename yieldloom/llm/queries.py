@@ -10,7 +10,7 @@ from yieldloom.llm.jaccard_join import jaccard_classes
 from yieldloom.llm.language import fit_languages, identify_language
 from yieldloom.llm.licenses import scan_licenses
 from yieldloom.llm.packing import pack_documents
-from yieldloom.llm.page_diff import extract_main_text
+from yieldloom.llm.page_diff import COUNTS, extract_main_text
 from yieldloom.llm.pieces import encode
 from yieldloom.llm.quality_classifier import fit_quality, score_quality
 from yieldloom.llm.quality_rules import apply_quality_rules
@@ -50,7 +50,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
-    return texts.select("page_id", "url", "text", n_chars, "n_partners", "n_shared_lines")
+    return texts.select("page_id", "url", "text", n_chars, *COUNTS)
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
