@@ -1,5 +1,6 @@
 """Licence scans. The notices here are made up for the tests from the wording of public licences."""
 
+import random
 import re
 
 import pytest
@@ -31,6 +32,21 @@ CASES = [
     ("", []),
     ("She studied at MIT and has a driving licence.", []),
     ("This isn't released under the MIT License.", []),
+    ("The files have not been placed in the public domain. All rights reserved.", ["all-rights-reserved"]),
+    ("This code may not be distributed under the MIT License.", []),
+    ("No part of it may be copied, changed, or\nreleased under the terms of the GPL.", []),
+    ("Is this licensed under MIT? Use under the terms of the MIT License is not allowed.", []),
+    ("It is not released under the GPL, but licensed under MIT, not BSD.", ["MIT"]),
+    ("# Do not edit this file\n# Licensed under the Apache License, Version 2.0; you may not use", ["Apache-2.0"]),
+    ("Unless otherwise noted, text is available under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+    ("Photo: A. Person, CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+    ("This project is MIT licensed.", ["MIT"]),
+    ("MIT licensed the patent to a firm. They compared CC BY 4.0 with others.", []),
+    ("SPDX-License-Identifier: MIT AND GPL-2.0-only", ["GPL-2.0", "MIT"]),
+    ("<!-- SPDX-License-Identifier: MIT-0-->", ["MIT-0"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT */", ["MIT", "GPL-2.0"]),
+    ("SPDX-License-Identifier: MIT-Modern-Variant", ["unknown"]),
+    ("Dual licensed under the GPL version 2 or later, or the MIT license.", ["MIT", "GPL-2.0"]),
     ("Licensed under mitigating circumstances.", []),
     ("junk%%%\nRELEASED   UNDER THE MIT LICENCE", ["MIT"]),
     ("# SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]),
@@ -78,6 +94,47 @@ def test_every_rule_and_every_name_can_be_met(spark):
     assert all(re.search("|".join(CUES), own.lower()) for wordings in STANDARD_SENTENCES.values() for own in wordings)
 
 
+def test_random_notices_agree_with_a_plain_reading(spark):
+    draw = random.Random(1)
+    # From the most restrictive to the least.
+    spelled = {
+        "CC-BY-NC-4.0": "a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "GPL-3.0": "the GNU GPL v3",
+        "MPL-2.0": "the Mozilla Public Licence 2.0",
+        "Apache-2.0": "the Apache License, Version 2.0",
+        "MIT": "the MIT licence",
+    }
+    verbs = {"is": True, "is hereby": True, "has always been": True, "isn't": False, "was never": False}
+    verbs |= {"must not, in any form, be": False, "can no longer be": False, "would be": False}
+
+    def expression(levels):
+        """Its text, the licence that governs it, and all that it names."""
+        if not levels or draw.random() < 0.3:
+            name = draw.choice(list(spelled))
+            return name + draw.choice(["", "+", " WITH Some-exception-1.0"]), name, {name}
+        options = [[expression(levels - 1) for _ in range(draw.randint(1, 2))] for _ in range(draw.randint(1, 2))]
+        strictest = (min((term[1] for term in option), key=list(spelled).index) for option in options)
+        text = " OR ".join(" AND ".join(term[0] for term in option) for option in options)
+        names = {name for option in options for term in option for name in term[2]}
+        return f"({text})", max(strictest, key=list(spelled).index), names
+
+    def sentence():
+        if draw.random() < 0.3:
+            text, *meaning = expression(3)
+            return f"\n// SPDX-License-Identifier: {text}\n\n", *meaning
+        name, verb = draw.choice(list(spelled)), draw.choice(list(verbs))
+        how = draw.choice(["published under", "made available under", "offered\nunder the terms of"])
+        return f"Our {prose(draw.random(), 1)[:-1]} {verb} {how} {spelled[name]}.", *((name, {name}) * verbs[verb])
+
+    expected = []
+    for sentences in ([sentence() for _ in range(draw.randint(1, 3))] for _ in range(400)):
+        granting = [own for own in sentences if len(own) > 1]
+        governing = min((own[1] for own in granting), key=list(spelled).index, default=None)
+        expected.append((" ".join(own[0] for own in sentences), governing, {n for own in granting for n in own[2]}))
+    found = records(scan_licenses(documents(spark, [text for text, *_ in expected])))
+    assert [(row["text"], row["license"], set(row["licenses"])) for row in found] == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(scan_licenses(documents(spark, []))) == []
 

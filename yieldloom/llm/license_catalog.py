@@ -3,22 +3,26 @@
 import re
 from typing import NamedTuple
 
-PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED = "public_domain", "permissive", "copyleft", "restricted"
+CATEGORIES = RESTRICTED, COPYLEFT, PERMISSIVE, PUBLIC_DOMAIN = "restricted", "copyleft", "permissive", "public_domain"
 
 # Rewrites that are applied in this order to a lower-cased sentence. They read alike in Java and Python.
 NORMAL_FORM = (
     (r"licenc", "licens"),
-    (r"spdx-license-identifier:|\blicense:", " licensed under "),
+    (r"\blicense:", " licensed under "),
+    (r"(?:^|[,(/|])\s*(?=cc(?:0|[ -]by)(?:[ -](?:nc|nd|sa))*[\s0-9.)-]*$)", " licensed under "),
+    (r"^(?=[^?]*\?\W*$)", "whether "),
+    (r";|\bhowever\b|\band(?= (?:is|are)\b)", " but "),
     (r"n['’]t\b", " not"),
     (r"(?<=[0-9])\.0\b|(?<=gpl)v(?=[0-9])|\bv(?=[0-9])", " "),
     (r"[^a-z0-9]+", " "),
+    (r"\b(?:if not|not only|not otherwise|no (?:warranty|charge|cost)) ", ""),
     (r"\b(?:the|a|an|gnu|version|v) ", ""),
     (r"\b(?:released|distributed|published|provided|offered|shared|available) under\b", "licensed under"),
     (r"\b(?:licensed )?under terms (?:and conditions )?of\b", "licensed under"),
     (r"\b(?:lesser|library) (?:general public license|gpl)\b", "lgpl"),
     (r"\baffero (?:general public license|gpl)\b", "agpl"),
     (r"\bgeneral public license\b", "gpl"),
-    (r" as published by free software foundation(?: either)?", ""),
+    (r" as published by free software foundation(?: but)?(?: either)?", ""),
     (r"\bcreative commons\b", "cc"),
     (r"\battribution\b", "by"),
     (r"\bnon ?commercial\b", "nc"),
@@ -28,11 +32,13 @@ NORMAL_FORM = (
 )
 
 # Every wording of a known sentence holds one of these, so text without any needs no closer look.
-CUES = ("licen", "under", "rights", "permission", "redistribut", "software", "domain")
+CUES = ("licen", "under", "rights", "permission", "redistribut", "software", "domain", "cc[ -]by", "cc0")
+# After one of these words, the rest of a clause denies, doubts or only recalls what it says.
+DENYING_WORDS = "not no never neither nor none nothing cannot if whether would formerly previously".split()
+CLAUSE_END = "but"
 
 # The telling words of sentences in the standard texts and notices of common licences.
 STANDARD_SENTENCES = {
-    "denial": ("not licensed under", "never licensed under", "no longer licensed under"),
     "mit-grant": ("Permission is hereby granted, free of charge, to any person obtaining a copy",),
     "mit-notice": ("The above copyright notice and this permission notice shall be included",),
     "boost-grant": ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy",),
@@ -90,6 +96,7 @@ NAMED_LICENSES = (
     ("EPL", COPYLEFT, ("EPL", "Eclipse Public License"), ("1.0", "2.0")),
     ("CC-BY", PERMISSIVE, ("CC BY",), ("2.0", "2.5", "3.0", "4.0")),
     ("Apache", PERMISSIVE, ("Apache", "Apache Software License"), ("1.1", "2.0")),
+    ("BSD-4-Clause", PERMISSIVE, ("BSD 4-Clause", "4-Clause BSD"), ()),
     ("BSD-3-Clause", PERMISSIVE, ("BSD 3-Clause", "3-Clause BSD", "New BSD"), ()),
     ("BSD-2-Clause", PERMISSIVE, ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD"), ()),
     ("BSD", PERMISSIVE, ("BSD",), ()),
@@ -97,6 +104,8 @@ NAMED_LICENSES = (
     ("ISC", PERMISSIVE, ("ISC",), ()),
     ("Zlib", PERMISSIVE, ("zlib",), ()),
     ("BSL-1.0", PERMISSIVE, ("Boost Software", "BSL-1.0"), ()),
+    ("MIT-0", PERMISSIVE, ("MIT-0",), ()),
+    ("0BSD", PERMISSIVE, ("0BSD", "Zero-Clause BSD"), ()),
     ("Unlicense", PUBLIC_DOMAIN, ("Unlicense",), ()),
     ("CC0-1.0", PUBLIC_DOMAIN, ("CC0", "Creative Commons Zero", "Creative Commons CC0"), ()),
 )
@@ -119,29 +128,33 @@ def normalised(sentence: str) -> str:
     return sentence.strip()
 
 
-def _grant_wordings(stem: str, names: tuple[str, ...], version: str) -> list[str]:
-    """The ways to grant one version of a licence in one sentence: by any of its names, or by its address."""
+class Edition(NamedTuple):
+    """One version of a named licence, or that licence without a version."""
+
+    license: str
+    category: str
+    names: list[str]
+    addresses: list[str]
+
+
+def _edition(stem: str, category: str, names: tuple[str, ...], version: str) -> Edition:
     addresses = (address for prefix, address in LICENSE_ADDRESSES.items() if stem.startswith(prefix))
-    links = [address.format(name=stem.removeprefix("CC-"), version=version) for address in addresses]
-    return [*(f"licensed under {name} {version}" for name in names), *links]
+    links = [normalised(address.format(name=stem.removeprefix("CC-"), version=version)) for address in addresses]
+    spelled = [normalised(f"under {name} {version}").removeprefix("under ") for name in names]
+    return Edition(f"{stem}-{version}" if version else stem, category, spelled, links)
 
 
-_GRANTS = [
-    (f"{stem}-{version}" if version else stem, category, _grant_wordings(stem, names, version))
-    for stem, category, names, versions in NAMED_LICENSES
-    for version in (*versions, "")
+# From the most restrictive to the least. The first stands for every SPDX identifier that is not listed here.
+EDITIONS = [
+    Edition("unknown", RESTRICTED, [], []),
+    *(_edition(*named, version) for *named, versions in NAMED_LICENSES for version in (*versions, "")),
 ]
-
-SENTENCE_IDS = {
-    normalised(wording): identifier
-    for identifier, wordings in [*STANDARD_SENTENCES.items(), *((f"grant:{name}", own) for name, _, own in _GRANTS)]
-    for wording in wordings
+SENTENCE_IDS = {normalised(wording): name for name, wordings in STANDARD_SENTENCES.items() for wording in wordings} | {
+    address: f"grant:{edition.license}" for edition in EDITIONS for address in edition.addresses
 }
 
-# Grants by name come first, the most restrictive before the others. A bare reservation of rights comes
-# last, since many licence texts begin with one.
-RULES = (
-    *(Rule(name, category, (f"grant:{name}",)) for name, category, _ in _GRANTS),
+_GRANTING_RULES = (
+    *(Rule(name, category, (f"grant:{name}",)) for name, category, *_ in EDITIONS),
     Rule("AGPL-3.0", COPYLEFT, ("agpl-3-title", "verbatim-copies")),
     Rule("GPL-2.0", COPYLEFT, ("gpl-2-title", "verbatim-copies")),
     Rule("GPL-3.0", COPYLEFT, ("gpl-3-title", "verbatim-copies")),
@@ -159,5 +172,11 @@ RULES = (
     Rule("BSL-1.0", PERMISSIVE, ("boost-grant", "as-is")),
     Rule("Unlicense", PUBLIC_DOMAIN, ("unlicense-release", "unlicense-grant")),
     Rule("public-domain", PUBLIC_DOMAIN, ("dedication",)),
+)
+# Of the licences that apply, the most restrictive comes first. Then follow those that a sentence names beside the
+# one that governs it. A bare reservation of rights comes last, since many licence texts begin with one.
+RULES = (
+    *sorted(_GRANTING_RULES, key=lambda rule: CATEGORIES.index(rule.category)),
+    *(Rule(name, category, (f"also:{name}",)) for name, category, *_ in EDITIONS),
     Rule("all-rights-reserved", RESTRICTED, ("reservation",)),
 )

@@ -1,20 +1,48 @@
 """Licence recognition by sentences and rules (German, Manabe and Inoue, 2010), in Spark expressions only.
 
 A text is split into sentences, each is normalised and looked up among the known licence sentences, and
-the sequence of identifiers is held against ordered rules. All of it is one projection, with no shuffle.
+the sequence of identifiers is held against ordered rules. A sentence is read whole: a grant that it denies,
+questions or makes conditional is a ``denial``, which no rule accepts. All of it is one projection, with no shuffle.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.functions.documents import literal
-from yieldloom.llm.license_catalog import CUES, NORMAL_FORM, RULES, SENTENCE_IDS
+from yieldloom.functions.json_text import named
+from yieldloom.llm.license_catalog import CLAUSE_END, CUES, DENYING_WORDS, EDITIONS, NORMAL_FORM, RULES, SENTENCE_IDS
+
+
+def _any_of(wordings: Iterable[str]) -> str:
+    return rf"(?:{'|'.join(sorted(wordings, key=len, reverse=True))})\b"
 
-# A sentence ends at closing punctuation, though not after the "v." of a version, or at a line that is
-# empty but for comment marks. A single line break ends none, because licence texts are wrapped.
-_SENTENCE_END = r"[.!?](?<!\sv\.)\s+|\n[ \t\r#*/;-]*\n"
+
+# A sentence ends after closing punctuation, though not after the "v." of a version, or at a line that is empty but
+# for comment marks. A single line break ends one only before a notice, because licence texts are wrapped.
+_SENTENCE_END = (
+    r"\s(?<=[.!?]\s)(?<!\s[vV]\.\s)\s*|\n[ \t\r#*/;-]*\n"
+    r"|\n(?=[ \t#*/;-]*(?:Licen[cs]e[d:]|Released|Distributed|Copyright|SPDX|This ))"
+)
 _CUE = "|".join(CUES)
-_KNOWN = rf"\b(?:{'|'.join(sorted(SENTENCE_IDS, key=len, reverse=True))})\b"
+
+# Editions go by three-digit codes, so that the least of several is the most restrictive.
+_CODES_BY_NAME = {name: f"{code:03d}" for code, edition in enumerate(EDITIONS) for name in edition.names}
+_CODES_BY_ID = {edition.license.lower(): f"{code:03d}" for code, edition in enumerate(EDITIONS)}
+_OPERATORS = {"and": "&", "or": "|", "(": "(", ")": ")"}
+
+_NAME = _any_of(_CODES_BY_NAME)
+_LISTED = rf"{_NAME}(?: (?:licenses?|only|international|or (?:at your option )?(?:any )?later)\b)*+"
+_FORBIDDEN = r" (?:is|are) (?:not|prohibited|forbidden)\b"
+_GRANT_BY_NAME = (
+    rf"licensed under (?:either (?:of )?|both )?{_LISTED}(?: (?:and )?(?:or )?(?:under )?{_LISTED})*+(?:{_FORBIDDEN})?"
+    rf"|(?=(?:\w++ ){{1,7}}licensed\b)(?:(?<=\bis |\bare ){_NAME} licensed|{_NAME} licensed(?= ?$| code\b| software\b))"
+)
+_PHRASE = rf"\b(?=\w)(?:{_any_of(SENTENCE_IDS)}|{_GRANT_BY_NAME}|{_any_of([*DENYING_WORDS, CLAUSE_END])})"
+
+_SPDX_TERM = r"[ \t(]*+[\w.+:-]++[ \t)]*+"
+_SPDX_TAG = rf"spdx-license-identifier:({_SPDX_TERM}(?:(?:and|or|with)\b{_SPDX_TERM})*+)"
 
 
 def scan_licenses(documents: DataFrame, max_gap: int = 3) -> DataFrame:
@@ -22,13 +50,17 @@ def scan_licenses(documents: DataFrame, max_gap: int = 3) -> DataFrame:
 
     ``license_sentences`` lists the known sentences, by ``place`` and ``id``. ``licenses`` names every rule
     that they meet, in the order of the rules; up to ``max_gap`` unknown sentences may lie between two of
-    a rule. ``license`` and ``license_category`` are those of the first such rule, or null.
+    a rule. ``license`` and ``license_category`` are those of the first such rule, or null. Where a
+    sentence or an SPDX expression names several licences, the most restrictive of those joined by "and"
+    governs, and the least restrictive of those joined by "or". An exception ("with") changes nothing.
 
-    Null and empty texts have empty lists. Rows are scanned one by one, so repeated rows stay. Other
-    columns pass through, except the four that are replaced.
+    Null and empty texts have empty lists, and a long one takes time in proportion. Rows are scanned one by
+    one, so repeated rows stay and an empty table stays empty. Other columns pass through, except the four
+    that are replaced.
     """
-    text = F.lower(F.col("text").cast("string"))
-    sentences = F.when(text.rlike(_CUE), F.split(text, _SENTENCE_END)).otherwise(F.array())
+    text = F.col("text").cast("string")
+    sentences = F.when(F.lower(text).rlike(_CUE), F.split(text, _SENTENCE_END)).otherwise(F.array())
+    sentences = F.transform(sentences, lambda sentence: F.lower(sentence))
     found = documents.withColumn("license_sentences", F.flatten(F.transform(sentences, _identified)))
     # Each step is a column of its own, so that it is computed once per row and not once per rule.
     trailed = found.withColumn("licenses", _trail(F.col("license_sentences"), max_gap))
@@ -39,13 +71,67 @@ def scan_licenses(documents: DataFrame, max_gap: int = 3) -> DataFrame:
 
 
 def _identified(sentence: Column, place: Column) -> Column:
-    """The known wordings in a sentence. There may be several, as notices often lack their full stops."""
-    normal = sentence
+    """The identifiers of a sentence. There may be several, as notices often lack their full stops."""
+    normal = F.regexp_replace(sentence, _SPDX_TAG, " ")
     for pattern, replacement in NORMAL_FORM:
         normal = F.regexp_replace(normal, pattern, replacement)
-    wordings = F.when(sentence.rlike(_CUE), F.regexp_extract_all(normal, F.lit(_KNOWN), 0)).otherwise(F.array())
-    identifiers = literal(SENTENCE_IDS, "map<string, string>")
-    return F.transform(wordings, lambda wording: F.struct(place.alias("place"), identifiers[wording].alias("id")))
+    start = F.struct(F.lit(False).alias("is_denied"), F.array().cast("array<string>").alias("ids"))
+    said = F.aggregate(F.regexp_extract_all(normal, F.lit(_PHRASE), 0), start, _read_on)["ids"]
+    tagged = F.flatten(F.transform(F.regexp_extract_all(sentence, F.lit(_SPDX_TAG), 1), _tag_ids))
+    ids = F.when(sentence.rlike(_CUE), F.concat(tagged, said)).otherwise(F.array())
+    return F.transform(ids, lambda identifier: F.struct(place.alias("place"), identifier.alias("id")))
+
+
+def _read_on(state: Column, phrase: Column) -> Column:
+    """The state of a sentence after one more phrase: whether its clause is denied, and its identifiers so far."""
+    standard = literal(SENTENCE_IDS, "map<string, string>")[phrase]
+    terms = F.regexp_extract_all(phrase, F.lit(rf"\b(?:{_NAME}|or\b(?! (?:at your option )?(?:any )?later))"), 0)
+    is_grant = standard.isNull() | standard.rlike("grant|dedication|release")
+    ids = (
+        F.when(is_grant & (state["is_denied"] | phrase.rlike(f"{_FORBIDDEN}$")), F.array(F.lit("denial")))
+        .when(standard.isNotNull(), F.array(standard))
+        .otherwise(_grant_ids(terms, _CODES_BY_NAME))
+    )
+    turned = state.withField("is_denied", phrase != CLAUSE_END)
+    return F.when(phrase.isin(*DENYING_WORDS, CLAUSE_END), turned).otherwise(
+        state.withField("ids", F.concat(state["ids"], ids))
+    )
+
+
+def _tag_ids(expression: Column) -> Column:
+    plain = F.regexp_replace(expression, r"\swith\s+[\w.+:-]+|-only\b|-or-later\b|\+", "")
+    return _grant_ids(F.regexp_extract_all(plain, F.lit(r"[()]|\w(?:[\w.:-]*\w)?"), 0), _CODES_BY_ID)
+
+
+def _grant_ids(terms: Column, codes: dict[str, str]) -> Column:
+    """A ``grant`` of the licence that governs an expression, and an ``also`` for every other one in it."""
+
+    def identifiers(coded: Column) -> Column:
+        in_order = F.array_distinct(F.concat(F.array(_governing(coded)), _codes_in(coded)))
+        licenses = literal([edition.license for edition in EDITIONS], "array<string>")
+        return F.transform(
+            in_order, lambda code, n: F.concat(F.when(n == 0, "grant:").otherwise("also:"), licenses[code.cast("int")])
+        )
+
+    symbols = literal(codes | _OPERATORS, "map<string, string>")
+    return named(F.array_join(F.transform(terms, lambda term: symbols[term]), "", _CODES_BY_ID["unknown"]), identifiers)
+
+
+def _governing(coded: Column) -> Column:
+    """Evaluate an expression of codes from its innermost parentheses outward. "And" binds more tightly than "or"."""
+
+    def without_parentheses(part: Column) -> Column:
+        return F.array_max(F.transform(F.split(part, r"\|"), lambda option: F.array_min(_codes_in(option))))
+
+    def reduced(rest: Column, _: Column) -> Column:
+        innermost = F.regexp_substr(rest, F.lit(r"\([^()]*\)"))
+        return F.coalesce(F.replace(rest, innermost, without_parentheses(innermost)), rest)
+
+    return F.aggregate(F.regexp_extract_all(coded, F.lit(r"\("), 0), coded, reduced, without_parentheses)
+
+
+def _codes_in(coded: Column) -> Column:
+    return F.regexp_extract_all(coded, F.lit(r"\d{3}"), 0)
 
 
 def _trail(found: Column, max_gap: int) -> Column:
