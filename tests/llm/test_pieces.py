@@ -2,6 +2,7 @@
 
 import math
 import struct
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.helpers import records, values
 from tests.llm.corpus import ODD_TEXTS, batch, clashing, documents, prose, stored
-from yieldloom.llm.lattice import Lattice
+from yieldloom.llm.lattice import Lattice, LongLattice
 from yieldloom.llm.pieces import decode, encode, encode_texts
 from yieldloom.llm.queries import sentencepiece_ids
 from yieldloom.llm.trie import DoubleArrayTrie
@@ -100,3 +101,26 @@ def test_an_empty_table_stays_empty(spark, vocabulary):
 
 def test_every_sample_document_decodes_to_itself(spark, sample_dir):
     assert values(sentencepiece_ids(spark, sample_dir), "round_trip") == [True] * len(stored(sample_dir, "documents"))
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 100])
+def test_a_long_string_gives_the_same_results_in_chunks(vocabulary, chunk_bytes):
+    text = prose(1, 60).replace(" ", "") + "漢字の文" * 9 + "a" * 301 + "\n=" + "=" * 90
+    whole = Lattice(vocabulary.trie, batch([text]))
+    chunked = LongLattice(vocabulary.trie, np.frombuffer(text.encode(), np.uint8), chunk_bytes)
+    models = np.log(np.random.default_rng(1).dirichlet(np.ones(len(vocabulary.scores)), 2).T.copy())
+    uses = np.zeros((2, *models.shape))
+    for lattice, totals in zip((whole, chunked), uses, strict=True):
+        lattice.add_expected_uses(totals, models, np.array([1]), np.array([3.0]))
+    assert np.array_equal(chunked.best_pieces(vocabulary.scores)[0], whole.best_pieces(vocabulary.scores)[0])
+    assert np.allclose(chunked.log_likelihoods(models), whole.log_likelihoods(models))
+    assert np.allclose(*uses) and uses.any()
+
+
+def test_a_text_without_spaces_takes_little_memory(vocabulary):
+    texts = batch(["漢字の文を読む" * 100_000])
+    tracemalloc.start()
+    ids, _ = encode_texts(texts, vocabulary)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(ids) > 700_000 and peak < 40 * texts.nbytes

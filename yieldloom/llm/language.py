@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.llm.arrays import as_bytes, slices, sums
-from yieldloom.llm.lattice import LATTICE_BYTES, Lattice
+from yieldloom.llm.arrays import as_bytes, sums
+from yieldloom.llm.lattice import LATTICE_BYTES, lattices
 from yieldloom.llm.sampling import sample_per_class
 from yieldloom.llm.tasks import BATCH_BYTES, map_batches, text_slices, with_text_columns
 from yieldloom.llm.trie import DoubleArrayTrie
@@ -48,8 +48,8 @@ class LanguageModel:
         words = Words(texts)
         spellings, uses = _spellings(words)
         per_word = np.zeros((len(self.languages), len(spellings)))
-        for part in slices(spellings, LATTICE_BYTES // -(-len(self.languages) // 4)):
-            per_word[:, part] = Lattice(self.trie, spellings[part]).log_likelihoods(self.log_probabilities).T
+        for part, lattice in lattices(self.trie, spellings, LATTICE_BYTES // -(-len(self.languages) // 4)):
+            per_word[:, part] = lattice.log_likelihoods(self.log_probabilities).T
         per_text = np.array([sums(language[uses], words.offsets) for language in per_word])
         has_letters = sums(pc.binary_length(spellings).to_numpy()[uses], words.offsets) > 0
         return {
@@ -85,7 +85,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     All languages are equally likely beforehand, and ties go to the first in the alphabet. Null texts,
     texts without a letter and a model without languages give ``und`` and 0. Rows are scored one by
-    one, so repeated rows stay. Other columns pass through, except the two that are replaced.
+    one, so repeated rows stay and an empty table stays empty. Other columns pass through, except the two
+    that are replaced. Time and memory are linear in the longest text, even if it has no spaces.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(documents, lambda texts: shared.value.predict(texts), PREDICTED, BATCH_BYTES)
@@ -120,13 +121,12 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
     shared = words.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        languages, weights = pa.array(shared.value.languages), shared.value.log_probabilities.ravel()
-        totals = np.zeros(len(weights))
-        for rows, spellings in text_slices(batches, LATTICE_BYTES):
-            lattice = Lattice(shared.value.trie, spellings)
-            word = lattice.string_of_edge
-            cells = lattice.piece * len(languages) + pc.index_in(rows["lang"], languages).to_numpy()[word]
-            np.add.at(totals, cells, lattice.posteriors(weights[cells]) * rows["count"].to_numpy()[word])
+        languages, weights = pa.array(shared.value.languages), shared.value.log_probabilities
+        totals = np.zeros(weights.shape)
+        for rows in batches:
+            models, counts = pc.index_in(rows["lang"], languages).to_numpy(), rows["count"].to_numpy()
+            for part, lattice in lattices(shared.value.trie, as_bytes(rows["text"])):
+                lattice.add_expected_uses(totals, weights, models[part], counts[part])
         yield {"cell": np.flatnonzero(totals), "count": totals[totals != 0]}
 
     summed = map_batches(words, count, _PIECE_COUNTS).groupBy("cell").agg(F.sum("count").alias("count")).toArrow()

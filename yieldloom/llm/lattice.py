@@ -1,17 +1,27 @@
 """All ways to cut a batch of strings into the pieces of a vocabulary."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from yieldloom.llm.arrays import buffers, covered, offsets_of, owners, run_offsets, sums
+from yieldloom.llm.arrays import buffers, covered, offsets_of, owners, run_offsets, slices, sums
 from yieldloom.llm.trie import DoubleArrayTrie
 
 # A lattice over this much text takes some tens of megabytes.
 LATTICE_BYTES = 2**17
 
 
+def lattices(
+    trie: DoubleArrayTrie, strings: pa.LargeBinaryArray, max_bytes: int = LATTICE_BYTES
+) -> Iterator[tuple[slice, "Lattice | LongLattice"]]:
+    """Consecutive slices of ``strings`` with their lattices, none of which holds the edges of over ``max_bytes``."""
+    for part in slices(strings, max_bytes):
+        data, _ = buffers(strings[part])
+        yield part, Lattice(trie, strings[part]) if len(data) <= max_bytes else LongLattice(trie, data, max_bytes)
+
+
 class Lattice:
     """One edge for every piece found in the strings, from its ``first`` to its ``last`` byte.
 
@@ -36,17 +46,8 @@ class Lattice:
         Of equally good ways, the one with the longer last piece wins.
         """
         best, through = _sweep(self.first, self.last, scores[self.piece], self._opens, np.maximum)
-        winners = np.flatnonzero(through == best[self.last])
-        edge_into = np.zeros(len(best), np.int64)
-        np.maximum.at(edge_into, self.last[winners], winners)
-
-        is_end = np.zeros(len(best), bool)
-        ends = np.flatnonzero(self._closes)
-        while len(ends):
-            is_end[ends] = True
-            starts = self.first[edge_into[ends]]
-            ends = starts[~self._opens[starts]] - 1
-        ends = np.flatnonzero(is_end)
+        edge_into = _winners(self.last, best, through)
+        ends = _walk_back((self.last - self.first + 1)[edge_into], self._opens)
         return self.piece[edge_into[ends]], np.searchsorted(ends, self.offsets)
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
@@ -66,17 +67,116 @@ class Lattice:
         stretch = np.cumsum(self._opens) - 1
         return np.exp(up_to + onward - log_weights - forward[self._closes][stretch[self.first]])
 
+    def add_expected_uses(
+        self, totals: np.ndarray, log_probabilities: np.ndarray, models: np.ndarray, counts: np.ndarray
+    ) -> None:
+        """Add how often each model is expected to use each piece, for strings with these ``models`` and ``counts``."""
+        string = self.string_of_edge
+        cells = self.piece * totals.shape[1] + models[string]
+        np.add.at(totals.reshape(-1), cells, self.posteriors(log_probabilities.ravel()[cells]) * counts[string])
+
+
+class LongLattice:
+    """The same results for one string that is too long to hold all its edges.
+
+    It is swept a chunk at a time. The scores of the last bytes before each cut are carried over it, for the
+    edges that reach back there. A few bytes of memory remain for each byte of the string.
+    """
+
+    def __init__(self, trie: DoubleArrayTrie, data: np.ndarray, chunk_bytes: int):
+        self._trie, self._data = trie, data
+        self._chunks = list(pairwise([*range(0, len(data), chunk_bytes), len(data)]))
+        self._opens = np.empty(len(data), bool)
+        for start, stop in self._chunks:
+            spanned = (np.clip(end + 1, start, stop) - start for end in self._edges_near(start, stop)[:2])
+            self._opens[start:stop] = ~covered(stop - start, *spanned)
+        self._closes = np.roll(self._opens, -1)
+
+    def best_pieces(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pieces, lengths = np.empty(len(self._data), np.int32), np.empty(len(self._data), np.int16)
+        for chunk, first, last, piece, best, through in self._sweeps(scores, np.maximum):
+            edge_into = _winners(last - chunk.start, best, through)
+            pieces[chunk], lengths[chunk] = piece[edge_into], (last - first + 1)[edge_into]
+        ends = _walk_back(lengths, self._opens)
+        return pieces[ends], np.array([0, len(ends)])
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        sweeps = self._sweeps(log_probabilities, np.logaddexp)
+        return sum(forward[self._closes[chunk]].sum(0, keepdims=True) for chunk, *_, forward, _ in sweeps)
+
+    def add_expected_uses(
+        self, totals: np.ndarray, log_probabilities: np.ndarray, models: np.ndarray, counts: np.ndarray
+    ) -> None:
+        weights, onward, starts = log_probabilities[:, models[0]], np.empty(len(self._data)), np.flatnonzero(self._opens)
+        for chunk, *_, backward, _ in self._sweeps(weights, np.logaddexp, backwards=True):
+            onward[::-1][chunk] = backward
+        for _, first, last, piece, _, up_to in self._sweeps(weights, np.logaddexp):
+            after = np.where(self._closes[last], 0, onward.take(last + 1, mode="clip"))
+            whole = onward[starts[np.searchsorted(starts, first, "right") - 1]]
+            np.add.at(totals[:, models[0]], piece, np.exp(up_to + after - whole) * counts[0])
+
+    def _sweeps(self, weights: np.ndarray, combine: np.ufunc, backwards: bool = False) -> Iterator[tuple]:
+        """Each chunk, the edges that end in it, and what ``_sweep`` gives. Backwards, places count from the end."""
+        size, carried = len(self._data), np.zeros((self._trie.longest, *weights.shape[1:]))
+        opens = self._closes[::-1] if backwards else self._opens
+        for start, stop in self._chunks:
+            first, last, piece = self._edges_near(*((size - stop, size - start) if backwards else (start, stop)))
+            if backwards:
+                first, last = size - 1 - last, size - 1 - first
+            own = (last >= start) & (last < stop)
+            first, last, piece, chunk = first[own], last[own], piece[own], slice(start, stop)
+            earlier = carried, opens[first]
+            total, through = _sweep(first - start, last - start, weights[piece], opens[chunk], combine, earlier)
+            carried = np.concatenate([carried, total])[-len(carried) :]
+            yield chunk, first, last, piece, total, through
+
+    def _edges_near(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """At least all edges that touch the bytes from ``start`` to ``stop``."""
+        origin = max(start - self._trie.longest, 0)
+        window = self._data[origin : stop + self._trie.longest]
+        first, last, piece = self._trie.matches(window, np.array([0, len(window)]))
+        return first + origin, last + origin, piece
+
+
+def _winners(last: np.ndarray, best: np.ndarray, through: np.ndarray) -> np.ndarray:
+    """For each byte, the edge by which the best way reaches it; of several, the longest, which is listed last."""
+    winners = np.flatnonzero(through == best[last])
+    edge_into = np.zeros(len(best), np.int64)
+    np.maximum.at(edge_into, last[winners], winners)
+    return edge_into
+
+
+def _walk_back(lengths: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """The last bytes of the pieces of the best ways, given the length of the best piece into each byte."""
+    is_end = np.roll(opens, -1)
+    for start in range(0, len(opens), 8 * LATTICE_BYTES):
+        ends = start + np.flatnonzero(is_end[start : start + 8 * LATTICE_BYTES])
+        while len(ends):
+            is_end[ends] = True
+            starts = ends - lengths[ends] + 1
+            ends = starts[~opens[starts]] - 1
+    return np.flatnonzero(is_end)
+
 
 def _sweep(
-    first: np.ndarray, last: np.ndarray, weights: np.ndarray, opens: np.ndarray, combine: np.ufunc
+    first: np.ndarray,
+    last: np.ndarray,
+    weights: np.ndarray,
+    opens: np.ndarray,
+    combine: np.ufunc,
+    earlier: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The combined weight of the ways from the start of a stretch through each byte, and through each edge."""
+    """The combined weight of the ways from the start of a stretch through each byte, and through each edge.
+
+    Edges may begin before byte 0. ``earlier`` then has the totals of those bytes, and whether each edge opens a stretch.
+    """
     size = len(opens)
+    carried, is_opening = earlier or (weights[:0], opens[first])
     places = np.arange(size)
     depth = places - np.maximum.accumulate(places * opens)
-    # The extra last entry of ``total`` stays 0: it is what comes before a stretch.
-    before = np.where(opens[first], size, first - 1)
-    total = np.zeros((size + 1, *weights.shape[1:]))
+    # Entry ``size`` of ``total`` stays 0: it is what comes before a stretch. Negative places reach the carried ones.
+    before = np.where(is_opening, size, first - 1)
+    total = np.concatenate([np.zeros((size + 1, *weights.shape[1:])), carried])
 
     order = np.argsort(depth[last] * size + last)
     sources, ordered, edge_offsets = before[order], weights.take(order, axis=0), run_offsets(last[order])

@@ -6,8 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.llm.arrays import buffers, from_buffers, offsets_of, ranges, slices, sums
-from yieldloom.llm.lattice import LATTICE_BYTES, Lattice
+from yieldloom.llm.arrays import buffers, from_buffers, offsets_of, sums
+from yieldloom.llm.lattice import lattices
 from yieldloom.llm.tasks import BATCH_BYTES, prepare_workers, with_text_columns
 from yieldloom.llm.vocabulary import Vocabulary
 
@@ -23,8 +23,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, verify: bool = False) -
     marker characters in the text itself, become byte pieces, so every text decodes to itself. With
     ``verify`` that is tried at once and reported as ``round_trip``.
 
-    Null and empty texts have no ids. Rows are encoded one by one, so repeated rows stay. Other columns
-    pass through, except those that the results replace.
+    Null and empty texts have no ids. Rows are encoded one by one, so repeated rows stay and an empty
+    table stays empty. Other columns pass through, except those that the results replace. Time and memory
+    are linear in the longest text, even if it has no spaces.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -64,12 +65,12 @@ def encode_texts(texts: pa.LargeBinaryArray, vocabulary: Vocabulary) -> tuple[np
     words = from_buffers(data, word_offsets).dictionary_encode()
 
     pieces, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-    for part in slices(words.dictionary, LATTICE_BYTES):
-        best, offsets = Lattice(vocabulary.trie, words.dictionary[part]).best_pieces(vocabulary.scores)
-        pieces.append(best.astype(np.int32))
+    for _, lattice in lattices(vocabulary.trie, words.dictionary):
+        best, offsets = lattice.best_pieces(vocabulary.scores)
+        pieces.append(best.astype(np.int32, copy=False))
         counts.append(np.diff(offsets))
     counts, uses = np.concatenate(counts), words.indices.to_numpy()
-    ids = np.concatenate(pieces)[ranges(offsets_of(counts)[uses], counts[uses])]
+    ids = pa.LargeListArray.from_arrays(offsets_of(counts), np.concatenate(pieces)).take(uses).flatten().to_numpy()
     return ids, offsets_of(counts[uses])[np.searchsorted(word_offsets, text_offsets)]
 
 

@@ -17,6 +17,7 @@ class DoubleArrayTrie:
     """
 
     def __init__(self, ids: Mapping[bytes, int]):
+        self.longest = max(map(len, ids), default=0)
         base, check, value = {}, {}, {}
         taken = bytearray(b"\x01" * _END)
         pending = [(0, 0, sorted(ids))]
