@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Every stage takes all that the one before it kept, and all but the last return the columns that they were
-given. The stages accept empty tables, nulls in any column, and extra columns of any name.
+given. The stages accept empty tables, nulls in any column, texts of any length and extra columns of any name.
+Rows that repeat an id are all kept or all dropped by the two dedup stages, and are judged one by one by the others.
 """
 
 import argparse
@@ -23,7 +24,7 @@ from yieldloom.sources.scratch import fresh_path, written
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are too short (null and empty ones too), repetitive or incompressible."""
-    return apply_quality_rules(_wrapped(docs)).where("kept").select("document.*")
+    return _unwrapped(apply_quality_rules(_wrapped(docs)).where("kept"))
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,21 +33,20 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The model learns from the labelled documents as they were before any stage, with all their kinds of junk.
     """
     model = fit_quality(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels"))
-    return score_quality(_wrapped(docs), model).where("predicted = 1").select("document.*")
+    return _unwrapped(score_quality(_wrapped(docs), model).where("predicted = 1"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
-    return drop_near_duplicates(_wrapped(docs)).select("document.*")
+    return _unwrapped(drop_near_duplicates(_wrapped(docs)))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that earlier documents have, and update ``n_chars``. A document that loses all words goes."""
-    cut = remove_repeats(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_words")
-    document = F.col("document").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        document = document.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(document.alias("document")).select("document.*")
+    cut = _unwrapped(remove_repeats(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_words"))
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,8 +80,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The two columns that operators read, beside the whole row as ``document``, where no result can replace it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    """The two columns that operators read, beside the rest of the row as ``document``, where no result replaces it."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
+
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 
 
 def main() -> None:
