@@ -1,5 +1,6 @@
 """The pipeline from raw documents to packed sequences, on a corpus that is made up for the test."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
@@ -26,7 +27,7 @@ def write_inputs(spark, folder, texts, qualities):
 
 
 def test_each_stage_removes_its_own_kind_and_leaves_clean_documents_alone(spark, tmp_path):
-    clean, own = [prose(n, 120 + 9 * n) for n in range(30)], prose(99, 330)
+    clean, own = [prose(n, 120 + 9 * n) for n in range(29)] + [prose(29, 200_000)], prose(99, 330)
     planted = [None, "", "buy it now " * 50, shouting(77), clean[0], clean[1] + " Ending.", f"{own}\n{clean[2]}"]
     texts = [*clean, *map(shouting, range(50, 60)), *planted, "\n".join(clean[3:6])]
     docs = write_inputs(spark, tmp_path, texts, [1] * 30 + [0] * 10)
@@ -46,6 +47,13 @@ def test_each_stage_removes_its_own_kind_and_leaves_clean_documents_alone(spark,
     assert Counter(row["doc_id"] for row in pieces if row["piece"] == 0) == Counter(row["doc_id"] for row in after)
 
 
+def test_a_text_crosses_the_join_with_its_spans_once(spark, tmp_path, tiny_tasks, capsys):
+    docs = write_inputs(spark, tmp_path, [f"{prose(n, 20)} {prose(0, 20)}" for n in range(9)], [])
+    corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and not re.search(r"struct\([^\n]*text#\d+[^\n]*\) AS document", plan)
+
+
 def test_an_empty_corpus_gives_no_sequences_and_leaves_only_the_last_stage(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [])
     packed = corpus_pipeline.run(spark, str(tmp_path))

@@ -5,9 +5,10 @@ import math
 import numpy as np
 
 from tests.helpers import records, values
-from tests.llm.corpus import classes_by_hand
+from tests.llm.corpus import classes_by_hand, stored
 from yieldloom.llm.embedding_dedup import EmbeddingSearch, embedding_classes
 from yieldloom.llm.projection_forest import Forest
+from yieldloom.llm.queries import embedding_dedup
 
 COLUMNS = ("vec_id", "n_links", "component_id", "kept")
 
@@ -39,6 +40,13 @@ def test_tight_and_loose_crowds_agree_with_brute_force(spark, tiny_tasks):
     assert values(found, *COLUMNS) == by_hand(vectors)
 
 
+def test_the_sample_with_planted_near_copies_agrees_with_brute_force(spark, sample_dir, tmp_path):
+    given = np.array([row["embedding"] for row in stored(sample_dir, "embeddings")])
+    vectors = np.vstack([given, given[:40] + given[40:80] / 5, given[:9]])
+    table(spark, list(enumerate(vectors.tolist()))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert values(embedding_dedup(spark, str(tmp_path)), *COLUMNS) == by_hand(vectors)
+
+
 def test_recall_near_the_threshold_with_the_default_settings(spark):
     draw = np.random.default_rng(2)
     originals = units(draw.normal(size=(3_000, 64)))

@@ -1,13 +1,17 @@
 """The quality rules and the quality classifier. The junk here is made up for the tests."""
 
 import base64
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import zstandard
 
 from tests.helpers import assert_same, records, values
-from tests.llm.corpus import ODD_TEXTS, batch, clashing, documents, prose, query_documents, stored
+from tests.llm.corpus import ODD_TEXTS, batch, clashing, documents, prose, query_documents, stored, words_of
 from yieldloom.llm.quality_classifier import fit_quality, score_quality, text_features
 from yieldloom.llm.quality_rules import QualityRules, apply_quality_rules, judge_texts
 from yieldloom.llm.queries import quality_rules, quality_scores
@@ -36,6 +40,38 @@ def test_the_counts_agree_with_sql_and_good_documents_pass_the_bands(spark, samp
     assert good.isdisjoint(values(verdicts.where("NOT kept AND NOT base_failed"), "doc_id"))
 
 
+def verdict_by_hand(text):
+    def ratio(data):
+        # A frame begins with four bytes of magic number, which say nothing about the text.
+        return (len(zstandard.ZstdCompressor(3, write_content_size=False).compress(data)) - 4) / len(data)
+
+    def is_in_band(data):
+        bands = QualityRules().bands
+        size = min(max(len(data), bands[0][0]), bands[-1][0])
+        short, long = next(pair for pair in pairwise(bands) if size <= pair[1][0])
+        share = math.log(size / short[0], long[0] / short[0])
+        lowest, highest = (short[side] + share * (long[side] - short[side]) for side in (1, 2))
+        return lowest <= ratio(data) <= highest
+
+    words, lines, data = words_of(text), [line for line in text.split("\n") if words_of(line)], text.encode()
+    windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
+    uses = Counter(windows)
+    repeated = len({at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(3)})
+    failed = len(words) < 50 or 100 * repeated > 50 * len(words)
+    chunks = [data[: at + 1_024][-1_024:] for at in range(0, len(data), 1_024) if len(data) >= 1_024]
+    kept = not failed and is_in_band(data) and sum(not is_in_band(chunk) for chunk in chunks) <= 0.34 * len(chunks)
+    counts = len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated
+    return *counts, failed, kept, pytest.approx(ratio(data), rel=0.02)
+
+
+def test_every_verdict_agrees_with_plain_python(spark, sample_dir):
+    texts = [row["text"] for row in stored(sample_dir, "documents")]
+    texts += [f"{prose(n, 900)} {noise(n)}" for n in range(0, 600, 40)]
+    rows = records(apply_quality_rules(documents(spark, texts)))
+    assert [(*map(row.get, (*COUNTS, "kept", "compression_ratio")),) for row in rows] == [*map(verdict_by_hand, texts)]
+    assert any(not row["kept"] and not row["base_failed"] for row in rows)
+
+
 def test_each_rule_rejects_its_own_kind_of_text():
     counter = " ".join(f"item{n // 9} {'x' * 40}{n % 9}" for n in range(900))
     cancelling = f"{noise(300)} {counter[:5_000]}"

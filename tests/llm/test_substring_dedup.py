@@ -1,5 +1,6 @@
 """Removal of repeated passages."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import assert_same, records
-from tests.llm.corpus import ODD_TEXTS, batch, clashing, documents, prose, query_documents, words_of
+from tests.llm.corpus import ODD_TEXTS, batch, clashing, documents, prose, query_documents, stored, words_of
 from yieldloom.llm.queries import substring_dedup
 from yieldloom.llm.substring_dedup import Routing, minimisers, remove_repeats, repeated_spans
 from yieldloom.llm.words import Words
@@ -25,8 +26,12 @@ def kept_by_hand(texts, width):
     return kept
 
 
-def test_the_sample_agrees_with_sql(spark, sample_dir):
-    assert_same(substring_dedup(spark, sample_dir), query_documents(statement("substring_dedup"), sample_dir))
+def test_the_sample_agrees_with_sql_and_with_brute_force(spark, sample_dir):
+    rows = records(substring_dedup(spark, sample_dir))
+    assert_same(rows, query_documents(statement("substring_dedup"), sample_dir))
+    kept = kept_by_hand({row["doc_id"]: row["text"] for row in stored(sample_dir, "documents")}, 13)
+    digests = {doc_id: hashlib.sha256(" ".join(words).encode()).hexdigest() for doc_id, words in kept.items()}
+    assert {row["doc_id"]: row["kept_sha256"] for row in rows} == digests
 
 
 @pytest.mark.parametrize("width", [2, 13])

@@ -59,7 +59,7 @@ def embedding_classes(embeddings: DataFrame, search: EmbeddingSearch = Embedding
     Cosines of ``embedding`` are taken in double precision, and one exactly on the threshold links. Null,
     empty and zero vectors and those with a null or non-finite component link with nothing, nor do
     vectors of different lengths. Rows that share an id count once, by the vector with the least hash.
-    Rows without an id are left out, and other columns are ignored.
+    Rows without an id are left out, other columns are ignored, and an empty table stays empty.
     """
     precision = "float" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "double"
     vector = F.col("embedding").cast(f"array<{precision}>")

@@ -74,7 +74,8 @@ def jaccard_classes(documents: DataFrame, search: JaccardSearch = JaccardSearch(
     Every link is verified on the whole sets, and a similarity exactly on the threshold links. A text
     shorter than a shingle links only with texts of the same words. Null and blank texts link with nothing.
     Rows that share an id count once, by the text with the least hash. Rows without an id are left out,
-    and other columns are ignored.
+    other columns are ignored, and an empty table stays empty. A very long text is compared whole, in memory
+    proportional to its length.
     """
     text = F.col("text").cast("string")
     rows = documents.where(F.isnotnull("doc_id")).select(

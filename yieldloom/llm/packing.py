@@ -93,6 +93,7 @@ def pack_documents(
 
     A null or empty text is one piece of one token. Repeated rows and null ids are packed like any other.
     Equal lengths are placed in the order of their ids, so a retried task packs alike. Other columns are ignored.
+    An empty table gives no pieces.
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(tokenizer)

@@ -92,7 +92,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
     Null texts are scored as empty ones. A model that saw one class only gives that class to all texts,
     and one that saw none gives 0.5. Rows are scored one by one, so repeated rows stay and nothing is
-    shuffled. Other columns pass through, except the two that are replaced.
+    shuffled. An empty table stays empty. Other columns pass through, except the two that are replaced. A very
+    long text is scored whole, in memory proportional to its length.
     """
     return with_text_columns(documents, model.predict, SCORED)
 

@@ -58,7 +58,8 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     ``base_failed`` means too few words or too many in repeated windows of three. A document is ``kept``
     if it passes that and both compression checks; otherwise ``reason`` names the first rule that it
     breaks. A value exactly on a limit passes. Null texts count as empty and fail as too short. Rows are
-    judged one by one, so repeated rows stay. Other columns pass through, except those that are replaced.
+    judged one by one, so repeated rows stay and an empty table stays empty. Other columns pass through, except
+    those that are replaced. A very long text is judged whole, in memory proportional to its length.
     """
     return with_text_columns(documents, partial(judge_texts, rules=rules), VERDICTS)
 

@@ -94,7 +94,8 @@ def remove_repeats(documents: DataFrame, width: int = 13, windows_per_bucket: in
 
     Null texts stay null and have no words. A row with a null id loses nothing and takes nothing from
     others. Rows that share an id count as one document, and each loses the places that any of them
-    does. Every row is returned, with its other columns except those that the results replace.
+    does. Every row is returned, with its other columns except those that the results replace, and an empty
+    table stays empty. A very long text is cut whole, in memory proportional to its length.
     """
     spans = Measured.of(repeated_spans(documents, width, windows_per_bucket)).renamed("doc_id", "removed_spans")
     marked = spans.attach_to(documents.drop("removed_spans"), ["doc_id"], ["text"])
