@@ -50,7 +50,8 @@ class PrefixTrie:
         role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
         content = F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)).alias("content")
         spoken = turns.select("conv_id", "turn", content, F.octet_length(text).cast("long").alias("n_bytes"))
-        ids = union_all(rows.select("conv_id") for rows in (turns, conversations) if rows is not None).distinct()
+        spoken = written(spoken, fresh_path(turns.sparkSession, "turns"))
+        ids = union_all(rows.select("conv_id") for rows in (spoken, conversations) if rows is not None).distinct()
         # With a null turn and no content, the row for the root comes before all turns.
         steps = union_all([spoken, ids.withColumn("n_bytes", F.lit(0))]).where(F.isnotnull("conv_id"))
 
@@ -75,7 +76,7 @@ class PrefixTrie:
         nodes = written(nodes, fresh_path(spark, "nodes"))
         families = nodes.groupBy("parent").agg(F.count("*").alias("key_rows"))
         counted = nodes.join(families.toDF("node", "n_children"), "node", "left").fillna(0, "n_children")
-        counted = written(counted, fresh_path(spark, "nodes"))
+        counted = written(counted.withColumn("component", F.lit(ROOT)), fresh_path(spark, "nodes"))
 
         inner = counted.where("n_children > 0")
         parents = Measured.of(inner.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id")))
@@ -85,7 +86,7 @@ class PrefixTrie:
             "saved_tokens": (F.col("n_convs") - 1) * F.col("n_bytes"),
         }
         linked = parents.attach_to(counted, ["parent"], ["node"], sizes=sizes)
-        forest = linked.withColumns(own | {"component": F.lit(ROOT)}).drop("n_bytes")
+        forest = linked.withColumns(own).drop("n_bytes")
         totals = subtree_totals(forest, list(own), self.paths.n_rows, self._branches)
         return totals.select("node", "parent", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *own)
 
