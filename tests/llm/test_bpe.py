@@ -70,7 +70,7 @@ def test_the_automaton_finds_the_longest_key_at_every_byte_across_lanes():
     draw = random.Random(1)
     keys = {bytes([byte]) for byte in range(256)} | {bytes(draw.choices(b"ab", k=n % 14 + 1)) for n in range(900)}
     numbers = {key: number for number, key in enumerate(sorted(keys))}
-    strings = [bytes(draw.choices(b"ab", k=size)) for size in (1, 0, 9, LANE_BYTES, LANE_BYTES + 3, 4 * LANE_BYTES + 99)]
+    strings = [bytes(draw.choices(b"ab", k=n)) for n in (1, 0, 9, LANE_BYTES, LANE_BYTES + 3, 4 * LANE_BYTES + 99)]
     found = LongestMatches(numbers).find(*buffers(pa.array(strings, pa.large_binary())))
     onward = (own[start:] for own in strings for start in range(len(own)))
     assert found.tolist() == [numbers[max((rest[:n] for n in range(15) if rest[:n] in keys))] for rest in onward]

@@ -15,7 +15,9 @@ BLOCKS = HEADINGS | frozenset(
     "thead tr ul".split()
 )
 # The blocks that divide a page into areas, unlike the paragraphs, lists and figures within one.
-BOXES = frozenset("article aside body center details dialog div fieldset footer form header main nav section td".split())
+BOXES = frozenset(
+    "article aside body center details dialog div fieldset footer form header main nav section td".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNRENDERED = frozenset("iframe noembed noframes noscript script style template textarea title".split())
 # A start tag of each group ends an open element of the same group.
@@ -24,7 +26,8 @@ SIBLINGS = {"li": "li", "dd": "dt", "dt": "dt", "td": "td", "th": "td", "tr": "t
 # Elements, ARIA roles and words of class names that mark a part of the page as no part of its article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg".split())
 COMMENT_WORDS = frozenset(
-    "comentario comentarios comment commentaire commentaires commenti comments kommentar kommentare reacties replies".split()
+    "comentario comentarios comment commentaire commentaires commenti comments kommentar kommentare reacties "
+    "replies".split()
 )
 FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     "ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo "
@@ -227,9 +230,10 @@ def _hints(tag: str, attributes: str) -> _Hints:
     telling, words = [name for name in names if name & FURNITURE_WORDS], set().union(*names)
     style = values.get("style", "").replace(" ", "")
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
+    is_named = any(name - LAYOUT_WORDS <= FURNITURE_WORDS for name in telling)
     return _Hints(
         classes=values.get("class", ""),
-        is_furniture=tag in FURNITURE_TAGS or is_hidden or any(name - LAYOUT_WORDS <= FURNITURE_WORDS for name in telling),
+        is_furniture=tag in FURNITURE_TAGS or is_hidden or is_named,
         is_suspect=bool(telling),
         is_header=tag == "header" or ("header" in words and words.isdisjoint(("article", "entry", "post"))),
         is_article=tag == "article" or values.get("role") == "article",

@@ -107,7 +107,8 @@ class LongLattice:
     def add_expected_uses(
         self, totals: np.ndarray, log_probabilities: np.ndarray, models: np.ndarray, counts: np.ndarray
     ) -> None:
-        weights, onward, starts = log_probabilities[:, models[0]], np.empty(len(self._data)), np.flatnonzero(self._opens)
+        weights, starts = log_probabilities[:, models[0]], np.flatnonzero(self._opens)
+        onward = np.empty(len(self._data))
         for chunk, *_, backward, _ in self._sweeps(weights, np.logaddexp, backwards=True):
             onward[::-1][chunk] = backward
         for _, first, last, piece, _, up_to in self._sweeps(weights, np.logaddexp):
@@ -168,7 +169,7 @@ def _sweep(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The combined weight of the ways from the start of a stretch through each byte, and through each edge.
 
-    Edges may begin before byte 0. ``earlier`` then has the totals of those bytes, and whether each edge opens a stretch.
+    Edges may begin before byte 0. ``earlier`` then has the totals there, and whether each edge opens a stretch.
     """
     size = len(opens)
     carried, is_opening = earlier or (weights[:0], opens[first])
