@@ -54,6 +54,19 @@ def test_a_stream_run_once_stores_what_the_batch_job_stores(spark, inputs, wareh
     assert_same(ingest.stored_yields(streamed), ingest.stored_yields(warehouse))
 
 
+def test_intake_lookup_and_retention_commands(spark, inputs, warehouse, tmp_path, capsys):
+    place = ["--warehouse", warehouse.root]
+    assert main(["drain", *inputs, "--max-bytes", "1000000", *place]) == 0
+    replies(spark, reply("farm_apr", 30, {"1": 4}), first_id=9).write.parquet(f"{tmp_path}/landing/day-2")
+    assert main(["update", *inputs, *place]) == 0
+    main(["lookup", "asset_yields", "--as-of", at(29).isoformat(), "--output", f"{tmp_path}/then", *place])
+    assert values(spark.read.parquet(f"{tmp_path}/then"), "farm_apr") == [3, 9]
+    main(["retain", "--archive", f"{tmp_path}/archive", "--cutoff", at(24).isoformat(), *place])
+    assert "asset_yields 1 2" in capsys.readouterr().out
+    main(["widen", *inputs[:2], "--output", f"{tmp_path}/wide"])
+    assert values(spark.read.parquet(f"{tmp_path}/wide"), "asset") == ["DOT"]
+
+
 def test_core_assets_leave_out_high_ids(inputs, warehouse):
     main(["ingest", "yields", "--core-assets", *inputs, "--warehouse", warehouse.root])
     assert values(warehouse.read("asset_yields"), "symbol") == ["DOT"]

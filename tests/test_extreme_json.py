@@ -52,7 +52,8 @@ def test_validity_agrees_with_python_on_all_short_texts_and_on_damaged_long_ones
         place = draw.randrange(len(text))
         texts |= {text, text[:place] + draw.choice([*tokens, "", '"', "\\", "\t", "0", "+", ":"]) + text[place + 1 :]}
     texts |= {"01", "1.", "-", "+1", "+Infinity", "nan", r'"\u12"', "\ufeff{}", "[1]\x0c", '[1,"k":2]', '{"k":1,2}'}
-    assert apply(spark, json_text.is_valid, texts) == {text: by_hand.load(text) is not by_hand.INVALID for text in texts}
+    verdicts = {text: by_hand.load(text) is not by_hand.INVALID for text in texts}
+    assert apply(spark, json_text.is_valid, texts) == verdicts
 
 
 def test_one_wrong_bracket_is_found_at_any_depth(spark):

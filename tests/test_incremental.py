@@ -71,7 +71,8 @@ def test_stops_empty_files_and_a_missing_asset_list_lose_and_double_nothing(ware
     spoil(folder / "empty.parquet")
     land(folder / "b.parquet", price(2, -1, 2), price(3, 5, 3))
     outcomes = poll_outcomes(warehouse, ingest_landed(str(folder), registry, warehouse))
-    assert values(outcomes, "batch_id", "outcome", "n_facts") == [(1, "stored", 1), (2, "rejected", 0), (3, "unchanged", 0)]
+    expected = [(1, "stored", 1), (2, "rejected", 0), (3, "unchanged", 0)]
+    assert values(outcomes, "batch_id", "outcome", "n_facts") == expected
 
 
 def test_a_late_reply_to_a_poll_whose_files_were_cleared_away_is_set_aside(warehouse, registry, folder):

@@ -87,7 +87,8 @@ def test_a_live_feed_fails_alone_and_catches_up_when_it_is_restarted(spark, ware
         now[0] = seconds
         wait_until(lambda: service.timetable.reports.has(f"tick_{seconds}"))
         rows = service.timetable.reports_with_runs().where(f"unix_seconds(tick_at) = {seconds}")
-        return values(rows.where("service IN ('prices', 'yields')"), "service", "status", "n_waiting", "run_max", "error")
+        running = rows.where("service IN ('prices', 'yields')")
+        return values(running, "service", "status", "n_waiting", "run_max", "error")
 
     registry = frame(spark, "asset_registry", [{"line_no": 1, "asset_id": "1", "symbol": "DOT"}])
     jobs = {"yields": ingest.JOBS["yields"], "prices": flaky_prices}

@@ -93,9 +93,9 @@ def _deliver(rows: DataFrame, arguments: Arguments) -> None:
 
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:
-    """Prepare the tables, ingest every feed and refresh the unified table."""
+    """Prepare the tables, ingest what is new of every feed and refresh the unified table."""
     history = read_facts(spark, arguments.history).by_name() if arguments.history else None
-    run_all(_replies(spark, arguments), _registry(spark, arguments), _warehouse(spark, arguments), history)
+    run_all(arguments.landing, _registry(spark, arguments), _warehouse(spark, arguments), history)
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:

@@ -84,7 +84,8 @@ def ordered_members(text: Column, kind: str = "variant") -> Column:
     def without_repeats(listed: Column) -> Column:
         has_repeats = F.size(F.array_distinct(F.map_keys(listed))) < F.size(listed)
         last_values = F.map_zip_with(listed, members(parse_valid(text), kind=kind), lambda _, __, last: last)
-        return F.map_entries(F.when(has_repeats, F.coalesce(last_values, without_repeated_keys(listed))).otherwise(listed))
+        distinct = F.coalesce(last_values, without_repeated_keys(listed))
+        return F.map_entries(F.when(has_repeats, distinct).otherwise(listed))
 
     return named(F.from_json(text, f"map<string,{kind}>"), without_repeats)
 

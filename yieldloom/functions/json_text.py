@@ -134,10 +134,10 @@ def _overridden_members(tokens: Column) -> Column:
 
     def members(frames: Column) -> Column:
         def member(number: Column, at: Column) -> Column:
+            place, end = frames[at]["place"].alias("place"), frames[at + 1]["place"].alias("end")
             listed = F.regexp_replace(tokens[frames[at]["place"]], r"(?s)\A(.*):\z", "[$1]")
-            key, end = F.from_json(listed, "array<string>")[0], frames[at + 1]["place"]
-            name = F.struct(number.alias("object"), key.alias("key")).alias("name")
-            return F.when(frames[at]["kind"] == ":", F.struct(name, frames[at]["place"].alias("place"), end.alias("end")))
+            name = F.struct(number.alias("object"), F.from_json(listed, "array<string>")[0].alias("key"))
+            return F.when(frames[at]["kind"] == ":", F.struct(name.alias("name"), place, end))
 
         objects = _running_count(F.array_join(frames["kind"], ""), r"(?<=\})")
         return F.sort_array(F.array_compact(F.transform(objects, member)))

@@ -36,7 +36,8 @@ def import_by_day(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict
     """
 
     def deliver(name: str) -> int:
-        table, rows = warehouse.table(name), non_finite_to_null(tables[name])
+        table, layout = warehouse.table(name), schemas.WAREHOUSE[name]
+        rows = non_finite_to_null(schemas.conform(tables[name], layout))
         known = batch_index(warehouse, name).where(F.isnull("run"))
         starts = known.select("batch_id", "created_at").union(rows.select("batch_id", "created_at")).groupBy("batch_id")
         days = broadcast_if_small(starts.agg(day_number(F.min("created_at")).alias("day")))

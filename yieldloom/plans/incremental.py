@@ -55,17 +55,17 @@ class Intake:
         return schemas.no_rows(spark, NEWS) if replies is None else _newcomers(replies, earlier)
 
     def _polls_to_decide(self, arrived: DataFrame) -> DataFrame:
-        """The batch ids of the touched polls, of the compared polls that follow them, and of those left waiting."""
+        """The batch ids of the polls that are touched or were left waiting, and of the compared polls after them."""
         logged = _logged_polls(self.warehouse, self.services)
         # A reply of any feed can move the time of all polls with its batch id.
         touched = arrived.groupBy("batch_id").agg(F.lit(True).alias("is_touched"))
         own = arrived.select(POLL).where(F.col("service").isin(*self.services))
         polls = union_all([logged, own]).join(touched, "batch_id", "left")
-        is_touched, was_compared = F.col("is_touched"), F.isnotnull("data_hash")
+        is_due, was_compared = F.col("is_touched") | F.col("reason").isin(LATE, NO_REGISTRY), F.isnotnull("data_hash")
         # One row per poll, and per new file of it.
         earlier = Window.partitionBy("service").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        follows = F.last(F.when(is_touched, True).when(was_compared, False), ignorenulls=True).over(earlier)
-        is_wanted = is_touched | (was_compared & follows) | F.col("reason").isin(LATE, NO_REGISTRY)
+        follows = F.last(F.when(is_due, True).when(was_compared, False), ignorenulls=True).over(earlier)
+        is_wanted = is_due | (was_compared & follows)
         return polls.withColumn("is_wanted", is_wanted).where("is_wanted").select("batch_id").distinct()
 
 
@@ -98,7 +98,8 @@ def poll_outcomes(warehouse: Warehouse, news: DataFrame) -> DataFrame:
         .when(reason == UNCHANGED, UNCHANGED)
         .otherwise("rejected")
     )
-    return polls.select(*POLL, "n_new", outcome.alias("outcome"), "n_facts", "max_amount").fillna(0, ["n_new", "n_facts"])
+    listed = polls.select(*POLL, "n_new", outcome.alias("outcome"), "n_facts", "max_amount")
+    return listed.fillna(0, ["n_new", "n_facts"])
 
 
 def _logged_polls(warehouse: Warehouse, services: Collection[str]) -> DataFrame:

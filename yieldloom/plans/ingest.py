@@ -149,9 +149,9 @@ def set_aside_strays(replies: Replies, warehouse: Warehouse) -> None:
 
 
 JOBS: dict[str, Job] = {
-    "staking": lambda replies, _, warehouse, backfill: ingest_staking(replies, warehouse, backfill),
+    "staking": lambda replies, _, warehouse, late: ingest_staking(replies, warehouse, backfill=late),
     "yields": lambda replies, registry, warehouse, _: ingest_yields(replies, registry, warehouse),
-    "prices": lambda replies, registry, warehouse, backfill: ingest_prices(replies, registry, warehouse, None, backfill),
+    "prices": lambda replies, registry, warehouse, late: ingest_prices(replies, registry, warehouse, backfill=late),
     "pools": lambda replies, _, warehouse, __: ingest_pools(replies, warehouse),
     STRAYS: lambda replies, _, warehouse, __: set_aside_strays(replies, warehouse),
 }

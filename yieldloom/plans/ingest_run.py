@@ -155,11 +155,11 @@ class IngestRun:
         return polls.join(known.select("batch_id", F.struct("*").alias("old")), "batch_id", "full")
 
     def _decide(self, polls: DataFrame, apply_late: bool) -> None:
-        """Plan as if every poll with enough replies were whole, and again if one lacks a reply that it was made from."""
+        """Plan as if every poll with enough replies were whole, and again if one lacks any it was made from."""
         self._plan(self._with_records(polls).withColumn("is_whole", F.expr("n_replies >= old.n_replies")), apply_late)
         if self._totals["changed_runs"]:
-            lacking = Measured.of(self._old_sources().join(self._replies, _REPLY, "left_anti").groupBy("batch_id").count())
-            if lacking.n_rows:
+            absent = self._old_sources().join(self._replies, _REPLY, "left_anti")
+            if (lacking := Measured.of(absent.groupBy("batch_id").count())).n_rows:
                 polls = self._polls.rows.drop("action").join(lacking.rows, "batch_id", "left")
                 self._plan(polls.withColumn("is_whole", F.expr("is_whole AND count IS NULL")).drop("count"), apply_late)
 

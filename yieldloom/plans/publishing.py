@@ -45,7 +45,11 @@ def publish_polls(
     # The logs are read first, so the tables hold every run that they name.
     logs = {service: warehouse.poll_log(service).read() for table in tables for service in WRITERS[table]}
     stored = {table: _placed(with_service(table, warehouse.table(table).read()), target, table) for table in tables}
-    logged = (_placed(logs[own].withColumn("service", F.lit(own)), target, t) for t in tables for own in WRITERS[t])
+    logged = (
+        _placed(logs[service].withColumn("service", F.lit(service)), target, table)
+        for table in tables
+        for service in WRITERS[table]
+    )
     imported = (rows.where(F.isnull("run")) for rows in stored.values())
     versions = union_all(rows.select(*ENTRY, "run") for rows in (*logged, *imported)).groupBy(ENTRY)
     versions = versions.agg(F.max("run").alias("run"), F.count_if(F.isnull("run")).alias("n_imported"))
@@ -60,8 +64,8 @@ def publish_polls(
 
     wanted = broadcast_if_small(stale.select(*ENTRY, F.col("run").alias("wanted_run")))
     # The range reaches the scans, which then skip the files of most polls that stay.
-    in_range = F.col("batch_id").between(first, last)
-    new = {t: rows.where(in_range).join(wanted, ENTRY).where("run IS NULL OR run = wanted_run") for t, rows in stored.items()}
+    counts = F.col("batch_id").between(first, last) & F.expr("run IS NULL OR run = wanted_run")
+    new = {table: rows.join(wanted, ENTRY).where(counts) for table, rows in stored.items()}
     sizes = union_all(rows.select(ENTRY) for rows in new.values()).groupBy(ENTRY).count()
     n_rows = F.when(F.col("is_stale"), F.coalesce("count", F.lit(0))).otherwise(F.col("held.n_rows"))
     compared = checkpointed(compared.join(sizes, ENTRY, "left").withColumn("n_rows", n_rows))
@@ -112,12 +116,13 @@ def published_records(target: Target) -> DataFrame:
     lines = lines.with_columns(number=position(), section=RunningSum(opens.cast("int")))
     combined = F.get_json_object(F.concat(line, F.lit("}")), "$.combined_created_at")
     lines = lines.with_columns(opening=Previous(F.when(opens, number)), time=Previous(F.when(number == 1, combined)))
+    members = F.from_json(F.when(~opens, F.ltrim(line, F.lit(","))), "map<string,string>", {"mode": "FAILFAST"})
     # The line that opens an array also closes the one before, and stands for it if that was empty.
     listed = lines.rows.where(F.isnotnull("opening") & (~opens | (number == F.col("opening") + 1))).select(
         "doc_no",
         (F.col("section") - 1 - opens.cast("int")).cast("int").alias("array"),
         F.when(opens, 0).otherwise(number - F.col("opening")).alias("pos"),
-        F.from_json(F.when(~opens, F.ltrim(line, F.lit(","))), "map<string,string>", {"mode": "FAILFAST"}).alias("record"),
+        members.alias("record"),
         "time",
     )
     array, record = F.col("array"), F.col("record")

@@ -1,7 +1,5 @@
 """Declared layouts of every table that the jobs read or write."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +23,9 @@ def layout(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
-def conform(rows: DataFrame, schema: T.StructType, absent: Collection[str] = ()) -> DataFrame:
-    """Select the columns of ``schema``, in its order and with its types. The ``absent`` ones are null."""
-    sources = {name: "NULL" if name in absent else f"`{name}`" for name in schema.names}
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select the columns of ``schema``, in its order and with its types. Those that ``rows`` lack are null."""
+    sources = dict.fromkeys(schema.names, "NULL") | {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(*(f"CAST({sources[f.name]} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 

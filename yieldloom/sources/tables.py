@@ -101,7 +101,7 @@ class _FolderTable:
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's layout, with null for the columns that they lack."""
-        return conform(rows, self.schema, absent=set(self.schema.names) - set(rows.columns))
+        return conform(rows, self.schema)
 
 
 class AppendTable(_FolderTable):
@@ -143,7 +143,7 @@ class AppendTable(_FolderTable):
         """
         name, replacing = self._next_name(f"{MERGED}%s"), replacing or {}
         placed = rows.withColumn("load", F.format_string(name, "day")).hint("rebalance", "load", "batch_id")
-        fitted = conform(placed, layout(self.schema, load=TEXT), absent=set(self.schema.names) - set(rows.columns))
+        fitted = conform(placed, layout(self.schema, load=TEXT))
         count = write_counted(fitted.sortWithinPartitions("load", "batch_id"), self.path, ["load"])
         sources = {f"load={name % day}": loads for day, loads in replacing.items()}
         for load in sorted({*self.location.find(f"load={name % '*'}"), *sources}):

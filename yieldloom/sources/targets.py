@@ -33,7 +33,7 @@ PAYLOAD_LINES = schemas.layout(doc_no=INT, block=LONG, place=LONG, line=TEXT)
 
 def to_the_second(rows: DataFrame) -> DataFrame:
     """``rows`` with their times cut to whole seconds, which is all that many SQL stores keep."""
-    return rows.withColumns({column.name: whole_seconds(column.name) for column in rows.schema if column.dataType == TIME})
+    return rows.withColumns({name: whole_seconds(name) for name, kind in rows.dtypes if kind == "timestamp"})
 
 
 @dataclass(frozen=True)

@@ -84,7 +84,8 @@ class Service:
         if name == TICKER:
             stream, step = with_pulse(landed().select("feed", "batch_id", "fetched_at")), self._keep_time
         else:
-            stream, step = landed(self._max_bytes).select("feed", "batch_id", *file_columns()), partial(self._ingest, name)
+            stream = landed(self._max_bytes).select("feed", "batch_id", *file_columns())
+            step = partial(self._ingest, name)
         self._queries[name] = start(stream, f"service-{name}", self.warehouse, self._watched(name, step), self._every)
         return self._queries[name]
 

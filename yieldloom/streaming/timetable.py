@@ -10,16 +10,19 @@ from yieldloom.feeds.replies import SERVICE_FEEDS, service_of_reply
 from yieldloom.functions.documents import literal
 from yieldloom.operators.frames import union_all
 from yieldloom.operators.latest import STAMP
+from yieldloom.plans.current import SOURCE_TABLES
 from yieldloom.plans.ingest_run import UNCHANGED
 from yieldloom.schemas import FLAG, LONG, TEXT, TIME, layout
 from yieldloom.sources.tables import AppendTable
-from yieldloom.sources.warehouse import POLL, Warehouse
+from yieldloom.sources.warehouse import POLL, WRITERS, Warehouse
 
 LANDINGS = layout(service=TEXT, batch_id=LONG, landed_at=LONG)
 FINISHINGS = layout(service=TEXT, batch_id=LONG, finished_at=LONG, is_beat=FLAG)
-REPORTS = layout(tick_at=TIME, service=TEXT, status=TEXT, last_heartbeat=TIME, n_waiting=LONG, batch_id=LONG, error=TEXT)
+REPORTS = layout(
+    tick_at=TIME, service=TEXT, status=TEXT, last_heartbeat=TIME, n_waiting=LONG, batch_id=LONG, error=TEXT
+)
 # The service that a fact table's latest batch is reported for, and the one that a chain's unified rows come from.
-REPORTED_TABLES = {"site_metrics": "staking", "asset_yields": "yields", "asset_prices": "prices", "pool_metrics": "pools"}
+REPORTED_TABLES = {table: WRITERS[table][0] for table in SOURCE_TABLES.values()}
 CHAIN_SERVICES = {"bifrost": "staking", "hydration": "yields", "moonbeam": "pools"}
 
 _TICK_LABEL = "tick_"
@@ -67,8 +70,8 @@ class Timetable:
         """Note that a service has dealt with those of ``polls`` that are its own; without a time, as they landed."""
         logged = self._warehouse.poll_log(service).read().withColumn("service", F.lit(service))
         is_beat = F.coalesce(F.col("reason") == UNCHANGED, F.lit(True)) | F.lit(service != "prices")
-        done = logged.join(polls, POLL, "left_semi").withColumns({"finished_at": F.lit(finished_at), "is_beat": is_beat})
-        self._finishings[service].append(done, "finished")
+        marked = logged.withColumns({"finished_at": F.lit(finished_at), "is_beat": is_beat})
+        self._finishings[service].append(marked.join(polls, POLL, "left_semi"), "finished")
         self._finishings[service].consolidate()
 
     def landing_span(self) -> tuple[int | None, int | None]:
@@ -78,10 +81,11 @@ class Timetable:
         """Each poll's ``landed_at``, its ``finished_at`` unless it is waiting, and its ``beat_at`` if it gave one."""
         events = union_all(table.read() for table in (self._landings, *self._finishings.values()))
         landed, is_beat = F.coalesce(F.min("landed_at"), F.min("finished_at")), F.col("is_beat")
+        last_beat = F.max(F.when(is_beat, F.col("finished_at")))
         return events.groupBy(POLL).agg(
             landed.alias("landed_at"),
             F.when(F.count(is_beat) > 0, F.greatest(landed, F.min("finished_at"))).alias("finished_at"),
-            F.when(F.bool_or(is_beat), F.greatest(landed, F.max(F.when(is_beat, F.col("finished_at"))))).alias("beat_at"),
+            F.when(F.bool_or(is_beat), F.greatest(landed, last_beat)).alias("beat_at"),
         )
 
     def report(self, ticks: range, batches: DataFrame, errors: dict[str, str], max_age: int) -> None:
@@ -121,7 +125,7 @@ class Timetable:
         append_ticks(self.reports, rows, ticks)
 
     def reports_with_runs(self) -> DataFrame:
-        """Every stored report, with the number of rows that the service gave to that tick's run and their top figure."""
+        """Every stored report, with the number and the top figure of the service's rows in that tick's run."""
         runs = self._warehouse.read("unified_yields").withColumnRenamed("inserted_at", "tick_at")
         yields = runs.select("tick_at", literal(CHAIN_SERVICES, "map<string,string>")[F.col("chain")], "apy")
         prices = runs.where(F.isnotnull("price")).select("tick_at", F.lit("prices"), "price")

@@ -66,7 +66,9 @@ def _stamps(state: DataFrame) -> DataFrame:
     return state.where(F.isnotnull("place")).select("fact_table", "place", "run", *STAMP)
 
 
-def _current(state: DataFrame, read_places: Callable[[str, list[str]], DataFrame], also: DataFrame | None = None) -> Facts:
+def _current(
+    state: DataFrame, read_places: Callable[[str, list[str]], DataFrame], also: DataFrame | None = None
+) -> Facts:
     """The rows that count by the ``state``, and those of any batches whose stamps are ``also`` given."""
     # One row per batch and place.
     latest = F.max(F.struct(*STAMP)).over(Window.partitionBy("fact_table"))["batch_id"]
