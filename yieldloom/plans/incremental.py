@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from yieldloom import schemas
 from yieldloom.feeds.replies import SERVICE_FEEDS, service_of_reply
 from yieldloom.operators.frames import union_all
-from yieldloom.operators.joins import broadcast_if_small
+from yieldloom.operators.joins import Measured
 from yieldloom.plans.ingest import JOBS, ingest_all
 from yieldloom.plans.ingest_run import EMPTY, LATE, NO_REGISTRY, UNCHANGED
 from yieldloom.plans.ledger import LEDGERED_TABLES
@@ -43,11 +43,13 @@ class Intake:
 
         The result counts, as ``n_new``, the replies of each poll that no earlier file had.
         """
-        spark, earlier = self.warehouse.spark, self.index.contents()
-        wanted = broadcast_if_small(self._polls_to_decide(arrived))
-        # A file that has been cleared away since is left out. The ingest then sets its poll's newcomers aside.
-        holding = earlier.unionByName(arrived).join(wanted, "batch_id", "left_semi")
-        replies = replies_in(list_files(spark, self.folder).join(holding, FILES.names, "left_semi"))
+        spark, earlier, replies = self.warehouse.spark, self.index.contents(), None
+        polls = Measured.of(self._polls_to_decide(arrived))
+        wanted = F.broadcast(polls.rows) if polls.is_small else polls.rows
+        if polls.n_rows:
+            # A file that has been cleared away since is left out. The ingest then sets its poll's newcomers aside.
+            holding = earlier.unionByName(arrived).join(wanted, "batch_id", "left_semi")
+            replies = replies_in(list_files(spark, self.folder).join(holding, FILES.names, "left_semi"))
         if replies is not None:
             replies = replies.join(wanted, "batch_id", "left_semi")
             ingest(replies.select(*schemas.FEED_REPLIES.names))

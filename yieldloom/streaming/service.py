@@ -184,7 +184,10 @@ def scheduled_unified_runs(
     interval: int = HOUR,
     idle: timedelta = timedelta(hours=3),
 ) -> DataFrame:
-    """Replay the landed polls through the service on top of the history, let it ``idle``, and list all its runs."""
+    """Replay the landed polls through the service on top of the history, let it ``idle``, and list all its runs.
+
+    Nobody waits for the runs of a replay, so its ticks are made together once the polls have been ingested.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
     replies, registry = (read_table(spark, data_dir, name) for name in ("feed_replies", "asset_registry"))
     clock = ReplayedClock(warehouse, interval)
@@ -195,7 +198,8 @@ def scheduled_unified_runs(
         service.run_once(*names)
         service.raise_errors()
 
-    replay({"feed_replies": replies}, "batch_id", run_once, warehouse)
+    replay({"feed_replies": replies}, "batch_id", partial(run_once, *JOBS), warehouse)
+    run_once(TICKER)
     if (last_landing := service.timetable.landing_span()[1]) is not None:
         clock.move_to(last_landing + int(idle.total_seconds()) + 1)
         run_once(TICKER)

@@ -58,7 +58,7 @@ def _candidates(facts: Facts) -> DataFrame:
 def _condensed(candidates: DataFrame) -> DataFrame:
     """The candidates that can still matter. The rows of an increment that is repeated after a stop collapse."""
     batches = _stamps(candidates).groupBy("fact_table", "place", "run", "batch_id")
-    named = newest_per_name(candidates.where(F.isnull("place")), "name", by=["fact_table"]).distinct()
+    named = newest_per_name(candidates.where(F.isnotnull("name")), "name", by=["fact_table"]).distinct()
     return union_all([named, batches.agg(F.max("created_at").alias("created_at"))])
 
 
