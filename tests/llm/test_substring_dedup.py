@@ -5,12 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_same, records
 from tests.llm.corpus import ODD_TEXTS, batch, clashing, documents, prose, query_documents, stored, words_of
+from yieldloom.llm import substring_dedup as operator
 from yieldloom.llm.queries import substring_dedup
-from yieldloom.llm.substring_dedup import Routing, minimisers, remove_repeats, repeated_spans
+from yieldloom.llm.substring_dedup import MAX_ROUTES, Routing, minimisers, pack, remove_repeats, repeated_spans
 from yieldloom.llm.words import Words
 from yieldloom.plain_sql import statement
 
@@ -34,14 +36,14 @@ def test_the_sample_agrees_with_sql_and_with_brute_force(spark, sample_dir):
     assert {row["doc_id"]: row["kept_sha256"] for row in rows} == digests
 
 
-@pytest.mark.parametrize("width", [2, 13])
-def test_hot_passages_and_copies_agree_with_brute_force(spark, tiny_tasks, width):
+@pytest.mark.parametrize(("width", "windows_per_bucket"), [(2, 2_000), (13, 2_000), (13, 40)])
+def test_hot_passages_and_copies_agree_with_brute_force(spark, tiny_tasks, width, windows_per_bucket):
     draw, passage, long = random.Random(width), prose(0, 60), prose(1, 60_000)
     texts = [f"{prose(n, draw.randrange(30))} {passage[draw.randrange(99) :]} {prose(-n, 9)}" for n in range(2, 400)]
     texts += [" ".join(draw.choices("ab", k=40)) for _ in range(100)] + ["a " * size for size in range(30)]
     texts += [passage] * 200 + ODD_TEXTS + [long, long[100_000:]]
     ids = draw.sample(range(-500, 500), len(texts) - 1) + [2**63 - 1]
-    rows = records(remove_repeats(documents(spark, texts, ids), width, windows_per_bucket=2_000))
+    rows = records(remove_repeats(documents(spark, texts, ids), width, windows_per_bucket))
     expected = kept_by_hand(dict(zip(ids, texts, strict=True)), width)
     assert {row["doc_id"]: words_of(row["text"]) for row in rows} == expected
     assert all(row["n_words"] - row["n_removed"] == len(words_of(row["text"])) for row in rows)
@@ -72,6 +74,26 @@ def test_only_the_parcels_and_the_spans_are_shuffled(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 2
 
 
+def test_many_buckets_make_no_more_parcels_and_small_portions_the_same_spans(monkeypatch):
+    texts = [f"{prose(n, 400)} {prose(0, 40)}" for n in range(1, 600)]
+    rows = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+
+    def in_order(parcels):
+        batches = [pa.record_batch(own, operator._PARCELS) for own in parcels]
+        return pa.Table.from_batches(batches).sort_by("bucket")
+
+    no_hot = np.zeros(0, np.uint64)
+    few, many = (in_order(pack([rows], Routing(13, span * MAX_ROUTES, no_hot, span))) for span in (1, 67))
+    assert len(many) <= 2 * MAX_ROUTES and many.nbytes < 1.1 * few.nbytes
+
+    monkeypatch.setattr(operator, "BATCH_BYTES", 20_000)
+    relayed = in_order(operator._relay(in_order(pack([rows], Routing(13, 12, no_hot, 4))).to_batches(3), 4))
+    found = operator._find_repeats(relayed.to_batches(3), 13)
+    lost = {(n, at) for spans in found for n, *ends in zip(*spans.values(), strict=True) for at in range(*ends)}
+    kept = {n: [word for at, word in enumerate(words_of(own)) if (n, at) not in lost] for n, own in enumerate(texts)}
+    assert kept == kept_by_hand(dict(enumerate(texts)), 13)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(remove_repeats(documents(spark, []))) == []
 

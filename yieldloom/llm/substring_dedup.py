@@ -8,12 +8,16 @@ three times the text instead of thirteen times. Each bucket then sorts its windo
 Two steps keep the buckets even. A batch sends each different string for its least document only; the
 other documents lose those words for certain. And the windows of a minimiser that is very frequent in
 differing company are routed one by one, by their own hashes.
+
+A large corpus has far more buckets than a batch has room to fill parcels for. Consecutive buckets then share
+a route through the shuffle, and the receiving task splits its routes into buckets by a local sort.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from yieldloom.llm.arrays import buffers, from_buffers, is_repeated, mix, offsets_of, ranges, run_offsets, slices, sums
-from yieldloom.llm.tasks import BATCH_BYTES, MEGABYTE, map_batches, map_groups, text_slices
+from yieldloom.llm.tasks import BATCH_BYTES, MEGABYTE, map_batches, text_slices
 from yieldloom.llm.words import Words
 from yieldloom.operators.joins import Measured
 from yieldloom.session import shuffle_partitions
@@ -37,6 +41,8 @@ _MINIMISER_WORDS = 3
 _SURVEY_STEP = 64
 # Bounds the broadcast of frequent minimisers. Every other one then has under 1/500,000 of the windows.
 _MAX_HOT_MINIMISERS = 500_000
+# A batch is cut into at most this many parcels, or one for each shuffle partition if there are more of those.
+MAX_ROUTES = 512
 
 _LOADS = pa.schema({"minimiser": pa.int64(), "windows": pa.float64()})
 _PARCELS = pa.schema({"bucket": pa.int32(), "strings": pa.binary(), "places": pa.binary(), "settled": pa.binary()})
@@ -45,11 +51,12 @@ _SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32(
 
 @dataclass(frozen=True)
 class Routing:
-    """Decides from a window's words alone which of ``n_buckets`` it goes to."""
+    """Decides from a window's words alone which of ``n_buckets`` it goes to. A route serves ``span`` of them."""
 
     width: int
     n_buckets: int
     hot_minimisers: np.ndarray
+    span: int = 1
 
     def super_kmers(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word, the number of words and the bucket of each run of windows that travel together."""
@@ -71,10 +78,13 @@ def repeated_spans(documents: DataFrame, width: int = 13, windows_per_bucket: in
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     routing = documents.sparkSession.sparkContext.broadcast(_plan_routing(texts, width, windows_per_bucket))
     # What a batch settles by itself depends on its rows, so a retried task must form the same batches.
-    parcels = map_batches(texts.sortWithinPartitions("doc_id"), lambda batches: _pack(batches, routing.value), _PARCELS)
-    # Buckets are dealt in turn. Hashing them would give some tasks twice as many as others.
-    dealt = parcels.repartitionById(shuffle_partitions(documents.sparkSession), "bucket")
-    found = map_groups(dealt, ["bucket"], lambda bucket: _find_repeats(bucket, width), _SPANS)
+    parcels = map_batches(texts.sortWithinPartitions("doc_id"), lambda batches: pack(batches, routing.value), _PARCELS)
+    # Routes are dealt in turn. Hashing them would give some tasks twice as many as others.
+    span = routing.value.span
+    dealt = parcels.repartitionById(shuffle_partitions(documents.sparkSession), F.expr(f"int(bucket DIV {span})"))
+    if span > 1:
+        dealt = map_batches(dealt.sortWithinPartitions("bucket"), lambda batches: _relay(batches, span), _PARCELS)
+    found = map_batches(dealt.sortWithinPartitions("bucket"), lambda batches: _find_repeats(batches, width), _SPANS)
 
     # A span begins where all earlier ones have stopped. Sorting starts and stops separately shows where that is.
     starts, stops = F.col("starts"), F.col("stops")
@@ -134,72 +144,123 @@ def _plan_routing(texts: DataFrame, width: int, windows_per_bucket: int) -> Rout
     loads = loads.observe(size, F.coalesce(F.sum("windows"), F.lit(0.0)).alias("windows"))
     heavy = checkpointed(loads.where(F.col("windows") > windows_per_bucket / 20))
     hot = heavy.orderBy(F.desc("windows"), "minimiser").limit(_MAX_HOT_MINIMISERS).toArrow()["minimiser"]
-    n_buckets = max(math.ceil(size.get["windows"] / windows_per_bucket), 8 * shuffle_partitions(texts.sparkSession))
-    return Routing(width, n_buckets, hot.to_numpy().view(np.uint64))
-
+    n_tasks = shuffle_partitions(texts.sparkSession)
+    n_buckets = max(math.ceil(size.get["windows"] / windows_per_bucket), 8 * n_tasks)
+    return Routing(width, n_buckets, hot.to_numpy().view(np.uint64), math.ceil(n_buckets / max(MAX_ROUTES, n_tasks)))
 
-def _pack(batches: Iterable[pa.RecordBatch], routing: Routing) -> Iterator[dict]:
-    """One compressed parcel per batch and bucket.
 
-    ``strings`` has a super-k-mer per line, and ``places`` its document and first word. ``settled`` has
-    spans that the batch itself shows to be repeats; they ride along, spread by their documents.
-    """
-    compress = ZstdCompressor(level=1).compress
+def pack(batches: Iterable[pa.RecordBatch], routing: Routing) -> Iterator[dict]:
+    """One compressed parcel per batch and route."""
     for rows, texts in text_slices(batches, BATCH_BYTES):
         # Splitting into words takes many times the room of the text, so it goes a small part at a time.
         cut = (_super_kmers(rows["doc_id"][part], texts[part], routing) for part in slices(texts, MEGABYTE // 2))
-        found = pa.concat_batches(list(cut))
-        doc_id, start, length, bucket = (found[name].to_numpy() for name in ("doc_id", "start", "length", "bucket"))
-        late = _follows_smaller_id(found["line"].dictionary_encode().indices.to_numpy(), doc_id)
-
-        travelling = np.flatnonzero(~late)[np.argsort(bucket[~late], kind="stable")]
-        data, line_offsets = buffers(found["line"].take(travelling))
-        places = np.stack([doc_id, start])[:, travelling]
-        sent, parts = _runs(bucket[travelling])
-        yield {
-            "bucket": sent,
-            "strings": [compress(data[line_offsets[a] : line_offsets[b]]) for a, b in parts],
-            "places": [compress(places[:, a:b].tobytes()) for a, b in parts],
-            "settled": [None] * len(sent),
-        }
-        spans = _merged(doc_id[late], start[late], start[late] + length[late])
-        carriers = mix(spans[0] >> 4) % np.uint64(routing.n_buckets)
-        spans = spans[:, np.argsort(carriers)]
-        sent, parts = _runs(np.sort(carriers))
-        settled = [compress(spans[:, a:b].tobytes()) for a, b in parts]
-        yield {"bucket": sent, "strings": [None] * len(sent), "places": [None] * len(sent), "settled": settled}
+        yield from _parcels(*_first_copies(pa.concat_batches(list(cut))), range(0, routing.n_buckets, routing.span))
+
+
+def _relay(batches: Iterable[pa.RecordBatch], span: int) -> Iterator[dict]:
+    """Repack the parcels of routes as parcels of buckets, again with each different string only once."""
+    for route, parcels in _portions(batches):
+        kmers, settled = _unpacked(parcels)
+        kmers, copies = _first_copies(kmers)
+        yield from _parcels(kmers, np.hstack([settled, copies]), range(route, route + span))
+
+
+def _find_repeats(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[dict]:
+    """The spans of each bucket's windows that a smaller document also has.
+
+    Only a bucket's different strings are held, so a passage takes no more room for being in every document.
+    """
+    for _, portions in groupby(_portions(batches), itemgetter(0)):
+        held = None
+        for kmers, settled in (_unpacked(parcels) for _, parcels in portions):
+            if held is not None:
+                kmers, copies = _first_copies(pa.concat_batches([held, kmers]))
+                settled = np.hstack([settled, copies])
+            held = kmers
+            yield dict(zip(_SPANS.names, _merged(*settled), strict=True))
+        yield dict(zip(_SPANS.names, _merged(*_repeated_windows(held, width)), strict=True))
+
+
+def _repeated_windows(kmers: pa.RecordBatch, width: int) -> np.ndarray:
+    words = Words(kmers["line"])
+    firsts = words.windows(width)
+    # A window with a hash of its own occurs once. Only the others need to be told apart word by word.
+    firsts = firsts[is_repeated(words.window_hashes(firsts, width))]
+    _, kinds = np.unique(words.window_keys(firsts, width), return_inverse=True)
+    line = words.text_of[firsts]
+    doc_id, start = kmers["doc_id"].to_numpy()[line], kmers["start"].to_numpy()[line] + firsts - words.offsets[line]
+    return np.stack([doc_id, start, start + width])[:, _follows_smaller_id(kinds, doc_id)]
 
 
 def _super_kmers(doc_ids: pa.Array, texts: pa.LargeBinaryArray, routing: Routing) -> pa.RecordBatch:
-    """Each super-k-mer of the texts as a ``line``, with its place, its ``length`` in words and its ``bucket``."""
+    """Each super-k-mer of the texts as a ``line``, with its document, its first word and its ``bucket``."""
     words = Words(texts)
     first, length, bucket = routing.super_kmers(words)
     text = words.text_of[first]
     place = {"doc_id": doc_ids.take(text), "start": first - words.offsets[text]}
-    return pa.record_batch(place | {"length": length, "bucket": bucket, "line": _lines(words, first, length)})
+    return pa.record_batch(place | {"bucket": bucket, "line": _lines(words, first, length)})
+
+
+def _first_copies(kmers: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The super-k-mers that no smaller document among them has, and the spans of the others, which are settled."""
+    is_late = _follows_smaller_id(kmers["line"].dictionary_encode().indices.to_numpy(), kmers["doc_id"].to_numpy())
+    late = kmers.filter(is_late)
+    start, length = late["start"].to_numpy(), pc.count_substring(late["line"], " ").to_numpy() + 1
+    return kmers.filter(~is_late), _merged(late["doc_id"].to_numpy(), start, start + length)
 
 
-def _find_repeats(parcels: pa.Table, width: int) -> dict:
-    """The spans of one bucket's windows that a smaller document also has."""
+def _parcels(kmers: pa.RecordBatch, spans: np.ndarray, targets: range) -> Iterator[dict]:
+    """Parcels for ``targets``, each of which stands for the buckets up to the next.
+
+    ``strings`` has a super-k-mer per line, and ``places`` its document, first word and bucket within the target.
+    ``settled`` has spans that are known to be repeats; they ride along, spread by their documents.
+    """
+    compress = ZstdCompressor(level=1).compress
+    doc_id, start, bucket = (kmers[name].to_numpy() for name in ("doc_id", "start", "bucket"))
+    target = bucket - bucket % targets.step
+    order = np.argsort(target, kind="stable")
+    (data, line_offsets), (sent, parts) = buffers(kmers["line"].take(order)), _runs(target[order])
+    places = np.stack([doc_id, start, bucket - target])[:, order]
+    yield {
+        "bucket": sent,
+        "strings": [compress(data[line_offsets[a] : line_offsets[b]]) for a, b in parts],
+        "places": [compress(places[:, a:b].tobytes()) for a, b in parts],
+        "settled": [None] * len(sent),
+    }
+    carriers = targets.start + targets.step * (mix(spans[0] >> 4) % np.uint64(len(targets))).astype(np.int64)
+    spans = spans[:, np.argsort(carriers)]
+    sent, parts = _runs(np.sort(carriers))
+    settled = [compress(spans[:, a:b].tobytes()) for a, b in parts]
+    yield {"bucket": sent, "strings": [None] * len(sent), "places": [None] * len(sent), "settled": settled}
+
+
+def _unpacked(parcels: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The super-k-mers and the settled spans in some parcels for one target."""
     decompress = ZstdDecompressor().decompress
 
     def unpacked(column: str) -> list[bytes]:
         return [decompress(part) for part in parcels[column].drop_null().to_pylist()]
 
-    def numbers(column: str, height: int) -> np.ndarray:
-        return np.hstack([np.frombuffer(part, np.int64).reshape(height, -1) for part in [b"", *unpacked(column)]])
-
-    data = np.frombuffer(b"".join(unpacked("strings")), np.uint8)
-    words = Words(from_buffers(data, np.append(0, np.flatnonzero(data == ord("\n")) + 1)))
-    firsts = words.windows(width)
-    # A window with a hash of its own occurs once. Only the others need to be told apart word by word.
-    firsts = firsts[is_repeated(words.window_hashes(firsts, width))]
-    _, kinds = np.unique(words.window_keys(firsts, width), return_inverse=True)
-    line = words.text_of[firsts]
-    doc_id, line_start = numbers("places", 2)[:, line]
-    start = line_start + firsts - words.offsets[line]
-    repeats = np.stack([doc_id, start, start + width])[:, _follows_smaller_id(kinds, doc_id)]
-    return dict(zip(_SPANS.names, _merged(*np.hstack([repeats, numbers("settled", 3)])), strict=True))
+    def numbers(column: str) -> np.ndarray:
+        return np.hstack([np.frombuffer(part, np.int64).reshape(3, -1) for part in [b"", *unpacked(column)]])
+
+    data, (doc_id, start, within) = np.frombuffer(b"".join(unpacked("strings")), np.uint8), numbers("places")
+    lines = from_buffers(data, np.append(0, np.flatnonzero(data == ord("\n")) + 1))
+    kmers = {"doc_id": doc_id, "start": start, "bucket": parcels["bucket"][0].as_py() + within, "line": lines}
+    return pa.record_batch(kmers), numbers("settled")
+
+
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Sorted parcels, with their target, in portions of one target and of little more than the size of a batch."""
+    runs = (batch[a:b] for batch in batches for a, b in _runs(batch["bucket"].to_numpy())[1])
+    for target, own in groupby(runs, lambda run: run["bucket"][0].as_py()):
+        portion = []
+        for run in own:
+            if sum(earlier.nbytes for earlier in portion) >= BATCH_BYTES:
+                yield target, pa.Table.from_batches(portion)
+                portion = []
+            portion.append(run)
+        yield target, pa.Table.from_batches(portion)
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
