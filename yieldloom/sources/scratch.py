@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldloom.sources.files import OwnFolder
 
 _CHOOSING_FOLDER = threading.Lock()
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +46,20 @@ def written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a statement's shuffle files when it ends, and not at some garbage collection.
+
+    This suits a chain of ``written`` steps, where none is ever computed again: the disk then holds one at a time.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new shared folder that is removed when the block ends."""
