@@ -6,9 +6,11 @@ import numpy as np
 
 from tests.helpers import records, values
 from tests.llm.corpus import classes_by_hand, stored
+from yieldloom.llm import embedding_dedup as operator
 from yieldloom.llm.embedding_dedup import EmbeddingSearch, embedding_classes
 from yieldloom.llm.projection_forest import Forest
 from yieldloom.llm.queries import embedding_dedup
+from yieldloom.llm.tasks import map_groups
 
 COLUMNS = ("vec_id", "n_links", "component_id", "kept")
 
@@ -47,6 +49,20 @@ def test_the_sample_with_planted_near_copies_agrees_with_brute_force(spark, samp
     assert values(embedding_dedup(spark, str(tmp_path)), *COLUMNS) == by_hand(vectors)
 
 
+def test_waves_smaller_than_a_tree_keep_to_their_size_and_count_every_link_once(spark, monkeypatch):
+    def counting(rows, *how):
+        shuffled.append(rows.count())
+        return map_groups(rows, *how)
+
+    shuffled, draw = [], np.random.default_rng(4)
+    monkeypatch.setattr(operator, "map_groups", counting)
+    vectors = draw.normal(size=(300, 32)).repeat(3, 0) + draw.normal(0, 0.03, (900, 32))
+    search = EmbeddingSearch(recall=0.9, leaf_size=24, wave_copies=1, wave_bytes=0)
+    found = embedding_classes(table(spark, list(enumerate(vectors.tolist()))), search)
+    assert values(found, *COLUMNS) == by_hand(vectors)
+    assert max(shuffled) < 1.3 * len(vectors) and sum(shuffled) > 4 * len(vectors)
+
+
 def test_recall_near_the_threshold_with_the_default_settings(spark):
     draw = np.random.default_rng(2)
     originals = units(draw.normal(size=(3_000, 64)))

@@ -1,7 +1,10 @@
 """Near-duplicate embeddings, found by comparing the vectors within each leaf of a random-projection forest.
 
-Two vectors may share many leaves. Each carries the list of its own, and a pair counts only in the
-least leaf that they share, so links can be counted without being listed.
+Two vectors may share many leaves. A pair counts only in the first of them, which a task finds by sending the
+linked vectors down the earlier trees again. So links are counted without being listed.
+
+A large forest puts a vector in over a hundred leaves. The leaves are therefore filled in waves, each of which
+shuffles the vectors about twice and frees its files before the next begins.
 
 No split can part a large group of near copies. An overfull leaf is therefore cut into blocks, which meet
 in tiles of two. Vectors within half the linking angle of one pivot form a clique: by the triangle
@@ -11,9 +14,11 @@ inequality they are all linked, so their links are counted from its size and the
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,11 +26,14 @@ from xxhash import xxh3_128_digest
 
 from yieldloom.llm.links import LINK_SUMMARY, ROUNDING_MARGIN, group_copies, link_classes, summarise_links
 from yieldloom.llm.projection_forest import Forest
-from yieldloom.llm.tasks import map_batches, map_groups
+from yieldloom.llm.tasks import MEGABYTE, map_batches, map_groups
+from yieldloom.operators.frames import union_all
 from yieldloom.operators.joins import Measured
-from yieldloom.sources.scratch import scratch_folder, written
+from yieldloom.sources.scratch import scratch_folder, short_lived_shuffles, written
 
-_TILE = ["leaf", "low", "high"]
+_TILE = ["tree", "leaf", "low", "high"]
+_PLACE = pa.schema({"tree": pa.int32(), "leaf": pa.int64(), "clique": pa.int64()})
+_CLIQUE_MEMBERS = pa.schema({"node": pa.int64(), "weight": pa.int64(), "clique": pa.int64()})
 _FINGERPRINTS = pa.schema({"id": pa.int64(), "version": pa.int64(), "fingerprint": pa.binary()})
 
 
@@ -36,6 +44,9 @@ class EmbeddingSearch:
     ``recall`` is the share of pairs right at the threshold that must meet in a leaf; closer pairs meet
     more often. The forest's centre and size, and the pivots, are fitted on at most ``sample_size``
     vectors. Every vector is indexed.
+
+    A wave shuffles about ``wave_copies`` copies of the vectors, or ``wave_bytes`` if that is more. These two
+    bound the disk that is in use at once, and have no effect on the result.
     """
 
     threshold: float = 0.9
@@ -43,14 +54,32 @@ class EmbeddingSearch:
     leaf_size: int = 512
     spill: float = 0.1
     sample_size: int = 4_096
+    wave_copies: float = 2.0
+    wave_bytes: int = 16 * MEGABYTE
 
 
 @dataclass(frozen=True)
 class _Index:
-    """The forest and the pivots for vectors of one length."""
+    """The forest and the pivots for the ``n_vectors`` of one length. A tree holds so many ``copies`` of each."""
 
     forest: Forest
     pivots: np.ndarray
+    n_vectors: int
+    copies: float
+
+    def cliques(self, units: np.ndarray, threshold: float) -> pa.Array:
+        """The clique of each vector, or null if it is not within half the linking angle of any pivot."""
+        closeness, half_angle = units @ self.pivots.T, math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN
+        return pa.array(units.shape[1] << 32 | closeness.argmax(1), mask=closeness.max(1) < half_angle)
+
+
+@dataclass(frozen=True)
+class _Wave:
+    """The leaves of some ``trees``, or one ``part`` of them where a single tree is too much for a wave."""
+
+    trees: range
+    part: int = 0
+    n_parts: int = 1
 
 
 def embedding_classes(embeddings: DataFrame, search: EmbeddingSearch = EmbeddingSearch()) -> DataFrame:
@@ -66,18 +95,41 @@ def embedding_classes(embeddings: DataFrame, search: EmbeddingSearch = Embedding
     rows = embeddings.where(F.isnotnull("vec_id")).select(
         F.col("vec_id").cast("long").alias("id"), F.xxhash64(vector).alias("version"), vector.alias("vector")
     )
-    with scratch_folder(embeddings.sparkSession, "embeddings") as folder:
+    spark = embeddings.sparkSession
+    with scratch_folder(spark, "embeddings") as folder, short_lived_shuffles(spark):
         members = group_copies(map_batches(rows, _fingerprint, _FINGERPRINTS), folder)
         usable = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
         distinct = rows.join(members.where("id = node"), ["id", "version"]).dropDuplicates(["id", "version"])
         nodes = written(distinct.where(usable).select("node", "weight", "vector"), f"{folder}/nodes")
-        placed = written(_placed(nodes, search), f"{folder}/placed")
-        tiles = _tiles(placed, 2 * search.leaf_size, folder)
-        compared = map_groups(tiles, _TILE, lambda tile: _compare(tile, search.threshold), LINK_SUMMARY)
-        classes = link_classes(members, compared.unionByName(_clique_links(placed)), folder)
+        classes = link_classes(members, _links(nodes, search, folder), folder)
     return classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept")
 
 
+def _links(nodes: DataFrame, search: EmbeddingSearch, folder: str) -> DataFrame:
+    """The ``LINK_SUMMARY`` of all leaves. Every wave is stored, so a lost executor sets back only the current one."""
+    indexes = nodes.sparkSession.sparkContext.broadcast(_fit(nodes, search))
+    placed = partial(_placed, nodes, indexes, search.threshold)
+    waves = _waves(indexes.value, search)
+    overfull = _overfull(placed(_Wave(range(waves[-1].trees.stop)), []), 2 * search.leaf_size, folder)
+    summaries = [_clique_links(nodes, indexes, search.threshold, folder)]
+    for number, wave in enumerate(waves):
+        tiles = _tiles(placed(wave, nodes.columns), overfull)
+        compared = map_groups(tiles, _TILE, lambda tile: _compare(tile, indexes.value, search.threshold), LINK_SUMMARY)
+        summaries.append(written(compared, f"{folder}/wave-{number}"))
+    return union_all(summaries)
+
+
+def _waves(indexes: dict[int, _Index], search: EmbeddingSearch) -> list[_Wave]:
+    """Waves that together hold every leaf once."""
+    n_trees = max((index.forest.n_trees for index in indexes.values()), default=1)
+    sizes = [(8 * length * index.n_vectors, index.copies) for length, index in indexes.items()]
+    room = max(search.wave_copies * sum(size for size, _ in sizes), search.wave_bytes, 1)
+    tree_bytes = max(sum(size * copies for size, copies in sizes), 1)
+    step, n_parts = max(int(room / tree_bytes), 1), math.ceil(tree_bytes / room)
+    groups = (range(first, min(first + step, n_trees)) for first in range(0, n_trees, step))
+    return [_Wave(trees, part, n_parts) for trees in groups for part in range(n_parts)]
+
+
 def _fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """A hash of each vector's bytes, or null if it can link with nothing."""
     for batch in batches:
@@ -97,7 +149,8 @@ def _fit(nodes: DataFrame, search: EmbeddingSearch) -> dict[int, _Index]:
         own = drawn.filter(drawn.value_lengths().to_numpy() == length)
         sample = _units(own) if len(own) else np.eye(1, length)
         forest = Forest.grow(sample, count, search.leaf_size, search.spill, search.threshold, search.recall)
-        indexes[length] = _Index(forest, _pivots(sample, search.threshold, max(2, search.leaf_size / 2 / step)))
+        pivots = _pivots(sample, search.threshold, max(2, search.leaf_size / 2 / step))
+        indexes[length] = _Index(forest, pivots, count, len(forest.descend(sample, 0)[0]) / len(sample))
     return indexes
 
 
@@ -115,34 +168,34 @@ def _pivots(sample: np.ndarray, threshold: float, least_members: float) -> np.nd
     return np.array(pivots)
 
 
-def _placed(nodes: DataFrame, search: EmbeddingSearch) -> DataFrame:
-    """The nodes with their ``leaves`` and their ``clique``, if any."""
-    indexes = nodes.sparkSession.sparkContext.broadcast(_fit(nodes, search))
-    half_angle = math.cos(math.acos(search.threshold) / 2) + ROUNDING_MARGIN
+def _by_length(batches: Iterable[pa.RecordBatch], indexes: dict[int, _Index]) -> Iterator[tuple]:
+    """Rows with vectors of one length, those as unit vectors, and their index."""
+    for batch in batches:
+        lengths = batch["vector"].value_lengths().to_numpy()
+        for length in np.unique(lengths).tolist():
+            rows = batch.filter(lengths == length)
+            yield rows, _units(rows["vector"]), indexes[length]
+
+
+def _placed(nodes: DataFrame, indexes: Broadcast, threshold: float, wave: _Wave, carried: list[str]) -> DataFrame:
+    """A row for each node in each ``tree`` and ``leaf`` of a wave, with its ``clique`` and the ``carried`` columns."""
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            lengths = batch["vector"].value_lengths().to_numpy()
-            for length in np.unique(lengths).tolist():
-                rows, index = batch.filter(lengths == length), indexes.value[length]
-                units = _units(rows["vector"])
-                leaves, offsets = index.forest.leaves(units)
-                closeness = units @ index.pivots.T
-                yield {name: rows[name] for name in rows.schema.names} | {
-                    "leaves": pa.ListArray.from_arrays(offsets, leaves),
-                    "clique": pa.array(length << 32 | closeness.argmax(1), mask=closeness.max(1) < half_angle),
-                }
-
-    added = [pa.field("leaves", pa.list_(pa.int64())), pa.field("clique", pa.int64())]
-    return map_batches(nodes, place, pa.schema([*to_arrow_schema(nodes.schema), *added]))
-
-
-def _tiles(placed: DataFrame, block_size: int, folder: str) -> DataFrame:
-    """Every node once for each tile that it is in: a ``leaf`` and the ``low`` and ``high`` of two of its blocks.
-
-    The largest clique of an overfull leaf, its core, fills the last blocks. These meet only the others.
-    """
-    entries = placed.withColumn("leaf", F.explode("leaves"))
+        for rows, units, index in _by_length(batches, indexes.value):
+            cliques = index.cliques(units, threshold)
+            for tree in range(wave.trees.start, min(wave.trees.stop, index.forest.n_trees)):
+                reached, leaves = index.forest.descend(units, tree)
+                is_due = leaves % wave.n_parts == wave.part
+                reached, leaves = reached[is_due], leaves[is_due].view(np.int64)
+                where = {"tree": np.full(len(leaves), tree, np.int32), "leaf": leaves, "clique": cliques.take(reached)}
+                yield where | {name: rows[name].take(reached) for name in carried}
+
+    fields = to_arrow_schema(nodes.schema)
+    return map_batches(nodes, place, pa.schema([*_PLACE, *map(fields.field, carried)]))
+
+
+def _overfull(entries: DataFrame, block_size: int, folder: str) -> Measured:
+    """The leaves that exceed a block, with their largest clique, the ``core``, and the blocks it and the rest need."""
     parts = entries.groupBy("leaf", "clique").agg(F.count("*").alias("size"), F.count("clique").alias("bound"))
     shapes = parts.groupBy("leaf").agg(
         F.max_by("clique", F.struct("bound", "clique")).alias("core"),
@@ -150,19 +203,25 @@ def _tiles(placed: DataFrame, block_size: int, folder: str) -> DataFrame:
         F.ceil(F.max("bound") / block_size).alias("n_core"),
         F.sum("size").alias("key_rows"),
     )
-    overfull = Measured.at(shapes.where(F.col("key_rows") > block_size), f"{folder}/overfull")
-    shaped = overfull.attach_to(entries, ["leaf"], ["node"], sizes=overfull.rows.select("leaf", "key_rows"))
+    return Measured.at(shapes.where(F.col("key_rows") > block_size), f"{folder}/overfull")
 
+
+def _tiles(entries: DataFrame, overfull: Measured) -> DataFrame:
+    """Every entry once for each tile that it is in: its leaf and the ``low`` and ``high`` of two of its blocks.
+
+    The core of an overfull leaf fills the last blocks. These meet only the others.
+    """
+    shaped = overfull.attach_to(entries, ["leaf"], ["node"], sizes=overfull.rows.select("leaf", "key_rows"))
     in_core, draw = F.coalesce(F.col("clique") == F.col("core"), F.lit(False)), F.xxhash64("node", "leaf")
     n_loose, n_core = F.coalesce("n_loose", F.lit(1)), F.coalesce("n_core", F.lit(0))
     block = F.when(in_core, n_loose + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_loose))
     partners = F.sequence(F.lit(0), F.when(in_core, n_loose).otherwise(n_loose + n_core) - 1)
     met = shaped.where(n_loose > 0).withColumn("block", block).withColumn("partner", F.explode(partners))
     ends = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return met.select("leaf", *ends, "block", *placed.columns)
+    return met.select(*ends, "block", *entries.columns)
 
 
-def _compare(tile: pa.Table, threshold: float) -> dict:
+def _compare(tile: pa.Table, indexes: dict[int, _Index], threshold: float) -> dict:
     """Summarise the links of one tile that no clique and no earlier leaf accounts for."""
     tile = tile.sort_by("node").combine_chunks().to_batches()[0]
     vectors, blocks = _scaled(tile["vector"]), tile["block"].to_numpy()
@@ -174,26 +233,21 @@ def _compare(tile: pa.Table, threshold: float) -> dict:
     cliques = tile["clique"].fill_null(0).to_numpy()
     open_pair = ((a < b) | (blocks[a] != blocks[b])) & ((cliques[a] != cliques[b]) | (cliques[a] == 0))
     a, b = a[open_pair], b[open_pair]
-    first_met = ~_share_earlier_leaf(tile["leaves"], tile["leaf"][0].as_py(), a, b)
+    forest, here = indexes[vectors.shape[1]].forest, (tile["tree"][0].as_py(), tile["leaf"][0].as_py())
+    first_met = ~forest.meet_earlier(vectors / norms[:, None], a, b, *here)
     return summarise_links(tile["node"].to_numpy(), tile["weight"].to_numpy(), a[first_met], b[first_met])
 
 
-def _share_earlier_leaf(leaves: pa.ListArray, leaf: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each pair of rows, whether both list some leaf that is less than ``leaf``."""
-    involved = np.bincount(np.append(a, b), minlength=len(leaves)) > 0
-    place, leaves = np.cumsum(involved) - 1, leaves.filter(involved)
-    names = leaves.flatten().to_numpy()
-    earlier, columns = np.unique(names[names < leaf], return_inverse=True)
-    listed = np.zeros((len(leaves), len(earlier)), np.float32)
-    listed[leaves.value_parent_indices().to_numpy()[names < leaf], columns] = 1
-    listed = listed[:, listed.sum(0) > 1]
-    return (listed @ listed.T)[place[a], place[b]] > 0
+def _clique_links(nodes: DataFrame, indexes: Broadcast, threshold: float, folder: str) -> DataFrame:
+    """The ``LINK_SUMMARY`` of the links within cliques. There are fewer cliques than vectors in the sample."""
 
+    def find_members(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for rows, units, index in _by_length(batches, indexes.value):
+            yield {"node": rows["node"], "weight": rows["weight"], "clique": index.cliques(units, threshold)}
 
-def _clique_links(placed: DataFrame) -> DataFrame:
-    """The ``LINK_SUMMARY`` of the links within cliques. There are fewer cliques than vectors in the sample."""
-    cliques = placed.groupBy("clique").agg(F.sum("weight").alias("total"), F.min("node").alias("root"))
-    return placed.join(F.broadcast(cliques), "clique").selectExpr("node", "total - weight AS n_links", "root")
+    members = written(map_batches(nodes, find_members, _CLIQUE_MEMBERS).dropna(), f"{folder}/cliques")
+    cliques = members.groupBy("clique").agg(F.sum("weight").alias("total"), F.min("node").alias("root"))
+    return members.join(F.broadcast(cliques), "clique").selectExpr("node", "total - weight AS n_links", "root")
 
 
 def _scaled(vectors: pa.ListArray) -> np.ndarray:

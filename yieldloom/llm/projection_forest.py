@@ -57,12 +57,31 @@ class Forest:
             rows, nodes = np.append(rows[left], rows[right]), mix(np.append(nodes[left], ~nodes[right]))
         return rows, nodes
 
-    def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves of all trees that each vector reaches, and their offsets."""
-        reached = [self.descend(units, tree) for tree in range(self.n_trees)]
-        rows, leaves = map(np.concatenate, zip(*reached, strict=True))
-        order = np.argsort(rows, kind="stable")
-        return leaves[order].view(np.int64), np.searchsorted(rows[order], np.arange(len(units) + 1))
+    def meet_earlier(self, units: np.ndarray, a: np.ndarray, b: np.ndarray, tree: int, leaf: int) -> np.ndarray:
+        """For pairs of rows of ``units``, whether they share a leaf of an earlier tree, or a lesser one of this tree.
+
+        Only the vectors of pairs that have not met yet go down each further tree.
+        """
+        met = np.zeros(len(a), bool)
+        for number in range(tree + 1):
+            if met.all():
+                break
+            waiting = np.flatnonzero(~met)
+            involved = np.bincount(np.append(a[waiting], b[waiting]), minlength=len(units)) > 0
+            rows, leaves = self.descend(units[involved], number)
+            counts = (number < tree) | (leaves.view(np.int64) < leaf)
+            place, together = np.cumsum(involved) - 1, _share_a_leaf(involved.sum(), rows[counts], leaves[counts])
+            met[waiting] = together[place[a[waiting]], place[b[waiting]]]
+        return met
+
+
+def _share_a_leaf(n_rows: int, rows: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """For every two rows, whether some leaf is listed for both."""
+    names, columns = np.unique(leaves, return_inverse=True)
+    listed = np.zeros((n_rows, len(names)), bool)
+    listed[rows, columns] = True
+    shared = listed[:, listed.sum(0) > 1].astype(np.float32)
+    return shared @ shared.T > 0
 
 
 @lru_cache(maxsize=2)
