@@ -1,6 +1,10 @@
 """Language identification."""
 
+import math
+import re
+
 import numpy as np
+import pytest
 
 from tests.helpers import records, values
 from tests.llm.corpus import SYLLABLES, batch, clashing, documents, prose, stored
@@ -19,6 +23,38 @@ def test_held_out_documents_are_recognised(spark, sample_dir):
     assert all(0.25 <= row["score"] <= 1 for row in rows)
 
 
+def test_fitting_and_scoring_agree_with_listing_every_segmentation(spark, vocabulary):
+    # A byte that is also a piece of text counts as that piece.
+    ids = {vocabulary.surfaces[n]: n for n in np.argsort(~vocabulary.is_byte, kind="stable").tolist()}
+
+    def cuts(word):
+        heads = [size for size in range(1, len(word) + 1) if word[:size] in ids]
+        return [[ids[word[:size]], *rest] for size in heads for rest in cuts(word[size:])] if word else [[]]
+
+    def ways_per_word(text, shares):
+        for word in re.findall(r"[^\W\d_]+", text.lower()):
+            yield [(cut, math.prod(shares[cut])) for cut in cuts(f" {word}".encode())]
+
+    lessons = {"aa": "The hen ate, then the ant. 12", "bb": "Ñu te ata té; the ñu"}
+    size = len(vocabulary.surfaces)
+    shares = np.full((2, size), 1 / size)
+    for _ in range(2):
+        counts = np.zeros((2, size))
+        for language, text in enumerate(lessons.values()):
+            for ways in ways_per_word(text, shares[language]):
+                for cut, weight in ways:
+                    np.add.at(counts[language], cut, weight / sum(weight for _, weight in ways))
+        own = counts / counts.sum(1, keepdims=True)
+        shares = 0.979 * own + 0.02 * own.mean(0) + 0.001 / size
+    model = fit_languages(documents(spark, list(lessons.values()), lang=list(lessons)), vocabulary, iterations=2)
+    assert np.allclose(model.log_probabilities, np.log(shares.T))
+
+    for text in ("the", "then té", "Ñu-ant the", "zoo hen"):
+        odds = [math.prod(sum(weight for _, weight in ways) for ways in ways_per_word(text, own)) for own in shares]
+        predicted = [column[0] for column in model.predict(batch([text])).values()]
+        assert predicted == [list(lessons)[np.argmax(odds)], pytest.approx(max(odds) / sum(odds))]
+
+
 def test_odd_rows_in_training_and_in_scoring(spark, vocabulary):
     lessons = [(prose(n, 60, syllables), name) for name, syllables in LANGUAGES.items() for n in range(5)]
     lessons += [(None, "aa"), ("", "dd"), ("123", "ee"), (prose(9, 60), None), lessons[0]]

@@ -3,6 +3,7 @@
 import base64
 import math
 import random
+import string
 from collections import Counter
 from itertools import pairwise
 
@@ -110,6 +111,51 @@ def test_the_classifier_recognises_held_out_documents(spark, sample_dir):
         assert unseen.count(quality) > 0.9 * len(unseen)
 
 
+def features_by_hand(text):
+    def share(part, whole):
+        return math.asin(math.sqrt(part / max(whole, 1)))
+
+    def chance_of_equal_draws(items):
+        return share(sum(n * (n - 1) for n in Counter(items).values()), len(items) * (len(items) - 1))
+
+    words, lines, data = words_of(text), [line for line in text.split("\n") if words_of(line)], text.encode()
+    sizes, ends = [len(word.encode()) for word in words], [word[-1] in ".!?" for word in words]
+    initials = list(zip((word[0] for word in words), [True, *ends], strict=False))
+    windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
+    uses, frame = Counter(windows), zstandard.ZstdCompressor(3, write_content_size=False).compress(data)
+    alphabets = "#*$%&|<>", string.ascii_uppercase, string.digits, string.punctuation, "!?", "aeiou"
+    kinds_of_words = (
+        sizes.count(1),
+        sum(size <= 3 for size in sizes),
+        sum(size >= 15 for size in sizes),
+        sum(ends),
+        sum(word.endswith(",") for word in words),
+        sum("A" <= initial <= "Z" and not opens for initial, opens in initials),
+        sum(opens and initial.isascii() and not "A" <= initial <= "Z" for initial, opens in initials),
+        len(set(words)),
+    )
+    return [
+        math.log(len(words) + 1),
+        math.log((len("".join(words)) + 5) / (len(words) + 1)),
+        math.log((len(words) + 1) / (len(lines) + 1)),
+        math.log((len(frame) - 4) / len(data)) if data else 0,
+        *(share(sum(map(text.count, alphabet)), len(data)) for alphabet in alphabets),
+        chance_of_equal_draws(data),
+        *(share(count, len(words)) for count in kinds_of_words),
+        chance_of_equal_draws(words),
+        share(len({at + step for at, own in enumerate(windows) if uses[own] > 1 for step in range(3)}), len(words)),
+        share(len(lines) - len(set(lines)), len(lines)),
+    ]
+
+
+def test_every_feature_agrees_with_plain_python(sample_dir):
+    texts = [*ODD_TEXTS, *(row["text"] for row in stored(sample_dir, "documents")), noise(50), ""]
+    found, expected = text_features(batch(texts)), np.array([features_by_hand(text or "") for text in texts])
+    # The fourth is the compression ratio, for which zstandard's two interfaces choose slightly different settings.
+    assert np.allclose(found[:, 3], expected[:, 3], atol=0.02)
+    assert np.allclose(np.delete(found, 3, axis=1), np.delete(expected, 3, axis=1))
+
+
 def test_scores_are_the_posteriors_of_the_regularised_gaussians(spark):
     # The labels are arbitrary, so that the scores stay away from 0 and 1.
     texts, qualities = [prose(n, 40 + n) for n in range(90)], np.arange(90) % 3 > 0
