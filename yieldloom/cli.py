@@ -24,6 +24,7 @@ from yieldloom.plans.document import append_if_changed, write_document
 from yieldloom.plans.history import batch_at, import_by_day
 from yieldloom.plans.incremental import ingest_landed
 from yieldloom.plans.publishing import publish_document, publish_polls
+from yieldloom.plans.recent import recent_facts
 from yieldloom.plans.relational import DELIVERY_KEYS, import_tables, publish_table
 from yieldloom.plans.repair import repair_polls
 from yieldloom.plans.retention import archive_expired
@@ -150,13 +151,13 @@ def _unify(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.every:
         follow_warehouse(warehouse, every=arguments.every).awaitTermination()
     else:
-        unified.refresh(warehouse.facts(), warehouse)
+        unified.refresh(recent_facts(warehouse), warehouse)
 
 
 def _merge(spark: SparkSession, arguments: Arguments) -> None:
     """Store the merged JSON document if it has changed."""
     warehouse = _warehouse(spark, arguments)
-    append_if_changed(warehouse.facts(), warehouse)
+    append_if_changed(recent_facts(warehouse), warehouse)
 
 
 def _archive(spark: SparkSession, arguments: Arguments) -> None:
@@ -229,7 +230,7 @@ def _publish(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.dry_run:
         return
     if DOCUMENTS in names:
-        publish_document(warehouse.facts(), SqlTarget(store, names))
+        publish_document(recent_facts(warehouse), SqlTarget(store, names))
     for name in names.keys() & DELIVERY_KEYS:
         publish_table(warehouse, name, store, names[name])
 

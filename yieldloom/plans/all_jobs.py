@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.plans import ingest, unified
+from yieldloom.plans.history import import_by_day
 from yieldloom.plans.incremental import ingest_landed
-from yieldloom.plans.ledger import import_batches
+from yieldloom.plans.recent import recent_facts
 from yieldloom.plans.upgrade import prepare_tables
 from yieldloom.sources.inputs import read_facts, read_table
 from yieldloom.sources.warehouse import Warehouse
@@ -18,18 +19,18 @@ def run_all(
     warehouse: Warehouse,
     history: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Prepare the tables, import any ``history``, ingest all feeds and return a new unified run.
+    """Prepare the tables, import any ``history`` by day, ingest all feeds and return a new unified run.
 
     ``replies`` may name a landing folder, of which only the files of new and changed polls are then read.
     Every step passes over what is already stored, so after a stop the whole run is simply started
     again. A service that fails stops neither the others nor the refresh; its error is raised at the end.
     """
     prepare_tables(warehouse)
-    import_batches(warehouse, history or {})
+    import_by_day(warehouse, history or {})
     try:
         (ingest_landed if isinstance(replies, str) else ingest.ingest_all)(replies, registry, warehouse)
     finally:
-        current = unified.refresh(warehouse.facts(), warehouse)
+        current = unified.refresh(recent_facts(warehouse), warehouse)
     return current
 
 

@@ -41,7 +41,7 @@ def import_by_day(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict
         known = batch_index(warehouse, name).where(F.isnull("run"))
         starts = known.select("batch_id", "created_at").union(rows.select("batch_id", "created_at")).groupBy("batch_id")
         days = broadcast_if_small(starts.agg(day_number(F.min("created_at")).alias("day")))
-        if shared := _places(known.join(rows.select("batch_id").distinct(), "batch_id")):
+        if shared := places_of(known.join(rows.select("batch_id").distinct(), "batch_id")):
             rows = _without(rows, table.read_loads(shared).where(F.isnull("run")))
         count = table.append_days(rows.join(days, "batch_id"))
         batch_index(warehouse, name)
@@ -70,7 +70,7 @@ def batch_index(warehouse: Warehouse, name: str) -> DataFrame:
     """The distinct insert times of each batch and run in each ``place``, brought up to date with the table's loads."""
     table = warehouse.table(name)
     index = AppendTable(warehouse.spark, f"{warehouse.path('batch_index')}/{name}", INDEX)
-    loads, indexed = set(table.loads()), set(_places(index.read()))
+    loads, indexed = set(table.loads()), set(places_of(index.read()))
     if gone := indexed - loads:
         index.consolidate(keep=~F.col("place").isin(*gone))
     if added := loads - indexed:
@@ -80,7 +80,8 @@ def batch_index(warehouse: Warehouse, name: str) -> DataFrame:
     return index.read()
 
 
-def _places(index: DataFrame) -> list[str]:
+def places_of(index: DataFrame) -> list[str]:
+    """The loads that some entries of the index lie in."""
     return sorted(place for (place,) in index.select("place").distinct().collect())
 
 
