@@ -3,12 +3,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import records, values
 from tests.llm.corpus import batch, clashing, classes_by_hand, documents, prose, stored, words_of
-from yieldloom.llm import jaccard_tiles
+from yieldloom.llm import jaccard_crowds, jaccard_tiles, overlaps
+from yieldloom.llm.jaccard_crowds import Crowds
 from yieldloom.llm.jaccard_join import JaccardSearch, jaccard_classes, shared_buckets
+from yieldloom.llm.links import link_classes
 from yieldloom.llm.queries import jaccard_join
 from yieldloom.llm.shingles import ShingleSets
 from yieldloom.llm.tasks import map_groups
@@ -52,19 +55,74 @@ def test_hot_groups_chains_ties_and_odd_rows_agree_with_brute_force(spark, tiny_
     assert values(jaccard_classes(table, search), *COLUMNS) == by_hand(dict(zip(ids, texts, strict=True)))
 
 
-def test_a_large_group_of_near_copies_is_counted_without_comparing_its_blocks(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of rows that are sent to tiles and other groups."""
+
     def counting(rows, *how):
-        compared.append(rows.count())
+        counts.append(rows.count())
         return map_groups(rows, *how)
 
-    compared = []
-    monkeypatch.setattr(jaccard_tiles, "map_groups", counting)
+    counts = []
+    for module in (jaccard_tiles, jaccard_crowds):
+        monkeypatch.setattr(module, "map_groups", counting)
+    return counts
+
+
+def filled_templates(count, n_words=150, n_slots=2):
+    """Made-up copies of one text, each with words of its own in some places."""
+    draw, base = random.Random(count), words_of(prose(0, n_words))
+    slots = (draw.sample(range(n_words), n_slots) for _ in range(count))
+    return [" ".join(f"own{n}" if at in own else word for at, word in enumerate(base)) for n, own in enumerate(slots)]
+
+
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_blocks(spark, compared):
     texts = [f"{prose(0, 100)} edit{n}" for n in range(3_000)] + [f"{prose(0, 100)} {numbered('more', 0, 20)}"]
     classes = jaccard_classes(documents(spark, texts), JaccardSearch(block_texts=50))
     assert set(values(classes, "class_id", "n_links")) == {(0, 3_000)}
     assert sum(compared) < 1.1 * len(texts)
 
 
+def test_the_rows_that_a_loose_group_sends_to_tiles_grow_no_faster_than_the_group(spark, compared):
+    sent = {}
+    for count in (4_000, 16_000):
+        texts = filled_templates(count)
+        n_links = dict(values(jaccard_classes(documents(spark, texts)), "doc_id", "n_links"))
+        sent[count] = sum(compared) - sum(sent.values())
+        sets = [{hash(tuple(words[at : at + 5])) for at in range(len(words) - 4)} for words in map(str.split, texts)]
+        for doc_id in range(0, count, count // 10):
+            own = sets[doc_id]
+            assert n_links[doc_id] == sum(9 * len(own & other) >= 4 * (len(own) + len(other)) for other in sets) - 1
+    assert sent[16_000] < 5 * sent[4_000] < 5 * 3 * 4_000, sent
+
+
+@pytest.mark.parametrize("n_blocks", [2, 10**9], ids=["with a consensus", "without one"])
+def test_profiles_in_many_blocks_agree_with_brute_force(spark, tmp_path, tiny_tasks, n_blocks):
+    base = prose(0, 150)
+    linked_alike = [f"{base} {numbered(f'short{n}', 0, 18)}" for n in range(4)]
+    linked_only_to_others = [f"{base} {numbered(f'long{n}', 0, 30)}" for n in range(4)]
+    unlinked_alike = [f"{base} {numbered(f'longest{n}', 0, 90)}" for n in range(4)]
+    same_addition = [f"{text} {numbered('added', 0, 60)}" for text in filled_templates(9)]
+    texts = [base, *filled_templates(200), *linked_alike, *linked_only_to_others, *unlinked_alike, *same_addition, "x"]
+    table = documents(spark, texts).selectExpr("doc_id AS id", "doc_id AS node", "1L AS weight", "text")
+    crowded = table.selectExpr("id", "weight", "text", "-1L AS home", f"{n_blocks} AS n_blocks")
+    summaries = Crowds(0.8, 5, block_profiles=40, block_bytes=10_000).links(crowded, str(tmp_path))
+    classes = link_classes(table.drop("text"), summaries, str(tmp_path))
+    assert values(classes, "id", "n_links", "class_id") == [row[:3] for row in by_hand(dict(enumerate(texts)))]
+
+
+@pytest.mark.parametrize(("n_left", "n_right"), [(90, 120), (1, 1), (0, 5), (5, 0)])
+def test_overlaps_of_common_and_rare_values_agree_with_set_intersection(monkeypatch, n_left, n_right):
+    def some_sets(count):
+        return [{int(draw.paretovariate(0.3)) % 999 for _ in range(draw.randrange(30))} for _ in range(count)]
+
+    draw = random.Random(3)
+    left, right = some_sets(n_left), some_sets(n_right)
+    monkeypatch.setattr(overlaps, "_STRIP_CELLS", 1_000)
+    strips = overlaps.overlap_strips(*(pa.array(map(list, sets), pa.list_(pa.int64())) for sets in (left, right)))
+    assert [row for _, strip in strips for row in strip.tolist()] == [[len(a & b) for b in right] for a in left]
+
+
 @pytest.fixture
 def crowded_frontier(spark):
     """3,000 sets, each in a bucket of its own, one of two sets and one of a third of all. A task takes 500."""

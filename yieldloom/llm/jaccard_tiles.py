@@ -4,12 +4,10 @@ A similar pair shares dozens of buckets. So every text settles in one home, that
 and visits only the other homes that occur in its buckets. Homes are cut into blocks of bounded size, and
 two texts meet in just one tile, that of their two blocks.
 
-The tiles of one home would grow with the square of a large group of near copies. But Jaccard distance is
-a metric: the texts within half the linking distance of the group's consensus are all linked. They move
-into a home of their own, the core, whose links are counted from its size and whose blocks never meet.
+The tiles of one home would grow with the square of a large group of near copies. So the blocks of a home never
+meet each other here: such a group is gathered in one home, and its inner links are left to ``jaccard_crowds``.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,16 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.llm.arrays import as_bytes
-from yieldloom.llm.links import LINK_SUMMARY, ROUNDING_MARGIN, summarise_links
-from yieldloom.llm.shingles import jaccard_matrix, shingle_hashes
-from yieldloom.llm.tasks import map_batches, map_groups, text_slices
+from yieldloom.llm.jaccard_crowds import Crowds
+from yieldloom.llm.links import LINK_SUMMARY, summarise_links
+from yieldloom.llm.shingles import jaccard_matrix
+from yieldloom.llm.tasks import map_groups
 from yieldloom.llm.words import Words
 from yieldloom.operators.joins import Measured
 from yieldloom.sources.scratch import written
 
-_HOME = ["home", "is_core"]
-_PIVOTS = pa.schema({"home": pa.int64(), "pivot": pa.binary()})
-_CORE = pa.schema({"id": pa.int64(), "is_core": pa.bool_()})
+# A block takes this many profiles in the place of one text.
+_PROFILES_PER_TEXT = 16
 
 
 @dataclass(frozen=True)
@@ -42,53 +40,40 @@ class Tiling:
     def links(self, entries: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
         """A ``LINK_SUMMARY`` that covers every pair of ``texts`` with a common ``path`` among the ``entries``."""
         home = F.max_by("leader", F.struct("key_rows", F.bitwise_not("leader"))).alias("home")
-        settled = entries.groupBy("id").agg(home, F.collect_list("path").alias("paths"), F.lit(False).alias("is_core"))
+        settled = entries.groupBy("id").agg(home, F.collect_list("path").alias("paths"))
         settled = written(settled.join(texts.select("id", "weight", "n_bytes"), "id"), f"{folder}/homes")
         texts, large = texts.select("id", "text"), self._large_homes(settled, f"{folder}/large-homes")
         if not large.n_rows:
             return self._tile_links(settled, large, texts, folder)
 
-        in_core = self._cores(large.attach_to(settled, _HOME, ["id"], "inner").join(texts, "id"), folder)
-        settled = written(settled.drop("is_core").join(in_core, "id", "left").fillna(False), f"{folder}/with-cores")
-        members = settled.where("is_core").withColumnRenamed("id", "node")
-        cores = members.groupBy("home").agg(F.sum("weight").alias("total"), F.min("node").alias("root"))
-        within_cores = Measured.at(cores, f"{folder}/cores").attach_to(members, ["home"], ["node"])
-        compared = self._tile_links(settled, self._large_homes(settled, f"{folder}/large-parts"), texts, folder)
-        return compared.unionByName(within_cores.selectExpr("node", "total - weight AS n_links", "root"))
+        settled = written(self._gathered(settled, entries, folder), f"{folder}/gathered")
+        large = self._large_homes(settled, f"{folder}/gathered-homes")
+        crowds = Crowds(self.threshold, self.width, _PROFILES_PER_TEXT * self.block_texts, self.block_bytes)
+        within = crowds.links(large.attach_to(settled, ["home"], ["id"], "inner").join(texts, "id"), f"{folder}/crowds")
+        return self._tile_links(settled, large, texts, folder).unionByName(within)
 
     def _large_homes(self, settled: DataFrame, path: str) -> Measured:
         """The homes that need several blocks, with their ``n_blocks``."""
         needed = F.ceil(F.greatest(F.count("*") / self.block_texts, F.sum("n_bytes") / self.block_bytes))
-        shapes = settled.groupBy(*_HOME).agg(F.least(needed, F.count("*")).alias("n_blocks"))
+        shapes = settled.groupBy("home").agg(F.least(needed, F.count("*")).alias("n_blocks"))
         return Measured.at(shapes.where("n_blocks > 1"), path)
 
-    def _cores(self, crowded: DataFrame, folder: str) -> DataFrame:
-        """For each text of a large home, whether it is close to the consensus of that home's first block."""
-        first_blocks = crowded.where(F.pmod(F.xxhash64("id"), "n_blocks") == 0).select("home", "text")
-        pivots = Measured.at(map_groups(first_blocks, ["home"], self._consensus, _PIVOTS), f"{folder}/pivots")
-        paired = pivots.attach_to(crowded.select("id", "home", "text"), ["home"], ["id"], "inner")
-        return map_batches(paired, self._near_pivot, _CORE)
-
-    def _consensus(self, block: pa.Table) -> dict:
-        """The hashes of the shingles that most texts of a block have."""
-        sets = shingle_hashes(Words(as_bytes(block["text"])), self.width)
-        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-        return {"home": block["home"][:1], "pivot": [shingles[2 * counts > len(sets)].tobytes()]}
-
-    def _near_pivot(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        def is_near(own: np.ndarray, pivot: pa.BinaryScalar) -> bool:
-            theirs = np.frombuffer(pivot.as_buffer(), np.uint64)
-            common = len(np.intersect1d(own, theirs, assume_unique=True))
-            return common / (len(own) + len(theirs) - common) > (1 + self.threshold) / 2 + ROUNDING_MARGIN
-
-        for rows, texts in text_slices(batches):
-            sets = shingle_hashes(Words(texts), self.width)
-            yield {"id": rows["id"], "is_core": list(map(is_near, sets, rows["pivot"]))}
+    def _gathered(self, settled: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
+        """Move every home to the leader that its texts meet most often in buckets of more than a block.
+
+        No bucket holds all of a loose group, which therefore settles in several homes. Their texts fill the same
+        buckets in the same proportions, and so they agree on a leader.
+        """
+        met = entries.where(F.col("key_rows") > self.block_texts).join(settled.select("id", "home"), "id")
+        votes = met.groupBy("home", "leader").count()
+        chosen = votes.groupBy("home").agg(F.max_by("leader", F.struct("count", F.bitwise_not("leader"))).alias("goal"))
+        moves = Measured.at(chosen.where("goal <> home"), f"{folder}/moves")
+        return moves.attach_to(settled, ["home"], ["id"]).withColumn("home", F.coalesce("goal", "home")).drop("goal")
 
     def _tile_links(self, settled: DataFrame, large: Measured, texts: DataFrame, folder: str) -> DataFrame:
         """Send every text to its tiles, each named by the ``low`` and ``high`` of two blocks, and compare there."""
-        housed = large.attach_to(settled, _HOME, ["id"]).fillna({"n_blocks": 1})
-        own = F.struct(*_HOME, "n_blocks").alias("own")
+        housed = large.attach_to(settled, ["home"], ["id"]).fillna({"n_blocks": 1})
+        own = F.struct("home", "n_blocks").alias("own")
         residents = housed.select("id", "weight", own, F.explode("paths").alias("path"))
         present = residents.groupBy("path").agg(F.collect_set("own").alias("homes"), F.count("*").alias("key_rows"))
         mixed = Measured.at(present.where(F.size("homes") > 1), f"{folder}/mixed-buckets")
@@ -96,10 +81,10 @@ class Tiling:
         hosts = F.array_union(F.flatten(F.collect_set("homes")), F.array("own"))
         visits = met.groupBy("id", "weight", "own").agg(hosts.alias("homes"))
 
-        sent = visits.join(texts, "id").withColumn("host", F.explode("homes")).where("host <> own OR NOT own.is_core")
+        sent = visits.join(texts, "id").withColumn("host", F.explode("homes")).where("host <> own OR own.n_blocks = 1")
         sent = sent.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("host.n_blocks") - 1)))
-        mine = F.struct("own.home", "own.is_core", F.pmod(F.xxhash64("id"), "own.n_blocks").alias("block"))
-        theirs = F.struct("host.home", "host.is_core", "block")
+        mine = F.struct("own.home", F.pmod(F.xxhash64("id"), "own.n_blocks").alias("block"))
+        theirs = F.struct("host.home", "block")
         ends = F.least(mine, theirs).alias("low"), F.greatest(mine, theirs).alias("high")
         sides = (mine <= theirs).alias("is_low"), (mine >= theirs).alias("is_high")
         tiles = sent.select(*ends, *sides, "id", "weight", "text")

@@ -35,13 +35,22 @@ def group_copies(rows: DataFrame, folder: str) -> DataFrame:
 def summarise_links(nodes: np.ndarray, weights: np.ndarray, a: np.ndarray, b: np.ndarray) -> dict:
     """The ``LINK_SUMMARY`` of a tile with ascending ``nodes``, whose links join the places ``a`` and ``b``."""
     n_links = np.bincount(a, weights[b], len(nodes)) + np.bincount(b, weights[a], len(nodes))
-    roots = np.arange(len(nodes))
-    while len(a):
+    return link_summary(nodes, n_links, joined(np.arange(len(nodes)), a, b))
+
+
+def joined(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least place that each place can reach, given its ``roots`` so far and further links from ``a`` to ``b``."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-        apart = roots[a] != roots[b]
-        a, b = roots[a[apart]], roots[b[apart]]
+    return roots
+
+
+def link_summary(nodes: np.ndarray, n_links: np.ndarray, roots: np.ndarray) -> dict:
+    """The ``LINK_SUMMARY`` of those ``nodes`` that have links. ``roots`` are places among them."""
     linked = n_links > 0
     return {"node": nodes[linked], "n_links": n_links[linked].astype(np.int64), "root": nodes[roots[linked]]}
 
