@@ -86,6 +86,28 @@ def test_copies_do_not_erase_each_other(others):
     assert main_text(page(story(1)), *[page([*story(1)[:-1], "Changed"])] * 3, *rest) == expected
 
 
+@pytest.mark.parametrize("n_copies", [1, 3])
+@pytest.mark.parametrize("n_copied", [1, 2, 3])
+def test_a_template_without_fixed_words_tells_copies_by_the_pages_that_refill_their_slot(n_copies, n_copied):
+    def page(number, title, lines):
+        return f"<div>Offer {number}</div><div><h1>{title}</h1>{paragraphs(lines)}</div><div>Visitor {number}</div>"
+
+    copies = [page(10 + n, "Title 1", story(1)[:n_copied] + story(10 + n)[n_copied:]) for n in range(n_copies)]
+    assert main_text(page(1, "Title 1", story(1)), *copies, page(2, "Title 2", story(2))) == ["Title 1", *story(1)]
+
+
+def test_a_near_copy_erases_neither_subheadings_nor_lists():
+    def page(ending):
+        parts = f"<h1>Title</h1><h2>Part one</h2>{paragraphs(story(1))}<ul><li>An item</ul><p>{ending}"
+        return f"<div>Our site</div><article>{parts}</article>"
+
+    assert main_text(page("Ours"), page("Theirs")) == ["Title", "Part one", *story(1), "An item", "Ours"]
+
+
+def test_a_neighbour_in_another_template_does_not_save_the_shared_lines():
+    assert main_text(unmarked(story(1)), unmarked(story(2)), paragraphs(story(3))) == story(1)
+
+
 def test_a_line_within_an_article_goes_only_if_all_of_several_partners_have_it():
     def page(seed, *stock):
         return f"<div>Our site</div><article>{paragraphs([*story(seed), *stock, 'Tell a friend'])}</article>"
@@ -213,4 +235,4 @@ def test_every_sample_page_gives_the_blocks_of_its_article(spark, sample_dir):
 
     plain = [(row["page_id"], row["url"], stripped(row["html"])) for row in stored(sample_dir, "pages")]
     partnered = records(extract_main_text(pages(spark, plain), use_markup=False).where("n_partners > 0"))
-    assert sum(row["text"] == expected[row["page_id"]] for row in partnered) >= 0.99 * len(partnered) > 200
+    assert sum(row["text"] == expected[row["page_id"]] for row in partnered) == len(partnered) > 200

@@ -56,7 +56,9 @@ def judge(lines: list[Line], overlaps: list[Overlap]) -> Verdict:
     shared = [overlap.lines for overlap in overlaps if overlap.lines]
     template = template_lines(lines, shared, {number for number, line in enumerate(lines) if line.article})
     # What the story shares with only some partners may be a quotation, so it is first found without deleting that.
-    certain = template.intersection(*shared)
+    # A partner that shares no line at all counts against those in the slots that it fills with other words.
+    refilled = {box for overlap in overlaps if not overlap.lines for box, sizes in overlap.boxes.items() if sizes}
+    certain = {number for number in template.intersection(*shared) if lines[number].box not in refilled}
     _, surroundings = _find_story(lines, [number for number in range(len(lines)) if number not in certain], overlaps)
     if 0 < len(surroundings) < len(lines):
         template = template_lines(lines, shared, set(surroundings))
@@ -95,7 +97,7 @@ def template_lines(lines: list[Line], overlaps: list[set[int]], article: set[int
     article_body = in_article & among_own or in_article
     is_copied = 2 * size(by_all & article_body) > size(article_body)
     is_chance = len(partners) < _ARTICLE_QUORUM or (by_all <= in_article and len(in_article) < len(lines))
-    spared = article_body if is_copied or is_chance else set()
+    spared = in_article if is_copied else article_body if is_chance else set()
     headlines = {number for number in in_article if lines[number].is_headline}
     return (by_all - spared - headlines) | (by_any - in_article - among_own)
 
