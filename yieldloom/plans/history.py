@@ -6,12 +6,13 @@ index, and then opens only the loads that hold its batch. Loads that ingests, co
 added since are indexed by the next lookup, once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from yieldloom import schemas
 from yieldloom.functions.times import day_number, utc_day
@@ -22,9 +23,10 @@ from yieldloom.session import run_together
 from yieldloom.sources.facts import FACT_TABLES, name_column
 from yieldloom.sources.inputs import read_facts
 from yieldloom.sources.tables import AppendTable
-from yieldloom.sources.warehouse import Warehouse, finished_only
+from yieldloom.sources.warehouse import POLL, Warehouse, finished_only, with_service
 
 INDEX = schemas.layout(place=TEXT, batch_id=LONG, run=TEXT, created_at=TIME)
+INVENTORY = schemas.layout(place=TEXT, service=TEXT, batch_id=LONG, run=TEXT, n_stored=LONG)
 LOOKUP_TIMES = tuple(datetime(2025, 3, day, hour, tzinfo=UTC) for day, hour in ((5, 0), (8, 1), (10, 0)))
 
 
@@ -68,14 +70,29 @@ def batch_at(warehouse: Warehouse, name: str, as_of: datetime | None = None) ->
 
 def batch_index(warehouse: Warehouse, name: str) -> DataFrame:
     """The distinct insert times of each batch and run in each ``place``, brought up to date with the table's loads."""
-    table = warehouse.table(name)
-    index = AppendTable(warehouse.spark, f"{warehouse.path('batch_index')}/{name}", INDEX)
+    return _index(warehouse, name, "batch_index", INDEX, lambda rows: rows.select(INDEX.names).distinct())
+
+
+def poll_inventory(warehouse: Warehouse, name: str) -> DataFrame:
+    """How many rows each poll and run has in each ``place`` of a fact table or the ledger, as ``n_stored``."""
+
+    def count(rows: DataFrame) -> DataFrame:
+        return with_service(name, rows).groupBy("place", *POLL, "run").agg(F.count("*").alias("n_stored"))
+
+    # Publications to several targets may enter the same load at the same time.
+    return _index(warehouse, name, "poll_inventory", INVENTORY, count).distinct()
+
+
+def _index(
+    warehouse: Warehouse, name: str, kind: str, layout: StructType, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A stored summary of each load of a table. Loads never change, so only those that are new to it are opened."""
+    table, index = warehouse.table(name), AppendTable(warehouse.spark, f"{warehouse.path(kind)}/{name}", layout)
     loads, indexed = set(table.loads()), set(places_of(index.read()))
     if gone := indexed - loads:
         index.consolidate(keep=~F.col("place").isin(*gone))
     if added := loads - indexed:
-        stamps = table.read_loads(sorted(added)).withColumnRenamed("load", "place").select(INDEX.names).distinct()
-        index.append(stamps, "stamps")
+        index.append(summarise(table.read_loads(sorted(added)).withColumnRenamed("load", "place")), "loads")
         index.consolidate()
     return index.read()
 

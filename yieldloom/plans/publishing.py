@@ -1,11 +1,13 @@
 """Keeping a target equal to the warehouse, also after polls that it already has were repaired or withdrawn.
 
 Every poll has a version, which changes whenever an ingest makes it anew. A publication compares those versions
-with the target's manifest, one row per poll and table, and moves only the rows of the polls that differ.
+with the target's manifest, one row per poll and table, and moves only the rows of the polls that differ. An
+inventory of the warehouse's loads says how large each poll is and where it lies, so no other load is opened.
 """
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from yieldloom.operators.frames import union_all
 from yieldloom.operators.joins import broadcast_if_small
 from yieldloom.operators.ordered import OrderedGroups, Previous, RunningSum, position
 from yieldloom.plans.document import ARRAYS, FRAGMENT_ORDER, current_fragments, document_hashes
+from yieldloom.plans.history import poll_inventory
+from yieldloom.session import run_together
 from yieldloom.sources.facts import Facts
 from yieldloom.sources.scratch import checkpointed
 from yieldloom.sources.targets import DOCUMENTS, ENTRY, LAYOUTS, MANIFEST, Target
@@ -38,21 +42,22 @@ def publish_polls(
 
     Readers see all of a poll's rows change at once. The result has each poll that is or was published, with its
     ``action``: ``add``, ``replace``, ``withdraw`` or ``keep``, and its ``n_rows`` now. A ``dry_run`` only lists them.
-    Rows that have merely been moved to an archive are not withdrawn.
+    Rows that have merely been moved to an archive are not withdrawn. Even a dry run updates the inventory.
     """
     for table in (*tables, MANIFEST):
         target.create(table)
     # The logs are read first, so the tables hold every run that they name.
     logs = {service: warehouse.poll_log(service).read() for table in tables for service in WRITERS[table]}
-    stored = {table: _placed(with_service(table, warehouse.table(table).read()), target, table) for table in tables}
+    inventories = run_together(warehouse.spark, *(partial(poll_inventory, warehouse, table) for table in tables))
+    parts = union_all(_placed(rows, target, table) for table, rows in zip(tables, inventories, strict=True))
     logged = (
         _placed(logs[service].withColumn("service", F.lit(service)), target, table)
         for table in tables
         for service in WRITERS[table]
     )
-    imported = (rows.where(F.isnull("run")) for rows in stored.values())
-    versions = union_all(rows.select(*ENTRY, "run") for rows in (*logged, *imported)).groupBy(ENTRY)
-    versions = versions.agg(F.max("run").alias("run"), F.count_if(F.isnull("run")).alias("n_imported"))
+    imported = parts.where(F.isnull("run")).select(*ENTRY, "n_stored")
+    versions = union_all([*(rows.select(*ENTRY, "run") for rows in logged), imported]).groupBy(ENTRY)
+    versions = versions.agg(F.max("run").alias("run"), F.coalesce(F.sum("n_stored"), F.lit(0)).alias("n_imported"))
 
     held = target.read(MANIFEST).select(*ENTRY, F.struct("run", "n_imported", "n_rows").alias("held"))
     is_stale = F.expr("held IS NULL OR NOT run <=> held.run OR n_imported > held.n_imported")
@@ -63,15 +68,22 @@ def publish_polls(
         return _actions(compared.withColumn("n_rows", F.col("held.n_rows")))
 
     wanted = broadcast_if_small(stale.select(*ENTRY, F.col("run").alias("wanted_run")))
-    # The range reaches the scans, which then skip the files of most polls that stay.
+    # The range reaches the scans, which then skip most of the polls that merely share a load with these.
     counts = F.col("batch_id").between(first, last) & F.expr("run IS NULL OR run = wanted_run")
-    new = {table: rows.join(wanted, ENTRY).where(counts) for table, rows in stored.items()}
-    sizes = union_all(rows.select(ENTRY) for rows in new.values()).groupBy(ENTRY).count()
-    n_rows = F.when(F.col("is_stale"), F.coalesce("count", F.lit(0))).otherwise(F.col("held.n_rows"))
+    moving = parts.join(wanted, ENTRY).where(counts)
+    sizes = moving.groupBy(ENTRY).agg(F.sum("n_stored").alias("n_stored"), F.collect_set("place").alias("places"))
+    n_rows = F.when(F.col("is_stale"), F.coalesce("n_stored", F.lit(0))).otherwise(F.col("held.n_rows"))
     compared = checkpointed(compared.join(sizes, ENTRY, "left").withColumn("n_rows", n_rows))
     if not dry_run:
+        places = compared.select("target_table", F.explode("places").alias("place")).groupBy("target_table")
+        loads = dict(places.agg(F.sort_array(F.collect_set("place"))).collect())
+
+        def new_rows(table: str) -> DataFrame:
+            rows = with_service(table, warehouse.table(table).read_loads(loads.get(target.name(table), [])))
+            return _placed(rows, target, table).join(wanted, ENTRY).where(counts).select(LAYOUTS[table].names)
+
         entries = compared.where("is_stale").select(LAYOUTS[MANIFEST].names)
-        target.replace_polls(entries, {table: rows.select(LAYOUTS[table].names) for table, rows in new.items()})
+        target.replace_polls(entries, {table: new_rows(table) for table in tables})
         log.info("Published the changed polls from %d to %d.", first, last)
     return _actions(compared)
 

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,14 +119,20 @@ class Warehouse:
 
     def record_run(self, service: str, error: str | None = None, **details: object) -> None:
         """Note that a service has just completed a run, with anything it has to report, or ended in an ``error``."""
-        record = {"service": service, "completed_at": datetime.now(UTC).isoformat(), "details": json.dumps(details)}
-        folder = Location(self.spark, self.path("service_runs"))
-        (folder / f"{service}-{uuid.uuid4().hex}.json").write_text(json.dumps(record | {"error": error}))
+        now = datetime.now(UTC)
+        record = {"service": service, "completed_at": now.isoformat(), "details": json.dumps(details), "error": error}
+        day = Location(self.spark, f"{self.path('service_runs')}/{service}/day-{now.date()}")
+        (day / f"{uuid.uuid4().hex}.json").write_text(json.dumps(record))
 
     def last_runs(self) -> DataFrame:
-        """Each service's last run, with its ``error`` if it failed."""
+        """Each service's last run, with its ``error`` if it failed, at a cost that years of runs do not raise.
+
+        Only the last two days on which a service ran are read. The earlier stands in for a record that a stop cut off.
+        """
         folder = Location(self.spark, self.path("service_runs"))
-        if not folder.exists():
+        services = groupby(folder.find("*/day-*"), lambda day: day.partition("/")[0])
+        recent = [f"{folder.path}/{day}" for _, days in services for day in list(days)[-2:]]
+        if not recent:
             return schemas.no_rows(self.spark, SERVICE_RUNS)
-        runs = self.spark.read.schema(SERVICE_RUNS).json(folder.path, mode="DROPMALFORMED")
+        runs = self.spark.read.schema(SERVICE_RUNS).json(recent, mode="DROPMALFORMED")
         return last_per_key(runs, ["service"], ["completed_at"])
