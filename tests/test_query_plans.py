@@ -5,9 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same
+from tests.helpers import assert_same, frame, values
 from yieldloom.analytics.pool_hours import pool_daily_volume, pool_delta_24h
-from yieldloom.analytics.positions import liquidity_depth, pool_reserves, position_amounts, position_changes
+from yieldloom.analytics.positions import (
+    depth_curves,
+    liquidity_depth,
+    pool_reserves,
+    position_amounts,
+    position_changes,
+)
 from yieldloom.analytics.yields import yield_price_asof
 from yieldloom.feeds.pools import pool_entries, position_decode
 from yieldloom.feeds.replies import SERVICE_FEEDS, for_ingest, mark_retries, of_feed
@@ -15,6 +21,7 @@ from yieldloom.feeds.site import deep_clean_json, site_field_types, site_flatten
 from yieldloom.feeds.staking import staking_decode
 from yieldloom.operators.latest import first_per_group, latest_batch
 from yieldloom.reports import REPORTS
+from yieldloom.session import ROWS_PER_TASK
 from yieldloom.sources.inputs import read_table
 from yieldloom.sources.scratch import written
 
@@ -82,6 +89,22 @@ def test_large_tables_are_shuffled_once(spark, sample_dir, plan, job):
     assert len(re.findall(r"^\(\d+\) Exchange", plan(job(spark, sample_dir)), re.MULTILINE)) == 1
 
 
+@pytest.mark.parametrize(("n_pools", "n_crowded"), [(500, 0), (3_000, 0), (3_000, 50)])
+def test_a_task_gets_no_more_depth_curves_as_the_pools_multiply(spark, n_pools, n_crowded):
+    session = spark.newSession()
+    session.conf.set("spark.yieldloom.rowsPerPartition", "100")
+    session.conf.set(ROWS_PER_TASK, "10")
+    sizes = {f"pool-{n}": 1 for n in range(n_pools)} | {"crowded": n_crowded}
+    pools = (pool for pool, size in sizes.items() for _ in range(size))
+    held = {"batch_id": 1, "tick_lower": 0, "tick_upper": 5, "liquidity": "7"}
+    positions = (held | {"position_id": n, "pool_id": pool} for n, pool in enumerate(pools))
+    curves = depth_curves(frame(session, "pool_positions", positions))
+    assert max(values(curves.groupBy(F.spark_partition_id()).count(), "count")) <= 2 * 150
+    steps = (((pool, 0, 5, size, 7 * size), (pool, 5, None, 0, 0)) for pool, size in sizes.items() if size)
+    expected = sorted(row for pair in steps for row in pair)
+    assert values(curves, "pool_id", "tick", "next_tick", "n_positions", "active_liquidity") == expected
+
+
 def test_a_group_limit_applies_before_the_shuffle(spark, sample_dir, plan):
     positions = read_table(spark, sample_dir, "pool_positions")
     assert "1000, Partial" in plan(first_per_group(positions, ["pool_id"], [F.asc("position_id")], 1_000, "rank"))

@@ -5,16 +5,18 @@ not so when one side was just aggregated by the join key. These joins therefore
 themselves and salt only those.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yieldloom.session import broadcast_bytes, broadcast_rows, rows_per_task, shuffle_partitions
+from yieldloom.session import broadcast_bytes, broadcast_rows, rows_per_partition, rows_per_task, shuffle_partitions
 from yieldloom.sources.scratch import checkpointed, written
 
 # At most this many keys get special treatment. That bounds their broadcast, and every other key
@@ -85,8 +87,7 @@ def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def hot_keys(sizes: DataFrame) -> DataFrame | None:
     """Those of ``key_sizes`` too large for one task, found now and ready to broadcast; None if there are none."""
-    hot = _heaviest(sizes, F.col("key_rows"), rows_per_task(sizes.sparkSession)).toArrow()
-    return F.broadcast(sizes.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
+    return _for_broadcast(_too_large(sizes).toArrow(), sizes)
 
 
 def apply_by_size(
@@ -99,12 +100,13 @@ def apply_by_size(
     """Pass the groups that fit one task through ``small`` and the hot ones through ``large``. No key is null.
 
     The small groups arrive partitioned by their key, so all their aggregates and windows share one
-    shuffle. The hot ones arrive unshuffled, with their ``key_rows`` from ``sizes`` or from a count.
+    shuffle. A task then holds its rows once for each of those steps, so the number of partitions grows
+    with the rows. The hot groups arrive unshuffled, with their ``key_rows`` from ``sizes`` or from a count.
     """
-    hot = hot_keys(key_sizes(rows, keys) if sizes is None else sizes)
+    hot, n_rows = _hot_keys_and_rest(key_sizes(rows, keys) if sizes is None else sizes)
     if hot is None:
-        return small(rows.repartition(*keys))
-    return small(rows.join(hot, keys, "left_anti").repartition(*keys)).unionByName(large(rows.join(hot, keys)))
+        return small(_partitioned(rows, keys, n_rows))
+    return small(_partitioned(rows.join(hot, keys, "left_anti"), keys, n_rows)).unionByName(large(rows.join(hot, keys)))
 
 
 def lookup(
@@ -200,6 +202,31 @@ def _heaviest(sizes: DataFrame, weight: Column, above: int) -> DataFrame:
     return sizes.where(weight > above).orderBy(weight.desc(), *sizes.columns).limit(MAX_HOT_KEYS)
 
 
+def _too_large(sizes: DataFrame) -> DataFrame:
+    return _heaviest(sizes, F.col("key_rows"), rows_per_task(sizes.sparkSession))
+
+
+def _for_broadcast(hot: pa.Table, sizes: DataFrame) -> DataFrame | None:
+    return F.broadcast(sizes.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
+
+
+def _hot_keys_and_rest(sizes: DataFrame) -> tuple[DataFrame | None, int]:
+    """The ``hot_keys`` and the number of rows that all other keys have. Both come from one shuffle of the keys."""
+    total = sizes.agg(F.expr("coalesce(sum(key_rows), 0) AS _total"))
+    found = _too_large(sizes).unionByName(total, allowMissingColumns=True).toArrow()
+    hot = found.filter(found["_total"].is_null()).drop_columns("_total")
+    (n_rows,) = found["_total"].drop_null().to_pylist()
+    return _for_broadcast(hot, sizes), n_rows - sum(hot["key_rows"].to_pylist())
+
+
+def _partitioned(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    needed = math.ceil(n_rows / rows_per_partition(rows.sparkSession))
+    if needed <= 1:
+        return rows.repartition(*keys)
+    # A fixed count also keeps Spark from merging partitions by their compressed size.
+    return rows.repartition(max(needed, shuffle_partitions(rows.sparkSession)), *keys)
+
+
 def _slices(wanted: Column) -> Column:
     return F.ceil(F.least(wanted, F.lit(MAX_SLICES)))
 

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 Built = TypeVar("Built")
 
 ROWS_PER_TASK = "spark.yieldloom.rowsPerTask"
+ROWS_PER_PARTITION = "spark.yieldloom.rowsPerPartition"
 BROADCAST_ROWS = "spark.yieldloom.broadcastRows"
 BROADCAST_BYTES = "spark.yieldloom.broadcastBytes"
 
@@ -49,6 +50,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "50000"))
 
 
+def rows_per_partition(spark: SparkSession) -> int:
+    """About the most rows that many small groups together may send to a single task."""
+    return int(spark.conf.get(ROWS_PER_PARTITION, "200000"))
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a table may have to be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "250000"))
