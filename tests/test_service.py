@@ -5,6 +5,9 @@ import time
 from datetime import UTC, datetime, timedelta
 from itertools import accumulate
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests import by_hand
 from tests.helpers import assert_same, at, facts, frame, records, replies, reply, stopping_at, values
 from tests.odd_tables import write_tables
@@ -152,3 +155,21 @@ def test_a_follower_ignores_unfinished_loads_and_forgets_replaced_polls(spark, w
     assert rates("finished") == [1, 2]
     ingest.ingest_staking(replies(spark, *landed, reply("site", 2, {"C": {"apy": 3}})), warehouse)
     assert rates("replaced") == [1, 3]
+
+
+@pytest.mark.parametrize("is_merged", [False, True])
+def test_a_followers_first_step_hands_on_only_the_imported_rows_that_can_count(spark, warehouse, is_merged):
+    site = [{"batch_id": n, "asset": "A", "apy": n} for n in range(1, 21)] + [{"asset": "GONE", "apy": 0}]
+    farms = [{"batch_id": n, "total_apr": float(n)} for n in range(1, 21)]
+    history = {"site_metrics": site, "asset_yields": farms}
+    import_batches(warehouse, {table: facts(spark, table, rows) for table, rows in history.items()})
+    # The farm poll adds to an old batch, and so makes that the latest.
+    polls = replies(spark, reply("site", 21, {"A": {"apy": 21}}), reply("farm_apr", 5, {"1": 99}, fetched_at=at(22)))
+    ingest.ingest_all(polls, frame(spark, "asset_registry", [{"line_no": 1, "asset_id": "1"}]), warehouse)
+    for table in history if is_merged else ():
+        warehouse.table(table).consolidate(keep=F.lit(True))
+
+    step = WarehouseFollower(warehouse).step()
+    site, farms = (getattr(step, table).withColumn("is_polled", F.isnotnull("run")) for table in history)
+    assert values(site, "asset", "apy", "is_polled") == [("A", 20, False), ("A", 21, True), ("GONE", 0, False)]
+    assert values(farms, "batch_id", "total_apr", "is_polled") == [(5, 5.0, False), (5, 99.0, True), (20, 20.0, False)]

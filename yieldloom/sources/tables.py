@@ -127,7 +127,8 @@ class AppendTable(_FolderTable):
 
     def read_loads(self, loads: Sequence[str]) -> DataFrame:
         """The rows of some loads, each with the name of its ``load``."""
-        name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)) if loads else F.lit("")
+        # This runs for every row, where splitting the whole path would cost more than reading the row.
+        name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1) if loads else F.lit("")
         return self._read(loads).withColumn("load", name)
 
     def commit_merge(self, merged: Location, sources: Sequence[str]) -> None:

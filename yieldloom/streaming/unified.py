@@ -55,13 +55,18 @@ def _candidates(facts: Facts) -> DataFrame:
     return union_all(rows.withColumn("fact_table", F.lit(table)) for table, rows in tables)
 
 
-def _condensed(candidates: DataFrame) -> DataFrame:
-    """The candidates that can still matter. The rows of an increment that is repeated after a stop collapse."""
+def _standing(candidates: DataFrame) -> DataFrame:
+    """The candidates that can still matter."""
     batches = _stamps(candidates).groupBy("fact_table", "place", "run", "batch_id")
-    named = newest_per_name(candidates.where(F.isnotnull("name")), "name", by=["fact_table"]).distinct()
+    named = newest_per_name(candidates.where(F.isnotnull("name")), "name", by=["fact_table"])
     return union_all([named, batches.agg(F.max("created_at").alias("created_at"))])
 
 
+def _condensed(candidates: DataFrame) -> DataFrame:
+    """Each of them once, so that the rows of an increment that is repeated after a stop collapse."""
+    return _standing(candidates).distinct()
+
+
 def _stamps(state: DataFrame) -> DataFrame:
     return state.where(F.isnotnull("place")).select("fact_table", "place", "run", *STAMP)
 
@@ -114,7 +119,8 @@ class WarehouseFollower:
     """Follows the warehouse's own facts: committed loads, and of those only the finished polls.
 
     The history is read once at the start, and again after a poll was replaced or loads were merged.
-    Every other step reads only the loads that have come to count since the one before.
+    Every other step reads only the loads that have come to count since the one before. Imported rows
+    count from before any poll, so those that other imported rows outdate go no further than that reading.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -131,35 +137,43 @@ class WarehouseFollower:
 
     def step(self) -> Facts:
         """Every row that can have counted at some time since the last step. Only the new ones have their ``run``."""
-        before, fresh = self._catch_up()
-        added = _stamps(self._state).join(before, "place", "left_anti")
+        before, fresh, started_over = self._catch_up()
+        added = _stamps(self._state).subtract(_stamps(before))
         grown = _stamps(before).join(added, ["fact_table", "batch_id"], "left_semi")
-        carried = _current(before, self._read_loads, also=grown)
+        carried = _current(before, self._read_imported if started_over else self._read_loads, also=grown)
         return Facts(*(union_all([old.drop("run"), new]) for old, new in zip(carried, fresh, strict=True)))
 
     def batches(self) -> DataFrame:
         """As of the last step, the stamps of all batches, with their ``fact_table`` and ``run``."""
         return _stamps(schemas.no_rows(self._warehouse.spark, STATE) if self._state is None else self._state)
 
-    def _catch_up(self) -> tuple[DataFrame, Facts]:
-        """Take the new loads into the state. Return the state that they were added to, and their rows."""
+    def _catch_up(self) -> tuple[DataFrame, Facts, bool]:
+        """Take the new rows into the state. Return the state that they were added to, them, and if it started over.
+
+        When it starts over, that state is made from the imported rows, and those of all polls are new.
+        """
         warehouse, before, seen = self._warehouse, self._state, self._seen
         self._finished = warehouse.finished(FACT_TABLES)
         polls = checkpointed(union_all(self._finished.values()))
         loads = {name: set(warehouse.table(name).loads()) for name in FACT_TABLES}
         was_merged = bool(seen.difference(*loads.values()))
-        if before is None or was_merged or not self._polls.subtract(polls).isEmpty():
-            before, seen = schemas.no_rows(warehouse.spark, STATE), set()
-        fresh = Facts(*(self._read_loads(name, sorted(loads[name] - seen)) for name in FACT_TABLES))
+        if starts_over := before is None or was_merged or not self._polls.subtract(polls).isEmpty():
+            imported = Facts(*(self._read_imported(name, sorted(loads[name])) for name in FACT_TABLES))
+            before, seen = checkpointed(_standing(_candidates(imported))), set()
+        unseen = (self._read_loads(name, sorted(loads[name] - seen)) for name in FACT_TABLES)
+        fresh = Facts(*(rows.where(F.isnotnull("run")) if starts_over else rows for rows in unseen))
         state = checkpointed(_condensed(union_all([before, _candidates(fresh)])))
         counted = {place for (place,) in _stamps(state).select("place").distinct().collect()}
         self._state, self._polls, self._seen = state, polls, counted
-        return before, fresh
+        return before, fresh, starts_over
 
     def _read_loads(self, name: str, loads: list[str]) -> DataFrame:
         rows = finished_only(self._warehouse.table(name).read_loads(loads), self._finished[name])
         return rows.withColumnRenamed("load", "place")
 
+    def _read_imported(self, name: str, loads: list[str]) -> DataFrame:
+        return self._read_loads(name, loads).where(F.isnull("run"))
+
 
 def follow_warehouse(warehouse: Warehouse, every: str | None = HOURLY) -> StreamingQuery:
     """Append a run of the warehouse's own facts at start-up and after every interval, even if nothing is new."""
